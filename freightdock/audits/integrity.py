@@ -27,20 +27,18 @@ def integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     The problems are ``null_key``, ``repeated_key`` (an earlier row has the same key),
     ``no_parent`` and ``unknown_type``.
     """
-    keys = {kind.table: kind.key for kind in KINDS.values()}
+    keyed = [_keyed(tables[kind.table], kind.table, kind.key) for kind in KINDS.values()]
     findings = []
     for table, (parent_table, own_key) in _CHILDREN.items():
         parent_id = tables[parent_table].columns[0]
-        keys[table] = NaturalKey((parent_id, own_key))
+        keyed.append(_keyed(tables[table], table, NaturalKey((own_key,)), parent_id))
         orphans = tables[table].join(tables[parent_table], parent_id, "left_anti")
         findings.append(_finding(orphans, table, tables[table].columns[0], "no_parent"))
 
     typed = tables["statement_charges"].filter(F.col(CHARGE_TYPE).isNotNull())
     unknown = typed.join(tables["charge_types"], CHARGE_TYPE, "left_anti")
     findings.append(_finding(unknown, "statement_charges", "charge_id", "unknown_type"))
-
-    keyed = reduce(DataFrame.union, (_keyed(tables[name], name, key) for name, key in keys.items()))
-    return reduce(DataFrame.union, findings, _key_problems(keyed))
+    return reduce(DataFrame.union, findings, _key_problems(reduce(DataFrame.union, keyed)))
 
 
 def linked_waybill_groups(waybills: DataFrame) -> DataFrame:
@@ -70,10 +68,11 @@ def _finding(rows: DataFrame, table: str, row_id: str, problem: str) -> DataFram
     return rows.select(F.lit(table), row_id, F.lit(problem))
 
 
-def _keyed(stored: DataFrame, table: str, key: NaturalKey) -> DataFrame:
+def _keyed(stored: DataFrame, table: str, own_key: NaturalKey, *within: str) -> DataFrame:
     """Keys as text, so that one aggregation serves all tables."""
-    keyed = key.attach(stored).select(F.lit(table), stored.columns[0], key.as_text())
-    return keyed.toDF("table_name", "row_id", "key")
+    key = NaturalKey((*within, *own_key.columns))
+    columns = (F.lit(table), stored.columns[0], key.as_text(), own_key.is_full())
+    return key.attach(stored).select(*columns).toDF("table_name", "row_id", "key", "has_key")
 
 
 def _key_problems(keyed: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def _key_problems(keyed: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
         .filter("copies > 1")
     )
-    problem = "CASE WHEN key IS NULL THEN 'null_key' WHEN row_id > first_id THEN 'repeated_key' END"
+    problem = "CASE WHEN NOT has_key THEN 'null_key' WHEN row_id > first_id THEN 'repeated_key' END"
     return (
         skew_join(keyed, repeated, ["table_name", "key"], "left")
         .selectExpr("table_name", "row_id", f"{problem} AS problem")

@@ -155,6 +155,21 @@ class _Maker:
             for line_id in self.chance.sample(range(-5, size), size)
         ]
 
+    def change_log(self, size: int) -> list[dict]:
+        changes = {}
+        for _ in range(size):
+            key = {
+                "change_version": self.chance.randint(1, 20),
+                "table_name": self.pick(["waybills", "waybills", "Waybills", "wagons"]),
+                "row_id": self.chance.randint(1, 50),
+            }
+            changes[tuple(key.values())] = key | {
+                "operation": self.pick(["I", "I", "U", "U", "D", "i", "U "]),
+                "run_id": self.pick([None, 1, 2, 3]),
+                "changed_at": self.pick([None, *_TIMES]),
+            }
+        return self.chance.choices(list(changes.values()), k=2 * size)
+
     def files(self, count: int) -> list[dict]:
         files = []
         for file_id in self.chance.sample(range(-3, 2 * count), count):
