@@ -14,7 +14,7 @@ from freightdock.plans.documents import STATEMENT, WAYBILL
 from freightdock.plans.load import quarantine_table
 from freightdock.plans.mapping import read_rules
 from freightdock.plans.presets import staged_statement_spec, staged_waybill_spec
-from freightdock.plans.rows import convert, quarantined, sound_rows
+from freightdock.plans.rows import quarantined, sound_rows
 from freightdock.plans.spec import BATCH_BY_BATCH, LoadSpec
 from freightdock.schemas import STORED_TABLES, TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.tables import read_table, read_tables
@@ -51,9 +51,7 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offending staged cell, read back from the quarantine tables that hold its whole row."""
     warehouse = Warehouse.trial(spark, data_dir)
     rows = {
-        quarantine_table(spec.kind.source): quarantined(
-            convert(read_table(spark, data_dir, table), spec)
-        )
+        quarantine_table(spec.kind.source): quarantined(read_table(spark, data_dir, table), spec)
         for table, spec in _STAGED_SPECS.items()
     }
     warehouse.publish("quarantine", append=rows)

@@ -25,11 +25,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def has_utf8_mark(content: Column) -> Column:
-    """Whether binary content starts with the UTF-8 byte-order mark."""
-    return F.substring(content, 1, len(UTF8_MARK)) == F.lit(UTF8_MARK)
-
-
 def decode_text(content: Column, encoding: str, is_utf8: Column) -> Column:
     """Decode bytes as UTF-8 where ``is_utf8`` holds and as ``encoding`` elsewhere.
 

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from freightdock.functions.cells import filled_condition, to_type
 from freightdock.functions.text import quote
 
+_FIELDS_PER_GENERATOR = 5
+
 
 def cell_column(staged_column: str) -> str:
     """The name under which ``apply_mapping`` keeps a staged column."""
@@ -59,15 +61,25 @@ def apply_mapping(
 ) -> DataFrame:
     """Add each field's typed value. Staged columns move to ``cell_column``; ``keep`` also stay.
 
-    The conversions run inside a one-row generator. Catalyst would otherwise copy them into every
-    later filter and join condition, parsing each cell several times, and would compile dozens of
-    them into one method that is too large for the JVM to optimise.
+    Cells are parsed in one-row generators, a few fields to each. In a plain projection Catalyst
+    would copy the parsing into later filters and join conditions, and would compile all of it into
+    one method too large for the JVM to optimise, which more than doubles the time.
     """
-    cells = staged.toDF(*map(cell_column, staged.columns))
-    kept = [F.col(quote(cell_column(name))).alias(name) for name in keep]
-    values = [to_type(field.cell, field.data_type, field.max_length, day_first) for field in fields]
-    once = F.inline(F.transform(F.array(F.struct(*values)), lambda row: row))
-    return cells.select(*kept, "*", once.alias(*(field.name for field in fields)))
+
+    def typed(field: Field) -> Column:
+        return to_type(field.cell, field.data_type, field.max_length, day_first)
+
+    mapped = staged.toDF(*map(cell_column, staged.columns))
+    parsed = [field for field in fields if not field.is_text]
+    for start in range(0, len(parsed), _FIELDS_PER_GENERATOR):
+        some = parsed[start : start + _FIELDS_PER_GENERATOR]
+        one_row = F.inline(F.array(F.struct(*map(typed, some))))
+        mapped = mapped.select("*", one_row.alias(*(field.name for field in some)))
+    return mapped.select(
+        *(F.expr(f"{quote(cell_column(name))} AS {quote(name)}") for name in keep),
+        "*",
+        *(typed(field).alias(field.name) for field in fields if field.is_text),
+    )
 
 
 def count_bad_cells(fields: Sequence[Field]) -> Column:

@@ -15,7 +15,7 @@ from freightdock.operators.conversion import Field
 from freightdock.plans import steps
 from freightdock.plans.documents import DocumentKind
 from freightdock.plans.mapping import Rule
-from freightdock.plans.rows import BAD_VALUE, convert, quarantined
+from freightdock.plans.rows import BAD_VALUE, convert, offending_rows, quarantined
 from freightdock.plans.run import Run, StepError, StepResult
 from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.runtime import in_parallel
@@ -67,6 +67,7 @@ class Load:
         self.spec = spec
         self.kind = spec.kind
         self.rows = run.replace(f"converted_{spec.kind.source}", lambda: convert(staged, spec))
+        self._staged_schema = staged.schema
         self._read = run.warehouse.read
 
     def run_all(self) -> None:
@@ -77,7 +78,7 @@ class Load:
 
     def report_problems(self) -> None:
         """Write the rows that cannot be loaded, and any rules that load nothing."""
-        self.run.append(quarantine_table(self.kind.source), lambda: quarantined(self.rows))
+        self.run.append(quarantine_table(self.kind.source), self._quarantined)
         if rules := [asdict(rule) for rule in self.spec.ignored_rules]:
             ignored = constant_rows(self.run.warehouse.spark, rules, _IGNORED_RULE_SCHEMA)
             self.run.replace(f"{IGNORED_RULES}_{self.kind.source}", lambda: ignored)
@@ -114,6 +115,9 @@ class Load:
 
         self.run.step(self._planned(CHILD_STEP, table, INSERT), new_children)
 
+    def _quarantined(self) -> DataFrame:
+        return quarantined(offending_rows(self.rows, self._staged_schema), self.spec)
+
     def _planned(self, step: int, table: str, operation: str) -> StepResult:
         return StepResult(self.kind.source, step, table, operation)
 
@@ -124,5 +128,5 @@ class Load:
 
     @cached_property
     def _bad_columns(self) -> set[str]:
-        problems = self.rows.select(F.inline("problems")).filter(F.col("reason") == BAD_VALUE)
+        problems = self._quarantined().select(F.inline("problems")).filter(F.col("reason") == BAD_VALUE)
         return {row.column_name for row in problems.select("column_name").distinct().collect()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freightdock.functions.text import quote, sql_string
 from freightdock.operators.charges import drop_zero_charges
@@ -15,6 +16,9 @@ from freightdock.plans.spec import LoadSpec, unique
 BAD_VALUE = "bad_value"
 BLANK_KEY = "blank_key"
 
+_OFFENDS = "has_bad_cell OR lacks_key OR lacks_child_key"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def convert(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
     """One row per staged row, with its origin, ``keep``, its typed fields and its attached key.
@@ -26,32 +30,17 @@ def convert(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
         waive one of the two.
     is_live
         Its state does not stand in the way of an insert.
-    problems, staged_row
-        Each offending cell as ``(column_name, reason, raw_value)``, and the row as it was staged.
-        Both are null for a row without problems. A blank child key is a problem that leaves the
-        row sound, since only the child is lost.
+    offending_row
+        The staged row as JSON if it belongs in quarantine, else null.
     """
     kept = unique([*spec.order.origin, *keep])
-    mapped = apply_mapping(staged, spec.fields, kept, spec.options.day_first)
-    mapped = _with_versions(spec.key.attach(mapped), spec)
-
-    keeps_all = spec.options.duplicates == "keep"
-    keys = [] if keeps_all else spec.key_fields
-    child_keys = [] if keeps_all else [field for field in spec.child_fields if field.is_key]
-    judged = mapped.selectExpr(
-        "*",
-        f"{_any([field.bad_condition for field in spec.fields])} AS has_bad_cell",
-        f"{_any([_is_missing(field) for field in keys])} AS lacks_key",
-        f"{_any([_is_missing(field) for field in child_keys])} AS lacks_child_key",
-    )
+    judged = _with_versions(spec.key.attach(_judge(staged, spec, kept)), spec)
     unsound = "lacks_key" if spec.options.on_error == "fail" else "lacks_key OR has_bad_cell"
-    offends = "has_bad_cell OR lacks_key OR lacks_child_key"
-    cells = ", ".join(f"{quote(cell_column(name))} AS {quote(name)}" for name in staged.columns)
+    whole_row = F.to_json(F.expr(f"struct({', '.join(_as_staged(staged))})"), _EXACT_JSON)
     verdicts = {
         "is_sound": F.expr(f"NOT ({unsound})"),
         "is_live": _is_live(spec),
-        "problems": F.expr(f"if({offends}, {_problems(spec, keys + child_keys)}, NULL)"),
-        "staged_row": F.expr(f"if({offends}, struct({cells}), NULL)"),
+        "offending_row": F.when(F.expr(_OFFENDS), whole_row),
     }
     typed = [field.name for field in spec.fields]
     return drop_zero_charges(judged.withColumns(verdicts), spec.fee_fields).selectExpr(
@@ -63,9 +52,20 @@ def sound_rows(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
     return convert(staged, spec, *keep).filter("is_sound")
 
 
-def quarantined(rows: DataFrame) -> DataFrame:
-    """Each converted row that has problems, whole and as it was staged, with those problems."""
-    return rows.filter("staged_row IS NOT NULL").select("staged_row.*", "problems")
+def quarantined(staged: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The staged rows that cannot be loaded in full, whole and unchanged, with their ``problems``.
+
+    A problem is ``(column_name, reason, raw_value)``. A blank child key is one too, although the
+    row stays sound, since only the child is lost.
+    """
+    offending = _judge(staged, spec, []).filter(_OFFENDS)
+    return offending.selectExpr(*_as_staged(staged), f"{_problems(spec)} AS problems")
+
+
+def offending_rows(converted: DataFrame, staged_schema: T.StructType) -> DataFrame:
+    """The staged rows that belong in quarantine, without a second pass over the staged table."""
+    offending = converted.filter("offending_row IS NOT NULL")
+    return offending.select(F.inline(F.array(F.from_json("offending_row", staged_schema, _EXACT_JSON))))
 
 
 def version_scope(spec: LoadSpec) -> list[str]:
@@ -100,6 +100,27 @@ def keep_latest(rows: DataFrame, spec: LoadSpec, report_rows: DataFrame | None =
     return latest_version(rows, version_scope(spec), versions, report_rows)
 
 
+def _judge(staged: DataFrame, spec: LoadSpec, keep: list[str]) -> DataFrame:
+    keys, child_keys = _required_fields(spec)
+    return apply_mapping(staged, spec.fields, keep, spec.options.day_first).selectExpr(
+        "*",
+        f"{_any([field.bad_condition for field in spec.fields])} AS has_bad_cell",
+        f"{_any([_is_missing(field) for field in keys])} AS lacks_key",
+        f"{_any([_is_missing(field) for field in child_keys])} AS lacks_child_key",
+    )
+
+
+def _required_fields(spec: LoadSpec) -> tuple[list[Field], list[Field]]:
+    """The fields that must not be blank in a document, and in a child."""
+    if spec.options.duplicates == "keep":
+        return [], []
+    return spec.key_fields, [field for field in spec.child_fields if field.is_key]
+
+
+def _as_staged(staged: DataFrame) -> list[str]:
+    return [f"{quote(cell_column(name))} AS {quote(name)}" for name in staged.columns]
+
+
 def _with_versions(mapped: DataFrame, spec: LoadSpec) -> DataFrame:
     if spec.options.version_order == "text":
         fields = spec.group_fields + spec.version_fields
@@ -129,7 +150,9 @@ def _any(conditions: list[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'}) IS TRUE"
 
 
-def _problems(spec: LoadSpec, required: list[Field]) -> str:
+def _problems(spec: LoadSpec) -> str:
+    required = [field for fields in _required_fields(spec) for field in fields]
+
     def branch(condition: str, field: Field, reason: str) -> str:
         name, value = sql_string(field.source), quote(field.cell)
         problem = f"struct({name} AS column_name, '{reason}' AS reason, {value} AS raw_value)"

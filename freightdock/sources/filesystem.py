@@ -11,7 +11,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration: local, HDFS or object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)

@@ -1,36 +1,40 @@
 """An inbox: a folder of delivered files with one subfolder per source.
 
 A file called ``<number>__<name>`` has that number as its ``file_id``, which gives the order of
-arrival. Any other file gets an id from its modification time and path. Names may be
-percent-encoded. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden, so a
+arrival and must be unique. Any other file gets an id from its modification time and path. Names may
+be percent-encoded. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden, so a
 sender can upload under such a name and then rename.
+
+Spark reads the contents. It neither shows files of no bytes nor writes loose files, so those two
+things go through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from urllib.parse import quote as percent_encode
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightdock.functions.text import UTF8_MARK
 from freightdock.runtime import materialise, scratch_folder
 from freightdock.sources.filesystem import Folder
-from freightdock.sources.reports import FILE_COLUMNS, ArchivedReports, ReportFormat, Reports
+from freightdock.sources.large_files import SplitReports
+from freightdock.sources.reports import ArchivedReports, ReportFormat, Reports
 
 NUMBER_SEPARATOR = "__"
 
 # A file up to this size is read whole by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 32 << 20
 
-_BYTES_PER_TASK = 128 << 20
-_LONGEST_ENCODED_NAME = 200
+_LEAST_BYTES_PER_TASK = 1 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = re.compile(r"(\A|/)[._]|\._COPYING_\Z")
 
 
 class InboxReports(Reports):
@@ -44,129 +48,52 @@ class InboxReports(Reports):
         *,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> None:
-        inbox = _existing_inbox(spark, folder)
         self.spark = spark
-        self.folder = inbox.uri
+        self.folder = _existing_inbox(spark, folder)
         self.format = report_format
         self._whole_file_bytes = whole_file_bytes
-        self._listing = _recursive(spark).format("binaryFile").load(inbox.uri)
-        self._tasks = max(spark.sparkContext.defaultParallelism, inbox.size() // _BYTES_PER_TASK)
+        self._scan = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        self._listing = _list_files(self.folder)
 
     def files(self) -> DataFrame:
         """Every file whole, laid out like ``report_files``, for archiving or transcoding."""
-        delivered = _as_deliveries(self._listing, self.folder).coalesce(self._tasks)
-        return delivered.unionByName(self._empty_files)
-
-    def _header_lines(self) -> DataFrame:
-        headers = ArchivedReports(self._small_files.unionByName(self._empty_files), self.format)
-        if self._large_files is None:
-            return headers._header_lines()
-        first_splits = self._large_files[1].filter("lines_before = 0")
-        return headers._header_lines().union(first_splits.select(*FILE_COLUMNS, "header_line"))
-
-    def _numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        lines = ArchivedReports(self._small_files, self.format)._numbered_lines(per_file)
-        no_lines = ArchivedReports(self._empty_files, self.format)._header_lines()
-        no_lines = self._with_per_file(no_lines, per_file).select(*FILE_COLUMNS, *per_file)
-        lines = lines.unionByName(no_lines, allowMissingColumns=True)
-        if self._large_files is None:
-            return lines
-        return lines.unionByName(self._lines_of_large_files(per_file))
+        return self._whole_files(self._scan)
 
-    @cached_property
-    def _small_files(self) -> DataFrame:
-        """Spark plans a task per few dozen files, however small; fewer write larger output."""
-        small = self._listing.filter(F.col("_metadata.file_size") <= self._whole_file_bytes)
-        return _as_deliveries(small, self.folder).coalesce(self._tasks)
+    def header_lines(self) -> DataFrame:
+        return reduce(DataFrame.union, (share.header_lines() for share in self._by_size))
 
-    @cached_property
-    def _empty_files(self) -> DataFrame:
-        """Spark lists files of no bytes but never scans them, so they are what the scan lacks."""
-        jvm = self.spark._jvm
-        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._listing._jdf.inputFiles())
-        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-        uris = self.spark._jsparkSession.createDataset(uris, as_text).toDF()
-        listed = DataFrame(uris, self.spark).select(_inbox_path("value", self.folder))
-        scanned = self._listing.select(_inbox_path("_metadata.file_path", self.folder))
-        empty = listed.coalesce(1).join(scanned.coalesce(self._tasks), "inbox_path", "left_anti")
-        unknown_time = F.lit(None).cast("timestamp")
-        return empty.select(*_delivery_columns(unknown_time), F.lit(b"").alias("file_bytes"))
+    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
+        return reduce(DataFrame.union, (share.numbered_lines(per_file) for share in self._by_size))
 
     @cached_property
-    def _large_files(self) -> tuple[DataFrame, DataFrame] | None:
-        """The undecoded lines of the large files and a description of each of their splits."""
+    def _by_size(self) -> list[Reports]:
+        if all(file.size <= self._whole_file_bytes for file in self._listing.values()):
+            return [ArchivedReports(self.files(), self.format)]
         is_large = F.col("_metadata.file_size") > self._whole_file_bytes
-        if self._listing.filter(is_large).isEmpty():
-            return None
-        scan = _recursive(self.spark).text(self.folder, lineSep=self.format.line_end)
-        # Row numbers depend on how the scan is split, so both readers of them share one scan.
-        pieces = materialise(
-            scan.filter(is_large).select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.col("_metadata.file_size").alias("byte_count"),
-                F.col("_metadata.file_modification_time").alias("modified"),
-                F.monotonically_increasing_id().alias("row_no"),
-                F.col("value").cast("binary").alias("content"),
-            )
-        )
-        return pieces, materialise(self._describe_splits(pieces))
-
-    def _describe_splits(self, pieces: DataFrame) -> DataFrame:
-        """Per split: its file's encoding and header, and how many lines come before it."""
-        splits = pieces.groupBy("uri", "split_start", "byte_count", "modified").agg(
-            F.count("*").alias("lines"),
-            F.sum(F.length("content") + 1).alias("line_bytes"),
-            F.min("row_no").alias("first_row_no"),
-        )
-        first_rows = splits.filter("split_start = 0").select(F.col("first_row_no").alias("row_no"))
-        first_lines = pieces.filter("split_start = 0").join(first_rows, "row_no", "left_semi")
-
-        # The line reader swallows a UTF-8 mark and does not say if the last line was terminated.
-        # Both show in the bytes that the lines and their terminators leave unexplained.
-        file = Window.partitionBy("uri")
-        unexplained = F.col("byte_count") - F.sum("line_bytes").over(file)
-        unterminated = unexplained.isin(-1, len(UTF8_MARK) - 1)
-        described = splits.withColumn("inbox_path", _inbox_path("uri", self.folder)).select(
-            *("uri", "split_start", "byte_count", "first_row_no"),
-            *_delivery_columns(F.col("modified")),
-            (F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")).alias("lines_before"),
-            (unexplained > 0).alias("is_utf8"),
-            F.when(unterminated, F.sum("lines").over(file)).alias("unterminated_line_no"),
-        )
-        described = described.join(first_lines.select("uri", "content"), "uri")
-        content, is_utf8 = F.col("content"), F.col("is_utf8")
-        header_line = F.expr("if(unterminated_line_no = 1 AND text = '', NULL, text)")
-        return (
-            self.format.with_text(described, "text", content, is_utf8)
-            .withColumn("header_line", header_line)
-            .drop("content", "text")
-        )
-
-    def _lines_of_large_files(self, per_file: dict[str, Column]) -> DataFrame:
-        pieces, splits = self._large_files
-        placed = (
-            pieces.select("uri", "split_start", "row_no", "content")
-            .join(self._with_per_file(splits, per_file), ["uri", "split_start"])
-            .withColumn("line_no", F.expr("int(lines_before + row_no - first_row_no + 1)"))
-        )
-        is_line = F.expr("NOT (line_no <=> unterminated_line_no AND line = '')")
-        return (
-            self.format.with_text(placed, "line", F.col("content"), F.col("is_utf8"))
-            .filter(is_line | (F.col("line_no") == 1))
-            .select(
-                *FILE_COLUMNS,
-                *per_file,
-                *(F.when(is_line, F.col(name)).alias(name) for name in ("line_no", "line")),
-            )
-        )
+        text = self.spark.read.text(self.folder, lineSep=self.format.line_end, recursiveFileLookup=True)
+        return [
+            ArchivedReports(self._whole_files(self._scan.filter(~is_large)), self.format),
+            SplitReports(text.filter(is_large), self.format, partial(_identify, inbox=self.folder)),
+        ]
+
+    def _whole_files(self, scan: DataFrame) -> DataFrame:
+        files = _as_deliveries(scan, self.folder)
+        if empty := {name: file for name, file in self._listing.items() if file.size == 0}:
+            uris = [f"{self.folder}/{percent_encode(name)}" for name in empty]
+            times = pa.array([file.mtime for file in empty.values()], pa.timestamp("us", "UTC"))
+            listed = self.spark.createDataFrame(pa.table({"uri": uris, "modified": times}))
+            listed = _identify(listed, self.folder).withColumn("file_bytes", F.lit(b""))
+            files = files.union(listed.select(files.columns))
+        # Spark plans a task for every few dozen files, however small they are.
+        size = sum(file.size for file in self._listing.values())
+        return files.coalesce(1 + size // _LEAST_BYTES_PER_TASK)
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The files of an inbox as they arrive, as a stream laid out like ``report_files``."""
     inbox = _existing_inbox(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.option("recursiveFileLookup", True).load(inbox.uri), inbox.uri)
+    scan = spark.readStream.load(inbox, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return _as_deliveries(scan, inbox)
 
 
 def write_inbox(files: DataFrame, folder: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -178,15 +105,14 @@ def write_inbox(files: DataFrame, folder: str, keep: Sequence[str] = ()) -> Data
     """
     inbox = Folder(files.sparkSession, folder)
     inbox.create()
-    location = inbox.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
+    location = _arrow_location(inbox.uri)
     receipt = files.select("file_id", *keep).schema
 
     # Nested functions travel with the task, so executors need not have this package installed.
-    def encode(name: str) -> str:
-        name = name[:_LONGEST_ENCODED_NAME]
-        while len(percent_encode(name, safe="")) > _LONGEST_ENCODED_NAME:
+    def encode(name: str, longest: int = 200) -> str:
+        name = name[:longest]
+        while len(encoded := percent_encode(name, safe="")) > longest:
             name = name[:-1]
-        encoded = percent_encode(name, safe="")
         return f"%{ord(name[0]):X}{encoded[1:]}" if name.startswith((".", "_")) else encoded
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,47 +140,50 @@ def restore_inbox(files: DataFrame) -> str:
     return folder
 
 
-def _existing_inbox(spark: SparkSession, folder: str) -> Folder:
+def _existing_inbox(spark: SparkSession, folder: str) -> str:
     inbox = Folder(spark, folder)
     if not inbox.exists():
         raise FileNotFoundError(f"there is no inbox at {inbox.uri}")
-    return inbox
+    return inbox.uri
 
 
-def _recursive(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
+def _arrow_location(uri: str) -> str:
+    return uri.removeprefix("file:").replace("s3a://", "s3://", 1)
 
 
-def _as_deliveries(binary_files: DataFrame, inbox_uri: str) -> DataFrame:
-    return binary_files.select("*", _inbox_path("_metadata.file_path", inbox_uri)).select(
-        *_delivery_columns(F.col("modificationTime")), F.col("content").alias("file_bytes")
+def _list_files(inbox: str) -> dict[str, pyarrow.fs.FileInfo]:
+    """The visible files, by their path below the inbox."""
+    filesystem, root = pyarrow.fs.FileSystem.from_uri(_arrow_location(inbox))
+    found = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
+    files = {file.path.removeprefix(f"{root}/"): file for file in found if file.is_file}
+    return {name: file for name, file in files.items() if not _HIDDEN.search(name)}
+
+
+def _as_deliveries(binary_files: DataFrame, inbox: str) -> DataFrame:
+    files = binary_files.selectExpr(
+        "_metadata.file_path AS uri", "modificationTime AS modified", "content AS file_bytes"
+    )
+    return _identify(files, inbox).drop("uri", "modified")
+
+
+def _identify(files: DataFrame, inbox: str) -> DataFrame:
+    """Add ``file_id``, ``src_table``, ``file_name`` and ``received_at`` from ``uri`` and ``modified``."""
+    depth = len([piece for piece in inbox.split("/") if piece])
+    below = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{{depth}}}', '')"
+    numbered = rf"(?<![^/])(-?\d+){NUMBER_SEPARATOR}(?=[^/]*\z)"
+    number = f"try_cast(regexp_extract(below, r'{numbered}') AS bigint)"
+    by_time = "(unix_seconds(modified) << 31) + pmod(xxhash64(below), 1L << 31)"
+    source = r"regexp_extract(below, r'\A([^/]*)/')"
+    name = rf"regexp_replace(below, r'\A[^/]*/|{numbered}', '')"
+    return files.selectExpr("*", f"{_unescaped(below)} AS below").selectExpr(
+        f"coalesce({number}, {by_time}) AS file_id",
+        f"coalesce({_unescaped(source)}, {source}) AS src_table",
+        f"coalesce({_unescaped(name)}, {name}) AS file_name",
+        "CAST(modified AS timestamp_ntz) AS received_at",
+        *files.columns,
     )
 
 
-def _inbox_path(uri_column: str, inbox_uri: str) -> Column:
-    """The part of a file's URI below the inbox, however many slashes follow the scheme."""
-    depth = len([piece for piece in inbox_uri.split("/") if piece])
-    below = F.regexp_replace(uri_column, rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return below.alias("inbox_path")
-
-
-def _delivery_columns(modified: Column) -> list[Column]:
-    """``file_id``, ``src_table``, ``file_name`` and ``received_at`` from ``inbox_path``."""
-    numbered = rf"(?<=/|\A)(-?\d+){NUMBER_SEPARATOR}(?=[^/]*\z)"
-    number = F.expr(f"try_cast(nullif(regexp_extract(inbox_path, r'{numbered}'), '') AS bigint)")
-    seconds = F.coalesce(F.unix_seconds(modified), F.lit(0))
-    by_time = F.shiftleft(seconds, 31) + F.expr("pmod(xxhash64(inbox_path), 1L << 31)")
-    source = r"regexp_extract(inbox_path, r'\A([^/]*)/')"
-    name = rf"regexp_replace(inbox_path, r'\A[^/]*/|{numbered}', '')"
-    return [
-        F.coalesce(number, by_time).alias("file_id"),
-        _unescape(source).alias("src_table"),
-        _unescape(name).alias("file_name"),
-        modified.cast("timestamp_ntz").alias("received_at"),
-    ]
-
-
-def _unescape(uri_piece: str) -> Column:
-    """Undo the escaping of the URI, and then that of the name itself if it has any."""
-    on_disk = f"url_decode(replace({uri_piece}, '+', '%2B'))"
-    return F.expr(f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})")
+def _unescaped(text: str) -> str:
+    """SQL that undoes percent-encoding, in which a plus is a plus; null if it is malformed."""
+    return f"try_url_decode(replace({text}, '+', '%2B'))"

@@ -1,0 +1,89 @@
+"""Report files that are too large for one task, read in splits."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from freightdock.functions.text import UTF8_MARK
+from freightdock.runtime import materialise
+from freightdock.sources.reports import FILE_COLUMNS, ReportFormat, Reports
+
+
+class SplitReports(Reports):
+    """Reports from a text ``scan`` whose line separator is the format's line end.
+
+    A task that reads the middle of a file knows neither the header nor how many lines came before.
+    Both come from a summary with one row per split. ``identify`` adds ``file_id``, ``src_table``,
+    ``file_name`` and ``received_at`` to rows that have a file's ``uri`` and ``modified`` time.
+    """
+
+    def __init__(
+        self, scan: DataFrame, report_format: ReportFormat, identify: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.format = report_format
+        # Row numbers depend on how a scan is split, so the summary and the lines share one scan.
+        self._pieces = materialise(
+            scan.selectExpr(
+                "_metadata.file_path AS uri",
+                "_metadata.file_block_start AS split_start",
+                "_metadata.file_size AS byte_count",
+                "_metadata.file_modification_time AS modified",
+                "monotonically_increasing_id() AS row_no",
+                "binary(value) AS content",
+            )
+        )
+        self._splits = materialise(identify(self._describe_splits()))
+
+    def header_lines(self) -> DataFrame:
+        return self._splits.filter("split_start = 0").select(*FILE_COLUMNS, "header_line")
+
+    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
+        placed = (
+            self._pieces.select("uri", "split_start", "row_no", "content")
+            .join(self._with_per_file(self._splits, per_file), ["uri", "split_start"])
+            .selectExpr("*", "int(lines_before + row_no - first_row_no + 1) AS line_no")
+        )
+        is_line = "NOT (line_no <=> unterminated_line_no AND line = '')"
+        return (
+            self.format.with_text(placed, "line", F.col("content"))
+            .filter(f"{is_line} OR line_no = 1")
+            .selectExpr(
+                *FILE_COLUMNS,
+                *per_file,
+                *(f"if({is_line}, {name}, NULL) AS {name}" for name in ("line_no", "line")),
+            )
+        )
+
+    def _describe_splits(self) -> DataFrame:
+        """Per split: its file's encoding and header, and how many lines come before it."""
+        splits = self._pieces.groupBy("uri", "split_start", "byte_count", "modified").agg(
+            F.count("*").alias("lines"),
+            F.sum(F.length("content") + 1).alias("line_bytes"),
+            F.min("row_no").alias("first_row_no"),
+        )
+        first_lines = (
+            self._pieces.filter("split_start = 0")
+            .groupBy("uri")
+            .agg(F.min_by("content", "row_no").alias("content"))
+        )
+
+        # The line reader swallows a UTF-8 mark and does not say if the last line was terminated.
+        # Both show in the bytes that the lines and their terminators leave unexplained.
+        file = Window.partitionBy("uri")
+        unexplained = F.col("byte_count") - F.sum("line_bytes").over(file)
+        unterminated = unexplained.isin(-1, len(UTF8_MARK) - 1)
+        described = splits.withColumns(
+            {
+                "lines_before": F.sum("lines").over(file.orderBy("split_start")) - F.col("lines"),
+                "is_utf8": unexplained > 0,
+                "unterminated_line_no": F.when(unterminated, F.sum("lines").over(file)),
+            }
+        ).join(first_lines, "uri")
+        return (
+            self.format.with_text(described, "text", F.col("content"))
+            .selectExpr("*", "if(unterminated_line_no = 1 AND text = '', NULL, text) AS header_line")
+            .drop("content", "text")
+        )

@@ -11,12 +11,13 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.functions.text import LENIENT_DECODING, UTF8_MARK, decode_text, has_utf8_mark
+from freightdock.functions.text import LENIENT_DECODING, UTF8_MARK, decode_text
 from freightdock.runtime import sql_settings
 from freightdock.schemas import TEXT_LENGTH
 
@@ -73,11 +74,11 @@ class ReportFormat:
             .when(line.isNotNull(), RECORD)
         )
 
-    def with_text(self, rows: DataFrame, name: str, content: Column, is_utf8: Column) -> DataFrame:
-        """Add decoded content from which the line breaks that end no line are deleted."""
+    def with_text(self, rows: DataFrame, name: str, content: Column) -> DataFrame:
+        """Add ``content``, decoded as ``is_utf8`` says, without line breaks that end no line."""
         stray_break = "\n" if self.line_end == "\r" else "\r"
         with sql_settings(rows.sparkSession, LENIENT_DECODING):
-            text = decode_text(content, self.encoding, is_utf8)
+            text = decode_text(content, self.encoding, F.col("is_utf8"))
             return rows.withColumn(name, F.replace(text, F.lit(stray_break)))
 
 
@@ -87,11 +88,11 @@ class Reports(ABC):
     format: ReportFormat
 
     @abstractmethod
-    def _header_lines(self) -> DataFrame:
+    def header_lines(self) -> DataFrame:
         """The file columns and ``header_line``, null for a file without lines."""
 
     @abstractmethod
-    def _numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
+    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
         """The file columns, ``per_file``, ``line_no`` and ``line``."""
 
     def of_sources(self, sources: Collection[str]) -> Reports:
@@ -100,7 +101,7 @@ class Reports(ABC):
 
     def headers(self) -> DataFrame:
         """One row per file, with ``header_line`` and its cells as ``header``; null if no lines."""
-        return self._with_header(self._header_lines())
+        return self._with_header(self.header_lines())
 
     def lines(self, **per_file: Column) -> DataFrame:
         """One row per line: the file columns, ``line_no``, ``line``, ``kind`` and ``cells``.
@@ -109,7 +110,7 @@ class Reports(ABC):
         computed from the file columns and ``header``, once per file rather than once per line.
         """
         line = F.col("line")
-        return self._numbered_lines(per_file).withColumns(
+        return self.numbered_lines(per_file).withColumns(
             {
                 "kind": self.format.line_kind(F.col("line_no"), line),
                 "cells": self.format.split_cells(line),
@@ -136,28 +137,30 @@ class ArchivedReports(Reports):
         self.files = files
         self.format = report_format
 
-    def _header_lines(self) -> DataFrame:
+    def header_lines(self) -> DataFrame:
         undecoded, line_end = F.col("content").cast("string"), self.format.line_end
         first_line = F.substring_index(undecoded, line_end, 1).cast("binary")
-        files = self.format.with_text(with_content(self.files), "text", first_line, F.col("is_utf8"))
+        files = self.format.with_text(with_content(self.files), "text", first_line)
         has_lines = (F.col("text") != "") | undecoded.contains(line_end)
         return files.select(*FILE_COLUMNS, F.when(has_lines, F.col("text")).alias("header_line"))
 
-    def _numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        files = with_content(self.files)
-        files = (
-            self.format.with_text(files, "text", F.col("content"), F.col("is_utf8"))
-            .select(*FILE_COLUMNS, F.split("text", self.format.line_end).alias("pieces"))
-            .selectExpr(
-                *FILE_COLUMNS,
-                "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')) AS lines",
-            )
-            .withColumn("header_line", F.get("lines", 0))
+    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
+        kept = [*FILE_COLUMNS, *per_file]
+        return (
+            self._with_per_file(self._files_in_lines, per_file)
+            .selectExpr(*kept, "posexplode_outer(lines) AS (line_index, line)")
+            .selectExpr(*kept, "line_index + 1 AS line_no", "line")
         )
+
+    @cached_property
+    def _files_in_lines(self) -> DataFrame:
+        """Each file with the array of its ``lines``; an empty last piece is no line."""
+        lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
         return (
-            self._with_per_file(files, per_file)
-            .select(*FILE_COLUMNS, *per_file, F.posexplode_outer("lines").alias("line_no", "line"))
-            .withColumn("line_no", F.col("line_no") + 1)
+            self.format.with_text(with_content(self.files), "text", F.col("content"))
+            .withColumn("pieces", F.split("text", self.format.line_end))
+            .selectExpr(*FILE_COLUMNS, f"{lines} AS lines")
+            .selectExpr("*", "get(lines, 0) AS header_line")
         )
 
 
@@ -169,22 +172,20 @@ class _SomeSources(Reports):
         self._reports = reports
         self._is_wanted = F.col("src_table").isin(*sources)
 
-    def _header_lines(self) -> DataFrame:
-        return self._reports._header_lines().filter(self._is_wanted)
+    def header_lines(self) -> DataFrame:
+        return self._reports.header_lines().filter(self._is_wanted)
 
-    def _numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        return self._reports._numbered_lines(per_file).filter(self._is_wanted)
+    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
+        return self._reports.numbered_lines(per_file).filter(self._is_wanted)
 
 
 def with_content(files: DataFrame) -> DataFrame:
     """Add ``byte_count``, ``is_utf8`` and ``content``, the file's bytes after any UTF-8 mark."""
-    raw = F.coalesce("file_bytes", F.lit(b""))
-    is_utf8 = has_utf8_mark(raw)
-    after_mark = F.substr(raw, F.lit(len(UTF8_MARK) + 1))
-    return files.withColumns(
-        {
-            "byte_count": F.length(raw).cast("long"),
-            "is_utf8": is_utf8,
-            "content": F.when(is_utf8, after_mark).otherwise(raw),
-        }
+    raw = "coalesce(file_bytes, X'')"
+    is_utf8 = f"substring({raw}, 1, {len(UTF8_MARK)}) = X'{UTF8_MARK.hex()}'"
+    return files.selectExpr(
+        "*",
+        f"bigint(length({raw})) AS byte_count",
+        f"{is_utf8} AS is_utf8",
+        f"if({is_utf8}, substring({raw}, {len(UTF8_MARK) + 1}), {raw}) AS content",
     )
