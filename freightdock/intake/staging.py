@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
 from freightdock.functions.text import quote
-from freightdock.intake.verdicts import REFUSED_FILES, refused_files
+from freightdock.intake.headers import unique_column_names
+from freightdock.intake.verdicts import REFUSED_FILES, checked_lines, refused_files
 from freightdock.plans.mapping import RuleBook
 from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, staging_columns
 from freightdock.runtime import in_parallel
-from freightdock.sources.reports import Reports
+from freightdock.sources.inbox import InboxReports
+from freightdock.sources.reports import RECORD, ReportFormat, Reports
+
+# A table cannot have more columns than this; so many header names mean a wrong format.
+MAX_COLUMNS = 1024
+
+
+class ReportError(ValueError):
+    """Report files do not fit into one table."""
 
 
 def staging_table(source: str) -> str:
@@ -26,11 +36,11 @@ def staged_columns(rules: RuleBook, source: str) -> dict[str, str]:
     return staging_columns(list(rules.first_rules(source)), reserved=ALL_FILES.origin)
 
 
-def header_indexes(names: list[str]) -> Column:
+def header_indexes(names: list[str], header: Column | str = "header") -> Column:
     """Where each name first stands in a file's header, from 0; -1 if it is absent."""
     return F.transform(
         constant(names, "array<string>"),
-        lambda name: F.array_position("header", name).cast("int") - 1,
+        lambda name: F.array_position(header, name).cast("int") - 1,
     )
 
 
@@ -43,10 +53,35 @@ def staged_records(reports: Reports, rules: RuleBook, source: str, refused: Data
     columns = staged_columns(rules, source)
     records = reports.of_sources([source]).records(indexes=header_indexes(list(columns)))
     refused_ids = refused.filter(F.col("src_table") == source).select("file_id")
-    return records.join(refused_ids, "file_id", "left_anti").selectExpr(
-        *ALL_FILES.origin,
-        *(f"get(cells, indexes[{at}]) AS {quote(name)}" for at, name in enumerate(columns.values())),
+    return _as_columns(records.join(refused_ids, "file_id", "left_anti"), columns.values())
+
+
+def read_report(
+    spark: SparkSession, path: str, report_format: ReportFormat = ReportFormat()
+) -> DataFrame:
+    """Every column of a report file, or of all files in a folder, as text. It needs no mapping.
+
+    Unlike an import, which sets a bad file aside, this raises if a record does not fit.
+    """
+    reports = InboxReports(spark, path, report_format)
+    usable_names = unique_column_names(F.col("header"))
+    found = (
+        reports.headers()
+        .select(F.posexplode(usable_names).alias("position", "name"))
+        .groupBy("name")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
     )
+    if len(found) > MAX_COLUMNS:
+        raise ReportError(f"{path} has more than {MAX_COLUMNS} columns")
+    columns = staging_columns([row.name for row in found], reserved=ALL_FILES.origin)
+
+    indexes = header_indexes(list(columns), usable_names)
+    lines = checked_lines(reports, RuleBook([]), indexes=indexes)
+    if misfit := lines.filter("is_long OR is_wide").select("file_name", "line_no").first():
+        raise ReportError(f"{misfit.file_name}, line {misfit.line_no}: too many or too long cells")
+    return _as_columns(lines.filter(F.col("kind") == RECORD), columns.values())
 
 
 def stage(run: Run, reports: Reports, rules: RuleBook) -> dict[str, DataFrame]:
@@ -59,3 +94,8 @@ def stage(run: Run, reports: Reports, rules: RuleBook) -> dict[str, DataFrame]:
 
     writes = [partial(replace, source) for source in rules.sources]
     return dict(zip(rules.sources, in_parallel(run.warehouse.spark, writes)))
+
+
+def _as_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    cells = (f"get(cells, indexes[{at}]) AS {quote(name)}" for at, name in enumerate(names))
+    return records.selectExpr(*ALL_FILES.origin, *cells)

@@ -108,7 +108,7 @@ def _cell_counts(reports: Reports, rules: RuleBook) -> DataFrame:
     return (
         reports.records(is_known=is_complete, columns=columns)
         .join(malformed.select("src_table", "file_id"), ["src_table", "file_id"], "left_anti")
-        .select("src_table", "is_known", "cells", F.inline("columns"))
+        .select("src_table", "is_known", "cells", F.inline_outer("columns"))
         .groupBy("src_table", "is_known", "name", F.expr("get(cells, int(at) - 1) AS cell"))
         .agg(F.count("*").alias("cells"))
         .filter("cell IS NOT NULL")

@@ -66,14 +66,15 @@ def propose_codes(waybills: DataFrame, wagons: DataFrame) -> DataFrame:
 def _with_signatures(names: DataFrame) -> DataFrame:
     """One row per name and signature; ``strictness`` is the place of its method in ``METHODS``.
 
-    The core is the name without its legal form and without what follows a comma, which is usually
-    a branch. Two cores one typo apart become equal when each loses at most one character.
+    What follows a comma is usually a branch, and counts only for the spelling. The core is the rest
+    without its legal form. Two cores one typo apart become equal when each loses at most one
+    character.
     """
     main_words = _words(F.substring_index("name", ",", 1))
     core = F.filter(main_words, lambda word: ~word.isin(*LEGAL_FORMS))
     forms = names.withColumns(
         {
-            "words": F.array_join(F.sort_array(_words(F.col("name"))), " "),
+            "words": F.array_join(F.sort_array(main_words), " "),
             "core": F.array_join(core, ""),
         }
     )

@@ -60,7 +60,7 @@ def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     return target.unionByName(conform(rows, target.schema))
 
 
-def with_child_totals(parents: DataFrame, children: DataFrame, **totals: Column) -> DataFrame:
+def with_child_totals(parents: DataFrame, children: DataFrame, /, **totals: Column) -> DataFrame:
     """Add aggregates of each parent's children; a total over nothing is 0."""
     parent_id = parents.columns[0]
     summed = children.groupBy(parent_id).agg(*(total.alias(name) for name, total in totals.items()))

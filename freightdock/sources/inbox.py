@@ -38,7 +38,7 @@ _HIDDEN = re.compile(r"(\A|/)[._]|\._COPYING_\Z")
 
 
 class InboxReports(Reports):
-    """The files that lie in an inbox when this is created. A missing inbox is an error."""
+    """The files that lie in an inbox when this is created, or one file. It has to exist."""
 
     def __init__(
         self,
@@ -143,7 +143,7 @@ def restore_inbox(files: DataFrame) -> str:
 def _existing_inbox(spark: SparkSession, folder: str) -> str:
     inbox = Folder(spark, folder)
     if not inbox.exists():
-        raise FileNotFoundError(f"there is no inbox at {inbox.uri}")
+        raise FileNotFoundError(f"there is nothing at {inbox.uri}")
     return inbox.uri
 
 
@@ -154,6 +154,8 @@ def _arrow_location(uri: str) -> str:
 def _list_files(inbox: str) -> dict[str, pyarrow.fs.FileInfo]:
     """The visible files, by their path below the inbox."""
     filesystem, root = pyarrow.fs.FileSystem.from_uri(_arrow_location(inbox))
+    if (single := filesystem.get_file_info(root)).is_file:
+        return {single.base_name: single}
     found = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
     files = {file.path.removeprefix(f"{root}/"): file for file in found if file.is_file}
     return {name: file for name, file in files.items() if not _HIDDEN.search(name)}
@@ -169,7 +171,7 @@ def _as_deliveries(binary_files: DataFrame, inbox: str) -> DataFrame:
 def _identify(files: DataFrame, inbox: str) -> DataFrame:
     """Add ``file_id``, ``src_table``, ``file_name`` and ``received_at`` from ``uri`` and ``modified``."""
     depth = len([piece for piece in inbox.split("/") if piece])
-    below = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{{depth}}}', '')"
+    below = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{0,{depth}}}', '')"
     numbered = rf"(?<![^/])(-?\d+){NUMBER_SEPARATOR}(?=[^/]*\z)"
     number = f"try_cast(regexp_extract(below, r'{numbered}') AS bigint)"
     by_time = "(unix_seconds(modified) << 31) + pmod(xxhash64(below), 1L << 31)"

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from freightdock.runtime import CHECKPOINT_SETTING, build_session
+from freightdock.sources.warehouse import Warehouse
 from tests import invented
 
 
@@ -49,3 +52,31 @@ def messy_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Realistic tables, and small invented ones in which keys collide and cells go wrong."""
     return request.getfixturevalue(request.param)
+
+
+@contextmanager
+def _stopping(label_end: str, *, committed: bool):
+    commit = Warehouse.commit
+
+    def commit_or_stop(warehouse, label, *args, **facts):
+        if committed or not label.endswith(label_end):
+            entry = commit(warehouse, label, *args, **facts)
+        if label.endswith(label_end):
+            raise InterruptedError(label)
+        return entry
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "commit", commit_or_stop)
+        yield
+
+
+@pytest.fixture
+def stop_before():
+    """Makes a job die with a task's files written, just before the commit whose label ends so."""
+    return partial(_stopping, committed=False)
+
+
+@pytest.fixture
+def stop_after():
+    """Makes a job die just after the commit whose label ends so."""
+    return partial(_stopping, committed=True)
