@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdock.analytics import billing, estimates, organisations, traffic
+from freightdock.functions.time import local_time, seconds_between
 from freightdock.operators.matching import with_children
 from freightdock.operators.ordering import page
 from freightdock.plans.presets import staged_waybill_spec
@@ -31,8 +32,8 @@ def waybill_page(
         "waybill_id", "doc_num", "dep_station", "doc_state", "issued_at"
     )
     start = waybills.count() // 2 if start is None else start
-    order = [F.desc_nulls_last("issued_at"), "waybill_id"]
-    return page(waybills, order, start, size).select("position", *waybills.columns)
+    age = seconds_between(F.col("issued_at"), local_time(datetime.max))
+    return page(waybills, age, [F.desc("issued_at"), "waybill_id"], start, size)
 
 
 def waybills_with_wagons(spark: SparkSession, data_dir: str) -> DataFrame:

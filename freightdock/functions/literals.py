@@ -8,13 +8,22 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """Nested lists and dicts as one literal of the given SQL type, which ``lit`` cannot do."""
+def constant(value: Any, data_type: str | T.DataType) -> Column:
+    """Nested lists and dicts as one literal of the given type, which ``lit`` cannot do."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
-def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def constant_rows(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | T.StructType
+) -> DataFrame:
     """A handful of rows as a DataFrame of one partition."""
-    return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, T.ArrayType(columns))))
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty."""
+    return constant_rows(spark, [], schema).limit(0)

@@ -23,6 +23,12 @@ def new_rows(rows: DataFrame, target: DataFrame, key: NaturalKey) -> DataFrame:
     return skew_join(rows, stored_keys, key.names, "left_anti")
 
 
+def reported_rows(target: DataFrame, rows: DataFrame, key: NaturalKey) -> DataFrame:
+    """The stored rows whose key occurs among the reported ones."""
+    reported_keys = rows.select(*key.names).distinct()
+    return matched_rows(target, reported_keys, key, "left_semi")
+
+
 def matched_rows(
     target: DataFrame, rows: DataFrame, key: NaturalKey, how: str = "inner"
 ) -> DataFrame:

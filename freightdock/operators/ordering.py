@@ -7,6 +7,7 @@ task gives the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -20,6 +21,9 @@ _SEGMENT = "_segment"
 # ``monotonically_increasing_id`` holds a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
+# A page is looked for in a few of this many equally full bands of the table.
+_BANDS = 1000
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in ``order``, without gaps."""
@@ -36,15 +40,34 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return indexed.withColumn(name, F.col(name) + start).drop(_SEGMENT)
 
 
-def page(rows: DataFrame, order: Sequence[Column | str], start: int, size: int) -> DataFrame:
+def page(
+    rows: DataFrame, lead: Column, ties: Sequence[Column | str], start: int, size: int
+) -> DataFrame:
     """The ``size`` rows from index ``start`` on, each with its index as ``position``.
 
-    Unlike ``offset``, this does not gather the skipped rows in one task.
+    Rows are in ascending order of the number ``lead``, nulls last, and then in order of ``ties``.
+
+    Spark's ``offset`` would gather all skipped rows in one task. Here a quantile sketch, whose
+    error in rank is bounded, gives a thin band of ``lead`` that must contain the page. Rows below
+    the band are only counted, and only the band is sorted.
     """
     if start < 0 or size < 0:
         raise ValueError("start and size of a page cannot be negative")
-    numbered = with_position(rows, order, "position")
-    return numbered.filter(F.col("position").between(start, start + size - 1))
+    led = rows.withColumn("_lead", F.coalesce(lead.cast("double"), F.lit(math.inf)))
+    shares = ", ".join(f"{step / _BANDS}D" for step in range(_BANDS + 1))
+    sketch = f"coalesce(percentile_approx(_lead, array({shares}), {10 * _BANDS}), array())"
+    total, cuts = led.selectExpr("count(*)", sketch).first()
+
+    lowest = (start * _BANDS) // max(total, 1) - 1
+    highest = ((start + size) * _BANDS) // max(total, 1) + 2
+    is_below = F.col("_lead") < cuts[lowest] if 0 < lowest < len(cuts) else F.lit(False)
+    is_above = F.col("_lead") > cuts[highest] if highest < len(cuts) else F.lit(False)
+    skipped = led.select(F.count_if(is_below)).scalar()
+    return (
+        with_position(led.filter(~is_below & ~is_above), ["_lead", *ties], "position")
+        .select((F.col("position") + skipped).alias("position"), *rows.columns)
+        .filter(F.col("position").between(start, start + size - 1))
+    )
 
 
 def along_groups(

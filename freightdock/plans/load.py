@@ -11,25 +11,22 @@ from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
-from freightdock.operators.conversion import Field
+from freightdock.operators.matching import reported_rows
 from freightdock.plans import steps
 from freightdock.plans.documents import DocumentKind
 from freightdock.plans.mapping import Rule
 from freightdock.plans.rows import BAD_VALUE, convert, offending_rows, quarantined
-from freightdock.plans.run import Run, StepError, StepResult
+from freightdock.plans.run import Run, StepError, StepOutput, StepResult
 from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
+from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.runtime import in_parallel
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import FILE_NAME, Warehouse
 
-INSERT_STEP = 1
-UPDATE_STEP = 2
-CHILD_STEP = 3
+# A table of up to this many files is simply joined and rewritten whole. In a larger one, each step
+# first finds the rows that the report concerns.
+SMALL_TABLE_FILES = 32
 
-IGNORED_RULES = "ignored_rules"
-
-_IGNORED_RULE_SCHEMA = (
-    "rule_id: bigint, src_table: string, src_field: string, dst_table: string, dst_field: string"
-)
+_RULE_SCHEMA = "rule_id bigint, src_table string, src_field string, dst_table string, dst_field string"
 
 
 def quarantine_table(source: str) -> str:
@@ -59,74 +56,100 @@ class Load:
 
     Creating it checks the mapping against the staged columns, before any write, and then converts
     the cells once. All steps read the converted rows from Parquet, each only its own columns.
+
+    A small report costs little however large the tables are: of the stored rows only the key
+    columns are scanned, inserts append, and the update rewrites only the files that it touches.
     """
 
     def __init__(self, run: Run, staged: DataFrame, spec: LoadSpec) -> None:
         spec.check_columns(staged.columns)
         self.run = run
         self.spec = spec
-        self.kind = spec.kind
         self.rows = run.replace(f"converted_{spec.kind.source}", lambda: convert(staged, spec))
+        self._kind = spec.kind
+        self._warehouse = run.warehouse
         self._staged_schema = staged.schema
-        self._read = run.warehouse.read
+        self._stored_files = len(run.warehouse.files(spec.kind.table))
 
     def run_all(self) -> None:
         """Run every step. The update and the children need the new documents, not each other."""
-        spark = self.run.warehouse.spark
-        in_parallel(spark, [self.insert, self.report_problems])
-        in_parallel(spark, [self.update, self.insert_children])
+        in_parallel(self._warehouse.spark, [self.insert, self.report_problems])
+        in_parallel(self._warehouse.spark, [self.update, self.insert_children])
 
     def report_problems(self) -> None:
         """Write the rows that cannot be loaded, and any rules that load nothing."""
-        self.run.append(quarantine_table(self.kind.source), self._quarantined)
+        self.run.append(quarantine_table(self._kind.source), self._quarantined)
         if rules := [asdict(rule) for rule in self.spec.ignored_rules]:
-            ignored = constant_rows(self.run.warehouse.spark, rules, _IGNORED_RULE_SCHEMA)
-            self.run.replace(f"{IGNORED_RULES}_{self.kind.source}", lambda: ignored)
+            ignored = constant_rows(self._warehouse.spark, rules, _RULE_SCHEMA)
+            self.run.append(f"ignored_rules_{self._kind.source}", lambda: ignored)
 
     def insert(self) -> None:
-        def new_documents() -> DataFrame:
-            self._refuse_bad_cells(self.spec.parent_fields)
-            return steps.insert_new(self.rows, self._read(self.kind.table), self.spec)
-
-        self.run.step(self._planned(INSERT_STEP, self.kind.table, INSERT), new_documents)
+        """Append the documents that are not stored yet."""
+        planned = StepResult(self._kind.source, INSERT_STEP, self._kind.table, INSERT)
+        self.run.step(planned, self._new_documents)
 
     def update(self) -> None:
-        def updated_table() -> DataFrame | None:
-            if not self.spec.update_fields:
-                return None
-            self._refuse_bad_cells(self.spec.key_fields + self.spec.update_fields)
-            return steps.update_existing(self.rows, self._read(self.kind.table), self.spec)
-
-        self.run.step(self._planned(UPDATE_STEP, self.kind.table, UPDATE), updated_table)
+        """Overwrite the update columns of reported documents, if the mapping flags any."""
+        planned = StepResult(self._kind.source, UPDATE_STEP, self._kind.table, UPDATE)
+        self.run.step(planned, self._updated_documents)
 
     def insert_children(self) -> None:
-        """Add wagons or charges; a kind that has neither has no such step."""
-        spec, table = self.spec, self.kind.child_table or self.kind.charge_table
-        if table is None:
-            return
-
-        def new_children() -> DataFrame | None:
-            fields = [*spec.child_fields, *spec.fee_fields]
-            if not fields:
-                return None
-            self._refuse_bad_cells(spec.key_fields + spec.group_fields + spec.version_fields + fields)
-            insert = steps.insert_children if spec.child_fields else steps.insert_charges
-            return insert(self.rows, self._read(self.kind.table), self._read(table), spec)
-
-        self.run.step(self._planned(CHILD_STEP, table, INSERT), new_children)
+        """Append wagons or charges; a kind that has neither has no such step."""
+        for table in self._kind.tables[1:]:
+            planned = StepResult(self._kind.source, CHILD_STEP, table, INSERT)
+            self.run.step(planned, self._new_children)
+
+    @property
+    def _is_large(self) -> bool:
+        return self._stored_files > SMALL_TABLE_FILES
+
+    def _new_documents(self) -> StepOutput:
+        self._refuse_bad_cells(INSERT_STEP)
+        target = self._warehouse.read(self._kind.table)
+        known = reported_rows(target, self.rows, self.spec.key) if self._is_large else target
+        return StepOutput(steps.as_stored(steps.insert_new(self.rows, known, self.spec), target))
+
+    def _updated_documents(self) -> StepOutput | None:
+        if not self.spec.update_fields:
+            return None
+        self._refuse_bad_cells(UPDATE_STEP)
+        files = self._files_to_rewrite()
+        stored = self._warehouse.read(self._kind.table, files)
+        updated = steps.update_existing(self.rows, stored, self.spec)
+        return StepOutput(updated, replace=files is None, retire=files or ())
+
+    def _new_children(self) -> StepOutput | None:
+        if not (self.spec.child_fields or self.spec.fee_fields):
+            return None
+        self._refuse_bad_cells(CHILD_STEP)
+        parents, target = map(self._warehouse.read, self._kind.tables)
+        known = target
+        if self._is_large:
+            parents = reported_rows(parents, self.rows, self.spec.key)
+            known = target.join(parents, parents.columns[0], "left_semi")
+        insert = steps.insert_children if self.spec.child_fields else steps.insert_charges
+        return StepOutput(steps.as_stored(insert(self.rows, parents, known, self.spec), target))
+
+    def _files_to_rewrite(self) -> list[str] | None:
+        """The files that hold reported documents, or ``None`` if all are to be rewritten."""
+        if not self._is_large:
+            return None
+        keys = self._warehouse.read(self._kind.table).select(FILE_NAME, *self.spec.key.columns)
+        touched = reported_rows(keys, self.rows, self.spec.key).select(keys.columns[0]).distinct()
+        names = [name for (name,) in touched.collect()]
+        return names if 2 * len(names) <= self._stored_files else None
 
     def _quarantined(self) -> DataFrame:
         return quarantined(offending_rows(self.rows, self._staged_schema), self.spec)
 
-    def _planned(self, step: int, table: str, operation: str) -> StepResult:
-        return StepResult(self.kind.source, step, table, operation)
-
-    def _refuse_bad_cells(self, used: Sequence[Field]) -> None:
+    def _refuse_bad_cells(self, step: int) -> None:
         if self.spec.options.on_error == "fail":
-            if bad := sorted(self._bad_columns & {field.source for field in used}):
+            used = {field.source for field in steps.fields_used(self.spec)[step]}
+            if bad := sorted(self._bad_columns & used):
                 raise StepError(f"bad cells in {', '.join(bad)}")
 
     @cached_property
     def _bad_columns(self) -> set[str]:
-        problems = self._quarantined().select(F.inline("problems")).filter(F.col("reason") == BAD_VALUE)
-        return {row.column_name for row in problems.select("column_name").distinct().collect()}
+        problems = self._quarantined().select(F.inline("problems"))
+        names = problems.filter(F.col("reason") == BAD_VALUE).select("column_name").distinct()
+        return {name for (name,) in names.collect()}

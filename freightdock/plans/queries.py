@@ -17,14 +17,14 @@ from freightdock.operators.matching import matched_rows, with_child_totals, with
 from freightdock.operators.skew import skew_join
 from freightdock.plans.documents import CARD, REQUEST, STATEMENT, WAYBILL, DocumentKind
 from freightdock.plans.imports import import_folder, import_reports
-from freightdock.plans.load import CHILD_STEP, Load, load_staged, spec_for
+from freightdock.plans.load import Load, load_staged, spec_for
 from freightdock.plans.mapping import filter_by_source, read_rules, resolve_rules, rules_by_choice
 from freightdock.plans.presets import WAYBILL_UPDATE_COLUMNS, staged_waybill_spec
 from freightdock.plans.refill import refill_column
 from freightdock.plans.rehearsal import rehearse_strict_load
 from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, ALL_LINES, BATCH_BY_BATCH, LoadOptions, LoadSpec
-from freightdock.plans.steps import listed_children
+from freightdock.plans.steps import CHILD_STEP, listed_children
 from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.database import Database, split_by_width
 from freightdock.sources.inbox import InboxReports, restore_inbox

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from freightdock.functions.text import sql_string
 from freightdock.operators.conversion import Field, apply_mapping
 from freightdock.operators.skew import skew_join
-from freightdock.plans.load import CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.plans.rows import keep_latest, version_columns, version_scope
 from freightdock.plans.spec import LoadSpec, unique
+from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP, fields_used
 from freightdock.runtime import materialise
 
 
@@ -28,11 +28,7 @@ def rehearse_strict_load(
     is ever paired with them.
     """
     report, key, child_key = spec.order.report, spec.key, spec.reported_child_key
-    used = {
-        INSERT_STEP: spec.parent_fields,
-        UPDATE_STEP: spec.key_fields + spec.update_fields,
-        CHILD_STEP: [*spec.key_fields, *spec.version_fields, *spec.child_fields],
-    }
+    used = fields_used(spec)
     bad_columns = [f"bad_column_{step}" for step in used]
     versioned = unique([report, *key.names, *version_scope(spec), *version_columns(spec)])
     mapped = apply_mapping(staged, spec.fields, [report], spec.options.day_first)

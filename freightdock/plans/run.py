@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,10 +17,9 @@ from pyspark.sql import types as T
 
 from freightdock.changes.log import concat_changes, net_changes
 from freightdock.changes.recording import as_changes, last_numbers, stamped
-from freightdock.functions.literals import constant_rows
-from freightdock.functions.messages import UPDATE, summary_text
+from freightdock.functions.literals import constant_rows, no_rows
+from freightdock.functions.messages import summary_text
 from freightdock.functions.text import quote
-from freightdock.operators.matching import conform
 from freightdock.plans.steps import CHANGED, ORIGIN
 from freightdock.schemas import TABLES
 from freightdock.sources.warehouse import Entry, Part, Warehouse
@@ -29,8 +29,8 @@ logger = logging.getLogger(__name__)
 STEP_RESULTS = "step_results"
 
 _RESULT_SCHEMA = (
-    "run_id: bigint, run_name: string, src_table: string, step: int, table_name: string, "
-    "operation: string, row_count: bigint, changed_rows: bigint, error: string"
+    "run_id bigint, run_name string, src_table string, step int, table_name string, "
+    "operation string, row_count bigint, changed_rows bigint, error string"
 )
 
 
@@ -38,9 +38,17 @@ class StepError(Exception):
     """A step refuses its input."""
 
 
+class StepOutput(NamedTuple):
+    """Rows that a step appends, or that replace its table or the files that it retires."""
+
+    rows: DataFrame
+    replace: bool = False
+    retire: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class StepResult:
-    """What a step did. An update counts the rows it matched; ``changed_rows`` are fewer."""
+    """What a step did. An update counts the rows it matched; ``changed_rows`` may be fewer."""
 
     src_table: str
     step: int
@@ -49,6 +57,7 @@ class StepResult:
     row_count: int = 0
     changed_rows: int = 0
     error: str | None = None
+    run_name: str | None = None
 
 
 class Run:
@@ -77,95 +86,92 @@ class Run:
             table, lambda: rows().withColumn("run_name", F.lit(self.name)), replaces=False
         )
 
-    def step(self, planned: StepResult, rows: Callable[[], DataFrame | None]) -> None:
-        """Commit a step's rows and result, all or nothing; ``None`` means nothing to write."""
-        label = self._step_label(planned.src_table, planned.step)
+    def step(self, planned: StepResult, work: Callable[[], StepOutput | None]) -> None:
+        """Commit a step's output and result, all or nothing; ``None`` means nothing to write."""
+        label = self._label(f"{planned.src_table} step {planned.step}")
         if self.warehouse.entry(label):
             return
+        planned = replace(planned, run_name=self.name)
         try:
-            result, parts = self._write_step(planned, rows())
+            result, parts = self._write_step(planned, work())
         except self._recorded as error:
-            logger.exception("%s failed", label)
-            result, parts = replace(planned, error=_describe(error)), []
-        self.warehouse.commit(label, parts, result={"run_name": self.name, **asdict(result)})
-        logger.info("%s: %s", label, result)
+            result, parts = replace(planned, error=_first_line(error)), []
+            logger.error("%s: %s", label, result.error, exc_info=not isinstance(error, StepError))
+        self.warehouse.commit(label, parts, result=asdict(result))
+        logger.info("%s: %d rows", label, result.row_count)
 
     def close(self) -> None:
         """Write the results and net changes of all steps that no earlier run has logged."""
-        if self.warehouse.entry(self._close_label):
+        if self.warehouse.entry(self._label("close")):
             return
-        spark = self.warehouse.spark
+        spark, entries = self.warehouse.spark, self.warehouse.entries
+        logged = max((entry.number for entry in entries if "closes_run" in entry.facts), default=0)
         last_run, version = last_numbers(self.warehouse)
         run_id, results = last_run + 1, []
-        logs = [conform(spark.range(0), TABLES["change_log"]).drop("changed_at")]
-        for entry in self._unlogged_steps():
-            result = entry.facts["result"]
-            results.append({"run_id": run_id, **result})
-            if result["row_count"]:
+        logs = [no_rows(spark, TABLES["change_log"]).drop("changed_at")]
+        for result, parts in _committed_steps(entries[logged:]):
+            results.append({"run_id": run_id, **asdict(result)})
+            if result.row_count:
                 version += 1
-                table, operation = result["table_name"], result["operation"]
-                logs.append(as_changes(_touched(self.warehouse, entry), table, operation, version, run_id))
+                rows = _touched(self.warehouse, parts[0])
+                logs.append(as_changes(rows, result.table_name, result.operation, version, run_id))
+
+        message = summary_text(F.col("error")).alias("message")
         tables = {
             "change_log": stamped(net_changes(concat_changes(*logs))),
-            STEP_RESULTS: constant_rows(spark, results, _RESULT_SCHEMA).withColumn(
-                "message", summary_text(F.col("error"))
-            ),
+            STEP_RESULTS: constant_rows(spark, results, _RESULT_SCHEMA).select("*", message),
         }
-        self.warehouse.publish(
-            self._close_label, append=tables, closes_run=True, run_id=run_id, change_version=version
-        )
+        facts = {"closes_run": True, "run_id": run_id, "change_version": version}
+        self.warehouse.publish(self._label("close"), append=tables, **facts)
 
     @property
     def results(self) -> list[StepResult]:
         """The results of the steps committed so far, by source and step."""
-        noted = [dict(entry.facts.get("result", {})) for entry in self.warehouse.entries]
-        own = [StepResult(**facts) for facts in noted if facts.pop("run_name", None) == self.name]
-        return sorted(own, key=lambda result: (result.src_table, result.step))
+        results = (result for result, _ in _committed_steps(self.warehouse.entries))
+        return [result for result in results if result.run_name == self.name]
 
     def written_results(self) -> DataFrame:
         """This run's rows of ``step_results``, once it is closed."""
-        return self.warehouse.read(STEP_RESULTS).filter(F.col("run_name") == self.name)
+        return self._closing_rows(STEP_RESULTS).filter(F.col("run_name") == self.name)
 
     def changes(self) -> DataFrame:
         """This run's rows of ``change_log``, once it is closed."""
-        parts = self.warehouse.entry(self._close_label).parts
-        return self.warehouse.read_part(next(part for part in parts if part.table == "change_log"))
+        return self._closing_rows("change_log")
 
     def touched(self, table: str, operation: str, origin: Sequence[str] = ()) -> DataFrame:
         """``touched_rows`` for this run alone."""
         return touched_rows(self.warehouse, table, operation, origin, self.name)
 
-    @property
-    def _close_label(self) -> str:
-        return f"{self.name}: close"
-
-    def _step_label(self, src_table: str, step: int) -> str:
-        return f"{self.name}: {src_table} step {step}"
+    def _label(self, task: str) -> str:
+        return f"{self.name}: {task}"
 
     def _write_once(self, table: str, rows: Callable[[], DataFrame], replaces: bool) -> DataFrame:
-        label = f"{self.name}: write {table}"
+        label = self._label(f"write {table}")
         entry = self.warehouse.entry(label) or self.warehouse.commit(
             label, [self.warehouse.write(table, rows(), replace=replaces)]
         )
         return self.warehouse.read_part(entry.parts[0])
 
     def _write_step(
-        self, planned: StepResult, rows: DataFrame | None
+        self, planned: StepResult, output: StepOutput | None
     ) -> tuple[StepResult, list[Part]]:
-        if rows is None:
+        """Write the rows and count them in the same pass."""
+        if output is None:
             return planned, []
-        is_update = planned.operation == UPDATE
-        changed = F.count_if(CHANGED) if is_update else F.count(ORIGIN)
+        touched = F.count(ORIGIN)
+        changed = F.count_if(CHANGED) if CHANGED in output.rows.columns else touched
         counts = Observation()
-        rows = rows.observe(counts, F.count(ORIGIN).alias("row_count"), changed.alias("changed_rows"))
-        part = self.warehouse.write(planned.table_name, rows, replace=is_update)
+        part = self.warehouse.write(
+            planned.table_name,
+            output.rows.observe(counts, touched.alias("row_count"), changed.alias("changed_rows")),
+            replace=output.replace,
+            retire=output.retire,
+        )
         return replace(planned, **counts.get), [part]
 
-    def _unlogged_steps(self) -> list[Entry]:
-        entries = self.warehouse.entries
-        logged = max((entry.number for entry in entries if "closes_run" in entry.facts), default=0)
-        steps = [entry for entry in entries[logged:] if "result" in entry.facts]
-        return sorted(steps, key=lambda e: (e.facts["result"]["src_table"], e.facts["result"]["step"]))
+    def _closing_rows(self, table: str) -> DataFrame:
+        parts = self.warehouse.entry(self._label("close")).parts
+        return self.warehouse.read_part(next(part for part in parts if part.table == table))
 
 
 def touched_rows(
@@ -180,24 +186,33 @@ def touched_rows(
     ``origin`` picks from the columns that locate the staged row, such as ``file_id``.
     """
     stored = warehouse.schema(table)
-    found = []
-    for entry in warehouse.entries:
-        result = entry.facts.get("result") if entry.parts else None
-        if result and (result["table_name"], result["operation"]) == (table, operation):
-            if run_name in (None, result["run_name"]):
-                columns = [*map(quote, stored.names), *(f"{ORIGIN}.{name}" for name in origin)]
-                found.append(_touched(warehouse, entry).selectExpr(*columns))
+    columns = [*map(quote, stored.names), *(f"{ORIGIN}.{name}" for name in origin)]
+    found = [
+        _touched(warehouse, part).selectExpr(*columns)
+        for result, parts in _committed_steps(warehouse.entries)
+        for part in parts
+        if (part.table, result.operation) == (table, operation)
+        and run_name in (None, result.run_name)
+    ]
     if found:
         return reduce(DataFrame.union, found)
-    layout = T.StructType([*stored, *(T.StructField(name, T.LongType()) for name in origin)])
-    return conform(warehouse.spark.range(0), layout)
+    origin_columns = (T.StructField(name, T.LongType()) for name in origin)
+    return no_rows(warehouse.spark, T.StructType([*stored, *origin_columns]))
+
+
+def _committed_steps(entries: Iterable[Entry]) -> list[tuple[StepResult, Sequence[Part]]]:
+    steps = [
+        (StepResult(**entry.facts["result"]), entry.parts)
+        for entry in entries
+        if "result" in entry.facts
+    ]
+    return sorted(steps, key=lambda step: (step[0].src_table, step[0].step))
 
 
-def _touched(warehouse: Warehouse, entry: Entry) -> DataFrame:
-    return warehouse.read_part(entry.parts[0]).filter(f"{ORIGIN} IS NOT NULL")
+def _touched(warehouse: Warehouse, part: Part) -> DataFrame:
+    return warehouse.read_part(part).filter(f"{ORIGIN} IS NOT NULL")
 
 
-def _describe(error: Exception) -> str:
-    """The first line of an error; the full trace goes to the log."""
+def _first_line(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0]

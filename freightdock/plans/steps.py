@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.text import quote
-from freightdock.operators.charges import CHARGE_TYPE, new_charges, unpivot_charges
+from freightdock.operators.charges import AMOUNT, CHARGE_TYPE, new_charges, unpivot_charges
+from freightdock.operators.conversion import Field
 from freightdock.operators.ids import assign_ids
 from freightdock.operators.matching import (
     attach_parent_key,
@@ -30,21 +31,35 @@ from freightdock.operators.skew import greatest_per
 from freightdock.plans.rows import judged_columns, keep_latest, version_columns, version_scope
 from freightdock.plans.spec import LoadSpec, unique
 
+INSERT_STEP = 1
+UPDATE_STEP = 2
+CHILD_STEP = 3
+
 # Hidden columns of a step's result: the staged row that a stored row was inserted or updated from,
 # and whether an update changed a value.
 ORIGIN = "_origin"
 CHANGED = "_changed"
 
 
+def fields_used(spec: LoadSpec) -> dict[int, list[Field]]:
+    """The fields in which a bad cell fails each step of a strict load."""
+    versioned = spec.key_fields + spec.group_fields + spec.version_fields
+    return {
+        INSERT_STEP: list(spec.parent_fields),
+        UPDATE_STEP: spec.key_fields + spec.update_fields,
+        CHILD_STEP: [*versioned, *spec.child_fields, *spec.fee_fields],
+    }
+
+
 def insert_new(rows: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame:
     """The documents to append: for each key that the target lacks, its last candidate row.
 
     A candidate is sound, live and of its report's latest version. So a voided latest version
     hides the document; no older one stands in.
     """
-    offers = _candidates(rows, spec, [field.name for field in spec.parent_fields])
-    chosen = choose_latest(offers, rows, spec, spec.key.names)
-    return _as_new_rows(new_rows(chosen, target, spec.key), target, spec.order.origin)
+    columns = [field.name for field in spec.parent_fields]
+    chosen = choose_latest(_candidates(rows, spec, columns), rows, spec, spec.key.names)
+    return new_rows(chosen, target, spec.key).select(*map(quote, columns), _origin(spec))
 
 
 def update_existing(rows: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -62,7 +77,7 @@ def update_existing(rows: DataFrame, target: DataFrame, spec: LoadSpec) -> DataF
     newest = greatest_per(reported, spec.key.names, recency).select(
         *spec.key.names,
         *(quote(f"new_{name}") for name in updated),
-        F.struct(*spec.order.origin).alias(ORIGIN),
+        _origin(spec),
     )
 
     def final_value(name: str) -> str:
@@ -83,8 +98,9 @@ def insert_children(
     """The children to append: those of each latest version that a stored parent still lacks."""
     parent_id = parents.columns[0]
     owned = attach_parent_key(listed_children(rows, spec), parents, spec.key)
-    fresh = new_children(_under_own_names(owned, spec), children, parent_id, spec.child_key)
-    return _as_new_rows(fresh, children, spec.order.origin, parent_id)
+    values = (F.col(quote(field.name)).alias(field.column) for field in spec.child_fields)
+    offered = owned.select(parent_id, *values, _origin(spec, parent_id))
+    return new_children(offered, children, parent_id, spec.child_key)
 
 
 def listed_children(rows: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -112,7 +128,12 @@ def insert_charges(
     identity = [*spec.key.names, CHARGE_TYPE]
     chosen = choose_latest(offers, rows, spec, identity, prefer=[_lowest("rule_id")])
     fresh = new_charges(attach_parent_key(chosen, parents, spec.key), charges, parent_id)
-    return _as_new_rows(fresh, charges, [*spec.order.origin, "rule_id"], parent_id)
+    return fresh.select(parent_id, CHARGE_TYPE, AMOUNT, _origin(spec, "rule_id", parent_id))
+
+
+def as_stored(new: DataFrame, target: DataFrame) -> DataFrame:
+    """The result of an insert step with fresh ids, and with null in the unmapped columns."""
+    return conform(assign_ids(new, target, [ORIGIN]), target.schema, [ORIGIN])
 
 
 def choose_latest(
@@ -144,16 +165,9 @@ def _candidates(rows: DataFrame, spec: LoadSpec, values: Sequence[str]) -> DataF
     return rows.filter("is_sound AND is_live").selectExpr(*map(quote, columns))
 
 
-def _under_own_names(children: DataFrame, spec: LoadSpec) -> DataFrame:
-    renamed = {field.name: field.column for field in spec.child_fields}
-    return children.drop(*renamed.values()).withColumnsRenamed(renamed)
-
-
-def _as_new_rows(
-    chosen: DataFrame, target: DataFrame, origin: Sequence[str], *owner: str
-) -> DataFrame:
-    numbered = assign_ids(chosen, target, [*owner, *origin])
-    return conform(numbered.withColumn(ORIGIN, F.struct(*origin)), target.schema, [ORIGIN])
+def _origin(spec: LoadSpec, *more: str) -> Column:
+    """``more`` tell apart the stored rows that come from one staged row."""
+    return F.struct(*spec.order.origin, *more).alias(ORIGIN)
 
 
 def _lowest(integer_column: str) -> Column:

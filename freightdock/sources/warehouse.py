@@ -1,8 +1,8 @@
 """A folder of Parquet tables that a stopped job cannot leave half-written.
 
 Parquet has no in-place update and cannot be overwritten while it is read. So every write goes to a
-fresh folder, and counts only once a numbered note in ``journal/`` says that it replaces a table or
-is appended to it::
+fresh folder, and counts only once a numbered note in ``journal/`` says that it is appended to a
+table or takes the place of all or some of its files::
 
     <folder>/journal/0000000007.json
     <folder>/data/waybills/<unique name>/part-*.parquet
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -24,21 +24,30 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from freightdock.operators.matching import conform
+from freightdock.functions.literals import no_rows
+from freightdock.functions.text import sql_string
 from freightdock.runtime import in_parallel, scratch_folder
 from freightdock.schemas import TABLES
 from freightdock.sources.filesystem import Folder
 from freightdock.sources.tables import table_path
 
+# The column of a table that has files which says in which of them a row lies.
+FILE_NAME = "_metadata.file_name"
+
 
 @dataclass(frozen=True)
 class Part:
-    """Rows written for a table; ``path`` is relative to the warehouse folder."""
+    """Rows written for a table; ``path`` is relative to the warehouse folder.
+
+    They take the place of the whole table if the part ``replaces``, else of the files it
+    ``retires``, if any.
+    """
 
     table: str
     path: str
     schema: str
     replaces: bool
+    retires: Sequence[str]
 
     @property
     def columns(self) -> T.StructType:
@@ -95,16 +104,7 @@ class Warehouse:
         return next((entry for entry in reversed(self.entries) if entry.label == label), None)
 
     def has(self, table: str) -> bool:
-        return bool(self.paths(table))
-
-    def paths(self, table: str) -> list[str]:
-        """The Parquet paths that make up a table now, for any tool to read."""
-        paths = [self._base[table]] if table in self._base else []
-        for part in self._parts(table):
-            if part.replaces:
-                paths = []
-            paths.append(f"{self.folder}/{part.path}")
-        return paths
+        return table in self._base or bool(self._parts(table))
 
     def schema(self, table: str) -> T.StructType:
         if parts := self._parts(table):
@@ -121,17 +121,40 @@ class Warehouse:
         lookups = [partial(self.schema, table) for table in tables]
         return dict(zip(tables, in_parallel(self.spark, lookups)))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it stands now. Later commits do not affect the result."""
-        if paths := self.paths(table):
-            return self.spark.read.schema(self.schema(table)).parquet(*paths)
-        return conform(self.spark.range(0), self.schema(table))
+    def read(self, table: str, only_files: Collection[str] | None = None) -> DataFrame:
+        """The table, or its files of the given names, as of now; later commits do not affect it.
+
+        Spark applies conditions on file names to the listing, so other files are never opened.
+        """
+        if not self.has(table):
+            return no_rows(self.spark, self.schema(table))
+        rows = self._scan(table)
+        if retired := self._retired(table):
+            rows = rows.filter(f"NOT {_is_in_files(retired)}")
+        return rows if only_files is None else rows.filter(_is_in_files(only_files))
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one write, hidden columns included."""
         return self.spark.read.schema(part.columns).parquet(f"{self.folder}/{part.path}")
 
-    def write(self, table: str, rows: DataFrame, *, replace: bool = False) -> Part:
+    def files(self, table: str) -> list[str]:
+        """The Parquet files that make up a table now, for any tool to read."""
+        if not self.has(table):
+            return []
+        retired = self._retired(table)
+        return [uri for uri in self._scan(table).inputFiles() if uri.split("/")[-1] not in retired]
+
+    def unused_files(self) -> list[str]:
+        """Replaced and abandoned files, which a retention job may remove after a run has closed."""
+        data = Folder(self.spark, f"{self.folder}/data")
+        if not data.exists():
+            return []
+        written = self.spark.read.load(data.uri, "binaryFile", recursiveFileLookup=True)
+        return sorted(set(written.inputFiles()).difference(*map(self.files, data.names())))
+
+    def write(
+        self, table: str, rows: DataFrame, *, replace: bool = False, retire: Sequence[str] = ()
+    ) -> Part:
         """Write rows for a table. Readers see nothing of them until the part is committed.
 
         Columns whose names start with ``_`` are hidden: they stay with the part and do not become
@@ -139,7 +162,7 @@ class Warehouse:
         """
         path = f"data/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{path}")
-        return Part(table, path, rows.schema.json(), replace)
+        return Part(table, path, rows.schema.json(), replace, list(retire))
 
     def commit(self, label: str, parts: Iterable[Part] = (), **facts: Any) -> Entry:
         """Make written parts visible, all of them or none."""
@@ -166,19 +189,25 @@ class Warehouse:
         ]
         return self.commit(label, in_parallel(self.spark, writes), **facts)
 
-    def unused_paths(self) -> list[str]:
-        """Replaced and abandoned parts, which a retention job may remove between runs."""
-        data = Folder(self.spark, f"{self.folder}/data")
-        unused = []
-        for table in data.names():
-            parts = Folder(self.spark, f"{data.uri}/{table}")
-            written = {f"{parts.uri}/{name}" for name in parts.names()}
-            unused.extend(sorted(written.difference(self.paths(table))))
-        return unused
-
     def _parts(self, table: str) -> list[Part]:
-        return [part for entry in self.entries for part in entry.parts if part.table == table]
+        """The table's parts from its last replacement on."""
+        parts = [part for entry in self.entries for part in entry.parts if part.table == table]
+        return parts[max((at for at, part in enumerate(parts) if part.replaces), default=0) :]
+
+    def _retired(self, table: str) -> set[str]:
+        return {name for part in self._parts(table) for name in part.retires}
+
+    def _scan(self, table: str) -> DataFrame:
+        parts = self._parts(table)
+        paths = [f"{self.folder}/{part.path}" for part in parts]
+        if table in self._base and not any(part.replaces for part in parts):
+            paths.append(self._base[table])
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
     def _read_entry(self, name: str) -> Entry:
         note = json.loads(self._journal.read_note(name))
         return Entry(**{**note, "parts": tuple(Part(**part) for part in note["parts"])})
+
+
+def _is_in_files(names: Collection[str]) -> str:
+    return f"{FILE_NAME} IN ({', '.join(map(sql_string, names))})" if names else "false"

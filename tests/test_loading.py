@@ -7,7 +7,7 @@ import pytest
 from freightdock.plans import steps
 from freightdock.plans.documents import REQUEST, STATEMENT, WAYBILL
 from freightdock.plans.imports import import_reports
-from freightdock.plans.load import load_staged
+from freightdock.plans.load import SMALL_TABLE_FILES, load_staged
 from freightdock.plans.mapping import MappingError, Rule, RuleBook, read_rules
 from freightdock.plans.presets import staged_waybill_spec
 from freightdock.plans.refill import refill_column
@@ -162,6 +162,21 @@ def test_a_stopped_run_can_be_restarted_under_any_name(warehouse, stop_before, s
     assert ids_before <= set(tuples_of(warehouse.read("waybills"), "waybill_id", "doc_num"))
 
 
+def test_a_small_report_rewrites_only_the_files_that_it_touches(spark, warehouse):
+    others = [dict(waybill_id=n, doc_num=f"Б{n}", dep_station=1) for n in range(2, 400)]
+    stored = warehouse.read("waybills").union(frame(spark, "waybills", *others))
+    warehouse.publish("grow", replace={"waybills": stored.repartition(SMALL_TABLE_FILES + 8)})
+    files_before = set(warehouse.files("waybills"))
+
+    assert counts(load_waybills(Run(warehouse))) == [2, 3, 3]
+    assert counts(load_waybills(Run(warehouse))) == [0, 3, 0]
+    assert counts(load_waybills(Run(warehouse), WAYBILL_REPORT[:1])) == [0, 0, 0]
+    warehouse = warehouse.reopen()
+    assert len(files_before - set(warehouse.files("waybills"))) == 1
+    untouched = sorted((row["doc_num"], None, None, None) for row in others)
+    assert wagons_of(warehouse) == untouched + LOADED_WAGONS
+
+
 def test_rules_that_lead_nowhere_are_reported_and_no_update_is_made(spark, warehouse):
     rules = RuleBook(
         [

@@ -97,11 +97,11 @@ def test_positions_follow_the_order_across_partitions(skewed):
     assert tuples_of(with_position(skewed, order, "position"), "position", "id") == expected
 
 
-@pytest.mark.parametrize("start, size", [(0, 10), (2995, 700), (5990, 80), (6000, 5), (7, 0)])
+@pytest.mark.parametrize("start, size", [(0, 10), (1234, 1), (4790, 20), (2995, 700), (5990, 80), (6000, 5), (7, 0)])
 def test_a_page_is_a_slice_of_the_ordered_rows(skewed, start, size):
     order = [F.desc_nulls_last("value"), "id"]
     expected = [(position, row.id) for position, row in enumerate(skewed.orderBy(*order).collect())]
-    found = page(skewed, order, start, size)
+    found = page(skewed, -F.col("value"), ["id"], start, size)
     assert tuples_of(found, "position", "id") == expected[start : start + size]
 
 

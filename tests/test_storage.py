@@ -1,5 +1,4 @@
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -43,8 +42,8 @@ def test_tables_of_a_failed_commit_are_never_read(spark, tmp_path):
     with pytest.raises(Exception, match="is not true"):
         warehouse.publish("second", replace={"numbers": spark.range(5), "broken": broken})
     assert tuples_of(warehouse.reopen().read("numbers")) == [(0,)]
-    assert "numbers" in {Path(path).parent.name for path in warehouse.unused_paths()}
-    assert not set(warehouse.unused_paths()) & set(warehouse.paths("numbers"))
+    assert tuples_of(spark.read.parquet(*warehouse.files("numbers"))) == [(0,)]
+    assert spark.read.parquet(*warehouse.unused_files()).count() == 5
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
