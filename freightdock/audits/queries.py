@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freightdock.audits import history, integrity, reconcile, staged
+from freightdock.audits import history, integrity, parity, reconcile, staged
 from freightdock.operators.matching import conform
 from freightdock.plans.documents import STATEMENT, WAYBILL
 from freightdock.plans.load import quarantine_table
 from freightdock.plans.mapping import read_rules
 from freightdock.plans.presets import staged_statement_spec, staged_waybill_spec
 from freightdock.plans.rows import quarantined, sound_rows
-from freightdock.plans.spec import BATCH_BY_BATCH, LoadSpec
+from freightdock.plans.spec import BATCH_BY_BATCH, LEGACY_OPTIONS, LoadSpec
 from freightdock.schemas import STORED_TABLES, TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.tables import read_table, read_tables
 from freightdock.sources.warehouse import Warehouse
@@ -89,6 +89,13 @@ def statement_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.explain_insert(*tables, staged_statement_spec())
 
 
+def legacy_insert_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new waybills that the legacy options would store differently from the default ones."""
+    legacy = staged_waybill_spec(options=LEGACY_OPTIONS).reading_only(*WAYBILL_CELLS)
+    tables = read_tables(spark, data_dir, "staged_waybills", "waybills")
+    return parity.compare_inserts(*tables, old=legacy, new=staged_waybill_spec())
+
+
 def ambiguous_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waybills for which one batch offers conflicting updates, and the line that wins."""
     update_fields = staged_waybill_spec().update_fields

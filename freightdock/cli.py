@@ -16,7 +16,7 @@ from freightdock.intake.verdicts import refused_files
 from freightdock.maintenance import repairs
 from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
-from freightdock.plans.mapping import MappingError, RuleBook
+from freightdock.plans.mapping import MappingError, RuleBook, header_aliases
 from freightdock.plans.spec import OPTION_CHOICES, LoadOptions
 from freightdock.runtime import build_session
 from freightdock.schemas import STORED_TABLES
@@ -125,7 +125,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _report_format(args: argparse.Namespace) -> ReportFormat:
-    return ReportFormat(args.separator, args.encoding, _LINE_ENDS[args.line_end])
+    aliases = header_aliases(_session(args).read.parquet(args.aliases)) if args.aliases else {}
+    return ReportFormat(args.separator, args.encoding, _LINE_ENDS[args.line_end], aliases=aliases)
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
@@ -148,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--separator", default=ReportFormat.separator)
     files.add_argument("--encoding", default=ReportFormat.encoding)
     files.add_argument("--line-end", choices=_LINE_ENDS, default="cr")
+    files.add_argument("--aliases", help="Parquet of renamed headers, as the query suggests them")
 
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="warehouse folder")

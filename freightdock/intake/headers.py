@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightdock.functions.cells import blank_to_null
 from freightdock.operators.skew import greatest_per, skew_join
 from freightdock.plans.mapping import RuleBook
 from freightdock.runtime import materialise
-from freightdock.sources.reports import Reports
+from freightdock.sources.reports import FILE_COLUMNS, HEADER, RECORD, Reports
 
 
 def unique_column_names(header: Column) -> Column:
@@ -60,6 +61,46 @@ def read_headers(reports: Reports, rules: RuleBook) -> DataFrame:
     )
 
 
+def unmapped_names(rules: RuleBook) -> Column:
+    """The distinct names in a file's header that no rule reads; null for an unknown source."""
+    return F.array_except(F.array_remove("header", ""), F.map_keys(rules.first_rules_of_row()))
+
+
+def cells_under(reports: Reports, names: Column, **per_file: Column) -> DataFrame:
+    """One row per line and each of its file's header ``names``, with that ``cell`` of the line.
+
+    A line of a file without such names gives one row with a null ``header_name``.
+    """
+
+    def locate(name: Column) -> Column:
+        index = F.array_position("header", name).cast("int") - 1
+        return F.struct(name.alias("header_name"), index.alias("index"))
+
+    lines = reports.lines(columns=F.transform(names, locate), **per_file)
+    return lines.select("*", F.inline_outer("columns")).select(
+        *FILE_COLUMNS, *per_file, "kind", "header_name", F.get("cells", "index").alias("cell")
+    )
+
+
+def unmapped_fields(reports: Reports, rules: RuleBook) -> DataFrame:
+    """The fields that sources send and no rule reads, and how much data they hold."""
+    is_header, is_record = F.col("kind") == HEADER, F.col("kind") == RECORD
+    value = F.when(is_record, blank_to_null("cell"))
+    return (
+        cells_under(reports, unmapped_names(rules))
+        .filter("header_name IS NOT NULL")
+        .groupBy("src_table", "header_name")
+        .agg(
+            F.count_if(is_header).alias("file_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+            F.count_if(is_record).alias("record_count"),
+            F.count(value).alias("filled_cells"),
+            F.max(F.length(value)).alias("max_length"),
+        )
+    )
+
+
 def header_layouts(reports: Reports) -> DataFrame:
     """Each distinct header that a source has sent, and how it differs from the source's usual one.
 

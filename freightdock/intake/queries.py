@@ -69,6 +69,11 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.header_layouts(_archive(spark, data_dir))
 
 
+def unmapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report fields that imports throw away because no rule reads them."""
+    return headers.unmapped_fields(_archive(spark, data_dir), read_rules(spark, data_dir))
+
+
 def footer_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each accepted file's totals line agrees with its records."""
     return check_footer_totals(_archive(spark, data_dir), read_rules(spark, data_dir))

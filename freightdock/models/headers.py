@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
+from freightdock.intake.headers import cells_under, unmapped_names
 from freightdock.intake.verdicts import MISSING_FIELDS, absent_fields, refused_files
 from freightdock.operators.skew import greatest_per, skew_join
 from freightdock.plans.mapping import RuleBook
 from freightdock.runtime import materialise
-from freightdock.sources.reports import Reports
+from freightdock.sources.reports import RECORD, Reports
 
 # The share of a proposal's score that comes from the cells; the rest comes from the name.
 CONTENT_WEIGHT = 0.6
 
 _PAIR = ["src_table", "header_name", "src_field"]
+_SCORES = ["name_score", "content_score", "score"]
 
 
 def suggest_rules(reports: Reports, rules: RuleBook, min_score: float = 0.4) -> DataFrame:
@@ -25,52 +27,53 @@ def suggest_rules(reports: Reports, rules: RuleBook, min_score: float = 0.4) ->
 
     Accepted files teach what the cells of each mapped field look like. An unknown header is
     compared only with the fields that its own files lack, by its cells (``content_score``) and by
-    its name (``name_score``). A pair is proposed if, within a file layout, each is the other's best
-    match. ``rule_id``, ``dst_table`` and ``dst_field`` name the rule to copy for the new header.
+    its name (``name_score``). Within a layout each header picks its best field, and each field the
+    best header that picked it. ``rule_id``, ``dst_table`` and ``dst_field`` name the rule that
+    should read the header.
     """
-    layouts = materialise(
-        reports.headers()
-        .select("src_table", absent_fields(rules).alias("absent"), _strangers(rules).alias("strange"))
-        .filter("size(absent) > 0 AND size(strange) > 0")
-        .groupBy("src_table", "absent", "strange")
-        .agg(F.count("*").alias("file_count"))
-    )
-    pairs = (
-        layouts.withColumn("layout", F.sha2(F.to_json(F.struct("src_table", "absent", "strange")), 256))
-        .withColumn("header_name", F.explode("strange"))
-        .select("layout", "src_table", "header_name", F.explode("absent").alias("src_field"), "file_count")
-    )
     content, name = F.zeroifnull("content_score"), _name_likeness("header_name", "src_field")
-    scored = materialise(
-        pairs.join(_content_likeness(reports, rules), _PAIR, "left").withColumns(
-            {
-                "content_score": content,
-                "name_score": name,
-                "score": CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * name,
-            }
-        )
-    ).filter(F.col("score") >= min_score)
-
-    best_fields = greatest_per(scored, ["layout", "header_name"], ["score", "src_field"])
-    matched = greatest_per(best_fields, ["layout", "src_field"], ["score", "header_name"])
-    scores = ("name_score", "content_score", "score")
-    proposals = matched.groupBy(*_PAIR, *scores).agg(F.sum("file_count").alias("file_count"))
+    score = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * name
+    scored = (
+        _possible_renames(reports, rules)
+        .join(_content_likeness(reports, rules), _PAIR, "left")
+        .withColumns(dict(zip(_SCORES, (name, content, score))))
+        .filter(F.col("score") >= min_score)
+    )
+    picks = greatest_per(scored, ["layout", "header_name"], ["score", "src_field"])
+    matched = greatest_per(picks, ["layout", "src_field"], ["score", "header_name"])
+    proposals = matched.groupBy(*_PAIR, *_SCORES).agg(F.sum("file_count").alias("file_count"))
     return (
         greatest_per(proposals, ["src_table", "header_name"], ["score", "src_field"])
         .withColumn("rule", _first_rule(rules))
-        .select(*_PAIR, "rule.*", "file_count", *scores)
+        .select(*_PAIR, "rule.*", "file_count", *_SCORES)
+    )
+
+
+def _possible_renames(reports: Reports, rules: RuleBook) -> DataFrame:
+    """Per header ``layout`` of the incomplete files, each unknown name with each missing field."""
+    layout = ["src_table", "absent", "unknown"]
+    return (
+        reports.headers()
+        .withColumn("absent", absent_fields(rules))
+        .withColumn("unknown", F.when(F.size("absent") > 0, _unknown_names(rules)))
+        .groupBy(*layout)
+        .agg(F.count("*").alias("file_count"), F.bool_or(F.size("unknown") > 0).alias("has_both"))
+        .filter("has_both")
+        .withColumn("layout", F.sha2(F.to_json(F.struct(*layout)), 256))
+        .withColumn("header_name", F.explode("unknown"))
+        .withColumn("src_field", F.explode("absent"))
+        .select("layout", *_PAIR, "file_count")
     )
 
 
-def _strangers(rules: RuleBook) -> Column:
-    """A header's unmapped names; none if it suits another source and was only handed in wrongly."""
+def _unknown_names(rules: RuleBook) -> Column:
+    """A header's unmapped names; null if it suits another source and was only handed in wrongly."""
     needs = [list(rules.first_rules(source)) for source in rules.sources]
     suits_a_source = F.exists(
         constant(needs, "array<array<string>>"),
         lambda fields: F.size(F.array_except(fields, "header")) == 0,
     )
-    unmapped = F.array_except(F.array_remove("header", ""), F.map_keys(rules.first_rules_of_row()))
-    return F.when(~suits_a_source, F.sort_array(unmapped))
+    return F.when(~suits_a_source, F.sort_array(unmapped_names(rules)))
 
 
 def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
@@ -79,7 +82,7 @@ def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
     A column is described by the shares of its cells' traits, and two columns are compared by the
     Bhattacharyya coefficient of those shares. A trait meets at most one row per mapped field.
     """
-    column = ["src_table", "is_known", "name"]
+    column = ["src_table", "is_known", "header_name"]
     traits = materialise(
         _cell_counts(reports, rules)
         .select(*column, "cells", F.explode(_traits(F.trim("cell"))).alias("trait"))
@@ -87,31 +90,30 @@ def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
         .agg(F.sum("cells").alias("cells"))
     )
     sizes = traits.groupBy(*column).agg(F.sum("cells").alias("size"))
-    shares = skew_join(traits, sizes, column, "inner").withColumn("share", F.expr("cells / size"))
-    known = shares.filter("is_known").selectExpr("src_table", "trait", "name AS src_field", "share AS p")
-    unknown = shares.filter("NOT is_known").selectExpr("src_table", "trait", "name AS header_name", "share AS q")
+    shares = skew_join(traits, sizes, column, "inner")
+    shared = ["src_table", "trait"]
+    known = shares.filter("is_known").selectExpr(*shared, "header_name src_field", "cells / size p")
+    unknown = shares.filter("NOT is_known").selectExpr(*shared, "header_name", "cells / size q")
     return (
-        unknown.join(known, ["src_table", "trait"])
+        unknown.join(known, shared)
         .groupBy(*_PAIR)
-        .agg(F.expr("least(round(sum(sqrt(p * q)), 9), 1)").alias("content_score"))
+        .agg(F.expr("round(sum(sqrt(p * q)), 9) AS content_score"))
     )
 
 
 def _cell_counts(reports: Reports, rules: RuleBook) -> DataFrame:
-    """Cells by value: under mapped headers of accepted files, and unknown ones of incomplete files."""
+    """Cells by value: under mapped headers of accepted files and unknown ones of incomplete files."""
     is_complete = F.size(absent_fields(rules)) == 0
-    names = F.when(is_complete, F.map_keys(rules.first_rules_of_row())).otherwise(_strangers(rules))
-    columns = F.transform(
-        names, lambda name: F.struct(name.alias("name"), F.array_position("header", name).alias("at"))
-    )
+    mapped_names = F.map_keys(rules.first_rules_of_row())
+    names = F.when(is_complete, mapped_names).otherwise(_unknown_names(rules))
     malformed = refused_files(reports, rules).filter(F.col("verdict") != MISSING_FIELDS)
     return (
-        reports.records(is_known=is_complete, columns=columns)
-        .join(malformed.select("src_table", "file_id"), ["src_table", "file_id"], "left_anti")
-        .select("src_table", "is_known", "cells", F.inline_outer("columns"))
-        .groupBy("src_table", "is_known", "name", F.expr("get(cells, int(at) - 1) AS cell"))
-        .agg(F.count("*").alias("cells"))
-        .filter("cell IS NOT NULL")
+        cells_under(reports, names, is_known=is_complete)
+        .filter(F.col("kind") == RECORD)
+        .join(malformed, ["src_table", "file_id"], "left_anti")
+        .groupBy("src_table", "is_known", "header_name", "cell")
+        .agg(F.count("cell").alias("cells"))
+        .filter("cells > 0")
     )
 
 

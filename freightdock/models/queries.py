@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightdock.intake.verdicts import ACCEPTED, file_verdicts, missing_fields
 from freightdock.models import charges, headers, names, shipments
-from freightdock.plans.mapping import read_rules
-from freightdock.sources.reports import ArchivedReports
+from freightdock.plans.mapping import header_aliases, read_rules
+from freightdock.sources.reports import ArchivedReports, ReportFormat
 from freightdock.sources.tables import read_table, read_tables
 
 TRAINING_CUTOFF = datetime(2024, 7, 1)
@@ -32,6 +33,15 @@ def suggest_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.suggest_rules(reports, read_rules(spark, data_dir))
 
 
+def recoverable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused files that an import would accept if it took the suggested header renames."""
+    files, rules = read_table(spark, data_dir, "report_files"), read_rules(spark, data_dir)
+    aliases = header_aliases(headers.suggest_rules(ArchivedReports(files), rules))
+    verdicts = file_verdicts(ArchivedReports(files, ReportFormat(aliases=aliases)), rules)
+    accepted = verdicts.filter(verdicts.verdict == ACCEPTED).select("file_id", "record_count")
+    return missing_fields(ArchivedReports(files), rules).join(accepted, "file_id")
+
+
 def unusual_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored charges that look mistyped or overbilled, the most suspicious first."""
     return charges.unusual_charges(*read_tables(spark, data_dir, "statements", "statement_charges"))

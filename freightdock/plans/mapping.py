@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +56,7 @@ class RuleBook:
     @classmethod
     def from_table(cls, mapping_rules: DataFrame) -> RuleBook:
         columns = TABLES["mapping_rules"].names
-        rows = normalize_mapping(mapping_rules).select(columns).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise MappingError(f"the mapping has more than {MAX_RULES} rules")
+        rows = _collect_rules(normalize_mapping(mapping_rules).select(columns))
         return cls(Rule(*row) for row in rows)
 
     @property
@@ -91,6 +89,14 @@ def read_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     return RuleBook.from_table(read_table(spark, data_dir, "mapping_rules"))
 
 
+def header_aliases(renames: DataFrame) -> dict[str, dict[str, str]]:
+    """``ReportFormat.aliases`` from rows of ``src_table``, ``header_name`` and ``src_field``."""
+    aliases: dict[str, dict[str, str]] = {}
+    for row in _collect_rules(renames.select("src_table", "header_name", "src_field")):
+        aliases.setdefault(row.src_table, {})[row.header_name] = row.src_field
+    return aliases
+
+
 def normalize_mapping(mapping_rules: DataFrame) -> DataFrame:
     """Drop the spaces around names, and read a missing name as empty."""
     return mapping_rules.withColumns(
@@ -148,3 +154,10 @@ def resolve_rules(
         catalog[F.col("parent_table")]["id"].alias("parent_key"),
         "charge_name",
     )
+
+
+def _collect_rules(rules: DataFrame) -> list[Row]:
+    rows = rules.take(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise MappingError(f"there are more than {MAX_RULES} rules")
+    return rows

@@ -23,7 +23,7 @@ from freightdock.plans.presets import WAYBILL_UPDATE_COLUMNS, staged_waybill_spe
 from freightdock.plans.refill import refill_column
 from freightdock.plans.rehearsal import rehearse_strict_load
 from freightdock.plans.run import Run
-from freightdock.plans.spec import ALL_FILES, ALL_LINES, BATCH_BY_BATCH, LoadOptions, LoadSpec
+from freightdock.plans.spec import ALL_FILES, ALL_LINES, BATCH_BY_BATCH, LEGACY_OPTIONS, LoadSpec
 from freightdock.plans.steps import CHILD_STEP, listed_children
 from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.database import Database, split_by_width
@@ -200,8 +200,7 @@ def backfill_new_column(
 
 def legacy_waybill_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waybills inserted when versions compare as text and tied rows are not merged."""
-    options = LoadOptions(version_order="text", duplicates="keep")
-    spec = staged_waybill_spec(options=options).reading_only(*WAYBILL_CELLS)
+    spec = staged_waybill_spec(options=LEGACY_OPTIONS).reading_only(*WAYBILL_CELLS)
     load = _waybill_load(spark, data_dir, spec)
     load.insert()
     return load.run.touched("waybills", INSERT, ["line_id"]).select(

@@ -15,6 +15,12 @@ from freightdock.plans.documents import STATE_COLUMN, DocumentKind
 from freightdock.plans.mapping import GROUPS_VERSIONS, IS_VERSION, MappingError, Rule
 from freightdock.schemas import STORED_TABLES, text_length
 
+OPTION_CHOICES = {
+    "on_error": ("reject", "fail"),
+    "version_order": ("typed", "text"),
+    "duplicates": ("merge", "keep"),
+}
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -47,11 +53,8 @@ class LoadOptions:
                 raise ValueError(f"{name} must be one of {', '.join(allowed)}")
 
 
-OPTION_CHOICES = {
-    "on_error": ("reject", "fail"),
-    "version_order": ("typed", "text"),
-    "duplicates": ("merge", "keep"),
-}
+# How tables were loaded before versions were compared as times and tied rows were merged.
+LEGACY_OPTIONS = LoadOptions(version_order="text", duplicates="keep")
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightdock.functions.literals import constant
 from freightdock.functions.text import LENIENT_DECODING, UTF8_MARK, decode_text
 from freightdock.runtime import sql_settings
 from freightdock.schemas import TEXT_LENGTH
@@ -39,6 +40,9 @@ class ReportFormat:
     ASCII; a file that starts with a UTF-8 byte-order mark is UTF-8 regardless. Lines end at
     ``line_end``, and the other of CR and LF is deleted wherever it stands. A line that starts with
     ``footer`` ("Total") holds the report's totals.
+
+    ``aliases`` lets in files whose sender has renamed a header. It gives per source the field that
+    a header name stands for in a file that lacks the field's own name.
     """
 
     separator: str = "\t"
@@ -46,6 +50,7 @@ class ReportFormat:
     line_end: Literal["\r", "\n"] = "\r"
     footer: str = "Итого"
     max_cell_length: int = TEXT_LENGTH
+    aliases: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.separator or not self.footer or self.line_end not in ("\r", "\n"):
@@ -122,7 +127,16 @@ class Reports(ABC):
         return self.lines(**per_file).filter(F.col("kind") == RECORD)
 
     def _with_header(self, files: DataFrame) -> DataFrame:
-        return files.withColumn("header", self.format.split_cells(F.col("header_line")))
+        files = files.withColumn("header", self.format.split_cells(F.col("header_line")))
+        if not self.format.aliases:
+            return files
+        fields = constant(self.format.aliases, "map<string, map<string, string>>")
+
+        def resolve(name: Column) -> Column:
+            meant = fields[F.col("src_table")][name]
+            return F.when(~F.array_contains("header", meant), meant).otherwise(name)
+
+        return files.withColumn("header", F.transform("header", resolve))
 
     def _with_per_file(self, files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
         return self._with_header(files).select(

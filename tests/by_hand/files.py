@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 
-from tests.by_hand.cells import is_bad, typed
+from tests.by_hand.cells import is_bad, is_blank, typed
 from tests.invented import read_rows
 
 
@@ -153,6 +153,27 @@ def header_layouts(data_dir: str) -> Iterator[dict]:
             }
 
 
+def unmapped_fields(data_dir: str) -> Iterator[dict]:
+    senders = defaultdict(list)
+    for file in read_files(data_dir):
+        for name in set(file.header) - {"", *(rule["src_field"] for rule in file.rules)}:
+            if file.rules:
+                senders[file.row["src_table"], name].append(file)
+    for (source, name), files in senders.items():
+        cells = [file.cell(record, name) for file in files for record in file.records.values()]
+        lengths = [len(cell) for cell in cells if not is_blank(cell)]
+        yield {
+            "src_table": source,
+            "header_name": name,
+            "file_count": len(files),
+            "first_seen": min(file.row["received_at"] for file in files),
+            "last_seen": max(file.row["received_at"] for file in files),
+            "record_count": len(cells),
+            "filled_cells": len(lengths),
+            "max_length": max(lengths, default=None),
+        }
+
+
 def footer_total_check(data_dir: str) -> Iterator[dict]:
     for file in accepted_files(data_dir):
         names = [rule["src_field"] for rule in file.rules if rule["dst_field"] in ("load_kg", "total")]

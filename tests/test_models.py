@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from freightdock.models.charges import unusual_charges
 from freightdock.models.headers import suggest_rules
 from freightdock.models.names import propose_codes
-from freightdock.models.queries import TRAINING_CUTOFF
+from freightdock.models.queries import TRAINING_CUTOFF, recoverable_files
 from freightdock.models.shipments import expected_tariffs, late_arrival_risks
 from freightdock.plans.mapping import read_rules
 from freightdock.sources.reports import ArchivedReports
 from freightdock.sources.tables import read_table
-from tests.by_hand.files import accepted_files
+from tests.by_hand.files import accepted_files, read_files
 from tests.compare import assert_same_rows, rows_of, tuples_of
 from tests.invented import delivery, frame, read_rows
 
@@ -144,3 +144,18 @@ def test_headers_renamed_beyond_recognition_are_told_by_their_cells(spark, sampl
     assert tuples_of(proposals, "src_table", "src_field", "header_name") == sorted(
         (source, *rename) for source, renamed in renames.items() for rename in renamed.items()
     )
+
+
+def test_files_with_renamed_headers_are_recoverable_and_those_with_lost_columns_are_not(
+    spark, sample_dir
+):
+    files = read_files(sample_dir)
+    seen = {name for file in files if file.verdict == "accepted" for name in file.header}
+    renamed = [
+        (file.row["file_id"], len(file.records))
+        for file in files
+        if file.lines and 0 < len(file.missing) == len(set(file.header) - seen)
+        if all(len(cells) <= len(file.header) for cells in file.records.values())
+    ]
+    found = recoverable_files(spark, sample_dir)
+    assert renamed and tuples_of(found, "file_id", "record_count") == renamed

@@ -63,6 +63,13 @@ def test_separators_encoding_and_line_end_are_options(spark):
     assert tuples_of(reports.records(), "line_no", "cells") == [(2, ["1", "2", "3"])]
 
 
+def test_an_alias_counts_only_for_its_source_and_where_the_field_is_missing(spark):
+    headers = [("card", "x\tc"), ("card", "x\tb"), ("request", "x\tc")]
+    files = (report_file(number, *header) for number, header in enumerate(headers))
+    found = archive(spark, *files, aliases={"card": {"x": "b"}}).headers()
+    assert tuples_of(found, "header") == [(["b", "c"],), (["x", "b"],), (["x", "c"],)]
+
+
 def test_decoding_leaves_the_session_settings_alone(spark):
     before = dict(spark.conf.getAll)
     archive(spark, report_file(1, "card", HEADER)).lines().collect()
