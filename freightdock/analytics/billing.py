@@ -19,7 +19,9 @@ def sorted_charge_types(charge_types: DataFrame, charges: DataFrame) -> DataFram
     return with_child_totals(ordered, charges, charge_rows=F.count("*"))
 
 
-def monthly_charges(statements: DataFrame, charges: DataFrame, charge_types: DataFrame) -> DataFrame:
+def monthly_charges(
+    statements: DataFrame, charges: DataFrame, charge_types: DataFrame
+) -> DataFrame:
     """The charges of statements in force, per month of issue and charge type."""
     per_statement = (
         charges.filter(F.col(AMOUNT).isNotNull())
@@ -45,7 +47,14 @@ def payer_ledger(waybills: DataFrame, statements: DataFrame, cards: DataFrame) -
 
     A waybill bills its consignor at departure and its consignee on arrival.
     """
-    parties = ("consignor_code", "dep_tariff", "dep_vat", "consignee_code", "dest_tariff", "dest_vat")
+    parties = (
+        "consignor_code",
+        "dep_tariff",
+        "dep_vat",
+        "consignee_code",
+        "dest_tariff",
+        "dest_vat",
+    )
     entries = WAYBILL.in_force(waybills, "issued_at", *parties).selectExpr(
         "issued_at", f"stack(2, {', '.join(parties)}) AS (payer_code, tariff, vat)"
     )

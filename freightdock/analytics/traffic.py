@@ -62,7 +62,9 @@ def request_fulfilment(requests: DataFrame, waybills: DataFrame) -> DataFrame:
     return (
         skew_join(planned, shipped, ["doc_num"], "left")
         .select(*planned.columns, *(F.zeroifnull(name).alias(name) for name in shipments))
-        .selectExpr("*", "if(planned_wagons > 0, shipped_wagons / planned_wagons, NULL) AS fulfilment")
+        .selectExpr(
+            "*", "if(planned_wagons > 0, shipped_wagons / planned_wagons, NULL) AS fulfilment"
+        )
     )
 
 

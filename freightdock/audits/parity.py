@@ -11,7 +11,9 @@ from freightdock.plans.steps import insert_new
 from freightdock.runtime import materialise
 
 
-def compare_inserts(staged: DataFrame, target: DataFrame, old: LoadSpec, new: LoadSpec) -> DataFrame:
+def compare_inserts(
+    staged: DataFrame, target: DataFrame, old: LoadSpec, new: LoadSpec
+) -> DataFrame:
     """The keys that the insert step treats differently under two specs of one mapping.
 
     ``finding`` is ``only_old`` or ``only_new`` if just one of them inserts the key, else

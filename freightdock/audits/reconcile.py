@@ -51,8 +51,9 @@ def reconcile_wagons(
 def reconcile_charges(
     staged: DataFrame, statements: DataFrame, charges: DataFrame, spec: LoadSpec
 ) -> DataFrame:
-    """The stored charges that a statement's latest version has ``revised``, ``withdrawn`` or
-    ``voided``.
+    """The stored charges that a statement's latest version no longer agrees with.
+
+    ``finding`` is ``revised``, ``withdrawn`` or ``voided``.
     """
     fees_by_type: dict[int, list[str]] = {}
     for fee in spec.fee_fields:
@@ -104,9 +105,8 @@ def check_statement_totals(statements: DataFrame, charges: DataFrame) -> DataFra
 
 def check_waybill_totals(waybills: DataFrame, wagons: DataFrame) -> DataFrame:
     """The waybills whose declared wagon count or weight is not that of their stored wagons."""
-    summed = with_child_totals(
-        waybills, _last_stored_loads(wagons), stored_wagons=F.count("*"), stored_kg=F.sum("stored_kg")
-    )
+    totals = {"stored_wagons": F.count("*"), "stored_kg": F.sum("stored_kg")}
+    summed = with_child_totals(waybills, _last_stored_loads(wagons), **totals)
     return summed.selectExpr(
         *("waybill_id", "wagon_count", "stored_wagons", "weight_kg", "stored_kg"),
         "(wagon_count != stored_wagons) IS TRUE AS count_differs",

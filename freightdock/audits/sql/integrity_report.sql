@@ -5,14 +5,16 @@ WITH documents (table_name, row_id, number, station) AS (
     UNION ALL SELECT 'charge_cards', card_id, doc_num::VARCHAR, 0 FROM charge_cards
     UNION ALL SELECT 'transport_requests', request_id, doc_num::VARCHAR, 0 FROM transport_requests
 ), children (table_name, row_id, parent_id, own_key, has_parent) AS (
-    SELECT 'wagons', wagon_id, waybill_id, wagon_num, waybill_id IN (SELECT waybill_id FROM waybills)
+    SELECT 'wagons', wagon_id, waybill_id, wagon_num,
+        waybill_id IN (SELECT waybill_id FROM waybills)
     FROM wagons
     UNION ALL
     SELECT 'statement_charges', charge_id, statement_id, charge_type_id,
         statement_id IN (SELECT statement_id FROM statements)
     FROM statement_charges
 )
-SELECT table_name, row_id, 'null_key' AS problem FROM documents WHERE number IS NULL OR station IS NULL
+SELECT table_name, row_id, 'null_key' AS problem FROM documents
+WHERE number IS NULL OR station IS NULL
 UNION ALL
 SELECT table_name, row_id, 'repeated_key' FROM documents
 WHERE number IS NOT NULL AND station IS NOT NULL

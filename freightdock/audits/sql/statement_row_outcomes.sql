@@ -9,5 +9,6 @@ WITH judged AS (
     FROM statement_rows
 )
 SELECT line_id, doc_num, coalesce(skipped,
-    if(line_id < max(line_id) OVER (PARTITION BY doc_num, skipped), 'repeated', 'inserted')) AS outcome
+    if(line_id < max(line_id) OVER (PARTITION BY doc_num, skipped), 'repeated', 'inserted')
+) AS outcome
 FROM judged

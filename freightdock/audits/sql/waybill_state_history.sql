@@ -7,7 +7,8 @@ WITH states AS (
         ORDER BY issued_at DESC NULLS LAST, line_id DESC) = 1
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY number, dep_station ORDER BY batch_id)
-        - row_number() OVER (PARTITION BY number, dep_station, doc_state ORDER BY batch_id) AS island
+        - row_number() OVER (PARTITION BY number, dep_station, doc_state ORDER BY batch_id)
+        AS island
     FROM states
 ), periods AS (
     SELECT number, dep_station, doc_state, min(batch_id) AS from_batch,

@@ -12,7 +12,7 @@ from freightdock.operators.charges import drop_zero_charges, label_charge_types,
 from freightdock.operators.conversion import apply_mapping, count_bad_cells
 from freightdock.operators.skew import skew_join, with_group_totals
 from freightdock.plans.rows import convert, keep_latest, version_columns, version_scope
-from freightdock.plans.spec import LoadSpec, unique
+from freightdock.plans.spec import LoadSpec
 from freightdock.runtime import materialise
 
 
@@ -114,13 +114,12 @@ def explain_insert(staged: DataFrame, target: DataFrame, spec: LoadSpec) -> Data
     if version_scope(spec) != key.names:
         raise ValueError("versions must compete within the document key")
     stateless = staged.withColumn("has_no_state", F.col(quote(spec.state_field.source)).isNull())
-    rows = materialise(
-        convert(stateless, spec, "has_no_state").select(
-            *unique([line, version, *key.columns, *key.names]), "is_sound", "is_live", "has_no_state"
-        )
-    )
+    columns = [line, version, *key.columns, *key.names, "is_sound", "is_live", "has_no_state"]
+    rows = materialise(convert(stateless, spec, "has_no_state").select(columns))
     candidate = F.when(F.expr("is_sound AND is_live"), F.struct(version, line))
-    rows = with_group_totals(rows, key.names, line, latest=(F.max, version), best=(F.max, candidate))
+    rows = with_group_totals(
+        rows, key.names, line, latest=(F.max, version), best=(F.max, candidate)
+    )
     stored = key.attach(target).select(*key.names, F.lit(True).alias("is_stored")).distinct()
     outcome = f"""CASE
         WHEN NOT is_sound THEN 'rejected'

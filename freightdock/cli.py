@@ -184,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     exporting = add(_export, tables)
     exporting.add_argument("name", choices=STORED_TABLES)
     exporting.add_argument("--outbox", required=True, help="the consumer's folder")
-    exporting.add_argument("--since", type=datetime.fromisoformat, help="start at this time instead")
+    exporting.add_argument(
+        "--since", type=datetime.fromisoformat, help="start at this time instead"
+    )
     add(_table, tables, output).add_argument("name")
     querying = add(_query, output)
     querying.add_argument("name", choices=named_queries(), metavar="name")

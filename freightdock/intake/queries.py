@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightdock.functions.literals import no_rows
 from freightdock.functions.text import quote, sql_string
 from freightdock.intake import archive, headers, verdicts
 from freightdock.intake.staging import stage, staged_columns
@@ -13,9 +14,10 @@ from freightdock.intake.totals import check_footer_totals
 from freightdock.plans.mapping import filter_by_source, read_rules
 from freightdock.plans.run import Run
 from freightdock.runtime import scratch_folder
+from freightdock.schemas import BIGINT, INT, TEXT, schema_of
 from freightdock.sources.inbox import InboxReports, restore_inbox
 from freightdock.sources.reports import ArchivedReports, ReportFormat
-from freightdock.sources.tables import read_table
+from freightdock.sources.tables import read_table, scan_table
 from freightdock.sources.warehouse import Warehouse
 
 
@@ -26,7 +28,8 @@ def stage_reports(
     rules = read_rules(spark, data_dir)
     inbox = restore_inbox(read_table(spark, data_dir, "report_files"))
     run = Run(Warehouse.trial(spark, data_dir))
-    listings = []
+    layout = schema_of(file_id=BIGINT, line_no=INT, src_table=TEXT, cells=TEXT, null_cells=INT)
+    listings = [no_rows(spark, layout)]
     for source, table in stage(run, InboxReports(spark, inbox, report_format), rules).items():
         columns = staged_columns(rules, source)
         cells = [quote(columns[rule.src_field]) for rule in rules.of(source)]
@@ -42,7 +45,7 @@ def stage_reports(
 
 def check_mapping(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The files, of one source or of all, whose header lacks fields that the mapping needs."""
-    files = filter_by_source(read_table(spark, data_dir, "report_files"), source)
+    files = filter_by_source(scan_table(spark, data_dir, "report_files"), source)
     return verdicts.missing_fields(ArchivedReports(files), read_rules(spark, data_dir))
 
 
@@ -66,7 +69,7 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts that each source has sent, compared with its usual one."""
-    return headers.header_layouts(_archive(spark, data_dir))
+    return headers.header_layouts(ArchivedReports(scan_table(spark, data_dir, "report_files")))
 
 
 def unmapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def footer_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered before; importing them again would bring back old states."""
-    return archive.redelivered_files(read_table(spark, data_dir, "report_files"))
+    return archive.redelivered_files(scan_table(spark, data_dir, "report_files"))
 
 
 def transcode_reports(spark: SparkSession, data_dir: str) -> DataFrame:

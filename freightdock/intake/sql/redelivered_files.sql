@@ -1,4 +1,5 @@
-SELECT file_id, first_value(file_id) OVER twins AS first_file_id, row_number() OVER twins AS copy_no,
+SELECT file_id, first_value(file_id) OVER twins AS first_file_id,
+    row_number() OVER twins AS copy_no,
     (epoch_us(received_at) - epoch_us(first_value(received_at) OVER twins)) // 1000000
         AS delay_seconds
 FROM report_files

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import quote as percent_encode
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class ReportError(ValueError):
 
 
 def staging_table(source: str) -> str:
-    return f"staging_{source}"
+    return f"staging_{percent_encode(source, safe='')}"
 
 
 def staged_columns(rules: RuleBook, source: str) -> dict[str, str]:
@@ -84,16 +85,20 @@ def read_report(
     return _as_columns(lines.filter(F.col("kind") == RECORD), columns.values())
 
 
+def stage_source(
+    run: Run, reports: Reports, rules: RuleBook, source: str, refused: DataFrame
+) -> DataFrame:
+    """Replace one source's staging table, and return it as written."""
+    records = partial(staged_records, reports, rules, source, refused)
+    return run.replace(staging_table(source), records)
+
+
 def stage(run: Run, reports: Reports, rules: RuleBook) -> dict[str, DataFrame]:
     """List the refused files, replace the staging table of every source, and return the tables."""
     refused = run.append(REFUSED_FILES, lambda: refused_files(reports, rules))
-
-    def replace(source: str) -> DataFrame:
-        records = partial(staged_records, reports, rules, source, refused)
-        return run.replace(staging_table(source), records)
-
-    writes = [partial(replace, source) for source in rules.sources]
-    return dict(zip(rules.sources, in_parallel(run.warehouse.spark, writes)))
+    sources = rules.sources
+    writes = [partial(stage_source, run, reports, rules, source, refused) for source in sources]
+    return dict(zip(sources, in_parallel(run.warehouse.spark, writes)))
 
 
 def _as_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:

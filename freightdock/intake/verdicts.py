@@ -54,15 +54,14 @@ def judge_lines(lines: DataFrame, *more_totals: Column) -> DataFrame:
 
     Each task reduces its share of a file to one row, so the size of a file does not matter.
     """
-    kind = F.col("kind")
     totals = lines.groupBy(*FILE_COLUMNS, "absent").agg(
         F.count("line_no").alias("line_count"),
-        F.count_if(kind == RECORD).alias("record_count"),
-        F.count_if(kind == EMPTY).alias("empty_lines"),
-        F.count_if(kind == CONTINUATION).alias("continuation_lines"),
-        F.count_if(kind == FOOTER).alias("footer_lines"),
-        F.min(F.when(F.col("is_long"), F.col("line_no"))).alias("first_long_line"),
-        F.min(F.when(F.col("is_wide"), F.col("line_no"))).alias("first_wide_line"),
+        F.expr(f"count_if(kind = '{RECORD}') AS record_count"),
+        F.expr(f"count_if(kind = '{EMPTY}') AS empty_lines"),
+        F.expr(f"count_if(kind = '{CONTINUATION}') AS continuation_lines"),
+        F.expr(f"count_if(kind = '{FOOTER}') AS footer_lines"),
+        F.expr("min(line_no) FILTER (WHERE is_long) AS first_long_line"),
+        F.expr("min(line_no) FILTER (WHERE is_wide) AS first_wide_line"),
         *more_totals,
     )
     verdict = f"""CASE

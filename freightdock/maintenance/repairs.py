@@ -26,7 +26,9 @@ MERGED_IDS = "merged_waybill_ids"
 
 def purge_voided_waybills(warehouse: Warehouse) -> DataFrame:
     """Delete void waybills and their wagons, and return one row per deleted row."""
-    deletion = cascade_delete(warehouse.read("waybills"), warehouse.read("wagons"), WAYBILL.is_void())
+    deletion = cascade_delete(
+        warehouse.read("waybills"), warehouse.read("wagons"), WAYBILL.is_void()
+    )
     waybills, wagons = deletion.deleted_parents, deletion.deleted_children
     _commit(
         warehouse,
@@ -34,9 +36,8 @@ def purge_voided_waybills(warehouse: Warehouse) -> DataFrame:
         {"waybills": deletion.kept_parents, "wagons": deletion.kept_children},
         [(waybills, "waybills", DELETE), (wagons, "wagons", DELETE)],
     )
-    return waybills.selectExpr("'waybills' AS table_name", "waybill_id AS row_id", "waybill_id").union(
-        wagons.selectExpr("'wagons'", "wagon_id", "waybill_id")
-    )
+    deleted = waybills.selectExpr("'waybills' AS table_name", "waybill_id AS row_id", "waybill_id")
+    return deleted.union(wagons.selectExpr("'wagons'", "wagon_id", "waybill_id"))
 
 
 def merge_duplicate_waybills(warehouse: Warehouse) -> DataFrame:

@@ -66,7 +66,9 @@ def unusual_charges(statements: DataFrame, charges: DataFrame, min_score: float
         F.greatest(distance / F.col("spread"), F.lit(float(min_score))).alias("score"),
         finding.alias("finding"),
     )
-    ranked = with_position(found.filter("finding IS NOT NULL"), [F.desc("score"), "charge_id"], "rank")
+    ranked = with_position(
+        found.filter("finding IS NOT NULL"), [F.desc("score"), "charge_id"], "rank"
+    )
     return ranked.withColumn("rank", F.col("rank") + 1)
 
 

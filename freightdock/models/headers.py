@@ -102,7 +102,7 @@ def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
 
 
 def _cell_counts(reports: Reports, rules: RuleBook) -> DataFrame:
-    """Cells by value: under mapped headers of accepted files and unknown ones of incomplete files."""
+    """Cells by value: mapped ones of accepted files, and unknown ones of incomplete files."""
     is_complete = F.size(absent_fields(rules)) == 0
     mapped_names = F.map_keys(rules.first_rules_of_row())
     names = F.when(is_complete, mapped_names).otherwise(_unknown_names(rules))

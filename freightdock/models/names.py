@@ -45,7 +45,9 @@ def propose_codes(waybills: DataFrame, wagons: DataFrame) -> DataFrame:
     votes = (
         _with_signatures(spellings(waybills, wagons).filter("name IS NOT NULL"))
         .groupBy(*signature, "org_code")
-        .agg(F.sum("mentions").alias("votes"), F.max(F.struct("mentions", "name")).alias("spelling"))
+        .agg(
+            F.sum("mentions").alias("votes"), F.max(F.struct("mentions", "name")).alias("spelling")
+        )
     )
     winner = F.struct("votes", F.bitwise_not("org_code"), "org_code", "spelling.name")
     best_codes = votes.groupBy(*signature).agg(

@@ -15,7 +15,9 @@ from freightdock.sources.tables import read_table, read_tables
 TRAINING_CUTOFF = datetime(2024, 7, 1)
 
 
-def learn_tariff(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def learn_tariff(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """The billed and the expected tariff of each waybill issued since ``cutoff``."""
     return shipments.expected_tariffs(read_table(spark, data_dir, "waybills"), cutoff)
 

@@ -66,7 +66,9 @@ def late_arrival_risks(waybills: DataFrame, cutoff: datetime) -> DataFrame:
     due_day = F.col("due_at").cast("date")
     if model is not None:
         later = model.predict(later, "log_transit")
-        allowed = _log_hours(hours_between(F.col("accepted_at"), due_day.cast("timestamp_ntz")) + 24)
+        allowed = _log_hours(
+            hours_between(F.col("accepted_at"), due_day.cast("timestamp_ntz")) + 24
+        )
         margin = (allowed - F.col("log_transit")) / max(model.error, _LEAST_SPREAD)
         risk = 1 / (1 + F.exp(_PROBIT_SLOPE * margin))
     was_late = F.col("arrived_at").cast("date") > due_day

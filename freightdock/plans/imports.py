@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from freightdock.intake.staging import staged_records, staging_table
+from freightdock.intake.staging import stage_source
 from freightdock.intake.verdicts import REFUSED_FILES, refused_files
 from freightdock.plans.documents import KINDS
-from freightdock.plans.load import Load, spec_for
+from freightdock.plans.load import Load, planned_steps, spec_for
 from freightdock.plans.mapping import MappingError, RuleBook
 from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, FILE_BY_FILE, LoadOptions, LoadSpec
@@ -53,32 +53,32 @@ def import_reports(
     options: LoadOptions = LoadOptions(),
     file_by_file: bool = False,
 ) -> Run:
-    """Import reports, of all mapped sources or of some, and close the run.
+    """Import reports, of all sources or of some, and close the run.
 
     Files that are not accepted go to ``refused_files`` before anything else is written. The
     accepted files of a source count as one report. With ``file_by_file`` each is a report of its
-    own, applied in ``file_id`` order, at no more cost. The sources load side by side.
+    own, applied in ``file_id`` order, at no more cost. The sources load side by side; one
+    without rules has all its files refused, and its steps count no rows.
     """
-    if sources is None:
-        sources = [source for source in KINDS if rules.of(source)]
-    elif unknown := [source for source in sources if source not in KINDS]:
-        raise MappingError(f"no kind of document is called {', '.join(unknown)}")
-    else:
+    if sources is not None:
+        if unknown := [source for source in sources if source not in KINDS]:
+            raise MappingError(f"no kind of document is called {', '.join(unknown)}")
         reports = reports.of_sources(sources)
+    kinds = [kind for kind in KINDS.values() if sources is None or kind.source in sources]
+    rules = RuleBook(rule for kind in kinds for rule in rules.of(kind.source))
     order = FILE_BY_FILE if file_by_file else ALL_FILES
     specs = [
         spec_for(run.warehouse, KINDS[source], rules.of(source), order, options)
-        for source in sources
+        for source in rules.sources
     ]
-
-    loadable = RuleBook(rule for rule in rules.rules if rule.src_table in sources)
-    refused = run.append(REFUSED_FILES, lambda: refused_files(reports, loadable))
+    refused = run.append(REFUSED_FILES, lambda: refused_files(reports, rules))
 
     def stage_and_load(spec: LoadSpec) -> None:
-        source = spec.kind.source
-        records = partial(staged_records, reports, rules, source, refused)
-        Load(run, run.replace(staging_table(source), records), spec).run_all()
+        Load(run, stage_source(run, reports, rules, spec.kind.source, refused), spec).run_all()
 
     in_parallel(run.warehouse.spark, [partial(stage_and_load, spec) for spec in specs])
+    for unmapped in (kind for kind in kinds if kind.source not in rules.sources):
+        for planned in planned_steps(unmapped).values():
+            run.step(planned, lambda: None)
     run.close()
     return run

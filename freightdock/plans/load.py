@@ -20,14 +20,13 @@ from freightdock.plans.run import Run, StepError, StepOutput, StepResult
 from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.runtime import in_parallel
+from freightdock.schemas import TABLES
 from freightdock.sources.warehouse import FILE_NAME, Warehouse
 
 # A table of up to this many files is simply joined and rewritten whole. In a larger one, each step
 # first finds the rows that the report concerns.
 SMALL_TABLE_FILES = 32
 
-_RULE_SCHEMA = "rule_id bigint, src_table string, src_field string, dst_table string, dst_field string"
-
 
 def quarantine_table(source: str) -> str:
     return f"quarantine_{source}"
@@ -44,6 +43,14 @@ def spec_for(
     return LoadSpec.from_rules(kind, rules, order, options, warehouse.schemas(kind.tables))
 
 
+def planned_steps(kind: DocumentKind) -> dict[int, StepResult]:
+    """The steps that loading a kind of document takes, by number, with nothing counted yet."""
+    writes = {INSERT_STEP: (kind.table, INSERT), UPDATE_STEP: (kind.table, UPDATE)}
+    if children := kind.child_table or kind.charge_table:
+        writes[CHILD_STEP] = (children, INSERT)
+    return {step: StepResult(kind.source, step, *write) for step, write in writes.items()}
+
+
 def load_staged(run: Run, staged: DataFrame, spec: LoadSpec) -> Run:
     """Load staged rows with every step, and close the run."""
     Load(run, staged, spec).run_all()
@@ -67,6 +74,7 @@ class Load:
         self.spec = spec
         self.rows = run.replace(f"converted_{spec.kind.source}", lambda: convert(staged, spec))
         self._kind = spec.kind
+        self._steps = planned_steps(spec.kind)
         self._warehouse = run.warehouse
         self._staged_schema = staged.schema
         self._stored_files = len(run.warehouse.files(spec.kind.table))
@@ -80,24 +88,21 @@ class Load:
         """Write the rows that cannot be loaded, and any rules that load nothing."""
         self.run.append(quarantine_table(self._kind.source), self._quarantined)
         if rules := [asdict(rule) for rule in self.spec.ignored_rules]:
-            ignored = constant_rows(self._warehouse.spark, rules, _RULE_SCHEMA)
+            ignored = constant_rows(self._warehouse.spark, rules, TABLES["mapping_rules"])
             self.run.append(f"ignored_rules_{self._kind.source}", lambda: ignored)
 
     def insert(self) -> None:
         """Append the documents that are not stored yet."""
-        planned = StepResult(self._kind.source, INSERT_STEP, self._kind.table, INSERT)
-        self.run.step(planned, self._new_documents)
+        self.run.step(self._steps[INSERT_STEP], self._new_documents)
 
     def update(self) -> None:
         """Overwrite the update columns of reported documents, if the mapping flags any."""
-        planned = StepResult(self._kind.source, UPDATE_STEP, self._kind.table, UPDATE)
-        self.run.step(planned, self._updated_documents)
+        self.run.step(self._steps[UPDATE_STEP], self._updated_documents)
 
     def insert_children(self) -> None:
         """Append wagons or charges; a kind that has neither has no such step."""
-        for table in self._kind.tables[1:]:
-            planned = StepResult(self._kind.source, CHILD_STEP, table, INSERT)
-            self.run.step(planned, self._new_children)
+        if CHILD_STEP in self._steps:
+            self.run.step(self._steps[CHILD_STEP], self._new_children)
 
     @property
     def _is_large(self) -> bool:

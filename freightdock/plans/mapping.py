@@ -110,7 +110,7 @@ def filter_by_source(rows: DataFrame, source: str | None) -> DataFrame:
 
 
 def rules_by_choice(mapping_rules: DataFrame) -> DataFrame:
-    """Each source and ``ALL_SOURCES`` as a ``choice``, with the rules it selects and their count."""
+    """Each source and ``ALL_SOURCES`` as a ``choice``, with its rules and their number."""
     choices = F.array_distinct(F.array("src_table", F.lit(ALL_SOURCES)))
     selected = normalize_mapping(mapping_rules).select(
         F.explode(choices).alias("choice"), "rule_id", "src_field", "dst_table", "dst_field"

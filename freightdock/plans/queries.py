@@ -29,7 +29,7 @@ from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.database import Database, split_by_width
 from freightdock.sources.inbox import InboxReports, restore_inbox
 from freightdock.sources.reports import ArchivedReports
-from freightdock.sources.tables import read_table, read_tables, table_path
+from freightdock.sources.tables import read_table, read_tables, scan_table, table_path
 from freightdock.sources.warehouse import Warehouse
 
 _DOCUMENT_COLUMNS = (
@@ -94,7 +94,9 @@ def load_staged_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
     wagon_log = skew_join(wagons, waybills, ["waybill_id"], "inner").withColumns(
         {"table_name": F.lit("wagons"), "operation": F.lit(INSERT)}
     )
-    waybill_log = waybills.filter("operation IS NOT NULL").withColumn("table_name", F.lit("waybills"))
+    waybill_log = waybills.filter("operation IS NOT NULL").withColumn(
+        "table_name", F.lit("waybills")
+    )
     return waybill_log.unionByName(wagon_log, allowMissingColumns=True).select(
         "table_name", "operation", "old_id", "doc_num", "dep_station", "wagon_num"
     )
@@ -154,12 +156,13 @@ def repeat_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every waybill as if the staged batches had been imported one by one, and which batch did it."""
+    """Every waybill as if the staged batches had been imported one by one."""
     staged = read_table(spark, data_dir, "staged_waybills")
     run = _trial_run(spark, data_dir, WAYBILL)
     load_staged(run, staged, staged_waybill_spec(BATCH_BY_BATCH))
     waybills = _with_reports(run, WAYBILL, "batch_id", "insert_batch", "update_batch")
-    return with_child_totals(waybills, run.warehouse.read("wagons"), wagon_rows=F.count("*")).select(
+    counted = with_child_totals(waybills, run.warehouse.read("wagons"), wagon_rows=F.count("*"))
+    return counted.select(
         *("old_id", "doc_num", "dep_station", "issued_at", "dep_tariff"),
         *WAYBILL_UPDATE_COLUMNS,
         *("insert_batch", "update_batch", "wagon_rows"),
@@ -191,7 +194,9 @@ def backfill_new_column(
 ) -> DataFrame:
     """The waybills whose ``column`` the archive can fill once a rule maps ``header`` to it."""
     run = _trial_run(spark, data_dir, WAYBILL)
-    before = run.warehouse.read("waybills").select("waybill_id", F.col(column).alias(f"old_{column}"))
+    before = run.warehouse.read("waybills").select(
+        "waybill_id", F.col(column).alias(f"old_{column}")
+    )
     reports = ArchivedReports(read_table(spark, data_dir, "report_files"))
     refill_column(run, reports, read_rules(spark, data_dir), WAYBILL, header, column)
     after = run.touched("waybills", UPDATE, ALL_FILES.origin)
@@ -271,7 +276,7 @@ def stage_to_database(
     in-process one is used; on a cluster, pass one that the executors can reach.
     """
     database = database or Database.in_process()
-    fitting, wide = split_by_width(read_table(spark, data_dir, "staged_statements"))
+    fitting, wide = split_by_width(scan_table(spark, data_dir, "staged_statements"))
     Warehouse.trial(spark, data_dir).publish("report wide rows", replace={"wide_rows": wide})
     for _ in range(2):
         database.replace(fitting, "staged_statements")

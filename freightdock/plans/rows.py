@@ -65,7 +65,9 @@ def quarantined(staged: DataFrame, spec: LoadSpec) -> DataFrame:
 def offending_rows(converted: DataFrame, staged_schema: T.StructType) -> DataFrame:
     """The staged rows that belong in quarantine, without a second pass over the staged table."""
     offending = converted.filter("offending_row IS NOT NULL")
-    return offending.select(F.inline(F.array(F.from_json("offending_row", staged_schema, _EXACT_JSON))))
+    return offending.select(
+        F.inline(F.array(F.from_json("offending_row", staged_schema, _EXACT_JSON)))
+    )
 
 
 def version_scope(spec: LoadSpec) -> list[str]:
@@ -84,7 +86,9 @@ def version_columns(spec: LoadSpec) -> list[str]:
 
 def judged_columns(spec: LoadSpec) -> list[str]:
     """The columns by which converted rows are matched and ranked: origin, key and version."""
-    return unique([*spec.order.origin, *spec.key.names, *version_scope(spec), *version_columns(spec)])
+    return unique(
+        [*spec.order.origin, *spec.key.names, *version_scope(spec), *version_columns(spec)]
+    )
 
 
 def keep_latest(rows: DataFrame, spec: LoadSpec, report_rows: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ WITH stored_columns (stored_table, id_column, column_name, column_type) AS (
     SELECT 'transport_requests', 'request_id', column_name, column_type
     FROM (DESCRIBE transport_requests)
 ), rules AS (
-    SELECT rule_id, charge_type_id, coalesce(trim(COLUMNS('^(.*_table|.*_field)$'), ' '), '') AS '\1'
+    SELECT rule_id, charge_type_id,
+        coalesce(trim(COLUMNS('^(.*_table|.*_field)$'), ' '), '') AS '\1'
     FROM mapping_rules
 )
 SELECT rule_id, src_table, src_field, dst_table, dst_field, parent_table,

@@ -2,11 +2,13 @@
 WITH cells AS (
     SELECT 'staged_waybills' AS table_name, line_id, column_name, cell
     FROM staged_waybills
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (line_id, batch_id, staged_at))))
+    UNPIVOT INCLUDE NULLS (
+        cell FOR column_name IN (COLUMNS(* EXCLUDE (line_id, batch_id, staged_at))))
     UNION ALL
     SELECT 'staged_statements', line_id, column_name, cell
     FROM staged_statements
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (line_id, batch_id, staged_at))))
+    UNPIVOT INCLUDE NULLS (
+        cell FOR column_name IN (COLUMNS(* EXCLUDE (line_id, batch_id, staged_at))))
 ), targeted AS (
     SELECT *, trim(cell, ' ') AS bare, CASE
         WHEN column_name = 'doc_num' AND table_name = 'staged_waybills' THEN 'text'

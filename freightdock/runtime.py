@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from freightdock.sources.filesystem import Folder
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,11 +51,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _settings_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+        named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+        if named and not in_use.startswith(f"{Folder(spark, named).uri}/"):
+            context.setCheckpointDir(named)
+        elif not in_use:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="freightdock-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="freightdock-"))
         return context.getCheckpointDir()
 
 

@@ -70,7 +70,9 @@ class InboxReports(Reports):
         if all(file.size <= self._whole_file_bytes for file in self._listing.values()):
             return [ArchivedReports(self.files(), self.format)]
         is_large = F.col("_metadata.file_size") > self._whole_file_bytes
-        text = self.spark.read.text(self.folder, lineSep=self.format.line_end, recursiveFileLookup=True)
+        text = self.spark.read.text(
+            self.folder, lineSep=self.format.line_end, recursiveFileLookup=True
+        )
         return [
             ArchivedReports(self._whole_files(self._scan.filter(~is_large)), self.format),
             SplitReports(text.filter(is_large), self.format, partial(_identify, inbox=self.folder)),
@@ -169,7 +171,7 @@ def _as_deliveries(binary_files: DataFrame, inbox: str) -> DataFrame:
 
 
 def _identify(files: DataFrame, inbox: str) -> DataFrame:
-    """Add ``file_id``, ``src_table``, ``file_name`` and ``received_at`` from ``uri`` and ``modified``."""
+    """Add a file's id, source, name and time of receipt, from its ``uri`` and ``modified``."""
     depth = len([piece for piece in inbox.split("/") if piece])
     below = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{0,{depth}}}', '')"
     numbered = rf"(?<![^/])(-?\d+){NUMBER_SEPARATOR}(?=[^/]*\z)"

@@ -21,7 +21,10 @@ class SplitReports(Reports):
     """
 
     def __init__(
-        self, scan: DataFrame, report_format: ReportFormat, identify: Callable[[DataFrame], DataFrame]
+        self,
+        scan: DataFrame,
+        report_format: ReportFormat,
+        identify: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.format = report_format
         # Row numbers depend on how a scan is split, so the summary and the lines share one scan.
@@ -84,6 +87,8 @@ class SplitReports(Reports):
         ).join(first_lines, "uri")
         return (
             self.format.with_text(described, "text", F.col("content"))
-            .selectExpr("*", "if(unterminated_line_no = 1 AND text = '', NULL, text) AS header_line")
+            .selectExpr(
+                "*", "if(unterminated_line_no = 1 AND text = '', NULL, text) AS header_line"
+            )
             .drop("content", "text")
         )

@@ -18,17 +18,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A plain scan of a table under its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema.
+    """A table, ready for work on each of its rows.
 
     A text table too small for its scan to occupy all cores is spread over them; a large one is
     never shuffled.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(TABLES[name]).parquet(path)
+    table = scan_table(spark, data_dir, name)
     if name not in _TEXT_TABLES:
         return table
-    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
+    size = Folder(spark, table_path(data_dir, name)).size()
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
     if tasks > 1 and size < cores * _SMALLEST_SCAN_BYTES:
         return table.repartition(tasks, TABLES[name][0].name)

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by replaying a data folder's tables in several arrivals with a restart."""
+"""The streaming jobs, fed a data folder's tables in several arrivals, with a restart."""
 
 from __future__ import annotations
 

@@ -45,7 +45,9 @@ def replay(arrivals: Sequence[DataFrame], warehouse: Warehouse, start: StartJob)
     ]
     for while_down in (deliveries[:1], deliveries[1:]):
         in_parallel(spark, while_down)
-        stream = spark.readStream.schema(arrivals[0].schema).parquet(landing, recursiveFileLookup=True)
+        stream = spark.readStream.schema(arrivals[0].schema).parquet(
+            landing, recursiveFileLookup=True
+        )
         warehouse = warehouse.reopen()
         start(stream, warehouse).awaitTermination()
     return warehouse

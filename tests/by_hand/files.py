@@ -82,7 +82,9 @@ def stage_reports(data_dir: str) -> Iterator[dict]:
 def check_mapping(data_dir: str) -> Iterator[dict]:
     for file in read_files(data_dir):
         if file.missing:
-            yield dict(file.row, missing_count=len(file.missing), missing_fields=", ".join(file.missing))
+            yield dict(
+                file.row, missing_count=len(file.missing), missing_fields=", ".join(file.missing)
+            )
 
 
 def column_names(header: list[str]) -> list[str]:
@@ -101,7 +103,9 @@ def report_headers(data_dir: str) -> Iterator[dict]:
         for index, (cell, name) in enumerate(zip(file.header, column_names(file.header))):
             readers = [rule["rule_id"] for rule in file.rules if rule["src_field"] == cell]
             rule_id = readers[0] if readers and file.header.index(cell) == index else None
-            yield dict(file.row, position=index + 1, header_name=cell, column_name=name, rule_id=rule_id)
+            yield dict(
+                file.row, position=index + 1, header_name=cell, column_name=name, rule_id=rule_id
+            )
 
 
 def report_verdicts(data_dir: str) -> Iterator[dict]:
@@ -176,16 +180,22 @@ def unmapped_fields(data_dir: str) -> Iterator[dict]:
 
 def footer_total_check(data_dir: str) -> Iterator[dict]:
     for file in accepted_files(data_dir):
-        names = [rule["src_field"] for rule in file.rules if rule["dst_field"] in ("load_kg", "total")]
+        names = [
+            rule["src_field"] for rule in file.rules if rule["dst_field"] in ("load_kg", "total")
+        ]
         if not names:
             continue
         cells = [file.cell(record, names[0]) for record in file.records.values()]
         added = sum(typed(cell, "double") or 0.0 for cell in cells)
         footers = [line.split("\t") for line in file.lines[1:] if line.startswith("Итого")]
         total = typed(file.cell(footers[-1], names[0]), "double") if footers else None
-        outcome = "no_total" if total is None else "ok" if abs(total - added) <= 0.005 else "mismatch"
+        outcome = "no_total"
+        if total is not None:
+            outcome = "ok" if abs(total - added) <= 0.005 else "mismatch"
         bad_cells = sum(is_bad(cell, "double") for cell in cells)
-        yield dict(file.row, record_sum=added, bad_cells=bad_cells, footer_total=total, outcome=outcome)
+        yield dict(
+            file.row, record_sum=added, bad_cells=bad_cells, footer_total=total, outcome=outcome
+        )
 
 
 def transcode_reports(data_dir: str) -> Iterator[dict]:

@@ -55,8 +55,8 @@ class Loader:
         self.child_table, self.void_state = _KINDS[table]
         self.rules = {}
         for rule in rules:
-            target = rule["dst_table"], rule["dst_field"]
-            if target[0] in (table, self.child_table) and target[1] in STORED_TABLES[target[0]].names:
+            target = name, column = rule["dst_table"], rule["dst_field"]
+            if name in (table, self.child_table) and column in STORED_TABLES[name].names:
                 self.rules.setdefault(rule["rule_id"] if rule["charge_type_id"] else target, rule)
         self.key = self.parent_columns("is_key", True)
         self.versions = self.parent_columns("version_role", 2)
@@ -93,7 +93,9 @@ class Loader:
         return [self.insert(lines), self.update(lines), self.add_children(lines)]
 
     def insert(self, lines: list[Line]) -> int:
-        new = [offers[-1] for key, offers in self._candidates(lines).items() if not self.by_key[key]]
+        new = [
+            offers[-1] for key, offers in self._candidates(lines).items() if not self.by_key[key]
+        ]
         for line in new:
             row = dict.fromkeys(STORED_TABLES[self.table].names) | line.parent
             row |= {"old_id": None, "children": [], "inserted": line.cells, "updated": {}}
@@ -123,7 +125,9 @@ class Loader:
         return self.child_count - before
 
     def added_children(self) -> list[tuple[dict, dict]]:
-        return [(row, child) for row in self.parents for child in row["children"] if "inserted" in child]
+        return [
+            (row, child) for row in self.parents for child in row["children"] if "inserted" in child
+        ]
 
     def _wagons_for(self, row: dict, last_first: list[Line]) -> Iterable[tuple[dict, Line]]:
         held = {None} | {wagon["wagon_num"] for wagon in row["children"]}
@@ -145,7 +149,9 @@ class Loader:
         return grouped(candidates, lambda line: line.key)
 
     def _version(self, line: Line) -> list[tuple]:
-        return [(0,) if line.parent[name] is None else (1, line.parent[name]) for name in self.versions]
+        return [
+            (0,) if line.parent[name] is None else (1, line.parent[name]) for name in self.versions
+        ]
 
     def _read_line(self, cells: dict) -> Line:
         line = Line(cells, {}, {}, [], set(), None, True)

@@ -73,7 +73,10 @@ def import_requests(data_dir: str) -> Iterator[dict]:
 
 
 def import_inbox(data_dir: str) -> Iterator[dict]:
-    sentences = {"I": "Добавлено {} записей в таблицу {}.", "U": "Обновлено {} записей в таблице {}."}
+    sentences = {
+        "I": "Добавлено {} записей в таблицу {}.",
+        "U": "Обновлено {} записей в таблице {}.",
+    }
     for source in _TABLES:
         loader, counts = _imported(data_dir, source)
         tables = filter(None, [loader.table, loader.table, loader.child_table])
@@ -127,7 +130,9 @@ def strict_load_results(data_dir: str) -> Iterator[dict]:
         for step, (run, used) in enumerate(steps, 1):
             failed = bool(bad & used)
             row_count = 0 if failed else run([line for line in lines if line.key])
-            yield dict(batch_id=batch_id, step=step, failed=failed, row_count=row_count, bad=bad & used)
+            yield dict(
+                batch_id=batch_id, step=step, failed=failed, row_count=row_count, bad=bad & used
+            )
 
 
 def repeat_load(data_dir: str) -> Iterator[dict]:

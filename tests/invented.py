@@ -27,7 +27,19 @@ _TIMES = [
 ]
 _STATES = ["В пути", "В пути ", "Выдана", "Испорчена", "Испорчена  ", "ИСПОРЧЕНА", "Испорчен", ""]
 _NAMES = ['ООО "Ромашка"', 'ООО  "Ромашка" ', "АО «Лютик»", "a\\b 'c'", "Ёж 🦔", "\xa0", " "]
-_BAD_CELLS = ["x", "1 234,5", "NaN", "1d", "1e3", "31.02.2024", "14.09.24", "٣", "7\xa0", "-", "9" * 400]
+_BAD_CELLS = [
+    "x",
+    "1 234,5",
+    "NaN",
+    "1d",
+    "1e3",
+    "31.02.2024",
+    "14.09.24",
+    "٣",
+    "7\xa0",
+    "-",
+    "9" * 400,
+]
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
@@ -57,13 +69,19 @@ def report_file(file_id: int, source: str, *lines: str) -> dict:
 
 
 def delivery(file_id: int, source: str, content: bytes | None, name: str = "report.txt") -> dict:
-    return dict(file_id=file_id, src_table=source, file_name=name, received_at=NOON, file_bytes=content)
+    return dict(
+        file_id=file_id, src_table=source, file_name=name, received_at=NOON, file_bytes=content
+    )
 
 
 def messy_tables(rules: list[dict], seed: int) -> dict[str, list[dict]]:
     """Small tables drawn from so few values that keys, versions and wagons keep colliding."""
     maker = _Maker(random.Random(seed), rules)
-    sizes = dict.fromkeys(STORED_TABLES, 25) | {"waybills": 40, "wagons": 150, "statement_charges": 90}
+    sizes = dict.fromkeys(STORED_TABLES, 25) | {
+        "waybills": 40,
+        "wagons": 150,
+        "statement_charges": 90,
+    }
     return {
         **{table: maker.stored(table, size) for table, size in sizes.items()},
         "staged_waybills": maker.staged("staged_waybills", 600),
@@ -91,7 +109,8 @@ class _Maker:
         kind = TABLES[table][column].dataType.simpleString()
         if column == "doc_num":
             number = self.chance.randint(1, 30)
-            return self.pick(["Э{}", "Э{}", "Э{} ", "э{}"]).format(number) if kind == "string" else number
+            form = self.pick(["Э{}", "Э{}", "Э{} ", "э{}"])
+            return form.format(number) if kind == "string" else number
         if column in ("waybill_id", "statement_id", "request_num", "source_id"):
             return self.chance.randint(1, 45)
         if column.endswith("_code"):
@@ -103,7 +122,9 @@ class _Maker:
             "decimal(18,0)": [Decimal(number) for number in range(1, 90)],
             "boolean": [True, False],
         }
-        return self.pick(choices.get(kind, [1, 2] if column.endswith("station") else [0, 1, 2, 3, 5, 40]))
+        return self.pick(
+            choices.get(kind, [1, 2] if column.endswith("station") else [0, 1, 2, 3, 5, 40])
+        )
 
     def cell(self, table: str, column: str) -> str | None:
         if table not in STORED_TABLES or column not in TABLES[table].names:
@@ -173,10 +194,14 @@ class _Maker:
     def files(self, count: int) -> list[dict]:
         files = []
         for file_id in self.chance.sample(range(-3, 2 * count), count):
-            source = self.pick(["waybill", "statement", "card", "request"] * 4 + ["location", "чек/1"])
+            source = self.pick(
+                ["waybill", "statement", "card", "request"] * 4 + ["location", "чек/1"]
+            )
             content = self.content(source)
             if self.sometimes(0.1):
-                content = self.pick([None, b"", b"\n", b"\r", b"\xef\xbb\xbf", b"\xef\xbb\xbf\xff\r\x98"])
+                content = self.pick(
+                    [None, b"", b"\n", b"\r", b"\xef\xbb\xbf", b"\xef\xbb\xbf\xff\r\x98"]
+                )
             elif files and self.sometimes(0.15):
                 twin = self.pick(files[:4])
                 source, content = twin["src_table"], twin["file_bytes"]

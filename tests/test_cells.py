@@ -90,7 +90,9 @@ def test_text_keeps_its_spaces_and_is_cut_by_characters(spark):
 
 
 def test_dotted_dates_can_start_with_the_month(spark):
-    values = convert(spark, ["02.01.2024", "2024-02-01", "13.1.2024"], "timestamp_ntz", day_first=False)
+    values = convert(
+        spark, ["02.01.2024", "2024-02-01", "13.1.2024"], "timestamp_ntz", day_first=False
+    )
     assert values == [datetime(2024, 2, 1), datetime(2024, 2, 1), None]
 
 

@@ -81,7 +81,8 @@ def test_waybills_load_once_however_often_they_are_reported(warehouse):
     assert counts(first) == [2, 3, 3]
     assert wagons_of(warehouse) == LOADED_WAGONS
     assert waybill_log(warehouse) == [("ЭА001", "I"), ("ЭА002", "I"), ("ЭА003", "U")]
-    assert set(tuples_of(first.changes(), "run_id", "change_version")) == {(5, 10), (5, 11), (5, 12)}
+    numbers = set(tuples_of(first.changes(), "run_id", "change_version"))
+    assert numbers == {(5, 10), (5, 11), (5, 12)}
     assert tuples_of(warehouse.read("waybills"), "creator") == [(None,), (None,), ("clerk",)]
     assert tuples_of(warehouse.read("quarantine_waybill"), "doc_num", "staged_at", "problems") == [
         ("ЭА004", NOON, [dict(column_name="dep_station", reason="blank_key", raw_value="")])
@@ -89,7 +90,8 @@ def test_waybills_load_once_however_often_they_are_reported(warehouse):
 
     before = [tuples_of(warehouse.read(table)) for table in WAYBILL.tables]
     second = load_waybills(Run(warehouse))
-    assert [(each.row_count, each.changed_rows) for each in second.results] == [(0, 0), (3, 0), (0, 0)]
+    assert counts(second) == [0, 3, 0]
+    assert [result.changed_rows for result in second.results] == [0, 0, 0]
     assert [tuples_of(warehouse.read(table)) for table in WAYBILL.tables] == before
 
 
@@ -106,7 +108,9 @@ def test_statements_skip_voided_versions_and_absent_fees(spark, warehouse, sampl
     spec = LoadSpec.from_rules(STATEMENT, read_rules(spark, sample_dir).of("staged_statements"))
     run = load_staged(Run(warehouse), staged(spark, "staged_statements", report), spec)
     assert counts(run) == [2, 3, 3]
-    charged = warehouse.read("statements").join(warehouse.read("statement_charges"), "statement_id", "left")
+    charged = warehouse.read("statements").join(
+        warehouse.read("statement_charges"), "statement_id", "left"
+    )
     assert tuples_of(charged, "doc_num", "doc_state", "charge_type_id", "amount") == [
         (11, "Подписана", 1, 100.5),
         (13, None, 1, 8.0),
@@ -149,7 +153,12 @@ def test_a_step_that_crashes_changes_nothing_and_later_steps_run(warehouse, monk
 
 
 @pytest.mark.parametrize(
-    "stop_at, restart_as", [("step 1", "night"), ("step 3", "night"), ("step 2", "day"), ("close", "day")]
+    "stop_at, restart_as", [
+        ("step 1", "night"),
+        ("step 3", "night"),
+        ("step 2", "day"),
+        ("close", "day"),
+    ]
 )
 def test_a_stopped_run_can_be_restarted_under_any_name(warehouse, stop_before, stop_at, restart_as):
     with stop_before(stop_at), pytest.raises(InterruptedError):
@@ -186,8 +195,9 @@ def test_rules_that_lead_nowhere_are_reported_and_no_update_is_made(spark, wareh
     )
     file = report_file(1, "request", "Номер\tПримечание", "5\tсрочно", "5\t")
     run = import_reports(Run(warehouse), ArchivedReports(frame(spark, "report_files", file)), rules)
-    assert counts(run) == [1, 0]
-    assert tuples_of(warehouse.read("ignored_rules_request"), "rule_id", "dst_field") == [(2, "remark")]
+    assert counts(run) == [0, 0, 1, 0, 0, 0, 0, 0, 0, 0]
+    ignored = warehouse.read("ignored_rules_request")
+    assert tuples_of(ignored, "rule_id", "dst_field") == [(2, "remark")]
 
 
 def test_an_unusable_mapping_is_refused_before_any_write(spark, warehouse, sample_dir):
@@ -231,7 +241,8 @@ def test_a_backlog_under_another_mapping_loads_as_one_by_one(spark, messy_dir, k
     parents, children = (warehouse.read(table) for table in kind.tables)
     parent_id, child_id = parents.columns[0], children.columns[0]
     assert_same_rows(parents.drop(parent_id), loader.parents)
+    with_keys = children.join(parents.select(parent_id, *spec.key.columns), parent_id)
     assert_same_rows(
-        children.join(parents.select(parent_id, *spec.key.columns), parent_id).drop(parent_id, child_id),
+        with_keys.drop(parent_id, child_id),
         [row | child for row in loader.parents for child in row["children"]],
     )

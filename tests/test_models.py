@@ -45,7 +45,9 @@ def test_expected_tariffs_beat_the_median_by_far(spark, test_data, size):
 def test_late_waybills_get_the_higher_risks(spark, test_data, size, least_area):
     waybills = read_table(spark, str(test_data / size), "waybills")
     risks = tuples_of(late_arrival_risks(waybills, TRAINING_CUTOFF), "late_risk", "was_late")
-    late, in_time = ([risk for risk, was_late in risks if was_late is side] for side in (True, False))
+    late, in_time = (
+        [risk for risk, was_late in risks if was_late is side] for side in (True, False)
+    )
     wins = sum(bisect_left(in_time, risk) + bisect_right(in_time, risk) for risk in late) / 2
     assert wins / (len(late) * len(in_time)) >= least_area
     assert 0 <= risks[0][0] and risks[-1][0] <= 1
@@ -58,9 +60,13 @@ def test_late_waybills_get_the_higher_risks(spark, test_data, size, least_area):
         (late_arrival_risks, "accepted_at", "arrived_at", "late_risk"),
     ],
 )
-def test_predictions_do_not_see_their_own_outcomes(spark, sample_dir, model, time, outcome, prediction):
+def test_predictions_do_not_see_their_own_outcomes(
+    spark, sample_dir, model, time, outcome, prediction
+):
     waybills = read_table(spark, sample_dir, "waybills")
-    hidden = waybills.withColumn(outcome, F.expr(f"if({time} < '{TRAINING_CUTOFF}', {outcome}, NULL)"))
+    hidden = waybills.withColumn(
+        outcome, F.expr(f"if({time} < '{TRAINING_CUTOFF}', {outcome}, NULL)")
+    )
     expected = rows_of(model(waybills, TRAINING_CUTOFF))
     assert_same_rows(model(hidden, TRAINING_CUTOFF).select("waybill_id", prediction), expected)
 
@@ -71,7 +77,10 @@ def test_odd_shipments_and_hardly_any_history(spark, tariffs, expected):
     times = ("issued_at", "accepted_at", "due_at", "arrived_at")
     extreme = dict(dep_station=-(2**31), dest_station=2**31 - 1, weight_kg=-5, wagon_count=0)
     rows = [dict.fromkeys(times, march) | {"dep_tariff": tariff} for tariff in tariffs]
-    rows += [dict.fromkeys(times, august), dict.fromkeys(times, august) | extreme | {"due_at": march}]
+    rows += [
+        dict.fromkeys(times, august),
+        dict.fromkeys(times, august) | extreme | {"due_at": march},
+    ]
     waybills = frame(spark, "waybills", *(dict(row, waybill_id=n) for n, row in enumerate(rows)))
     predicted = tuples_of(expected_tariffs(waybills, TRAINING_CUTOFF), "expected_tariff")
     assert [tariff for (tariff,) in predicted] == pytest.approx([expected] * 2)
@@ -101,9 +110,15 @@ def test_planted_mistakes_lead_the_ranking_of_charges(spark, large_dir):
 def test_hidden_codes_are_found_again_from_the_names(spark, sample_dir):
     waybills = read_rows(sample_dir, "waybills")
     named = [row for row in waybills if row["consignor"] and row["consignor_code"]]
-    hidden = {row["waybill_id"]: row.pop("consignor_code") for row in random.Random(2).sample(named, 200)}
-    proposals = propose_codes(frame(spark, "waybills", *waybills), read_table(spark, sample_dir, "wagons"))
-    proposed = dict(tuples_of(proposals.filter("role = 'consignor'"), "waybill_id", "proposed_code"))
+    hidden = {
+        row["waybill_id"]: row.pop("consignor_code") for row in random.Random(2).sample(named, 200)
+    }
+    proposals = propose_codes(
+        frame(spark, "waybills", *waybills), read_table(spark, sample_dir, "wagons")
+    )
+    proposed = dict(
+        tuples_of(proposals.filter("role = 'consignor'"), "waybill_id", "proposed_code")
+    )
     assert sum(proposed[waybill] == code for waybill, code in hidden.items()) >= 190
     assert all(proposed[waybill] in (code, None) for waybill, code in hidden.items())
 
@@ -135,7 +150,9 @@ def test_headers_renamed_beyond_recognition_are_told_by_their_cells(spark, sampl
         source = file.row["src_table"]
         renamed = renames.get(source, {}) if number % 5 == 0 else {}
         header = "\t".join(renamed.get(name, name) for name in file.header)
-        files.append(delivery(number, source, "\r".join([header, *file.lines[1:]]).encode("utf-8-sig")))
+        files.append(
+            delivery(number, source, "\r".join([header, *file.lines[1:]]).encode("utf-8-sig"))
+        )
     mislabelled = next(file for file in files if file["src_table"] == "request")
     files.append(dict(mislabelled, file_id=-1, src_table="card"))
 

@@ -64,7 +64,9 @@ def test_group_totals_equal_a_window_and_spread_the_hot_key(skewed):
     "join",
     [
         lambda rows: skew_join(rows, rows.groupBy("key").count(), ["key"], "left"),
-        lambda rows: latest_version(rows.withColumn("version", F.col("key") + 1), ["key"], ["version"]),
+        lambda rows: latest_version(
+            rows.withColumn("version", F.col("key") + 1), ["key"], ["version"]
+        ),
         lambda rows: with_children(rows.select("key").distinct(), rows, "children"),
     ],
     ids=["skew_join", "latest_version", "with_children"],
@@ -87,7 +89,9 @@ def test_along_groups_equals_an_ordered_window(skewed):
         F.max("value").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
     )
     value = ["value"]
-    found = along_groups(skewed, ["key"], ["ballast"], previous=value, following=value, max_before=value)
+    found = along_groups(
+        skewed, ["key"], ["ballast"], previous=value, following=value, max_before=value
+    )
     assert tuples_of(found.drop("key", "value", "ballast")) == tuples_of(expected)
 
 
@@ -97,7 +101,9 @@ def test_positions_follow_the_order_across_partitions(skewed):
     assert tuples_of(with_position(skewed, order, "position"), "position", "id") == expected
 
 
-@pytest.mark.parametrize("start, size", [(0, 10), (1234, 1), (4790, 20), (2995, 700), (5990, 80), (6000, 5), (7, 0)])
+@pytest.mark.parametrize(
+    "start, size", [(0, 10), (1234, 1), (4790, 20), (2995, 700), (5990, 80), (6000, 5), (7, 0)]
+)
 def test_a_page_is_a_slice_of_the_ordered_rows(skewed, start, size):
     order = [F.desc_nulls_last("value"), "id"]
     expected = [(position, row.id) for position, row in enumerate(skewed.orderBy(*order).collect())]

@@ -100,7 +100,9 @@ def test_files_read_in_splits_equal_files_read_whole(spark, messy_dir):
         assert tuples_of(split.lines(), *lines) == tuples_of(whole.lines(), *lines)
     headers = ("file_id", "header_line")
     assert tuples_of(split.headers(), *headers) == tuples_of(whole.headers(), *headers)
-    verdicts = [file_verdicts(each, rules).drop("file_name", "received_at") for each in (split, whole)]
+    verdicts = [
+        file_verdicts(each, rules).drop("file_name", "received_at") for each in (split, whole)
+    ]
     assert tuples_of(verdicts[0]) == tuples_of(verdicts[1])
 
 
@@ -110,7 +112,9 @@ def test_unnumbered_files_are_ordered_by_time_and_hidden_ones_ignored(spark, tmp
     for second, name in enumerate(["z 100%.txt", "2024_09_01.txt", "empty.txt", ".upload", "_x"]):
         (folder / name).write_bytes(b"" if name == "empty.txt" else b"a\r\n")
         os.utime(folder / name, (1_700_000_000 + second,) * 2)
-    files = tuples_of(InboxReports(spark, folder.parent).files(), "file_id", "src_table", "file_name")
+    files = tuples_of(
+        InboxReports(spark, folder.parent).files(), "file_id", "src_table", "file_name"
+    )
     assert [file[1:] for file in files] == [
         ("card", "z 100%.txt"),
         ("card", "2024_09_01.txt"),
@@ -134,5 +138,7 @@ def test_a_report_can_be_read_without_a_mapping(spark, tmp_path):
 
 def test_transcoding_writes_one_utf8_copy_per_file(spark, messy_dir, tmp_path):
     transcode(read_table(spark, messy_dir, "report_files"), tmp_path)
-    copies = {int(path.name.split("__")[0]): path.read_bytes() for path in Path(tmp_path).glob("*/*")}
+    copies = {
+        int(path.name.split("__")[0]): path.read_bytes() for path in Path(tmp_path).glob("*/*")
+    }
     assert copies == {file.row["file_id"]: file.text.encode() for file in read_files(messy_dir)}

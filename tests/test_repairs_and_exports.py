@@ -16,7 +16,9 @@ def rows_by_id(warehouse):
 
 
 def orphans(warehouse):
-    return tuples_of(warehouse.read("wagons").join(warehouse.read("waybills"), "waybill_id", "anti"))
+    return tuples_of(
+        warehouse.read("wagons").join(warehouse.read("waybills"), "waybill_id", "anti")
+    )
 
 
 @pytest.mark.parametrize(
@@ -28,7 +30,9 @@ def test_a_repair_logs_what_it_changes_and_has_nothing_left_to_do(spark, messy_d
     before, orphans_before = rows_by_id(warehouse), orphans(warehouse)
     repair(warehouse)
     after = rows_by_id(warehouse)
-    changes = [(*row, "U" if row in after else "D") for row in before if before[row] != after.get(row)]
+    changes = [
+        (*row, "U" if row in after else "D") for row in before if before[row] != after.get(row)
+    ]
     assert changes and after.keys() <= before.keys()
     assert orphans(warehouse) == orphans_before
 
@@ -44,7 +48,10 @@ def test_merging_moves_wagons_to_the_first_stored_waybill(spark, tmp_path):
     wagons = [(1, 2, 50), (2, 1, 50), (3, 2, None), (4, 2, None), (5, 9, 50), (6, 9, 50)]
     wagons = [dict(zip(("wagon_id", "waybill_id", "wagon_num"), wagon)) for wagon in wagons]
     warehouse = Warehouse(spark, tmp_path)
-    tables = {"waybills": frame(spark, "waybills", *waybills), "wagons": frame(spark, "wagons", *wagons)}
+    tables = {
+        "waybills": frame(spark, "waybills", *waybills),
+        "wagons": frame(spark, "wagons", *wagons),
+    }
     warehouse.publish("start", replace=tables)
 
     repairs.merge_duplicate_waybills(warehouse)
@@ -55,7 +62,9 @@ def test_merging_moves_wagons_to_the_first_stored_waybill(spark, tmp_path):
 
 
 def test_each_export_goes_on_where_the_last_one_ended(spark, tmp_path):
-    waybills = frame(spark, "waybills", dict(waybill_id=1, doc_num="A"), dict(waybill_id=2, doc_num="B"))
+    waybills = frame(
+        spark, "waybills", dict(waybill_id=1, doc_num="A"), dict(waybill_id=2, doc_num="B")
+    )
     history = [(1, "I", 1), (1, "U", 2), (2, "I", 3), (3, "I", 4), (2, "D", 5)]
     log = [
         dict(table_name="waybills", row_id=row_id, operation=operation, change_version=day)
@@ -65,7 +74,9 @@ def test_each_export_goes_on_where_the_last_one_ended(spark, tmp_path):
 
     def export(changes, since=None):
         outbox = Warehouse(spark, tmp_path)
-        rows = export_changes(frame(spark, "change_log", *changes), waybills, "waybills", outbox, since)
+        rows = export_changes(
+            frame(spark, "change_log", *changes), waybills, "waybills", outbox, since
+        )
         assert set(waybills.columns) <= set(rows.columns)
         return tuples_of(rows, "waybill_id", "operation", "doc_num")
 

@@ -56,7 +56,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 def test_cells_survive_a_trip_through_the_database(spark):
     cells = [None, "", "  ", " Ёж ", "🦔" * 255, "я" * 256]
     in_summer_time_gap = datetime(2024, 3, 31, 2, 30, 0, 123456)
-    rows = [dict(line_id=n, staged_at=in_summer_time_gap, total=cell) for n, cell in enumerate(cells)]
+    rows = [
+        dict(line_id=n, staged_at=in_summer_time_gap, total=cell) for n, cell in enumerate(cells)
+    ]
     fitting, wide = split_by_width(frame(spark, "staged_statements", *rows))
     assert tuples_of(wide, "line_id", "wide_columns") == [(5, ["total"])]
 

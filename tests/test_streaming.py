@@ -45,7 +45,8 @@ def test_an_import_that_crashes_inside_a_batch_loses_and_repeats_nothing(
     warehouse = warehouse.reopen()
     cards = warehouse.read("charge_cards")
     one_by_one = loads.backfill_cards_and_requests(messy_dir)
-    assert_same_rows(cards.drop("card_id"), [row for row in one_by_one if row["src_table"] == "card"])
+    expected = [row for row in one_by_one if row["src_table"] == "card"]
+    assert_same_rows(cards.drop("card_id"), expected)
     assert ids_before <= set(tuples_of(cards, "card_id", "doc_num"))
     assert tuples_of(warehouse.read(REFUSED_FILES), "file_id", "verdict") == [
         (file.row["file_id"], file.verdict)
