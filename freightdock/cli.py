@@ -9,19 +9,21 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightdock.catalog import named_queries
 from freightdock.changes.export import export_changes
-from freightdock.intake.verdicts import refused_files
+from freightdock.intake.verdicts import REFUSED_FILES, refused_files
 from freightdock.maintenance import repairs
 from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
+from freightdock.plans.load import quarantine_table
 from freightdock.plans.mapping import MappingError, RuleBook, header_aliases
 from freightdock.plans.spec import OPTION_CHOICES, LoadOptions
 from freightdock.runtime import build_session
 from freightdock.schemas import STORED_TABLES
 from freightdock.sources.inbox import InboxReports, stream_inbox
-from freightdock.sources.reports import ReportFormat
+from freightdock.sources.reports import ReportError, ReportFormat
 from freightdock.sources.tables import read_mapping
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming.imports import start_imports
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.command(args) or 0
-    except (FileNotFoundError, MappingError) as error:
+    except (FileNotFoundError, MappingError, ReportError) as error:
         print(f"freightdock: {error}", file=sys.stderr)
         return BAD_INPUT
 
@@ -65,6 +67,9 @@ def _import(args: argparse.Namespace) -> int | None:
     )
     for step in run.written_results().orderBy("src_table", "step").collect():
         print(step.message)
+    for table in filter(run.warehouse.has, [REFUSED_FILES, *map(quarantine_table, KINDS)]):
+        if count := run.warehouse.read(table).filter(F.col("run_name") == run.name).count():
+            print(f"{count} set aside in {table}")
     return STEP_FAILED if any(result.error for result in run.results) else None
 
 
@@ -96,6 +101,13 @@ def _repair(args: argparse.Namespace) -> None:
     _deliver(REPAIRS[args.name](Warehouse(_session(args), args.tables)), args)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a table, and list the files that are no longer used."""
+    warehouse = Warehouse(_session(args), args.tables)
+    warehouse.compact(args.name)
+    print(*warehouse.unused_files(), sep="\n")
+
+
 def _export(args: argparse.Namespace) -> None:
     """Append a table's changes since the last export to a consumer's outbox."""
     spark = _session(args)
@@ -181,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_watch, files, tables, loading).add_argument("--interval", help='such as "5 minutes"')
     add(_check, files, output)
     add(_repair, tables, output).add_argument("name", choices=REPAIRS)
+    add(_compact, tables).add_argument("name")
     exporting = add(_export, tables)
     exporting.add_argument("name", choices=STORED_TABLES)
     exporting.add_argument("--outbox", required=True, help="the consumer's folder")

@@ -18,16 +18,12 @@ from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, staging_columns
 from freightdock.runtime import in_parallel
 from freightdock.sources.inbox import InboxReports
-from freightdock.sources.reports import RECORD, ReportFormat, Reports
+from freightdock.sources.reports import RECORD, ReportError, ReportFormat, Reports
 
 # A table cannot have more columns than this; so many header names mean a wrong format.
 MAX_COLUMNS = 1024
 
 
-class ReportError(ValueError):
-    """Report files do not fit into one table."""
-
-
 def staging_table(source: str) -> str:
     return f"staging_{percent_encode(source, safe='')}"
 

@@ -21,8 +21,8 @@ _SEGMENT = "_segment"
 # ``monotonically_increasing_id`` holds a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
-# A page is looked for in a few of this many equally full bands of the table.
-_BANDS = 1000
+# How far off the ranks of the sketch that locates a page may be, as a share of all rows.
+_RANK_ERROR = 1e-4
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -54,17 +54,15 @@ def page(
     if start < 0 or size < 0:
         raise ValueError("start and size of a page cannot be negative")
     led = rows.withColumn("_lead", F.coalesce(lead.cast("double"), F.lit(math.inf)))
-    shares = ", ".join(f"{step / _BANDS}D" for step in range(_BANDS + 1))
-    sketch = f"coalesce(percentile_approx(_lead, array({shares}), {10 * _BANDS}), array())"
-    total, cuts = led.selectExpr("count(*)", sketch).first()
-
-    lowest = (start * _BANDS) // max(total, 1) - 1
-    highest = ((start + size) * _BANDS) // max(total, 1) + 2
-    is_below = F.col("_lead") < cuts[lowest] if 0 < lowest < len(cuts) else F.lit(False)
-    is_above = F.col("_lead") > cuts[highest] if highest < len(cuts) else F.lit(False)
-    skipped = led.select(F.count_if(is_below)).scalar()
+    total = max(rows.count(), 1)
+    margin = 2 * _RANK_ERROR + 1 / total
+    edges = (start / total - margin, (start + size) / total + margin)
+    shares = [min(max(edge, 0.0), 1.0) for edge in edges]
+    lowest, highest = led.approxQuantile("_lead", shares, _RANK_ERROR) or (-math.inf, math.inf)
+    skipped = led.select(F.count_if(F.col("_lead") < lowest)).scalar()
+    band = led.filter(F.col("_lead").between(lowest, highest))
     return (
-        with_position(led.filter(~is_below & ~is_above), ["_lead", *ties], "position")
+        with_position(band, ["_lead", *ties], "position")
         .select((F.col("position") + skipped).alias("position"), *rows.columns)
         .filter(F.col("position").between(start, start + size - 1))
     )

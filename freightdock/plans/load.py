@@ -21,11 +21,7 @@ from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.runtime import in_parallel
 from freightdock.schemas import TABLES
-from freightdock.sources.warehouse import FILE_NAME, Warehouse
-
-# A table of up to this many files is simply joined and rewritten whole. In a larger one, each step
-# first finds the rows that the report concerns.
-SMALL_TABLE_FILES = 32
+from freightdock.sources.warehouse import Warehouse
 
 
 def quarantine_table(source: str) -> str:
@@ -77,7 +73,7 @@ class Load:
         self._steps = planned_steps(spec.kind)
         self._warehouse = run.warehouse
         self._staged_schema = staged.schema
-        self._stored_files = len(run.warehouse.files(spec.kind.table))
+        self._is_large = run.warehouse.is_large(spec.kind.table)
 
     def run_all(self) -> None:
         """Run every step. The update and the children need the new documents, not each other."""
@@ -104,24 +100,19 @@ class Load:
         if CHILD_STEP in self._steps:
             self.run.step(self._steps[CHILD_STEP], self._new_children)
 
-    @property
-    def _is_large(self) -> bool:
-        return self._stored_files > SMALL_TABLE_FILES
-
     def _new_documents(self) -> StepOutput:
         self._refuse_bad_cells(INSERT_STEP)
         target = self._warehouse.read(self._kind.table)
-        known = reported_rows(target, self.rows, self.spec.key) if self._is_large else target
+        known = self._reported(target) if self._is_large else target
         return StepOutput(steps.as_stored(steps.insert_new(self.rows, known, self.spec), target))
 
     def _updated_documents(self) -> StepOutput | None:
         if not self.spec.update_fields:
             return None
         self._refuse_bad_cells(UPDATE_STEP)
-        files = self._files_to_rewrite()
+        files = self._warehouse.files_to_rewrite(self._kind.table, self._reported)
         stored = self._warehouse.read(self._kind.table, files)
-        updated = steps.update_existing(self.rows, stored, self.spec)
-        return StepOutput(updated, replace=files is None, retire=files or ())
+        return StepOutput(steps.update_existing(self.rows, stored, self.spec), replaces=files)
 
     def _new_children(self) -> StepOutput | None:
         if not (self.spec.child_fields or self.spec.fee_fields):
@@ -130,19 +121,13 @@ class Load:
         parents, target = map(self._warehouse.read, self._kind.tables)
         known = target
         if self._is_large:
-            parents = reported_rows(parents, self.rows, self.spec.key)
+            parents = self._reported(parents)
             known = target.join(parents, parents.columns[0], "left_semi")
         insert = steps.insert_children if self.spec.child_fields else steps.insert_charges
         return StepOutput(steps.as_stored(insert(self.rows, parents, known, self.spec), target))
 
-    def _files_to_rewrite(self) -> list[str] | None:
-        """The files that hold reported documents, or ``None`` if all are to be rewritten."""
-        if not self._is_large:
-            return None
-        keys = self._warehouse.read(self._kind.table).select(FILE_NAME, *self.spec.key.columns)
-        touched = reported_rows(keys, self.rows, self.spec.key).select(keys.columns[0]).distinct()
-        names = [name for (name,) in touched.collect()]
-        return names if 2 * len(names) <= self._stored_files else None
+    def _reported(self, documents: DataFrame) -> DataFrame:
+        return reported_rows(documents, self.rows, self.spec.key)
 
     def _quarantined(self) -> DataFrame:
         return quarantined(offending_rows(self.rows, self._staged_schema), self.spec)

@@ -22,7 +22,7 @@ from freightdock.functions.messages import summary_text
 from freightdock.functions.text import quote
 from freightdock.plans.steps import CHANGED, ORIGIN
 from freightdock.schemas import TABLES
-from freightdock.sources.warehouse import Entry, Part, Warehouse
+from freightdock.sources.warehouse import WHOLE_TABLE, Entry, Part, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -39,11 +39,10 @@ class StepError(Exception):
 
 
 class StepOutput(NamedTuple):
-    """Rows that a step appends, or that replace its table or the files that it retires."""
+    """Rows that a step appends, or that take the place of files as in ``Warehouse.write``."""
 
     rows: DataFrame
-    replace: bool = False
-    retire: Sequence[str] = ()
+    replaces: Sequence[str] | None = ()
 
 
 @dataclass(frozen=True)
@@ -78,13 +77,11 @@ class Run:
 
     def replace(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table, once per run, and return the rows as written."""
-        return self._write_once(table, rows, replaces=True)
+        return self._write_once(table, rows, WHOLE_TABLE)
 
     def append(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
         """Append rows tagged with ``run_name``, once per run, and return them as written."""
-        return self._write_once(
-            table, lambda: rows().withColumn("run_name", F.lit(self.name)), replaces=False
-        )
+        return self._write_once(table, lambda: rows().withColumn("run_name", F.lit(self.name)), ())
 
     def step(self, planned: StepResult, work: Callable[[], StepOutput | None]) -> None:
         """Commit a step's output and result, all or nothing; ``None`` means nothing to write."""
@@ -145,10 +142,12 @@ class Run:
     def _label(self, task: str) -> str:
         return f"{self.name}: {task}"
 
-    def _write_once(self, table: str, rows: Callable[[], DataFrame], replaces: bool) -> DataFrame:
+    def _write_once(
+        self, table: str, rows: Callable[[], DataFrame], replaces: Sequence[str] | None
+    ) -> DataFrame:
         label = self._label(f"write {table}")
         entry = self.warehouse.entry(label) or self.warehouse.commit(
-            label, [self.warehouse.write(table, rows(), replace=replaces)]
+            label, [self.warehouse.write(table, rows(), replaces)]
         )
         return self.warehouse.read_part(entry.parts[0])
 
@@ -164,8 +163,7 @@ class Run:
         part = self.warehouse.write(
             planned.table_name,
             output.rows.observe(counts, touched.alias("row_count"), changed.alias("changed_rows")),
-            replace=output.replace,
-            retire=output.retire,
+            output.replaces,
         )
         return replace(planned, **counts.get), [part]
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial, reduce
 from urllib.parse import quote as percent_encode
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from freightdock.runtime import materialise, scratch_folder
 from freightdock.sources.filesystem import Folder
 from freightdock.sources.large_files import SplitReports
-from freightdock.sources.reports import ArchivedReports, ReportFormat, Reports
+from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat, Reports
 
 NUMBER_SEPARATOR = "__"
 
@@ -34,6 +34,7 @@ WHOLE_FILE_BYTES = 32 << 20
 
 _LEAST_BYTES_PER_TASK = 1 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_NUMBER = rf"(?<![^/])(-?[0-9]+){NUMBER_SEPARATOR}"
 _HIDDEN = re.compile(r"(\A|/)[._]|\._COPYING_\Z")
 
 
@@ -54,6 +55,7 @@ class InboxReports(Reports):
         self._whole_file_bytes = whole_file_bytes
         self._scan = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
         self._listing = _list_files(self.folder)
+        _check_numbers(self._listing)
 
     def files(self) -> DataFrame:
         """Every file whole, laid out like ``report_files``, for archiving or transcoding."""
@@ -92,7 +94,10 @@ class InboxReports(Reports):
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an inbox as they arrive, as a stream laid out like ``report_files``."""
+    """The files of an inbox as they arrive, as a stream laid out like ``report_files``.
+
+    Each file is read whole, and files of no bytes are not seen.
+    """
     inbox = _existing_inbox(spark, folder)
     scan = spark.readStream.load(inbox, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return _as_deliveries(scan, inbox)
@@ -163,6 +168,16 @@ def _list_files(inbox: str) -> dict[str, pyarrow.fs.FileInfo]:
     return {name: file for name, file in files.items() if not _HIDDEN.search(name)}
 
 
+def _check_numbers(paths: Iterable[str]) -> None:
+    """Two files of one source with the same number could not be told apart later."""
+    first_paths: dict[tuple[str, int], str] = {}
+    for path in paths:
+        if numbered := re.search(rf"{_NUMBER}[^/]*\Z", path):
+            first = first_paths.setdefault((path.split("/")[0], int(numbered[1])), path)
+            if first != path:
+                raise ReportError(f"{first} and {path} have the same number")
+
+
 def _as_deliveries(binary_files: DataFrame, inbox: str) -> DataFrame:
     files = binary_files.selectExpr(
         "_metadata.file_path AS uri", "modificationTime AS modified", "content AS file_bytes"
@@ -174,7 +189,7 @@ def _identify(files: DataFrame, inbox: str) -> DataFrame:
     """Add a file's id, source, name and time of receipt, from its ``uri`` and ``modified``."""
     depth = len([piece for piece in inbox.split("/") if piece])
     below = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{0,{depth}}}', '')"
-    numbered = rf"(?<![^/])(-?\d+){NUMBER_SEPARATOR}(?=[^/]*\z)"
+    numbered = rf"{_NUMBER}(?=[^/]*\z)"
     number = f"try_cast(regexp_extract(below, r'{numbered}') AS bigint)"
     by_time = "(unix_seconds(modified) << 31) + pmod(xxhash64(below), 1L << 31)"
     source = r"regexp_extract(below, r'\A([^/]*)/')"

@@ -32,6 +32,10 @@ CONTINUATION = "continuation"
 FOOTER = "footer"
 
 
+class ReportError(ValueError):
+    """A set of report files cannot be read as it is."""
+
+
 @dataclass(frozen=True)
 class ReportFormat:
     """How report files are written.

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -31,23 +31,26 @@ from freightdock.schemas import TABLES
 from freightdock.sources.filesystem import Folder
 from freightdock.sources.tables import table_path
 
-# The column of a table that has files which says in which of them a row lies.
-FILE_NAME = "_metadata.file_name"
+# In a table of up to this many files it does not pay to look for the rows that a change concerns.
+SMALL_TABLE_FILES = 32
+
+# Stands for all files of a table wherever the names of some are expected.
+WHOLE_TABLE = None
+
+_FILE_NAME = "_metadata.file_name"
 
 
 @dataclass(frozen=True)
 class Part:
     """Rows written for a table; ``path`` is relative to the warehouse folder.
 
-    They take the place of the whole table if the part ``replaces``, else of the files it
-    ``retires``, if any.
+    ``replaces`` names the files of the table whose place they take, or is ``WHOLE_TABLE``.
     """
 
     table: str
     path: str
     schema: str
-    replaces: bool
-    retires: Sequence[str]
+    replaces: Sequence[str] | None
 
     @property
     def columns(self) -> T.StructType:
@@ -121,7 +124,7 @@ class Warehouse:
         lookups = [partial(self.schema, table) for table in tables]
         return dict(zip(tables, in_parallel(self.spark, lookups)))
 
-    def read(self, table: str, only_files: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: str, files: Collection[str] | None = WHOLE_TABLE) -> DataFrame:
         """The table, or its files of the given names, as of now; later commits do not affect it.
 
         Spark applies conditions on file names to the listing, so other files are never opened.
@@ -131,7 +134,7 @@ class Warehouse:
         rows = self._scan(table)
         if retired := self._retired(table):
             rows = rows.filter(f"NOT {_is_in_files(retired)}")
-        return rows if only_files is None else rows.filter(_is_in_files(only_files))
+        return rows if files is WHOLE_TABLE else rows.filter(_is_in_files(files))
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one write, hidden columns included."""
@@ -144,6 +147,23 @@ class Warehouse:
         retired = self._retired(table)
         return [uri for uri in self._scan(table).inputFiles() if uri.split("/")[-1] not in retired]
 
+    def is_large(self, table: str) -> bool:
+        return len(self.files(table)) > SMALL_TABLE_FILES
+
+    def files_to_rewrite(
+        self, table: str, changing: Callable[[DataFrame], DataFrame]
+    ) -> list[str] | None:
+        """The names of the files that hold the rows which ``changing`` picks from the table.
+
+        It is ``WHOLE_TABLE`` if the table is small or most of its files are concerned.
+        """
+        count = len(self.files(table))
+        if count <= SMALL_TABLE_FILES:
+            return WHOLE_TABLE
+        located = self.read(table).selectExpr("*", f"{_FILE_NAME} AS _file")
+        names = [name for (name,) in changing(located).select("_file").distinct().collect()]
+        return names if 2 * len(names) <= count else WHOLE_TABLE
+
     def unused_files(self) -> list[str]:
         """Replaced and abandoned files, which a retention job may remove after a run has closed."""
         data = Folder(self.spark, f"{self.folder}/data")
@@ -152,17 +172,16 @@ class Warehouse:
         written = self.spark.read.load(data.uri, "binaryFile", recursiveFileLookup=True)
         return sorted(set(written.inputFiles()).difference(*map(self.files, data.names())))
 
-    def write(
-        self, table: str, rows: DataFrame, *, replace: bool = False, retire: Sequence[str] = ()
-    ) -> Part:
+    def write(self, table: str, rows: DataFrame, replaces: Sequence[str] | None = ()) -> Part:
         """Write rows for a table. Readers see nothing of them until the part is committed.
 
+        They are appended, unless ``replaces`` names files to give way to them, or ``WHOLE_TABLE``.
         Columns whose names start with ``_`` are hidden: they stay with the part and do not become
         columns of the table.
         """
         path = f"data/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{path}")
-        return Part(table, path, rows.schema.json(), replace, list(retire))
+        return Part(table, path, rows.schema.json(), replaces)
 
     def commit(self, label: str, parts: Iterable[Part] = (), **facts: Any) -> Entry:
         """Make written parts visible, all of them or none."""
@@ -183,24 +202,29 @@ class Warehouse:
     ) -> Entry:
         """Write several tables side by side and commit them together."""
         writes = [
-            partial(self.write, table, rows, replace=replaces)
-            for replaces, tables in ((True, replace), (False, append))
+            partial(self.write, table, rows, replaces)
+            for replaces, tables in ((WHOLE_TABLE, replace), ((), append))
             for table, rows in (tables or {}).items()
         ]
         return self.commit(label, in_parallel(self.spark, writes), **facts)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table whole, which merges the small files that many runs have appended."""
+        self.publish(f"compact {table}", replace={table: self.read(table)})
+
     def _parts(self, table: str) -> list[Part]:
         """The table's parts from its last replacement on."""
         parts = [part for entry in self.entries for part in entry.parts if part.table == table]
-        return parts[max((at for at, part in enumerate(parts) if part.replaces), default=0) :]
+        starts = (at for at, part in enumerate(parts) if part.replaces is WHOLE_TABLE)
+        return parts[max(starts, default=0) :]
 
     def _retired(self, table: str) -> set[str]:
-        return {name for part in self._parts(table) for name in part.retires}
+        return {name for part in self._parts(table) for name in part.replaces or ()}
 
     def _scan(self, table: str) -> DataFrame:
         parts = self._parts(table)
         paths = [f"{self.folder}/{part.path}" for part in parts]
-        if table in self._base and not any(part.replaces for part in parts):
+        if table in self._base and not any(part.replaces is WHOLE_TABLE for part in parts):
             paths.append(self._base[table])
         return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
@@ -210,4 +234,4 @@ class Warehouse:
 
 
 def _is_in_files(names: Collection[str]) -> str:
-    return f"{FILE_NAME} IN ({', '.join(map(sql_string, names))})" if names else "false"
+    return f"{_FILE_NAME} IN ({', '.join(map(sql_string, names))})" if names else "false"

@@ -34,7 +34,7 @@ def start_intake(
     report_format: ReportFormat = ReportFormat(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Judge files as they arrive: keep ``daily_intake`` and record each refused file once."""
+    """Check files as they arrive: keep ``daily_intake`` and record each refused file once."""
     day = ("intake_day", "src_table")
 
     def count_batch(batch: DataFrame, label: str) -> None:

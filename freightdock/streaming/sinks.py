@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightdock.runtime import materialise
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import WHOLE_TABLE, Warehouse
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -57,10 +57,18 @@ def keep_table_current(
         changed = materialise(rows)
         if warehouse.entry(label):
             return
+        files, current = WHOLE_TABLE, changed
         if warehouse.has(table):
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            stored = warehouse.read(table).alias("stored")
-            changed = stored.join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
-        warehouse.publish(label, replace={table: changed})
+            files = warehouse.files_to_rewrite(
+                table, lambda old: _match(old, changed, keys, "semi")
+            )
+            current = _match(warehouse.read(table, files), changed, keys, "anti").union(changed)
+        warehouse.commit(label, [warehouse.write(table, current, files)])
 
     return start_stream(totals, warehouse, table, upsert, interval)
+
+
+def _match(stored: DataFrame, changed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+    return stored.alias("stored").join(changed.alias("changed"), same_key, how)

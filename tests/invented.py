@@ -6,6 +6,7 @@ import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,7 +44,13 @@ _BAD_CELLS = [
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    """The rows of a table, as copies that the caller may change."""
+    return [dict(row) for row in _rows_in(f"{data_dir}/{table}.parquet")]
+
+
+@cache
+def _rows_in(path: str) -> list[dict]:
+    return pq.read_table(path).to_pylist()
 
 
 def as_arrow(table: str, rows: Sequence[dict]) -> pa.Table:

@@ -37,6 +37,7 @@ def test_import_then_watch_then_read_and_export(spark, run, tmp_path, capsys):
 
     deliver(tmp_path, "2__tuesday.txt", "7\t2.9.2024\tОплачена", "9\t2.9.2024\tОткрыта")
     assert run("watch {files} {tables} --source card") == 0
+    assert run("compact charge_cards {tables}") == 0
     assert run("table charge_cards {tables} --out {here}/copy") == 0
     cards = spark.read.parquet(f"{tmp_path}/copy")
     assert tuples_of(cards, "doc_num", "doc_state") == [(7, "Оплачена"), (9, "Открыта")]
@@ -48,7 +49,8 @@ def test_a_failed_step_and_a_refused_file_are_reported(run, tmp_path, capsys):
     deliver(tmp_path, "bad date.txt", "7\t31.9.2024\tОткрыта")
     deliver(tmp_path, "ragged.txt", "7\t1.9.2024\tОткрыта\t")
     assert run("import {files} {tables} --on-error fail") == STEP_FAILED
-    assert "bad cells in Дата" in capsys.readouterr().out
+    summary = capsys.readouterr().out
+    assert "bad cells in Дата" in summary and "1 set aside in refused_files" in summary
     assert run("check {files}") == 0
     assert "ragged.txt" in capsys.readouterr().out
 

@@ -7,7 +7,7 @@ import pytest
 from freightdock.plans import steps
 from freightdock.plans.documents import REQUEST, STATEMENT, WAYBILL
 from freightdock.plans.imports import import_reports
-from freightdock.plans.load import SMALL_TABLE_FILES, load_staged
+from freightdock.plans.load import load_staged
 from freightdock.plans.mapping import MappingError, Rule, RuleBook, read_rules
 from freightdock.plans.presets import staged_waybill_spec
 from freightdock.plans.refill import refill_column
@@ -15,7 +15,7 @@ from freightdock.plans.run import Run
 from freightdock.plans.spec import BATCH_BY_BATCH, LoadOptions, LoadSpec
 from freightdock.sources.reports import ArchivedReports
 from freightdock.sources.tables import read_table
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import SMALL_TABLE_FILES, Warehouse
 from tests.by_hand.loader import Loader, grouped
 from tests.compare import assert_same_rows, tuples_of
 from tests.invented import NOON, frame, read_rows, report_file, write_tables

@@ -7,13 +7,13 @@ import pytest
 
 from freightdock.intake.archive import transcode
 from freightdock.intake.headers import read_headers
-from freightdock.intake.staging import ReportError, read_report, stage
+from freightdock.intake.staging import read_report, stage
 from freightdock.intake.verdicts import REFUSED_FILES, file_verdicts
 from freightdock.plans.mapping import Rule, RuleBook, read_rules
 from freightdock.plans.run import Run
 from freightdock.runtime import sql_settings
 from freightdock.sources.inbox import InboxReports, restore_inbox
-from freightdock.sources.reports import ArchivedReports, ReportFormat
+from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from tests.by_hand.files import column_names, read_files
@@ -122,6 +122,14 @@ def test_unnumbered_files_are_ordered_by_time_and_hidden_ones_ignored(spark, tmp
     ]
 
 
+def test_a_number_used_twice_by_one_source_is_an_error(spark):
+    files = [delivery(7, "card", b"a"), delivery(7, "request", b"a")]
+    InboxReports(spark, restore_inbox(frame(spark, "report_files", *files)))
+    files.append(delivery(7, "card", b"a", "again.txt"))
+    with pytest.raises(ReportError, match="same number"):
+        InboxReports(spark, restore_inbox(frame(spark, "report_files", *files)))
+
+
 def test_a_report_can_be_read_without_a_mapping(spark, tmp_path):
     path = tmp_path / "report.txt"
     path.write_bytes("№\t\t№\r\n1\tx\r\nИтого\t\t9\r\n".encode("cp1251"))

@@ -81,6 +81,20 @@ def test_states_survive_a_replayed_batch_and_late_old_versions(spark, messy_dir,
     assert_same_rows(warehouse.reopen().read(monitors.WAYBILL_STATES), expected)
 
 
+def test_a_batch_rewrites_only_the_files_of_its_keys(spark, messy_dir, feed, monkeypatch):
+    monkeypatch.setattr("freightdock.sources.warehouse.SMALL_TABLE_FILES", 2)
+    warehouse, log = Warehouse.trial(spark, messy_dir), read_table(spark, messy_dir, "change_log")
+    last = log.filter("changed_at IS NULL").orderBy(log.columns).limit(1)
+    feed(monitors.start_change_counts, warehouse, "change_log", log.subtract(last))
+    files_before = set(warehouse.reopen().files(monitors.CHANGE_COUNTS))
+    feed(monitors.start_change_counts, warehouse, "change_log", last)
+
+    warehouse = warehouse.reopen()
+    assert len(files_before - set(warehouse.files(monitors.CHANGE_COUNTS))) <= 1 < len(files_before)
+    _, expected = run_sql(sql_definitions()["stream_change_counts"], messy_dir)
+    assert_same_rows(warehouse.read(monitors.CHANGE_COUNTS), expected)
+
+
 def test_a_change_that_arrives_again_after_a_restart_counts_once(spark, messy_dir):
     log = read_table(spark, messy_dir, "change_log")
     arrivals = [log.filter("change_version > 8"), log]
