@@ -33,7 +33,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         .withColumn(_SEGMENT, F.spark_partition_id())
         .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
     )
-    sizes = dict(indexed.groupBy(_SEGMENT).count().collect())
+    sizes = dict(_unless_one_segment(indexed).groupBy(_SEGMENT).count().collect())
     earlier_sizes = (sizes.get(segment, 0) for segment in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier_sizes, initial=0))
     start = F.expr(f"array({starts})[{_SEGMENT}]")
@@ -105,7 +105,8 @@ def along_groups(
         added[f"max_{name}_before"] = F.greatest(inside, f"_max_{name}")
 
     # Only the first and the last group of a segment can cross a border: two rows per segment.
-    borders = F.broadcast(_across_borders(segmented, keys, order, previous, following, max_before))
+    crossing = _unless_one_segment(segmented)
+    borders = F.broadcast(_across_borders(crossing, keys, order, previous, following, max_before))
     return segmented.join(borders, [_SEGMENT, *keys], "left").select(
         *rows.columns, *(value.alias(name) for name, value in added.items())
     )
@@ -141,5 +142,10 @@ def _across_borders(
     ).filter("_group_size > _rows")
 
 
+def _unless_one_segment(segmented: DataFrame) -> DataFrame:
+    """No rows if there is no border at all, so that Catalyst drops the work about borders."""
+    return segmented if segmented.rdd.getNumPartitions() > 1 else segmented.limit(0)
+
+
 def _earlier(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
