@@ -12,6 +12,7 @@ things go through ``pyarrow.fs``.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial, reduce
@@ -33,6 +34,7 @@ NUMBER_SEPARATOR = "__"
 WHOLE_FILE_BYTES = 32 << 20
 
 _LEAST_BYTES_PER_TASK = 1 << 20
+_MOST_BYTES_PER_TASK = 128 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER = rf"(?<![^/])(-?[0-9]+){NUMBER_SEPARATOR}"
 _HIDDEN = re.compile(r"(\A|/)[._]|\._COPYING_\Z")
@@ -59,7 +61,7 @@ class InboxReports(Reports):
 
     def files(self) -> DataFrame:
         """Every file whole, laid out like ``report_files``, for archiving or transcoding."""
-        return self._whole_files(self._scan)
+        return self._whole_files(sys.maxsize)
 
     def header_lines(self) -> DataFrame:
         return reduce(DataFrame.union, (share.header_lines() for share in self._by_size))
@@ -69,28 +71,24 @@ class InboxReports(Reports):
 
     @cached_property
     def _by_size(self) -> list[Reports]:
-        if all(file.size <= self._whole_file_bytes for file in self._listing.values()):
-            return [ArchivedReports(self.files(), self.format)]
-        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
-        text = self.spark.read.text(
-            self.folder, lineSep=self.format.line_end, recursiveFileLookup=True
-        )
-        return [
-            ArchivedReports(self._whole_files(self._scan.filter(~is_large)), self.format),
-            SplitReports(text.filter(is_large), self.format, partial(_identify, inbox=self.folder)),
-        ]
-
-    def _whole_files(self, scan: DataFrame) -> DataFrame:
-        files = _as_deliveries(scan, self.folder)
+        limit = self._whole_file_bytes
+        small = ArchivedReports(self._whole_files(limit), self.format)
+        if all(file.size <= limit for file in self._listing.values()):
+            return [small]
+        reader = self.spark.read.options(lineSep=self.format.line_end, recursiveFileLookup=True)
+        large = reader.text(self.folder).filter(f"_metadata.file_size > {limit}")
+        return [small, SplitReports(large, self.format, partial(_identify, inbox=self.folder))]
+
+    def _whole_files(self, largest: int) -> DataFrame:
+        size = sum(file.size for file in self._listing.values() if file.size <= largest)
+        files = _as_deliveries(self._scan.filter(f"_metadata.file_size <= {largest}"), self.folder)
         if empty := {name: file for name, file in self._listing.items() if file.size == 0}:
             uris = [f"{self.folder}/{percent_encode(name)}" for name in empty]
             times = pa.array([file.mtime for file in empty.values()], pa.timestamp("us", "UTC"))
             listed = self.spark.createDataFrame(pa.table({"uri": uris, "modified": times}))
             listed = _identify(listed, self.folder).withColumn("file_bytes", F.lit(b""))
             files = files.union(listed.select(files.columns))
-        # Spark plans a task for every few dozen files, however small they are.
-        size = sum(file.size for file in self._listing.values())
-        return files.coalesce(1 + size // _LEAST_BYTES_PER_TASK)
+        return _in_even_tasks(files, size)
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +176,18 @@ def _check_numbers(paths: Iterable[str]) -> None:
                 raise ReportError(f"{first} and {path} have the same number")
 
 
+def _in_even_tasks(files: DataFrame, size: int) -> DataFrame:
+    """Spark plans a task per few dozen files, however small, and gives the first the largest.
+
+    So tiny tasks are merged, and an inbox that is one wave of work for the cores is dealt out
+    evenly among them. A large one has enough tasks to even itself out and is not shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if 2 * _LEAST_BYTES_PER_TASK < size / cores < _MOST_BYTES_PER_TASK:
+        return files.repartition(cores, "file_id")
+    return files.coalesce(1 + size // _LEAST_BYTES_PER_TASK)
+
+
 def _as_deliveries(binary_files: DataFrame, inbox: str) -> DataFrame:
     files = binary_files.selectExpr(
         "_metadata.file_path AS uri", "modificationTime AS modified", "content AS file_bytes"

@@ -11,6 +11,9 @@ from freightdock.functions.text import UTF8_MARK
 from freightdock.runtime import materialise
 from freightdock.sources.reports import FILE_COLUMNS, ReportFormat, Reports
 
+# The summary of the splits is broadcast up to this size; beyond it, the lines are shuffled to it.
+BROADCAST_BYTES = 256 << 20
+
 
 class SplitReports(Reports):
     """Reports from a text ``scan`` whose line separator is the format's line end.
@@ -39,14 +42,19 @@ class SplitReports(Reports):
             )
         )
         self._splits = materialise(identify(self._describe_splits()))
+        row_bytes = "200 + 2 * octet_length(concat_ws('', uri, header_line))"
+        self._summary_bytes = self._splits.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
     def header_lines(self) -> DataFrame:
         return self._splits.filter("split_start = 0").select(*FILE_COLUMNS, "header_line")
 
     def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
+        splits = self._with_per_file(self._splits, per_file)
+        if self._summary_bytes <= BROADCAST_BYTES:
+            splits = F.broadcast(splits)
         placed = (
             self._pieces.select("uri", "split_start", "row_no", "content")
-            .join(self._with_per_file(self._splits, per_file), ["uri", "split_start"])
+            .join(splits, ["uri", "split_start"])
             .selectExpr("*", "int(lines_before + row_no - first_row_no + 1) AS line_no")
         )
         is_line = "NOT (line_no <=> unterminated_line_no AND line = '')"

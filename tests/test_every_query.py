@@ -1,5 +1,8 @@
 """What holds for all named queries."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from freightdock.catalog import named_queries
@@ -29,3 +32,8 @@ def test_query_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, empty
     plan = capsys.readouterr().out
     assert not [node for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython") if node in plan]
     assert len(result.collect()) == ROWS_WITHOUT_TRAFFIC.get(name, 0)
+
+
+def test_the_guide_describes_exactly_the_named_queries():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(named_queries())
