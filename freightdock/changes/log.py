@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.messages import INSERT, UPDATE, summary_text
-from freightdock.operators.versions import latest_version
+from freightdock.operators.skew import join_few
+from freightdock.operators.versions import max_version
 
 # Log rows that are equal in these columns are copies of one change.
 CHANGE_KEY = ("change_version", "table_name", "row_id")
@@ -21,7 +22,8 @@ def concat_changes(*logs: DataFrame) -> DataFrame:
 
 def last_changes(log: DataFrame) -> DataFrame:
     """The rows that the most recent write to each table touched."""
-    latest = latest_version(log, ["table_name"], ["change_version"])
+    versions = max_version(log, ["table_name"], ["change_version"])
+    latest = join_few(log, versions, versions.columns, "left_semi")
     return latest.select("table_name", "row_id", "operation", "change_version", "run_id").distinct()
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from freightdock.intake.verdicts import REFUSED_FILES, refused_files
 from freightdock.maintenance import repairs
 from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
-from freightdock.plans.load import quarantine_table
+from freightdock.plans.load import load_staged, quarantine_table, spec_for
 from freightdock.plans.mapping import MappingError, RuleBook, header_aliases
-from freightdock.plans.spec import OPTION_CHOICES, LoadOptions
+from freightdock.plans.run import Run
+from freightdock.plans.spec import ALL_LINES, BATCH_BY_BATCH, OPTION_CHOICES, LoadOptions
 from freightdock.runtime import build_session
 from freightdock.schemas import STORED_TABLES
+from freightdock.sources.database import Database
 from freightdock.sources.inbox import InboxReports, stream_inbox
 from freightdock.sources.reports import ReportError, ReportFormat
 from freightdock.sources.tables import read_mapping
@@ -65,12 +69,18 @@ def _import(args: argparse.Namespace) -> int | None:
         file_by_file=args.file_by_file,
         run_name=args.run_name,
     )
-    for step in run.written_results().orderBy("src_table", "step").collect():
-        print(step.message)
-    for table in filter(run.warehouse.has, [REFUSED_FILES, *map(quarantine_table, KINDS)]):
-        if count := run.warehouse.read(table).filter(F.col("run_name") == run.name).count():
-            print(f"{count} set aside in {table}")
-    return STEP_FAILED if any(result.error for result in run.results) else None
+    return _summarise(run)
+
+
+def _load(args: argparse.Namespace) -> int | None:
+    """Load rows that are already staged as text into the stored tables."""
+    spark = _session(args)
+    warehouse = Warehouse(spark, args.tables)
+    rules = RuleBook.from_table(read_mapping(spark, args.mapping)).of(args.rules_of or args.source)
+    order = BATCH_BY_BATCH if args.batch_by_batch else ALL_LINES
+    spec = spec_for(warehouse, KINDS[args.source], rules, order, _load_options(args))
+    run = Run(warehouse, args.run_name)
+    return _summarise(load_staged(run, spark.read.parquet(args.staged), spec))
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -121,6 +131,13 @@ def _table(args: argparse.Namespace) -> None:
     _deliver(Warehouse(_session(args), args.tables).read(args.name), args)
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Drop and recreate the database table of the same name from a warehouse table."""
+    rows = Warehouse(_session(args), args.tables).read(args.name)
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    Database(args.jdbc_url, options, args.text_type).replace(rows, args.name)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     _deliver(named_queries()[args.name](_session(args), args.data), args)
@@ -146,6 +163,15 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(**choices, ignore_case=args.ignore_case, day_first=not args.month_first)
 
 
+def _summarise(run: Run) -> int | None:
+    for step in run.written_results().orderBy("src_table", "step").collect():
+        print(step.message)
+    for table in filter(run.warehouse.has, [REFUSED_FILES, *map(quarantine_table, KINDS)]):
+        if count := run.warehouse.read(table).filter(F.col("run_name") == run.name).count():
+            print(f"{count} set aside in {table}")
+    return STEP_FAILED if any(result.error for result in run.results) else None
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)
@@ -154,9 +180,14 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files = argparse.ArgumentParser(add_help=False)
+    mapping = argparse.ArgumentParser(add_help=False)
+    mapping.add_argument("--mapping", required=True, help="mapping rules, as Parquet or .csv")
+
+    resuming = argparse.ArgumentParser(add_help=False)
+    resuming.add_argument("--run-name", help="give it again to resume a stopped run")
+
+    files = argparse.ArgumentParser(add_help=False, parents=[mapping])
     files.add_argument("--inbox", required=True, help="folder with one subfolder per source")
-    files.add_argument("--mapping", required=True, help="mapping rules, as Parquet or .csv")
     files.add_argument("--source", choices=KINDS, help="take only this source's files")
     files.add_argument("--separator", default=ReportFormat.separator)
     files.add_argument("--encoding", default=ReportFormat.encoding)
@@ -187,9 +218,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    importing = add(_import, files, tables, loading)
+    importing = add(_import, files, tables, loading, resuming)
     importing.add_argument("--file-by-file", action="store_true", help="each file is a report")
-    importing.add_argument("--run-name", help="give it again to resume a stopped run")
+    staged = add(_load, mapping, tables, loading, resuming)
+    staged.add_argument("--staged", required=True, help="Parquet table of text cells with line_id")
+    staged.add_argument("--source", required=True, choices=KINDS)
+    staged.add_argument("--rules-of", help="the rules' src_table, if it is not the source")
+    staged.add_argument("--batch-by-batch", action="store_true", help="each batch_id is a report")
     add(_watch, files, tables, loading).add_argument("--interval", help='such as "5 minutes"')
     add(_check, files, output)
     add(_repair, tables, output).add_argument("name", choices=REPAIRS)
@@ -201,6 +236,11 @@ def _parser() -> argparse.ArgumentParser:
         "--since", type=datetime.fromisoformat, help="start at this time instead"
     )
     add(_table, tables, output).add_argument("name")
+    publishing = add(_publish, tables)
+    publishing.add_argument("name")
+    publishing.add_argument("--jdbc-url", required=True)
+    publishing.add_argument("--jdbc-options", type=Path, help="JSON file with user, password, ...")
+    publishing.add_argument("--text-type", default=Database.text_type)
     querying = add(_query, output)
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("--data", required=True, help="folder of <table>.parquet")

@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UTF8_MARK = b"\xef\xbb\xbf"
-
-# With these settings ``decode`` takes every Java charset and reads undecodable bytes as U+FFFD.
-# They need to hold only while the DataFrame that uses ``decode_text`` is being defined.
-LENIENT_DECODING = {
-    "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.legacy.codingErrorAction": "true",
-}
-
 
 def quote(name: str) -> str:
     """Quote a column name; report headers hold dots, spaces, brackets and semicolons."""
@@ -25,15 +16,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def decode_text(content: Column, encoding: str, is_utf8: Column) -> Column:
-    """Decode bytes as UTF-8 where ``is_utf8`` holds and as ``encoding`` elsewhere.
-
-    Select it under ``LENIENT_DECODING``.
-    """
-    utf8 = F.make_valid_utf8(content.cast("string"))
-    return F.when(is_utf8, utf8).otherwise(F.decode(content, encoding))
-
-
 def tidy(text: Column) -> Column:
     """Drop surrounding spaces and shrink runs of spaces to one; null if nothing is left."""
     return F.nullif(F.regexp_replace(F.trim(text), " {2,}", " "), F.lit(""))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.functions.text import LENIENT_DECODING, decode_text
 from freightdock.functions.time import seconds_between
 from freightdock.operators.ordering import along_groups
 from freightdock.operators.skew import skew_join
-from freightdock.runtime import materialise, sql_settings
+from freightdock.runtime import materialise
+from freightdock.sources.encoding import with_content, with_decoded
 from freightdock.sources.inbox import write_inbox
-from freightdock.sources.reports import ReportFormat, with_content
+from freightdock.sources.reports import ReportFormat
 
 
 def redelivered_files(files: DataFrame) -> DataFrame:
@@ -46,9 +46,7 @@ def transcode(files: DataFrame, folder: str, encoding: str = ReportFormat.encodi
     Returns one row per copy: the ``encoding`` it was read in, its length in characters and in
     bytes, and its SHA-256.
     """
-    with sql_settings(files.sparkSession, LENIENT_DECODING):
-        text = decode_text(F.col("content"), encoding, F.col("is_utf8"))
-        decoded = with_content(files).withColumn("text", text)
+    decoded = with_decoded(with_content(files), "text", F.col("content"), encoding)
     copy = F.col("text").cast("binary")
     facts = {
         "encoding": F.when(F.col("is_utf8"), "utf-8").otherwise(encoding),

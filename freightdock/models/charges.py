@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightdock.operators.charges import CHARGE_TYPE
 from freightdock.operators.ordering import with_position
-from freightdock.operators.skew import skew_join
+from freightdock.operators.skew import join_few, skew_join
 from freightdock.runtime import materialise
 
 # A station's or payer's effect is pulled toward none as if it had this many more usual charges.
@@ -42,9 +42,10 @@ def unusual_charges(statements: DataFrame, charges: DataFrame, min_score: float
         f"coalesce(string({CHARGE_TYPE}), 'none') AS type",
         "if(abs(amount) < double('inf'), ln(abs(amount)), NULL) AS level",
     )
+    rows = materialise(rows)
     medians = rows.groupBy("type").agg(F.percentile_approx("level", 0.5).alias("usual"))
-    rows = materialise(skew_join(rows, medians, ["type"], "inner"))
-    rows = materialise(_adjust_for(_adjust_for(rows, "station"), "payer_code"))
+    rows = join_few(rows, medians, ["type"], "inner")
+    rows = _adjust_for(_adjust_for(rows, "station"), "payer_code")
 
     deviation = F.percentile_approx(F.abs(F.col("level") - F.col("usual")), 0.5)
     own_variance = F.count("level") * (_SIGMAS_PER_MEDIAN_DEVIATION * deviation) ** 2
@@ -60,7 +61,7 @@ def unusual_charges(statements: DataFrame, charges: DataFrame, min_score: float
         .when(is_far & (F.exp(distance) > SLIP_FACTOR), "misplaced_comma")
         .when(is_far & (F.col("level") > F.col("usual")), "overbilled")
     )
-    found = skew_join(rows, spreads, ["type"], "inner").select(
+    found = join_few(rows, spreads, ["type"], "inner").select(
         *("charge_id", "statement_id", "doc_num", CHARGE_TYPE, "station", "payer_code", "amount"),
         F.exp("usual").alias("usual_amount"),
         F.greatest(distance / F.col("spread"), F.lit(float(min_score))).alias("score"),
@@ -77,5 +78,5 @@ def _adjust_for(rows: DataFrame, party: str) -> DataFrame:
     pull = F.expr(f"least(greatest(level - usual, -{LARGEST_PULL}D), {LARGEST_PULL}D)")
     effect = F.sum(pull) / (F.count("*") + PRIOR_CHARGES)
     effects = rows.filter("level IS NOT NULL").groupBy(party).agg(effect.alias("effect"))
-    adjusted = skew_join(rows, effects, [party], "left")
+    adjusted = join_few(rows, effects, [party], "left")
     return adjusted.withColumn("usual", F.col("usual") + F.zeroifnull("effect")).drop("effect")

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.operators.skew import skew_join
+from freightdock.operators.skew import join_few
 from freightdock.runtime import materialise
 
 # A slight ridge keeps the fit solvable when features are constant or collinear.
@@ -38,7 +38,7 @@ class AdditiveModel:
         """Add the prediction, kept within the labels seen. An unseen category has no effect."""
         raw = self.linear + F.zeroifnull("_effect")
         bounded = F.least(F.greatest(raw, F.lit(self.lowest)), F.lit(self.highest))
-        with_effects = skew_join(rows, self.effects, [self.category], "left")
+        with_effects = join_few(rows, self.effects, [self.category], "left")
         return with_effects.withColumn(name, bounded).drop("_effect")
 
 

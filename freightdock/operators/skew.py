@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows that ``join_few`` fetches in order to broadcast them.
+FEW_ROWS = 10_000
+
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
 _MIN_SALTS = 64
@@ -60,3 +63,17 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str)
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn(_KEY_HASH, key_hash), other.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def join_few(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join with an aggregate that is expected, but not known, to have few rows.
+
+    Spark estimates an aggregate by its input, and would shuffle all of ``rows`` before it learns
+    better. So ``totals`` is computed now and broadcast; if it has more than ``FEW_ROWS`` rows, the
+    join is a ``skew_join`` instead.
+    """
+    fetched = totals.limit(FEW_ROWS + 1).toArrow()
+    if fetched.num_rows > FEW_ROWS:
+        return skew_join(rows, totals, keys, how)
+    few = rows.sparkSession.createDataFrame(fetched, totals.schema)
+    return rows.join(F.broadcast(few), list(keys), how)

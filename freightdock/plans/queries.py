@@ -94,9 +94,7 @@ def load_staged_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
     wagon_log = skew_join(wagons, waybills, ["waybill_id"], "inner").withColumns(
         {"table_name": F.lit("wagons"), "operation": F.lit(INSERT)}
     )
-    waybill_log = waybills.filter("operation IS NOT NULL").withColumn(
-        "table_name", F.lit("waybills")
-    )
+    waybill_log = waybills.dropna(subset="operation").withColumn("table_name", F.lit("waybills"))
     return waybill_log.unionByName(wagon_log, allowMissingColumns=True).select(
         "table_name", "operation", "old_id", "doc_num", "dep_station", "wagon_num"
     )

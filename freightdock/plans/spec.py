@@ -208,8 +208,9 @@ class LoadSpec:
         return replace(self, parent_fields=tuple(fields))
 
     def check_columns(self, staged_columns: Sequence[str]) -> None:
-        """Raise unless the staged rows have every field that the mapping names."""
-        if missing := [name for name in self.required_columns if name not in staged_columns]:
+        """Raise unless the staged rows have their order columns and every mapped field."""
+        required = [*self.order.origin, *self.required_columns]
+        if missing := [name for name in required if name not in staged_columns]:
             raise MappingError(f"the staged {self.kind.source} rows lack: {', '.join(missing)}")
 
 

@@ -31,7 +31,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_checkpoint_lock = threading.Lock()
 
 
 def build_session(
@@ -50,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    with _settings_lock:
+    with _checkpoint_lock:
         named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
         if named and not in_use.startswith(f"{Folder(spark, named).uri}/"):
             context.setCheckpointDir(named)
@@ -87,15 +87,14 @@ def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> l
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block only."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

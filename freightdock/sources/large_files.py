@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightdock.functions.text import UTF8_MARK
 from freightdock.runtime import materialise
+from freightdock.sources.encoding import UTF8_MARK
 from freightdock.sources.reports import FILE_COLUMNS, ReportFormat, Reports
 
 # The summary of the splits is broadcast up to this size; beyond it, the lines are shuffled to it.

@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
-from freightdock.functions.text import LENIENT_DECODING, UTF8_MARK, decode_text
-from freightdock.runtime import sql_settings
 from freightdock.schemas import TEXT_LENGTH
+from freightdock.sources.encoding import with_content, with_decoded
 
 FILE_COLUMNS = ("file_id", "src_table", "file_name", "received_at", "byte_count")
 
@@ -86,9 +85,8 @@ class ReportFormat:
     def with_text(self, rows: DataFrame, name: str, content: Column) -> DataFrame:
         """Add ``content``, decoded as ``is_utf8`` says, without line breaks that end no line."""
         stray_break = "\n" if self.line_end == "\r" else "\r"
-        with sql_settings(rows.sparkSession, LENIENT_DECODING):
-            text = decode_text(content, self.encoding, F.col("is_utf8"))
-            return rows.withColumn(name, F.replace(text, F.lit(stray_break)))
+        decoded = with_decoded(rows, name, content, self.encoding)
+        return decoded.withColumn(name, F.replace(name, F.lit(stray_break)))
 
 
 class Reports(ABC):
@@ -195,15 +193,3 @@ class _SomeSources(Reports):
 
     def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
         return self._reports.numbered_lines(per_file).filter(self._is_wanted)
-
-
-def with_content(files: DataFrame) -> DataFrame:
-    """Add ``byte_count``, ``is_utf8`` and ``content``, the file's bytes after any UTF-8 mark."""
-    raw = "coalesce(file_bytes, X'')"
-    is_utf8 = f"substring({raw}, 1, {len(UTF8_MARK)}) = X'{UTF8_MARK.hex()}'"
-    return files.selectExpr(
-        "*",
-        f"bigint(length({raw})) AS byte_count",
-        f"{is_utf8} AS is_utf8",
-        f"if({is_utf8}, substring({raw}, {len(UTF8_MARK) + 1}), {raw}) AS content",
-    )

@@ -6,6 +6,8 @@ state therefore grows with the number of keys; on a cluster, use the RocksDB sta
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,6 @@ def start_intake(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Check files as they arrive: keep ``daily_intake`` and record each refused file once."""
-    day = ("intake_day", "src_table")
 
     def count_batch(batch: DataFrame, label: str) -> None:
         if warehouse.entry(label):
@@ -51,12 +52,10 @@ def start_intake(
             F.when(accepted, F.col("record_count")).otherwise(0).alias("record_count"),
             "byte_count",
         )
-        if warehouse.has(DAILY_INTAKE):
-            figures = warehouse.read(DAILY_INTAKE).unionByName(figures)
-        sums = (F.sum(name).alias(name) for name in figures.columns if name not in day)
+        sums = dict.fromkeys(figures.columns[2:], F.sum)
         warehouse.publish(
             label,
-            replace={DAILY_INTAKE: figures.groupBy(*day).agg(*sums)},
+            replace={DAILY_INTAKE: _merged(warehouse, DAILY_INTAKE, figures, sums)},
             append={REFUSED_FILES: verdicts.filter(~accepted).withColumn("run_name", F.lit(label))},
         )
 
@@ -77,18 +76,44 @@ def start_waybill_states(
         .agg(newest.alias("newest"), F.count("*").alias("row_count"))
         .select(*spec.key.columns, "newest.*", "row_count")
     )
-    return keep_table_current(states, spec.key.columns, warehouse, WAYBILL_STATES, interval)
+    return keep_table_current(states, list(spec.key.columns), warehouse, WAYBILL_STATES, interval)
 
 
 def start_change_counts(
     log: DataFrame, warehouse: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``change_counts``: distinct changes per hour, table and operation."""
-    keys = ("hour_start", "table_name", "operation")
-    counts = (
-        log.dropDuplicates(list(CHANGE_KEY))
-        .withColumn("hour_start", hour_start("changed_at"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("change_count"), F.max("change_version").alias("last_version"))
+    """Keep ``change_counts``: distinct changes per hour, table and operation.
+
+    ``dropDuplicates`` would send all copies of a change to one task, whereas an aggregate merges
+    them before the shuffle. A change is new if all its copies so far came in the same batch.
+    """
+    hour = ("hour_start", "table_name", "operation")
+    changes = (
+        log.withColumns({"hour_start": hour_start("changed_at"), "batch": F.current_timestamp()})
+        .groupBy(*CHANGE_KEY, "hour_start", "operation")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
     )
-    return keep_table_current(counts, keys, warehouse, CHANGE_COUNTS, interval)
+
+    def count_batch(batch: DataFrame, label: str) -> None:
+        # Even a replayed batch has to be computed, since that is what advances Spark's state.
+        counts = materialise(
+            batch.filter("is_new")
+            .groupBy(*hour)
+            .agg(F.count("*").alias("change_count"), F.max("change_version").alias("last_version"))
+        )
+        if not warehouse.entry(label):
+            merge = {"change_count": F.sum, "last_version": F.max}
+            totals = _merged(warehouse, CHANGE_COUNTS, counts, merge)
+            warehouse.publish(label, replace={CHANGE_COUNTS: totals})
+
+    return start_stream(changes, warehouse, CHANGE_COUNTS, count_batch, interval)
+
+
+def _merged(
+    warehouse: Warehouse, table: str, figures: DataFrame, merge: Mapping[str, Callable]
+) -> DataFrame:
+    """A table of running totals with a batch's figures merged in; other columns are its key."""
+    if warehouse.has(table):
+        figures = warehouse.read(table).unionByName(figures)
+    keys = [name for name in figures.columns if name not in merge]
+    return figures.groupBy(*keys).agg(*(total(name).alias(name) for name, total in merge.items()))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightdock.runtime import materialise
@@ -45,12 +44,12 @@ def start_stream(
 
 def keep_table_current(
     totals: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     warehouse: Warehouse,
     table: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table: each batch replaces the rows of its keys."""
+    """Mirror a streaming aggregate in a table: a batch replaces the rows of its non-null keys."""
 
     def upsert(rows: DataFrame, label: str) -> None:
         # Even a replayed batch has to be computed, since that is what advances Spark's state.
@@ -59,16 +58,8 @@ def keep_table_current(
             return
         files, current = WHOLE_TABLE, changed
         if warehouse.has(table):
-            files = warehouse.files_to_rewrite(
-                table, lambda old: _match(old, changed, keys, "semi")
-            )
-            current = _match(warehouse.read(table, files), changed, keys, "anti").union(changed)
+            files = warehouse.files_to_rewrite(table, lambda old: old.join(changed, keys, "semi"))
+            current = warehouse.read(table, files).join(changed, keys, "anti").unionByName(changed)
         warehouse.commit(label, [warehouse.write(table, current, files)])
 
     return start_stream(totals, warehouse, table, upsert, interval)
-
-
-def _match(stored: DataFrame, changed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null is a key like any other."""
-    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-    return stored.alias("stored").join(changed.alias("changed"), same_key, how)

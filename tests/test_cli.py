@@ -45,6 +45,20 @@ def test_import_then_watch_then_read_and_export(spark, run, tmp_path, capsys):
     assert "2 rows exported" in capsys.readouterr().out
 
 
+def test_staged_rows_are_loaded_and_published_to_a_database(spark, run, tmp_path):
+    lines = [(1, 2, "7", "1.9.2024", "Открыта"), (2, 1, "7", "2.9.2024", "Оплачена")]
+    staged = spark.createDataFrame(lines, ["line_id", "batch_id", "Номер", "Дата", "Состояние"])
+    staged.write.parquet(f"{tmp_path}/staged")
+    load = "load --staged {here}/staged --source card --mapping {here}/mapping.csv {tables}"
+    assert run(f"{load} --batch-by-batch") == 0
+
+    database = Database.in_process()
+    target = f"--jdbc-url {database.url} --text-type {database.text_type}"
+    assert run("publish charge_cards {tables} " + target) == 0
+    cards = database.read(spark, "charge_cards")
+    assert tuples_of(cards, "doc_num", "doc_state") == [(7, "Открыта")]
+
+
 def test_a_failed_step_and_a_refused_file_are_reported(run, tmp_path, capsys):
     deliver(tmp_path, "bad date.txt", "7\t31.9.2024\tОткрыта")
     deliver(tmp_path, "ragged.txt", "7\t1.9.2024\tОткрыта\t")

@@ -10,7 +10,7 @@ from freightdock.operators.components import connected_components
 from freightdock.operators.ids import assign_ids
 from freightdock.operators.matching import append_rows, new_rows, with_children
 from freightdock.operators.ordering import along_groups, page, with_position
-from freightdock.operators.skew import greatest_per, skew_join, with_group_totals
+from freightdock.operators.skew import greatest_per, join_few, skew_join, with_group_totals
 from freightdock.operators.versions import latest_version
 from freightdock.runtime import sql_settings
 from tests.by_hand.groups import least_connected
@@ -78,6 +78,16 @@ def test_adaptive_execution_splits_the_hot_key(skewed, join, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("few_rows, broadcast", [(301, True), (300, False)])
+def test_totals_are_broadcast_only_while_few(skewed, monkeypatch, capsys, few_rows, broadcast):
+    monkeypatch.setattr("freightdock.operators.skew.FEW_ROWS", few_rows)
+    totals = skewed.groupBy("key").count()
+    joined = join_few(skewed, totals, ["key"], "left")
+    assert tuples_of(joined) == tuples_of(skewed.join(totals, "key"))
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_along_groups_equals_an_ordered_window(skewed):
     ordered = Window.partitionBy("key").orderBy("ballast")
     expected = skewed.select(

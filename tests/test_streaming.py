@@ -13,7 +13,7 @@ from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming import monitors
 from freightdock.streaming.imports import start_imports
-from freightdock.streaming.replay import arrivals_in_any_order, arrivals_in_order, replay
+from freightdock.streaming.replay import arrivals_in_any_order, arrivals_in_order
 from tests.by_hand import files, loads
 from tests.compare import assert_same_rows, run_sql, tuples_of
 
@@ -83,21 +83,27 @@ def test_states_survive_a_replayed_batch_and_late_old_versions(spark, messy_dir,
 
 def test_a_batch_rewrites_only_the_files_of_its_keys(spark, messy_dir, feed, monkeypatch):
     monkeypatch.setattr("freightdock.sources.warehouse.SMALL_TABLE_FILES", 2)
-    warehouse, log = Warehouse.trial(spark, messy_dir), read_table(spark, messy_dir, "change_log")
-    last = log.filter("changed_at IS NULL").orderBy(log.columns).limit(1)
-    feed(monitors.start_change_counts, warehouse, "change_log", log.subtract(last))
-    files_before = set(warehouse.reopen().files(monitors.CHANGE_COUNTS))
-    feed(monitors.start_change_counts, warehouse, "change_log", last)
+    warehouse, table = Warehouse.trial(spark, messy_dir), monitors.WAYBILL_STATES
+    staged = read_table(spark, messy_dir, "staged_waybills")
+    one_number = staged.filter("doc_num = 'Э7'")
+    feed(monitors.start_waybill_states, warehouse, "staged_waybills", staged.subtract(one_number))
+    files_before = set(warehouse.reopen().files(table))
+    feed(monitors.start_waybill_states, warehouse, "staged_waybills", one_number)
 
     warehouse = warehouse.reopen()
-    assert len(files_before - set(warehouse.files(monitors.CHANGE_COUNTS))) <= 1 < len(files_before)
-    _, expected = run_sql(sql_definitions()["stream_change_counts"], messy_dir)
-    assert_same_rows(warehouse.read(monitors.CHANGE_COUNTS), expected)
+    assert 0 < len(files_before - set(warehouse.files(table))) <= 2 < len(files_before)
+    _, expected = run_sql(sql_definitions()["stream_waybill_states"], messy_dir)
+    assert_same_rows(warehouse.read(table), expected)
 
 
-def test_a_change_that_arrives_again_after_a_restart_counts_once(spark, messy_dir):
-    log = read_table(spark, messy_dir, "change_log")
-    arrivals = [log.filter("change_version > 8"), log]
-    warehouse = replay(arrivals, Warehouse.trial(spark, messy_dir), monitors.start_change_counts)
+@pytest.mark.parametrize("stop", ["stop_before", "stop_after"])
+def test_a_change_that_arrives_again_after_a_crash_counts_once(
+    spark, messy_dir, feed, request, stop
+):
+    warehouse, log = Warehouse.trial(spark, messy_dir), read_table(spark, messy_dir, "change_log")
+    with request.getfixturevalue(stop)("batch 0"), pytest.raises(StreamingQueryException):
+        feed(monitors.start_change_counts, warehouse, "change_log", log.filter("row_id > 20"))
+    feed(monitors.start_change_counts, warehouse, "change_log", log)
+    warehouse = warehouse.reopen()
     _, expected = run_sql(sql_definitions()["stream_change_counts"], messy_dir)
     assert_same_rows(warehouse.read(monitors.CHANGE_COUNTS), expected)
