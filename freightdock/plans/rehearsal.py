@@ -27,55 +27,55 @@ def rehearse_strict_load(
     All reports are tried in one pass. Stored repeats of a key enter as a count, so no staged row
     is ever paired with them.
     """
-    report, key, child_key = spec.order.report, spec.key, spec.reported_child_key
-    used = fields_used(spec)
-    bad_columns = [f"bad_column_{step}" for step in used]
-    versioned = unique([report, *key.names, *version_scope(spec), *version_columns(spec)])
+    report, child_key, used = spec.order.report, spec.reported_child_key, fields_used(spec)
+    first_bad = {f"bad_column_{step}": _first_bad(fields) for step, fields in used.items()}
+    versioned = unique([report, *spec.key.names, *version_scope(spec), *version_columns(spec)])
     mapped = apply_mapping(staged, spec.fields, [report], spec.options.day_first)
-    rows = materialise(
-        child_key.attach(key.attach(mapped)).select(
-            *versioned,
-            *child_key.names,
-            *(_first_bad(fields).alias(name) for name, fields in zip(bad_columns, used.values())),
+    keyed = child_key.attach(spec.key.attach(mapped)).withColumns(first_bad)
+    rows = materialise(keyed.select(*versioned, *child_key.names, *first_bad))
+
+    counts = _counts_per_document(rows, parents, children, spec)
+    reports = (
+        counts.unionByName(rows.select(report, *first_bad), allowMissingColumns=True)
+        .groupBy(report)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != report),
+            *(F.min(name).alias(name) for name in first_bad),
         )
     )
+    return _one_row_per_step(reports, report, used)
 
+
+def _counts_per_document(
+    rows: DataFrame, parents: DataFrame, children: DataFrame, spec: LoadSpec
+) -> DataFrame:
+    """Per report and key, the documents and children that the steps would write if none failed."""
+    report, key, child_key = spec.order.report, spec.key, spec.reported_child_key
     keyed_parents = key.attach(parents).select(parents.columns[0], *key.names)
     copies = keyed_parents.groupBy(*key.names).agg(F.count("*").alias("copies"))
     holders = _count_holders(keyed_parents, children, spec)
 
-    keyed = rows.filter(key.is_full())
-    offered = keep_latest(keyed, spec, rows).select(report, *key.names, *child_key.names).distinct()
-    offered = skew_join(offered, holders, [*key.names, *child_key.names], "left").select(
-        report, *key.names, "holders", child_key.is_full().alias("is_child")
-    )
+    child = [*key.names, *child_key.names]
+    mentioned = rows.filter(key.is_full())
+    offered = keep_latest(mentioned, spec, rows).select(report, *child).distinct()
+    offered = skew_join(offered, holders, child, "left").withColumn("is_child", child_key.is_full())
     documents = (
-        keyed.select(report, *key.names)
-        .unionByName(offered, allowMissingColumns=True)
+        offered.unionByName(mentioned.select(report, *key.names), allowMissingColumns=True)
         .groupBy(report, *key.names)
         .agg(
-            (F.count("is_child") > 0).alias("is_latest"),
+            (F.count("is_child") > 0).alias("is_offered"),
             F.count_if("is_child").alias("children"),
             F.sum("holders").alias("held"),
         )
     )
-    is_new = "(copies IS NULL AND is_latest)"
-    counts = skew_join(documents, copies, key.names, "left").selectExpr(
+    is_new = "(copies IS NULL AND is_offered)"
+    return skew_join(documents, copies, key.names, "left").selectExpr(
         report,
         f"bigint({is_new}) AS new_documents",
         f"if({is_new}, children, 0) AS children_of_new",
         "copies AS stored_documents",
         "copies * children - coalesce(held, 0) AS children_of_stored",
     )
-    reports = (
-        counts.unionByName(rows.select(report, *bad_columns), allowMissingColumns=True)
-        .groupBy(report)
-        .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]),
-            *(F.min(name).alias(name) for name in bad_columns),
-        )
-    )
-    return _one_row_per_step(reports, report, used)
 
 
 def _first_bad(fields: Sequence[Field]) -> Column:

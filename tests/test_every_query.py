@@ -37,3 +37,17 @@ def test_query_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, empty
 def test_the_guide_describes_exactly_the_named_queries():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(named_queries())
+
+
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("latest_waybill_rows", "line_id doc_num dep_station issued_at wagon_num"),
+        ("approx_transit_quantiles", "dest_station accepted_at arrived_at"),
+        ("waybill_total_check", "waybill_id wagon_count weight_kg wagon_id wagon_num load_kg"),
+    ],
+)
+def test_a_query_scans_only_the_columns_that_it_needs(spark, sample_dir, capsys, name, columns):
+    named_queries()[name](spark, sample_dir).explain("formatted")
+    scanned = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+):", ",".join(scanned))) == set(columns.split())

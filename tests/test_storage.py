@@ -1,11 +1,14 @@
 from datetime import datetime
+from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from freightdock.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder
 from freightdock.schemas import TABLES
 from freightdock.sources.database import Database, split_by_width
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import SMALL_TABLE_FILES, Warehouse
 from tests.compare import tuples_of
 from tests.invented import frame
 
@@ -14,6 +17,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "test")
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_parallel_tasks_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -35,6 +45,19 @@ def test_a_warehouse_starts_from_the_tables_in_its_folder(spark, tmp_path):
         warehouse.read("no_such_table")
 
 
+def test_a_write_can_take_the_place_of_single_files_of_any_name(spark, tmp_path):
+    count = SMALL_TABLE_FILES + 1
+    (tmp_path / "numbers.parquet").mkdir()
+    for number in range(count):
+        pq.write_table(pa.table({"id": [number]}), tmp_path / f"numbers.parquet/it's {number}%")
+    warehouse = Warehouse(spark, tmp_path)
+    files = warehouse.files_to_rewrite("numbers", lambda rows: rows.filter("id = 0"))
+    changed = warehouse.read("numbers", files).selectExpr(f"id + {count} AS id")
+    warehouse.commit("change", [warehouse.write("numbers", changed, files)])
+    assert tuples_of(warehouse.reopen().read("numbers")) == [(n + 1,) for n in range(count)]
+    assert len(warehouse.files("numbers")) == count
+
+
 def test_tables_of_a_failed_commit_are_never_read(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.publish("first", replace={"numbers": spark.range(1)})
