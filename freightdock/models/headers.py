@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freightdock.functions.literals import constant
 from freightdock.intake.headers import cells_under, unmapped_names
 from freightdock.intake.verdicts import MISSING_FIELDS, absent_fields, refused_files
-from freightdock.operators.skew import greatest_per, skew_join
+from freightdock.operators.skew import greatest_per, join_few
 from freightdock.plans.mapping import RuleBook
 from freightdock.runtime import materialise
 from freightdock.sources.reports import RECORD, Reports
@@ -90,7 +90,7 @@ def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
         .agg(F.sum("cells").alias("cells"))
     )
     sizes = traits.groupBy(*column).agg(F.sum("cells").alias("size"))
-    shares = skew_join(traits, sizes, column, "inner")
+    shares = join_few(traits, sizes, column, "inner")
     shared = ["src_table", "trait"]
     known = shares.filter("is_known").selectExpr(*shared, "header_name src_field", "cells / size p")
     unknown = shares.filter("NOT is_known").selectExpr(*shared, "header_name", "cells / size q")
