@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from freightdock.catalog import named_queries
 from freightdock.runtime import CHECKPOINT_SETTING, build_session
 from freightdock.sources.warehouse import Warehouse
 from tests import invented
@@ -58,6 +60,33 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark: SparkSession, request: pytest.FixtureRequest):
+    """Gives a named query's result on a data folder.
+
+    On tables this small one query leaves most cores idle. So the first request for a folder runs
+    the queries of all selected tests on it side by side, and a failure waits for its own test.
+    """
+    queries = named_queries()
+    wanted = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "result_of" in item.fixturenames
+    )
+
+    def run(name: str, folder: str) -> DataFrame:
+        result = queries[name](spark, folder)
+        result.collect()
+        return result
+
+    @cache
+    def run_all(folder: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, folder) for name in wanted}
+
+    return lambda name, folder: run_all(folder)[name].result()
+
+
 @contextmanager
 def _stopping(label_end: str, *, committed: bool):
     commit = Warehouse.commit

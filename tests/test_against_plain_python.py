@@ -28,8 +28,8 @@ SHOWS_NEW_IDS = {
 }
 
 
-def assert_as_by_hand(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), list(EXPECTED[name](data_dir))
+def assert_as_by_hand(result, data_dir, name):
+    expected = list(EXPECTED[name](data_dir))
     if table := SHOWS_NEW_IDS.get(name):
         row_id = STORED_TABLES[table][0].name
         highest = max((row[row_id] for row in read_rows(data_dir, table)), default=0)
@@ -42,8 +42,8 @@ def assert_as_by_hand(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_plain_python(spark, data_dir, name):
-    assert assert_as_by_hand(spark, data_dir, name)
+def test_query_matches_plain_python(result_of, data_dir, name):
+    assert assert_as_by_hand(result_of(name, data_dir), data_dir, name)
 
 
 def test_strict_load_results(spark, data_dir):

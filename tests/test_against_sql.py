@@ -2,16 +2,16 @@
 
 import pytest
 
-from freightdock.catalog import named_queries, sql_definitions
+from freightdock.catalog import sql_definitions
 from tests.compare import assert_same_rows, run_sql
 
 DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(result_of, data_dir, name):
     columns, expected = run_sql(DEFINITIONS[name], data_dir)
-    result = named_queries()[name](spark, data_dir)
+    result = result_of(name, data_dir)
     assert expected
     assert result.columns == columns
     assert_same_rows(result, expected)

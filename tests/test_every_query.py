@@ -26,8 +26,10 @@ def empty_dir(sample_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_query_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, empty_dir, name, capsys):
-    result = named_queries()[name](spark, empty_dir)
+def test_query_runs_on_empty_tables_without_cross_joins_or_row_udfs(
+    result_of, empty_dir, name, capsys
+):
+    result = result_of(name, empty_dir)
     result.explain()
     plan = capsys.readouterr().out
     assert not [node for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython") if node in plan]
