@@ -25,6 +25,7 @@ MAX_COLUMNS = 1024
 
 
 def staging_table(source: str) -> str:
+    """The warehouse table that holds a source's records as text."""
     return f"staging_{percent_encode(source, safe='')}"
 
 

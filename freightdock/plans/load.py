@@ -25,6 +25,7 @@ from freightdock.sources.warehouse import Warehouse
 
 
 def quarantine_table(source: str) -> str:
+    """The warehouse table that holds a source's rows with problems."""
     return f"quarantine_{source}"
 
 

@@ -20,6 +20,7 @@ _VERSION_ROLES = {"doc_num": GROUPS_VERSIONS, "issued_at": IS_VERSION}
 def staged_waybill_spec(
     order: RowOrder = ALL_LINES, options: LoadOptions = LoadOptions()
 ) -> LoadSpec:
+    """Loads ``staged_waybills``: keyed by number and station, versioned by time of issue."""
     targets = {cell: ("waybills", cell) for cell in WAYBILL_CELLS}
     targets |= {cell: ("wagons", cell) for cell in WAGON_CELLS}
     return _spec(WAYBILL, targets, order, options)

@@ -49,6 +49,7 @@ def convert(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
 
 
 def sound_rows(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
+    """The converted rows that may be loaded."""
     return convert(staged, spec, *keep).filter("is_sound")
 
 

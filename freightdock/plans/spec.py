@@ -215,6 +215,7 @@ class LoadSpec:
 
 
 def unique(names: Sequence[str]) -> list[str]:
+    """The names in their order, without repeats."""
     return list(dict.fromkeys(names))
 
 

@@ -15,6 +15,7 @@ _SMALLEST_SCAN_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies; it may be one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -49,4 +50,5 @@ def read_mapping(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """``read_table`` for several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]

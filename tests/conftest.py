@@ -14,12 +14,14 @@ from freightdock.runtime import CHECKPOINT_SETTING, build_session
 from freightdock.sources.warehouse import Warehouse
 from tests import invented
 
+# The tests plan much and compute little, so the JVM's optimising compiler only costs.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
+    database_log = f'-Dderby.stream.error.file="{folder / "derby.log"}"'
     session = build_session(
         "local[*]",
         {
@@ -29,8 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with summer time exposes any arithmetic that depends on the zone.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.driver.memory": "4g",
-            # The tests plan much and compute little, so the JVM's optimising compiler only costs.
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": f"{QUICK_START} {database_log}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -4,7 +4,9 @@ import pytest
 
 from freightdock.cli import BAD_INPUT, STEP_FAILED, main
 from freightdock.sources.database import Database
+from freightdock.sources.warehouse import Warehouse
 from tests.compare import tuples_of
+from tests.invented import write_tables
 
 MAPPING = """\
 rule_id,src_table,src_field,dst_table,dst_field,parent_table,is_key,is_update,version_role,\
@@ -25,10 +27,10 @@ def run(spark, tmp_path):
     return lambda command: main(command.format(here=tmp_path, **paths).split())
 
 
-def deliver(tmp_path, name, *records):
+def deliver(tmp_path, name, *records, header="Номер\tДата\tСостояние"):
     path = tmp_path / "inbox" / "card" / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("\r\n".join(["Номер\tДата\tСостояние", *records]).encode("cp1251"))
+    path.write_bytes("\r\n".join([header, *records]).encode("cp1251"))
 
 
 def test_import_then_watch_then_read_and_export(spark, run, tmp_path, capsys):
@@ -70,6 +72,21 @@ def test_a_failed_step_and_a_refused_file_are_reported(run, tmp_path, capsys):
     assert "ragged.txt" in capsys.readouterr().out
 
 
+def test_aliases_let_in_a_file_with_a_renamed_header(spark, run, tmp_path, capsys):
+    deliver(tmp_path, "renamed.txt", "7\t1.9.2024\tОткрыта", header="№\tДата\tСостояние")
+    columns = ["src_table", "header_name", "src_field"]
+    spark.createDataFrame([("card", "№", "Номер")], columns).write.parquet(f"{tmp_path}/aliases")
+    assert run("import {files} {tables} --aliases {here}/aliases") == 0
+    assert "Добавлено 1 записей в таблицу charge_cards." in capsys.readouterr().out
+
+
+def test_a_repair_works_on_tables_that_already_lie_in_the_folder(spark, run, tmp_path):
+    charges = [dict(charge_id=n, statement_id=1, charge_type_id=1, amount=5.0) for n in (1, 2)]
+    folder = write_tables(tmp_path / "tables", statement_charges=charges)
+    assert run("repair compact-charges {tables}") == 0
+    assert tuples_of(Warehouse(spark, folder).read("statement_charges")) == [(1, 1, 1, 5.0)]
+
+
 def test_a_missing_inbox_is_an_error_before_any_write(run, tmp_path):
     assert run("import {files} {tables}") == BAD_INPUT
     assert not (tmp_path / "tables").exists()

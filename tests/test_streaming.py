@@ -9,6 +9,7 @@ from freightdock.catalog import sql_definitions
 from freightdock.intake.verdicts import REFUSED_FILES
 from freightdock.plans.mapping import read_rules
 from freightdock.schemas import TABLES
+from freightdock.sources.inbox import stream_inbox, write_inbox
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming import monitors
@@ -16,6 +17,7 @@ from freightdock.streaming.imports import start_imports
 from freightdock.streaming.replay import arrivals_in_any_order, arrivals_in_order
 from tests.by_hand import files, loads
 from tests.compare import assert_same_rows, run_sql, tuples_of
+from tests.invented import delivery, frame
 
 
 @pytest.fixture
@@ -107,3 +109,18 @@ def test_a_change_that_arrives_again_after_a_crash_counts_once(
     warehouse = warehouse.reopen()
     _, expected = run_sql(sql_definitions()["stream_change_counts"], messy_dir)
     assert_same_rows(warehouse.read(monitors.CHANGE_COUNTS), expected)
+
+
+def test_a_stream_with_an_interval_keeps_taking_files_from_an_inbox(spark, messy_dir, tmp_path):
+    warehouse, rules = Warehouse.trial(spark, messy_dir), read_rules(spark, messy_dir)
+    inbox = stream_inbox(spark, tmp_path)
+    query = monitors.start_intake(inbox, warehouse, rules, interval="1 second")
+    try:
+        for number in (1, 2):
+            write_inbox(frame(spark, "report_files", delivery(number, "card", b"x")), tmp_path)
+            # The first wait may end on a trigger that listed the inbox before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert warehouse.read(REFUSED_FILES).count() == number
+    finally:
+        query.stop()
