@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.operators.skew import skew_join
-from freightdock.runtime import materialise
+from freightdock.runtime import materialise, ship_library
 
 # A task collapses at most about this many links at a time, which bounds its memory.
 LINKS_PER_COLLAPSE = 2_000_000
@@ -50,6 +50,20 @@ def connected_components(
         links = _small_star(_large_star(links))
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join components inside one task: link the positions ``left`` to those in ``right``.
+
+    ``root`` holds for each position the least one of its component, and so does the result.
+    """
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
@@ -78,30 +92,23 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _collapse_within_tasks(links: DataFrame, links_per_collapse: int) -> DataFrame:
     """Replace the links that a task holds by stars that connect the same nodes."""
 
-    # Nested functions travel with the task, so executors need not have this package installed.
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([batch[side].to_numpy() for side in (0, 1) for batch in batches])
-        nodes, indexes = np.unique(ends, return_inverse=True)
-        left, right = np.split(indexes, 2)
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        leaves = nodes[root] != nodes
-        return pa.record_batch({"node": nodes[leaves], "root": nodes[root[leaves]]})
-
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
             if size >= links_per_collapse:
-                yield stars(held)
+                yield _stars(held)
                 held, size = [], 0
         if held:
-            yield stars(held)
+            yield _stars(held)
 
+    ship_library(links.sparkSession)
     return links.mapInArrow(collapse, "node bigint, root bigint")
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = np.concatenate([batch[side].to_numpy() for side in (0, 1) for batch in batches])
+    nodes, indexes = np.unique(ends, return_inverse=True)
+    roots = nodes[unite(np.arange(len(nodes)), *np.split(indexes, 2))]
+    return pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +35,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _checkpoint_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def build_session(
@@ -72,6 +77,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's code to the executors once, so that they need not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping_lock:
+        # A library that is not a folder was itself submitted as an archive.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(str(file.relative_to(package.parent)), file.read_bytes())
+        folder, name = Folder(spark, scratch_folder(spark, "code")), "freightdock-code.zip"
+        folder.write_note(name, buffer.getvalue())
+        context.addPyFile(f"{folder.uri}/{name}")
+        _shipped_to.add(context.applicationId)
+
+
 def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -41,13 +41,13 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all, and never replaces another."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
         target = self._new_path(self._path, name)
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
