@@ -74,8 +74,8 @@ class MainTextModel:
             weight, texts = lru_cache(maxsize=1024)(self.weight), []
             for html in htmls:
                 tokens = tokens_of(html.as_py())
-                region = best_region(weight(each.zone, each.kind) * _size(each) for each in tokens)
-                chosen = {token.block for token in tokens[region] if token.words}
+                scores = (weight(token.zones[0], token.kind) * _size(token) for token in tokens)
+                chosen = {token.block for token in tokens[best_region(scores)] if token.words}
                 texts.append(_joined(token for token in tokens if token.block in chosen))
             return pa.array(texts, pa.string())
 
@@ -95,7 +95,7 @@ def fit_main_text(labelled: DataFrame) -> MainTextModel:
             for html, text in zip(batch["html"], batch["text"]):
                 for token, is_within in _labelled_tokens(tokens_of(html.as_py()), text.as_py()):
                     # Pages that declare their content also teach how to read those that do not.
-                    for zone in {token.zone, markup.UNDECLARED}:
+                    for zone in token.zones:
                         seen[zone, _general(token.kind)] += _size(token)
                         within[zone, _general(token.kind)] += _size(token) * is_within
         rows = [(*feature, within[feature], seen[feature]) for feature in seen]
@@ -117,7 +117,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
     def declared_texts(htmls: pa.Array) -> pa.Array:
         texts = (
-            _joined(token for token in tokens_of(html.as_py()) if token.zone == markup.DECLARED)
+            _joined(token for token in tokens_of(html.as_py()) if markup.DECLARED in token.zones)
             for html in htmls
         )
         return pa.array([text or None for text in texts], pa.string())
@@ -147,6 +147,8 @@ def _prior(zone: str, kind: str) -> float:
         return _PRIORS[kind] / 50
     if zone == markup.DECLARED and kind not in ("a", markup.LINK_WORDS):
         return 0.99
+    if zone == markup.FRAMED and kind == markup.FURNITURE:
+        return 0.95
     return _PRIORS[kind]
 
 

@@ -13,8 +13,9 @@ from typing import NamedTuple
 # frame is a tag of an element that holds the page's headline and most of its words.
 WORDS, LINK_WORDS, FURNITURE, FRAME = "#words", "#link", "#furniture", "#frame"
 
-# Where a token lies: in or outside the content that the page declares, or on a page without any.
-DECLARED, OUTSIDE, UNDECLARED = "declared", "outside", "undeclared"
+# Zones say where a token lies: in or outside the content that its page declares, failing that in
+# or beside the page's innermost frame, and failing that just anywhere.
+DECLARED, OUTSIDE, FRAMED, BESIDE, ANYWHERE = "declared", "outside", "framed", "beside", "anywhere"
 
 # HTML elements by their part in a page.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption summary".split())
@@ -56,9 +57,12 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Token(NamedTuple):
-    """A tag, or a run of ``words`` words. Tokens of one paragraph have the same ``block``."""
+    """A tag, or a run of ``words`` words. Tokens of one paragraph have the same ``block``.
 
-    zone: str
+    ``zones`` are all that apply to the token, the most telling first.
+    """
+
+    zones: tuple[str, ...]
     kind: str
     block: int
     words: int = 0
@@ -77,33 +81,36 @@ class _Element:
     in_link: bool = False
     in_furniture: bool = False
     in_content: bool = False
+    is_frame: bool = False
+    framed: bool = False
     declared: bool = False
 
 
 def tokens_of(html: str) -> list[Token]:
     """The tokens of a page in order. Scripts, styles and markup comments give none."""
     elements, events = _parse(html)
-    page = elements[0]
     _mark_furniture(elements)
-    has_zones = _mark_declared(elements)
+    has_frame, has_content = _mark_frames(elements), _mark_declared(elements)
     tokens, block = [], 0
     for element, text in events:
         place = element if text is not None else element.parent
         if place.in_furniture:
             continue
-        zone = UNDECLARED if not has_zones else DECLARED if place.declared else OUTSIDE
+        zones = (ANYWHERE,)
+        if has_frame:
+            zones = (FRAMED if place.framed else BESIDE, *zones)
+        if has_content:
+            zones = (DECLARED if place.declared else OUTSIDE, *zones)
         if text is not None:
             kind = LINK_WORDS if element.in_link else WORDS
-            tokens.append(Token(zone, kind, block, len(text.split()), text))
+            tokens.append(Token(zones, kind, block, len(text.split()), text))
             continue
         block += element.name in _BLOCKS
         if element.in_furniture:
             kind = FURNITURE
-        elif element.name in CONTAINERS | {"td"} and _is_most_of(element, page):
-            kind = FRAME if element.has_headline == page.has_headline else element.name
         else:
-            kind = element.name
-        tokens.append(Token(zone, kind, block, text=" " if kind == "br" else ""))
+            kind = FRAME if element.is_frame else element.name
+        tokens.append(Token(zones, kind, block, text=" " if kind == "br" else ""))
     return tokens
 
 
@@ -195,6 +202,19 @@ def _mark_furniture(elements: list[_Element]) -> None:
     _add_up(elements, own_words)
 
 
+def _mark_frames(elements: list[_Element]) -> bool:
+    """Mark the frames and what lies in the innermost one, if that is less than the whole page."""
+    page, last = elements[0], None
+    for element in elements[1:]:
+        may_frame = element.name in CONTAINERS or element.name == "td"
+        if may_frame and not element.in_furniture and _is_most_of(element, page):
+            element.is_frame = element.has_headline == page.has_headline
+            last = element if element.is_frame else last
+    for element in elements[1:]:
+        element.framed = element is last or element.parent.framed
+    return last is not None and last.name not in ("html", "body")
+
+
 def _mark_declared(elements: list[_Element]) -> bool:
     """Mark the content that the page declares, if there is any that is more than a teaser.
 
