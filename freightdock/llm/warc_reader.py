@@ -148,18 +148,21 @@ class _Split:
             return self._inflate(offset, None)
         head = _HEAD.match(self.data, offset - self.start, offset - self.start + MAX_HEAD_BYTES)
         size = _record_size(head)
-        return offset + size if size and offset + size <= self.size else None
+        if size is None or offset + size > self.size:
+            return None
+        end = offset + size
+        return end if self._read(end - len(_BLANK_LINE), end) == _BLANK_LINE else None
 
-    def record(self, offset: int) -> tuple[int, str, bytes] | None:
-        """The successor, head and payload of the record at ``offset``, if it is whole."""
+    def record(self, offset: int) -> tuple[int, str | None, bytes]:
+        """The successor, head and payload of the record at ``offset``; no head if it is damaged."""
         parts: list[bytes] = []
         successor = self._inflate(offset, parts) if self.gzipped else self.successor(offset)
         if successor is None:
-            return None
+            return self.size, None, b""
         record = b"".join(parts) if self.gzipped else self._read(offset, successor)
         head = _HEAD.match(record)
-        if _record_size(head) != len(record) or not record.endswith(_BLANK_LINE):
-            return None
+        if _record_size(head) != len(record):
+            return successor, None, b""
         block = record[head.end() : -len(_BLANK_LINE)]
         _, http_end, body = block.partition(_BLANK_LINE)
         payload = body if http_end and _HOLDS_HTTP.search(head[0]) else block
@@ -225,10 +228,9 @@ def _records(batches: Batches, split_bytes: int, fail: bool) -> Batches:
     for split in _splits(batches, split_bytes):
         offset, rows, held = split.start, [], 0
         while offset < split.end:
-            record = split.record(offset)
-            if record is None and fail:
+            successor, head, payload = split.record(offset)
+            if head is None and fail:
                 raise ValueError(f"{split.name} has no whole WARC record at offset {offset}")
-            successor, head, payload = record or (split.end, None, b"")
             rows.append((split.name, offset, head, payload))
             offset, held = successor, held + len(payload)
             if held >= PORTION_BYTES or offset >= split.end:
