@@ -72,7 +72,7 @@ def fit_toxicity(
     max_features: int = 2048,
     counterfactual_weight: float = 1.0,
     identity_terms: IdentityTerms = IDENTITY_TERMS,
-    ridge: float = 25.0,
+    ridge: float = 1.0,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic``).
 
@@ -92,7 +92,7 @@ def fit_toxicity(
     design = map_batches(examples, partial(_design, names=names), schema).toArrow()
     penalty = counterfactual_weight * _swap_moments(examples, names, identity_terms)
     # Features with little evidence are held back, or they would learn wrong labels by heart.
-    penalty += np.diag(ridge / strengths**4 / design.num_rows)
+    penalty += np.diag(ridge / strengths**2 / design.num_rows)
     weights, bias = _minimise(design.sort_by("doc_id"), penalty)
     return ToxicityModel(names.filter(weights > 0), weights[weights > 0], bias)
 
