@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def unusual_charges(statements: DataFrame, charges: DataFrame, min_score: float
     The usual amount is the type's median, times a factor for the station and one for the payer.
     Medians and capped pulls keep the mistakes from moving the yardstick they are measured with.
     ``score`` is the distance from the usual amount in standard deviations of the type's log
-    amounts, and at least ``min_score`` for every negative amount. ``finding`` is ``not_a_number``,
-    ``negative``, ``misplaced_comma`` or ``overbilled``.
+    amounts: at least ``min_score`` for a negative amount, and infinite for one that is not finite.
+    ``finding`` is ``not_a_number``, ``negative``, ``misplaced_comma`` or ``overbilled``.
     """
     owners = statements.select("statement_id", "doc_num", "station", "payer_code")
     rows = skew_join(charges.filter("amount != 0"), owners, ["statement_id"], "left").selectExpr(
@@ -61,10 +63,11 @@ def unusual_charges(statements: DataFrame, charges: DataFrame, min_score: float
         .when(is_far & (F.exp(distance) > SLIP_FACTOR), "misplaced_comma")
         .when(is_far & (F.col("level") > F.col("usual")), "overbilled")
     )
+    score = F.greatest(distance / F.col("spread"), F.lit(float(min_score)))
     found = join_few(rows, spreads, ["type"], "inner").select(
         *("charge_id", "statement_id", "doc_num", CHARGE_TYPE, "station", "payer_code", "amount"),
         F.exp("usual").alias("usual_amount"),
-        F.greatest(distance / F.col("spread"), F.lit(float(min_score))).alias("score"),
+        F.when(F.col("level").isNull(), math.inf).otherwise(score).alias("score"),
         finding.alias("finding"),
     )
     ranked = with_position(

@@ -16,19 +16,29 @@ LEGAL_FORMS = ("ао", "гуп", "зао", "ип", "муп", "оао", "ооо",
 LOOKALIKES = "abcehkmoptxyё"
 THEIR_CYRILLIC = "авсенкмортхуе"
 
-# Ways in which two names can agree, from the strictest to the loosest.
-METHODS = ("same_spelling", "same_words", "same_core", "one_typo")
+# Ways in which two names can agree, from the strictest to the loosest, and how far each is trusted.
+METHODS = {
+    "same_spelling": 1.0,
+    "same_words": 0.95,
+    "same_core": 0.85,
+    "other_branch": 0.8,
+    "other_branch_core": 0.7,
+    "one_typo": 0.7,
+}
 
-# A shorter core is too easily one typo away from another organisation's.
-SHORTEST_FUZZY_CORE = 6
+# A core of this many letters is as likely another organisation's as a typo of this one's.
+_DOUBTFUL_LETTERS = 3
+
+# What stands before the first comma that is not within quotation marks.
+_BEFORE_COMMA = r"""(?:"[^"]*+"|«[^»]*+»|[„“][^“”]*+[“”]|'[^']*+'|[^,])*+"""
 
 
 def propose_codes(waybills: DataFrame, wagons: DataFrame) -> DataFrame:
     """For each consignor or consignee that has a name but no code, the likeliest code.
 
     The strictest ``method`` under which the name is known decides, and among its codes the one
-    mentioned most. ``confidence`` is that code's share of those mentions. Without any match the
-    proposal is null.
+    mentioned most. ``confidence`` is that code's share of those mentions times the trust in the
+    method, which for a typo falls as the name gets shorter. Without any match the proposal is null.
 
     Names are never compared in pairs. Each gives signatures that agreeing names share, the known
     names are reduced to the best code per signature, and the rest is an equi-join.
@@ -55,6 +65,7 @@ def propose_codes(waybills: DataFrame, wagons: DataFrame) -> DataFrame:
     )
     wanted = _with_signatures(uncoded.select("name").distinct())
     matches = skew_join(wanted, best_codes, signature, "inner")
+    matches = matches.withColumn("confidence", F.col("confidence") * F.col("trust"))
     proposals = greatest_per(matches, ["name"], [-F.col("strictness"), "winner", "confidence"])
     return skew_join(uncoded, proposals, ["name"], "left").select(
         *("waybill_id", "role", "org_name"),
@@ -68,27 +79,40 @@ def propose_codes(waybills: DataFrame, wagons: DataFrame) -> DataFrame:
 def _with_signatures(names: DataFrame) -> DataFrame:
     """One row per name and signature; ``strictness`` is the place of its method in ``METHODS``.
 
-    What follows a comma is usually a branch, and counts only for the spelling. The core is the rest
-    without its legal form. Two cores one typo apart become equal when each loses at most one
-    character.
+    The core is a name without its legal form. The head is a name without its branch, which follows
+    a comma outside quotation marks; a legal form alone is no head. The cores of two heads one typo
+    apart have the same digits, and the same letters once each loses at most one.
     """
-    main_words = _words(F.substring_index("name", ",", 1))
-    core = F.filter(main_words, lambda word: ~word.isin(*LEGAL_FORMS))
-    forms = names.withColumns(
-        {
-            "words": F.array_join(F.sort_array(main_words), " "),
-            "core": F.array_join(core, ""),
-        }
+
+    def words_of(name: Column) -> Column:
+        return F.array_join(F.sort_array(_words(name)), " ")
+
+    def core_of(name: Column) -> Column:
+        return F.array_join(F.filter(_words(name), lambda word: ~word.isin(*LEGAL_FORMS)), "")
+
+    name = F.col("name")
+    start = F.regexp_extract(name, _BEFORE_COMMA, 0)
+    head = F.when(core_of(start) != "", start).otherwise(name)
+    forms = names.withColumns({"words": words_of(name), "core": core_of(name)})
+    forms = forms.withColumns({"head_words": words_of(head), "head": core_of(head)})
+    forms = forms.selectExpr(
+        "*",
+        r"regexp_replace(head, r'\p{N}', '') AS letters",
+        r"regexp_replace(head, r'\P{N}', '') AS digits",
     )
-    shortened = f"""if(
-        length(core) < {SHORTEST_FUZZY_CORE},
-        array(),
-        transform(sequence(0, length(core)), cut -> left(core, cut) || substr(core, cut + 2)))"""
-    by_method = f"array(array(name), array(words), array(core), array_distinct({shortened}))"
+    shortened = """transform(
+        sequence(0, length(letters)), cut -> left(letters, cut) || substr(letters, cut + 2))"""
+    typos = f"transform(array_except({shortened}, array('')), rest -> rest || digits)"
+    exact = ", ".join(f"array({form})" for form in ("name", "words", "core", "head_words", "head"))
+    by_method = f"array({exact}, {typos})"
+    trust = F.get(F.lit(list(METHODS.values())), "strictness")
+    sureness = F.length("letters") / (F.length("letters") + _DOUBTFUL_LETTERS)
+    is_typo = F.col("strictness") == len(METHODS) - 1
     return (
-        forms.selectExpr(*names.columns, f"posexplode({by_method}) AS (strictness, signatures)")
-        .select(*names.columns, "strictness", F.explode("signatures").alias("signature"))
-        .filter("signature != ''")
+        forms.filter("core != ''")
+        .selectExpr("*", f"posexplode({by_method}) AS (strictness, signatures)")
+        .withColumn("trust", F.when(is_typo, trust * sureness).otherwise(trust))
+        .select(*names.columns, "strictness", "trust", F.explode("signatures").alias("signature"))
     )
 
 
