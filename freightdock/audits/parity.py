@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.plans.rows import convert, judged_columns
+from freightdock.plans.rows import convert, judged_columns, latest_versions
 from freightdock.plans.spec import LoadSpec, unique
 from freightdock.plans.steps import insert_new
 from freightdock.runtime import materialise
@@ -26,7 +26,7 @@ def compare_inserts(
         slim = spec.reading_only()
         columns = [*judged_columns(spec), *(field.name for field in slim.fields)]
         rows = materialise(convert(staged, spec).select(*unique(columns), "is_sound", "is_live"))
-        return key.attach(insert_new(rows, target, slim)).selectExpr(
+        return key.attach(insert_new(rows, latest_versions(rows, slim), target, slim)).selectExpr(
             *key.names, f"1 AS {side}_row", f"{version.name} AS {side}_version"
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE, MONEY_TOLERANCE
 from freightdock.operators.matching import attach_parent_key, matched_rows, with_child_totals
 from freightdock.operators.skew import skew_join
-from freightdock.plans.rows import convert, judged_columns, sound_rows
+from freightdock.plans.rows import convert, judged_columns, latest_versions, sound_rows
 from freightdock.plans.spec import LoadSpec
 from freightdock.plans.steps import choose_latest
 from freightdock.runtime import materialise
@@ -27,7 +27,7 @@ def reconcile_wagons(
     offers = sound_rows(staged, spec).selectExpr(
         *judged_columns(spec), "child_wagon_num AS wagon_num", "child_load_kg AS reported_kg"
     )
-    versions = convert(staged, spec.reading_only())
+    versions = latest_versions(convert(staged, spec.reading_only()), spec)
     latest = choose_latest(offers, versions, spec, [*spec.key.names, "wagon_num"])
     reported = materialise(
         attach_parent_key(latest, waybills, spec.key).selectExpr(
@@ -63,7 +63,8 @@ def reconcile_charges(
         *(fee.name for fee in spec.fee_fields),
         (spec.kind.is_void() if spec.state_field else F.lit(False)).alias("is_void"),
     )
-    latest = choose_latest(offers, convert(staged, spec.reading_only()), spec, spec.key.names)
+    versions = latest_versions(convert(staged, spec.reading_only()), spec)
+    latest = choose_latest(offers, versions, spec, spec.key.names)
     reported = matched_rows(statements.select("statement_id", *spec.key.columns), latest, spec.key)
 
     stored = (

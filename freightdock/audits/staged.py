@@ -11,7 +11,13 @@ from freightdock.functions.text import quote
 from freightdock.operators.charges import drop_zero_charges, label_charge_types, unpivot_charges
 from freightdock.operators.conversion import apply_mapping, count_bad_cells
 from freightdock.operators.skew import skew_join, with_group_totals
-from freightdock.plans.rows import convert, keep_latest, version_columns, version_scope
+from freightdock.plans.rows import (
+    convert,
+    keep_latest,
+    latest_versions,
+    version_columns,
+    version_scope,
+)
 from freightdock.plans.spec import LoadSpec
 from freightdock.runtime import materialise
 
@@ -79,7 +85,8 @@ def reported_charges(staged: DataFrame, charge_types: DataFrame, spec: LoadSpec)
 
 def latest_rows(staged: DataFrame, spec: LoadSpec) -> DataFrame:
     """The converted rows of each document's latest version, sound or not."""
-    return keep_latest(convert(staged, spec), spec, convert(staged, spec.reading_only()))
+    latest = latest_versions(convert(staged, spec.reading_only()), spec)
+    return keep_latest(convert(staged, spec), spec, latest)
 
 
 def version_summary(staged: DataFrame, spec: LoadSpec) -> DataFrame:

@@ -48,8 +48,7 @@ def export_changes(
     with the rows.
     """
     label = f"export {table}"
-    last = outbox.entry(label)
-    reached = last.facts["exported_version"] if last else None
+    reached = outbox.facts.get(label)
     if since is not None:
         log = log.filter(F.col("changed_at").isNull() | (F.col("changed_at") >= local_time(since)))
     elif reached is not None:
@@ -57,7 +56,7 @@ def export_changes(
 
     progress = Observation()
     rows = changed_rows(log, stored, table).observe(progress, F.max("change_version").alias("last"))
-    part = outbox.write(f"{table}_changes", rows)
+    part = outbox.write(f"{table}_changes", rows, by_month=False)
     versions = [version for version in (reached, progress.get["last"]) if version is not None]
-    outbox.commit(label, [part], exported_version=max(versions, default=None))
+    outbox.commit(label, [part], **{label: max(versions, default=None)})
     return outbox.read_part(part)

@@ -14,9 +14,8 @@ def last_numbers(warehouse: Warehouse) -> tuple[int, int]:
 
     Each commit that logs changes notes both, so only a log from before the first is scanned.
     """
-    for entry in reversed(warehouse.entries):
-        if "change_version" in entry.facts:
-            return entry.facts["run_id"], entry.facts["change_version"]
+    if "change_version" in warehouse.facts:
+        return warehouse.facts["run_id"], warehouse.facts["change_version"]
     if not warehouse.has("change_log"):
         return 0, 0
     log = warehouse.read("change_log")

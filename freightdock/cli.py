@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -21,16 +22,17 @@ from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
 from freightdock.plans.load import load_staged, quarantine_table, spec_for
 from freightdock.plans.mapping import MappingError, RuleBook, header_aliases
-from freightdock.plans.run import Run
+from freightdock.plans.run import ClosedRunError, Run
 from freightdock.plans.spec import ALL_LINES, BATCH_BY_BATCH, OPTION_CHOICES, LoadOptions
+from freightdock.plans.strict import report_results_table
 from freightdock.runtime import build_session
 from freightdock.schemas import STORED_TABLES
 from freightdock.sources.database import Database
-from freightdock.sources.inbox import InboxReports, stream_inbox
+from freightdock.sources.inbox import Inbox, InboxReports
 from freightdock.sources.reports import ReportError, ReportFormat
 from freightdock.sources.tables import read_mapping
 from freightdock.sources.warehouse import Warehouse
-from freightdock.streaming.imports import start_imports
+from freightdock.streaming.imports import import_new_files
 
 STEP_FAILED = 1
 BAD_INPUT = 2
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.command(args) or 0
-    except (FileNotFoundError, MappingError, ReportError) as error:
+    except (ClosedRunError, FileNotFoundError, MappingError, ReportError) as error:
         print(f"freightdock: {error}", file=sys.stderr)
         return BAD_INPUT
 
@@ -83,24 +85,28 @@ def _load(args: argparse.Namespace) -> int | None:
     return _summarise(load_staged(run, spark.read.parquet(args.staged), spec))
 
 
-def _watch(args: argparse.Namespace) -> None:
+def _watch(args: argparse.Namespace) -> int | None:
     """Import each file that has arrived since the last time, or keep doing so."""
     spark = _session(args)
-    start_imports(
-        stream_inbox(spark, args.inbox),
-        Warehouse(spark, args.tables),
-        RuleBook.from_table(read_mapping(spark, args.mapping)),
-        args.source and [args.source],
-        report_format=_report_format(args),
-        options=_load_options(args),
-        interval=args.interval,
-    ).awaitTermination()
+    while True:
+        runs = import_new_files(
+            args.inbox,
+            Warehouse(spark, args.tables),
+            RuleBook.from_table(read_mapping(spark, args.mapping)),
+            args.source and [args.source],
+            report_format=_report_format(args),
+            options=_load_options(args),
+        )
+        statuses = [_summarise(run) for run in runs]
+        if args.interval is None:
+            return STEP_FAILED if any(statuses) else None
+        time.sleep(args.interval)
 
 
 def _check(args: argparse.Namespace) -> None:
     """List the files of an inbox that an import would refuse."""
     spark = _session(args)
-    reports = InboxReports(spark, args.inbox, _report_format(args))
+    reports = InboxReports(Inbox.at(spark, args.inbox), _report_format(args))
     rules = RuleBook.from_table(read_mapping(spark, args.mapping))
     chosen = reports.of_sources([args.source]) if args.source else reports
     _deliver(refused_files(chosen, rules), args)
@@ -112,10 +118,9 @@ def _repair(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Merge the small files of a table, and list the files that are no longer used."""
+    """Write a table anew, which merges the small files that many runs have appended."""
     warehouse = Warehouse(_session(args), args.tables)
-    warehouse.compact(args.name)
-    print(*warehouse.unused_files(), sep="\n")
+    warehouse.publish(f"compact {args.name}", replace={args.name: warehouse.read(args.name)})
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -169,7 +174,10 @@ def _summarise(run: Run) -> int | None:
     for table in filter(run.warehouse.has, [REFUSED_FILES, *map(quarantine_table, KINDS)]):
         if count := run.warehouse.read(table).filter(F.col("run_name") == run.name).count():
             print(f"{count} set aside in {table}")
-    return STEP_FAILED if any(result.error for result in run.results) else None
+    for step in (result for result in run.results if result.failed_reports):
+        table = report_results_table(step.src_table)
+        print(f"step {step.step} failed for {step.failed_reports} reports; see {table}")
+    return STEP_FAILED if any(step.error or step.failed_reports for step in run.results) else None
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -225,7 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--source", required=True, choices=KINDS)
     staged.add_argument("--rules-of", help="the rules' src_table, if it is not the source")
     staged.add_argument("--batch-by-batch", action="store_true", help="each batch_id is a report")
-    add(_watch, files, tables, loading).add_argument("--interval", help='such as "5 minutes"')
+    watching = add(_watch, files, tables, loading)
+    watching.add_argument("--interval", type=float, help="look again after so many seconds")
     add(_check, files, output)
     add(_repair, tables, output).add_argument("name", choices=REPAIRS)
     add(_compact, tables).add_argument("name")

@@ -10,18 +10,24 @@ INSERT = "I"
 UPDATE = "U"
 DELETE = "D"
 
-# Step summaries: "N records added to table T", "N records updated in table T", "Error in T: ...".
+# Step summaries: "N records added to table T", "N records updated in table T".
 INSERTED_SENTENCE = "Добавлено %d записей в таблицу %s."
 UPDATED_SENTENCE = "Обновлено %d записей в таблице %s."
-FAILED_SENTENCE = "Ошибка в таблице %s: %s"
+
+# "Could not add records to table T: ...", "Could not update records in table T: ...".
+INSERT_FAILED_SENTENCE = "Не удалось добавить записи в таблицу %s: %s"
+UPDATE_FAILED_SENTENCE = "Не удалось обновить записи в таблице %s: %s"
 
 
 def summary_text(error: Column | None = None) -> Column:
     """One sentence for a step that has ``operation``, ``row_count`` and ``table_name``."""
-    inserted = F.format_string(INSERTED_SENTENCE, "row_count", "table_name")
-    updated = F.format_string(UPDATED_SENTENCE, "row_count", "table_name")
-    done = F.when(F.col("operation") == INSERT, inserted).otherwise(updated)
+    done = _sentence(INSERTED_SENTENCE, UPDATED_SENTENCE, "row_count", "table_name")
     if error is None:
         return done
-    failed = F.format_string(FAILED_SENTENCE, "table_name", error)
+    failed = _sentence(INSERT_FAILED_SENTENCE, UPDATE_FAILED_SENTENCE, "table_name", error)
     return F.when(error.isNull(), done).otherwise(failed)
+
+
+def _sentence(of_insert: str, of_update: str, *values: Column | str) -> Column:
+    inserted, updated = (F.format_string(form, *values) for form in (of_insert, of_update))
+    return F.when(F.col("operation") == INSERT, inserted).otherwise(updated)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.time import seconds_between
 from freightdock.operators.ordering import along_groups
 from freightdock.operators.skew import skew_join
-from freightdock.runtime import materialise
-from freightdock.sources.encoding import with_content, with_decoded
-from freightdock.sources.inbox import write_inbox
+from freightdock.runtime import materialise, ship_library
+from freightdock.sources.encoding import UTF8_MARK
+from freightdock.sources.filesystem import Folder
+from freightdock.sources.inbox import Inbox
+from freightdock.sources.loose_files import Batches, File, new_file, open_file
 from freightdock.sources.reports import ReportFormat
 
+_BYTES_AT_ONCE = 4 << 20
+_COPY = "file_id bigint, encoding string, char_count bigint, byte_count bigint, sha256 string"
+
 
 def redelivered_files(files: DataFrame) -> DataFrame:
     """The files whose source has sent the same bytes before, with the first such delivery.
@@ -40,18 +49,41 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     )
 
 
-def transcode(files: DataFrame, folder: str, encoding: str = ReportFormat.encoding) -> DataFrame:
-    """Write a UTF-8 copy of each file, without a mark, into the inbox layout at ``folder``.
+def transcode(inbox: Inbox, folder: str, encoding: str = ReportFormat.encoding) -> DataFrame:
+    """Write a UTF-8 copy of each file, without a mark, into a new inbox at ``folder``.
 
     Returns one row per copy: the ``encoding`` it was read in, its length in characters and in
-    bytes, and its SHA-256.
+    bytes, and its SHA-256. Each file is streamed through a task, so none has to fit in memory.
     """
-    decoded = with_decoded(with_content(files), "text", F.col("content"), encoding)
-    copy = F.col("text").cast("binary")
-    facts = {
-        "encoding": F.when(F.col("is_utf8"), "utf-8").otherwise(encoding),
-        "char_count": F.length("text").cast("long"),
-        "byte_count": F.length(copy).cast("long"),
-        "sha256": F.sha2(copy, 256),
+    spark = inbox.files.sparkSession
+    root = Folder(spark, folder)
+    root.create()
+    target = root.uri
+
+    def copy_all(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            copies = [_copy_as_utf8(file, target, encoding) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(copies)
+
+    ship_library(spark)
+    return materialise(inbox.in_tasks().mapInArrow(copy_all, _COPY))
+
+
+def _copy_as_utf8(file: File, target: str, encoding: str) -> dict[str, object]:
+    digest, characters, size = hashlib.sha256(), 0, 0
+    with open_file(file) as source, new_file(target, file) as copy:
+        if source.read(len(UTF8_MARK)) == UTF8_MARK:
+            encoding = "utf-8"
+        else:
+            source.seek(0)
+        pieces = iter(lambda: source.read(_BYTES_AT_ONCE), b"")
+        for text in codecs.iterdecode(pieces, encoding, "replace"):
+            digest.update(content := text.encode())
+            characters, size = characters + len(text), size + copy.write(content)
+    return {
+        "file_id": file["file_id"],
+        "encoding": encoding,
+        "char_count": characters,
+        "byte_count": size,
+        "sha256": digest.hexdigest(),
     }
-    return write_inbox(decoded.withColumns({**facts, "file_bytes": copy}), folder, list(facts))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,45 +23,40 @@ def unique_column_names(header: Column) -> Column:
     aside, gets the first of ``_1``, ``_2``, ... that makes it free.
     """
 
-    def name_if_empty(cell: Column, index: Column) -> Column:
-        empties = index + 1 - F.size(F.array_remove(F.slice(header, 1, index + 1), ""))
-        return F.when(cell == "", F.format_string("Column%d", empties)).otherwise(cell)
+    # A name depends on all names before it, which Spark's functions can only say in square time.
+    def names_of(cells: list[str]) -> list[str]:
+        given, empties, suffixes = {}, count(1), defaultdict(lambda: count(1))
+        for cell in cells:
+            name = stem = cell or f"Column{next(empties)}"
+            while name.lower() in given:
+                name = f"{stem}_{next(suffixes[stem.lower()])}"
+            given[name.lower()] = name
+        return list(given.values())
 
-    def append_free_name(given: Column, name: Column) -> Column:
-        taken = F.transform(given, lambda earlier: F.lower(earlier))
-        stem = F.lower(F.concat(name, F.lit("_")))
-        used = F.transform(
-            F.filter(taken, lambda earlier: earlier.startswith(stem)),
-            lambda earlier: F.substr(earlier, F.length(stem) + 1),
-        )
-        numbers = F.sequence(F.lit(1), F.size(given) + 1).cast("array<string>")
-        suffixed = F.concat(name, F.lit("_"), F.array_except(numbers, used)[0])
-        is_taken = F.array_contains(taken, F.lower(name))
-        return F.concat(given, F.array(F.when(is_taken, suffixed).otherwise(name)))
+    def rename(headers: pa.Array) -> pa.Array:
+        return pa.array([cells and names_of(cells) for cells in headers.to_pylist()], headers.type)
 
-    lowered = F.transform(header, lambda cell: F.lower(cell))
-    usable = F.size(F.array_except(lowered, F.array(F.lit("")))) == F.size(header)
-    nothing = F.expr("CAST(array() AS array<string>)")
-    renamed = F.aggregate(F.transform(header, name_if_empty), nothing, append_free_name)
-    return F.when(usable, header).otherwise(renamed)
+    return F.arrow_udf(rename, "array<string>")(header)
 
 
 def read_headers(reports: Reports, rules: RuleBook) -> DataFrame:
     """One row per header cell: its position, a unique column name and the rule that reads it."""
+
+    def placed(rule: Column) -> Column:
+        return F.struct(F.array_position("header", rule["key"]).alias("place"), rule["value"])
+
+    places = F.transform(F.map_entries(rules.first_rules_of_row()), placed)
     named = reports.headers().select(
         "file_id",
-        "header",
-        unique_column_names(F.col("header")).alias("column_names"),
-        rules.first_rules_of_row().alias("first_rules"),
+        F.arrays_zip("header", unique_column_names(F.col("header")).alias("name")).alias("cells"),
+        F.map_from_entries(F.filter(places, lambda rule: rule["place"] > 0)).alias("rules"),
     )
-    cells = named.select("*", F.posexplode("header").alias("index", "header_name"))
-    return cells.selectExpr(
+    return named.selectExpr("file_id", "rules", "posexplode(cells) AS (index, cell)").selectExpr(
         "file_id",
         "index + 1 AS position",
-        "header_name",
-        "column_names[index] AS column_name",
-        """CASE WHEN array_position(header, header_name) = index + 1
-                THEN first_rules[header_name] END AS rule_id""",
+        "cell.header AS header_name",
+        "cell.name AS column_name",
+        "rules[index + 1] AS rule_id",
     )
 
 
@@ -71,13 +70,8 @@ def cells_under(reports: Reports, names: Column, **per_file: Column) -> DataFram
 
     A line of a file without such names gives one row with a null ``header_name``.
     """
-
-    def locate(name: Column) -> Column:
-        index = F.array_position("header", name).cast("int") - 1
-        return F.struct(name.alias("header_name"), index.alias("index"))
-
-    lines = reports.lines(columns=F.transform(names, locate), **per_file)
-    return lines.select("*", F.inline_outer("columns")).select(
+    lines = reports.lines(columns=_first_places(names), **per_file)
+    return lines.select("*", F.inline_outer("columns").alias("header_name", "index")).select(
         *FILE_COLUMNS, *per_file, "kind", "header_name", F.get("cells", "index").alias("cell")
     )
 
@@ -128,3 +122,13 @@ def header_layouts(reports: Reports) -> DataFrame:
         F.size(F.array_except(names, usual_names)).alias("added_names"),
         F.size(F.array_except(usual_names, names)).alias("removed_names"),
     )
+
+
+def _first_places(names: Column) -> Column:
+    """Each of ``names`` with where it first stands in ``header``, without a search per name."""
+    firsts = """transform(
+        array(sort_array(transform(header, (name, index) -> struct(name AS name, index AS index)))),
+        cells -> filter(cells, (cell, at) -> NOT cell.name <=> get(cells, at - 1).name))[0]"""
+    wanted, places = F.map_from_arrays(names, names), F.map_from_entries(F.expr(firsts))
+    both = F.map_zip_with(wanted, places, lambda _, name, index: F.when(name.isNotNull(), index))
+    return F.map_entries(F.map_filter(both, lambda _, index: index.isNotNull()))

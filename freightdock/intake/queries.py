@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from freightdock.functions.literals import no_rows
 from freightdock.functions.text import quote, sql_string
 from freightdock.intake import archive, headers, verdicts
-from freightdock.intake.staging import stage, staged_columns
+from freightdock.intake.staging import stage, stage_in_full, staged_columns
 from freightdock.intake.totals import check_footer_totals
 from freightdock.plans.mapping import filter_by_source, read_rules
 from freightdock.plans.run import Run
 from freightdock.runtime import scratch_folder
 from freightdock.schemas import BIGINT, INT, TEXT, schema_of
-from freightdock.sources.inbox import InboxReports, restore_inbox
+from freightdock.sources.inbox import Inbox, InboxReports, restore_inbox
 from freightdock.sources.reports import ArchivedReports, ReportFormat
 from freightdock.sources.tables import read_table, scan_table
 from freightdock.sources.warehouse import Warehouse
@@ -26,11 +26,11 @@ def stage_reports(
 ) -> DataFrame:
     """Every record of the staging tables after staging an inbox, its cells in rule order."""
     rules = read_rules(spark, data_dir)
-    inbox = restore_inbox(read_table(spark, data_dir, "report_files"))
+    reports = InboxReports(_inbox(spark, data_dir), report_format)
     run = Run(Warehouse.trial(spark, data_dir))
     layout = schema_of(file_id=BIGINT, line_no=INT, src_table=TEXT, cells=TEXT, null_cells=INT)
     listings = [no_rows(spark, layout)]
-    for source, table in stage(run, InboxReports(spark, inbox, report_format), rules).items():
+    for source, table in stage(run, reports, rules).items():
         columns = staged_columns(rules, source)
         cells = [quote(columns[rule.src_field]) for rule in rules.of(source)]
         listings.append(
@@ -43,6 +43,18 @@ def stage_reports(
     return reduce(DataFrame.union, listings)
 
 
+def stage_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the staging tables after staging all columns of an inbox, mapped or not."""
+    run, reports = Run(Warehouse.trial(spark, data_dir)), InboxReports(_inbox(spark, data_dir))
+    texts = dict.fromkeys(["src_table", "column_name", "cell"], TEXT)
+    listings = [no_rows(spark, schema_of(file_id=BIGINT, line_no=INT, position=INT, **texts))]
+    for source, table in stage_in_full(run, reports).items():
+        cells = table.selectExpr("file_id", "line_no", "posexplode(cells)")
+        shown = ("file_id", "line_no", "pos + 1", sql_string(source), "key", "value")
+        listings.append(cells.selectExpr(*shown))
+    return reduce(DataFrame.union, listings)
+
+
 def check_mapping(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The files, of one source or of all, whose header lacks fields that the mapping needs."""
     files = filter_by_source(scan_table(spark, data_dir, "report_files"), source)
@@ -89,8 +101,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcode_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and digest of the UTF-8 copy written for each file of an inbox."""
-    inbox = InboxReports(spark, restore_inbox(read_table(spark, data_dir, "report_files")))
-    return archive.transcode(inbox.files(), scratch_folder(spark, "utf8"))
+    return archive.transcode(_inbox(spark, data_dir), scratch_folder(spark, "utf8"))
+
+
+def _inbox(spark: SparkSession, data_dir: str) -> Inbox:
+    return Inbox.at(spark, restore_inbox(read_table(spark, data_dir, "report_files")))
 
 
 def _archive(spark: SparkSession, data_dir: str) -> ArchivedReports:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
-from urllib.parse import quote as percent_encode
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +16,26 @@ from freightdock.plans.mapping import RuleBook
 from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, staging_columns
 from freightdock.runtime import in_parallel
-from freightdock.sources.inbox import InboxReports
+from freightdock.sources.inbox import Inbox, InboxReports
 from freightdock.sources.reports import RECORD, ReportError, ReportFormat, Reports
 
 # A table cannot have more columns than this; so many header names mean a wrong format.
 MAX_COLUMNS = 1024
 
+UNSTAGED_FILES = "unstaged_files"
+
+# A short record's missing cells are null; no more cells are taken than there are names.
+_CELLS_BY_NAME = "map_from_entries(arrays_zip(names, slice(cells, 1, size(names))))"
+
 
 def staging_table(source: str) -> str:
     """The warehouse table that holds a source's records as text."""
-    return f"staging_{percent_encode(source, safe='')}"
+    return f"staging_{source}"
+
+
+def full_staging_table(source: str) -> str:
+    """The warehouse table that holds every column of a source's records, mapped or not."""
+    return f"all_columns_{source}"
 
 
 def staged_columns(rules: RuleBook, source: str) -> dict[str, str]:
@@ -34,14 +43,6 @@ def staged_columns(rules: RuleBook, source: str) -> dict[str, str]:
     return staging_columns(list(rules.first_rules(source)), reserved=ALL_FILES.origin)
 
 
-def header_indexes(names: list[str], header: Column | str = "header") -> Column:
-    """Where each name first stands in a file's header, from 0; -1 if it is absent."""
-    return F.transform(
-        constant(names, "array<string>"),
-        lambda name: F.array_position(header, name).cast("int") - 1,
-    )
-
-
 def staged_records(reports: Reports, rules: RuleBook, source: str, refused: DataFrame) -> DataFrame:
     """The records of a source's files that are not ``refused``, one column per mapped header.
 
@@ -49,9 +50,22 @@ def staged_records(reports: Reports, rules: RuleBook, source: str, refused: Data
     that a short record lacks is null, and an empty one stays empty.
     """
     columns = staged_columns(rules, source)
-    records = reports.of_sources([source]).records(indexes=header_indexes(list(columns)))
-    refused_ids = refused.filter(F.col("src_table") == source).select("file_id")
-    return _as_columns(records.join(refused_ids, "file_id", "left_anti"), columns.values())
+    headers = constant(list(columns), "array<string>")
+    indexes = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    names = enumerate(map(quote, columns.values()))
+    return _accepted_records(reports, source, refused, indexes=indexes).selectExpr(
+        *ALL_FILES.origin, *(f"get(cells, indexes[{at}]) AS {name}" for at, name in names)
+    )
+
+
+def full_records(reports: Reports, source: str, refused: DataFrame) -> DataFrame:
+    """The records of a source's files that are not ``refused``, with every column of their file.
+
+    ``cells`` maps a file's unique column names, in their order, to the record's cells. So files
+    of any layouts fit one table, and a rule that is added later reads ``cells[header]``.
+    """
+    records = _accepted_records(reports, source, refused, names=_column_names())
+    return records.selectExpr(*ALL_FILES.origin, f"{_CELLS_BY_NAME} AS cells")
 
 
 def read_report(
@@ -61,11 +75,10 @@ def read_report(
 
     Unlike an import, which sets a bad file aside, this raises if a record does not fit.
     """
-    reports = InboxReports(spark, path, report_format)
-    usable_names = unique_column_names(F.col("header"))
+    reports = InboxReports(Inbox.at(spark, path), report_format)
     found = (
         reports.headers()
-        .select(F.posexplode(usable_names).alias("position", "name"))
+        .select(F.posexplode(_column_names()).alias("position", "name"))
         .groupBy("name")
         .agg(F.min("position").alias("position"))
         .orderBy("position", "name")
@@ -75,29 +88,52 @@ def read_report(
         raise ReportError(f"{path} has more than {MAX_COLUMNS} columns")
     columns = staging_columns([row.name for row in found], reserved=ALL_FILES.origin)
 
-    indexes = header_indexes(list(columns), usable_names)
-    lines = checked_lines(reports, RuleBook([]), indexes=indexes)
+    lines = checked_lines(reports, None, names=_column_names())
     if misfit := lines.filter("is_long OR is_wide").select("file_name", "line_no").first():
         raise ReportError(f"{misfit.file_name}, line {misfit.line_no}: too many or too long cells")
-    return _as_columns(lines.filter(F.col("kind") == RECORD), columns.values())
-
-
-def stage_source(
-    run: Run, reports: Reports, rules: RuleBook, source: str, refused: DataFrame
-) -> DataFrame:
-    """Replace one source's staging table, and return it as written."""
-    records = partial(staged_records, reports, rules, source, refused)
-    return run.replace(staging_table(source), records)
+    records = lines.filter(F.col("kind") == RECORD).withColumn("cells", F.expr(_CELLS_BY_NAME))
+    cells = (F.col("cells")[name].alias(column) for name, column in columns.items())
+    return records.select(*ALL_FILES.origin, *cells)
 
 
 def stage(run: Run, reports: Reports, rules: RuleBook) -> dict[str, DataFrame]:
     """List the refused files, replace the staging table of every source, and return the tables."""
-    refused = run.append(REFUSED_FILES, lambda: refused_files(reports, rules))
-    sources = rules.sources
-    writes = [partial(stage_source, run, reports, rules, source, refused) for source in sources]
+    with reports.decoded_once() as decoded:
+        refused = run.append(REFUSED_FILES, lambda: refused_files(decoded, rules))
+        records = partial(staged_records, decoded, rules, refused=refused)
+        return _replace_tables(run, rules.sources, staging_table, records)
+
+
+def stage_in_full(run: Run, reports: Reports) -> dict[str, DataFrame]:
+    """Stage ``full_records`` for whatever sources there are; no mapping is needed.
+
+    Files without lines, or with a record that does not fit, are listed in ``unstaged_files``.
+    """
+    with reports.decoded_once() as decoded:
+        refused = run.append(UNSTAGED_FILES, lambda: refused_files(decoded, None))
+        found = decoded.headers().select("src_table").distinct()
+        sources = [source for (source,) in found.collect()]
+        records = partial(full_records, decoded, refused=refused)
+        return _replace_tables(run, sources, full_staging_table, records)
+
+
+def _replace_tables(
+    run: Run,
+    sources: Sequence[str],
+    table_of: Callable[[str], str],
+    records_of: Callable[[str], DataFrame],
+) -> dict[str, DataFrame]:
+    writes = [partial(run.replace, table_of(each), partial(records_of, each)) for each in sources]
     return dict(zip(sources, in_parallel(run.warehouse.spark, writes)))
 
 
-def _as_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    cells = (f"get(cells, indexes[{at}]) AS {quote(name)}" for at, name in enumerate(names))
-    return records.selectExpr(*ALL_FILES.origin, *cells)
+def _accepted_records(
+    reports: Reports, source: str, refused: DataFrame, **per_file: Column
+) -> DataFrame:
+    refused_ids = refused.filter(F.col("src_table") == source).select("file_id")
+    records = reports.of_sources([source]).records(**per_file)
+    return records.join(refused_ids, "file_id", "left_anti")
+
+
+def _column_names() -> Column:
+    return unique_column_names(F.col("header"))

@@ -37,9 +37,13 @@ def missing_fields(reports: Reports, rules: RuleBook) -> DataFrame:
     )
 
 
-def checked_lines(reports: Reports, rules: RuleBook, **per_file: Column) -> DataFrame:
-    """The lines of the reports, with the findings that ``judge_lines`` needs."""
-    lines = reports.lines(absent=absent_fields(rules), header_count=F.size("header"), **per_file)
+def checked_lines(reports: Reports, rules: RuleBook | None, **per_file: Column) -> DataFrame:
+    """The lines of the reports, with the findings that ``judge_lines`` needs.
+
+    Without ``rules`` every source is known and needs no field, so only a file's form is judged.
+    """
+    absent = F.array().cast("array<string>") if rules is None else absent_fields(rules)
+    lines = reports.lines(absent=absent, header_count=F.size("header"), **per_file)
     is_record = F.col("kind") == RECORD
     return lines.withColumns(
         {
@@ -74,12 +78,12 @@ def judge_lines(lines: DataFrame, *more_totals: Column) -> DataFrame:
     return totals.withColumn("verdict", F.expr(verdict)).withColumnRenamed("absent", MISSING_FIELDS)
 
 
-def file_verdicts(reports: Reports, rules: RuleBook) -> DataFrame:
+def file_verdicts(reports: Reports, rules: RuleBook | None) -> DataFrame:
     """One row per file; ``verdict`` is ``accepted`` or the first reason to refuse it."""
     return judge_lines(checked_lines(reports, rules))
 
 
-def refused_files(reports: Reports, rules: RuleBook) -> DataFrame:
+def refused_files(reports: Reports, rules: RuleBook | None) -> DataFrame:
     """The files that cannot be imported, each with its reason and the place to look."""
     return file_verdicts(reports, rules).filter(F.col("verdict") != ACCEPTED)
 

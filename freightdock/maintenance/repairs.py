@@ -15,6 +15,7 @@ from freightdock.changes.log import concat_changes
 from freightdock.changes.recording import as_changes, last_numbers, stamped
 from freightdock.functions.messages import DELETE, UPDATE
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE
+from freightdock.operators.ids import highest_id_fact
 from freightdock.operators.matching import cascade_delete, with_child_totals
 from freightdock.operators.skew import skew_join, with_group_totals
 from freightdock.plans.documents import WAYBILL
@@ -133,7 +134,10 @@ def _commit(
     changes: Sequence[tuple[DataFrame, str, str]],
     append: Mapping[str, DataFrame] | None = None,
 ) -> None:
-    """Replace ``tables`` and log ``changes``, each being rows, their table and the operation."""
+    """Replace ``tables`` and log ``changes``, each being rows, their table and the operation.
+
+    The highest id of each table is noted too, so that no deleted id is ever given out again.
+    """
     run_id, version = last_numbers(warehouse)
     logs = [as_changes(*change, version + number) for number, change in enumerate(changes, 1)]
     warehouse.publish(
@@ -142,4 +146,11 @@ def _commit(
         append={**(append or {}), "change_log": stamped(concat_changes(*logs))},
         run_id=run_id,
         change_version=version + len(changes),
+        **{highest_id_fact(table): _highest_id(warehouse, table) for table in tables},
     )
+
+
+def _highest_id(warehouse: Warehouse, table: str) -> int:
+    stored = warehouse.read(table)
+    (highest,) = stored.select(F.max(stored.columns[0])).first()
+    return max(highest or 0, warehouse.facts.get(highest_id_fact(table), 0))

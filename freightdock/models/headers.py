@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
 from freightdock.intake.headers import cells_under, unmapped_names
-from freightdock.intake.verdicts import MISSING_FIELDS, absent_fields, refused_files
-from freightdock.operators.skew import greatest_per, join_few
+from freightdock.intake.verdicts import (
+    ACCEPTED,
+    MISSING_FIELDS,
+    absent_fields,
+    checked_lines,
+    judge_lines,
+)
+from freightdock.operators.skew import greatest_per, join_few, skew_join
 from freightdock.plans.mapping import RuleBook
 from freightdock.runtime import materialise
-from freightdock.sources.reports import RECORD, Reports
+from freightdock.sources.reports import HEADER, RECORD, Reports
 
 # The share of a proposal's score that comes from the cells; the rest comes from the name.
 CONTENT_WEIGHT = 0.6
@@ -22,8 +28,37 @@ _PAIR = ["src_table", "header_name", "src_field"]
 _SCORES = ["name_score", "content_score", "score"]
 
 
-def suggest_rules(reports: Reports, rules: RuleBook, min_score: float = 0.4) -> DataFrame:
-    """For each unknown header of the refused files, the missing field that it most likely is.
+def refusals(reports: Reports, rules: RuleBook) -> DataFrame:
+    """The refused files with their verdicts and their ``header``, from one reading of all files."""
+    header_line = F.max(F.when(F.col("kind") == HEADER, F.col("line"))).alias("header_line")
+    judged = judge_lines(checked_lines(reports, rules), header_line)
+    return reports.format.with_header(materialise(judged.filter(F.col("verdict") != ACCEPTED)))
+
+
+def recoverable(refused: DataFrame, renames: DataFrame) -> DataFrame:
+    """The ``refusals`` that lack only fields for which ``renames`` has one of their headers."""
+    file = ["file_id", "src_table", "file_name", MISSING_FIELDS, "record_count"]
+    is_well_formed = F.isnull("first_long_line") & F.isnull("first_wide_line")
+    incomplete = refused.filter((F.col("verdict") == MISSING_FIELDS) & is_well_formed)
+    names = incomplete.select(*file, F.explode("header").alias("header_name"))
+    return (
+        skew_join(names, renames.select(*_PAIR), ["src_table", "header_name"], "inner")
+        .groupBy(*file)
+        .agg(F.collect_set("src_field").alias("regained"))
+        .filter(F.size(F.array_except(MISSING_FIELDS, "regained")) == 0)
+        .select(
+            *("file_id", "src_table", "file_name"),
+            F.size(MISSING_FIELDS).alias("missing_count"),
+            F.array_join(MISSING_FIELDS, ", ").alias(MISSING_FIELDS),
+            "record_count",
+        )
+    )
+
+
+def suggest_rules(
+    reports: Reports, refused: DataFrame, rules: RuleBook, min_score: float = 0.4
+) -> DataFrame:
+    """For each unknown header of the ``refusals``, the missing field that it most likely is.
 
     Accepted files teach what the cells of each mapped field look like. An unknown header is
     compared only with the fields that its own files lack, by its cells (``content_score``) and by
@@ -34,8 +69,8 @@ def suggest_rules(reports: Reports, rules: RuleBook, min_score: float = 0.4) ->
     content, name = F.zeroifnull("content_score"), _name_likeness("header_name", "src_field")
     score = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * name
     scored = (
-        _possible_renames(reports, rules)
-        .join(_content_likeness(reports, rules), _PAIR, "left")
+        _possible_renames(refused, rules)
+        .join(_content_likeness(reports, refused, rules), _PAIR, "left")
         .withColumns(dict(zip(_SCORES, (name, content, score))))
         .filter(F.col("score") >= min_score)
     )
@@ -49,12 +84,11 @@ def suggest_rules(reports: Reports, rules: RuleBook, min_score: float = 0.4) ->
     )
 
 
-def _possible_renames(reports: Reports, rules: RuleBook) -> DataFrame:
+def _possible_renames(refused: DataFrame, rules: RuleBook) -> DataFrame:
     """Per header ``layout`` of the incomplete files, each unknown name with each missing field."""
     layout = ["src_table", "absent", "unknown"]
     return (
-        reports.headers()
-        .withColumn("absent", absent_fields(rules))
+        refused.withColumnRenamed(MISSING_FIELDS, "absent")
         .withColumn("unknown", F.when(F.size("absent") > 0, _unknown_names(rules)))
         .groupBy(*layout)
         .agg(F.count("*").alias("file_count"), F.bool_or(F.size("unknown") > 0).alias("has_both"))
@@ -76,7 +110,7 @@ def _unknown_names(rules: RuleBook) -> Column:
     return F.when(~suits_a_source, F.sort_array(unmapped_names(rules)))
 
 
-def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
+def _content_likeness(reports: Reports, refused: DataFrame, rules: RuleBook) -> DataFrame:
     """How alike the cells under each unknown header and under each mapped field are, from 0 to 1.
 
     A column is described by the shares of its cells' traits, and two columns are compared by the
@@ -84,7 +118,7 @@ def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
     """
     column = ["src_table", "is_known", "header_name"]
     traits = materialise(
-        _cell_counts(reports, rules)
+        _cell_counts(reports, refused, rules)
         .select(*column, "cells", F.explode(_traits(F.trim("cell"))).alias("trait"))
         .groupBy(*column, "trait")
         .agg(F.sum("cells").alias("cells"))
@@ -101,12 +135,12 @@ def _content_likeness(reports: Reports, rules: RuleBook) -> DataFrame:
     )
 
 
-def _cell_counts(reports: Reports, rules: RuleBook) -> DataFrame:
+def _cell_counts(reports: Reports, refused: DataFrame, rules: RuleBook) -> DataFrame:
     """Cells by value: mapped ones of accepted files, and unknown ones of incomplete files."""
     is_complete = F.size(absent_fields(rules)) == 0
     mapped_names = F.map_keys(rules.first_rules_of_row())
     names = F.when(is_complete, mapped_names).otherwise(_unknown_names(rules))
-    malformed = refused_files(reports, rules).filter(F.col("verdict") != MISSING_FIELDS)
+    malformed = refused.filter(F.col("verdict") != MISSING_FIELDS)
     return (
         cells_under(reports, names, is_known=is_complete)
         .filter(F.col("kind") == RECORD)

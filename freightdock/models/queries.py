@@ -6,10 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightdock.intake.verdicts import ACCEPTED, file_verdicts, missing_fields
 from freightdock.models import charges, headers, names, shipments
-from freightdock.plans.mapping import header_aliases, read_rules
-from freightdock.sources.reports import ArchivedReports, ReportFormat
+from freightdock.plans.mapping import read_rules
+from freightdock.sources.reports import ArchivedReports
 from freightdock.sources.tables import read_table, read_tables
 
 TRAINING_CUTOFF = datetime(2024, 7, 1)
@@ -32,16 +31,16 @@ def learn_late_arrival(
 def suggest_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed rules for the renamed headers of refused files."""
     reports = ArchivedReports(read_table(spark, data_dir, "report_files"))
-    return headers.suggest_rules(reports, read_rules(spark, data_dir))
+    rules = read_rules(spark, data_dir)
+    return headers.suggest_rules(reports, headers.refusals(reports, rules), rules)
 
 
 def recoverable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused files that an import would accept if it took the suggested header renames."""
-    files, rules = read_table(spark, data_dir, "report_files"), read_rules(spark, data_dir)
-    aliases = header_aliases(headers.suggest_rules(ArchivedReports(files), rules))
-    verdicts = file_verdicts(ArchivedReports(files, ReportFormat(aliases=aliases)), rules)
-    accepted = verdicts.filter(verdicts.verdict == ACCEPTED).select("file_id", "record_count")
-    return missing_fields(ArchivedReports(files), rules).join(accepted, "file_id")
+    reports = ArchivedReports(read_table(spark, data_dir, "report_files"))
+    rules = read_rules(spark, data_dir)
+    refused = headers.refusals(reports, rules)
+    return headers.recoverable(refused, headers.suggest_rules(reports, refused, rules))
 
 
 def unusual_charges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,34 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightdock.operators.ordering import with_position
-
 # Ids are dealt out in this many interleaved lanes. It is fixed so that ids do not depend on the
 # size of the cluster.
 ID_LANES = 16_384
 
 
 def assign_ids(
-    rows: DataFrame, target: DataFrame, identity: Sequence[str], *, dense: bool = False
+    rows: DataFrame, target: DataFrame, identity: Sequence[str], highest_given: int = 0
 ) -> DataFrame:
-    """Give each row an id above all ids of ``target``, named like the target's first column.
+    """Give each row a new id, in a column named like the first one of ``target``.
 
-    The ``identity`` columns must tell the rows apart. Ids depend on them alone, so equal input
-    gives equal ids however it is partitioned and however often a task is retried.
+    Ids are above all that ``target`` holds, and above ``highest_given``, which a caller keeps so
+    that the id of a deleted row never comes back.
 
-    By default a row is hashed to a lane and lane ``n`` takes every ``ID_LANES``-th id from ``n``
-    on: one shuffle and no coordination, at the price of gaps. ``dense`` numbers the rows in the
-    order of ``identity`` without gaps, which takes a sort and a checkpoint.
+    The ``identity`` columns must tell the rows apart. Ids depend on them alone, so equal input
+    gives equal ids however it is partitioned and however often a task is retried. A row is hashed
+    to a lane and lane ``n`` takes every ``ID_LANES``-th id from ``n`` on: one shuffle and no
+    coordination, at the price of gaps.
     """
     id_column = target.columns[0]
-    first_free = target.select(F.coalesce(F.max(id_column), F.lit(0)) + 1).scalar()
-    if dense:
-        numbered = with_position(rows, identity, id_column)
-    else:
-        turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("long") - 1
-        numbered = (
-            rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), ID_LANES))
-            .withColumn(id_column, turn * ID_LANES + F.col("_lane"))
-            .drop("_lane")
-        )
-    return numbered.withColumn(id_column, F.col(id_column) + first_free)
+    highest_stored = target.select(id_column).orderBy(F.desc(id_column)).limit(1).scalar()
+    first_free = F.greatest(highest_stored, F.lit(highest_given).cast("long")) + 1
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("long") - 1
+    return (
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), ID_LANES))
+        .withColumn(id_column, turn * ID_LANES + F.col("_lane"))
+        .withColumn(id_column, F.col(id_column) + first_free)
+        .drop("_lane")
+    )
+
+
+def highest_id_fact(table: str) -> str:
+    """The name under which a warehouse notes the highest id that a table has ever held."""
+    return f"highest id of {table}"

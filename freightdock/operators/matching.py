@@ -61,11 +61,6 @@ def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) ->
     return rows.selectExpr(*map(stored_form, schema), *map(quote, keep))
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """The target with ``rows`` added; columns that the rows lack are null in them."""
-    return target.unionByName(conform(rows, target.schema))
-
-
 def with_child_totals(parents: DataFrame, children: DataFrame, /, **totals: Column) -> DataFrame:
     """Add aggregates of each parent's children; a total over nothing is 0."""
     parent_id = parents.columns[0]

@@ -19,18 +19,19 @@ def latest_version(
     rows: DataFrame,
     groups: Sequence[str],
     versions: Sequence[str],
-    rivals: DataFrame | None = None,
+    greatest: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every row that holds its group's greatest value of each version column.
 
     Tied rows all stay, since they are the wagons of one waybill. Null is the lowest version, and
-    rows with a null group drop out. The greatest versions are looked for among ``rivals``, which
-    lets a caller filter or pre-aggregate ``rows`` first.
+    rows with a null group drop out. A caller that has filtered or pre-aggregated ``rows`` passes
+    the ``max_version`` of all rows as ``greatest``.
 
     The join is on group and version together, so a document that is reissued again and again
     spreads over the tasks, and adaptive execution can split one version that is still too large.
     """
-    greatest = max_version(rows if rivals is None else rivals, groups, versions)
+    if greatest is None:
+        greatest = max_version(rows, groups, versions)
     greatest = greatest.toDF(*(f"_latest_{name}" for name in greatest.columns))
     same_group = [F.col(name) == F.col(f"_latest_{name}") for name in groups]
     same_version = [F.col(name).eqNullSafe(F.col(f"_latest_{name}")) for name in versions]

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from freightdock.intake.staging import stage_source
+from freightdock.intake.staging import staged_records, staging_table
 from freightdock.intake.verdicts import REFUSED_FILES, refused_files
 from freightdock.plans.documents import KINDS
 from freightdock.plans.load import Load, planned_steps, spec_for
@@ -15,7 +15,7 @@ from freightdock.plans.mapping import MappingError, RuleBook
 from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, FILE_BY_FILE, LoadOptions, LoadSpec
 from freightdock.runtime import in_parallel
-from freightdock.sources.inbox import InboxReports
+from freightdock.sources.inbox import Inbox, InboxReports
 from freightdock.sources.reports import ReportFormat, Reports
 from freightdock.sources.tables import read_mapping
 from freightdock.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def import_folder(
 
     A missing inbox or an unusable mapping is an error before anything is written.
     """
-    reports = InboxReports(spark, inbox, report_format)
+    reports = InboxReports(Inbox.at(spark, inbox), report_format)
     rules = RuleBook.from_table(read_mapping(spark, mapping))
     run = Run(tables if isinstance(tables, Warehouse) else Warehouse(spark, tables), run_name)
     sources = None if source is None else [source]
@@ -71,12 +71,15 @@ def import_reports(
         spec_for(run.warehouse, KINDS[source], rules.of(source), order, options)
         for source in rules.sources
     ]
-    refused = run.append(REFUSED_FILES, lambda: refused_files(reports, rules))
 
-    def stage_and_load(spec: LoadSpec) -> None:
-        Load(run, stage_source(run, reports, rules, spec.kind.source, refused), spec).run_all()
+    def stage(spec: LoadSpec) -> Load:
+        records = staged_records(decoded, rules, spec.kind.source, refused)
+        return Load.of(run, records, spec, keep_as=staging_table(spec.kind.source))
 
-    in_parallel(run.warehouse.spark, [partial(stage_and_load, spec) for spec in specs])
+    with reports.decoded_once() as decoded:
+        refused = run.append(REFUSED_FILES, lambda: refused_files(decoded, rules))
+        loads = in_parallel(run.warehouse.spark, [partial(stage, spec) for spec in specs])
+    in_parallel(run.warehouse.spark, [load.run_all for load in loads])
     for unmapped in (kind for kind in kinds if kind.source not in rules.sources):
         for planned in planned_steps(unmapped).values():
             run.step(planned, lambda: None)

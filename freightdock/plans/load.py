@@ -6,22 +6,29 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
+from freightdock.operators.ids import highest_id_fact
 from freightdock.operators.matching import reported_rows
-from freightdock.plans import steps
+from freightdock.plans import rows as conversion
+from freightdock.plans import steps, strict
 from freightdock.plans.documents import DocumentKind
 from freightdock.plans.mapping import Rule
-from freightdock.plans.rows import BAD_VALUE, convert, offending_rows, quarantined
 from freightdock.plans.run import Run, StepError, StepOutput, StepResult
 from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
-from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP
-from freightdock.runtime import in_parallel
+from freightdock.plans.steps import CHANGED, CHILD_STEP, INSERT_STEP, UPDATE_STEP
+from freightdock.runtime import in_parallel, materialise
 from freightdock.schemas import TABLES
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import FOLDER, Warehouse
+
+
+def converted_table(source: str) -> str:
+    """The warehouse table that holds the typed rows of a source's last load of staged rows."""
+    return f"converted_{source}"
 
 
 def quarantine_table(source: str) -> str:
@@ -50,36 +57,56 @@ def planned_steps(kind: DocumentKind) -> dict[int, StepResult]:
 
 def load_staged(run: Run, staged: DataFrame, spec: LoadSpec) -> Run:
     """Load staged rows with every step, and close the run."""
-    Load(run, staged, spec).run_all()
+    Load.of(run, staged, spec).run_all()
     run.close()
     return run
 
 
 class Load:
-    """The steps of one source within a run.
-
-    Creating it checks the mapping against the staged columns, before any write, and then converts
-    the cells once. All steps read the converted rows from Parquet, each only its own columns.
+    """The steps of one source within a run, on converted ``rows`` that are already written.
 
-    A small report costs little however large the tables are: of the stored rows only the key
-    columns are scanned, inserts append, and the update rewrites only the files that it touches.
+    A small report costs little however large the tables are. Of the stored rows only keys and
+    update columns are scanned, inserts append, and the update rewrites only the partitions in
+    which a value really changes.
     """
 
-    def __init__(self, run: Run, staged: DataFrame, spec: LoadSpec) -> None:
-        spec.check_columns(staged.columns)
+    def __init__(self, run: Run, rows: DataFrame, staged: StructType, spec: LoadSpec) -> None:
         self.run = run
+        self.rows = rows
         self.spec = spec
-        self.rows = run.replace(f"converted_{spec.kind.source}", lambda: convert(staged, spec))
         self._kind = spec.kind
         self._steps = planned_steps(spec.kind)
         self._warehouse = run.warehouse
-        self._staged_schema = staged.schema
-        self._is_large = run.warehouse.is_large(spec.kind.table)
+        self._staged_schema = staged
+        self._is_strict = spec.options.on_error == "fail"
+
+    @classmethod
+    def of(cls, run: Run, staged: DataFrame, spec: LoadSpec, keep_as: str | None = None) -> Load:
+        """Check the mapping against the staged columns, and only then convert and write the rows.
+
+        With ``keep_as``, the same write replaces the staging table of that name.
+        """
+        spec.check_columns(staged.columns)
+        if keep_as is None:
+            table = converted_table(spec.kind.source)
+            rows = run.replace(table, lambda: conversion.convert(staged, spec))
+        else:
+            both = run.replace(keep_as, lambda: conversion.with_hidden_conversion(staged, spec))
+            rows = conversion.hidden_conversion(both)
+        return cls(run, rows, staged.schema, spec)
 
     def run_all(self) -> None:
+        """Run every step, and beside them set aside what cannot be loaded."""
+        in_parallel(self._warehouse.spark, [self.run_steps, self.report_problems])
+
+    def run_steps(self) -> None:
         """Run every step. The update and the children need the new documents, not each other."""
-        in_parallel(self._warehouse.spark, [self.insert, self.report_problems])
+        self.insert()
         in_parallel(self._warehouse.spark, [self.update, self.insert_children])
+        if self._is_strict and self.spec.order.report:
+            arguments = (self.run, self.rows, self._failures, self.spec, self._steps)
+            table = strict.report_results_table(self._kind.source)
+            self.run.append(table, lambda: strict.report_results(*arguments))
 
     def report_problems(self) -> None:
         """Write the rows that cannot be loaded, and any rules that load nothing."""
@@ -101,46 +128,85 @@ class Load:
         if CHILD_STEP in self._steps:
             self.run.step(self._steps[CHILD_STEP], self._new_children)
 
+    @cached_property
+    def latest(self) -> steps.Versions:
+        """The latest versions of the reports, computed once for all steps."""
+        versions = conversion.latest_versions(self.rows, self.spec)
+        return None if versions is None else materialise(versions)
+
+    def rows_for(self, step: int) -> DataFrame:
+        """The rows that act in a step: in a strict load, those of the reports that pass it."""
+        if not self._is_strict:
+            return self.rows
+        failed = self._failures.filter(F.col("step") == step)
+        if self.spec.order.report is None:
+            if failure := failed.first():
+                raise StepError(failure.error)
+            return self.rows
+        passed = self.rows.join(failed, self.spec.order.report, "left_anti")
+        return strict.since_insert(passed, self.run, self.spec) if step == CHILD_STEP else passed
+
+    def documents_for(self, step: int, stored: DataFrame) -> DataFrame:
+        """The stored documents that the update or the children's step may touch."""
+        return stored
+
     def _new_documents(self) -> StepOutput:
-        self._refuse_bad_cells(INSERT_STEP)
-        target = self._warehouse.read(self._kind.table)
-        known = self._reported(target) if self._is_large else target
-        return StepOutput(steps.as_stored(steps.insert_new(self.rows, known, self.spec), target))
+        rows, target = self.rows_for(INSERT_STEP), self._warehouse.read(self._kind.table)
+        new = steps.insert_new(rows, self.latest, self._reported(target), self.spec)
+        return self._appended(INSERT_STEP, new, target)
 
-    def _updated_documents(self) -> StepOutput | None:
-        if not self.spec.update_fields:
+    def _new_children(self) -> StepOutput | None:
+        if not self.spec.has_children:
             return None
-        self._refuse_bad_cells(UPDATE_STEP)
-        files = self._warehouse.files_to_rewrite(self._kind.table, self._reported)
-        stored = self._warehouse.read(self._kind.table, files)
-        return StepOutput(steps.update_existing(self.rows, stored, self.spec), replaces=files)
+        rows = self.rows_for(CHILD_STEP)
+        documents, target = map(self._warehouse.read, self._kind.tables)
+        parents = self._reported(self.documents_for(CHILD_STEP, documents))
+        known = target.join(parents, parents.columns[0], "left_semi")
+        new = steps.insert_dependents(rows, self.latest, parents, known, self.spec)
+        return self._appended(CHILD_STEP, new, target)
+
+    def _appended(self, step: int, new: DataFrame, target: DataFrame) -> StepOutput:
+        """Write new rows with fresh ids, counting them in the same pass."""
+        table, seen = self._steps[step].table_name, Observation()
+        given = self._warehouse.facts.get(highest_id_fact(table), 0)
+        figures = (F.count("*").alias("rows"), F.max(target.columns[0]).alias("highest"))
+        rows = steps.as_stored(new, target, given).observe(seen, *figures)
+        part = self._warehouse.write(table, rows)
+        counts = self._counts(step, seen.get["rows"], seen.get["rows"])
+        facts = {highest_id_fact(table): seen.get["highest"] or given}
+        return StepOutput(part, counts, [part], facts)
 
-    def _new_children(self) -> StepOutput | None:
-        if not (self.spec.child_fields or self.spec.fee_fields):
+    def _updated_documents(self) -> StepOutput | None:
+        """Write the matches, which are narrow, and then only the folders that they change."""
+        if not self.spec.update_fields:
             return None
-        self._refuse_bad_cells(CHILD_STEP)
-        parents, target = map(self._warehouse.read, self._kind.tables)
-        known = target
-        if self._is_large:
-            parents = self._reported(parents)
-            known = target.join(parents, parents.columns[0], "left_semi")
-        insert = steps.insert_children if self.spec.child_fields else steps.insert_charges
-        return StepOutput(steps.as_stored(insert(self.rows, parents, known, self.spec), target))
+        warehouse, table, seen = self._warehouse, self._kind.table, Observation()
+        stored = self.documents_for(UPDATE_STEP, warehouse.read_located(table))
+        updates = steps.find_updates(self.rows_for(UPDATE_STEP), stored, self.spec, FOLDER).observe(
+            seen,
+            F.count("*").alias("rows"),
+            F.count_if(CHANGED).alias("changed"),
+            F.collect_set(F.when(F.col(CHANGED), F.col(FOLDER))).alias("folders"),
+        )
+        matches = warehouse.write(f"matched_{table}", updates, by_month=False)
+        counts = self._counts(UPDATE_STEP, seen.get["rows"], seen.get["changed"])
+        if not (folders := sorted(seen.get["folders"])):
+            return StepOutput(matches, counts)
+        changing = warehouse.read(table, folders)
+        updated = steps.apply_updates(changing, warehouse.read_part(matches), self.spec)
+        return StepOutput(matches, counts, [warehouse.write(table, updated, folders)])
+
+    def _counts(self, step: int, rows: int, changed: int) -> dict[str, int]:
+        failed = self._failures.filter(F.col("step") == step).count() if self._is_strict else 0
+        return {"row_count": rows, "changed_rows": changed, "failed_reports": failed}
 
     def _reported(self, documents: DataFrame) -> DataFrame:
         return reported_rows(documents, self.rows, self.spec.key)
 
     def _quarantined(self) -> DataFrame:
-        return quarantined(offending_rows(self.rows, self._staged_schema), self.spec)
-
-    def _refuse_bad_cells(self, step: int) -> None:
-        if self.spec.options.on_error == "fail":
-            used = {field.source for field in steps.fields_used(self.spec)[step]}
-            if bad := sorted(self._bad_columns & used):
-                raise StepError(f"bad cells in {', '.join(bad)}")
+        offending = conversion.offending_rows(self.rows, self._staged_schema)
+        return conversion.quarantined(offending, self.spec)
 
     @cached_property
-    def _bad_columns(self) -> set[str]:
-        problems = self._quarantined().select(F.inline("problems"))
-        names = problems.filter(F.col("reason") == BAD_VALUE).select("column_name").distinct()
-        return {name for (name,) in names.collect()}
+    def _failures(self) -> DataFrame:
+        return materialise(strict.failed_steps(self._quarantined(), self.spec))

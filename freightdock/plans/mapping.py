@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,13 @@ class RuleBook:
         rule_id = max((rule.rule_id for rule in self.rules), default=0) + 1
         return RuleBook([*self.rules, Rule(rule_id, src_table, src_field, dst_table, dst_field)])
 
+    def edited(self, src_table: str, edits: Mapping[str, Mapping[str, object]]) -> RuleBook:
+        """The book with new values, given by ``dst_field``, in the rules of one source."""
+        return RuleBook(
+            replace(rule, **edits.get(rule.dst_field, {})) if rule.src_table == src_table else rule
+            for rule in self.rules
+        )
+
 
 def read_rules(spark: SparkSession, data_dir: str) -> RuleBook:
     """The rules in a data folder's ``mapping_rules``."""

@@ -12,22 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdock.functions.messages import INSERT, UPDATE
-from freightdock.operators.conversion import Field
 from freightdock.operators.matching import matched_rows, with_child_totals, with_children
 from freightdock.operators.skew import skew_join
+from freightdock.plans import relational, reload, steps
 from freightdock.plans.documents import CARD, REQUEST, STATEMENT, WAYBILL, DocumentKind
 from freightdock.plans.imports import import_folder, import_reports
 from freightdock.plans.load import Load, load_staged, spec_for
-from freightdock.plans.mapping import filter_by_source, read_rules, resolve_rules, rules_by_choice
+from freightdock.plans.mapping import (
+    RuleBook,
+    filter_by_source,
+    read_rules,
+    resolve_rules,
+    rules_by_choice,
+)
 from freightdock.plans.presets import WAYBILL_UPDATE_COLUMNS, staged_waybill_spec
+from freightdock.plans.preview import compare_loads
 from freightdock.plans.refill import refill_column
 from freightdock.plans.rehearsal import rehearse_strict_load
 from freightdock.plans.run import Run
-from freightdock.plans.spec import ALL_FILES, ALL_LINES, BATCH_BY_BATCH, LEGACY_OPTIONS, LoadSpec
-from freightdock.plans.steps import CHILD_STEP, listed_children
+from freightdock.plans.spec import (
+    ALL_FILES,
+    ALL_LINES,
+    BATCH_BY_BATCH,
+    LEGACY_OPTIONS,
+    LoadOptions,
+    LoadSpec,
+)
 from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.database import Database, split_by_width
-from freightdock.sources.inbox import InboxReports, restore_inbox
+from freightdock.sources.inbox import Inbox, InboxReports, restore_inbox
 from freightdock.sources.reports import ArchivedReports
 from freightdock.sources.tables import read_table, read_tables, scan_table, table_path
 from freightdock.sources.warehouse import Warehouse
@@ -42,6 +55,16 @@ _DOCUMENT_COLUMNS = (
     "total",
 )
 _STAGED_TABLES = {WAYBILL: "staged_waybills", STATEMENT: "staged_statements"}
+_WAYBILL_SUMMARY = (
+    *("old_id", "doc_num", "dep_station", "issued_at", "source_id", "dep_tariff"),
+    *WAYBILL_UPDATE_COLUMNS,
+)
+
+# An edit under which a waybill is known by its number alone, and may change station and weight.
+KEY_BY_NUMBER_ONLY = {
+    "dep_station": {"is_key": False, "is_update": True},
+    "weight_kg": {"is_update": True},
+}
 
 
 def import_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +143,44 @@ def strict_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_strict_load(*tables, staged_waybill_spec(BATCH_BY_BATCH))
 
 
+def strict_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every waybill after loading the staged batches in turn, where a bad cell fails its step."""
+    spec = staged_waybill_spec(BATCH_BY_BATCH, LoadOptions(on_error="fail"))
+    run = _trial_run(spark, data_dir, WAYBILL)
+    load_staged(run, read_table(spark, data_dir, "staged_waybills"), spec)
+    batches = ("insert_batch", "update_batch")
+    totals = {"wagon_rows": F.count("*"), "wagon_kg": F.sum("load_kg")}
+    waybills = _with_reports(run, WAYBILL, "batch_id", *batches)
+    counted = with_child_totals(waybills, run.warehouse.read("wagons"), **totals)
+    return counted.select(*_WAYBILL_SUMMARY, *batches, *totals)
+
+
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every waybill after a load and a reload of its corrected rows, and what the reload did."""
+    spec, staged = staged_waybill_spec(), read_table(spark, data_dir, "staged_waybills")
+    first = load_staged(_trial_run(spark, data_dir, WAYBILL), staged, spec)
+    run = Run(first.warehouse.reopen(), keep_going=False)
+    reload.reload_quarantine(run, read_table(spark, data_dir, "waybill_corrections"), spec)
+
+    earlier = first.touched("waybills", INSERT).select("waybill_id", F.lit(True).alias("is_new"))
+    waybills = _after(run, "waybills").join(earlier, "waybill_id", "left")
+    waybills = waybills.withColumn("old_id", F.when(F.isnull("is_new"), F.col("old_id")))
+    gained = with_child_totals(waybills, run.touched("wagons", INSERT), wagons_added=F.count("*"))
+    weighed = with_child_totals(gained, run.warehouse.read("wagons"), wagon_kg=F.sum("load_kg"))
+    return weighed.select(*_WAYBILL_SUMMARY, "operation", "wagons_added", "wagon_kg")
+
+
+def preview_mapping_edit(
+    spark: SparkSession, data_dir: str, edited: RuleBook | None = None
+) -> DataFrame:
+    """The waybill numbers that a load of the staged rows would treat otherwise under ``edited``."""
+    source, current = _STAGED_TABLES[WAYBILL], read_rules(spark, data_dir)
+    books = (current, edited or current.edited(source, KEY_BY_NUMBER_ONLY))
+    specs = (LoadSpec.from_rules(WAYBILL, book.of(source)) for book in books)
+    effects = compare_loads(*read_tables(spark, data_dir, source, *WAYBILL.tables), *specs)
+    return effects.toDF(*(name.replace("children", "wagons") for name in effects.columns))
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that a load touched although it stopped after its insert and was restarted."""
     stopped = _trial_run(spark, data_dir, STATEMENT)
@@ -142,7 +203,7 @@ def repeat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_no in (1, 2):
         run = load_staged(Run(warehouse, keep_going=False), staged, staged_waybill_spec())
         waybills, wagons = (warehouse.read(t).select(F.count("*")).scalar() for t in WAYBILL.tables)
-        table_rows = F.when(F.col("step") == CHILD_STEP, wagons).otherwise(waybills)
+        table_rows = F.when(F.col("step") == steps.CHILD_STEP, wagons).otherwise(waybills)
         loads.append(
             run.written_results().select(
                 F.lit(load_no).alias("load_no"),
@@ -216,7 +277,7 @@ def new_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _waybill_load(spark, data_dir, staged_waybill_spec())
     load.insert()
     key = load.spec.key
-    wagons = listed_children(load.rows, load.spec).groupBy(*key.names).count()
+    wagons = steps.listed_children(load.rows, load.latest, load.spec).groupBy(*key.names).count()
     inserted = load.run.touched("waybills", INSERT, ["line_id"])
     return matched_rows(inserted, wagons, key, "left").select(
         "waybill_id", "line_id", *WAYBILL_CELLS, F.zeroifnull("count").alias("listed_wagons")
@@ -227,23 +288,16 @@ def update_stored_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update step alone: each matched waybill's new values, and which of them differ."""
     load = _waybill_load(spark, data_dir, staged_waybill_spec())
     before = load.run.warehouse.read("waybills").select(
-        "waybill_id", F.struct(*WAYBILL_UPDATE_COLUMNS).alias("old")
+        "waybill_id", F.struct(*WAYBILL_UPDATE_COLUMNS).alias(steps.BEFORE)
     )
     load.update()
-
-    def name_if_changed(field: Field) -> str:
-        old, new = f"old.{field.column}", field.column
-        same = f"rtrim({old}) <=> rtrim({new})" if field.is_text else f"{old} <=> {new}"
-        return f"if({same}, NULL, '{field.column}')"
-
-    changed = ", ".join(map(name_if_changed, load.spec.update_fields))
     return (
         load.run.touched("waybills", UPDATE, ["line_id"])
         .join(before, "waybill_id")
-        .selectExpr(
-            *("waybill_id", "line_id", "old.doc_state AS old_state"),
+        .select(
+            *("waybill_id", "line_id", F.col(steps.BEFORE)["doc_state"].alias("old_state")),
             *WAYBILL_UPDATE_COLUMNS,
-            f"concat_ws(',', {changed}) AS changed_columns",
+            F.array_join(steps.changed_columns(load.spec), ",").alias("changed_columns"),
         )
     )
 
@@ -281,6 +335,31 @@ def stage_to_database(
     return database.read(spark, "staged_statements", split_by="line_id")
 
 
+def load_into_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Every statement of a database, with its charges, after loading the staged ones in place.
+
+    The database first gets a copy of the stored statements and charges. Without ``database`` an
+    in-process one is used; on a cluster, pass one that the executors can reach.
+    """
+    database, source = database or Database.in_process(), _STAGED_TABLES[STATEMENT]
+    ids = {table: STORED_TABLES[table][0].name for table in STATEMENT.tables}
+    for table, row_id in ids.items():
+        database.replace(scan_table(spark, data_dir, table), table, key=row_id)
+    spec = LoadSpec.from_rules(STATEMENT, read_rules(spark, data_dir).of(source))
+    relational.load_into_database(database, read_table(spark, data_dir, source), spec)
+
+    statements, charges = (database.read(spark, table, row_id) for table, row_id in ids.items())
+    old = scan_table(spark, data_dir, "statements").selectExpr("statement_id AS old_id")
+    totals = {"charge_rows": F.count("*"), "charge_sum": F.sum("amount")}
+    return (
+        with_child_totals(statements, charges, **totals)
+        .join(old, F.col("statement_id") == F.col("old_id"), "left")
+        .select("statement_id", "old_id", *_DOCUMENT_COLUMNS, *totals)
+    )
+
+
 def resolve_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapping rule with its target's type, and whether that target exists."""
     schemas = Warehouse.trial(spark, data_dir, *STORED_TABLES).schemas(STORED_TABLES)
@@ -299,8 +378,8 @@ def _trial_run(spark: SparkSession, data_dir: str, *kinds: DocumentKind) -> Run:
 
 
 def _import_source(spark: SparkSession, data_dir: str, kind: DocumentKind) -> Run:
-    files = filter_by_source(read_table(spark, data_dir, "report_files"), kind.source)
-    reports = InboxReports(spark, restore_inbox(files))
+    files = filter_by_source(scan_table(spark, data_dir, "report_files"), kind.source)
+    reports = InboxReports(Inbox.at(spark, restore_inbox(files)))
     run = _trial_run(spark, data_dir, kind)
     return import_reports(run, reports, read_rules(spark, data_dir), [kind.source])
 
@@ -308,7 +387,7 @@ def _import_source(spark: SparkSession, data_dir: str, kind: DocumentKind) -> Ru
 def _staged_load(run: Run, data_dir: str, kind: DocumentKind) -> Load:
     spark, table = run.warehouse.spark, _STAGED_TABLES[kind]
     spec = spec_for(run.warehouse, kind, read_rules(spark, data_dir).of(table), ALL_LINES)
-    return Load(run, read_table(spark, data_dir, table), spec)
+    return Load.of(run, read_table(spark, data_dir, table), spec)
 
 
 def _load_staged(run: Run, data_dir: str, kind: DocumentKind) -> Run:
@@ -319,7 +398,7 @@ def _load_staged(run: Run, data_dir: str, kind: DocumentKind) -> Run:
 
 def _waybill_load(spark: SparkSession, data_dir: str, spec: LoadSpec) -> Load:
     staged = read_table(spark, data_dir, "staged_waybills")
-    return Load(_trial_run(spark, data_dir, WAYBILL), staged, spec)
+    return Load.of(_trial_run(spark, data_dir, WAYBILL), staged, spec)
 
 
 def _after(run: Run, table: str) -> DataFrame:

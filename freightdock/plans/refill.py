@@ -17,15 +17,17 @@ def refill_column(
 ) -> Run:
     """Set ``column`` of each stored document from its newest sound row, and close the run.
 
-    The new rule reads ``header``; files without that header take no part, and are listed with the
-    other refused files in ``skipped_files``. Nothing is inserted and no other column changes.
+    The rule that reads ``header`` may be in ``rules`` already. Files without that header take no
+    part, and are listed with the other refused files in ``skipped_files``. Nothing is inserted and
+    no other column changes.
     """
     rules = rules.with_rule(kind.source, header, kind.table, column)
     spec = spec_for(run.warehouse, kind, rules.of(kind.source), ALL_FILES).updating_only(column)
-    if [field.rule_id for field in spec.update_fields] != [rules.rules[-1].rule_id]:
-        raise MappingError(f"{kind.table} has no unmapped column {column!r}")
+    headers = {rule.rule_id: rule.src_field for rule in rules.rules}
+    if [headers[field.rule_id] for field in spec.update_fields] != [header]:
+        raise MappingError(f"{kind.table} has no column {column!r} that {header!r} may fill")
     reports = reports.of_sources([kind.source])
     skipped = run.append("skipped_files", lambda: refused_files(reports, rules))
-    Load(run, staged_records(reports, rules, kind.source, skipped), spec).update()
+    Load.of(run, staged_records(reports, rules, kind.source, skipped), spec).update()
     run.close()
     return run

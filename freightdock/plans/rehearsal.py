@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freightdock.functions.text import sql_string
 from freightdock.operators.conversion import Field, apply_mapping
 from freightdock.operators.skew import skew_join
-from freightdock.plans.rows import keep_latest, version_columns, version_scope
+from freightdock.plans.rows import keep_latest, latest_versions, version_columns, version_scope
 from freightdock.plans.spec import LoadSpec, unique
 from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP, fields_used
 from freightdock.runtime import materialise
@@ -57,7 +57,8 @@ def _counts_per_document(
 
     child = [*key.names, *child_key.names]
     mentioned = rows.filter(key.is_full())
-    offered = keep_latest(mentioned, spec, rows).select(report, *child).distinct()
+    offered = keep_latest(mentioned, spec, latest_versions(rows, spec))
+    offered = offered.select(report, *child).distinct()
     offered = skew_join(offered, holders, child, "left").withColumn("is_child", child_key.is_full())
     documents = (
         offered.unionByName(mentioned.select(report, *key.names), allowMissingColumns=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from freightdock.functions.text import quote, sql_string
 from freightdock.operators.charges import drop_zero_charges
 from freightdock.operators.conversion import Field, apply_mapping, cell_column
-from freightdock.operators.versions import is_live, latest_version
+from freightdock.operators.versions import is_live, latest_version, max_version
 from freightdock.plans.spec import LoadSpec, unique
 
 # Why a cell sends its row to quarantine.
@@ -33,19 +35,21 @@ def convert(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
     offending_row
         The staged row as JSON if it belongs in quarantine, else null.
     """
-    kept = unique([*spec.order.origin, *keep])
-    judged = _with_versions(spec.key.attach(_judge(staged, spec, kept)), spec)
-    unsound = "lacks_key" if spec.options.on_error == "fail" else "lacks_key OR has_bad_cell"
-    whole_row = F.to_json(F.expr(f"struct({', '.join(_as_staged(staged))})"), _EXACT_JSON)
-    verdicts = {
-        "is_sound": F.expr(f"NOT ({unsound})"),
-        "is_live": _is_live(spec),
-        "offending_row": F.when(F.expr(_OFFENDS), whole_row),
-    }
-    typed = [field.name for field in spec.fields]
-    return drop_zero_charges(judged.withColumns(verdicts), spec.fee_fields).selectExpr(
-        *map(quote, unique([*kept, *typed, *judged_columns(spec), *verdicts]))
-    )
+    rows, columns = _converted(staged, spec, keep)
+    return rows.selectExpr(*map(quote, columns))
+
+
+def with_hidden_conversion(staged: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The staged rows with the columns of ``convert`` hidden beside them, for a single write."""
+    rows, columns = _converted(staged, spec, ())
+    hidden = (f"{quote(name)} AS {quote(f'_{name}')}" for name in columns)
+    return rows.selectExpr(*_as_staged(staged), *hidden)
+
+
+def hidden_conversion(written: DataFrame) -> DataFrame:
+    """The converted rows that ``with_hidden_conversion`` has put beside staged ones."""
+    hidden = (name for name in written.columns if name.startswith("_"))
+    return written.selectExpr(*(f"{quote(name)} AS {quote(name[1:])}" for name in hidden))
 
 
 def sound_rows(staged: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
@@ -92,17 +96,38 @@ def judged_columns(spec: LoadSpec) -> list[str]:
     )
 
 
-def keep_latest(rows: DataFrame, spec: LoadSpec, report_rows: DataFrame | None = None) -> DataFrame:
-    """The rows that no later version in their report replaces.
-
-    ``report_rows`` are all converted rows, sound or not, if ``rows`` are only some of them.
-    """
+def latest_versions(rows: DataFrame, spec: LoadSpec) -> DataFrame | None:
+    """The greatest versions among all converted rows, sound or not; None if none compete."""
     if not spec.group_fields:
+        return None
+    return max_version(rows, version_scope(spec), version_columns(spec))
+
+
+def keep_latest(rows: DataFrame, spec: LoadSpec, latest: DataFrame | None) -> DataFrame:
+    """The rows that have one of the ``latest_versions`` of their report."""
+    if latest is None:
         return rows
     versions = version_columns(spec)
     if spec.options.version_order == "text":
         rows = rows.dropna(subset=versions)
-    return latest_version(rows, version_scope(spec), versions, report_rows)
+    return latest_version(rows, version_scope(spec), versions, latest)
+
+
+def _converted(
+    staged: DataFrame, spec: LoadSpec, keep: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    kept = unique([*spec.order.origin, *keep])
+    judged = _with_versions(spec.key.attach(_judge(staged, spec, kept)), spec)
+    unsound = "lacks_key" if spec.options.on_error == "fail" else "lacks_key OR has_bad_cell"
+    whole_row = F.to_json(F.expr(f"struct({', '.join(_as_staged(staged))})"), _EXACT_JSON)
+    verdicts = {
+        "is_sound": F.expr(f"NOT ({unsound})"),
+        "is_live": _is_live(spec),
+        "offending_row": F.when(F.expr(_OFFENDS), whole_row),
+    }
+    typed = [field.name for field in spec.fields]
+    rows = drop_zero_charges(judged.withColumns(verdicts), spec.fee_fields)
+    return rows, unique([*kept, *typed, *judged_columns(spec), *verdicts])
 
 
 def _judge(staged: DataFrame, spec: LoadSpec, keep: list[str]) -> DataFrame:

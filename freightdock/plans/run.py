@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,34 +21,42 @@ from freightdock.changes.recording import as_changes, last_numbers, stamped
 from freightdock.functions.literals import constant_rows, no_rows
 from freightdock.functions.messages import summary_text
 from freightdock.functions.text import quote
-from freightdock.plans.steps import CHANGED, ORIGIN
+from freightdock.plans.steps import ORIGIN
+from freightdock.runtime import in_parallel
 from freightdock.schemas import TABLES
-from freightdock.sources.warehouse import WHOLE_TABLE, Entry, Part, Warehouse
+from freightdock.sources.filesystem import Folder
+from freightdock.sources.warehouse import WHOLE_TABLE, Part, Warehouse
 
 logger = logging.getLogger(__name__)
 
 STEP_RESULTS = "step_results"
 
+# A committed task is a fact of the warehouse, under a key that starts so, until its run closes.
+_TASK = "task of "
+_LAST_RUN = "last_run"
+
 _RESULT_SCHEMA = (
     "run_id bigint, run_name string, src_table string, step int, table_name string, "
-    "operation string, row_count bigint, changed_rows bigint, error string"
+    "operation string, row_count bigint, changed_rows bigint, failed_reports bigint, error string"
 )
 
+Task = Mapping[str, Any]
+
 
 class StepError(Exception):
     """A step refuses its input."""
 
 
-class StepOutput(NamedTuple):
-    """Rows that a step appends, or that take the place of files as in ``Warehouse.write``."""
-
-    rows: DataFrame
-    replaces: Sequence[str] | None = ()
+class ClosedRunError(ValueError):
+    """A run's name is given again after the run has closed."""
 
 
 @dataclass(frozen=True)
 class StepResult:
-    """What a step did. An update counts the rows it matched; ``changed_rows`` may be fewer."""
+    """What a step did. An update counts the rows it matched; ``changed_rows`` may be fewer.
+
+    ``failed_reports`` counts the reports of a strict backlog that the step left out.
+    """
 
     src_table: str
     step: int
@@ -55,28 +64,50 @@ class StepResult:
     operation: str
     row_count: int = 0
     changed_rows: int = 0
+    failed_reports: int = 0
     error: str | None = None
     run_name: str | None = None
 
 
+@dataclass(frozen=True)
+class StepOutput:
+    """What a step has written: the rows it ``touched``, and ``parts`` and ``facts`` to commit."""
+
+    touched: Part
+    counts: Mapping[str, int]
+    parts: Sequence[Part] = ()
+    facts: Mapping[str, Any] = field(default_factory=dict)
+
+
+def is_closed(warehouse: Warehouse, name: str) -> bool:
+    """Whether a run of this name has ever closed."""
+    is_last = warehouse.facts.get(_LAST_RUN) == name
+    return is_last or _earlier_runs(warehouse).has(_note_name(name))
+
+
 class Run:
     """Commits each task on its own, and at the end the step results and the net change log.
 
     A run that is started again under its ``name`` skips the tasks that it has committed. Under a
     new name it does them again, to the same effect, because every load step is idempotent. Either
-    way the steps from before the stop reach the change log.
+    way the steps from before the stop reach the change log. Once a run has closed its name is
+    refused, since new input under that name would be skipped.
 
     With ``keep_going``, a Spark failure inside a step is recorded and later steps still run.
     Without it the failure is raised, so that a scheduler can retry the run.
     """
 
     def __init__(self, warehouse: Warehouse, name: str | None = None, *, keep_going: bool = True):
+        if name and is_closed(warehouse, name):
+            raise ClosedRunError(f"the run {name!r} is already closed; give a new name or none")
         self.warehouse = warehouse
         self.name = name or f"run-{uuid.uuid4().hex}"
         self._recorded = (StepError, PySparkException, Py4JJavaError) if keep_going else StepError
+        self._tasks = {key: task for key, task in _open_tasks(warehouse) if task["run"] == name}
+        self._closing: dict[str, Part] = {}
 
     def replace(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a table, once per run, and return the rows as written."""
+        """Replace a working table, once per run, and return the rows as written."""
         return self._write_once(table, rows, WHOLE_TABLE)
 
     def append(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
@@ -85,32 +116,35 @@ class Run:
 
     def step(self, planned: StepResult, work: Callable[[], StepOutput | None]) -> None:
         """Commit a step's output and result, all or nothing; ``None`` means nothing to write."""
-        label = self._label(f"{planned.src_table} step {planned.step}")
-        if self.warehouse.entry(label):
+        key = self._key(f"{planned.src_table} step {planned.step}")
+        if key in self._tasks:
             return
-        planned = replace(planned, run_name=self.name)
+        result, output = replace(planned, run_name=self.name), None
         try:
-            result, parts = self._write_step(planned, work())
+            output = work()
         except self._recorded as error:
-            result, parts = replace(planned, error=_first_line(error)), []
-            logger.error("%s: %s", label, result.error, exc_info=not isinstance(error, StepError))
-        self.warehouse.commit(label, parts, result=asdict(result))
-        logger.info("%s: %d rows", label, result.row_count)
+            result = replace(result, error=_first_line(error))
+            logger.error("%s: %s", key, result.error, exc_info=not isinstance(error, StepError))
+        if output is None:
+            self._commit(key, {"result": asdict(result)})
+        else:
+            result = replace(result, **output.counts)
+            task = {"result": asdict(result), "part": asdict(output.touched)}
+            self._commit(key, task, output.parts, **output.facts)
+        logger.info("%s: %d rows", key, result.row_count)
 
     def close(self) -> None:
         """Write the results and net changes of all steps that no earlier run has logged."""
-        if self.warehouse.entry(self._label("close")):
-            return
-        spark, entries = self.warehouse.spark, self.warehouse.entries
-        logged = max((entry.number for entry in entries if "closes_run" in entry.facts), default=0)
-        last_run, version = last_numbers(self.warehouse)
+        warehouse, spark, label = self.warehouse, self.warehouse.spark, self._key("close")
+        unlogged = {key: task for key, task in _open_tasks(warehouse) if "logged" not in task}
+        last_run, version = last_numbers(warehouse)
         run_id, results = last_run + 1, []
         logs = [no_rows(spark, TABLES["change_log"]).drop("changed_at")]
-        for result, parts in _committed_steps(entries[logged:]):
+        for result, touched in _steps(unlogged.values()):
             results.append({"run_id": run_id, **asdict(result)})
             if result.row_count:
                 version += 1
-                rows = _touched(self.warehouse, parts[0])
+                rows = warehouse.read_part(touched)
                 logs.append(as_changes(rows, result.table_name, result.operation, version, run_id))
 
         message = summary_text(F.col("error")).alias("message")
@@ -118,97 +152,92 @@ class Run:
             "change_log": stamped(net_changes(concat_changes(*logs))),
             STEP_RESULTS: constant_rows(spark, results, _RESULT_SCHEMA).select("*", message),
         }
-        facts = {"closes_run": True, "run_id": run_id, "change_version": version}
-        self.warehouse.publish(self._label("close"), append=tables, **facts)
+        parts = in_parallel(spark, [partial(warehouse.write, *table) for table in tables.items()])
+        _remember_last_run(warehouse)
+        facts = {key: {**task, "logged": True} for key, task in unlogged.items()}
+        facts |= {**dict.fromkeys(self._tasks), _LAST_RUN: self.name}
+        warehouse.commit(label, parts, run_id=run_id, change_version=version, **facts)
+        self._closing = {part.table: part for part in parts}
 
     @property
     def results(self) -> list[StepResult]:
         """The results of the steps committed so far, by source and step."""
-        results = (result for result, _ in _committed_steps(self.warehouse.entries))
-        return [result for result in results if result.run_name == self.name]
+        return [result for result, _ in _steps(list(self._tasks.values()))]
 
     def written_results(self) -> DataFrame:
         """This run's rows of ``step_results``, once it is closed."""
-        return self._closing_rows(STEP_RESULTS).filter(F.col("run_name") == self.name)
+        results = self.warehouse.read_part(self._closing[STEP_RESULTS])
+        return results.filter(F.col("run_name") == self.name)
 
     def changes(self) -> DataFrame:
         """This run's rows of ``change_log``, once it is closed."""
-        return self._closing_rows("change_log")
+        return self.warehouse.read_part(self._closing["change_log"])
 
     def touched(self, table: str, operation: str, origin: Sequence[str] = ()) -> DataFrame:
-        """``touched_rows`` for this run alone."""
-        return touched_rows(self.warehouse, table, operation, origin, self.name)
-
-    def _label(self, task: str) -> str:
-        return f"{self.name}: {task}"
+        """The rows that the run inserted, or the ids and update columns of those that it matched.
+
+        ``origin`` picks from the columns that locate the staged row, such as ``file_id``.
+        """
+        for result, part in _steps(list(self._tasks.values())):
+            if part and (result.table_name, result.operation) == (table, operation):
+                rows = self.warehouse.read_part(part)
+                shown = (quote(name) for name in rows.columns if not name.startswith("_"))
+                return rows.selectExpr(*shown, *(f"{ORIGIN}.{name}" for name in origin))
+        origin_columns = (T.StructField(name, T.LongType()) for name in origin)
+        columns = T.StructType([*self.warehouse.schema(table), *origin_columns])
+        return no_rows(self.warehouse.spark, columns)
+
+    def _key(self, task: str) -> str:
+        if self._closing:
+            raise ClosedRunError(f"the run {self.name!r} is already closed")
+        return f"{_TASK}{self.name}: {task}"
+
+    def _commit(self, key: str, task: Task, parts: Iterable[Part] = (), /, **facts: Any) -> None:
+        task = {"run": self.name, **task}
+        self.warehouse.commit(key, parts, **facts, **{key: task})
+        self._tasks[key] = task
 
     def _write_once(
         self, table: str, rows: Callable[[], DataFrame], replaces: Sequence[str] | None
     ) -> DataFrame:
-        label = self._label(f"write {table}")
-        entry = self.warehouse.entry(label) or self.warehouse.commit(
-            label, [self.warehouse.write(table, rows(), replaces)]
-        )
-        return self.warehouse.read_part(entry.parts[0])
-
-    def _write_step(
-        self, planned: StepResult, output: StepOutput | None
-    ) -> tuple[StepResult, list[Part]]:
-        """Write the rows and count them in the same pass."""
-        if output is None:
-            return planned, []
-        touched = F.count(ORIGIN)
-        changed = F.count_if(CHANGED) if CHANGED in output.rows.columns else touched
-        counts = Observation()
-        part = self.warehouse.write(
-            planned.table_name,
-            output.rows.observe(counts, touched.alias("row_count"), changed.alias("changed_rows")),
-            output.replaces,
-        )
-        return replace(planned, **counts.get), [part]
-
-    def _closing_rows(self, table: str) -> DataFrame:
-        parts = self.warehouse.entry(self._label("close")).parts
-        return self.warehouse.read_part(next(part for part in parts if part.table == table))
-
-
-def touched_rows(
-    warehouse: Warehouse,
-    table: str,
-    operation: str,
-    origin: Sequence[str] = (),
-    run_name: str | None = None,
-) -> DataFrame:
-    """The rows that steps inserted or updated, as they left them, and where each came from.
-
-    ``origin`` picks from the columns that locate the staged row, such as ``file_id``.
-    """
-    stored = warehouse.schema(table)
-    columns = [*map(quote, stored.names), *(f"{ORIGIN}.{name}" for name in origin)]
-    found = [
-        _touched(warehouse, part).selectExpr(*columns)
-        for result, parts in _committed_steps(warehouse.entries)
-        for part in parts
-        if (part.table, result.operation) == (table, operation)
-        and run_name in (None, result.run_name)
-    ]
-    if found:
-        return reduce(DataFrame.union, found)
-    origin_columns = (T.StructField(name, T.LongType()) for name in origin)
-    return no_rows(warehouse.spark, T.StructType([*stored, *origin_columns]))
+        key = self._key(f"write {table}")
+        if key not in self._tasks:
+            part = self.warehouse.write(table, rows(), replaces, by_month=False)
+            self._commit(key, {"part": asdict(part)}, [part], **{last_writer(table): self.name})
+        return self.warehouse.read_part(Part(**self._tasks[key]["part"]))
+
+
+def last_writer(table: str) -> str:
+    """The fact that names the last run to replace or append to a working table."""
+    return f"last writer of {table}"
 
 
-def _committed_steps(entries: Iterable[Entry]) -> list[tuple[StepResult, Sequence[Part]]]:
+def _open_tasks(warehouse: Warehouse) -> list[tuple[str, Task]]:
+    return [(key, task) for key, task in warehouse.facts.items() if key.startswith(_TASK)]
+
+
+def _steps(tasks: Iterable[Task]) -> list[tuple[StepResult, Part | None]]:
     steps = [
-        (StepResult(**entry.facts["result"]), entry.parts)
-        for entry in entries
-        if "result" in entry.facts
+        (StepResult(**task["result"]), Part(**task["part"]) if "part" in task else None)
+        for task in tasks
+        if "result" in task
     ]
     return sorted(steps, key=lambda step: (step[0].src_table, step[0].step))
 
 
-def _touched(warehouse: Warehouse, part: Part) -> DataFrame:
-    return warehouse.read_part(part).filter(f"{ORIGIN} IS NOT NULL")
+def _earlier_runs(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.folder}/closed_runs")
+
+
+def _note_name(run_name: str) -> str:
+    return hashlib.sha256(run_name.encode()).hexdigest()
+
+
+def _remember_last_run(warehouse: Warehouse) -> None:
+    """The commit marker names only the last closed run, so leave a note before it is displaced."""
+    name, notes = warehouse.facts.get(_LAST_RUN), _earlier_runs(warehouse)
+    if name and not notes.has(_note_name(name)):
+        notes.write_note(_note_name(name), name)
 
 
 def _first_line(error: Exception) -> str:

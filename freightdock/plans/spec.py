@@ -182,6 +182,11 @@ class LoadSpec:
     def fee_fields(self) -> list[Field]:
         return [field for field in self.charge_fields if field.charge_type_id is not None]
 
+    @property
+    def has_children(self) -> bool:
+        """Whether any rule feeds wagons or charges."""
+        return bool(self.child_fields or self.fee_fields)
+
     @property
     def state_field(self) -> Field | None:
         return next((field for field in self.parent_fields if field.column == STATE_COLUMN), None)

@@ -1,8 +1,8 @@
 """The steps of a load, as functions from DataFrames to DataFrames.
 
-Each takes the rows that ``convert`` gives. Rows are first reduced to one per document or child
-and only then compared with versions and stored tables, so a document with millions of lines
-reaches no shuffle whole.
+Each takes the rows that ``convert`` gives, and the inserts also their ``latest_versions``. Rows are
+first reduced to one per document or child and only then compared with versions and stored tables,
+so a document with millions of lines reaches no shuffle whole.
 
 A backlog of reports needs no loop. Importing them one by one inserts a document or child from the
 first report that offers it, and leaves the update columns as the last report has them. Both are
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.functions.text import quote
+from freightdock.functions.text import quote, sql_string
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE, new_charges, unpivot_charges
 from freightdock.operators.conversion import Field
 from freightdock.operators.ids import assign_ids
@@ -36,10 +36,13 @@ UPDATE_STEP = 2
 CHILD_STEP = 3
 
 # Hidden columns of a step's result: the staged row that a stored row was inserted or updated from,
-# and whether an update changed a value.
+# the values that an update found, and whether it changes any.
 ORIGIN = "_origin"
+BEFORE = "_before"
 CHANGED = "_changed"
 
+Versions = DataFrame | None
+
 
 def fields_used(spec: LoadSpec) -> dict[int, list[Field]]:
     """The fields in which a bad cell fails each step of a strict load."""
@@ -51,70 +54,98 @@ def fields_used(spec: LoadSpec) -> dict[int, list[Field]]:
     }
 
 
-def insert_new(rows: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame:
+def insert_new(rows: DataFrame, latest: Versions, target: DataFrame, spec: LoadSpec) -> DataFrame:
     """The documents to append: for each key that the target lacks, its last candidate row.
 
     A candidate is sound, live and of its report's latest version. So a voided latest version
     hides the document; no older one stands in.
     """
     columns = [field.name for field in spec.parent_fields]
-    chosen = choose_latest(_candidates(rows, spec, columns), rows, spec, spec.key.names)
+    chosen = choose_latest(_candidates(rows, spec, columns), latest, spec, spec.key.names)
     return new_rows(chosen, target, spec.key).select(*map(quote, columns), _origin(spec))
 
 
-def update_existing(rows: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame:
-    """The whole target, with the update columns of reported documents overwritten.
+def recency(spec: LoadSpec) -> list[str]:
+    """The columns in whose order a document's newest row is the greatest."""
+    return unique([*spec.order.reports, *version_columns(spec), *spec.order.columns])
+
+
+def find_updates(rows: DataFrame, target: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
+    """Per reported document of the target: its id, ``keep``, and its new update columns.
 
     The key's newest sound row wins, even if it is void, blank or older than the stored version.
-    That is how a stored document becomes voided. ``ORIGIN`` is null in the rows left alone.
+    That is how a stored document becomes voided. No other column of the target is read.
     """
-    updated = [field.column for field in spec.update_fields]
-    recency = unique([*spec.order.reports, *version_columns(spec), *spec.order.columns])
-    reported = rows.filter("is_sound").select(
-        *unique([*spec.key.names, *recency]),
-        *(F.col(quote(name)).alias(f"new_{name}") for name in updated),
-    )
-    newest = greatest_per(reported, spec.key.names, recency).select(
-        *spec.key.names,
-        *(quote(f"new_{name}") for name in updated),
-        _origin(spec),
+    updated = [quote(field.column) for field in spec.update_fields]
+    values = f"struct({', '.join(updated)})"
+    ranked = unique([*spec.key.names, *recency(spec)])
+    reported = rows.filter("is_sound").selectExpr(*map(quote, ranked), f"{values} AS _after")
+    newest = greatest_per(reported, spec.key.names, recency(spec))
+    offers = newest.select(*spec.key.names, "_after", _origin(spec))
+    return matched_rows(target, offers, spec.key).selectExpr(
+        quote(target.columns[0]),
+        *(f"_after.{name}" for name in updated),
+        f"{values} AS {BEFORE}",
+        f"NOT ({values} <=> _after) AS {CHANGED}",
+        ORIGIN,
+        *keep,
     )
 
+
+def changed_columns(spec: LoadSpec) -> Column:
+    """The update columns in which a row of ``find_updates`` differs, trailing spaces aside."""
+
+    def name_if_changed(field: Field) -> str:
+        old, new = f"{BEFORE}.{quote(field.column)}", quote(field.column)
+        same = f"rtrim({old}) <=> rtrim({new})" if field.is_text else f"{old} <=> {new}"
+        return f"if({same}, NULL, {sql_string(field.column)})"
+
+    return F.expr(f"array_compact(array({', '.join(map(name_if_changed, spec.update_fields))}))")
+
+
+def apply_updates(target: DataFrame, updates: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The rows of ``target`` with the changes that ``find_updates`` has found for them."""
+    row_id, updated = target.columns[0], [field.column for field in spec.update_fields]
+    changes = updates.filter(CHANGED).select(row_id, F.struct(*map(quote, updated)).alias("_after"))
+
     def final_value(name: str) -> str:
-        old, new = quote(name), quote(f"new_{name}")
-        return f"if({ORIGIN} IS NULL, {old}, {new}) AS {old}" if name in updated else old
+        old = quote(name)
+        return f"if(_after IS NULL, {old}, _after.{old}) AS {old}" if name in updated else old
 
-    same = " AND ".join(["true", *(f"{quote(n)} <=> {quote(f'new_{n}')}" for n in updated)])
-    return matched_rows(target, newest, spec.key, "left").selectExpr(
-        *map(final_value, target.columns),
-        ORIGIN,
-        f"{ORIGIN} IS NOT NULL AND NOT ({same}) AS {CHANGED}",
-    )
+    return target.join(changes, row_id, "left").selectExpr(*map(final_value, target.columns))
+
+
+def insert_dependents(
+    rows: DataFrame, latest: Versions, parents: DataFrame, stored: DataFrame, spec: LoadSpec
+) -> DataFrame:
+    """The children or the charges to append, whichever the kind of document has."""
+    insert = insert_children if spec.child_fields else insert_charges
+    return insert(rows, latest, parents, stored, spec)
 
 
 def insert_children(
-    rows: DataFrame, parents: DataFrame, children: DataFrame, spec: LoadSpec
+    rows: DataFrame, latest: Versions, parents: DataFrame, children: DataFrame, spec: LoadSpec
 ) -> DataFrame:
     """The children to append: those of each latest version that a stored parent still lacks."""
     parent_id = parents.columns[0]
-    owned = attach_parent_key(listed_children(rows, spec), parents, spec.key)
+    owned = attach_parent_key(listed_children(rows, latest, spec), parents, spec.key)
     values = (F.col(quote(field.name)).alias(field.column) for field in spec.child_fields)
     offered = owned.select(parent_id, *values, _origin(spec, parent_id))
     return new_children(offered, children, parent_id, spec.child_key)
 
 
-def listed_children(rows: DataFrame, spec: LoadSpec) -> DataFrame:
+def listed_children(rows: DataFrame, latest: Versions, spec: LoadSpec) -> DataFrame:
     """Each document's children according to its candidate rows; of repeated lines the last."""
     child_key = spec.reported_child_key
     names = [field.name for field in spec.child_fields]
     offers = child_key.attach(_candidates(rows, spec, names))
     if spec.options.duplicates == "merge":
         offers = offers.filter(child_key.is_full())
-    return choose_latest(offers, rows, spec, [*spec.key.names, *child_key.names])
+    return choose_latest(offers, latest, spec, [*spec.key.names, *child_key.names])
 
 
 def insert_charges(
-    rows: DataFrame, parents: DataFrame, charges: DataFrame, spec: LoadSpec
+    rows: DataFrame, latest: Versions, parents: DataFrame, charges: DataFrame, spec: LoadSpec
 ) -> DataFrame:
     """The charges to append: one per stored parent and type that has no amount yet.
 
@@ -126,19 +157,19 @@ def insert_charges(
     others = [name for name in candidates.columns if name not in fees]
     offers = unpivot_charges(candidates, others, spec.fee_fields)
     identity = [*spec.key.names, CHARGE_TYPE]
-    chosen = choose_latest(offers, rows, spec, identity, prefer=[_lowest("rule_id")])
+    chosen = choose_latest(offers, latest, spec, identity, prefer=[_lowest("rule_id")])
     fresh = new_charges(attach_parent_key(chosen, parents, spec.key), charges, parent_id)
     return fresh.select(parent_id, CHARGE_TYPE, AMOUNT, _origin(spec, "rule_id", parent_id))
 
 
-def as_stored(new: DataFrame, target: DataFrame) -> DataFrame:
+def as_stored(new: DataFrame, target: DataFrame, highest_given: int = 0) -> DataFrame:
     """The result of an insert step with fresh ids, and with null in the unmapped columns."""
-    return conform(assign_ids(new, target, [ORIGIN]), target.schema, [ORIGIN])
+    return conform(assign_ids(new, target, [ORIGIN], highest_given), target.schema, [ORIGIN])
 
 
 def choose_latest(
     offers: DataFrame,
-    report_rows: DataFrame,
+    latest: Versions,
     spec: LoadSpec,
     identity: Sequence[str],
     prefer: Sequence[Column] = (),
@@ -149,15 +180,15 @@ def choose_latest(
     row is, so only that one needs to be compared with the report's versions.
     """
     if spec.options.duplicates == "keep":
-        return keep_latest(offers, spec, report_rows)
+        return keep_latest(offers, spec, latest)
     scope = version_scope(spec)
     versions = version_columns(spec) if spec.group_fields else []
     last = [*prefer, *spec.order.columns]
     newest = greatest_per(offers, unique([*scope, *identity]), [*versions, *last])
-    latest = keep_latest(newest, spec, report_rows)
+    current = keep_latest(newest, spec, latest)
     if set(scope) <= set(identity):
-        return latest
-    return greatest_per(latest, identity, [*map(_lowest, spec.order.reports), *last])
+        return current
+    return greatest_per(current, identity, [*map(_lowest, spec.order.reports), *last])
 
 
 def _candidates(rows: DataFrame, spec: LoadSpec, values: Sequence[str]) -> DataFrame:

@@ -34,9 +34,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 _checkpoint_lock = threading.Lock()
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
+_setting_locks: dict[frozenset[str], threading.RLock] = {}
 
 
 def build_session(
@@ -101,22 +104,23 @@ def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> l
     """
     if len(tasks) < 2:
         return [task() for task in tasks]
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(min(len(tasks), _MAX_ACTIONS_AT_ONCE)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block only."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply session settings inside the block only. Threads that set the same ones take turns."""
+    with _setting_locks.setdefault(frozenset(settings), threading.RLock()):
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -168,6 +168,9 @@ TABLES = {
         version_role=T.ShortType(),
         charge_type_id=BIGINT,
     ),
+    "waybill_corrections": schema_of(
+        correction_id=BIGINT, line_id=BIGINT, column_name=TEXT, new_value=TEXT, corrected_at=TIME
+    ),
     "charge_types": schema_of(charge_type_id=BIGINT, charge_name=TEXT),
     "change_log": schema_of(
         change_version=BIGINT,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +15,20 @@ _LENIENT_DECODING = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
-_settings_lock = threading.Lock()
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Add ``byte_count``, ``is_utf8`` and ``content``, the file's bytes after any UTF-8 mark."""
-    raw = "coalesce(file_bytes, X'')"
-    is_utf8 = f"substring({raw}, 1, {len(UTF8_MARK)}) = X'{UTF8_MARK.hex()}'"
-    return files.selectExpr(
-        "*",
-        f"bigint(length({raw})) AS byte_count",
-        f"{is_utf8} AS is_utf8",
-        f"if({is_utf8}, substring({raw}, {len(UTF8_MARK) + 1}), {raw}) AS content",
-    )
+def has_utf8_mark(content: Column) -> Column:
+    return F.substring(content, 1, len(UTF8_MARK)) == F.lit(UTF8_MARK)
+
+
+def without_utf8_mark(content: Column) -> Column:
+    rest = F.substr(content, F.lit(len(UTF8_MARK) + 1))
+    return F.when(has_utf8_mark(content), rest).otherwise(content)
 
 
 def with_decoded(rows: DataFrame, name: str, content: Column, encoding: str) -> DataFrame:
     """Add ``content`` as text: read as UTF-8 where ``is_utf8`` holds, else as ``encoding``."""
     utf8 = F.make_valid_utf8(content.cast("string"))
     text = F.when(F.col("is_utf8"), utf8).otherwise(F.decode(content, encoding))
-    with _settings_lock, sql_settings(rows.sparkSession, _LENIENT_DECODING):
+    with sql_settings(rows.sparkSession, _LENIENT_DECODING):
         return rows.withColumn(name, text)

@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
@@ -29,10 +30,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if there is no folder."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return self._matching("[^._]*")
+
+    def partitions(self) -> list[str]:
+        """The sorted names of the form ``column=value`` in the folder."""
+        return self._matching("*=*")
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
 
     def read_note(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
@@ -52,3 +57,9 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
+
+    def _matching(self, pattern: str) -> list[str]:
+        if not self.exists():
+            return []
+        found = self._fs.listStatus(self._path, self._new_filter(pattern))
+        return sorted(status.getPath().getName() for status in found)

@@ -2,140 +2,146 @@
 
 A file called ``<number>__<name>`` has that number as its ``file_id``, which gives the order of
 arrival and must be unique. Any other file gets an id from its modification time and path. Names may
-be percent-encoded. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden, so a
-sender can upload under such a name and then rename.
+be percent-encoded. Names that start with ``.`` or ``_`` are hidden, so a sender can upload under
+such a name and then rename. Beyond that, neither name nor size changes how a file is read.
 
-Spark reads the contents. It neither shows files of no bytes nor writes loose files, so those two
-things go through ``pyarrow.fs``.
+Executors list the files and read them in splits; the listing is a DataFrame like any other.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, partial, reduce
-from urllib.parse import quote as percent_encode
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightdock.runtime import materialise, scratch_folder
+from freightdock.runtime import materialise, scratch_folder, ship_library
+from freightdock.sources import loose_files
 from freightdock.sources.filesystem import Folder
-from freightdock.sources.large_files import SplitReports
-from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat, Reports
+from freightdock.sources.loose_files import NUMBER_SEPARATOR, Batches
+from freightdock.sources.reports import ReportError, ReportFormat, Reports, decoded
 
-NUMBER_SEPARATOR = "__"
-
-# A file up to this size is read whole by one task; a larger one is split among many.
-WHOLE_FILE_BYTES = 32 << 20
+# A task reads the lines that start within this many bytes of a file.
+SPLIT_BYTES = 8 << 20
 
+_LISTERS = 4
 _LEAST_BYTES_PER_TASK = 1 << 20
 _MOST_BYTES_PER_TASK = 128 << 20
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_NUMBER = rf"(?<![^/])(-?[0-9]+){NUMBER_SEPARATOR}"
-_HIDDEN = re.compile(r"(\A|/)[._]|\._COPYING_\Z")
+_SIZES = ("coalesce(sum(byte_count), 0) AS total", "coalesce(max(byte_count), 0) AS largest")
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """The ``files`` of an inbox at one moment: the file columns, ``inbox`` and ``path``."""
+
+    files: DataFrame
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Inbox:
+        """List a folder, or one file. It has to exist, and no source may use a number twice."""
+        root = Folder(spark, folder)
+        if not root.exists():
+            raise FileNotFoundError(f"there is nothing at {root.uri}")
+        ship_library(spark)
+        lister = partial(loose_files.list_files, inbox=root.uri, listers=_LISTERS)
+        found = spark.range(0, _LISTERS, 1, _LISTERS).mapInArrow(lister, loose_files.LISTING)
+
+        number, seen = ("src_table", "file_id"), Observation()
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        twin = F.min("path").over(Window.partitionBy(*number))
+        clash = "min(if(twin < path, twin || ' and ' || path, NULL)) AS clash"
+        files = materialise(
+            _identify(found, root.uri)
+            .repartition(tasks, *number)
+            .withColumn("twin", twin)
+            .observe(seen, *map(F.expr, [*_SIZES, clash]))
+            .drop("twin")
+        )
+        if seen.get["clash"]:
+            raise ReportError(f"{seen.get['clash']} have the same number")
+        return cls(files, seen.get["total"], seen.get["largest"])
+
+    @classmethod
+    def of_listing(cls, files: DataFrame) -> Inbox:
+        """The inbox that consists of some ``files`` of an earlier listing."""
+        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(files.repartition(tasks, "path"), *files.selectExpr(*_SIZES).first())
+
+    def of_sources(self, sources: Collection[str]) -> Inbox:
+        return replace(self, files=self.files.filter(F.col("src_table").isin(*sources)))
+
+    def in_tasks(self) -> DataFrame:
+        """The files, dealt out so that a task has neither a few small ones nor very many."""
+        most = self.total_bytes // _LEAST_BYTES_PER_TASK + 1
+        least = self.total_bytes // _MOST_BYTES_PER_TASK + 1
+        if least > int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return self.files.repartition(least, "path")
+        return self.files.coalesce(most)
 
 
 class InboxReports(Reports):
-    """The files that lie in an inbox when this is created, or one file. It has to exist."""
+    """The files of an inbox, read in splits of whole lines."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        folder: str,
+        inbox: Inbox,
         report_format: ReportFormat = ReportFormat(),
-        *,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        split_bytes: int = SPLIT_BYTES,
     ) -> None:
-        self.spark = spark
-        self.folder = _existing_inbox(spark, folder)
-        self.format = report_format
-        self._whole_file_bytes = whole_file_bytes
-        self._scan = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        self._listing = _list_files(self.folder)
-        _check_numbers(self._listing)
-
-    def files(self) -> DataFrame:
-        """Every file whole, laid out like ``report_files``, for archiving or transcoding."""
-        return self._whole_files(sys.maxsize)
-
-    def header_lines(self) -> DataFrame:
-        return reduce(DataFrame.union, (share.header_lines() for share in self._by_size))
-
-    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        return reduce(DataFrame.union, (share.numbered_lines(per_file) for share in self._by_size))
-
-    @cached_property
-    def _by_size(self) -> list[Reports]:
-        limit = self._whole_file_bytes
-        small = ArchivedReports(self._whole_files(limit), self.format)
-        if all(file.size <= limit for file in self._listing.values()):
-            return [small]
-        reader = self.spark.read.options(lineSep=self.format.line_end, recursiveFileLookup=True)
-        large = reader.text(self.folder).filter(f"_metadata.file_size > {limit}")
-        return [small, SplitReports(large, self.format, partial(_identify, inbox=self.folder))]
-
-    def _whole_files(self, largest: int) -> DataFrame:
-        size = sum(file.size for file in self._listing.values() if file.size <= largest)
-        files = _as_deliveries(self._scan.filter(f"_metadata.file_size <= {largest}"), self.folder)
-        if empty := {name: file for name, file in self._listing.items() if file.size == 0}:
-            uris = [f"{self.folder}/{percent_encode(name)}" for name in empty]
-            times = pa.array([file.mtime for file in empty.values()], pa.timestamp("us", "UTC"))
-            listed = self.spark.createDataFrame(pa.table({"uri": uris, "modified": times}))
-            listed = _identify(listed, self.folder).withColumn("file_bytes", F.lit(b""))
-            files = files.union(listed.select(files.columns))
-        return _in_even_tasks(files, size)
-
-
-def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an inbox as they arrive, as a stream laid out like ``report_files``.
-
-    Each file is read whole, and files of no bytes are not seen.
-    """
-    inbox = _existing_inbox(spark, folder)
-    scan = spark.readStream.load(inbox, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return _as_deliveries(scan, inbox)
-
-
-def write_inbox(files: DataFrame, folder: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Write rows laid out like ``report_files`` as the files of an inbox, on the executors.
-
-    The file id goes into each name, so files of one name do not overwrite each other. A file
-    appears under its name only when it is complete, and a retried task writes it again the same.
-    Returns ``file_id`` and the ``keep`` columns of the written files.
-    """
-    inbox = Folder(files.sparkSession, folder)
-    inbox.create()
-    location = _arrow_location(inbox.uri)
-    receipt = files.select("file_id", *keep).schema
-
-    # Nested functions travel with the task, so executors need not have this package installed.
-    def encode(name: str, longest: int = 200) -> str:
-        name = name[:longest]
-        while len(encoded := percent_encode(name, safe="")) > longest:
-            name = name[:-1]
-        return f"%{ord(name[0]):X}{encoded[1:]}" if name.startswith((".", "_")) else encoded
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(location)
+        self._inbox, self._split_bytes = inbox, split_bytes
+        super().__init__(self._read, report_format)
+
+    def of_sources(self, sources: Collection[str]) -> Reports:
+        return InboxReports(self._inbox.of_sources(sources), self.format, self._split_bytes)
+
+    def _read(self) -> DataFrame:
+        ship_library(self._inbox.files.sparkSession)
+        splits = self._splits()
+        schema = f"{splits.schema.toDDL()}, head binary, file_bytes binary"
+        return decoded(splits.mapInArrow(self._task(loose_files.read_splits), schema), self.format)
+
+    def _splits(self) -> DataFrame:
+        """Each split's ``offset`` and ``lines_before``, which takes a count of the earlier ones."""
+        inbox, size = self._inbox, self._split_bytes
+        if inbox.largest_bytes <= size:
+            return inbox.in_tasks().selectExpr("*", "0L AS offset", "0L AS lines_before")
+        cores = inbox.files.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, inbox.total_bytes // _MOST_BYTES_PER_TASK)
+        offsets = f"explode(sequence(0L, greatest(byte_count - 1, 0), {size})) AS offset"
+        splits = inbox.files.selectExpr("*", offsets).repartition(tasks)
+        schema = f"{splits.schema.toDDL()}, line_ends bigint"
+        earlier = F.sum("line_ends").over(Window.partitionBy("path").orderBy("offset"))
+        return materialise(
+            splits.mapInArrow(self._task(loose_files.count_line_ends), schema)
+            .withColumn("lines_before", earlier + (F.col("offset") > 0).cast("int"))
+            .repartition(tasks)
+        )
+
+    def _task(self, function: Callable[..., Batches]) -> Callable[[Batches], Batches]:
+        line_end = self.format.line_end.encode()
+        return partial(function, line_end=line_end, split_bytes=self._split_bytes)
+
+
+def write_inbox(files: DataFrame, folder: str) -> None:
+    """Write rows laid out like ``report_files`` as the files of an inbox, on the executors."""
+    root = Folder(files.sparkSession, folder)
+    root.create()
+    inbox = root.uri
+
+    def write(batches: Batches) -> Batches:
         for batch in batches:
-            for source in batch["src_table"].unique().to_pylist():
-                filesystem.create_dir(f"{root}/{encode(source)}")
             for file in batch.to_pylist():
-                parent = f"{root}/{encode(file['src_table'])}"
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as stream:
+                with loose_files.new_file(inbox, file) as stream:
                     stream.write(file["file_bytes"] or b"")
-                name = f"{file['file_id']}{NUMBER_SEPARATOR}{encode(file['file_name'])}"
-                filesystem.move(draft, f"{parent}/{name}")
-            yield batch.select(receipt.names)
+            yield batch.select(["file_id"])
 
-    wanted = files.select("file_id", "src_table", "file_name", "file_bytes", *keep)
-    return materialise(wanted.mapInArrow(write, receipt))
+    ship_library(files.sparkSession)
+    wanted = files.select("file_id", "src_table", "file_name", "file_bytes")
+    wanted.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def restore_inbox(files: DataFrame) -> str:
@@ -145,71 +151,20 @@ def restore_inbox(files: DataFrame) -> str:
     return folder
 
 
-def _existing_inbox(spark: SparkSession, folder: str) -> str:
-    inbox = Folder(spark, folder)
-    if not inbox.exists():
-        raise FileNotFoundError(f"there is nothing at {inbox.uri}")
-    return inbox.uri
-
-
-def _arrow_location(uri: str) -> str:
-    return uri.removeprefix("file:").replace("s3a://", "s3://", 1)
-
-
-def _list_files(inbox: str) -> dict[str, pyarrow.fs.FileInfo]:
-    """The visible files, by their path below the inbox."""
-    filesystem, root = pyarrow.fs.FileSystem.from_uri(_arrow_location(inbox))
-    if (single := filesystem.get_file_info(root)).is_file:
-        return {single.base_name: single}
-    found = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-    files = {file.path.removeprefix(f"{root}/"): file for file in found if file.is_file}
-    return {name: file for name, file in files.items() if not _HIDDEN.search(name)}
-
-
-def _check_numbers(paths: Iterable[str]) -> None:
-    """Two files of one source with the same number could not be told apart later."""
-    first_paths: dict[tuple[str, int], str] = {}
-    for path in paths:
-        if numbered := re.search(rf"{_NUMBER}[^/]*\Z", path):
-            first = first_paths.setdefault((path.split("/")[0], int(numbered[1])), path)
-            if first != path:
-                raise ReportError(f"{first} and {path} have the same number")
-
-
-def _in_even_tasks(files: DataFrame, size: int) -> DataFrame:
-    """Spark plans a task per few dozen files, however small, and gives the first the largest.
-
-    So tiny tasks are merged, and an inbox that is one wave of work for the cores is dealt out
-    evenly among them. A large one has enough tasks to even itself out and is not shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if 2 * _LEAST_BYTES_PER_TASK < size / cores < _MOST_BYTES_PER_TASK:
-        return files.repartition(cores, "file_id")
-    return files.coalesce(1 + size // _LEAST_BYTES_PER_TASK)
-
-
-def _as_deliveries(binary_files: DataFrame, inbox: str) -> DataFrame:
-    files = binary_files.selectExpr(
-        "_metadata.file_path AS uri", "modificationTime AS modified", "content AS file_bytes"
-    )
-    return _identify(files, inbox).drop("uri", "modified")
-
-
 def _identify(files: DataFrame, inbox: str) -> DataFrame:
-    """Add a file's id, source, name and time of receipt, from its ``uri`` and ``modified``."""
-    depth = len([piece for piece in inbox.split("/") if piece])
-    below = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{0,{depth}}}', '')"
-    numbered = rf"{_NUMBER}(?=[^/]*\z)"
+    """Give listed files their id, source, name and time of receipt."""
+    numbered = rf"(?<![^/])(-?[0-9]+){NUMBER_SEPARATOR}(?=[^/]*\z)"
     number = f"try_cast(regexp_extract(below, r'{numbered}') AS bigint)"
     by_time = "(unix_seconds(modified) << 31) + pmod(xxhash64(below), 1L << 31)"
     source = r"regexp_extract(below, r'\A([^/]*)/')"
     name = rf"regexp_replace(below, r'\A[^/]*/|{numbered}', '')"
-    return files.selectExpr("*", f"{_unescaped(below)} AS below").selectExpr(
+    below = F.when(F.col("path") != "", F.col("path")).otherwise(inbox.rpartition("/")[2])
+    return files.withColumns({"below": below, "inbox": F.lit(inbox)}).selectExpr(
         f"coalesce({number}, {by_time}) AS file_id",
-        f"coalesce({_unescaped(source)}, {source}) AS src_table",
-        f"coalesce({_unescaped(name)}, {name}) AS file_name",
+        f"coalesce(full_names[0], {_unescaped(source)}, {source}) AS src_table",
+        f"coalesce(full_names[1], {_unescaped(name)}, {name}) AS file_name",
         "CAST(modified AS timestamp_ntz) AS received_at",
-        *files.columns,
+        *("byte_count", "inbox", "path"),
     )
 
 

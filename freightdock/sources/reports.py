@@ -8,8 +8,8 @@ silently, and binds all files to the header of one.
 from __future__ import annotations
 
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Literal
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
 from freightdock.schemas import TEXT_LENGTH
-from freightdock.sources.encoding import with_content, with_decoded
+from freightdock.sources.encoding import has_utf8_mark, with_decoded, without_utf8_mark
 
 FILE_COLUMNS = ("file_id", "src_table", "file_name", "received_at", "byte_count")
 
@@ -85,111 +85,110 @@ class ReportFormat:
     def with_text(self, rows: DataFrame, name: str, content: Column) -> DataFrame:
         """Add ``content``, decoded as ``is_utf8`` says, without line breaks that end no line."""
         stray_break = "\n" if self.line_end == "\r" else "\r"
-        decoded = with_decoded(rows, name, content, self.encoding)
-        return decoded.withColumn(name, F.replace(name, F.lit(stray_break)))
+        texts = with_decoded(rows, name, content, self.encoding)
+        return texts.withColumn(name, F.replace(name, F.lit(stray_break)))
 
+    def with_header(self, files: DataFrame) -> DataFrame:
+        """Add the cells of ``header_line`` as ``header``, with aliases resolved."""
+        files = files.withColumn("header", self.split_cells(F.col("header_line")))
+        if not self.aliases:
+            return files
+        fields = constant(self.aliases, "map<string, map<string, string>>")
 
-class Reports(ABC):
-    """A set of delivered report files, wherever they are kept."""
+        def resolve(name: Column) -> Column:
+            meant = fields[F.col("src_table")][name]
+            return F.when(~F.array_contains("header", meant), meant).otherwise(name)
 
-    format: ReportFormat
+        return files.withColumn("header", F.transform("header", resolve))
 
-    @abstractmethod
-    def header_lines(self) -> DataFrame:
-        """The file columns and ``header_line``, null for a file without lines."""
 
-    @abstractmethod
-    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        """The file columns, ``per_file``, ``line_no`` and ``line``."""
+class Reports:
+    """A set of delivered report files, wherever they are kept. ``read`` gives them ``decoded``."""
+
+    def __init__(self, read: Callable[[], DataFrame], report_format: ReportFormat) -> None:
+        self.format = report_format
+        self._read_splits = read
 
     def of_sources(self, sources: Collection[str]) -> Reports:
-        """Only the files that were handed in as one of ``sources``."""
-        return _SomeSources(self, sources)
+        """Only the files that were handed in as one of ``sources``; no other is decoded."""
+        is_wanted = F.col("src_table").isin(*sources)
+        return Reports(lambda: self._decoded.filter(is_wanted), self.format)
+
+    @contextmanager
+    def decoded_once(self) -> Iterator[Reports]:
+        """The same reports, which inside the block are read and decoded only at their first use."""
+        kept = self._decoded.select("*").persist()
+        try:
+            yield Reports(lambda: kept, self.format)
+        finally:
+            kept.unpersist()
 
     def headers(self) -> DataFrame:
         """One row per file, with ``header_line`` and its cells as ``header``; null if no lines."""
-        return self._with_header(self.header_lines())
+        firsts = self._decoded.filter("lines_before = 0")
+        return self.format.with_header(firsts.select(*FILE_COLUMNS, "header_line"))
 
     def lines(self, **per_file: Column) -> DataFrame:
         """One row per line: the file columns, ``line_no``, ``line``, ``kind`` and ``cells``.
 
         A file without lines gives one row in which those four are null. ``per_file`` adds columns
-        computed from the file columns and ``header``, once per file rather than once per line.
+        computed from the file columns and ``header``, once per split rather than once per line.
         """
-        line = F.col("line")
-        return self.numbered_lines(per_file).withColumns(
-            {
-                "kind": self.format.line_kind(F.col("line_no"), line),
-                "cells": self.format.split_cells(line),
-            }
+        kept, line = [*FILE_COLUMNS, *per_file], F.col("line")
+        return (
+            self.format.with_header(self._decoded)
+            .select("*", *(value.alias(name) for name, value in per_file.items()))
+            .selectExpr(*kept, "lines_before", "posexplode_outer(lines) AS (line_index, line)")
+            .filter("line IS NOT NULL OR lines_before = 0")
+            .selectExpr(*kept, "int(lines_before + line_index + 1) AS line_no", "line")
+            .withColumn("kind", self.format.line_kind(F.col("line_no"), line))
+            .withColumn("cells", self.format.split_cells(line))
         )
 
     def records(self, **per_file: Column) -> DataFrame:
         """The lines that carry data: no headers, empty lines, continuation lines or footers."""
         return self.lines(**per_file).filter(F.col("kind") == RECORD)
 
-    def _with_header(self, files: DataFrame) -> DataFrame:
-        files = files.withColumn("header", self.format.split_cells(F.col("header_line")))
-        if not self.format.aliases:
-            return files
-        fields = constant(self.format.aliases, "map<string, map<string, string>>")
-
-        def resolve(name: Column) -> Column:
-            meant = fields[F.col("src_table")][name]
-            return F.when(~F.array_contains("header", meant), meant).otherwise(name)
-
-        return files.withColumn("header", F.transform("header", resolve))
-
-    def _with_per_file(self, files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
-        return self._with_header(files).select(
-            "*", *(value.alias(name) for name, value in per_file.items())
-        )
+    @cached_property
+    def _decoded(self) -> DataFrame:
+        return self._read_splits()
 
 
 class ArchivedReports(Reports):
     """Files held as rows laid out like ``report_files``. Reading them takes no shuffle."""
 
     def __init__(self, files: DataFrame, report_format: ReportFormat = ReportFormat()) -> None:
-        self.files = files
-        self.format = report_format
-
-    def header_lines(self) -> DataFrame:
-        undecoded, line_end = F.col("content").cast("string"), self.format.line_end
-        first_line = F.substring_index(undecoded, line_end, 1).cast("binary")
-        files = self.format.with_text(with_content(self.files), "text", first_line)
-        has_lines = (F.col("text") != "") | undecoded.contains(line_end)
-        return files.select(*FILE_COLUMNS, F.when(has_lines, F.col("text")).alias("header_line"))
-
-    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        kept = [*FILE_COLUMNS, *per_file]
-        return (
-            self._with_per_file(self._files_in_lines, per_file)
-            .selectExpr(*kept, "posexplode_outer(lines) AS (line_index, line)")
-            .selectExpr(*kept, "line_index + 1 AS line_no", "line")
-        )
-
-    @cached_property
-    def _files_in_lines(self) -> DataFrame:
-        """Each file with the array of its ``lines``; an empty last piece is no line."""
-        lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
-        return (
-            self.format.with_text(with_content(self.files), "text", F.col("content"))
-            .withColumn("pieces", F.split("text", self.format.line_end))
-            .selectExpr(*FILE_COLUMNS, f"{lines} AS lines")
-            .selectExpr("*", "get(lines, 0) AS header_line")
+        content = F.coalesce("file_bytes", F.lit(b""))
+        whole = files.withColumns(
+            {
+                "file_bytes": content,
+                "byte_count": F.length(content).cast("long"),
+                "head": F.lit(None).cast("binary"),
+                "lines_before": F.lit(0),
+            }
         )
+        super().__init__(lambda: decoded(whole, report_format), report_format)
 
 
-class _SomeSources(Reports):
-    """A share of other reports. The filter reaches their scan, so no other file is decoded."""
-
-    def __init__(self, reports: Reports, sources: Collection[str]) -> None:
-        self.format = reports.format
-        self._reports = reports
-        self._is_wanted = F.col("src_table").isin(*sources)
+def decoded(splits: DataFrame, report_format: ReportFormat) -> DataFrame:
+    """For each split, the file columns, ``header_line``, ``lines_before`` and its ``lines``.
 
-    def header_lines(self) -> DataFrame:
-        return self._reports.header_lines().filter(self._is_wanted)
-
-    def numbered_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        return self._reports.numbered_lines(per_file).filter(self._is_wanted)
+    A split holds whole lines as ``file_bytes``. Unless it is its file's first, it also has the
+    file's first line as ``head``. An empty piece after the last line end is no line.
+    """
+    raw, line_end = F.col("file_bytes"), report_format.line_end
+    start = F.coalesce("head", raw)
+    undecoded = without_utf8_mark(start).cast("string")
+    first_line = F.substring_index(undecoded, line_end, 1).cast("binary")
+    content = F.when(F.col("lines_before") == 0, without_utf8_mark(raw)).otherwise(raw)
+
+    texts = splits.withColumn("is_utf8", has_utf8_mark(start))
+    texts = report_format.with_text(texts, "first_line", first_line)
+    has_lines = (F.col("first_line") != "") | undecoded.contains(line_end)
+    lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')) AS lines"
+    return (
+        report_format.with_text(texts, "text", content)
+        .withColumn("header_line", F.when(has_lines, F.col("first_line")))
+        .withColumn("pieces", F.split("text", line_end))
+        .selectExpr(*FILE_COLUMNS, "header_line", "lines_before", lines)
+    )

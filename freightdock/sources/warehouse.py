@@ -1,78 +1,69 @@
 """A folder of Parquet tables that a stopped job cannot leave half-written.
 
-Parquet has no in-place update and cannot be overwritten while it is read. So every write goes to a
-fresh folder, and counts only once a numbered note in ``journal/`` says that it is appended to a
-table or takes the place of all or some of its files::
+Parquet cannot be overwritten while it is read. So every write goes to fresh folders, and counts
+only once a commit marker names them. The newest marker alone says what each table consists of::
 
-    <folder>/journal/0000000007.json
-    <folder>/data/waybills/<unique name>/part-*.parquet
+    <folder>/commits/0000000007.json
+    <folder>/data/waybills/<unique name>/_month=2024-09/part-*.parquet
 
-Nothing is ever overwritten or deleted. One process writes at a time; a second one is refused when
-it finds its journal number taken.
+Nothing is ever overwritten or deleted, and one process writes at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightdock.functions.literals import no_rows
-from freightdock.functions.text import sql_string
+from freightdock.functions.text import quote
 from freightdock.runtime import in_parallel, scratch_folder
 from freightdock.schemas import TABLES
 from freightdock.sources.filesystem import Folder
 from freightdock.sources.tables import table_path
 
-# In a table of up to this many files it does not pay to look for the rows that a change concerns.
-SMALL_TABLE_FILES = 32
+# Tables of documents are partitioned by the month of this column, if they have it.
+PERIOD_COLUMN = "issued_at"
 
-# Stands for all files of a table wherever the names of some are expected.
+# The column in which ``read_located`` gives a row's folder.
+FOLDER = "_folder"
+
+# Stands for all folders of a table wherever the names of some are expected.
 WHOLE_TABLE = None
 
-_FILE_NAME = "_metadata.file_name"
+_MONTH = "_month"
+_BASE = "base/"
 
 
 @dataclass(frozen=True)
 class Part:
-    """Rows written for a table; ``path`` is relative to the warehouse folder.
+    """Rows written for a table, in ``folders`` below the warehouse.
 
-    ``replaces`` names the files of the table whose place they take, or is ``WHOLE_TABLE``.
+    ``replaces`` names the folders of the table whose place they take, or is ``WHOLE_TABLE``.
     """
 
     table: str
-    path: str
     schema: str
-    replaces: Sequence[str] | None
-
-    @property
-    def columns(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.schema))
-
-
-@dataclass(frozen=True)
-class Entry:
-    """One note of the journal: parts that became visible together, and facts about them."""
-
-    number: int
-    label: str
-    parts: tuple[Part, ...]
-    facts: dict[str, Any]
+    folders: Sequence[str]
+    replaces: Sequence[str] | None = ()
 
 
 class Warehouse:
-    """The tables in ``folder``.
+    """The tables in ``folder``, and the ``facts`` that commits have noted beside them.
 
-    ``base`` maps table names to Parquet paths that hold their contents before the first write.
-    They are only read. By default they are the ``<name>.parquet`` in the folder itself, and a
-    known table that is nowhere starts empty.
+    ``base`` maps table names to Parquet paths, partitioned or not, that hold their contents before
+    the first write. They are only read. By default they are the ``<name>.parquet`` in the folder
+    itself, and a known table that is nowhere starts empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: Mapping[str, str] | None = None):
@@ -83,10 +74,13 @@ class Warehouse:
             found = (name for name in root.names() if name.endswith(".parquet"))
             base = {name.removesuffix(".parquet"): f"{root.uri}/{name}" for name in found}
         self._base = dict(base)
-        self._base_schemas: dict[str, T.StructType] = {}
-        self._journal = Folder(spark, f"{root.uri}/journal")
-        self._entries = [self._read_entry(name) for name in self._journal.names()]
+        self._base_tables: dict[str, dict[str, Any]] = {}
+        self._markers = Folder(spark, f"{root.uri}/commits")
         self._commit_lock = threading.Lock()
+        self.commits = self._count_commits()
+        marker = json.loads(self._markers.read_note(_marker(self.commits))) if self.commits else {}
+        self._tables: dict[str, dict[str, Any]] = marker.get("tables", {})
+        self.facts: Mapping[str, Any] = marker.get("facts", {})
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
@@ -98,24 +92,13 @@ class Warehouse:
         """The same warehouse as a new process would find it."""
         return Warehouse(self.spark, self.folder, self._base)
 
-    @property
-    def entries(self) -> tuple[Entry, ...]:
-        return tuple(self._entries)
-
-    def entry(self, label: str) -> Entry | None:
-        """The newest journal entry with this label."""
-        return next((entry for entry in reversed(self.entries) if entry.label == label), None)
-
     def has(self, table: str) -> bool:
-        return table in self._base or bool(self._parts(table))
+        return table in self._tables or table in self._base
 
     def schema(self, table: str) -> T.StructType:
-        if parts := self._parts(table):
-            return T.StructType([col for col in parts[-1].columns if not col.name.startswith("_")])
-        if table in self._base:
-            if table not in self._base_schemas:
-                self._base_schemas[table] = self.spark.read.parquet(self._base[table]).schema
-            return self._base_schemas[table]
+        if self.has(table):
+            columns = _parsed(self._state(table)["schema"])
+            return T.StructType([each for each in columns if not each.name.startswith("_")])
         if table in TABLES:
             return TABLES[table]
         raise LookupError(f"{self.folder} has no table {table!r}")
@@ -124,114 +107,146 @@ class Warehouse:
         lookups = [partial(self.schema, table) for table in tables]
         return dict(zip(tables, in_parallel(self.spark, lookups)))
 
-    def read(self, table: str, files: Collection[str] | None = WHOLE_TABLE) -> DataFrame:
-        """The table, or its files of the given names, as of now; later commits do not affect it.
+    def folders(self, table: str) -> list[str]:
+        """What a table consists of now: written folders, and partitions of its base."""
+        return self._state(table)["folders"] if self.has(table) else []
 
-        Spark applies conditions on file names to the listing, so other files are never opened.
-        """
-        if not self.has(table):
-            return no_rows(self.spark, self.schema(table))
-        rows = self._scan(table)
-        if retired := self._retired(table):
-            rows = rows.filter(f"NOT {_is_in_files(retired)}")
-        return rows if files is WHOLE_TABLE else rows.filter(_is_in_files(files))
+    def read(self, table: str, folders: Sequence[str] | None = WHOLE_TABLE) -> DataFrame:
+        """The table, or some of its folders, as of now; later commits do not affect it."""
+        return self.read_located(table, folders).drop(FOLDER)
+
+    def read_located(
+        self,
+        table: str,
+        folders: Sequence[str] | None = WHOLE_TABLE,
+        hidden: Iterable[T.StructField] = (),
+    ) -> DataFrame:
+        """``read`` with each row's ``FOLDER``, and ``hidden`` columns where a write had them."""
+        schema = T.StructType([*self.schema(table), *hidden])
+        folders = self.folders(table) if folders is WHOLE_TABLE else folders
+        in_base = [name.removeprefix(_BASE) for name in folders if name.startswith(_BASE)]
+        written = [f"{self.folder}/{name}" for name in folders if not name.startswith(_BASE)]
+        scans = []
+        if written:
+            own = f"regexp_extract({_path_below(self.folder)}, '(.*)/')"
+            scans.append((self.spark.read.schema(schema).parquet(*written), own))
+        if in_base == [""]:
+            scans.append((self.spark.read.schema(schema).parquet(self._base[table]), f"'{_BASE}'"))
+        elif in_base:
+            root = Folder(self.spark, self._base[table]).uri
+            reader = self.spark.read.schema(schema).option("basePath", root)
+            partition = f"'{_BASE}' || substring_index({_path_below(root)}, '/', 1)"
+            scans.append((reader.parquet(*(f"{root}/{name}" for name in in_base)), partition))
+        located = (
+            rows.selectExpr(*map(quote, schema.names), f"{folder} AS {FOLDER}")
+            for rows, folder in scans or [(no_rows(self.spark, schema), "''")]
+        )
+        return reduce(DataFrame.union, located)
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one write, hidden columns included."""
-        return self.spark.read.schema(part.columns).parquet(f"{self.folder}/{part.path}")
-
-    def files(self, table: str) -> list[str]:
-        """The Parquet files that make up a table now, for any tool to read."""
-        if not self.has(table):
-            return []
-        retired = self._retired(table)
-        return [uri for uri in self._scan(table).inputFiles() if uri.split("/")[-1] not in retired]
+        schema, paths = _parsed(part.schema), [f"{self.folder}/{name}" for name in part.folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def is_large(self, table: str) -> bool:
-        return len(self.files(table)) > SMALL_TABLE_FILES
-
-    def files_to_rewrite(
-        self, table: str, changing: Callable[[DataFrame], DataFrame]
-    ) -> list[str] | None:
-        """The names of the files that hold the rows which ``changing`` picks from the table.
-
-        It is ``WHOLE_TABLE`` if the table is small or most of its files are concerned.
-        """
-        count = len(self.files(table))
-        if count <= SMALL_TABLE_FILES:
-            return WHOLE_TABLE
-        located = self.read(table).selectExpr("*", f"{_FILE_NAME} AS _file")
-        names = [name for (name,) in changing(located).select("_file").distinct().collect()]
-        return names if 2 * len(names) <= count else WHOLE_TABLE
-
-    def unused_files(self) -> list[str]:
-        """Replaced and abandoned files, which a retention job may remove after a run has closed."""
-        data = Folder(self.spark, f"{self.folder}/data")
-        if not data.exists():
-            return []
-        written = self.spark.read.load(data.uri, "binaryFile", recursiveFileLookup=True)
-        return sorted(set(written.inputFiles()).difference(*map(self.files, data.names())))
-
-    def write(self, table: str, rows: DataFrame, replaces: Sequence[str] | None = ()) -> Part:
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        replaces: Sequence[str] | None = (),
+        *,
+        by_month: bool = True,
+    ) -> Part:
         """Write rows for a table. Readers see nothing of them until the part is committed.
 
-        They are appended, unless ``replaces`` names files to give way to them, or ``WHOLE_TABLE``.
+        They are appended, unless ``replaces`` names folders to give way, or ``WHOLE_TABLE``.
         Columns whose names start with ``_`` are hidden: they stay with the part and do not become
         columns of the table.
         """
-        path = f"data/{table}/{uuid.uuid4().hex}"
+        path = f"data/{re.sub('[^A-Za-z0-9]+', '_', table)[:60]}/{uuid.uuid4().hex}"
+        if by_month and PERIOD_COLUMN in rows.columns:
+            month = F.substring(F.col(PERIOD_COLUMN).try_cast("date").cast("string"), 1, 7)
+            dated = rows.withColumn(_MONTH, F.coalesce(month, F.lit("none")))
+            dated.write.partitionBy(_MONTH).parquet(f"{self.folder}/{path}")
+            months = Folder(self.spark, f"{self.folder}/{path}").partitions()
+            return Part(table, rows.schema.json(), [f"{path}/{name}" for name in months], replaces)
         rows.write.parquet(f"{self.folder}/{path}")
-        return Part(table, path, rows.schema.json(), replaces)
+        return Part(table, rows.schema.json(), [path], replaces)
 
-    def commit(self, label: str, parts: Iterable[Part] = (), **facts: Any) -> Entry:
-        """Make written parts visible, all of them or none."""
+    def commit(self, label: str, parts: Iterable[Part] = (), /, **facts: Any) -> None:
+        """Make written parts visible and note facts, all or none. A fact of None is forgotten."""
         with self._commit_lock:
-            entry = Entry(len(self._entries) + 1, label, tuple(parts), facts)
-            note = json.dumps(asdict(entry), ensure_ascii=False, indent=1)
-            self._journal.write_note(f"{entry.number:010d}.json", note)
-            self._entries.append(entry)
-        return entry
+            tables = dict(self._tables)
+            for part in parts:
+                before = [] if part.replaces is WHOLE_TABLE else self.folders(part.table)
+                gone = set(part.replaces or ())
+                kept = [name for name in before if name not in gone]
+                tables[part.table] = {"schema": part.schema, "folders": [*kept, *part.folders]}
+            known = {key: fact for key, fact in {**self.facts, **facts}.items() if fact is not None}
+            marker = {"label": label, "tables": tables, "facts": known}
+            self._markers.write_note(_marker(self.commits + 1), json.dumps(marker))
+            self._tables, self.facts, self.commits = tables, known, self.commits + 1
 
     def publish(
         self,
         label: str,
+        /,
         *,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         **facts: Any,
-    ) -> Entry:
+    ) -> None:
         """Write several tables side by side and commit them together."""
         writes = [
             partial(self.write, table, rows, replaces)
             for replaces, tables in ((WHOLE_TABLE, replace), ((), append))
             for table, rows in (tables or {}).items()
         ]
-        return self.commit(label, in_parallel(self.spark, writes), **facts)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table whole, which merges the small files that many runs have appended."""
-        self.publish(f"compact {table}", replace={table: self.read(table)})
-
-    def _parts(self, table: str) -> list[Part]:
-        """The table's parts from its last replacement on."""
-        parts = [part for entry in self.entries for part in entry.parts if part.table == table]
-        starts = (at for at, part in enumerate(parts) if part.replaces is WHOLE_TABLE)
-        return parts[max(starts, default=0) :]
-
-    def _retired(self, table: str) -> set[str]:
-        return {name for part in self._parts(table) for name in part.replaces or ()}
-
-    def _scan(self, table: str) -> DataFrame:
-        parts = self._parts(table)
-        paths = [f"{self.folder}/{part.path}" for part in parts]
-        if table in self._base and not any(part.replaces is WHOLE_TABLE for part in parts):
-            paths.append(self._base[table])
-        return self.spark.read.schema(self.schema(table)).parquet(*paths)
-
-    def _read_entry(self, name: str) -> Entry:
-        note = json.loads(self._journal.read_note(name))
-        return Entry(**{**note, "parts": tuple(Part(**part) for part in note["parts"])})
-
-
-def _is_in_files(names: Collection[str]) -> str:
-    return f"{_FILE_NAME} IN ({', '.join(map(sql_string, names))})" if names else "false"
+        self.commit(label, in_parallel(self.spark, writes), **facts)
+
+    def _count_commits(self) -> int:
+        """Markers are numbered without gaps, so the newest is found without listing them."""
+        beyond = 1
+        while self._markers.has(_marker(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._markers.has(_marker(n)))
+
+    def _state(self, table: str) -> dict[str, Any]:
+        if table in self._tables:
+            return self._tables[table]
+        if table not in self._base_tables:
+            self._base_tables[table] = _describe_base(self.spark, table, self._base[table])
+        return self._base_tables[table]
+
+
+def _describe_base(spark: SparkSession, table: str, path: str) -> dict[str, Any]:
+    """The schema and the partitions of a table that something else has written."""
+    columns = {column.name: column for column in spark.read.parquet(path).schema}
+    partitions = level = Folder(spark, path).partitions()
+    if partitions and table in TABLES:
+        # Spark puts partition columns last, and guesses their types from the folders' names.
+        declared = TABLES[table]
+        columns = {name: columns[name] for name in [*declared.names, *columns] if name in columns}
+        while level:
+            name, path = level[0].partition("=")[0], f"{path}/{level[0]}"
+            if name in declared.names:
+                columns[name] = declared[name]
+            level = Folder(spark, path).partitions()
+    folders = [f"{_BASE}{name}" for name in partitions or [""]]
+    return {"schema": T.StructType(list(columns.values())).json(), "folders": folders}
+
+
+def _path_below(root: str) -> str:
+    """SQL for the path of a scanned row's file from the folder ``root`` on."""
+    depth = len([piece for piece in root.split("/") if piece])
+    below = rf"regexp_replace(_metadata.file_path, r'\A(?:[^/]+/+){{{depth}}}', '')"
+    return f"url_decode(replace({below}, '+', '%2B'))"
+
+
+def _marker(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _parsed(schema: str) -> T.StructType:
+    return T.StructType.fromJson(json.loads(schema))

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freightdock.plans.imports import import_reports
 from freightdock.plans.mapping import RuleBook
-from freightdock.plans.run import Run
+from freightdock.plans.run import Run, is_closed
 from freightdock.plans.spec import LoadOptions
+from freightdock.sources.inbox import Inbox, InboxReports
 from freightdock.sources.reports import ArchivedReports, ReportFormat
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import Part, Warehouse
 from freightdock.streaming.sinks import start_stream
 
+SEEN_FILES = "seen_files"
+
+_LAST_ARRIVALS = "last arrivals"
+
 
 def start_imports(
     files: DataFrame,
@@ -34,9 +41,50 @@ def start_imports(
     """
 
     def import_batch(batch: DataFrame, label: str) -> None:
+        if is_closed(warehouse, label):
+            return
         run = Run(warehouse, label, keep_going=False)
         reports = ArchivedReports(batch, report_format)
         import_reports(run, reports, rules, sources, options=options, file_by_file=True)
 
     name = "_".join(["imports", *(sources or [])])
     return start_stream(files, warehouse, name, import_batch, interval)
+
+
+def import_new_files(
+    inbox: str,
+    warehouse: Warehouse,
+    rules: RuleBook,
+    sources: Sequence[str] | None = None,
+    *,
+    report_format: ReportFormat = ReportFormat(),
+    options: LoadOptions = LoadOptions(),
+) -> list[Run]:
+    """Import the files of an inbox that no earlier call has seen, each as a report of its own.
+
+    Spark's file stream would skip empty files, read each file in one task, and hold the name of
+    every file in memory. Here the listing is compared with the table ``seen_files``. New files are
+    entered there under a run's name before it starts, so the next call finishes a stopped run.
+    """
+    runs = []
+
+    def finish_last_arrivals() -> None:
+        arrivals = warehouse.facts.get(_LAST_ARRIVALS)
+        if arrivals and not is_closed(warehouse, arrivals["run"]):
+            files = Inbox.of_listing(warehouse.read_part(Part(**arrivals["files"])))
+            run = Run(warehouse, arrivals["run"], keep_going=False)
+            reports, chosen = InboxReports(files, report_format), arrivals["sources"]
+            import_reports(run, reports, rules, chosen, options=options, file_by_file=True)
+            runs.append(run)
+
+    finish_last_arrivals()
+    listed = Inbox.at(warehouse.spark, inbox)
+    new = (listed if sources is None else listed.of_sources(sources)).files
+    if warehouse.has(SEEN_FILES):
+        new = new.join(warehouse.read(SEEN_FILES), ["inbox", "path"], "left_anti")
+    if not new.isEmpty():
+        name, part = f"run-{uuid.uuid4().hex}", warehouse.write(SEEN_FILES, new.hint("rebalance"))
+        arrivals = {"run": name, "files": asdict(part), "sources": sources}
+        warehouse.commit(f"arrivals for {name}", [part], **{_LAST_ARRIVALS: arrivals})
+        finish_last_arrivals()
+    return runs

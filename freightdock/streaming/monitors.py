@@ -1,7 +1,7 @@
 """Tables that follow a stream: file intake, waybill states and load activity.
 
 None of them uses a watermark, because a report can be months late and must still count. Their
-state therefore grows with the number of keys; on a cluster, use the RocksDB state store.
+state therefore grows with the number of keys, and is kept in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from freightdock.plans.rows import sound_rows
 from freightdock.runtime import materialise
 from freightdock.sources.reports import ArchivedReports, ReportFormat
 from freightdock.sources.warehouse import Warehouse
-from freightdock.streaming.sinks import keep_table_current, start_stream
+from freightdock.streaming.sinks import keep_table_current, last_batch, start_stream
 
 DAILY_INTAKE = "daily_intake"
 WAYBILL_STATES = "waybill_states"
@@ -39,7 +39,7 @@ def start_intake(
     """Check files as they arrive: keep ``daily_intake`` and record each refused file once."""
 
     def count_batch(batch: DataFrame, label: str) -> None:
-        if warehouse.entry(label):
+        if warehouse.facts.get(last_batch(DAILY_INTAKE)) == label:
             return
         verdicts = materialise(file_verdicts(ArchivedReports(batch, report_format), rules))
         accepted = F.col("verdict") == ACCEPTED
@@ -57,6 +57,7 @@ def start_intake(
             label,
             replace={DAILY_INTAKE: _merged(warehouse, DAILY_INTAKE, figures, sums)},
             append={REFUSED_FILES: verdicts.filter(~accepted).withColumn("run_name", F.lit(label))},
+            **{last_batch(DAILY_INTAKE): label},
         )
 
     return start_stream(files, warehouse, DAILY_INTAKE, count_batch, interval)
@@ -101,10 +102,11 @@ def start_change_counts(
             .groupBy(*hour)
             .agg(F.count("*").alias("change_count"), F.max("change_version").alias("last_version"))
         )
-        if not warehouse.entry(label):
+        if warehouse.facts.get(last_batch(CHANGE_COUNTS)) != label:
             merge = {"change_count": F.sum, "last_version": F.max}
             totals = _merged(warehouse, CHANGE_COUNTS, counts, merge)
-            warehouse.publish(label, replace={CHANGE_COUNTS: totals})
+            facts = {last_batch(CHANGE_COUNTS): label}
+            warehouse.publish(label, replace={CHANGE_COUNTS: totals}, **facts)
 
     return start_stream(changes, warehouse, CHANGE_COUNTS, count_batch, interval)
 

@@ -11,8 +11,8 @@ from freightdock.functions.messages import INSERT
 from freightdock.operators.skew import skew_join
 from freightdock.plans.documents import STATEMENT, WAYBILL, DocumentKind
 from freightdock.plans.mapping import read_rules
-from freightdock.plans.run import touched_rows
-from freightdock.schemas import WAGON_CELLS
+from freightdock.plans.steps import ORIGIN
+from freightdock.schemas import BIGINT, WAGON_CELLS, schema_of
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming import monitors
@@ -63,7 +63,8 @@ def _added_children(spark: SparkSession, data_dir: str, kind: DocumentKind) -> D
 
     stored = warehouse.read(kind.table)
     parent_id = stored.columns[0]
-    inserted = touched_rows(warehouse, kind.table, INSERT)
+    is_insert = (F.col("table_name") == kind.table) & (F.col("operation") == INSERT)
+    inserted = warehouse.read("change_log").filter(is_insert).withColumnRenamed("row_id", parent_id)
     parents = (
         kind.key.attach(stored)
         .join(inserted.select(parent_id, F.lit(True).alias("is_new")), parent_id, "left")
@@ -74,5 +75,7 @@ def _added_children(spark: SparkSession, data_dir: str, kind: DocumentKind) -> D
             F.rtrim("doc_state").alias("doc_state"),
         )
     )
-    children = touched_rows(warehouse, kind.tables[-1], INSERT, ["file_id"])
-    return skew_join(children, parents, [parent_id], "inner")
+    origin = schema_of(**{ORIGIN: schema_of(file_id=BIGINT)})
+    children = warehouse.read_located(kind.tables[-1], hidden=origin)
+    added = children.filter(f"{ORIGIN} IS NOT NULL").select("*", f"{ORIGIN}.file_id")
+    return skew_join(added, parents, [parent_id], "inner")

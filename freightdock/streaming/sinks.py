@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from freightdock.runtime import materialise
-from freightdock.sources.warehouse import WHOLE_TABLE, Warehouse
+from freightdock.runtime import materialise, sql_settings
+from freightdock.sources.warehouse import FOLDER, Warehouse
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     stream: DataFrame,
@@ -22,10 +25,11 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each micro-batch.
 
-    A batch that is replayed after a crash comes with the same label, by which the handler can find
-    its own commits in the journal. The stream's checkpoint lies in the warehouse folder, beside the
-    tables that it describes. With an ``interval`` such as ``"1 minute"`` the stream runs until it
-    is stopped; without, it works off what has arrived and ends.
+    A batch that is replayed after a crash comes with the same label, by which the handler can tell
+    what it has committed. The stream's checkpoint lies in the warehouse folder, beside the tables
+    that it describes. With an ``interval`` such as ``"1 minute"`` the stream runs until it is
+    stopped; without, it works off what has arrived and ends. State is kept off the heap, in
+    RocksDB, unless the session names another store.
     """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
@@ -33,13 +37,21 @@ def start_stream(
         handle(rows, f"{name} {query_id} batch {number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    spark = stream.sparkSession
+    store = spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB
+    with sql_settings(spark, {STATE_STORE_SETTING: store}):
+        return writer.start()
+
+
+def last_batch(table: str) -> str:
+    """The fact that names the last micro-batch to reach a table, and so exposes a replay."""
+    return f"last batch of {table}"
 
 
 def keep_table_current(
@@ -54,12 +66,15 @@ def keep_table_current(
     def upsert(rows: DataFrame, label: str) -> None:
         # Even a replayed batch has to be computed, since that is what advances Spark's state.
         changed = materialise(rows)
-        if warehouse.entry(label):
+        if warehouse.facts.get(last_batch(table)) == label:
             return
-        files, current = WHOLE_TABLE, changed
+        folders, current = [], changed
         if warehouse.has(table):
-            files = warehouse.files_to_rewrite(table, lambda old: old.join(changed, keys, "semi"))
-            current = warehouse.read(table, files).join(changed, keys, "anti").unionByName(changed)
-        warehouse.commit(label, [warehouse.write(table, current, files)])
+            outdated = warehouse.read_located(table).join(changed, keys, "semi")
+            folders = [name for (name,) in outdated.select(FOLDER).distinct().collect()]
+            kept = warehouse.read(table, folders).join(changed, keys, "anti")
+            current = kept.unionByName(changed)
+        part = warehouse.write(table, current, folders)
+        warehouse.commit(label, [part], **{last_batch(table): label})
 
     return start_stream(totals, warehouse, table, upsert, interval)

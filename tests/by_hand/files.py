@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, zip_longest
 
 from tests.by_hand.cells import is_bad, is_blank, typed
 from tests.invented import read_rows
@@ -222,3 +222,14 @@ def stream_file_intake(data_dir: str) -> Iterator[dict]:
         )
     for (day, source), figures in days.items():
         yield dict(figures, intake_day=day, src_table=source)
+
+
+def stage_all_columns(data_dir: str) -> Iterator[dict]:
+    for file in read_files(data_dir):
+        records = file.records.items()
+        if any(len(row) > len(file.header) or max(map(len, row)) > 255 for _, row in records):
+            continue
+        for line_no, cells in records:
+            named = enumerate(zip_longest(column_names(file.header), cells), 1)
+            for at, (name, cell) in named:
+                yield dict(file.row, line_no=line_no, position=at, column_name=name, cell=cell)

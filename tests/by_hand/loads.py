@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from datetime import datetime
+from itertools import zip_longest
 
 from freightdock.schemas import WAGON_CELLS, WAYBILL_CELLS
 from tests.by_hand.files import accepted_files, rules_by_source
-from tests.by_hand.loader import Loader, grouped, trimmed
+from tests.by_hand.loader import Line, Loader, grouped, trimmed
 from tests.invented import read_rows
 
 _TABLES = {
@@ -117,22 +120,9 @@ def resume_stopped_load(data_dir: str) -> Iterator[dict]:
 
 
 def strict_load_results(data_dir: str) -> Iterator[dict]:
-    key = {"doc_num", "dep_station"}
-    for batch_id, report in _batches(_staged(data_dir, "waybills")[1]):
+    for _, report in _batches(_staged(data_dir, "waybills")[1]):
         loader = Loader(data_dir, "waybills", rules_by_source(data_dir)["staged_waybills"])
-        lines = loader.read(report)
-        bad = set().union(*(line.bad_fields for line in lines))
-        steps = [
-            (loader.insert, set(WAYBILL_CELLS)),
-            (loader.update, key.union(loader.parent_columns("is_update", True))),
-            (loader.add_children, key.union(["issued_at"], WAGON_CELLS)),
-        ]
-        for step, (run, used) in enumerate(steps, 1):
-            failed = bool(bad & used)
-            row_count = 0 if failed else run([line for line in lines if line.key])
-            yield dict(
-                batch_id=batch_id, step=step, failed=failed, row_count=row_count, bad=bad & used
-            )
+        yield from _strict_steps(loader, report)
 
 
 def repeat_load(data_dir: str) -> Iterator[dict]:
@@ -214,3 +204,86 @@ def stream_waybill_imports(data_dir: str) -> Iterator[dict]:
 
 def stream_statement_imports(data_dir: str) -> Iterator[dict]:
     return _streamed_children(data_dir, "statement")
+
+
+def _strict_steps(loader: Loader, report: list[dict]) -> Iterator[dict]:
+    key, lines = {"doc_num", "dep_station"}, loader.read(report)
+    bad = set().union(*(line.bad_fields for line in lines))
+    steps = [
+        (loader.insert, set(WAYBILL_CELLS)),
+        (loader.update, key.union(loader.parent_columns("is_update", True))),
+        (loader.add_children, key.union(["issued_at"], WAGON_CELLS)),
+    ]
+    for step, (run, used) in enumerate(steps, 1):
+        failed = bool(bad & used)
+        row_count = 0 if failed else run([line for line in lines if line.key])
+        yield dict(report[0], step=step, failed=failed, row_count=row_count, bad=bad & used)
+
+
+def strictly_in_turn(data_dir: str) -> tuple[Loader, list[dict]]:
+    loader, rows = _staged(data_dir, "waybills")
+    return loader, [step for _, report in _batches(rows) for step in _strict_steps(loader, report)]
+
+
+def strict_import(data_dir: str) -> Iterator[dict]:
+    return _described(strictly_in_turn(data_dir)[0])
+
+
+def load_into_database(data_dir: str) -> Iterator[dict]:
+    loader, rows = _staged(data_dir, "statements")
+    loader.load(rows)
+    return _described(loader)
+
+
+def corrected_report(data_dir: str) -> tuple[list[Line], set[int]]:
+    loader, rows = _staged(data_dir, "waybills")
+    entries = sorted(read_rows(data_dir, "waybill_corrections"), key=lambda e: e["correction_id"])
+    of_cells = (entry for entry in entries if entry["column_name"] in WAYBILL_CELLS + WAGON_CELLS)
+    fixes, repaired = grouped(of_cells, lambda entry: entry["line_id"]), {}
+    for line in loader.read(rows):
+        own = {entry["column_name"]: entry["new_value"] for entry in fixes[line.cells["line_id"]]}
+        if own and is_quarantined(line) and loader.sound_lines([line.cells | own]):
+            repaired[line.cells["line_id"]] = line.cells | own
+    return loader.read([repaired.get(row["line_id"], row) for row in rows]), set(repaired)
+
+
+def is_quarantined(line: Line) -> bool:
+    return bool(not line.key or line.bad_fields or line.child["wagon_num"] is None)
+
+
+def reload_quarantine(data_dir: str) -> Iterator[dict]:
+    def version(values: dict) -> datetime:
+        return values["issued_at"] or datetime.min
+
+    loader, rows = _staged(data_dir, "waybills")
+    loader.load(rows)
+    for row in loader.parents:
+        row.update(inserted={}, updated={}, had=len(row["children"]))
+    report, repaired = corrected_report(data_dir)
+    sound = [line for line in report if line.key and not line.bad_fields]
+    loader.insert([line for line in sound if line.cells["line_id"] in repaired])
+    for key, lines in grouped(sound, lambda line: line.key).items():
+        newest = sorted(lines, key=lambda line: version(line.parent))[-1]
+        stored = loader.by_key[key]
+        loader.by_key[key] = [row for row in stored if version(row) <= version(newest.parent)]
+        loader.update([newest] if newest.cells["line_id"] in repaired else [])
+        loader.add_children([line for line in lines if line.cells["line_id"] in repaired])
+    for row in _described(loader):
+        yield dict(row, wagons_added=len(row["children"]) - row.get("had", 0))
+
+
+def preview_mapping_edit(data_dir: str) -> Iterator[dict]:
+    edits = {"dep_station": dict(is_key=False, is_update=True), "weight_kg": dict(is_update=True)}
+    current, effects = rules_by_source(data_dir)["staged_waybills"], defaultdict(Counter)
+    edited = [rule | edits.get(rule["dst_field"], {}) for rule in current]
+    for mapping, rules in (("current", current), ("edited", edited)):
+        loader = Loader(data_dir, "waybills", rules)
+        loader.load(_staged(data_dir, "waybills")[1])
+        for row, old in zip_longest(loader.parents, read_rows(data_dir, "waybills"), fillvalue={}):
+            own = effects[trimmed(row["doc_num"])]
+            own[f"{mapping}_inserted"] += bool(row["inserted"])
+            own[f"{mapping}_changed"] += sum(trimmed(row[n]) != trimmed(old[n]) for n in old)
+            own[f"{mapping}_wagons"] += sum("inserted" in child for child in row["children"])
+    for number, own in effects.items():
+        if any(own[name] != own[name.replace("current", "edited")] for name in own):
+            yield dict(own, doc_num=number)

@@ -55,6 +55,12 @@ def messy_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return invented.write_tables(tmp_path_factory.mktemp("messy"), **tables)
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(spark: SparkSession, messy_dir: str, tmp_path_factory) -> str:
+    """The tables of ``messy_dir``, with the stored ones partitioned."""
+    return invented.write_partitioned(spark, messy_dir, tmp_path_factory.mktemp("partitioned"))
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "messy_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Realistic tables, and small invented ones in which keys collide and cells go wrong."""
@@ -69,11 +75,7 @@ def result_of(spark: SparkSession, request: pytest.FixtureRequest):
     the queries of all selected tests on it side by side, and a failure waits for its own test.
     """
     queries = named_queries()
-    wanted = dict.fromkeys(
-        item.callspec.params["name"]
-        for item in request.session.items
-        if "result_of" in item.fixturenames
-    )
+    users = [item for item in request.session.items if "result_of" in item.fixturenames]
 
     def run(name: str, folder: str) -> DataFrame:
         result = queries[name](spark, folder)
@@ -82,7 +84,13 @@ def result_of(spark: SparkSession, request: pytest.FixtureRequest):
 
     @cache
     def run_all(folder: str) -> dict[str, Future]:
-        with ThreadPoolExecutor(4) as pool:
+        is_partitioned = Path(folder).name.startswith("partitioned")
+        wanted = dict.fromkeys(
+            item.callspec.params["name"]
+            for item in users
+            if ("partitioned_dir" in item.fixturenames) == is_partitioned
+        )
+        with ThreadPoolExecutor(6) as pool:
             return {name: pool.submit(run, name, folder) for name in wanted}
 
     return lambda name, folder: run_all(folder)[name].result()

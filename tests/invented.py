@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -70,6 +71,20 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def write_partitioned(spark: SparkSession, data_dir: str, folder: Path) -> str:
+    """Copy a data folder, with documents partitioned by month and children by stored columns."""
+    for table in TABLES.keys() - STORED_TABLES.keys():
+        shutil.copy(f"{data_dir}/{table}.parquet", folder)
+    children = {"wagons": ["resale", "own_type"], "statement_charges": ["charge_type_id"]}
+    for table in STORED_TABLES:
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        if table not in children:
+            rows = rows.selectExpr("*", "date_format(issued_at, 'yyyy-MM') AS issue_month")
+        columns = children.get(table, ["issue_month"])
+        rows.write.partitionBy(*columns).parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def report_file(file_id: int, source: str, *lines: str) -> dict:
     content = "".join(f"{line}\r\n" for line in lines).encode("cp1251")
     return delivery(file_id, source, content)
@@ -95,6 +110,7 @@ def messy_tables(rules: list[dict], seed: int) -> dict[str, list[dict]]:
         "staged_statements": maker.staged("staged_statements", 200),
         "report_files": maker.files(120),
         "change_log": maker.change_log(200),
+        "waybill_corrections": maker.corrections(1500),
         "mapping_rules": rules,
         "charge_types": [
             {"charge_type_id": number, "charge_name": name}
@@ -183,6 +199,20 @@ class _Maker:
             for line_id in self.chance.sample(range(-5, size), size)
         ]
 
+    def corrections(self, size: int) -> list[dict]:
+        targets = self.targets("staged_waybills") | {"line_id": ("", ""), None: ("", "")}
+        columns = [*targets, *["doc_num", "dep_station", "wagon_num"] * 12]
+        return [
+            {
+                "correction_id": number,
+                "line_id": self.pick([None, *range(-5, 600)]),
+                "column_name": (column := self.pick(columns)),
+                "new_value": self.cell(*targets[column]),
+                "corrected_at": NOON,
+            }
+            for number in self.chance.sample(range(size), size)
+        ]
+
     def change_log(self, size: int) -> list[dict]:
         changes = {}
         for _ in range(size):

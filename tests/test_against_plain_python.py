@@ -1,5 +1,7 @@
 """Queries that parse files or load step by step return what a row-by-row version does."""
 
+import re
+
 import pytest
 
 from freightdock.catalog import named_queries
@@ -16,12 +18,17 @@ EXPECTED = {
     if hasattr(module, name) and name != "strict_load_results"
 }
 
+FULL_LOADS = [
+    name for name in EXPECTED if re.search("import|load_staged|_load$|backfill|reload", name)
+]
+
 # The table whose fresh ids a query shows in its first column.
 SHOWS_NEW_IDS = {
     "import_waybills": "waybills",
     "import_statements": "statements",
     "import_charge_cards": "charge_cards",
     "import_requests": "transport_requests",
+    "load_into_database": "statements",
     "new_waybills": "waybills",
     "new_wagons": "wagons",
     "new_charges": "statement_charges",
@@ -46,6 +53,13 @@ def test_query_matches_plain_python(result_of, data_dir, name):
     assert assert_as_by_hand(result_of(name, data_dir), data_dir, name)
 
 
+@pytest.mark.parametrize("name", FULL_LOADS)
+def test_a_load_into_partitioned_tables_equals_one_into_flat_ones(
+    result_of, partitioned_dir, messy_dir, name
+):
+    assert assert_as_by_hand(result_of(name, partitioned_dir), messy_dir, name)
+
+
 def test_strict_load_results(spark, data_dir):
     result = QUERIES["strict_load_results"](spark, data_dir)
     expected = {(row["batch_id"], row["step"]): row for row in loads.strict_load_results(data_dir)}

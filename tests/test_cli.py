@@ -87,6 +87,12 @@ def test_a_repair_works_on_tables_that_already_lie_in_the_folder(spark, run, tmp
     assert tuples_of(Warehouse(spark, folder).read("statement_charges")) == [(1, 1, 1, 5.0)]
 
 
+def test_the_name_of_a_closed_run_is_refused(run, tmp_path, capsys):
+    deliver(tmp_path, "1__monday.txt", "7\t1.9.2024\tОткрыта")
+    statuses = [run("import {files} {tables} --source card --run-name night") for _ in range(2)]
+    assert statuses == [0, BAD_INPUT] and "already closed" in capsys.readouterr().err
+
+
 def test_a_missing_inbox_is_an_error_before_any_write(run, tmp_path):
     assert run("import {files} {tables}") == BAD_INPUT
     assert not (tmp_path / "tables").exists()

@@ -18,6 +18,10 @@ ROWS_WITHOUT_TRAFFIC = {
     "approx_backlog_size": 1,
 }
 
+DOCS = Path(__file__).parents[1] / "docs"
+LAYOUT = re.compile(r"^\| `(\w+)` \| (.*) \| (.*) \|$", re.MULTILINE)
+LAYOUTS = {name: rest for name, *rest in LAYOUT.findall((DOCS / "results.md").read_text())}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(sample_dir, tmp_path_factory):
@@ -36,8 +40,16 @@ def test_query_runs_on_empty_tables_without_cross_joins_or_row_udfs(
     assert len(result.collect()) == ROWS_WITHOUT_TRAFFIC.get(name, 0)
 
 
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_a_result_has_its_documented_columns_types_and_key(result_of, data_dir, name):
+    result, (key, columns) = result_of(name, data_dir), LAYOUTS[name]
+    assert ", ".join(map(" ".join, result.dtypes)) == columns
+    keys = [tuple(row[part] for part in key.split(", ")) for row in result.collect()]
+    assert len(set(keys)) == len(keys)
+
+
 def test_the_guide_describes_exactly_the_named_queries():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    guide = (DOCS / "queries.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(named_queries())
 
 

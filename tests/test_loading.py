@@ -1,9 +1,12 @@
 """Loads of small reports whose outcome was worked out by hand. All values are made up."""
 
+import re
 from dataclasses import asdict, replace
+from datetime import datetime
 
 import pytest
 
+from freightdock.maintenance import repairs
 from freightdock.plans import steps
 from freightdock.plans.documents import REQUEST, STATEMENT, WAYBILL
 from freightdock.plans.imports import import_reports
@@ -11,11 +14,12 @@ from freightdock.plans.load import load_staged
 from freightdock.plans.mapping import MappingError, Rule, RuleBook, read_rules
 from freightdock.plans.presets import staged_waybill_spec
 from freightdock.plans.refill import refill_column
-from freightdock.plans.run import Run
+from freightdock.plans.run import ClosedRunError, Run
 from freightdock.plans.spec import BATCH_BY_BATCH, LoadOptions, LoadSpec
+from freightdock.runtime import sql_settings
 from freightdock.sources.reports import ArchivedReports
 from freightdock.sources.tables import read_table
-from freightdock.sources.warehouse import SMALL_TABLE_FILES, Warehouse
+from freightdock.sources.warehouse import Warehouse
 from tests.by_hand.loader import Loader, grouped
 from tests.compare import assert_same_rows, tuples_of
 from tests.invented import NOON, frame, read_rows, report_file, write_tables
@@ -135,7 +139,7 @@ def test_in_strict_mode_a_bad_cell_fails_only_the_steps_that_use_it(warehouse):
     report = [*WAYBILL_REPORT, ("эа003", "300", "07.02.2012", "Выдана", "NaN", "702")]
     run = load_waybills(Run(warehouse), report, on_error="fail", ignore_case=True)
     assert tuples_of(run.written_results(), "step", "message") == [
-        (1, "Ошибка в таблице waybills: bad cells in dest_vat"),
+        (1, "Не удалось добавить записи в таблицу waybills: bad cells in dest_vat"),
         (2, "Обновлено 1 записей в таблице waybills."),
         (3, "Добавлено 1 записей в таблицу wagons."),
     ]
@@ -143,9 +147,9 @@ def test_in_strict_mode_a_bad_cell_fails_only_the_steps_that_use_it(warehouse):
 
 
 def test_a_step_that_crashes_changes_nothing_and_later_steps_run(warehouse, monkeypatch):
-    update = steps.update_existing
+    update = steps.apply_updates
     crash = "if(waybill_id = 1, raise_error('disk full'), true)"
-    monkeypatch.setattr(steps, "update_existing", lambda *args: update(*args).filter(crash))
+    monkeypatch.setattr(steps, "apply_updates", lambda *args: update(*args).filter(crash))
     run = load_waybills(Run(warehouse))
     assert counts(run) == [2, 0, 3]
     assert "disk full" in run.results[1].error
@@ -171,19 +175,94 @@ def test_a_stopped_run_can_be_restarted_under_any_name(warehouse, stop_before, s
     assert ids_before <= set(tuples_of(warehouse.read("waybills"), "waybill_id", "doc_num"))
 
 
-def test_a_small_report_rewrites_only_the_files_that_it_touches(spark, warehouse):
-    others = [dict(waybill_id=n, doc_num=f"Б{n}", dep_station=1) for n in range(2, 400)]
-    stored = warehouse.read("waybills").union(frame(spark, "waybills", *others))
-    warehouse.publish("grow", replace={"waybills": stored.repartition(SMALL_TABLE_FILES + 8)})
-    files_before = set(warehouse.files("waybills"))
+def test_an_update_rewrites_only_the_months_in_which_something_changes(spark, tmp_path):
+    stored = [
+        dict(waybill_id=n, doc_num=f"Б{n}", dep_station=1, issued_at=datetime(2012, n % 3 + 1, 1))
+        for n in range(1, 31)
+    ]
+    monthly = frame(spark, "waybills", *stored).selectExpr("*", "month(issued_at) AS month")
+    monthly.write.partitionBy("month").parquet(f"{tmp_path}/waybills.parquet")
+    warehouse, header = Warehouse(spark, tmp_path), WAYBILL_REPORT[0]
+
+    def replaced_by(*lines):
+        before = set(warehouse.folders("waybills"))
+        run = load_waybills(Run(warehouse), [header, *lines])
+        assert counts(run) == [0, len(lines), 0]
+        assert tuples_of(run.changes(), "row_id", "operation") == [
+            (int(line[0][1:]), "U") for line in lines
+        ]
+        after = set(warehouse.folders("waybills"))
+        assert warehouse.read("waybills", after - before).count() == 10 * len(before - after)
+        return [name.split("/")[-1] for name in before - after]
+
+    unchanged, arrived = ("Б3", "1", "", "", "", ""), ("Б4", "1", "", "Прибыла", "", "")
+    assert replaced_by(unchanged, arrived) == ["month=2"]
+    assert replaced_by(unchanged, arrived) == []
+    assert replaced_by(("Б7", "1", "", "Выдана", "", "")) == ["_month=2012-02"]
+    waybills = warehouse.reopen().read("waybills")
+    assert waybills.count() == 30
+    assert tuples_of(waybills.dropna(subset="doc_state"), "doc_num", "doc_state", "month") == [
+        ("Б4", "Прибыла", 2),
+        ("Б7", "Выдана", 2),
+    ]
+
 
-    assert counts(load_waybills(Run(warehouse))) == [2, 3, 3]
-    assert counts(load_waybills(Run(warehouse))) == [0, 3, 0]
-    assert counts(load_waybills(Run(warehouse), WAYBILL_REPORT[:1])) == [0, 0, 0]
-    warehouse = warehouse.reopen()
-    assert len(files_before - set(warehouse.files("waybills"))) == 1
-    untouched = sorted((row["doc_num"], None, None, None) for row in others)
-    assert wagons_of(warehouse) == untouched + LOADED_WAGONS
+@pytest.mark.parametrize(
+    "repair, line, options",
+    [
+        (repairs.purge_voided_waybills, ("А", "1", "", "Испорчена", "", "5"), {}),
+        (repairs.merge_duplicate_waybills, ("А", "1", "", "", "", "5"), {"duplicates": "keep"}),
+    ],
+    ids=["purge", "merge"],
+)
+def test_a_deleted_id_is_never_given_out_again(warehouse, repair, line, options):
+    def ids():
+        return [{row[0] for row in tuples_of(warehouse.read(table))} for table in WAYBILL.tables]
+
+    load_waybills(Run(warehouse), [WAYBILL_REPORT[0], line, line], **options)
+    given = ids()
+    repair(warehouse)
+    kept, warehouse = ids(), warehouse.reopen()
+    load_waybills(Run(warehouse), [WAYBILL_REPORT[0], ("Б", *line[1:])])
+    for ever, before, now in zip(given, kept, ids()):
+        assert max(before) < max(ever) < min(now - before)
+
+
+def test_a_closed_run_refuses_new_input_under_its_name(warehouse):
+    night = load_waybills(Run(warehouse, "night"), WAYBILL_REPORT[:2])
+    with pytest.raises(ClosedRunError):
+        load_waybills(night)
+    for _ in range(2):
+        with pytest.raises(ClosedRunError, match="'night' is already closed"):
+            Run(warehouse.reopen(), "night")
+        Run(warehouse).close()
+
+
+def test_load_steps_stay_in_the_jvm_and_scan_few_stored_columns(warehouse, monkeypatch):
+    plans, write = {}, Warehouse.write
+
+    def explain_and_write(self, table, rows, *args, **options):
+        plans.setdefault(table, []).append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, table, rows, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", explain_and_write)
+    with sql_settings(warehouse.spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert counts(load_waybills(Run(warehouse))) == [2, 3, 3]
+    assert not re.search("Cartesian|NestedLoopJoin|Python|SinglePartition", str(plans))
+    (inserting, _), (matching,) = plans["waybills"], plans["matched_waybills"]
+    for plan in (inserting, matching, *plans["wagons"]):
+        stored_scans = re.findall(r"(?:waybills|wagons)\.parquet.*ReadSchema: (.*)", plan)
+        assert stored_scans and not re.search("consignor|load_kg", str(stored_scans))
+
+
+def test_a_column_is_filled_whether_or_not_its_rule_is_in_the_mapping_yet(spark, warehouse):
+    keys = [Rule(1, "waybill", "Номер", "waybills", "doc_num", is_key=True)]
+    books = [RuleBook(keys), RuleBook(keys).with_rule("waybill", "Порт", "waybills", "port_code")]
+    for code, rules in enumerate(books):
+        file = report_file(1, "waybill", "Номер\tПорт", f"ЭА003\t{code}")
+        reports = ArchivedReports(frame(spark, "report_files", file))
+        refill_column(Run(warehouse), reports, rules, WAYBILL, "Порт", "port_code")
+        assert tuples_of(warehouse.read("waybills"), "port_code") == [(code,)]
 
 
 def test_rules_that_lead_nowhere_are_reported_and_no_update_is_made(spark, warehouse):
@@ -211,7 +290,7 @@ def test_an_unusable_mapping_is_refused_before_any_write(spark, warehouse, sampl
         import_reports(Run(warehouse), reports, rules, ["location"])
     with pytest.raises(MappingError, match="cargo_code"):
         refill_column(Run(warehouse), reports, rules, WAYBILL, "Груз", "cargo_code")
-    assert not warehouse.entries
+    assert not warehouse.commits
 
 
 @pytest.mark.parametrize(

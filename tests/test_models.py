@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightdock.models.charges import unusual_charges
-from freightdock.models.headers import suggest_rules
+from freightdock.models.headers import refusals, suggest_rules
 from freightdock.models.names import propose_codes
 from freightdock.models.queries import TRAINING_CUTOFF, recoverable_files
 from freightdock.models.shipments import expected_tariffs, late_arrival_risks
@@ -104,7 +104,7 @@ def test_planted_mistakes_lead_the_ranking_of_charges(spark, large_dir):
     assert sorted(row["rank"] for row in found) == list(range(1, len(found) + 1))
     findings = [row["finding"] for row in found]
     assert findings.count("negative") == sum(row["amount"] < 0 for row in charges)
-    assert findings.count("not_a_number") == 1
+    assert [row["rank"] for row in found if row["finding"] == "not_a_number"] == [1]
 
 
 def test_hidden_codes_are_found_again_from_the_names(spark, sample_dir):
@@ -128,7 +128,7 @@ def test_the_strictest_agreement_of_names_decides(spark):
     expected = {
         ' ООО  "Берёзка-Транс"': (1, "same_spelling"),
         "«БЕРЕЗКА ТРАНС» OOO": (1, "same_words"),
-        'ООО "Берёзка-Транс", участок № 2': (1, "same_words"),
+        'ООО "Берёзка-Транс", участок № 2': (1, "other_branch"),
         "Берёзкатранс": (2, "same_core"),
         "Берзка-Транс": (2, "one_typo"),
         'ООО "Осинка-Транс"': (None, None),
@@ -140,6 +140,20 @@ def test_the_strictest_agreement_of_names_decides(spark):
     assert {row["org_name"]: (row["proposed_code"], row["method"]) for row in proposals} == expected
 
 
+def test_different_organisations_get_no_code_and_looser_matches_less_confidence(spark):
+    known = ["ООО, Ромашка", 'ООО "Хлеб, соль"', 'АО "Завод № 1"', 'АО "Дон"', 'АО "Севертранс"']
+    unrelated = ["ООО, Василёк", 'ООО "Хлеб, молоко"', 'АО "Завод № 7"', "ООО"]
+    related = ['АО "Дон"', "Дон АО", "Дон", 'АО "Дон", филиал', "Севертрнс", "Дом"]
+    rows = [dict(consignee_code=code, consignee=name) for code, name in enumerate(known)]
+    rows += [dict(consignor=name) for name in unrelated + related]
+    waybills = frame(spark, "waybills", *(dict(row, waybill_id=n) for n, row in enumerate(rows)))
+    proposals = propose_codes(waybills, frame(spark, "wagons"))
+    confidence = dict(tuples_of(proposals, "org_name", "confidence"))
+    assert [confidence[name] for name in unrelated] == [None] * 4
+    falling = [confidence[name] for name in related]
+    assert falling == sorted(set(falling), reverse=True) and falling[0] == 1 > 0.5 > falling[-1]
+
+
 def test_headers_renamed_beyond_recognition_are_told_by_their_cells(spark, sample_dir):
     renames = {
         "waybill": {"№ вагона": "q", "Состояние накладной": "w", "Дата создания документа": "x"},
@@ -157,7 +171,8 @@ def test_headers_renamed_beyond_recognition_are_told_by_their_cells(spark, sampl
     files.append(dict(mislabelled, file_id=-1, src_table="card"))
 
     reports = ArchivedReports(frame(spark, "report_files", *files))
-    proposals = suggest_rules(reports, read_rules(spark, sample_dir))
+    rules = read_rules(spark, sample_dir)
+    proposals = suggest_rules(reports, refusals(reports, rules), rules)
     assert tuples_of(proposals, "src_table", "src_field", "header_name") == sorted(
         (source, *rename) for source, renamed in renames.items() for rename in renamed.items()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freightdock.functions.keys import NaturalKey
 from freightdock.operators.components import connected_components
 from freightdock.operators.ids import assign_ids
-from freightdock.operators.matching import append_rows, new_rows, with_children
+from freightdock.operators.matching import new_rows, with_children
 from freightdock.operators.ordering import along_groups, page, with_position
 from freightdock.operators.skew import greatest_per, join_few, skew_join, with_group_totals
 from freightdock.operators.versions import latest_version
@@ -121,16 +121,15 @@ def test_a_page_is_a_slice_of_the_ordered_rows(skewed, start, size):
     assert tuples_of(found, "position", "id") == expected[start : start + size]
 
 
-@pytest.mark.parametrize("dense", [False, True])
-def test_ids_are_fresh_and_do_not_depend_on_partitioning(spark, skewed, dense):
+def test_ids_are_fresh_and_do_not_depend_on_partitioning(spark, skewed):
     target = spark.createDataFrame([(40,), (7,)], "row_id bigint")
-    first = tuples_of(assign_ids(skewed, target, ["id"], dense=dense), "id", "row_id")
+    first = tuples_of(assign_ids(skewed, target, ["id"]), "id", "row_id")
     with sql_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        again = assign_ids(skewed.repartition(5), target, ["id"], dense=dense)
+        again = assign_ids(skewed.repartition(5), target, ["id"])
         assert tuples_of(again, "id", "row_id") == first
     ids = [row_id for _, row_id in first]
     assert len(set(ids)) == 6000 and min(ids) > 40
-    assert (ids == list(range(41, 6041))) == dense
+    assert min(tuples_of(assign_ids(skewed, target, ["id"], 10**6), "row_id")) > (10**6,)
 
 
 def test_a_row_must_hold_the_greatest_of_every_version_column(spark):
@@ -150,12 +149,6 @@ def test_keys_ignore_trailing_spaces_and_blank_keys_match_nothing(spark, ignore_
     assert tuples_of(new_rows(key.attach(rows), target, key), "number") == [(each,) for each in new]
 
 
-def test_appended_rows_are_null_in_the_columns_they_lack(spark):
-    target = spark.createDataFrame([(1, "x")], "row_id bigint, note string")
-    rows = spark.createDataFrame([(2, True)], "row_id int, unmapped boolean")
-    assert tuples_of(append_rows(target, rows)) == [(1, "x"), (2, None)]
-
-
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(3)
     chain = chance.sample(range(-500, 1500), 2000)

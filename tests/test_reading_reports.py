@@ -1,19 +1,18 @@
 """Reading and writing report files. Their contents are made up."""
 
+import gzip
 import os
-from pathlib import Path
 
 import pytest
 
 from freightdock.intake.archive import transcode
-from freightdock.intake.headers import read_headers
-from freightdock.intake.staging import read_report, stage
+from freightdock.intake.headers import read_headers, unmapped_fields
+from freightdock.intake.staging import UNSTAGED_FILES, read_report, stage, stage_in_full
 from freightdock.intake.verdicts import REFUSED_FILES, file_verdicts
 from freightdock.plans.mapping import Rule, RuleBook, read_rules
 from freightdock.plans.run import Run
-from freightdock.runtime import sql_settings
-from freightdock.sources.inbox import InboxReports, restore_inbox
-from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat
+from freightdock.sources.inbox import SPLIT_BYTES, Inbox, InboxReports, restore_inbox
+from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat, Reports
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from tests.by_hand.files import column_names, read_files
@@ -28,6 +27,10 @@ def archive(spark, *files, **report_format):
     return ArchivedReports(frame(spark, "report_files", *files), ReportFormat(**report_format))
 
 
+def restored(files):
+    return Inbox.at(files.sparkSession, restore_inbox(files))
+
+
 def test_staging_binds_each_file_by_its_own_header(spark, tmp_path):
     reports = archive(
         spark,
@@ -84,26 +87,62 @@ def test_column_names_are_made_unique_from_left_to_right(spark):
     assert names == column_names(header)
 
 
-def test_an_inbox_gives_back_the_archived_files(spark, messy_dir):
-    files = read_table(spark, messy_dir, "report_files")
-    restored = InboxReports(spark, restore_inbox(files)).files()
-    columns = ("file_id", "src_table", "left(file_name, 30)", "coalesce(file_bytes, X'')")
-    assert tuples_of(restored.selectExpr(*columns)) == tuples_of(files.selectExpr(*columns))
+def test_a_megabyte_of_header_cells_is_named_and_searched_in_full(spark):
+    header = [*["a", ""] * 100_000, *(f"c{number}" for number in range(100_000)), "b"]
+    reports = archive(spark, delivery(1, "card", "\n\t".join(header).encode()))
+    cells = read_headers(reports, RULES).filter("position IN (199999, 200000, 300001)")
+    assert tuples_of(cells, "position", "column_name", "rule_id") == [
+        (199_999, "a_99999", None),
+        (200_000, "Column100000", None),
+        (300_001, "b", 1),
+    ]
+    assert unmapped_fields(reports, RULES).count() == 100_001
 
 
-def test_files_read_in_splits_equal_files_read_whole(spark, messy_dir):
+@pytest.mark.parametrize("split_bytes", [SPLIT_BYTES, 700, 50])
+def test_an_inbox_read_in_any_splits_equals_the_archived_files(spark, messy_dir, split_bytes):
     files, rules = read_table(spark, messy_dir, "report_files"), read_rules(spark, messy_dir)
-    whole = ArchivedReports(files)
-    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        split = InboxReports(spark, restore_inbox(files), whole_file_bytes=0)
-        lines = ("file_id", "src_table", "line_no", "line")
-        assert tuples_of(split.lines(), *lines) == tuples_of(whole.lines(), *lines)
-    headers = ("file_id", "header_line")
-    assert tuples_of(split.headers(), *headers) == tuples_of(whole.headers(), *headers)
-    verdicts = [
-        file_verdicts(each, rules).drop("file_name", "received_at") for each in (split, whole)
+    both = (ArchivedReports(files), InboxReports(restored(files), split_bytes=split_bytes))
+    for view in (Reports.lines, Reports.headers, lambda reports: file_verdicts(reports, rules)):
+        whole, split = (tuples_of(view(reports).drop("received_at")) for reports in both)
+        assert split == whole
+
+
+@pytest.mark.parametrize("split_bytes", [SPLIT_BYTES, 1])
+def test_neither_name_nor_size_decides_what_becomes_of_a_file(spark, tmp_path, split_bytes):
+    source, text = "я" * 120, "\ufeffb\r\nё\r\n".encode()
+    names = ["r.txt", "r.gz", "r.txt._COPYING_", "_r", "k=v", "ю" * 120 + ".txt", ""]
+    verdicts = {text: "accepted", gzip.compress(text, mtime=0): "missing_fields", b"": "empty"}
+    cases = list(enumerate((name, content) for name in names for content in verdicts))
+    files = (delivery(number, source, content, name) for number, (name, content) in cases)
+    reports = InboxReports(restored(frame(spark, "report_files", *files)), split_bytes=split_bytes)
+    warehouse = Warehouse(spark, tmp_path)
+    staged = stage(Run(warehouse), reports, RuleBook([Rule(1, source, "b", "any", "any")]))
+
+    expected = [(number, source, name, verdicts[content]) for number, (name, content) in cases]
+    refused = warehouse.read(REFUSED_FILES).select("file_id", "src_table", "file_name", "verdict")
+    assert tuples_of(refused) == [file for file in expected if file[-1] != "accepted"]
+    accepted = [file[0] for file in expected if file[-1] == "accepted"]
+    assert tuples_of(staged[source]) == [(number, 2, "ё") for number in accepted]
+
+
+def test_all_columns_are_staged_once_and_unfit_files_listed(spark, tmp_path):
+    reports = archive(
+        spark,
+        report_file(1, "any", "a\t\tA", "1\t", "Итого\t1"),
+        report_file(2, "any", "z", "2"),
+        report_file(3, "any", "z", "3\ttoo many"),
+        delivery(4, "other", b""),
+    )
+    warehouse = Warehouse(spark, tmp_path)
+    for _ in range(2):
+        stage_in_full(Run(warehouse), reports)
+    assert tuples_of(warehouse.read("all_columns_any")) == [
+        (1, 2, [("a", "1"), ("Column1", ""), ("A_1", None)]),
+        (2, 2, [("z", "2")]),
     ]
-    assert tuples_of(verdicts[0]) == tuples_of(verdicts[1])
+    unstaged = warehouse.read(UNSTAGED_FILES).select("file_id", "verdict").distinct()
+    assert tuples_of(unstaged) == [(3, "long_record"), (4, "empty")]
 
 
 def test_unnumbered_files_are_ordered_by_time_and_hidden_ones_ignored(spark, tmp_path):
@@ -112,9 +151,7 @@ def test_unnumbered_files_are_ordered_by_time_and_hidden_ones_ignored(spark, tmp
     for second, name in enumerate(["z 100%.txt", "2024_09_01.txt", "empty.txt", ".upload", "_x"]):
         (folder / name).write_bytes(b"" if name == "empty.txt" else b"a\r\n")
         os.utime(folder / name, (1_700_000_000 + second,) * 2)
-    files = tuples_of(
-        InboxReports(spark, folder.parent).files(), "file_id", "src_table", "file_name"
-    )
+    files = tuples_of(Inbox.at(spark, folder.parent).files, "file_id", "src_table", "file_name")
     assert [file[1:] for file in files] == [
         ("card", "z 100%.txt"),
         ("card", "2024_09_01.txt"),
@@ -124,10 +161,10 @@ def test_unnumbered_files_are_ordered_by_time_and_hidden_ones_ignored(spark, tmp
 
 def test_a_number_used_twice_by_one_source_is_an_error(spark):
     files = [delivery(7, "card", b"a"), delivery(7, "request", b"a")]
-    InboxReports(spark, restore_inbox(frame(spark, "report_files", *files)))
+    restored(frame(spark, "report_files", *files))
     files.append(delivery(7, "card", b"a", "again.txt"))
     with pytest.raises(ReportError, match="same number"):
-        InboxReports(spark, restore_inbox(frame(spark, "report_files", *files)))
+        restored(frame(spark, "report_files", *files))
 
 
 def test_a_report_can_be_read_without_a_mapping(spark, tmp_path):
@@ -145,8 +182,8 @@ def test_a_report_can_be_read_without_a_mapping(spark, tmp_path):
 
 
 def test_transcoding_writes_one_utf8_copy_per_file(spark, messy_dir, tmp_path):
-    transcode(read_table(spark, messy_dir, "report_files"), tmp_path)
+    transcode(restored(read_table(spark, messy_dir, "report_files")), tmp_path)
     copies = {
-        int(path.name.split("__")[0]): path.read_bytes() for path in Path(tmp_path).glob("*/*")
+        int(path.name.split("__")[0]): path.read_bytes() for path in tmp_path.glob("*/[!.]*")
     }
     assert copies == {file.row["file_id"]: file.text.encode() for file in read_files(messy_dir)}

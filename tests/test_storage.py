@@ -1,14 +1,13 @@
 from datetime import datetime
 from types import SimpleNamespace
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from freightdock.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder
 from freightdock.schemas import TABLES
 from freightdock.sources.database import Database, split_by_width
-from freightdock.sources.warehouse import SMALL_TABLE_FILES, Warehouse
+from freightdock.sources.filesystem import Folder
+from freightdock.sources.warehouse import FOLDER, Warehouse
 from tests.compare import tuples_of
 from tests.invented import frame
 
@@ -45,17 +44,24 @@ def test_a_warehouse_starts_from_the_tables_in_its_folder(spark, tmp_path):
         warehouse.read("no_such_table")
 
 
-def test_a_write_can_take_the_place_of_single_files_of_any_name(spark, tmp_path):
-    count = SMALL_TABLE_FILES + 1
-    (tmp_path / "numbers.parquet").mkdir()
-    for number in range(count):
-        pq.write_table(pa.table({"id": [number]}), tmp_path / f"numbers.parquet/it's {number}%")
-    warehouse = Warehouse(spark, tmp_path)
-    files = warehouse.files_to_rewrite("numbers", lambda rows: rows.filter("id = 0"))
-    changed = warehouse.read("numbers", files).selectExpr(f"id + {count} AS id")
-    warehouse.commit("change", [warehouse.write("numbers", changed, files)])
-    assert tuples_of(warehouse.reopen().read("numbers")) == [(n + 1,) for n in range(count)]
-    assert len(warehouse.files("numbers")) == count
+def test_a_write_can_take_the_place_of_a_partition_of_any_name(spark, tmp_path):
+    kinds, folder = ["it's 100%", "a+b c", "x/y:[1]*", None], tmp_path / "ware house"
+    rows = spark.createDataFrame(enumerate(kinds), "id bigint, kind string")
+    rows.write.partitionBy("kind").parquet(f"{folder}/numbers.parquet")
+    warehouse = Warehouse(spark, folder)
+    for number in range(len(kinds)):
+        ((name,),) = tuples_of(warehouse.read_located("numbers").filter(f"id = {number}"), FOLDER)
+        changed = warehouse.read("numbers", [name]).selectExpr("id + 10 AS id", "kind")
+        warehouse.commit("change", [warehouse.write("numbers", changed, [name])])
+    assert tuples_of(warehouse.reopen().read("numbers")) == list(enumerate(kinds, 10))
+
+
+def test_opening_reads_only_the_newest_marker(spark, tmp_path, monkeypatch):
+    warehouse, read, read_note = Warehouse(spark, tmp_path), [], Folder.read_note
+    monkeypatch.setattr(Folder, "read_note", lambda *args: read.append(args) or read_note(*args))
+    for number in range(1, 20):
+        warehouse.commit("count", number=number)
+        assert warehouse.reopen().facts == {"number": number} and len(read) == number
 
 
 def test_tables_of_a_failed_commit_are_never_read(spark, tmp_path):
@@ -65,8 +71,6 @@ def test_tables_of_a_failed_commit_are_never_read(spark, tmp_path):
     with pytest.raises(Exception, match="is not true"):
         warehouse.publish("second", replace={"numbers": spark.range(5), "broken": broken})
     assert tuples_of(warehouse.reopen().read("numbers")) == [(0,)]
-    assert tuples_of(spark.read.parquet(*warehouse.files("numbers"))) == [(0,)]
-    assert spark.read.parquet(*warehouse.unused_files()).count() == 5
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -102,3 +106,11 @@ def test_rows_inserted_twice_by_a_retried_task_are_loaded_again(spark, monkeypat
     database = Database.in_process()
     database.replace(spark.range(3), "numbers")
     assert tuples_of(database.read(spark, "numbers")) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("columns", [["'x' AS b", "'y' AS a"], ["'x' AS b", "id", "'y' AS a"]])
+def test_a_database_table_gets_its_columns_in_their_order(spark, columns):
+    rows, database = spark.range(1).selectExpr(*columns), Database.in_process()
+    database.replace(rows, "texts")
+    assert database.read(spark, "texts").collect() == rows.collect()
+    assert database.read(spark, "texts").columns == rows.columns

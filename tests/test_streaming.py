@@ -1,23 +1,24 @@
 """The streaming jobs give the same tables however their input is cut and wherever they crash."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from freightdock.catalog import sql_definitions
 from freightdock.intake.verdicts import REFUSED_FILES
-from freightdock.plans.mapping import read_rules
+from freightdock.plans.mapping import Rule, RuleBook, read_rules
 from freightdock.schemas import TABLES
-from freightdock.sources.inbox import stream_inbox, write_inbox
+from freightdock.sources.inbox import write_inbox
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming import monitors
-from freightdock.streaming.imports import start_imports
+from freightdock.streaming.imports import import_new_files, start_imports
 from freightdock.streaming.replay import arrivals_in_any_order, arrivals_in_order
 from tests.by_hand import files, loads
 from tests.compare import assert_same_rows, run_sql, tuples_of
-from tests.invented import delivery, frame
+from tests.invented import delivery, frame, report_file
 
 
 @pytest.fixture
@@ -33,6 +34,11 @@ def feed(spark, tmp_path):
     return run
 
 
+def keeps_state_in_rocksdb(warehouse):
+    (offsets,) = Path(warehouse.folder.removeprefix("file:")).glob("streams/*/offsets/0")
+    return "RocksDBStateStoreProvider" in offsets.read_text()
+
+
 def test_an_import_that_crashes_inside_a_batch_loses_and_repeats_nothing(
     spark, messy_dir, feed, stop_before
 ):
@@ -81,19 +87,19 @@ def test_states_survive_a_replayed_batch_and_late_old_versions(spark, messy_dir,
     feed(monitors.start_waybill_states, warehouse, "staged_waybills", early)
     _, expected = run_sql(sql_definitions()["stream_waybill_states"], messy_dir)
     assert_same_rows(warehouse.reopen().read(monitors.WAYBILL_STATES), expected)
+    assert keeps_state_in_rocksdb(warehouse)
 
 
-def test_a_batch_rewrites_only_the_files_of_its_keys(spark, messy_dir, feed, monkeypatch):
-    monkeypatch.setattr("freightdock.sources.warehouse.SMALL_TABLE_FILES", 2)
+def test_a_batch_rewrites_only_the_months_of_its_keys(spark, messy_dir, feed):
     warehouse, table = Warehouse.trial(spark, messy_dir), monitors.WAYBILL_STATES
     staged = read_table(spark, messy_dir, "staged_waybills")
     one_number = staged.filter("doc_num = 'Э7'")
     feed(monitors.start_waybill_states, warehouse, "staged_waybills", staged.subtract(one_number))
-    files_before = set(warehouse.reopen().files(table))
+    before = set(warehouse.reopen().folders(table))
     feed(monitors.start_waybill_states, warehouse, "staged_waybills", one_number)
 
     warehouse = warehouse.reopen()
-    assert 0 < len(files_before - set(warehouse.files(table))) <= 2 < len(files_before)
+    assert 0 < len(before - set(warehouse.folders(table))) <= 2 < len(before)
     _, expected = run_sql(sql_definitions()["stream_waybill_states"], messy_dir)
     assert_same_rows(warehouse.read(table), expected)
 
@@ -109,18 +115,38 @@ def test_a_change_that_arrives_again_after_a_crash_counts_once(
     warehouse = warehouse.reopen()
     _, expected = run_sql(sql_definitions()["stream_change_counts"], messy_dir)
     assert_same_rows(warehouse.read(monitors.CHANGE_COUNTS), expected)
+    assert keeps_state_in_rocksdb(warehouse)
 
 
-def test_a_stream_with_an_interval_keeps_taking_files_from_an_inbox(spark, messy_dir, tmp_path):
+def test_a_stream_with_an_interval_keeps_taking_files(spark, messy_dir, tmp_path):
     warehouse, rules = Warehouse.trial(spark, messy_dir), read_rules(spark, messy_dir)
-    inbox = stream_inbox(spark, tmp_path)
-    query = monitors.start_intake(inbox, warehouse, rules, interval="1 second")
+    arriving = spark.readStream.schema(TABLES["report_files"]).parquet(str(tmp_path))
+    query = monitors.start_intake(arriving, warehouse, rules, interval="1 second")
     try:
         for number in (1, 2):
-            write_inbox(frame(spark, "report_files", delivery(number, "card", b"x")), tmp_path)
-            # The first wait may end on a trigger that listed the inbox before the file was there.
+            file = frame(spark, "report_files", delivery(number, "card", b"x"))
+            file.write.parquet(str(tmp_path), mode="append")
+            # The first wait may end on a trigger that listed the folder before the file was there.
             query.processAllAvailable()
             query.processAllAvailable()
             assert warehouse.read(REFUSED_FILES).count() == number
     finally:
         query.stop()
+
+
+def test_watching_takes_each_file_once_and_records_empty_ones(spark, tmp_path, stop_before):
+    rules = RuleBook([Rule(1, "card", "Номер", "charge_cards", "doc_num", is_key=True)])
+
+    def watch(*arrivals):
+        write_inbox(frame(spark, "report_files", *arrivals), tmp_path / "inbox")
+        warehouse = Warehouse(spark, tmp_path / "tables")
+        runs = import_new_files(tmp_path / "inbox", warehouse, rules, ["card"])
+        return [run.results[0].row_count for run in runs]
+
+    assert watch(delivery(1, "card", b"")) == [0]
+    with stop_before("step 1"), pytest.raises(InterruptedError):
+        watch(report_file(2, "card", "Номер", "7", "8"), delivery(3, "card", b"", "a._COPYING_"))
+    assert watch(report_file(4, "card", "Номер", "8", "9")) == [2, 1]
+    assert watch() == []
+    refused = Warehouse(spark, tmp_path / "tables").read(REFUSED_FILES)
+    assert tuples_of(refused, "file_id", "verdict") == [(1, "empty"), (3, "empty")]
