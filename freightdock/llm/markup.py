@@ -32,7 +32,8 @@ _FURNITURE_TAGS = frozenset(
     "audio video".split()
 )
 
-# Words in a class, id or role that mark an element as furniture.
+# Words in a class, id or role that mark an element as part of an article, or as furniture.
+_ARTICLE_HINTS = frozenset("article post entry story".split())
 _COMMENT_HINTS = frozenset("comment comments commentlist reply replies respond disqus".split())
 _FURNITURE_HINTS = _COMMENT_HINTS | frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
@@ -153,7 +154,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
 
 @lru_cache(maxsize=1024)
 def _role(name: str, attributes: str) -> str | None:
-    """What a tag says of its element: ``content``, ``header``, ``comments`` or ``furniture``."""
+    """What a tag says of its element: content, article part, header, comments or furniture."""
     if name in ("html", "body"):
         return None
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
@@ -166,9 +167,11 @@ def _role(name: str, attributes: str) -> str | None:
         return "comments"
     if hidden or name in _FURNITURE_TAGS or hints & _FURNITURE_HINTS:
         return "furniture"
-    if name == "header" or "header" in hints:
-        return "header"
-    return "content" if name in ("article", "main") or values.get("role") == "main" else None
+    if name in ("article", "main") or values.get("role") == "main":
+        return "content"
+    if hints & _ARTICLE_HINTS:
+        return "article part"
+    return "header" if name == "header" or "header" in hints else None
 
 
 def _is_most_of(element: _Element, page: _Element) -> bool:
@@ -194,7 +197,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
     for element in elements[1:]:
         parent, role = element.parent, element.role
         element.in_link = parent.in_link or element.name == "a"
-        element.in_content = parent.in_content or role == "content"
+        element.in_content = parent.in_content or role in ("content", "article part")
         element.in_furniture = parent.in_furniture
         if role in ("furniture", "comments") or (role == "header" and not parent.in_content):
             holds_article = element.has_headline or (element.has_content and role != "comments")
@@ -218,7 +221,7 @@ def _mark_frames(elements: list[_Element]) -> bool:
 def _mark_declared(elements: list[_Element]) -> bool:
     """Mark the content that the page declares, if there is any that is more than a teaser.
 
-    It is the innermost such element with a headline, or else the one with the most words.
+    Of several such elements the largest counts, but first an article and any with a headline.
     """
     content = [each for each in elements if each.role == "content" and not each.in_furniture]
     headed = [each for each in content if each.has_headline]

@@ -21,7 +21,8 @@ LAYOUTS = {
         {rest}<footer>{noise}</footer></article><section class=comments><article><p>{noise}</p>
         </article></section></main><aside>{noise}</aside><form><label>{noise}</label></form>""",
     "classes": """<div class="page has-sidebar"><div class=header>{links}</div><div class=post>
-        <h1>{title}</h1><div class=share>{links}</div><div>{first}{rest}</div></div>
+        <header><h1>{title}</h1></header><div class=share>{links}</div>
+        <div>{first}{rest}</div></div>
         <div id=comments><p>{noise}</p><p>{noise}</p></div>
         <div class=sidebar>{noise}</div></div>""",
     "no hints": """<div><div>{links}</div><div><h1>{title}</h1>{first}{rest}</div>
