@@ -12,6 +12,7 @@ enough for near vectors to share a cell. A cell that is still too large is searc
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,7 @@ from freightdock.operators.components import unite
 from freightdock.operators.skew import join_few, skew_join
 from freightdock.runtime import materialise
 
+_QUERIES_AT_ONCE = 512
 _COMPONENTS_AT_ONCE = 1 << 20
 _LINKED = "node bigint, root bigint, n_links bigint"
 
@@ -172,17 +174,26 @@ def _link(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
     units, earlier = _units(tile["embedding"]), as_matrix(tile["cells"])[:, :division]
     queries, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    asking, found = search.candidates(units[queries], units[others])
-    pairs = np.stack([queries[asking], others[found]])[:, (low < high) | (asking < found)]
 
     root, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    steps = pairs.shape[1] * (units.shape[1] + division) // _COMPONENTS_AT_ONCE + 1
-    for some in np.array_split(pairs, steps, axis=1):
+    for pairs in _candidate_pairs(units, queries, others, search):
+        pairs = pairs[:, (low < high) | (pairs[0] < pairs[1])]
         # A pair counts only in the first division that leaves it together.
-        some = some[:, (earlier[some[0]] != earlier[some[1]]).all(axis=1)]
-        cosines = np.einsum("ij,ij->i", units[some[0]], units[some[1]])
-        left, right = some[:, cosines >= search.threshold]
+        for cells in earlier.T:
+            pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
+        cosines = np.einsum("ij,ij->i", units[pairs[0]], units[pairs[1]])
+        left, right = pairs[:, cosines >= search.threshold]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         root = unite(root, left, right)
     return pa.table({"node": nodes, "root": nodes[root], "n_links": n_links}).filter(n_links > 0)
+
+
+def _candidate_pairs(
+    units: np.ndarray, queries: np.ndarray, others: np.ndarray, search: CollisionSearch
+) -> Iterator[np.ndarray]:
+    """The pairs that collide often enough, few enough at a time to gather their vectors."""
+    for some in np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1):
+        asking, found = search.candidates(units[some], units[others])
+        steps = len(found) * units.shape[1] // _COMPONENTS_AT_ONCE + 1
+        yield from np.array_split(np.stack([some[asking], others[found]]), steps, axis=1)
