@@ -96,10 +96,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str, max_labelled: int = LABELLED_PAGES) -> DataFrame:
     """Extract the main text of all pages, with weights from pages that mark up their article."""
     pages = read(spark, data_dir, "pages")
-    sample = bounded_sample(pages.select("page_id", "html"), "page_id", LABELLED_PAGES)
+    sample = bounded_sample(pages.select("page_id", "html"), "page_id", max_labelled)
     texts = fit_main_text(materialise(label_by_markup(sample))).extract(pages)
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
@@ -138,12 +138,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read(spark, data_dir, "documents"), labels)
 
 
-def language_mix(spark: SparkSession, data_dir: str, docs: DataFrame) -> Mix:
+def language_mix(
+    spark: SparkSession, data_dir: str, docs: DataFrame, max_labelled: int = LABELLED_DOCUMENTS
+) -> Mix:
     """A mix of ``docs``, as large as they are, that weights languages by the root of their size.
 
     The classifier learns the languages from the documents that ``labels`` lists as reviewed.
     """
-    reviewed = sampled_ids(read(spark, data_dir, "labels"), "doc_id", LABELLED_DOCUMENTS)
+    reviewed = sampled_ids(read(spark, data_dir, "labels"), "doc_id", max_labelled)
     known = read(spark, data_dir, "documents").selectExpr("doc_id", "text", "lang AS domain")
     labelled = materialise(rows_of_ids(known, reviewed, "doc_id"))
     return fit_mix(docs, fit_domains(labelled, Vocabulary.load(TOKENIZER_FILE)), temperature=2.0)

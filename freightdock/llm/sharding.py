@@ -75,8 +75,3 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder, a subfolder per shard, and open it."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
-
-
-def moves(assigned: DataFrame, weights: Mapping[int, float], key: str = "doc_id") -> DataFrame:
-    """The rows that must move once the shards are ``weights``, with their ``new_shard``."""
-    return assigned.withColumn("new_shard", shard_of(key, weights)).filter("new_shard != shard")
