@@ -22,8 +22,10 @@ from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
 from freightdock.plans.load import load_staged, quarantine_table, spec_for
 from freightdock.plans.mapping import MappingError, RuleBook, header_aliases
+from freightdock.plans.preview import compare_loads
+from freightdock.plans.reload import reload_quarantine
 from freightdock.plans.run import ClosedRunError, Run
-from freightdock.plans.spec import ALL_LINES, BATCH_BY_BATCH, OPTION_CHOICES, LoadOptions
+from freightdock.plans.spec import ALL_LINES, BATCH_BY_BATCH, OPTION_CHOICES, LoadOptions, LoadSpec
 from freightdock.plans.strict import report_results_table
 from freightdock.runtime import build_session
 from freightdock.schemas import STORED_TABLES
@@ -76,13 +78,25 @@ def _import(args: argparse.Namespace) -> int | None:
 
 def _load(args: argparse.Namespace) -> int | None:
     """Load rows that are already staged as text into the stored tables."""
-    spark = _session(args)
-    warehouse = Warehouse(spark, args.tables)
-    rules = RuleBook.from_table(read_mapping(spark, args.mapping)).of(args.rules_of or args.source)
-    order = BATCH_BY_BATCH if args.batch_by_batch else ALL_LINES
-    spec = spec_for(warehouse, KINDS[args.source], rules, order, _load_options(args))
-    run = Run(warehouse, args.run_name)
-    return _summarise(load_staged(run, spark.read.parquet(args.staged), spec))
+    run = Run(Warehouse(_session(args), args.tables), args.run_name)
+    spec = _staged_spec(args, run.warehouse, args.mapping)
+    return _summarise(load_staged(run, run.warehouse.spark.read.parquet(args.staged), spec))
+
+
+def _reload(args: argparse.Namespace) -> int | None:
+    """Load the rows that the last load quarantined and that corrections have repaired."""
+    run = Run(Warehouse(_session(args), args.tables), args.run_name)
+    corrections = run.warehouse.spark.read.parquet(args.corrections)
+    spec = _staged_spec(args, run.warehouse, args.mapping)
+    return _summarise(reload_quarantine(run, corrections, spec))
+
+
+def _preview(args: argparse.Namespace) -> None:
+    """Show for which documents an edited mapping would change a load of staged rows."""
+    warehouse = Warehouse(_session(args), args.tables)
+    specs = (_staged_spec(args, warehouse, mapping) for mapping in (args.mapping, args.edited))
+    stored = [warehouse.read(table) for table in KINDS[args.source].tables]
+    _deliver(compare_loads(warehouse.spark.read.parquet(args.staged), stored, *specs), args)
 
 
 def _watch(args: argparse.Namespace) -> int | None:
@@ -168,6 +182,13 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(**choices, ignore_case=args.ignore_case, day_first=not args.month_first)
 
 
+def _staged_spec(args: argparse.Namespace, warehouse: Warehouse, mapping: str) -> LoadSpec:
+    book = RuleBook.from_table(read_mapping(warehouse.spark, mapping))
+    rules = book.of(args.rules_of or args.source)
+    order = BATCH_BY_BATCH if args.batch_by_batch else ALL_LINES
+    return spec_for(warehouse, KINDS[args.source], rules, order, _load_options(args))
+
+
 def _summarise(run: Run) -> int | None:
     for step in run.written_results().orderBy("src_table", "step").collect():
         print(step.message)
@@ -212,6 +233,14 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--ignore-case", action="store_true", help="in text keys and states")
     loading.add_argument("--month-first", action="store_true", help="in dotted dates")
 
+    rows = argparse.ArgumentParser(add_help=False, parents=[mapping, tables, loading])
+    rows.add_argument("--source", required=True, choices=KINDS)
+    rows.add_argument("--rules-of", help="the rules' src_table, if it is not the source")
+    rows.add_argument("--batch-by-batch", action="store_true", help="each batch_id is a report")
+
+    staged = argparse.ArgumentParser(add_help=False, parents=[rows])
+    staged.add_argument("--staged", required=True, help="Parquet table of text cells with line_id")
+
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="write all rows to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="rows to print without --out")
@@ -228,11 +257,9 @@ def _parser() -> argparse.ArgumentParser:
 
     importing = add(_import, files, tables, loading, resuming)
     importing.add_argument("--file-by-file", action="store_true", help="each file is a report")
-    staged = add(_load, mapping, tables, loading, resuming)
-    staged.add_argument("--staged", required=True, help="Parquet table of text cells with line_id")
-    staged.add_argument("--source", required=True, choices=KINDS)
-    staged.add_argument("--rules-of", help="the rules' src_table, if it is not the source")
-    staged.add_argument("--batch-by-batch", action="store_true", help="each batch_id is a report")
+    add(_load, staged, resuming)
+    add(_reload, rows, resuming).add_argument("--corrections", required=True, help="Parquet table")
+    add(_preview, staged, output).add_argument("--edited", required=True, help="the edited mapping")
     watching = add(_watch, files, tables, loading)
     watching.add_argument("--interval", type=float, help="look again after so many seconds")
     add(_check, files, output)

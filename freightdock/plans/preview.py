@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,7 @@ _EFFECTS = ("inserted", "changed", "children")
 
 def compare_loads(
     staged: DataFrame,
-    parents: DataFrame,
-    children: DataFrame,
+    stored: Sequence[DataFrame],
     current: LoadSpec,
     edited: LoadSpec,
     by: str = "doc_num",
@@ -27,10 +27,11 @@ def compare_loads(
     """The values of ``by`` for which loading ``staged`` under the two specs has different effects.
 
     Each spec, as ``current_`` and ``edited_``, has three: the documents ``inserted``, the cells of
-    stored documents ``changed``, and the ``children`` added.
+    stored documents ``changed``, and the ``children`` added. ``stored`` holds the table of the
+    documents and, if they have any, that of their children.
     """
     specs = {"current": current, "edited": edited}
-    trials = [partial(_effects, staged, parents, children, spec, by) for spec in specs.values()]
+    trials = [partial(_effects, staged, stored, spec, by) for spec in specs.values()]
     effects = (
         rows.withColumn("mapping", F.lit(mapping))
         for mapping, rows in zip(specs, in_parallel(staged.sparkSession, trials))
@@ -44,11 +45,9 @@ def compare_loads(
     return reduce(DataFrame.union, effects).groupBy(by).agg(*map(F.expr, totals)).filter(differs)
 
 
-def _effects(
-    staged: DataFrame, parents: DataFrame, children: DataFrame, spec: LoadSpec, by: str
-) -> DataFrame:
+def _effects(staged: DataFrame, stored: Sequence[DataFrame], spec: LoadSpec, by: str) -> DataFrame:
     """Rows of ``by``, ``effect`` and ``amount``, from the very steps that a load would run."""
-    parent_id, group = parents.columns[0], NaturalKey((by,))
+    parents, parent_id, group = stored[0], stored[0].columns[0], NaturalKey((by,))
     rows = materialise(convert(staged, spec).drop("offending_row"))
     latest = latest_versions(rows, spec)
     inserted = steps.as_stored(steps.insert_new(rows, latest, parents, spec), parents)
@@ -61,7 +60,7 @@ def _effects(
         steps.find_updates(rows, parents, spec).select(parent_id, F.lit("changed"), changed),
     ]
     if spec.has_children:
-        added = steps.insert_dependents(rows, latest, documents, children, spec)
+        added = steps.insert_dependents(rows, latest, documents, stored[1], spec)
         amounts.append(added.groupBy(parent_id, F.lit("children")).count())
     names = group.attach(documents).select(parent_id, *group.shown())
     return reduce(DataFrame.union, amounts).join(names, parent_id).drop(parent_id)

@@ -177,7 +177,8 @@ def preview_mapping_edit(
     source, current = _STAGED_TABLES[WAYBILL], read_rules(spark, data_dir)
     books = (current, edited or current.edited(source, KEY_BY_NUMBER_ONLY))
     specs = (LoadSpec.from_rules(WAYBILL, book.of(source)) for book in books)
-    effects = compare_loads(*read_tables(spark, data_dir, source, *WAYBILL.tables), *specs)
+    staged, *stored = read_tables(spark, data_dir, source, *WAYBILL.tables)
+    effects = compare_loads(staged, stored, *specs)
     return effects.toDF(*(name.replace("children", "wagons") for name in effects.columns))
 
 

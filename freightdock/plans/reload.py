@@ -15,10 +15,11 @@ from freightdock.plans.run import Run, last_writer
 from freightdock.plans.spec import LoadSpec
 from freightdock.plans.steps import UPDATE_STEP, recency
 from freightdock.runtime import materialise
+from freightdock.sources.reports import ReportError
 
 
 def reload_quarantine(run: Run, corrections: DataFrame, spec: LoadSpec) -> Run:
-    """Repair the rows that the source's last load quarantined, load them, and close the run.
+    """Repair what the source's last load of staged rows quarantined, load it, and close the run.
 
     ``corrections`` locate a row as the load did, for example by ``line_id``, and have
     ``column_name``, ``new_value`` and ``correction_id``, of which a cell's greatest counts. A row
@@ -30,8 +31,10 @@ def reload_quarantine(run: Run, corrections: DataFrame, spec: LoadSpec) -> Run:
     """
     warehouse, source, place = run.warehouse, spec.kind.source, list(spec.order.columns)
     quarantine_name, report_name = quarantine_table(source), converted_table(source)
-    quarantine = warehouse.read(quarantine_name)
-    is_last = F.col("run_name") == warehouse.facts[last_writer(quarantine_name)]
+    last_load = warehouse.facts.get(last_writer(quarantine_name))
+    if not last_load or warehouse.facts.get(last_writer(report_name)) not in (last_load, run.name):
+        raise ReportError(f"the last {source} run was not a whole load of staged rows")
+    quarantine, is_last = warehouse.read(quarantine_name), F.col("run_name") == last_load
     waiting = quarantine.filter(is_last).drop("problems", "run_name")
     corrected = apply_corrections(waiting, corrections, spec)
     sound = convert(corrected, spec).filter("is_sound").select(*place)

@@ -48,7 +48,9 @@ class Inbox:
             raise FileNotFoundError(f"there is nothing at {root.uri}")
         ship_library(spark)
         lister = partial(loose_files.list_files, inbox=root.uri, listers=_LISTERS)
-        found = spark.range(0, _LISTERS, 1, _LISTERS).mapInArrow(lister, loose_files.LISTING)
+        # Unlike a range, these rows have no known size, so nothing read through them looks small.
+        listers = spark.sparkContext.parallelize([(each,) for each in range(_LISTERS)], _LISTERS)
+        found = spark.createDataFrame(listers, "id int").mapInArrow(lister, loose_files.LISTING)
 
         number, seen = ("src_table", "file_id"), Observation()
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

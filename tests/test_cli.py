@@ -62,6 +62,26 @@ def test_staged_rows_are_loaded_and_published_to_a_database(spark, run, tmp_path
     assert tuples_of(cards, "doc_num", "doc_state") == [(7, "Открыта")]
 
 
+def test_an_edit_is_previewed_and_a_corrected_row_reloaded(spark, run, tmp_path, capsys):
+    lines = [(1, "7", "1.9.2024", "Открыта"), (2, "8", "31.9.2024", "Открыта")]
+    staged = spark.createDataFrame(lines, ["line_id", "Номер", "Дата", "Состояние"])
+    staged.write.parquet(f"{tmp_path}/staged")
+    (tmp_path / "edited.csv").write_text(MAPPING.replace("issued_at", "none"), encoding="utf-8")
+    rows = "--source card --mapping {here}/mapping.csv {tables}"
+    preview = "preview --staged {here}/staged --edited {here}/edited.csv --out {here}/effects"
+    assert run(f"{preview} {rows}") == 0
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/effects")) == [(8, 0, 1, 0, 0, 0, 0)]
+
+    columns = ["correction_id", "line_id", "column_name", "new_value"]
+    spark.createDataFrame([(1, 2, "Дата", "30.9.2024")], columns).write.parquet(f"{tmp_path}/fixes")
+    assert run("reload --corrections {here}/fixes " + rows) == BAD_INPUT
+    assert run("load --staged {here}/staged " + rows) == 0
+    assert "1 set aside in quarantine_card" in capsys.readouterr().out
+    assert run("reload --corrections {here}/fixes " + rows) == 0
+    summary = capsys.readouterr().out
+    assert "Добавлено 1 записей" in summary and "set aside" not in summary
+
+
 def test_a_failed_step_and_a_refused_file_are_reported(run, tmp_path, capsys):
     deliver(tmp_path, "bad date.txt", "7\t31.9.2024\tОткрыта")
     deliver(tmp_path, "ragged.txt", "7\t1.9.2024\tОткрыта\t")
