@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict
 from functools import cached_property
 
@@ -21,7 +22,7 @@ from freightdock.plans.mapping import Rule
 from freightdock.plans.run import Run, StepError, StepOutput, StepResult
 from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.plans.steps import CHANGED, CHILD_STEP, INSERT_STEP, UPDATE_STEP
-from freightdock.runtime import in_parallel, materialise
+from freightdock.runtime import cached, in_parallel, materialise
 from freightdock.schemas import TABLES
 from freightdock.sources.warehouse import FOLDER, Warehouse
 
@@ -101,8 +102,9 @@ class Load:
 
     def run_steps(self) -> None:
         """Run every step. The update and the children need the new documents, not each other."""
-        self.insert()
-        in_parallel(self._warehouse.spark, [self.update, self.insert_children])
+        with nullcontext() if self.latest is None else cached(self.latest):
+            self.insert()
+            in_parallel(self._warehouse.spark, [self.update, self.insert_children])
         if self._is_strict and self.spec.order.report:
             arguments = (self.run, self.rows, self._failures, self.spec, self._steps)
             table = strict.report_results_table(self._kind.source)
@@ -130,9 +132,8 @@ class Load:
 
     @cached_property
     def latest(self) -> steps.Versions:
-        """The latest versions of the reports, computed once for all steps."""
-        versions = conversion.latest_versions(self.rows, self.spec)
-        return None if versions is None else materialise(versions)
+        """The latest versions of the reports, which ``run_steps`` computes once for all steps."""
+        return conversion.latest_versions(self.rows, self.spec)
 
     def rows_for(self, step: int) -> DataFrame:
         """The rows that act in a step: in a strict load, those of the reports that pass it."""

@@ -80,6 +80,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Inside the block, executors keep ``rows`` from their first use on. Lost ones are redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors once, so that they need not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parent

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
+from freightdock.runtime import cached
 from freightdock.schemas import TEXT_LENGTH
 from freightdock.sources.encoding import has_utf8_mark, with_decoded, without_utf8_mark
 
@@ -117,11 +118,8 @@ class Reports:
     @contextmanager
     def decoded_once(self) -> Iterator[Reports]:
         """The same reports, which inside the block are read and decoded only at their first use."""
-        kept = self._decoded.select("*").persist()
-        try:
+        with cached(self._decoded) as kept:
             yield Reports(lambda: kept, self.format)
-        finally:
-            kept.unpersist()
 
     def headers(self) -> DataFrame:
         """One row per file, with ``header_line`` and its cells as ``header``; null if no lines."""

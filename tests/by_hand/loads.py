@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import zip_longest
@@ -274,7 +274,9 @@ def reload_quarantine(data_dir: str) -> Iterator[dict]:
 
 def preview_mapping_edit(data_dir: str) -> Iterator[dict]:
     edits = {"dep_station": dict(is_key=False, is_update=True), "weight_kg": dict(is_update=True)}
-    current, effects = rules_by_source(data_dir)["staged_waybills"], defaultdict(Counter)
+    columns = [f"{a}_{b}" for a in ("current", "edited") for b in ("inserted", "changed", "wagons")]
+    effects = defaultdict(lambda: dict.fromkeys(columns, 0))
+    current = rules_by_source(data_dir)["staged_waybills"]
     edited = [rule | edits.get(rule["dst_field"], {}) for rule in current]
     for mapping, rules in (("current", current), ("edited", edited)):
         loader = Loader(data_dir, "waybills", rules)
