@@ -41,6 +41,8 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Ba
         for first, end in pairwise([0, *cuts, batch.num_rows]):
             if end > first:
                 yield batch.slice(first, end - first)
+                # Arrow would keep a portion's working memory even while the worker is idle.
+                pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
