@@ -53,7 +53,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Classes such as ``has-sidebar`` or ``tag-social`` say something else than what the element is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of ``top-ad2`` or ``cookieBar``, but no letters from inside a hash such as ``c3ad9f``.
+_NAME_PART = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|[A-Z]+)(?=[0-9]*+(?![a-z]))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 

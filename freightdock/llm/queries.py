@@ -143,11 +143,11 @@ def language_mix(
 ) -> Mix:
     """A mix of ``docs``, as large as they are, that weights languages by the root of their size.
 
-    The classifier learns the languages from the documents that ``labels`` lists as reviewed.
+    The classifier learns the languages from the documents that ``labels`` covers.
     """
-    reviewed = sampled_ids(read(spark, data_dir, "labels"), "doc_id", max_labelled)
+    covered = sampled_ids(read(spark, data_dir, "labels"), "doc_id", max_labelled)
     known = read(spark, data_dir, "documents").selectExpr("doc_id", "text", "lang AS domain")
-    labelled = materialise(rows_of_ids(known, reviewed, "doc_id"))
+    labelled = materialise(rows_of_ids(known, covered, "doc_id"))
     return fit_mix(docs, fit_domains(labelled, Vocabulary.load(TOKENIZER_FILE)), temperature=2.0)
 
 

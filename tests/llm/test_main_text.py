@@ -97,6 +97,7 @@ def test_odd_markup(spark, trained):
         "<P>one<BR>two <b>th</B>ree<p>four five</i></div>": "one two three\n\nfour five",
         '<script>x="</p>"</script><!-- <p>no</p> --><p>yes<style>p{}': "yes",
         "<p>shown <span hidden>not</span></p><p title='never closed": "shown",
+        "<p class=c3ad9f>kept<p class=top-ad2>no<p id=cookieBar>no": "kept",
         "<div>" * 20_000 + "deep": "deep",
         "<p>" + "word " * 200_000 + "end": "word " * 200_000 + "end",
     }

@@ -80,8 +80,8 @@ def test_unusable_weights_are_refused(model, docs, weights):
 
 def test_the_sample_is_evened_out_by_language(spark, sample_dir, sample):
     languages = dict(sample("documents", "doc_id", "lang"))
-    rates, reviewed = rows_of(mixing_rates(spark, sample_dir)), sample("labels", "doc_id")
-    unseen = [row for row in rates if (row["doc_id"],) not in reviewed]
+    rates, labelled = rows_of(mixing_rates(spark, sample_dir)), sample("labels", "doc_id")
+    unseen = [row for row in rates if (row["doc_id"],) not in labelled]
     assert np.mean([row["domain"] == languages[row["doc_id"]] for row in unseen]) > 0.95
     before = tokens_by_domain(rates, lambda row: 1)
     targets = before.sum() * np.sqrt(before) / np.sqrt(before).sum()
