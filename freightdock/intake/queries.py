@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from freightdock.plans.mapping import filter_by_source, read_rules
 from freightdock.plans.run import Run
 from freightdock.runtime import scratch_folder
 from freightdock.schemas import BIGINT, INT, TEXT, schema_of
-from freightdock.sources.inbox import Inbox, InboxReports, restore_inbox
+from freightdock.sources.inbox import Inbox, InboxReports, restored_inbox
 from freightdock.sources.reports import ArchivedReports, ReportFormat
 from freightdock.sources.tables import read_table, scan_table
 from freightdock.sources.warehouse import Warehouse
@@ -26,11 +28,12 @@ def stage_reports(
 ) -> DataFrame:
     """Every record of the staging tables after staging an inbox, its cells in rule order."""
     rules = read_rules(spark, data_dir)
-    reports = InboxReports(_inbox(spark, data_dir), report_format)
     run = Run(Warehouse.trial(spark, data_dir))
+    with _inbox(spark, data_dir) as inbox:
+        tables = stage(run, InboxReports(inbox, report_format), rules)
     layout = schema_of(file_id=BIGINT, line_no=INT, src_table=TEXT, cells=TEXT, null_cells=INT)
     listings = [no_rows(spark, layout)]
-    for source, table in stage(run, reports, rules).items():
+    for source, table in tables.items():
         columns = staged_columns(rules, source)
         cells = [quote(columns[rule.src_field]) for rule in rules.of(source)]
         listings.append(
@@ -45,10 +48,11 @@ def stage_reports(
 
 def stage_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the staging tables after staging all columns of an inbox, mapped or not."""
-    run, reports = Run(Warehouse.trial(spark, data_dir)), InboxReports(_inbox(spark, data_dir))
+    with _inbox(spark, data_dir) as inbox:
+        tables = stage_in_full(Run(Warehouse.trial(spark, data_dir)), InboxReports(inbox))
     texts = dict.fromkeys(["src_table", "column_name", "cell"], TEXT)
     listings = [no_rows(spark, schema_of(file_id=BIGINT, line_no=INT, position=INT, **texts))]
-    for source, table in stage_in_full(run, reports).items():
+    for source, table in tables.items():
         cells = table.selectExpr("file_id", "line_no", "posexplode(cells)")
         shown = ("file_id", "line_no", "pos + 1", sql_string(source), "key", "value")
         listings.append(cells.selectExpr(*shown))
@@ -101,11 +105,14 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcode_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and digest of the UTF-8 copy written for each file of an inbox."""
-    return archive.transcode(_inbox(spark, data_dir), scratch_folder(spark, "utf8"))
+    with _inbox(spark, data_dir) as inbox:
+        return archive.transcode(inbox, scratch_folder(spark, "utf8"))
 
 
-def _inbox(spark: SparkSession, data_dir: str) -> Inbox:
-    return Inbox.at(spark, restore_inbox(read_table(spark, data_dir, "report_files")))
+@contextmanager
+def _inbox(spark: SparkSession, data_dir: str) -> Iterator[Inbox]:
+    with restored_inbox(read_table(spark, data_dir, "report_files")) as folder:
+        yield Inbox.at(spark, folder)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> ArchivedReports:

@@ -15,6 +15,7 @@ from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
 from freightdock.operators.ids import highest_id_fact
 from freightdock.operators.matching import reported_rows
+from freightdock.operators.skew import join_few, skew_join
 from freightdock.plans import rows as conversion
 from freightdock.plans import steps, strict
 from freightdock.plans.documents import DocumentKind
@@ -144,7 +145,7 @@ class Load:
             if failure := failed.first():
                 raise StepError(failure.error)
             return self.rows
-        passed = self.rows.join(failed, self.spec.order.report, "left_anti")
+        passed = join_few(self.rows, failed, self.spec.order.reports, "left_anti")
         return strict.since_insert(passed, self.run, self.spec) if step == CHILD_STEP else passed
 
     def documents_for(self, step: int, stored: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ class Load:
         rows = self.rows_for(CHILD_STEP)
         documents, target = map(self._warehouse.read, self._kind.tables)
         parents = self._reported(self.documents_for(CHILD_STEP, documents))
-        known = target.join(parents, parents.columns[0], "left_semi")
+        known = skew_join(target, parents, parents.columns[:1], "left_semi")
         new = steps.insert_dependents(rows, self.latest, parents, known, self.spec)
         return self._appended(CHILD_STEP, new, target)
 

@@ -40,7 +40,7 @@ from freightdock.plans.spec import (
 )
 from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.database import Database, split_by_width
-from freightdock.sources.inbox import Inbox, InboxReports, restore_inbox
+from freightdock.sources.inbox import Inbox, InboxReports, restored_inbox
 from freightdock.sources.reports import ArchivedReports
 from freightdock.sources.tables import read_table, read_tables, scan_table, table_path
 from freightdock.sources.warehouse import Warehouse
@@ -99,9 +99,9 @@ def import_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each step of importing an inbox that holds files of every source."""
-    inbox = restore_inbox(read_table(spark, data_dir, "report_files"))
     warehouse = Warehouse.trial(spark, data_dir, *STORED_TABLES)
-    run = import_folder(spark, inbox, table_path(data_dir, "mapping_rules"), warehouse)
+    with restored_inbox(read_table(spark, data_dir, "report_files")) as inbox:
+        run = import_folder(spark, inbox, table_path(data_dir, "mapping_rules"), warehouse)
     return run.written_results().select(
         "src_table", "step", "table_name", "operation", "row_count", "message"
     )
@@ -380,9 +380,9 @@ def _trial_run(spark: SparkSession, data_dir: str, *kinds: DocumentKind) -> Run:
 
 def _import_source(spark: SparkSession, data_dir: str, kind: DocumentKind) -> Run:
     files = filter_by_source(scan_table(spark, data_dir, "report_files"), kind.source)
-    reports = InboxReports(Inbox.at(spark, restore_inbox(files)))
-    run = _trial_run(spark, data_dir, kind)
-    return import_reports(run, reports, read_rules(spark, data_dir), [kind.source])
+    run, rules = _trial_run(spark, data_dir, kind), read_rules(spark, data_dir)
+    with restored_inbox(files) as inbox:
+        return import_reports(run, InboxReports(Inbox.at(spark, inbox)), rules, [kind.source])
 
 
 def _staged_load(run: Run, data_dir: str, kind: DocumentKind) -> Load:

@@ -9,7 +9,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -74,6 +74,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, which exists inside a ``with`` block only."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder(purpose)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, so that losing an executor loses nothing."""
     shared_folder(rows.sparkSession)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,16 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder of a new name, and remove it with its contents after the block."""
+        made = self._new_path(self._path, f"{purpose}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
     def _matching(self, pattern: str) -> list[str]:
         if not self.exists():
             return []

@@ -10,14 +10,15 @@ Executors list the files and read them in splits; the listing is a DataFrame lik
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightdock.runtime import materialise, scratch_folder, ship_library
+from freightdock.runtime import materialise, ship_library, temporary_folder
 from freightdock.sources import loose_files
 from freightdock.sources.filesystem import Folder
 from freightdock.sources.loose_files import NUMBER_SEPARATOR, Batches
@@ -146,11 +147,12 @@ def write_inbox(files: DataFrame, folder: str) -> None:
     wanted.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def restore_inbox(files: DataFrame) -> str:
-    """Put archived files back into a new inbox in scratch space, and return its folder."""
-    folder = scratch_folder(files.sparkSession, "inbox")
-    write_inbox(files, folder)
-    return folder
+@contextmanager
+def restored_inbox(files: DataFrame) -> Iterator[str]:
+    """The folder of an inbox that holds archived files again, inside the block only."""
+    with temporary_folder(files.sparkSession, "inbox") as folder:
+        write_inbox(files, folder)
+        yield folder
 
 
 def _identify(files: DataFrame, inbox: str) -> DataFrame:

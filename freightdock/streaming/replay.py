@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freightdock.runtime import in_parallel, scratch_folder
+from freightdock.runtime import in_parallel, temporary_folder
 from freightdock.sources.warehouse import Warehouse
 
 ARRIVALS = 3
@@ -37,17 +37,15 @@ def replay(arrivals: Sequence[DataFrame], warehouse: Warehouse, start: StartJob)
     The job is stopped after the first arrival. The others land while it is down, and it is then
     started again from nothing but its checkpoint and the written tables.
     """
-    spark = warehouse.spark
-    landing = scratch_folder(spark, "landing")
-    deliveries = [
-        partial(rows.write.parquet, f"{landing}/arrival-{number}")
-        for number, rows in enumerate(arrivals)
-    ]
-    for while_down in (deliveries[:1], deliveries[1:]):
-        in_parallel(spark, while_down)
-        stream = spark.readStream.schema(arrivals[0].schema).parquet(
-            landing, recursiveFileLookup=True
-        )
-        warehouse = warehouse.reopen()
-        start(stream, warehouse).awaitTermination()
+    spark, schema = warehouse.spark, arrivals[0].schema
+    with temporary_folder(spark, "landing") as landing:
+        deliveries = [
+            partial(rows.write.parquet, f"{landing}/arrival-{number}")
+            for number, rows in enumerate(arrivals)
+        ]
+        for while_down in (deliveries[:1], deliveries[1:]):
+            in_parallel(spark, while_down)
+            stream = spark.readStream.schema(schema).parquet(landing, recursiveFileLookup=True)
+            warehouse = warehouse.reopen()
+            start(stream, warehouse).awaitTermination()
     return warehouse

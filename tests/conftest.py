@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
@@ -14,8 +15,12 @@ from freightdock.runtime import CHECKPOINT_SETTING, build_session
 from freightdock.sources.warehouse import Warehouse
 from tests import invented
 
-# The tests plan much and compute little, so the JVM's optimising compiler only costs.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests plan much and compute little, so the JVM's optimising compiler only costs. Hadoop starts
+# a process for each local file that it writes, and vfork is the cheapest way to.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+)
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,8 @@ from freightdock.intake.staging import UNSTAGED_FILES, read_report, stage, stage
 from freightdock.intake.verdicts import REFUSED_FILES, file_verdicts
 from freightdock.plans.mapping import Rule, RuleBook, read_rules
 from freightdock.plans.run import Run
-from freightdock.sources.inbox import SPLIT_BYTES, Inbox, InboxReports, restore_inbox
+from freightdock.runtime import scratch_folder
+from freightdock.sources.inbox import SPLIT_BYTES, Inbox, InboxReports, write_inbox
 from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat, Reports
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
@@ -28,7 +29,9 @@ def archive(spark, *files, **report_format):
 
 
 def restored(files):
-    return Inbox.at(files.sparkSession, restore_inbox(files))
+    folder = scratch_folder(files.sparkSession, "inbox")
+    write_inbox(files, folder)
+    return Inbox.at(files.sparkSession, folder)
 
 
 def test_staging_binds_each_file_by_its_own_header(spark, tmp_path):

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from freightdock.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder
+from freightdock.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder, temporary_folder
 from freightdock.schemas import TABLES
 from freightdock.sources.database import Database, split_by_width
 from freightdock.sources.filesystem import Folder
@@ -16,6 +16,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "test")
 
 
+def test_a_temporary_folder_goes_after_its_block_and_nothing_else_does(spark):
+    kept = scratch_folder(spark, "test")
+    with temporary_folder(spark, "test") as folder:
+        for location in (kept, folder):
+            Folder(spark, location).write_note("note", "text")
+    assert Folder(spark, kept).has("note") and not Folder(spark, folder).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
