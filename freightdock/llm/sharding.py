@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from freightdock.llm.rows import uniform
 
-# Several lanes per shuffle partition even out the partitions' sizes.
-_LANES_PER_PARTITION = 16
+# Many lanes per shuffle partition even out the partitions' sizes.
+_LANES_PER_PARTITION = 128
 _MAX_LANES = 1 << 20
 
 
