@@ -108,7 +108,7 @@ class PermutationIndex:
             sample = bounded_sample(rows, "vec_id", pivots + shard_rows)
             sample = sample.withColumn("draw", uniform("pivot", "vec_id")).toArrow().sort_by("draw")
             matrix = as_matrix(sample["embedding"])
-            chosen = matrix[np.sort(np.unique(matrix, axis=0, return_index=True)[1])[:pivots]]
+            chosen = _spread_out(matrix[: 2 * pivots], pivots)
             share = _rerank_share(matrix[-shard_rows:], chosen, neighbours, recall)
         shard_count = max(math.ceil(count / shard_rows), 1)
         return cls(chosen, share, neighbours, _sharded(rows, chosen, shard_count), shard_count)
@@ -162,6 +162,14 @@ def _rough_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.square(others).sum(axis=1) - 2 * vectors @ others.T
 
 
+def _spread_out(candidates: np.ndarray, count: int) -> np.ndarray:
+    """The ``candidates`` farthest from all earlier ones, since near copies make poor pivots."""
+    distances = _rough_distances(candidates, candidates)
+    distances -= distances.diagonal().copy()[:, None]
+    gaps = distances.min(axis=1, where=np.tri(len(candidates), k=-1, dtype=bool), initial=np.inf)
+    return candidates[np.argsort(-gaps, kind="stable")[:count]]
+
+
 def _rerank_share(sample: np.ndarray, pivots: np.ndarray, neighbours: int, recall: float) -> float:
     """How deep in the footrule's ranking the share ``recall`` of the true neighbours lies."""
     ids = np.arange(len(sample))

@@ -40,6 +40,14 @@ def test_recall_over_several_shards_and_blocks(spark, spread):
     assert recall_of(found, matrix) >= 0.95 and (spread or index.rerank_share < 0.3)
 
 
+def test_a_third_of_near_copies_does_not_crowd_the_pivots(spark):
+    matrix = np.random.default_rng(3).normal(size=(1500, 16))
+    matrix[::3] = matrix[0] + matrix[::3] / 100
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS)
+    index = PermutationIndex.build(vectors, pivots=64)
+    assert (np.linalg.norm(index.pivots - matrix[0], axis=1) < 0.5).sum() <= 1
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0]]
     rows = [*enumerate(unusable, 10), (None, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1.0, 0.0])]
