@@ -16,6 +16,7 @@ from freightdock.plans.spec import LoadSpec
 from freightdock.plans.steps import UPDATE_STEP, recency
 from freightdock.runtime import materialise
 from freightdock.sources.reports import ReportError
+from freightdock.sources.warehouse import WHOLE_TABLE
 
 
 def reload_quarantine(run: Run, corrections: DataFrame, spec: LoadSpec) -> Run:
@@ -32,7 +33,7 @@ def reload_quarantine(run: Run, corrections: DataFrame, spec: LoadSpec) -> Run:
     warehouse, source, place = run.warehouse, spec.kind.source, list(spec.order.columns)
     quarantine_name, report_name = quarantine_table(source), converted_table(source)
     last_load = warehouse.facts.get(last_writer(quarantine_name))
-    if not last_load or warehouse.facts.get(last_writer(report_name)) not in (last_load, run.name):
+    if not last_load or warehouse.facts.get(last_writer(report_name)) != last_load:
         raise ReportError(f"the last {source} run was not a whole load of staged rows")
     quarantine, is_last = warehouse.read(quarantine_name), F.col("run_name") == last_load
     waiting = quarantine.filter(is_last).drop("problems", "run_name")
@@ -43,13 +44,17 @@ def reload_quarantine(run: Run, corrections: DataFrame, spec: LoadSpec) -> Run:
     def with_repairs(rows: DataFrame, repairs: DataFrame) -> DataFrame:
         return rows.join(repaired, place, "left_anti").unionByName(repairs)
 
-    report = run.replace(
-        report_name, lambda: with_repairs(warehouse.read(report_name), convert(repaired, spec))
-    )
-    _Reload(run, report, waiting.schema, spec, repaired.select(*place)).run_steps()
+    corrected_report = with_repairs(warehouse.read(report_name), convert(repaired, spec))
+    report = warehouse.write(report_name, corrected_report, WHOLE_TABLE, by_month=False)
+    rows = warehouse.read_part(report)
+    _Reload(run, rows, waiting.schema, spec, repaired.select(*place)).run_steps()
+
+    # Rows leave the quarantine only now, so a stopped reload can be started again under any name.
     remaining = quarantined(with_repairs(waiting, repaired), spec)
-    remaining = remaining.withColumn("run_name", F.lit(run.name))
-    run.replace(quarantine_name, lambda: quarantine.filter(~is_last).unionByName(remaining))
+    remaining = remaining.withColumn("run_name", F.lit(last_load))
+    kept = quarantine.filter(~is_last).unionByName(remaining)
+    parts = [report, warehouse.write(quarantine_name, kept, WHOLE_TABLE, by_month=False)]
+    warehouse.commit(f"corrections of {run.name}", parts)
     run.close()
     return run
 
