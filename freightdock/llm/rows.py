@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from freightdock.operators.skew import greatest_per
 
+DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, hash: bigint>"
+
 
 def uniform(purpose: str, *values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the arguments."""
@@ -20,10 +22,8 @@ def whole_text(name: str = "text") -> Column:
 
 def document_key() -> Column:
     """A short join key that is equal for rows of equal ``doc_id`` and ``text``, nulls included."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
-
-
-DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, hash: bigint>"
+    # With the very type that stored keys have, a join can reuse an earlier shuffle by this key.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def sampled_ids(rows: DataFrame, id_column: str, limit: int) -> DataFrame:
