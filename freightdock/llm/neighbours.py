@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightdock.llm.rows import bounded_sample, uniform
-from freightdock.llm.tasks import Batches, as_arrays, as_bytes, map_batches, map_groups, offsets_of
+from freightdock.llm.tasks import as_arrays, as_bytes, map_groups, offsets_of
 from freightdock.llm.vectors import as_matrix, is_usable
 from freightdock.runtime import materialise
 
@@ -29,6 +29,7 @@ _PIVOTS_PER_POSTING = 8
 _PROBES = 256
 _MIN_RERANKED_PER_NEIGHBOUR = 8
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND_COLUMNS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class Shard(NamedTuple):
@@ -79,6 +80,7 @@ class PermutationIndex:
     neighbours: int
     shards: DataFrame
     shard_count: int
+    shard_rows: int
 
     @classmethod
     def build(
@@ -111,30 +113,49 @@ class PermutationIndex:
             chosen = _spread_out(matrix[: 2 * pivots], pivots)
             share = _rerank_share(matrix[-shard_rows:], chosen, neighbours, recall)
         shard_count = max(math.ceil(count / shard_rows), 1)
-        return cls(chosen, share, neighbours, _sharded(rows, chosen, shard_count), shard_count)
+        shards = _sharded(rows, chosen, shard_count)
+        return cls(chosen, share, neighbours, shards, shard_count, shard_rows)
 
-    def search(self, queries: DataFrame, block_rows: int = 2048) -> DataFrame:
+    def search(
+        self, queries: DataFrame, block_rows: int = 2048, bundle_bytes: int = 32 << 20
+    ) -> DataFrame:
         """The nearest indexed vectors found for each of ``queries``, but for that of its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and as ``score`` the exact Euclidean
         distance. Ties go to the smaller id. Queries take part by the same rules as indexed rows,
         and visit every shard in blocks of about ``block_rows``.
+
+        Blocks and shards travel in bundles of about ``bundle_bytes``, and a task searches one
+        bundle of each. So the index is shuffled once per bundle of blocks, not once per block.
+        The bundling does not change the result.
         """
         rows = _taking_part(queries, self.pivots.shape[1])
         block_count = max(math.ceil(rows.count() / block_rows), 1)
+        asking = self._bundles(block_count, block_rows, bundle_bytes)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        asked = self._bundles(self.shard_count, self.shard_rows, bundle_bytes, cores // asking)
         blocks = _sharded(rows, self.pivots, block_count).selectExpr(
-            "shard AS block", "content AS queries", f"{_each_below(self.shard_count)} AS shard"
+            f"shard % {asking} AS asking", f"{_each_below(asked)} AS asked", "content AS queries"
+        )
+        shards = self.shards.selectExpr(
+            f"{_each_below(asking)} AS asking", f"shard % {asked} AS asked", "content"
         )
-        shards = self.shards.selectExpr("*", f"{_each_below(block_count)} AS block")
-        visits = blocks.join(shards.hint("merge"), ["shard", "block"])
-        rerank = partial(_rerank, share=self.rerank_share, neighbours=self.neighbours)
+        bundles = blocks.unionByName(shards, allowMissingColumns=True)
+        visit = partial(_search_bundles, share=self.rerank_share, neighbours=self.neighbours)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (
-            map_batches(visits, rerank, _FOUND)
+            map_groups(bundles, ["asking", "asked"], visit, _FOUND)
             .select("query_id", rank.alias("rank"), "vec_id", "score")
             .filter(F.col("rank") <= self.neighbours)
         )
 
+    def _bundles(self, shards: int, rows_each: int, bundle_bytes: int, at_least: int = 1) -> int:
+        """Into how many bundles so many shards, or blocks of queries, are dealt."""
+        pivots, length = self.pivots.shape
+        # A component takes eight bytes and a posting three.
+        size = shards * rows_each * (8 * length + 3 * pivots / _PIVOTS_PER_POSTING)
+        return min(max(math.ceil(size / bundle_bytes), at_least), shards)
+
 
 def _each_below(count: int) -> str:
     return f"explode(sequence(0L, {count - 1}))"
@@ -180,17 +201,32 @@ def _rerank_share(sample: np.ndarray, pivots: np.ndarray, neighbours: int, recal
     return (np.quantile(depths, recall) + 1) / len(sample) if depths.size else 1.0
 
 
-def _rerank(batches: Batches, share: float, neighbours: int) -> Batches:
-    for batch in batches:
-        for asking, content in zip(batch["queries"], batch["content"]):
-            queries, shard = Shard(**as_arrays(asking)), Shard(**as_arrays(content))
-            depth = max(math.ceil(share * len(shard.ids)), _MIN_RERANKED_PER_NEIGHBOUR * neighbours)
-            found, footrules = [], shard.footrule(queries)
-            for query_id, query, footrule in zip(queries.ids, queries.vectors, footrules):
-                best = np.sort(np.argsort(footrule, kind="stable")[:depth])
-                best = best[shard.ids[best] != query_id]
-                scores = np.linalg.norm(shard.vectors[best] - query, axis=1)
-                top = np.argsort(scores, kind="stable")[:neighbours]
-                found.append((np.full(len(top), query_id), shard.ids[best[top]], scores[top]))
-            columns = [np.concatenate(column) for column in zip(*found)]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+def _search_bundles(bundles: pa.Table, share: float, neighbours: int) -> pa.Table:
+    """The nearest to each query in a bundle of shards. Only those leave the task."""
+    shards = [Shard(**as_arrays(content)) for content in bundles["content"] if content.is_valid]
+    results = [_FOUND_COLUMNS.empty_table()]
+    for queries in (Shard(**as_arrays(block)) for block in bundles["queries"] if block.is_valid):
+        best = _FOUND_COLUMNS.empty_table()
+        for shard in shards:
+            found = _rerank(queries, shard, share, neighbours)
+            best = _nearest(pa.concat_tables([best, found]), neighbours)
+        results.append(best)
+    return pa.concat_tables(results)
+
+
+def _rerank(queries: Shard, shard: Shard, share: float, neighbours: int) -> pa.Table:
+    depth = max(math.ceil(share * len(shard.ids)), _MIN_RERANKED_PER_NEIGHBOUR * neighbours)
+    found = []
+    for query_id, query, footrule in zip(queries.ids, queries.vectors, shard.footrule(queries)):
+        best = np.sort(np.argsort(footrule, kind="stable")[:depth])
+        best = best[shard.ids[best] != query_id]
+        scores = np.linalg.norm(shard.vectors[best] - query, axis=1)
+        top = np.argsort(scores, kind="stable")[:neighbours]
+        found.append((np.full(len(top), query_id), shard.ids[best[top]], scores[top]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND_COLUMNS)
+
+
+def _nearest(found: pa.Table, neighbours: int) -> pa.Table:
+    found = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+    queries = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < neighbours)

@@ -40,6 +40,21 @@ def test_recall_over_several_shards_and_blocks(spark, spread):
     assert recall_of(found, matrix) >= 0.95 and (spread or index.rerank_share < 0.3)
 
 
+def test_the_size_of_the_bundles_does_not_change_the_result(spark):
+    matrix = np.random.default_rng(4).integers(1, 4, size=(3000, 6)).astype(float)
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS).checkpoint()
+    index = PermutationIndex.build(vectors, pivots=64, shard_rows=100)
+    queries = vectors.filter("vec_id % 50 = 0")
+    alone, bundled = (tuples_of(index.search(queries, 20, size)) for size in (1, 1 << 30))
+    assert alone == bundled and len(alone) == 600
+
+
+def test_no_vectors_or_no_queries_give_no_rows(spark):
+    vectors = spark.range(5).selectExpr("id AS vec_id", "array(1D, id) AS embedding")
+    assert PermutationIndex.build(vectors).search(vectors.limit(0)).isEmpty()
+    assert PermutationIndex.build(vectors.limit(0)).search(vectors).isEmpty()
+
+
 def test_a_third_of_near_copies_does_not_crowd_the_pivots(spark):
     matrix = np.random.default_rng(3).normal(size=(1500, 16))
     matrix[::3] = matrix[0] + matrix[::3] / 100
