@@ -31,9 +31,10 @@ def waybill_page(
     waybills = read_table(spark, data_dir, "waybills").select(
         "waybill_id", "doc_num", "dep_station", "doc_state", "issued_at"
     )
-    start = waybills.count() // 2 if start is None else start
+    row_count = waybills.count()
+    start = row_count // 2 if start is None else start
     age = seconds_between(F.col("issued_at"), local_time(datetime.max))
-    return page(waybills, age, [F.desc("issued_at"), "waybill_id"], start, size)
+    return page(waybills, age, [F.desc("issued_at"), "waybill_id"], start, size, row_count)
 
 
 def waybills_with_wagons(spark: SparkSession, data_dir: str) -> DataFrame:

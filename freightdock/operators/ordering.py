@@ -41,11 +41,17 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def page(
-    rows: DataFrame, lead: Column, ties: Sequence[Column | str], start: int, size: int
+    rows: DataFrame,
+    lead: Column,
+    ties: Sequence[Column | str],
+    start: int,
+    size: int,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The ``size`` rows from index ``start`` on, each with its index as ``position``.
 
     Rows are in ascending order of the number ``lead``, nulls last, and then in order of ``ties``.
+    A caller that has counted them already passes their ``row_count``.
 
     Spark's ``offset`` would gather all skipped rows in one task. Here a quantile sketch, whose
     error in rank is bounded, gives a thin band of ``lead`` that must contain the page. Rows below
@@ -54,7 +60,7 @@ def page(
     if start < 0 or size < 0:
         raise ValueError("start and size of a page cannot be negative")
     led = rows.withColumn("_lead", F.coalesce(lead.cast("double"), F.lit(math.inf)))
-    total = max(rows.count(), 1)
+    total = max(rows.count() if row_count is None else row_count, 1)
     margin = 2 * _RANK_ERROR + 1 / total
     edges = (start / total - margin, (start + size) / total + margin)
     shares = [min(max(edge, 0.0), 1.0) for edge in edges]
@@ -105,13 +111,19 @@ def along_groups(
         added[f"max_{name}_before"] = F.greatest(inside, f"_max_{name}")
 
     # Only the first and the last group of a segment can cross a border: two rows per segment.
-    crossing = _unless_one_segment(segmented)
+    crossing = _opening_groups(_unless_one_segment(segmented), keys)
     borders = F.broadcast(_across_borders(crossing, keys, order, previous, following, max_before))
     return segmented.join(borders, [_SEGMENT, *keys], "left").select(
         *rows.columns, *(value.alias(name) for name, value in added.items())
     )
 
 
+def _opening_groups(segmented: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the groups that come first in a segment, as any that crosses a border does."""
+    firsts = segmented.groupBy(_SEGMENT).agg(F.min(F.struct(*keys)).alias("_first"))
+    return segmented.join(F.broadcast(firsts.select("_first.*")), list(keys), "left_semi")
+
+
 def _across_borders(
     segmented: DataFrame,
     keys: Sequence[str],
