@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
 from freightdock.operators.ids import highest_id_fact
-from freightdock.operators.matching import reported_rows
+from freightdock.operators.matching import matched_rows, reported_rows
 from freightdock.operators.skew import join_few, skew_join
 from freightdock.plans import rows as conversion
 from freightdock.plans import steps, strict
@@ -203,6 +203,12 @@ class Load:
         return {"row_count": rows, "changed_rows": changed, "failed_reports": failed}
 
     def _reported(self, documents: DataFrame) -> DataFrame:
+        """Narrow stored documents down for the exact match that follows.
+
+        The latest versions already list every reported number, which spares a pass over the rows.
+        """
+        if self.latest is not None and (number := self.spec.key.part_in(self.latest)).columns:
+            return matched_rows(documents, self.latest.select(*number.names), number, "left_semi")
         return reported_rows(documents, self.rows, self.spec.key)
 
     def _quarantined(self) -> DataFrame:
