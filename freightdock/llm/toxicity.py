@@ -111,22 +111,32 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _telling_features(
     examples: DataFrame, sizes: dict[int, int], limit: int
 ) -> tuple[pa.Array, np.ndarray]:
-    """The features that toxic texts hold beyond chance, and the evidence for each in nats."""
+    """The features that toxic texts hold beyond chance, and the evidence for each in nats.
+
+    A long text holds almost any stem by accident, so a text counts for a feature only as far as
+    the feature is dense in it.
+    """
+    kinds = ("toxic_texts", "toxic", "clean")
 
     def texts_with(batches: Batches) -> Batches:
         for batch in portions(batches, _PORTION_BYTES):
             found = count_features(batch["text"])
             toxic = batch["toxic"].to_numpy()[found.rows]
-            tally = partial(np.bincount, found.features, minlength=len(found.names))
-            columns = [found.names, tally(toxic).astype(float), tally(1 - toxic).astype(float)]
-            yield pa.record_batch(columns, ["name", "toxic", "clean"])
-
-    counted = map_batches(examples, texts_with, "name string, toxic double, clean double")
-    totals = counted.groupBy("name").agg(*(F.sum(kind).alias(kind) for kind in ("toxic", "clean")))
-    ratio = (F.col("toxic") / sizes[1]) / ((F.col("clean") + 1) / (sizes[0] + 1))
+            presence = _densities(found).clip(max=1)
+            tallies = (
+                np.bincount(found.features, shares, len(found.names)).astype(float)
+                for shares in (toxic, presence * toxic, presence * (1 - toxic))
+            )
+            yield pa.record_batch([found.names, *tallies], ["name", *kinds])
+
+    schema = "name string, toxic_texts double, toxic double, clean double"
+    counted = map_batches(examples, texts_with, schema)
+    totals = counted.groupBy("name").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    # Rounding keeps the order in which tasks were summed from deciding between equal features.
+    ratio = F.round((F.col("toxic") / sizes[1]) / ((F.col("clean") + 1) / (sizes[0] + 1)), 6)
     best = (
-        totals.filter((F.col("toxic") > 1) & (ratio >= _MIN_RATIO))
-        .select("name", (F.log("toxic") * F.log(ratio)).alias("strength"))
+        totals.filter((F.col("toxic_texts") > 1) & (ratio >= _MIN_RATIO))
+        .select("name", (F.log("toxic_texts") * F.log(ratio)).alias("strength"))
         .orderBy(F.desc("strength"), "name")
         .limit(limit)
         .toArrow()

@@ -58,6 +58,15 @@ def test_a_text_is_scored_to_its_end(spark, model):
     assert clean < 0.5 < toxic
 
 
+def test_an_insult_is_learnt_although_long_clean_texts_mention_it_in_passing(spark):
+    chance = random.Random(4)
+    rows = [(n, f"{prose(chance, 10 if n % 2 else 5000)} vermin") for n in range(60)]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    model = fit_toxicity(as_documents(spark, rows), labels)
+    insult, in_passing = scores(spark, model, "You vermin", f"{prose(chance, 5000)} vermin")
+    assert in_passing < 0.5 < insult
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(model, odd_docs):
     assert all(0 <= score < 0.5 for (score,) in tuples_of(model.score(odd_docs), "score"))
     assert tuples_of(model.drop_toxic(odd_docs)) == tuples_of(odd_docs)
