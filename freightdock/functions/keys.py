@@ -33,11 +33,6 @@ class NaturalKey:
         parts = [self._comparable(schema[column]) for column in self.columns]
         return rows.withColumns(dict(zip(self.names, parts)))
 
-    def part_in(self, rows: DataFrame) -> NaturalKey:
-        """The part of the key that is attached to ``rows``; it may have no columns."""
-        present = (column for column, name in zip(self.columns, self.names) if name in rows.columns)
-        return NaturalKey(tuple(present), self.ignore_case)
-
     def is_full(self) -> Column:
         """Whether no part of the attached key is missing."""
         return F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in self.names))
