@@ -111,7 +111,14 @@ def new_file(inbox: str, file: File) -> Iterator[pa.NativeFile]:
     if not (source and name):
         with filesystem.open_output_stream(_note_beside(path), compression=None) as stream:
             stream.write(json.dumps(full_names).encode())
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with whole_file(filesystem, path) as stream:
+        yield stream
+
+
+@contextmanager
+def whole_file(filesystem: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream for a file that stays hidden until it is complete, and then appears at ``path``."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None) as stream:
         yield stream
     filesystem.move(draft, path)
