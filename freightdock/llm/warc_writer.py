@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import string
+import zlib
 from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightdock.llm.tasks import Batches, map_batches
 from freightdock.operators.skew import join_few
+from freightdock.sources.filesystem import Folder
+from freightdock.sources.loose_files import locate, whole_file
 
 # The header that carries a record's page id; the format allows fields of one's own.
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD_END = "\r\n\r\n"
+_RECORD_END = b"\r\n\r\n"
+_WRITE_BYTES = 1 << 20
 
 # The digits that ``conv`` uses in base 32, and those of RFC 4648.
 _CONV_DIGITS = (string.digits + string.ascii_uppercase)[:32]
@@ -26,6 +35,7 @@ def write_warc(
     path: str,
     *,
     min_revisit_bytes: int = 0,
+    gzip_level: int | None = 1,
     content_type: str = "text/html; charset=utf-8",
     captured_at: datetime | None = None,
 ) -> None:
@@ -33,13 +43,19 @@ def write_warc(
 
     Of equal payloads with at least ``min_revisit_bytes`` bytes, the page with the smallest id is a
     response and the others are revisits of it. Pages are shuffled only if too many payloads repeat
-    for their digests to be broadcast. The archives are uncompressed. Spark's own writer names and
-    commits them, so a retried task leaves no second copy.
+    for their digests to be broadcast.
+
+    The archives are ``.warc.gz`` files with a gzip member per record, so that a reader can start at
+    any record; without a ``gzip_level`` they are plain ``.warc``. Each appears only when whole and
+    is named after its partition, so a retried task leaves no second copy. ``_SUCCESS`` comes last.
 
     A null payload is empty and a null URL is ``about:blank``; white space and control characters
     in a URL become ``%20``. A page without an id is always a response. Repeated rows give repeated
     records, other columns are ignored, and an empty table gives a folder without records.
     """
+    folder = Folder(pages.sparkSession, path)
+    if folder.exists():
+        raise FileExistsError(f"{folder.uri} exists already")
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7f]", "%20")
     hashed = pages.select(
@@ -57,7 +73,10 @@ def write_warc(
     )
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = join_few(hashed, repeated, ["sha1"], "left").select(_record(date, content_type))
-    records.write.text(path, lineSep=_RECORD_END)
+    folder.create()
+    write = partial(_write_archive, folder=folder.uri, gzip_level=gzip_level)
+    map_batches(records, write, "file string").write.format("noop").mode("append").save()
+    folder.write_note("_SUCCESS", b"")
 
 
 def base32(sha1: Column) -> Column:
@@ -66,8 +85,24 @@ def base32(sha1: Column) -> Column:
     return F.translate(F.concat(*quarters), _CONV_DIGITS, _BASE32_DIGITS)
 
 
+def _write_archive(batches: Batches, folder: str, gzip_level: int | None) -> Batches:
+    """Write a task's records, if it has any, and give the archive's path."""
+    records = (record.as_py() for batch in batches for record in batch["record"])
+    filesystem, root = locate(folder)
+    path = f"{root}/part-{TaskContext.get().partitionId():06d}.warc"
+    if gzip_level is not None:
+        path += ".gz"
+        records = (zlib.compress(record, gzip_level, zlib.MAX_WBITS | 16) for record in records)
+    if (first := next(records, None)) is None:
+        return
+    with whole_file(filesystem, path) as stream:
+        with pa.BufferedOutputStream(stream, _WRITE_BYTES) as buffered:
+            buffered.writelines(chain([first], records))
+    yield pa.record_batch({"file": [path]})
+
+
 def _record(date: str, content_type: str) -> Column:
-    """A whole record but for its end. A revisit keeps the HTTP head and leaves out the payload."""
+    """The bytes of a ``record``. A revisit keeps the HTTP head and leaves out the payload."""
     is_revisit = F.coalesce(F.col("page_id") > F.col("first_id"), F.lit(False))
     http_head = _head(
         "HTTP/1.1 200 OK",
@@ -89,8 +124,8 @@ def _record(date: str, content_type: str) -> Column:
             "Content-Length": F.octet_length(http_head) + F.length(body),
         },
     )
-    # The cast only relabels the bytes, so payloads need not be text.
-    return F.concat(warc_head, http_head, body.cast("string"))
+    heads = F.concat(warc_head, http_head).cast("binary")
+    return F.concat(heads, body, F.lit(_RECORD_END)).alias("record")
 
 
 def _head(first_line: str, fields: dict[str, Column]) -> Column:

@@ -5,12 +5,16 @@ import gzip
 import hashlib
 import random
 from itertools import accumulate
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
+from freightdock.llm import warc_writer
 from freightdock.llm.queries import archived_pages
 from freightdock.llm.warc_reader import read_warc, with_originals
 from freightdock.llm.warc_writer import write_warc
+from freightdock.operators import skew
 from tests.compare import tuples_of
 from tests.llm.helpers import with_clashing_columns
 
@@ -58,12 +62,16 @@ def test_a_broken_chain_fails_or_is_reported(spark, tmp_path):
     assert tuples_of(found, "offset", "record_type") == [(0, "resource"), (len(whole), "damaged")]
 
 
-def test_odd_pages_come_back_and_large_repeats_are_revisits(spark, tmp_path):
+@pytest.mark.parametrize("gzip_level, broadcast_digests", [(1, skew.FEW_ROWS), (None, 0)])
+def test_odd_pages_come_back_and_large_repeats_are_revisits(
+    spark, tmp_path, monkeypatch, gzip_level, broadcast_digests
+):
+    monkeypatch.setattr(skew, "FEW_ROWS", broadcast_digests)
     large = b"\xff\xfe" + BLOCKS[1] * 1000
     rows = [(9, "a", large), (3, "b\r\nWARC-Type: x", large), (9, "a", large), (None, None, large)]
     rows += [(1, "c", None), (2, "d", b""), (4, "é", b"\r\n\r\n"), (5, "e", b"\r\n\r\n")]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
-    write_warc(pages, f"{tmp_path}/out", min_revisit_bytes=5)
+    write_warc(pages, f"{tmp_path}/out", min_revisit_bytes=5, gzip_level=gzip_level)
 
     records = read_warc(spark, f"{tmp_path}/out", split_bytes=400_000).checkpoint()
     resolved = with_originals(records, "page_id", "payload").selectExpr(
@@ -82,6 +90,35 @@ def test_odd_pages_come_back_and_large_repeats_are_revisits(spark, tmp_path):
     assert set(tuples_of(resolved, "page_id", "content", "payload_digest")) == expected
 
 
+def test_every_record_is_a_gzip_member_and_no_folder_is_overwritten(spark, tmp_path):
+    pages = spark.createDataFrame([(n, "a", b"page %d" % n) for n in range(5)], PAGES).coalesce(1)
+    write_warc(pages, f"{tmp_path}/out")
+    (archive,) = tmp_path.glob("out/*.warc.gz")
+    found = tuples_of(read_warc(spark, f"{tmp_path}/out"), "offset", "payload")
+    assert len(found) == 5 and (tmp_path / "out/_SUCCESS").exists()
+    for (offset, payload), (end, _) in zip(found, [*found[1:], (None, None)]):
+        member = gzip.decompress(archive.read_bytes()[offset:end])
+        assert member.startswith(b"WARC/1.1\r\n") and member.endswith(payload + b"\r\n\r\n")
+    with pytest.raises(FileExistsError):
+        write_warc(pages, f"{tmp_path}/out")
+
+
+def test_a_task_that_dies_shows_nothing_and_its_retries_leave_one_archive(tmp_path, monkeypatch):
+    task, batch = SimpleNamespace(partitionId=lambda: 7), pa.record_batch({"record": [b"whole"]})
+    monkeypatch.setattr(warc_writer, "TaskContext", SimpleNamespace(get=lambda: task))
+
+    def dying():
+        yield batch
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        list(warc_writer._write_archive(dying(), str(tmp_path), None))
+    assert not list(tmp_path.glob("[!.]*"))
+    for _ in range(2):
+        list(warc_writer._write_archive(iter([batch]), str(tmp_path), None))
+    assert [file.read_bytes() for file in tmp_path.glob("[!.]*")] == [b"whole"]
+
+
 def test_pages_are_described_from_their_archives(spark, sample, tmp_path):
     rows = sample("pages", "page_id", "url", "html")
     rows += [(-1, None, rows[0][2]), (1000, "a", None), (1001, "b", "")]
