@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import asdict
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
+from freightdock.functions.text import quote
 from freightdock.operators.ids import highest_id_fact
 from freightdock.operators.matching import reported_rows
 from freightdock.operators.skew import join_few, skew_join
@@ -25,7 +26,7 @@ from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.plans.steps import CHANGED, CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.runtime import cached, in_parallel, materialise
 from freightdock.schemas import TABLES
-from freightdock.sources.warehouse import FOLDER, Warehouse
+from freightdock.sources.warehouse import FOLDER, Part, Warehouse
 
 
 def converted_table(source: str) -> str:
@@ -81,6 +82,7 @@ class Load:
         self._warehouse = run.warehouse
         self._staged_schema = staged
         self._is_strict = spec.options.on_error == "fail"
+        self._inserted: Part | None = None
 
     @classmethod
     def of(cls, run: Run, staged: DataFrame, spec: LoadSpec, keep_as: str | None = None) -> Load:
@@ -103,7 +105,12 @@ class Load:
 
     def run_steps(self) -> None:
         """Run every step. The update and the children need the new documents, not each other."""
-        with nullcontext() if self.latest is None else cached(self.latest):
+        with ExitStack() as shared:
+            if self.spec.has_children:
+                # Once cached, these have a known size, and small ones spare the children a shuffle.
+                for rows in (self.latest, self._already_stored):
+                    if rows is not None:
+                        shared.enter_context(cached(rows))
             self.insert()
             in_parallel(self._warehouse.spark, [self.update, self.insert_children])
         if self._is_strict and self.spec.order.report:
@@ -154,15 +161,19 @@ class Load:
 
     def _new_documents(self) -> StepOutput:
         rows, target = self.rows_for(INSERT_STEP), self._warehouse.read(self._kind.table)
-        new = steps.insert_new(rows, self.latest, self._reported(target), self.spec)
-        return self._appended(INSERT_STEP, new, target)
+        new = steps.insert_new(rows, self.latest, self._already_stored, self.spec)
+        output = self._appended(INSERT_STEP, new, target)
+        self._inserted = output.touched
+        return output
 
     def _new_children(self) -> StepOutput | None:
         if not self.spec.has_children:
             return None
-        rows = self.rows_for(CHILD_STEP)
-        documents, target = map(self._warehouse.read, self._kind.tables)
-        parents = self._reported(self.documents_for(CHILD_STEP, documents))
+        rows, target = self.rows_for(CHILD_STEP), self._warehouse.read(self._kind.tables[-1])
+        documents = self._already_stored
+        if self._inserted:
+            documents = documents.union(self._identities(self._warehouse.read_part(self._inserted)))
+        parents = self.documents_for(CHILD_STEP, documents)
         known = skew_join(target, parents, parents.columns[:1], "left_semi")
         new = steps.insert_dependents(rows, self.latest, parents, known, self.spec)
         return self._appended(CHILD_STEP, new, target)
@@ -202,8 +213,17 @@ class Load:
         failed = self._failures.filter(F.col("step") == step).count() if self._is_strict else 0
         return {"row_count": rows, "changed_rows": changed, "failed_reports": failed}
 
-    def _reported(self, documents: DataFrame) -> DataFrame:
-        return reported_rows(documents, self.rows, self.spec.key)
+    @cached_property
+    def _already_stored(self) -> DataFrame:
+        """The reported documents that this load has not inserted; both inserts share the search."""
+        stored = self._identities(self._warehouse.read(self._kind.table))
+        return reported_rows(stored, self.rows, self.spec.key)
+
+    def _identities(self, documents: DataFrame) -> DataFrame:
+        """Only the id, key and version of stored documents."""
+        row_id, *others = self._warehouse.schema(self._kind.table).names
+        wanted = {*self.spec.key.columns, *(field.column for field in self.spec.version_fields)}
+        return documents.select(quote(row_id), *(quote(name) for name in others if name in wanted))
 
     def _quarantined(self) -> DataFrame:
         offending = conversion.offending_rows(self.rows, self._staged_schema)

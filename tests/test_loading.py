@@ -255,6 +255,25 @@ def test_load_steps_stay_in_the_jvm_and_scan_few_stored_columns(warehouse, monke
         assert stored_scans and not re.search("consignor|load_kg", str(stored_scans))
 
 
+def test_a_small_report_does_not_shuffle_large_stored_children(spark, tmp_path, monkeypatch):
+    numbers = range(1, 30_000)
+    folder = write_tables(
+        tmp_path,
+        waybills=[dict(waybill_id=n, doc_num=f"ЭА{n:03d}", dep_station=100 * n) for n in numbers],
+        wagons=[dict(wagon_id=n, waybill_id=n, wagon_num=n) for n in numbers],
+    )
+    plans, write = {}, Warehouse.write
+
+    def explain_and_write(self, table, rows, *args, **options):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(self, table, rows, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", explain_and_write)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert counts(load_waybills(Run(Warehouse(spark, folder)))) == [0, 3, 4]
+    assert re.findall(r"(\w+Join) \[waybill_id.*LeftSemi", plans["wagons"]) == ["BroadcastHashJoin"]
+
+
 def test_a_column_is_filled_whether_or_not_its_rule_is_in_the_mapping_yet(spark, warehouse):
     keys = [Rule(1, "waybill", "Номер", "waybills", "doc_num", is_key=True)]
     books = [RuleBook(keys), RuleBook(keys).with_rule("waybill", "Порт", "waybills", "port_code")]
