@@ -18,7 +18,7 @@ from typing import Any
 from urllib.parse import quote as percent_encode
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 NUMBER_SEPARATOR = "__"
 
@@ -30,6 +30,9 @@ _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 
+# Hadoop's names for object stores that Arrow calls otherwise.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 Batches = Iterator[pa.RecordBatch]
 File = Mapping[str, Any]
 
@@ -37,7 +40,10 @@ File = Mapping[str, Any]
 @lru_cache(maxsize=16)
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a location that is given the way Hadoop writes it."""
-    return FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file" or uri.startswith("/"):
+        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{percent_encode(rest, '/:@')}")
 
 
 def open_file(file: File) -> pa.NativeFile:
