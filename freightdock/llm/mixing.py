@@ -11,6 +11,8 @@ one sum: no rate is stored or shuffled, and a lost task is simply run again.
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +29,8 @@ from freightdock.llm.vectors import as_matrix
 from freightdock.operators.skew import skew_join
 from freightdock.runtime import materialise
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -34,19 +38,21 @@ class Mix:
 
     ``rates`` has a row per document: ``doc_id``, ``n_tokens``, its likeliest ``domain``, the
     ``posteriors`` in the order of the domains, ``rate``, the ``copies`` drawn, and its ``key``.
+    ``converged`` says whether every expected total meets its target.
     """
 
     rates: DataFrame
     available: dict[str, float]
     targets: dict[str, float]
     expected: dict[str, float]
+    converged: bool
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """Each row of the documents that were fitted, unchanged, as often as its ``copies`` say."""
         copies = self.rates.groupBy("key").agg(F.max("copies").alias("copies"))
         keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
         drawn = skew_join(keyed, copies.filter("copies > 0"), ["key"], "inner")
-        return drawn.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+        return drawn.selectExpr("row", "explode(sequence(1L, copies))").select("row.*")
 
 
 def fit_mix(
@@ -56,20 +62,24 @@ def fit_mix(
     *,
     temperature: float = 2.0,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_iterations: int = 100,
 ) -> Mix:
-    """Fit rates from 0 to ``max_rate`` that give ``docs`` (``doc_id``, ``text``) target shares.
+    """Fit rates, none negative, that give ``docs`` (``doc_id``, ``text``) their target shares.
 
     ``weights`` need not sum to 1, and domains left out get none. Without them, each domain's
     present share is raised to the power ``1 / temperature``. The mix has ``total_tokens``, by
-    default as many as now. Fitting stops when all totals are within the share ``tolerance`` of the
-    mix from their targets or no longer move; targets out of reach get the nearest totals.
+    default as many as now. Rates have no upper bound unless ``max_rate`` sets one.
+
+    Fitting has converged when each total is within the share ``tolerance`` of its own target. If
+    the totals stop moving before that, because the targets are out of reach, or ``max_iterations``
+    are spent, the nearest totals are kept, a warning is logged and ``converged`` is false.
 
     A rate is rounded up or down to ``copies`` by a hash of the document, so reruns draw alike.
-    Null and empty texts count one token. Rows with null or repeated ids count like any others,
-    other columns are ignored, and an empty table gives no rates.
+    Null and empty texts count one token, and very long ones are counted whole. Of equally likely
+    domains the first in their order is a row's ``domain``. Rows with null or repeated ids count
+    like any others, other columns are ignored, and an empty table gives no rates.
     """
     if max_rate <= 0 or temperature <= 0 or (total_tokens or 0) < 0:
         raise ValueError("max_rate and temperature must be positive, total_tokens not negative")
@@ -81,13 +91,17 @@ def fit_mix(
 
     descent = _Descent(min(size / max(available.sum(), 1), max_rate), max_rate)
     expected = ahead = descent.start * available
+    # A domain that is not wanted at all may keep that share of what it has.
+    allowed = tolerance * np.where(targets > 0, targets, available)
     for _ in range(max_iterations):
         gap = (ahead - targets) / np.maximum(available, 1)
         descent = _Descent(descent.start, max_rate, (*descent.gaps, gap))
         before, (expected, ahead) = expected, totals(descent)
-        miss, movement = np.abs(expected - targets).max(), np.abs(expected - before).max()
-        if miss <= tolerance * size or movement <= tolerance * size / 100:
+        if _within(expected, targets, allowed) or _within(expected, before, allowed / 100):
             break
+    if not (converged := _within(expected, targets, allowed)):
+        misses = dict(zip(model.domains, (expected - targets).round().tolist()))
+        logger.warning("the mix misses its targets by so many tokens: %s", misses)
 
     schema = f"{profile.schema.toDDL()}, rate double"
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
@@ -97,11 +111,11 @@ def fit_mix(
         F.element_at(F.lit(list(model.domains)), likeliest).alias("domain"),
         "posteriors",
         "rate",
-        F.floor(F.col("rate") + uniform("mix", "key")).cast("int").alias("copies"),
+        F.floor(F.col("rate") + uniform("mix", "key")).alias("copies"),
         "key",
     )
     figures = (dict(zip(model.domains, each.tolist())) for each in (available, targets, expected))
-    return Mix(rates, *figures)
+    return Mix(rates, *figures, converged)
 
 
 @dataclass(frozen=True)
@@ -145,6 +159,10 @@ def _expected_tokens(profile: DataFrame, domains: int, descent: _Descent) -> np.
     return totals
 
 
+def _within(totals: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> bool:
+    return bool((np.abs(totals - others) <= allowed).all())
+
+
 def _shares(
     domains: Sequence[str], weights: Mapping[str, float] | None, default: np.ndarray
 ) -> np.ndarray:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightdock.functions.literals import constant
 from freightdock.llm import sharding
 from freightdock.llm.domains import fit_domains
 from freightdock.llm.embedding_dedup import CollisionSearch, embedding_groups
@@ -16,6 +17,7 @@ from freightdock.llm.main_text import fit_main_text, label_by_markup
 from freightdock.llm.mixing import Mix, fit_mix
 from freightdock.llm.neighbours import PermutationIndex
 from freightdock.llm.packing import pack_documents, pieces_of
+from freightdock.llm.quality import fit_quality
 from freightdock.llm.rows import bounded_sample, rows_of_ids, sampled_ids
 from freightdock.llm.simhash import simhash_groups
 from freightdock.llm.tasks import Batches, map_batches
@@ -32,6 +34,7 @@ SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 TOXIC_SCORE = 0.5
+GOOD_SCORE = 0.3
 SHARDS = 8
 
 # The most labelled rows that the main-text weights and the domain classifier are fitted on.
@@ -76,8 +79,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity, marking the fifth whose labels the model never saw."""
     scored = toxicity_model(spark, data_dir).score(read(spark, data_dir, "documents"))
-    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    return _predictions(scored, TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality, marking the fifth whose labels the model never saw."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return _predictions(fit_quality(docs, labels.filter(~_is_held_out())).score(docs), GOOD_SCORE)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +131,14 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all documents the rates and copies that even out the languages' shares of the tokens."""
-    return language_mix(spark, data_dir, read(spark, data_dir, "documents")).rates.drop("key")
+    """Give all documents the rates and copies that even out the languages' shares of the tokens.
+
+    Each row also has the target and the expected tokens of its domain, and whether all were met.
+    """
+    mix = language_mix(spark, data_dir, read(spark, data_dir, "documents"))
+    totals = {"target_tokens": mix.targets, "expected_tokens": mix.expected}
+    own = {name: constant(totals[name], "map<string, double>")[F.col("domain")] for name in totals}
+    return mix.rates.drop("key").withColumns(own | {"converged": F.lit(mix.converged)})
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -163,6 +177,11 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def _with_checksums(batches: Batches) -> Batches:
     for batch in batches:
         ids = batch["ids"].values.to_numpy().view(ID_TYPE)

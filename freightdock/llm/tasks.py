@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,17 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Ba
                 pa.default_memory_pool().release_unused()
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object, Batches]]:
+    """Each run of rows with one value of the column ``key``, streamed rather than held whole."""
+
+    def pieces() -> Batches:
+        for batch in batches:
+            for first, end in pairwise([0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()]):
+                yield batch.slice(first, end - first)
+
+    return groupby(pieces(), lambda piece: piece[key][0].as_py())
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

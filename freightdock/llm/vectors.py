@@ -1,4 +1,4 @@
-"""Embedding columns, in Spark and inside tasks."""
+"""Vectors of numbers, in Spark and inside tasks."""
 
 from __future__ import annotations
 
@@ -19,6 +19,17 @@ def is_usable() -> Column:
     return F.coalesce(F.col("vec_id").isNotNull() & finite & not_zero, F.lit(False))
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more usable vectors of equal length as the rows of a double-precision matrix."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """One or more usable vectors of equal length as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().astype(dtype).reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a list column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """Probabilities from logits, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))

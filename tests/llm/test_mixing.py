@@ -62,9 +62,36 @@ def test_expected_tokens_meet_the_targets_and_copies_follow_the_rates(model, doc
     assert drawn == Counter({row["doc_id"]: row["copies"] for row in rates})
 
 
-def test_targets_out_of_reach_end_at_the_bounds(model, docs):
-    rates = dict(tuples_of(fit_mix(docs, model, {"code": 1}, max_rate=2).rates, "doc_id", "rate"))
+def test_a_domain_of_one_per_cent_gets_its_target(spark, model):
+    chance = random.Random(3)
+    kinds = [{"web": 64}] * 60 + [{"code": 64}] * 39 + [{"law": 64}]
+    rare = as_documents(spark, [(n, text(chance, **kinds[n % 100])) for n in range(500)])
+    mix = fit_mix(rare, model, {"code": 1, "law": 1, "web": 1})
+    assert mix.converged and mix.targets["law"] > 30 * mix.available["law"]
+    assert mix.expected == pytest.approx(mix.targets, rel=1e-4)
+
+
+def test_targets_out_of_reach_end_at_the_bounds_and_are_reported(model, docs, caplog):
+    mix = fit_mix(docs, model, {"code": 1}, max_rate=2)
+    rates = dict(tuples_of(mix.rates, "doc_id", "rate"))
     assert [rates[0], rates[7], rates[9]] == pytest.approx([0, 0, 2], abs=1e-3)
+    assert not mix.converged and "misses its targets" in caplog.text
+
+
+def test_rates_among_odd_rows_are_those_of_a_direct_least_squares_solver(model, docs, odd_docs):
+    mix = fit_mix(docs.union(odd_docs), model, temperature=1.2, tolerance=1e-6)
+    rates = rows_of(mix.rates)
+    roots = np.sqrt([row["n_tokens"] for row in rates])
+    design = (np.array([row["posteriors"] for row in rates]) * roots[:, None]).T
+    gaps = np.subtract(list(mix.targets.values()), list(mix.available.values()))
+    nearest_to_one = 1 + np.linalg.lstsq(design, gaps)[0] / roots
+    assert [row["rate"] for row in rates] == pytest.approx(nearest_to_one, abs=1e-4)
+
+
+def test_of_equally_likely_domains_the_first_is_named(spark, vocabulary, docs):
+    twins = spark.createDataFrame([("same", "b"), ("same", "a")], "text string, domain string")
+    mix = fit_mix(docs.limit(3), fit_domains(twins, vocabulary))
+    assert tuples_of(mix.rates, "domain") == [("a",)] * 3
 
 
 def test_odd_rows_without_any_labels_all_stay_once(spark, vocabulary, odd_docs):

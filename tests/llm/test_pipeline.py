@@ -17,6 +17,7 @@ JOBS = [
     queries.simhash_duplicates,
     queries.nearest_neighbours,
     queries.mixing_rates,
+    queries.quality_scores,
     corpus_pipeline.run,
 ]
 
