@@ -2,128 +2,131 @@
 
 Words score above zero and tags below, so an article is a stretch of high sum between menus and
 lists of links (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
-Segmentation", 2009). The scores come from how often each kind of token lies within the main text
-of labelled pages.
+Segmentation", 2009). The scores come from a logistic model, fitted on labelled pages, of how likely
+a token is to lie within the main text. Tags around a word and their class names are only features
+of that model: no word is removed before the scan.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 from functools import lru_cache
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.llm import markup
-from freightdock.llm.markup import Token, tokens_of
+from freightdock.llm.markup import parse
+from freightdock.llm.page_features import PRIORS, Features, Token, tokens_of
 from freightdock.llm.rows import whole_text
 from freightdock.llm.tasks import Batches, map_batches
+from freightdock.llm.vectors import sigmoid
 from freightdock.runtime import ship_library
 
 BLOCK_SEPARATOR = "\n\n"
 
-# A prior counts as much as this many labelled tokens.
-_PRIOR_TOKENS = 20
 # A tag costs this many plain words for each nat of surprise at finding it within the main text.
 _WORDS_PER_NAT = 3.0
-_INLINE = "#inline"
-
-# Before any label is seen: the share of each kind of token that lies within the main text.
-_PRIORS = {
-    **dict.fromkeys(markup.PARAGRAPHS, 0.95),
-    **dict.fromkeys(markup.LISTS, 0.8),
-    **dict.fromkeys(markup.CONTAINERS, 0.35),
-    markup.WORDS: 0.9,
-    markup.LINK_WORDS: 0.1,
-    markup.FURNITURE: 0.35,
-    markup.FRAME: 1e-4,
-    "a": 0.75,
-    _INLINE: 0.95,
-}
+# Text whose chance of being main text is below this is not worth the tags around it.
+_UNLIKELY = 0.1
+# How strongly a weight is held to its prior, in labelled tokens.
+_PRIOR_STRENGTH = 4.0
+_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
 class MainTextModel:
-    """By zone and kind, the labelled tokens within the main text and all of them."""
+    """What each feature adds to a token's logit. ``fit_main_text`` improves on the priors."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    weights: Mapping[str, float] = field(default_factory=PRIORS.copy)
 
-    def weight(self, zone: str, kind: str) -> float:
-        """The score of one word, which is positive, or of one tag, which is negative."""
-        kind = _general(kind)
-        within, seen = self.counts.get((zone, kind), (0, 0))
-        share = (within + _PRIOR_TOKENS * _prior(zone, kind)) / (seen + _PRIOR_TOKENS)
-        is_word = kind in (markup.WORDS, markup.LINK_WORDS)
-        return share if is_word else _WORDS_PER_NAT * math.log(share)
+    def chance(self, features: Features) -> float:
+        """How likely a token with these features is to lie within the main text; never 0 or 1."""
+        logit = math.fsum(self.weights.get(name, 0.0) * value for name, value in features)
+        return 1 / (1 + math.exp(-min(max(logit, -30), 30)))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """``pages`` with the main ``text`` of each whole ``html``, replacing any old ``text``.
 
-        The best region is widened to whole blocks, and furniture within it is left out. Character
-        references are decoded, white space in a block becomes one space, and blocks are joined by
-        an empty line. A page that is null, empty or all furniture gives the empty text, and broken
-        markup is read as far as it goes. Rows are independent, and nothing is shuffled.
+        The text is the best region, less any unlikely inset, such as an advert, that lies between
+        likely blocks of it. Character references are decoded, white space in a block becomes one
+        space, and blocks are joined by an empty line. Of equally good regions the first counts.
+
+        A page that is null, empty or without any likely block gives the empty text. Broken markup
+        is read as far as it goes, and a very long page whole, in linear time and memory. Rows are
+        independent, so repeated ones stay, an empty table gives no rows, and nothing is shuffled.
         """
 
         def main_texts(htmls: pa.Array) -> pa.Array:
-            weight, texts = lru_cache(maxsize=1024)(self.weight), []
-            for html in htmls:
-                tokens = tokens_of(html.as_py())
-                scores = (weight(token.zones[0], token.kind) * _size(token) for token in tokens)
-                chosen = {token.block for token in tokens[best_region(scores)] if token.words}
-                texts.append(_joined(token for token in tokens if token.block in chosen))
-            return pa.array(texts, pa.string())
+            chance = lru_cache(maxsize=4096)(self.chance)
+            return pa.array([_main_text(html.as_py(), chance) for html in htmls], pa.string())
 
         ship_library(pages.sparkSession)
         return pages.withColumn("text", F.arrow_udf(main_texts, "string")(whole_text("html")))
 
 
-def fit_main_text(labelled: DataFrame) -> MainTextModel:
-    """Count the tokens of all ``labelled`` pages: ``html`` and its ``text``, a block to a line.
+def fit_main_text(labelled: DataFrame, max_contexts: int = 50_000) -> MainTextModel:
+    """Fit the weights on ``labelled`` pages: ``html`` and its ``text``, a block to a line.
 
-    Pages whose text is null teach nothing. Without any pages the model is its priors.
+    Executors count how often each combination of features lies within the text. The weights are
+    fitted on the ``max_contexts`` commonest combinations, and drawn towards their priors. Pages
+    whose text is null teach nothing, and without any pages the model is its priors.
     """
 
     def tally(batches: Batches) -> Batches:
-        within, seen = Counter(), Counter()
         for batch in batches:
+            counts = Counter()
             for html, text in zip(batch["html"], batch["text"]):
-                for token, is_within in _labelled_tokens(tokens_of(html.as_py()), text.as_py()):
-                    # Pages that declare their content also teach how to read those that do not.
-                    for zone in token.zones:
-                        seen[zone, _general(token.kind)] += _size(token)
-                        within[zone, _general(token.kind)] += _size(token) * is_within
-        rows = [(*feature, within[feature], seen[feature]) for feature in seen]
-        if columns := [pa.array(column) for column in zip(*rows)]:
-            yield pa.record_batch(columns, ["zone", "kind", "within", "seen"])
+                counts.update(_labelled_features(tokens_of(parse(html.as_py())), text.as_py()))
+            rows = [(json.dumps(sorted(own)), n * within, n) for (own, within), n in counts.items()]
+            if columns := [pa.array(column) for column in zip(*rows)]:
+                yield pa.record_batch(columns, ["features", "within", "seen"])
 
     pages = labelled.filter("text IS NOT NULL").select(whole_text("html"), whole_text())
-    tallies = map_batches(pages, tally, "zone string, kind string, within bigint, seen bigint")
-    # There are three zones and a few dozen kinds.
-    totals = tallies.groupBy("zone", "kind").sum("within", "seen").collect()
-    return MainTextModel({(zone, kind): (within, seen) for zone, kind, within, seen in totals})
+    contexts = (
+        map_batches(pages, tally, "features string, within bigint, seen bigint")
+        .groupBy("features")
+        .agg(F.sum("within").alias("within"), F.sum("seen").alias("seen"))
+        .orderBy(F.desc("seen"), "features")
+        .limit(max_contexts)
+        .toArrow()
+    )
+    return MainTextModel(PRIORS | _fitted_weights(contexts)) if len(contexts) else MainTextModel()
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labels where nobody has made any: the ``text`` that each ``html`` declares as its content.
+    """Labels where nobody has made any: as ``text``, all that is shown in a page's ``article``.
 
-    It is null for pages without an ``article`` or ``main`` element.
+    It is null unless the ``html`` has exactly one such element.
     """
 
-    def declared_texts(htmls: pa.Array) -> pa.Array:
-        texts = (
-            _joined(token for token in tokens_of(html.as_py()) if markup.DECLARED in token.zones)
-            for html in htmls
-        )
-        return pa.array([text or None for text in texts], pa.string())
+    def article_text(html: str) -> str | None:
+        page = parse(html)
+        if sum(element.tag == "article" for element in page.elements) != 1:
+            return None
+        return _joined(token for token in tokens_of(page) if ("in article", 1) in token.features)
+
+    def article_texts(htmls: pa.Array) -> pa.Array:
+        return pa.array([article_text(html.as_py()) for html in htmls], pa.string())
 
     ship_library(pages.sparkSession)
-    return pages.withColumn("text", F.arrow_udf(declared_texts, "string")(whole_text("html")))
+    return pages.withColumn("text", F.arrow_udf(article_texts, "string")(whole_text("html")))
+
+
+def scores_of(tokens: Sequence[Token], chances: Sequence[float]) -> list[float]:
+    """A word scores its chance. A tag costs its surprise, and pays for doubtful words beside it."""
+    against = (token.words * max(1 - 2 * chance, 0) for token, chance in zip(tokens, chances))
+    doubts = [0.0, *against, 0.0]
+    return [
+        token.words * chance or _WORDS_PER_NAT * math.log(chance) - _UNLIKELY * (before + after)
+        for token, chance, before, after in zip(tokens, chances, doubts, doubts[2:])
+    ]
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -138,45 +141,52 @@ def best_region(scores: Iterable[float]) -> slice:
     return region
 
 
-def _general(kind: str) -> str:
-    return kind if kind in _PRIORS else _INLINE
-
-
-def _prior(zone: str, kind: str) -> float:
-    if zone == markup.OUTSIDE:
-        return _PRIORS[kind] / 50
-    if zone == markup.DECLARED and kind not in ("a", markup.LINK_WORDS):
-        return 0.99
-    if zone == markup.FRAMED and kind == markup.FURNITURE:
-        return 0.95
-    return _PRIORS[kind]
-
-
-def _size(token: Token) -> int:
-    return token.words if token.kind in (markup.WORDS, markup.LINK_WORDS) else 1
-
-
-def _blocks(tokens: Iterable[Token]) -> dict[int, str]:
-    """The text of each block that has any."""
-    runs = groupby(tokens, lambda token: token.block)
-    texts = ((block, " ".join("".join(token.text for token in run).split())) for block, run in runs)
-    return {block: text for block, text in texts if text}
-
-
-def _joined(tokens: Iterable[Token]) -> str:
-    return BLOCK_SEPARATOR.join(_blocks(tokens).values())
-
-
-def _labelled_tokens(tokens: list[Token], text: str) -> Iterator[tuple[Token, bool]]:
-    """Each token, and whether it lies in the run of blocks that matches ``text`` best."""
-    wanted, blocks = {" ".join(line.split()) for line in text.split("\n")}, _blocks(tokens)
-    match = best_region(len(each) if each in wanted else -len(each) for each in blocks.values())
-    chosen = list(blocks)[match]
-    for token in tokens:
-        if not chosen:
-            yield token, False
-        elif chosen[0] <= token.block <= chosen[-1]:
-            yield token, token.kind != markup.FRAME or token.block > chosen[0]
-        else:
-            # The tag that ends the last paragraph already has the next block's number.
-            yield token, token.block == chosen[-1] + 1 and token.kind in markup.PARAGRAPHS
+def _main_text(html: str, chance: Callable[[Features], float]) -> str:
+    tokens = tokens_of(parse(html))
+    region = best_region(scores_of(tokens, [chance(token.features) for token in tokens]))
+    blocks = [token for token in tokens[region] if token.words]
+    likely = [at for at, block in enumerate(blocks) if chance(block.features) >= _UNLIKELY]
+    if not likely:
+        return ""
+    insets = set(range(likely[0], likely[-1])).difference(likely)
+    return _joined(block for at, block in enumerate(blocks) if at not in insets)
+
+
+def _joined(blocks: Iterable[Token]) -> str:
+    return BLOCK_SEPARATOR.join(block.text for block in blocks)
+
+
+def _labelled_features(tokens: Sequence[Token], text: str) -> Iterator[tuple[Features, bool]]:
+    """Blocks are within the text if they align with its lines, and tags if between such blocks."""
+    lines = [tidy for line in text.split("\n") if (tidy := " ".join(line.split()))]
+    places = [at for at, token in enumerate(tokens) if token.words]
+    runs = SequenceMatcher(None, [tokens[at].text for at in places], lines).get_matching_blocks()
+    matched = {at for run in runs for at in places[run.a : run.a + run.size]}
+    first, last = min(matched, default=-2), max(matched, default=-2)
+    for at, token in enumerate(tokens):
+        if token.words:
+            yield token.features, at in matched
+        elif at not in (first - 1, last + 1):
+            # The two tags that enclose the text lie on neither side, and so teach nothing.
+            yield token.features, first < at < last
+
+
+def _fitted_weights(contexts: pa.Table) -> dict[str, float]:
+    """Logistic regression by accelerated gradient descent, with a safe step for each weight."""
+    parsed = [json.loads(features) for features in contexts["features"].to_pylist()]
+    rows = np.repeat(np.arange(len(parsed)), [len(features) for features in parsed])
+    found, values = zip(*(feature for features in parsed for feature in features))
+    coded, values = pa.array(found).dictionary_encode(), np.array(values)
+    names, columns = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    within, seen = contexts["within"].to_numpy(), contexts["seen"].to_numpy()
+
+    def per_weight(per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, values * per_row[rows])
+
+    curvature = per_weight(seen * np.bincount(rows, values)) / 4 + _PRIOR_STRENGTH
+    priors = point = ahead = np.array([PRIORS.get(name, 0.0) for name in names])
+    for step in range(_ITERATIONS):
+        errors = seen * sigmoid(np.bincount(rows, values * ahead[columns])) - within
+        moved = ahead - (per_weight(errors) + _PRIOR_STRENGTH * (ahead - priors)) / curvature
+        point, ahead = moved, moved + step / (step + 3) * (moved - point)
+    return dict(zip(names, point.tolist()))

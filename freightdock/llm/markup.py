@@ -1,4 +1,4 @@
-"""A web page as a flat sequence of tags and runs of words, each with the features that score it."""
+"""A forgiving HTML parser: a page as its elements, and as the sequence of its tags and texts."""
 
 from __future__ import annotations
 
@@ -9,39 +9,19 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Kinds of token besides the names of tags. A furniture element, such as a menu, is one token. A
-# frame is a tag of an element that holds the page's headline and most of its words.
-WORDS, LINK_WORDS, FURNITURE, FRAME = "#words", "#link", "#furniture", "#frame"
-
-# Zones say where a token lies: in or outside the content that its page declares, failing that in
-# or beside the page's innermost frame, and failing that just anywhere.
-DECLARED, OUTSIDE, FRAMED, BESIDE, ANYWHERE = "declared", "outside", "framed", "beside", "anywhere"
-
 # HTML elements by their part in a page.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p blockquote pre figcaption caption summary".split())
 LISTS = frozenset("ul ol li dl dt dd table thead tbody tfoot tr td th figure hr".split())
 CONTAINERS = frozenset(
     "html body main article section div center header footer nav aside form fieldset address "
     "details dialog menu hgroup".split()
 )
-_BLOCKS = PARAGRAPHS | LISTS | CONTAINERS
+BLOCKS = PARAGRAPHS | LISTS | CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr head".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd td th".split())
-_FURNITURE_TAGS = frozenset(
-    "nav aside footer form menu dialog button select label noscript template svg canvas object "
-    "audio video".split()
-)
-
-# Words in a class, id or role that mark an element as part of an article, or as furniture.
-_ARTICLE_HINTS = frozenset("article post entry story".split())
-_COMMENT_HINTS = frozenset("comment comments commentlist reply replies respond disqus".split())
-_FURNITURE_HINTS = _COMMENT_HINTS | frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
-    "masthead footer foot contentinfo copyright sidebar side aside complementary widget related "
-    "recommended trending ad ads advert adverts advertisement advertising adsbygoogle banner "
-    "sponsor sponsored promo cookie cookies consent gdpr notice disclaimer alert popup modal "
-    "dialog newsletter subscribe signup login search share sharing social".split()
-)
+# Elements whose text a browser does not show.
+_UNRENDERED = frozenset("noscript template svg canvas object audio video".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -51,81 +31,41 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Classes such as ``has-sidebar`` or ``tag-social`` say something else than what the element is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-# The words of ``top-ad2`` or ``cookieBar``, but no letters from inside a hash such as ``c3ad9f``.
-_NAME_PART = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|[A-Z]+)(?=[0-9]*+(?![a-z]))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Token(NamedTuple):
-    """A tag, or a run of ``words`` words. Tokens of one paragraph have the same ``block``.
-
-    ``zones`` are all that apply to the token, the most telling first.
-    """
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element with its classes, id and role as ``names``, and what is shown anywhere in it."""
 
-    zones: tuple[str, ...]
-    kind: str
-    block: int
+    tag: str
+    names: tuple[str, ...] = ()
+    parent: Element | None = None
+    depth: int = 0
+    nearest_block: str = ""
+    is_shown: bool = True
     words: int = 0
-    text: str = ""
+    has_heading: bool = False
+    has_headline: bool = False
 
 
-@dataclass(slots=True)
-class _Element:
-    name: str
-    role: str | None
-    parent: _Element | None
-    nearest_block: str
-    words: int = 0
-    has_headline: bool = False
-    has_content: bool = False
-    in_link: bool = False
-    in_furniture: bool = False
-    in_content: bool = False
-    is_frame: bool = False
-    framed: bool = False
-    declared: bool = False
-
-
-def tokens_of(html: str) -> list[Token]:
-    """The tokens of a page in order. Scripts, styles and markup comments give none."""
-    elements, events = _parse(html)
-    _mark_furniture(elements)
-    has_frame, has_content = _mark_frames(elements), _mark_declared(elements)
-    tokens, block = [], 0
-    for element, text in events:
-        place = element if text is not None else element.parent
-        if place.in_furniture:
-            continue
-        zones = (ANYWHERE,)
-        if has_frame:
-            zones = (FRAMED if place.framed else BESIDE, *zones)
-        if has_content:
-            zones = (DECLARED if place.declared else OUTSIDE, *zones)
-        if text is not None:
-            kind = LINK_WORDS if element.in_link else WORDS
-            tokens.append(Token(zones, kind, block, len(text.split()), text))
-            continue
-        block += element.name in _BLOCKS
-        if element.in_furniture:
-            kind = FURNITURE
-        else:
-            kind = FRAME if element.is_frame else element.name
-        tokens.append(Token(zones, kind, block, text=" " if kind == "br" else ""))
-    return tokens
-
-
-def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
-    """The elements, parents first, and events: text in an element, or with None one of its tags."""
-    current = _Element("", None, None, "")
+class Page(NamedTuple):
+    """All ``elements``, parents first, and ``events``: a shown text, or with None a tag."""
+
+    elements: list[Element]
+    events: list[tuple[Element, str | None]]
+
+
+def parse(html: str) -> Page:
+    """Read a page as far as it goes. Scripts, styles and whatever else is not shown give no event."""
+    current = Element("")
     elements, events, still_open, position = [current], [], Counter(), 0
 
-    def close(name: str) -> None:
+    def close(tag: str) -> None:
         nonlocal current
-        left_open = still_open[name] - 1
-        while 0 <= left_open < still_open[name]:
-            still_open[current.name] -= 1
+        left_open = still_open[tag] - 1
+        while 0 <= left_open < still_open[tag]:
+            still_open[current.tag] -= 1
             events.append((current, None))
             current = current.parent
 
@@ -136,100 +76,46 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
 
     for match in _MARKUP.finditer(html):
         add_text(match.start())
-        position, name = match.end(), (match[3] or "").lower()
-        if match[2] and name != "br":
-            close(name)
-        elif name:
+        position, tag = match.end(), (match[3] or "").lower()
+        if match[2] and tag != "br":
+            close(tag)
+        elif tag:
             block = current.nearest_block
-            if name in _BLOCKS and (block == "p" or {name, block} <= _ENDED_BY_SIBLING):
+            if tag in BLOCKS and (block == "p" or {tag, block} <= _ENDED_BY_SIBLING):
                 close(block)
-            block = name if name in _BLOCKS else current.nearest_block
-            elements.append(element := _Element(name, _role(name, match[4]), current, block))
+            elements.append(element := _child_of(current, tag, match[4]))
             events.append((element, None))
-            if name not in _VOID and not match[4].endswith(('"/', "'/", " /")) and match[4] != "/":
+            if tag not in _VOID and not match[4].endswith(('"/', "'/", " /")) and match[4] != "/":
                 current = element
-                still_open[name] += 1
+                still_open[tag] += 1
     add_text(len(html))
-    return elements, events
-
 
-@lru_cache(maxsize=1024)
-def _role(name: str, attributes: str) -> str | None:
-    """What a tag says of its element: content, article part, header, comments or furniture."""
-    if name in ("html", "body"):
-        return None
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading repeats its text, and says nothing about its part in the page.
-    keys = ("class", "role") if re.fullmatch("h[1-6]", name) else ("class", "role", "id")
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(key, "") for key in keys))
-    hints = {part.lower() for part in _NAME_PART.findall(names)}
-    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    if hints & _COMMENT_HINTS:
-        return "comments"
-    if hidden or name in _FURNITURE_TAGS or hints & _FURNITURE_HINTS:
-        return "furniture"
-    if name in ("article", "main") or values.get("role") == "main":
-        return "content"
-    if hints & _ARTICLE_HINTS:
-        return "article part"
-    return "header" if name == "header" or "header" in hints else None
-
-
-def _is_most_of(element: _Element, page: _Element) -> bool:
-    return 2 * element.words > page.words
-
-
-def _add_up(elements: list[_Element], own_words: list[int]) -> None:
-    """Give each element the words, headlines and content below it, leaving out furniture."""
-    for element, words in zip(elements, own_words):
-        element.words, element.has_headline = words, element.name == "h1"
-        element.has_content = element.role == "content"
     for element in reversed(elements[1:]):
-        if not element.in_furniture:
+        if element.is_shown:
             element.parent.words += element.words
+            element.parent.has_heading |= element.has_heading
             element.parent.has_headline |= element.has_headline
-            element.parent.has_content |= element.has_content
-
-
-def _mark_furniture(elements: list[_Element]) -> None:
-    """Mark furniture, except an article's own header and what turns out to wrap the whole page."""
-    own_words = [element.words for element in elements]
-    _add_up(elements, own_words)
-    for element in elements[1:]:
-        parent, role = element.parent, element.role
-        element.in_link = parent.in_link or element.name == "a"
-        element.in_content = parent.in_content or role in ("content", "article part")
-        element.in_furniture = parent.in_furniture
-        if role in ("furniture", "comments") or (role == "header" and not parent.in_content):
-            holds_article = element.has_headline or (element.has_content and role != "comments")
-            element.in_furniture |= not (holds_article and _is_most_of(element, elements[0]))
-    _add_up(elements, own_words)
-
-
-def _mark_frames(elements: list[_Element]) -> bool:
-    """Mark the frames and what lies in the innermost one, if that is less than the whole page."""
-    page, last = elements[0], None
-    for element in elements[1:]:
-        may_frame = element.name in CONTAINERS or element.name == "td"
-        if may_frame and not element.in_furniture and _is_most_of(element, page):
-            element.is_frame = element.has_headline == page.has_headline
-            last = element if element.is_frame else last
-    for element in elements[1:]:
-        element.framed = element is last or element.parent.framed
-    return last is not None and last.name not in ("html", "body")
-
-
-def _mark_declared(elements: list[_Element]) -> bool:
-    """Mark the content that the page declares, if there is any that is more than a teaser.
-
-    Of several such elements the largest counts, but first an article and any with a headline.
-    """
-    content = [each for each in elements if each.role == "content" and not each.in_furniture]
-    headed = [each for each in content if each.has_headline]
-    articles = [each for each in headed if each.name == "article"]
-    chosen = max(articles or headed or content, key=lambda each: each.words, default=None)
-    if chosen is None or not (headed or 5 * chosen.words >= elements[0].words):
-        return False
-    for element in elements[1:]:
-        element.declared = element is chosen or element.parent.declared
-    return True
+    return Page(elements, [event for event in events if event[0].is_shown])
+
+
+def _child_of(parent: Element, tag: str, attributes: str) -> Element:
+    names, is_hidden = _read_attributes(attributes)
+    # Pages often hide their body until a script has run.
+    is_hidden = tag in _UNRENDERED or (is_hidden and tag not in ("html", "body"))
+    return Element(
+        tag,
+        names,
+        parent,
+        depth=parent.depth + 1,
+        nearest_block=tag if tag in BLOCKS else parent.nearest_block,
+        is_shown=parent.is_shown and not is_hidden,
+        has_heading=tag in HEADINGS,
+        has_headline=tag == "h1",
+    )
+
+
+@lru_cache(maxsize=1024)
+def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(key, "") for key in ("class", "role", "id")).split()
+    return tuple(names), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

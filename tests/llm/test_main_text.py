@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightdock.llm import markup
+from freightdock.llm import main_text
 from freightdock.llm.main_text import MainTextModel, best_region, fit_main_text, label_by_markup
+from freightdock.llm.markup import parse
+from freightdock.llm.page_features import PRIORS, tokens_of
 from freightdock.llm.queries import page_texts, read
 from tests.compare import tuples_of
 from tests.llm.helpers import prose, with_clashing_columns
@@ -31,6 +33,19 @@ LAYOUTS = {
     "in a form": """<form><div class=menu>{links}</div><h1>{title}</h1>{first}{rest}</form>""",
     "unmarked comments": """<article><h1>{title}</h1>{first}{rest}</article>
         <div><p>{noise} {noise} {noise} {noise}</p><p>{noise} {noise}</p></div>""",
+    "topics as ids": """<article><h1>{title}</h1><section id="side-effects">{first}</section>
+        <section id="social-impact">{rest}</section></article>""",
+    "highlighted code": """<article><h1>{title}</h1><pre><span class="hljs-comment">{bare}</span>
+        </pre>{rest}</article>""",
+    "wrapper with a hint": """<div class="content-sidebar-wrap"><h2>{title}</h2>{first}{rest}</div>
+        <footer>{noise}</footer>""",
+    "page-wide form": """<form id="aspnetForm"><h2>{title}</h2>{first}{rest}</form>""",
+    "state as a class": """<article class="post comments-open"><h2>{title}</h2>{first}{rest}
+        </article><aside>{noise}</aside>""",
+    "long comments": """<article class="post share-enabled"><h1>{title}</h1>{first}{rest}</article>
+        <div id=comments><h3>{noise}</h3>{chatter}</div>""",
+    "long comments, no article": """<div class="post share-enabled"><h2>{title}</h2>{first}{rest}
+        </div><div class="comments-area">{chatter}</div>""",
 }
 
 
@@ -43,6 +58,8 @@ def page(layout, seed):
         "rest": "".join(f"\n<p>{paragraph}</p>" for paragraph in rest),
         "links": "<ul>" + f"<li><a href='/?a>b'>{prose(chance, 3)}</a>" * 6 + "</ul>",
         "noise": prose(chance, 20),
+        "bare": first,
+        "chatter": f"<p>{prose(chance, 100)}</p>" * 9,
     }
     return LAYOUTS[layout].format(**parts), "\n\n".join([title, first, *rest])
 
@@ -66,9 +83,34 @@ def test_the_scan_finds_the_greatest_sum(scores):
 
 
 def test_words_weigh_above_zero_and_tags_below(trained):
-    assert trained.counts
-    for zone, kind in trained.counts:
-        assert (trained.weight(zone, kind) > 0) == (kind in (markup.WORDS, markup.LINK_WORDS))
+    assert trained.weights != PRIORS
+    for layout in LAYOUTS:
+        tokens = tokens_of(parse(page(layout, 0)[0]))
+        scores = main_text.scores_of(tokens, [trained.chance(token.features) for token in tokens])
+        assert 0 not in scores and [each > 0 for each in scores] == [t.words > 0 for t in tokens]
+
+
+def test_only_the_scan_parts_the_sample_articles_from_their_pages(trained, sample, monkeypatch):
+    htmls = [html for (html,) in sample("pages", "html")]
+    articles = [main_text._main_text(html, trained.chance) for html in htmls]
+    monkeypatch.setattr(main_text, "best_region", lambda scores: slice(None))
+    for html, article in zip(htmls, articles):
+        before, _, after = main_text._main_text(html, trained.chance).partition(article)
+        assert before and after
+
+
+def test_labels_overrule_what_a_class_name_is_believed_to_mean(spark):
+    chance = random.Random(5)
+    texts = [prose(chance, 50) for _ in range(400)]
+    htmls = [f"<div class=notice>{text}</div><div class=x>{prose(chance, 60)}</div>" for text in texts]
+    labelled = spark.createDataFrame(zip(htmls[20:], texts[20:]), ["html", "text"])
+    assert not set(extracted(spark, MainTextModel(), htmls[:20])) & set(texts)
+    assert extracted(spark, fit_main_text(labelled), htmls[:20]) == texts[:20]
+
+
+def test_repeated_rows_stay_and_an_old_text_is_replaced(spark, trained):
+    pages = spark.createDataFrame([("old", "<p>new</p>")] * 2, "text string, html string")
+    assert tuples_of(trained.extract(pages)) == [("new", "<p>new</p>")] * 2
 
 
 def test_articles_are_found_in_every_layout_whatever_the_model_has_seen(spark, trained):
