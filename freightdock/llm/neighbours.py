@@ -1,86 +1,99 @@
 """Approximate nearest neighbours with a permutation index.
 
-A vector is represented by its nearest pivots in order, and posted with that position in each of
-their inverted files. Near vectors see the pivots in a similar order. So a query reads the files of
-its own pivots, ranks the vectors by Spearman's footrule, and measures only the best exactly.
+A vector is represented by its nearest pivots in order, and posted in the inverted files of the
+first few. Near vectors see the pivots in a similar order. So a query goes only to the files of its
+own nearest pivots, ranks what it finds by Spearman's footrule, and measures only the best exactly.
 
-The index is sharded by id, not by pivot, so clusters and copies of vectors make no hot shard.
+The number of pivots grows with the root of the table, and how far a query searches is calibrated
+against brute force over all rows. So the share of the table that it touches falls as that grows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightdock.llm.pivots import POSTINGS, Pivots, footrule
 from freightdock.llm.rows import bounded_sample, uniform
-from freightdock.llm.tasks import as_arrays, as_bytes, map_groups, offsets_of
-from freightdock.llm.vectors import as_matrix, is_usable
+from freightdock.llm.tasks import Batches, map_batches, map_groups, offsets_of, ranges
+from freightdock.llm.vectors import as_lists, as_matrix, is_usable
+from freightdock.operators.skew import join_few
 from freightdock.runtime import materialise
 
-# A vector is posted to one in so many pivots.
-_PIVOTS_PER_POSTING = 8
+# Besides the pivots, a sample holds so many vectors; so many of those are searched by brute force.
+_CALIBRATION_ROWS = 4096
 _PROBES = 256
-_MIN_RERANKED_PER_NEIGHBOUR = 8
+# Per neighbour wanted, the least number of postings that a query reads, and that a task measures.
+_MIN_READ = 100
+_MIN_RERANKED = 8
+_QUERIES_PER_BATCH = 64
+
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _FOUND_COLUMNS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-class Shard(NamedTuple):
-    """Vectors in the order of their ids, and the inverted file of each pivot.
+@dataclass(frozen=True)
+class FileMap:
+    """Which pivots there are for each length of vector, and in which of ``bundles`` their files lie.
 
-    From ``starts[pivot]`` on, ``members`` lists vectors and ``weights`` how early the pivot comes
-    for each: the length of a permutation less its position.
+    A file of a length and pivot that is named in ``parts`` is cut into so many, in adjacent bundles.
     """
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    starts: np.ndarray
-    members: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray) -> Shard:
-        order = np.argsort(ids)
-        ids, vectors = ids[order], vectors[order]
-        length = math.ceil(len(pivots) / _PIVOTS_PER_POSTING)
-        posted = np.argsort(_rough_distances(vectors, pivots), axis=1)[:, :length].ravel()
-        members, positions = np.divmod(np.argsort(posted, kind="stable"), length)
-        starts = offsets_of(np.bincount(posted, minlength=len(pivots)))
-        weights = (length - positions).astype(np.min_scalar_type(length))
-        return cls(ids, vectors, starts, members.astype(np.min_scalar_type(len(ids))), weights)
-
-    def footrule(self, queries: Shard) -> np.ndarray:
-        """Half the footrule distance of each query to each vector.
-
-        A pivot that a permutation lacks stands just behind its end. Two permutations without a
-        common pivot are thus equally far apart, and each common pivot saves its lesser weight.
-        """
-        length = len(self.members) // len(self.ids)
-        distances = np.full((len(queries.ids), len(self.ids)), length * (length + 1) // 2, np.int32)
-        for pivot in np.flatnonzero(np.diff(queries.starts)):
-            asking, posted = (slice(*side.starts[pivot : pivot + 2]) for side in (queries, self))
-            saved = np.minimum.outer(queries.weights[asking], self.weights[posted])
-            distances[np.ix_(queries.members[asking], self.members[posted])] -= saved
-        return distances
+    pivots: Mapping[int, Pivots]
+    bundles: int = 1
+    parts: Mapping[tuple[int, int], int] = field(default_factory=dict)
+
+    def pivots_for(self, length: int) -> Pivots:
+        """A length too rare for the sample has one file, which is searched exactly."""
+        return self.pivots.get(length) or Pivots(np.zeros((1, length)))
+
+    def with_permutations(self, batches: Batches) -> Batches:
+        for length, rows in _by_length(batches):
+            permutations = self.pivots_for(length).permutations(as_matrix(rows["embedding"]))
+            yield rows.append_column("permutation", as_lists(permutations))
+
+    def postings(self, batches: Batches) -> Batches:
+        """Each indexed row once per file that it is posted in, with its ``pivot`` and ``bundle``."""
+        for length, rows in _by_length(batches):
+            parts, spread = self._parts_per_file(length), rows["spread"].to_numpy()
+            for pivots in as_matrix(rows["permutation"], np.int64).T[:POSTINGS]:
+                bundles = (length + pivots + spread % parts[pivots]) % self.bundles
+                yield rows.append_column("pivot", pivots).append_column("bundle", bundles)
+
+    def visits(self, batches: Batches) -> Batches:
+        """Each query once per ``bundle`` that holds a part of one of its files."""
+        for length, rows in _by_length(batches):
+            pivots, parts = self.pivots_for(length), self._parts_per_file(length)
+            for first in range(0, len(rows), _QUERIES_PER_BATCH):
+                some, visited = rows.slice(first, _QUERIES_PER_BATCH), []
+                for ranks in pivots.ranks(as_matrix(some["embedding"])):
+                    files = np.flatnonzero(ranks < pivots.files_read)
+                    visited.append(np.unique(ranges(length + files, parts[files]) % self.bundles))
+                copies = some.take(np.repeat(np.arange(len(some)), [len(v) for v in visited]))
+                yield copies.append_column("bundle", np.concatenate(visited))
+
+    def _parts_per_file(self, length: int) -> np.ndarray:
+        parts = np.ones(len(self.pivots_for(length).points), np.int64)
+        for (own_length, pivot), count in self.parts.items():
+            if own_length == length:
+                parts[pivot] = count
+        return parts
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``shards`` has a row for each of ``shard_count`` shards. Make it with ``build``."""
+    """``entries`` has each indexed vector with its ``permutation``. Make one with ``build``."""
 
-    pivots: np.ndarray
-    rerank_share: float
+    entries: DataFrame
+    files: FileMap
     neighbours: int
-    shards: DataFrame
-    shard_count: int
-    shard_rows: int
 
     @classmethod
     def build(
@@ -88,145 +101,144 @@ class PermutationIndex:
         vectors: DataFrame,
         neighbours: int = 10,
         *,
-        recall: float = 0.99,
-        pivots: int = 1024,
-        shard_rows: int = 4096,
+        recall: float = 0.98,
+        pivots_per_root: float = 16,
+        max_pivots: int = 32_768,
+        bundle_rows: int = 32_768,
     ) -> PermutationIndex:
         """Index all ``vectors`` (``vec_id``, ``embedding``) for searches of so many neighbours.
 
-        A sample of at most ``pivots + shard_rows`` vectors gives the pivots. On it, brute force
-        also measures which share of a shard must be reranked to reach ``recall``.
+        There are ``pivots_per_root`` times the root of their number pivots, but ``max_pivots`` at
+        most; they are drawn from a sample that has 4,096 rows more. Files are searched in bundles of
+        about ``bundle_rows`` postings, and a longer file is cut into parts.
 
-        Rows take no part if their id is null, or their vector null, zero, not finite or not of
-        the commonest length. Of rows with one id the greatest vector counts. Other columns are
-        ignored, and an empty table gives an index in which nothing is found.
+        Vectors of each length form a space of their own. Rows take no part if their id is null, or
+        their vector null, zero or not finite. Of rows with one id the greatest vector counts. Other
+        columns are ignored, and an empty table gives an index in which nothing is found.
         """
-        usable = vectors.filter(is_usable())
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = _taking_part(vectors, length)
-        chosen, share = np.zeros((1, length)), 1.0
-        if count:
-            sample = bounded_sample(rows, "vec_id", pivots + shard_rows)
-            sample = sample.withColumn("draw", uniform("pivot", "vec_id")).toArrow().sort_by("draw")
-            matrix = as_matrix(sample["embedding"])
-            chosen = _spread_out(matrix[: 2 * pivots], pivots)
-            share = _rerank_share(matrix[-shard_rows:], chosen, neighbours, recall)
-        shard_count = max(math.ceil(count / shard_rows), 1)
-        shards = _sharded(rows, chosen, shard_count)
-        return cls(chosen, share, neighbours, shards, shard_count, shard_rows)
-
-    def search(
-        self, queries: DataFrame, block_rows: int = 2048, bundle_bytes: int = 32 << 20
-    ) -> DataFrame:
+        # Among equal vectors ties go to the smaller ids, so later copies can never be a result.
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        rows = _taking_part(vectors).withColumn("copy", copy)
+        rows = materialise(rows.filter(F.col("copy") <= neighbours + 1).drop("copy"))
+        count = rows.count()
+        wanted = min(math.ceil(pivots_per_root * math.sqrt(count)), max_pivots)
+        files = FileMap(_fit_pivots(rows, count, wanted, neighbours, recall))
+
+        schema = f"{rows.schema.toDDL()}, permutation array<int>"
+        entries = materialise(map_batches(rows, files.with_permutations, schema))
+        posted = entries.select("length", F.explode(F.slice("permutation", 1, POSTINGS)))
+        crowded = posted.groupBy(*posted.columns).count().filter(F.col("count") > bundle_rows)
+        parts = {(length, pivot): -(-n // bundle_rows) for length, pivot, n in crowded.collect()}
+        bundles = count * POSTINGS // bundle_rows + 1
+        return cls(entries, replace(files, bundles=bundles, parts=parts), neighbours)
+
+    def search(self, queries: DataFrame, block_rows: int = 32_768) -> DataFrame:
         """The nearest indexed vectors found for each of ``queries``, but for that of its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and as ``score`` the exact Euclidean
-        distance. Ties go to the smaller id. Queries take part by the same rules as indexed rows,
-        and visit every shard in blocks of about ``block_rows``.
+        distance. Ties go to the smaller id. Queries take part by the same rules as indexed rows.
 
-        Blocks and shards travel in bundles of about ``bundle_bytes``, and a task searches one
-        bundle of each. So the index is shuffled once per bundle of blocks, not once per block.
-        The bundling does not change the result.
+        A task holds one bundle of files and about ``block_rows`` of the queries that visit it, and
+        only its best few for each leave it.
         """
-        rows = _taking_part(queries, self.pivots.shape[1])
-        block_count = max(math.ceil(rows.count() / block_rows), 1)
-        asking = self._bundles(block_count, block_rows, bundle_bytes)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        asked = self._bundles(self.shard_count, self.shard_rows, bundle_bytes, cores // asking)
-        blocks = _sharded(rows, self.pivots, block_count).selectExpr(
-            f"shard % {asking} AS asking", f"{_each_below(asked)} AS asked", "content AS queries"
-        )
-        shards = self.shards.selectExpr(
-            f"{_each_below(asking)} AS asking", f"shard % {asked} AS asked", "content"
-        )
-        bundles = blocks.unionByName(shards, allowMissingColumns=True)
-        visit = partial(_search_bundles, share=self.rerank_share, neighbours=self.neighbours)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return (
-            map_groups(bundles, ["asking", "asked"], visit, _FOUND)
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .filter(F.col("rank") <= self.neighbours)
-        )
-
-    def _bundles(self, shards: int, rows_each: int, bundle_bytes: int, at_least: int = 1) -> int:
-        """Into how many bundles so many shards, or blocks of queries, are dealt."""
-        pivots, length = self.pivots.shape
-        # A component takes eight bytes and a posting three.
-        size = shards * rows_each * (8 * length + 3 * pivots / _PIVOTS_PER_POSTING)
-        return min(max(math.ceil(size / bundle_bytes), at_least), shards)
-
-
-def _each_below(count: int) -> str:
-    return f"explode(sequence(0L, {count - 1}))"
-
-
-def _taking_part(vectors: DataFrame, length: int) -> DataFrame:
-    usable = vectors.filter(is_usable() & (F.size("embedding") == length))
-    return usable.select(F.col("vec_id").cast("long"), "embedding")
-
-
-def _sharded(rows: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    def build(group: pa.Table) -> pa.Table:
-        shard = Shard.build(group["vec_id"].to_numpy(), as_matrix(group["embedding"]), pivots)
-        return pa.table({"shard": group["shard"][:1], "content": [as_bytes(**shard._asdict())]})
-
-    once = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    dealt = once.withColumn("shard", F.pmod(F.xxhash64("vec_id"), count))
-    return materialise(map_groups(dealt, ["shard"], build, "shard bigint, content binary"))
-
-
-def _rough_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances less a constant per row, which is enough to order ``others``."""
-    centre = np.median(others, axis=0)
-    vectors, others = vectors - centre, others - centre
-    return np.square(others).sum(axis=1) - 2 * vectors @ others.T
-
-
-def _spread_out(candidates: np.ndarray, count: int) -> np.ndarray:
-    """The ``candidates`` farthest from all earlier ones, since near copies make poor pivots."""
-    distances = _rough_distances(candidates, candidates)
-    distances -= distances.diagonal().copy()[:, None]
-    gaps = distances.min(axis=1, where=np.tri(len(candidates), k=-1, dtype=bool), initial=np.inf)
-    return candidates[np.argsort(-gaps, kind="stable")[:count]]
-
-
-def _rerank_share(sample: np.ndarray, pivots: np.ndarray, neighbours: int, recall: float) -> float:
-    """How deep in the footrule's ranking the share ``recall`` of the true neighbours lies."""
-    ids = np.arange(len(sample))
-    probes = Shard.build(ids[:_PROBES], sample[:_PROBES], pivots)
-    ranking = np.argsort(Shard.build(ids, sample, pivots).footrule(probes), axis=1, kind="stable")
-    nearest = np.argsort(_rough_distances(probes.vectors, sample), axis=1, kind="stable")
-    depths = np.take_along_axis(np.argsort(ranking, axis=1), nearest[:, 1 : neighbours + 1], axis=1)
-    return (np.quantile(depths, recall) + 1) / len(sample) if depths.size else 1.0
-
-
-def _search_bundles(bundles: pa.Table, share: float, neighbours: int) -> pa.Table:
-    """The nearest to each query in a bundle of shards. Only those leave the task."""
-    shards = [Shard(**as_arrays(content)) for content in bundles["content"] if content.is_valid]
-    results = [_FOUND_COLUMNS.empty_table()]
-    for queries in (Shard(**as_arrays(block)) for block in bundles["queries"] if block.is_valid):
-        best = _FOUND_COLUMNS.empty_table()
-        for shard in shards:
-            found = _rerank(queries, shard, share, neighbours)
-            best = _nearest(pa.concat_tables([best, found]), neighbours)
-        results.append(best)
-    return pa.concat_tables(results)
-
-
-def _rerank(queries: Shard, shard: Shard, share: float, neighbours: int) -> pa.Table:
-    depth = max(math.ceil(share * len(shard.ids)), _MIN_RERANKED_PER_NEIGHBOUR * neighbours)
-    found = []
-    for query_id, query, footrule in zip(queries.ids, queries.vectors, shard.footrule(queries)):
-        best = np.sort(np.argsort(footrule, kind="stable")[:depth])
-        best = best[shard.ids[best] != query_id]
-        scores = np.linalg.norm(shard.vectors[best] - query, axis=1)
-        top = np.argsort(scores, kind="stable")[:neighbours]
-        found.append((np.full(len(top), query_id), shard.ids[best[top]], scores[top]))
+        asking = _taking_part(queries)
+        schema = f"{asking.schema.toDDL()}, bundle bigint"
+        visits = materialise(map_batches(asking, self.files.visits, schema))
+        entries = self.entries.withColumn("spread", F.xxhash64("vec_id"))
+        schema = f"{entries.schema.toDDL()}, pivot bigint, bundle bigint"
+        postings = map_batches(entries, self.files.postings, schema).drop("spread")
+
+        sizes = visits.groupBy("bundle").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        block_of_query = "array(pmod(xxhash64(vec_id), blocks))"
+        blocks = f"explode(if(pivot IS NULL, {block_of_query}, sequence(0L, blocks - 1))) AS block"
+        both = postings.unionByName(visits, allowMissingColumns=True)
+        dealt = join_few(both, sizes, ["bundle"], "inner").selectExpr("*", blocks)
+        search = partial(_search_bundle, files=self.files, neighbours=self.neighbours)
+        found = map_groups(dealt, ["bundle", "block"], search, _FOUND)
+        return _nearest(found, self.neighbours).select("query_id", "rank", "vec_id", "score")
+
+
+def _taking_part(vectors: DataFrame) -> DataFrame:
+    usable = vectors.filter(is_usable()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return usable.agg(F.max("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
+
+
+def _by_length(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        for length in np.unique(lengths).tolist():
+            yield length, batch.filter(lengths == length)
+
+
+def _nearest(found: DataFrame, neighbours: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= neighbours)
+
+
+def _fit_pivots(
+    rows: DataFrame, count: int, wanted: int, neighbours: int, recall: float
+) -> dict[int, Pivots]:
+    """Pivots for each length in a sample, calibrated on some of its vectors' true neighbours."""
+    sample = bounded_sample(rows, "vec_id", wanted + _CALIBRATION_ROWS)
+    sample = sample.withColumn("draw", uniform("pivot", "vec_id")).toArrow().sort_by("draw")
+    samples = dict(_by_length([sample]))
+    probes = {length: own.take(np.arange(len(own))[-_PROBES:]) for length, own in samples.items()}
+    measure = partial(_brute_force, probes=probes, neighbours=neighbours)
+    measured = map_batches(rows, measure, f"{rows.schema.toDDL()}, query_id bigint, score double")
+    truth, fitted = _nearest(measured, neighbours).toArrow(), {}
+    for length, found in _by_length([truth]):
+        own, vectors = as_matrix(samples[length]["embedding"]), as_matrix(found["embedding"])
+        share, asked_by = len(own) / len(sample), found["query_id"].to_numpy()
+        nearest = [vectors[asked_by == probe] for probe in probes[length]["vec_id"].to_numpy()]
+        pivots = Pivots.among(own, min(math.ceil(wanted * share), len(own) // 2 + 1))
+        pivots = pivots.calibrated(as_matrix(probes[length]["embedding"]), nearest, own, recall)
+        enough = len(pivots.points) * _MIN_READ * neighbours / (count * share * POSTINGS)
+        files_read = max(pivots.files_read, math.ceil(enough), 2 * neighbours)
+        fitted[length] = replace(pivots, files_read=files_read)
+    return fitted
+
+
+def _brute_force(batches: Batches, probes: Mapping[int, pa.Table], neighbours: int) -> Batches:
+    """The rows of each batch that are nearest to each probe, with their squared distance."""
+    for length, rows in _by_length(batches):
+        if length not in probes:
+            continue
+        ids, queries = probes[length]["vec_id"].to_numpy(), as_matrix(probes[length]["embedding"])
+        count = min(neighbours + 1, len(rows))
+        for some, distances in Pivots(as_matrix(rows["embedding"])).distances(queries):
+            best = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            found = rows.take(best.ravel()).append_column("query_id", ids[some].repeat(count))
+            found = found.append_column("score", np.take_along_axis(distances, best, 1).ravel())
+            yield found.filter(found["vec_id"].to_numpy() != found["query_id"].to_numpy())
+
+
+def _search_bundle(bundle: pa.Table, files: FileMap, neighbours: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for length, rows in _by_length([bundle]):
+        postings = rows.drop_null().sort_by([("pivot", "ascending"), ("vec_id", "ascending")])
+        queries = rows.filter(rows["pivot"].is_null())
+        if len(postings) and len(queries):
+            found.extend(_search_files(queries, postings, files.pivots_for(length), neighbours))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND_COLUMNS)
 
 
-def _nearest(found: pa.Table, neighbours: int) -> pa.Table:
-    found = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
-    queries = found["query_id"].to_numpy()
-    return found.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < neighbours)
+def _search_files(
+    queries: pa.Table, postings: pa.Table, pivots: Pivots, neighbours: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each query its id, and the ids and distances of its nearest in the files that it reads."""
+    ids, vectors = postings["vec_id"].to_numpy(), as_matrix(postings["embedding"])
+    posted, permutations = postings["pivot"].to_numpy(), as_matrix(postings["permutation"], np.int32)
+    sizes = np.bincount(posted, minlength=len(pivots.points))
+    starts, asking = offsets_of(sizes), as_matrix(queries["embedding"])
+    for query_id, query, ranks in zip(queries["vec_id"].to_numpy(), asking, pivots.ranks(asking)):
+        files = np.flatnonzero(ranks < pivots.files_read)
+        read = ranges(starts[files], sizes[files])
+        positions = ranks[permutations[read]]
+        # Of the files that hold a vector and that the query reads, only the vector's first counts.
+        first = (positions[:, :POSTINGS] < pivots.files_read).argmax(axis=1)
+        counts = (permutations[read, first] == posted[read]) & (ids[read] != query_id)
+        depth = max(math.ceil(pivots.rerank_share * counts.sum()), _MIN_RERANKED * neighbours)
+        best = read[counts][np.argsort(footrule(positions[counts]), kind="stable")[:depth]]
+        scores = np.linalg.norm(vectors[best] - query, axis=1)
+        top = np.lexsort([ids[best], scores])[:neighbours]
+        yield np.full(len(top), query_id), ids[best[top]], scores[top]

@@ -1,10 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from freightdock.llm.neighbours import PermutationIndex, Shard
+from freightdock.llm.neighbours import PermutationIndex
+from freightdock.llm.pivots import PERMUTATION_LENGTH, POSTINGS, Pivots, footrule
 from freightdock.llm.queries import nearest_neighbours
+from freightdock.llm.vectors import as_lists
 from tests.compare import tuples_of
 from tests.llm.helpers import with_clashing_columns
 
@@ -21,32 +24,53 @@ def recall_of(found, matrix):
     return hits / len(found)
 
 
-def test_inverted_files_give_the_footrule_of_the_cut_permutations():
-    vectors, pivots = np.random.default_rng(1).normal(size=(2, 40, 5))
-    order = np.argsort(np.linalg.norm(vectors[:, None] - pivots, axis=2), axis=1)
-    positions = np.argsort(order, axis=1).clip(max=5)
-    shard = Shard.build(np.arange(40), vectors, pivots)
-    assert (2 * shard.footrule(shard) == np.abs(positions[:, None] - positions).sum(axis=2)).all()
+def as_vectors(spark, matrix):
+    rows = pa.table({"vec_id": np.arange(len(matrix)), "embedding": as_lists(matrix)})
+    return spark.createDataFrame(rows).checkpoint()
+
+
+def test_the_footrule_adds_up_how_far_a_query_moves_each_pivot_of_a_permutation():
+    vectors, points = np.random.default_rng(1).normal(size=(2, 40, 5))
+    orders = np.argsort(np.linalg.norm(vectors[:, None] - points, axis=2), axis=1).tolist()
+    pivots = Pivots(points)
+    for query, ranks in zip(orders, pivots.ranks(vectors)):
+        moves = [[abs(query.index(p) - at) for at, p in enumerate(order)] for order in orders]
+        expected = [sum(each[:PERMUTATION_LENGTH]) for each in moves]
+        assert footrule(ranks[pivots.permutations(vectors)]).tolist() == expected
 
 
 @pytest.mark.parametrize("spread", [0, 0.6], ids=["similar lengths", "varied lengths"])
-def test_recall_over_several_shards_and_blocks(spark, spread):
+def test_recall_over_several_bundles_and_blocks(spark, spread):
     random = np.random.default_rng(2)
     matrix = random.normal(size=(6000, 32)) * random.lognormal(0, spread, (6000, 1))
-    vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS).checkpoint()
-    index = PermutationIndex.build(vectors, pivots=512, shard_rows=2000)
+    vectors = as_vectors(spark, matrix)
+    index = PermutationIndex.build(vectors, bundle_rows=2000)
     found = tuples_of(index.search(vectors.filter("vec_id % 60 = 0"), block_rows=40))
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 6000, 60) for r in range(1, 11)]
-    assert recall_of(found, matrix) >= 0.95 and (spread or index.rerank_share < 0.3)
+    assert recall_of(found, matrix) >= 0.95
+    assert spread or index.files.pivots[32].rerank_share < 0.3
+    assert tuples_of(index.search(vectors.filter("vec_id % 60 = 0"))) == found
+
+
+def test_a_query_touches_less_of_a_larger_table(spark):
+    touched = []
+    for size in (2000, 8000, 32_000):
+        matrix = np.random.default_rng(size).normal(size=(size, 24))
+        vectors = as_vectors(spark, matrix)
+        index = PermutationIndex.build(vectors)
+        assert recall_of(tuples_of(index.search(vectors.filter("vec_id < 40"))), matrix) >= 0.9
+        pivots = index.files.pivots[24]
+        posted = pivots.permutations(matrix)[:, :POSTINGS]
+        first_files = [ranks[posted].min(axis=1) for ranks in pivots.ranks(matrix[:40])]
+        touched.append(np.mean(np.array(first_files) < pivots.files_read))
+    assert touched[0] > 1.3 * touched[1] > 1.3**2 * touched[2]
 
 
-def test_the_size_of_the_bundles_does_not_change_the_result(spark):
-    matrix = np.random.default_rng(4).integers(1, 4, size=(3000, 6)).astype(float)
-    vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS).checkpoint()
-    index = PermutationIndex.build(vectors, pivots=64, shard_rows=100)
-    queries = vectors.filter("vec_id % 50 = 0")
-    alone, bundled = (tuples_of(index.search(queries, 20, size)) for size in (1, 1 << 30))
-    assert alone == bundled and len(alone) == 600
+def test_each_length_is_searched_by_itself(spark):
+    rows = [(n, [1.0, n]) for n in range(30)] + [(n, [1.0, 1.0, n]) for n in range(100, 120)]
+    vectors = spark.createDataFrame([(n, [float(v) for v in row]) for n, row in rows], VECTORS)
+    found = PermutationIndex.build(vectors).search(vectors.filter("vec_id % 100 = 0"))
+    assert tuples_of(found) == [(q, r, q + r, r) for q in (0, 100) for r in range(1, 11)]
 
 
 def test_no_vectors_or_no_queries_give_no_rows(spark):
@@ -55,12 +79,14 @@ def test_no_vectors_or_no_queries_give_no_rows(spark):
     assert PermutationIndex.build(vectors.limit(0)).search(vectors).isEmpty()
 
 
-def test_a_third_of_near_copies_does_not_crowd_the_pivots(spark):
-    matrix = np.random.default_rng(3).normal(size=(1500, 16))
+def test_a_third_of_near_copies_crowds_no_pivots_and_their_files_are_cut(spark):
+    matrix = np.random.default_rng(3).normal(size=(3000, 16))
     matrix[::3] = matrix[0] + matrix[::3] / 100
-    vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS)
-    index = PermutationIndex.build(vectors, pivots=64)
-    assert (np.linalg.norm(index.pivots - matrix[0], axis=1) < 0.5).sum() <= 1
+    vectors = as_vectors(spark, matrix)
+    index = PermutationIndex.build(vectors, bundle_rows=300)
+    assert (np.linalg.norm(index.files.pivots[16].points - matrix[0], axis=1) < 0.5).sum() <= 1
+    assert max(index.files.parts.values()) > 3
+    assert recall_of(tuples_of(index.search(vectors.filter("vec_id < 60"))), matrix) >= 0.95
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -74,7 +100,7 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_of_many_copies_the_smallest_ids_are_nearest(spark):
     vectors = spark.range(900).selectExpr("id AS vec_id", "array(1D, 2D) AS embedding")
-    found = PermutationIndex.build(vectors, 3, shard_rows=300).search(vectors.filter("vec_id = 1"))
+    found = PermutationIndex.build(vectors, 3, bundle_rows=300).search(vectors.filter("vec_id = 1"))
     assert tuples_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
