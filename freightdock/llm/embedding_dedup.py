@@ -5,8 +5,9 @@ one lies in the window centred on the other. Near vectors collide on most lines
 so only pairs that reach a count, calibrated to the wanted recall, have their cosine computed.
 
 Any window holds a fixed share of all vectors, which would make a large label quadratic. Such a
-label is therefore divided into cells, by the sides of further projections, and divided anew often
+label is therefore divided into cells, by planes through its own middle, and divided anew often
 enough for near vectors to share a cell. A cell that is still too large is searched part by part.
+Only ids and rounded projections go to the cells; a vector follows where it has a candidate.
 """
 
 from __future__ import annotations
@@ -22,14 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.llm.groups import with_component, with_parts
-from freightdock.llm.tasks import Batches, map_batches, map_groups
-from freightdock.llm.vectors import as_matrix, is_usable
+from freightdock.llm.tasks import Batches, map_batches, map_groups, offsets_of
+from freightdock.llm.vectors import as_lists, as_matrix, is_usable
 from freightdock.operators.components import unite
 from freightdock.operators.skew import join_few, skew_join
 from freightdock.runtime import materialise
 
+# Projections are rounded down to steps of which so many make half a window.
+_STEPS = 16
+# Planes pass through a point that is at least so many threshold distances from every unit vector.
+# That bounds the angle at which a linked pair is seen from there.
+_CLEARANCE = 1.25
+_MAX_CUTS = 48
 _QUERIES_AT_ONCE = 512
 _COMPONENTS_AT_ONCE = 1 << 20
+_SPACE = ["label", "length"]
+_TILE = [*_SPACE, "division", "cell", "low", "high"]
 _LINKED = "node bigint, root bigint, n_links bigint"
 
 
@@ -43,7 +52,7 @@ class CollisionSearch:
 
     threshold: float = 0.98
     recall: float = 0.9999
-    projections: int = 32
+    projections: int = 48
     window: float = 2.0
     cell_rows: int = 1024
     seed: int = 0
@@ -53,9 +62,9 @@ class CollisionSearch:
             raise ValueError("threshold and recall must lie strictly between 0 and 1")
 
     @property
-    def reach(self) -> float:
-        """Half the width of a window."""
-        return self.window * math.sqrt(2 - 2 * self.threshold)
+    def distance(self) -> float:
+        """How far apart two unit vectors at the threshold are."""
+        return math.sqrt(2 - 2 * self.threshold)
 
     @property
     def min_collisions(self) -> int:
@@ -70,34 +79,61 @@ class CollisionSearch:
                 return count
         return lines
 
-    def divisions(self, cuts: int) -> int:
-        """How often a label must be divided by ``cuts`` planes to leave such a pair together."""
-        apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** cuts
-        return math.ceil(math.log((1 - self.recall) / 2, apart)) if cuts else 1
-
-    def cells(self, units: np.ndarray, cuts: int) -> np.ndarray:
-        """Each vector's cell in each division."""
-        divisions = self.divisions(cuts)
-        sides = self._project(units, divisions * cuts, stream=1) > 0
-        return sides.reshape(len(units), divisions, cuts) @ (1 << np.arange(cuts))
+    def marks(self, units: np.ndarray) -> np.ndarray:
+        """Where unit vectors fall on each line. Rounding can add collisions, but takes none away."""
+        steps = self._project(units, self.projections) * _STEPS / (self.window * self.distance)
+        return np.floor(steps).clip(-(1 << 14), 1 << 14).astype(np.int16)
 
     def candidates(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the pairs of unit vectors that collide often enough."""
-        centres, values = (self._project(side, self.projections).T for side in (queries, others))
+        """The positions of the pairs whose ``marks`` collide often enough."""
         rank_type = np.min_scalar_type(2 * len(others))
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
-        for centre, line in zip(centres, values):
+        for centre, line in zip(queries.T, others.T):
             order = np.argsort(line)
             ranks = np.argsort(order).astype(rank_type)
-            first = np.searchsorted(line[order], centre - self.reach).astype(rank_type)
-            end = np.searchsorted(line[order], centre + self.reach, "right").astype(rank_type)
+            first = np.searchsorted(line[order], centre - _STEPS).astype(rank_type)
+            end = np.searchsorted(line[order], centre + _STEPS, "right").astype(rank_type)
             # Ranks before a window wrap round, so one comparison tests both of its ends.
             counts += ranks - first[:, None] < (end - first)[:, None]
         return np.nonzero(counts >= self.min_collisions)
 
-    def _project(self, units: np.ndarray, lines: int, stream: int = 0) -> np.ndarray:
+    def cells(self, units: np.ndarray, mean: np.ndarray, label_rows: int) -> pa.ListArray:
+        """Each unit vector's cell in each division that it needs, given the mean of its label.
+
+        Seen from the centre of the planes, a pair is the narrower the farther away it lies, and is
+        parted the less often. So far vectors take part in fewer divisions than near ones.
+        """
+        centre, cuts = self._planes(mean, label_rows)
+        centred = units - centre
+        needed = self._divisions(np.linalg.norm(centred, axis=1), cuts)
+        offsets, cells = offsets_of(needed), np.empty(needed.sum(), np.int64)
+        for division in range(needed.max()):
+            sides = self._project(centred[needed > division], cuts, division + 1) > 0
+            cells[offsets[:-1][needed > division] + division] = sides @ (1 << np.arange(cuts))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), cells)
+
+    def _planes(self, mean: np.ndarray, label_rows: int) -> tuple[np.ndarray, int]:
+        """The point that a label's planes pass through, and how many of them make a division."""
+        length = float(np.linalg.norm(mean))
+        offset = min(length, max(1 - _CLEARANCE * self.distance, 0))
+        shared, own = (length - offset) ** 2, max(1 - length**2, 1e-9)
+        same_side = 1 - math.acos(shared / (shared + own)) / math.pi
+        cuts = min(max(math.ceil(math.log(self.cell_rows / label_rows, same_side)), 0), _MAX_CUTS)
+        share_compared = self._divisions(np.sqrt([shared + own]), cuts)[0] * same_side**cuts
+        return mean * (offset / length if length else 0), cuts if share_compared < 1 else 0
+
+    def _divisions(self, radii: np.ndarray, cuts: int) -> np.ndarray:
+        """How often to divide so as to leave together a pair that far from the centre."""
+        if not cuts:
+            return np.ones(len(radii), np.int64)
+        widest = 2 * math.asin(max(1 / _CLEARANCE, self.distance) / 2)
+        angles = np.arcsin((self.distance / radii).clip(max=1)).clip(max=widest)
+        together = (1 - angles / math.pi) ** cuts
+        return np.ceil(math.log((1 - self.recall) / 2) / np.log1p(-together)).astype(np.int64)
+
+    def _project(self, vectors: np.ndarray, lines: int, stream: int = 0) -> np.ndarray:
         random = np.random.default_rng([self.seed, stream])
-        return units @ random.standard_normal((units.shape[1], lines))
+        return vectors @ random.standard_normal((vectors.shape[1], lines))
 
 
 def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
@@ -133,22 +169,44 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
 
 
 def _search(classes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """For each linked node of each pair of parts, its ``n_links`` and its ``root`` there."""
-    space = ["label", "length"]
-    halvings = F.ceil(F.log2(F.count("*") / search.cell_rows)).alias("cuts")
-    large = classes.groupBy(*space).agg(halvings).filter("cuts > 0")
-    sized = join_few(classes, large, space, "left").fillna({"cuts": 0})
-    sized = sized.select(*space, "cuts", "node", "copies", "embedding")
-    schema = f"{sized.schema.toDDL()}, cells array<bigint>"
-    located = materialise(map_batches(sized, partial(_with_cells, search=search), schema))
+    """For each linked node of each tile, its ``n_links`` and its ``root`` there."""
+    tiled = _tiles(classes, search)
+    shortlisted = map_groups(tiled, _TILE, partial(_shortlist, search=search), tiled.schema.toDDL())
+    with_vectors = shortlisted.join(classes.select("node", "copies", "embedding"), "node")
+    return map_groups(with_vectors, _TILE, partial(_link, search=search), _LINKED)
+
+
+def _tiles(classes: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Each node's ``marks`` in each tile, a tile being a cell or two parts of a crowded one."""
+    sized = join_few(classes, _large_labels(classes, search.cell_rows), _SPACE, "left")
+    sized = sized.select(*_SPACE, "node", "embedding", "mean", "rows", "first_node")
+    schema = sized.select(*_SPACE, "node").schema.toDDL()
+    schema += ", marks array<smallint>, cells array<bigint>"
+    located = materialise(map_batches(sized, partial(_locate, search=search), schema))
     entries = located.select("*", F.posexplode("cells").alias("division", "cell"))
-    cell = [*space, "division", "cell"]
-    tiled = (
-        with_parts(entries, cell, "node", 2 * search.cell_rows)
+    entries = entries.withColumn("earlier", F.expr("slice(cells, 1, division)")).drop("cells")
+    return (
+        with_parts(entries, _TILE[:-2], "node", 4 * search.cell_rows)
         .withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .drop("parts", "other")
+    )
+
+
+def _large_labels(classes: DataFrame, cell_rows: int) -> DataFrame:
+    """The labels that exceed a cell: their ``rows``, ``first_node`` and ``mean`` unit vector."""
+    sizes = classes.groupBy(*_SPACE).count().filter(F.col("count") > cell_rows)
+    norm = "sqrt(aggregate(embedding, 0D, (total, value) -> total + double(value) * value)) AS norm"
+    average = F.expr("coalesce(avg(try_divide(value, norm)), 0) AS mean")
+    components = (
+        join_few(classes, sizes, _SPACE, "left_semi")
+        .selectExpr("*", norm)
+        .selectExpr(*_SPACE, "node", "norm", "posexplode(embedding) AS (axis, value)")
+        .groupBy(*_SPACE, "axis")
+        .agg(F.count("*").alias("rows"), F.min("node").alias("first_node"), average)
     )
-    return map_groups(tiled, [*cell, "low", "high"], partial(_link, search=search), _LINKED)
+    mean = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    return components.groupBy(*_SPACE, "rows", "first_node").agg(mean.alias("mean"))
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -158,42 +216,54 @@ def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _with_cells(batches: Batches, search: CollisionSearch) -> Batches:
+def _locate(batches: Batches, search: CollisionSearch) -> Batches:
+    """Replace vectors by their marks and cells. All small labels of a length go together."""
     for batch in batches:
-        kinds = np.column_stack([batch["length"].to_numpy(), batch["cuts"].to_numpy()])
+        labels = batch["first_node"].fill_null(-1).to_numpy()
+        kinds = np.column_stack([batch["length"].to_numpy(), labels])
         for kind in np.unique(kinds, axis=0):
             alike = batch.filter((kinds == kind).all(axis=1))
-            cells = search.cells(_units(alike["embedding"]), int(kind[1]))
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-            yield alike.append_column("cells", lists.cast(pa.list_(pa.int64())))
+            units = _units(alike["embedding"])
+            mean = np.array(alike["mean"][0].as_py() or np.zeros(units.shape[1]))
+            cells = search.cells(units, mean, alike["rows"][0].as_py() or 1)
+            columns = [*alike.select([*_SPACE, "node"]).columns, as_lists(search.marks(units)), cells]
+            yield pa.record_batch(columns, [*_SPACE, "node", "marks", "cells"])
 
 
-def _link(tile: pa.Table, search: CollisionSearch) -> pa.Table:
-    """Search one part of a cell against another, or against itself."""
-    low, high, division = (tile[name][0].as_py() for name in ("low", "high", "division"))
-    nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
-    units, earlier = _units(tile["embedding"]), as_matrix(tile["cells"])[:, :division]
-    queries, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
+def _shortlist(tile: pa.Table, search: CollisionSearch) -> pa.Table:
+    """The rows of a tile that are in a candidate pair."""
+    is_wanted = np.zeros(len(tile), bool)
+    for pairs in _candidate_pairs(tile, search):
+        is_wanted[pairs] = True
+    return tile.filter(is_wanted)
+
 
+def _link(tile: pa.Table, search: CollisionSearch) -> pa.Table:
+    """Verify the candidate pairs of a tile, few enough at a time to gather their vectors."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    units = _units(tile["embedding"])
     root, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for pairs in _candidate_pairs(units, queries, others, search):
-        pairs = pairs[:, (low < high) | (pairs[0] < pairs[1])]
-        # A pair counts only in the first division that leaves it together.
-        for cells in earlier.T:
-            pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
-        cosines = np.einsum("ij,ij->i", units[pairs[0]], units[pairs[1]])
-        left, right = pairs[:, cosines >= search.threshold]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        root = unite(root, left, right)
+    for found in _candidate_pairs(tile, search):
+        steps = found.shape[1] * units.shape[1] // _COMPONENTS_AT_ONCE + 1
+        for pairs in np.array_split(found, steps, axis=1):
+            cosines = np.einsum("ij,ij->i", units[pairs[0]], units[pairs[1]])
+            left, right = pairs[:, cosines >= search.threshold]
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
+            root = unite(root, left, right)
     return pa.table({"node": nodes, "root": nodes[root], "n_links": n_links}).filter(n_links > 0)
 
 
-def _candidate_pairs(
-    units: np.ndarray, queries: np.ndarray, others: np.ndarray, search: CollisionSearch
-) -> Iterator[np.ndarray]:
-    """The pairs that collide often enough, few enough at a time to gather their vectors."""
-    for some in np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1):
-        asking, found = search.candidates(units[some], units[others])
-        steps = len(found) * units.shape[1] // _COMPONENTS_AT_ONCE + 1
-        yield from np.array_split(np.stack([some[asking], others[found]]), steps, axis=1)
+def _candidate_pairs(tile: pa.Table, search: CollisionSearch) -> Iterator[np.ndarray]:
+    """The pairs that collide often enough, and that no earlier division has left together."""
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    marks, earlier = as_matrix(tile["marks"], np.int16), as_matrix(tile["earlier"], np.int64)
+    queries, others = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some, later = queries[first : first + _QUERIES_AT_ONCE], others[first * (low == high) :]
+        asking, found = search.candidates(marks[some], marks[later])
+        pairs = np.stack([some[asking], later[found]])
+        pairs = pairs[:, (low < high) | (pairs[0] < pairs[1])]
+        for cells in earlier.T:
+            pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
+        yield pairs

@@ -1,9 +1,14 @@
 import math
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from freightdock.llm.embedding_dedup import CollisionSearch, embedding_groups
+from freightdock.llm.queries import embedding_duplicates
+from freightdock.llm.vectors import as_lists
 from tests.by_hand.groups import least_connected
 from tests.compare import tuples_of
 from tests.llm.helpers import with_clashing_columns
@@ -15,11 +20,24 @@ def units(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def brute_force(matrix, labels):
+    linked = np.vstack([some @ units(matrix).T >= 0.98 for some in np.array_split(units(matrix), 20)])
+    linked &= labels[:, None] == labels
+    least = least_connected(np.argwhere(linked).tolist())
+    return [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(matrix))]
+
+
+def off_centre(size):
+    """Unit vectors whose mean cosine is about 0.75, as that of real embeddings often is."""
+    return units(np.random.default_rng(size).normal(size=(size, 64)) + math.sqrt(3))
+
+
 def test_the_count_keeps_pairs_at_the_threshold_and_hardly_any_others():
     random, search = np.random.default_rng(1), CollisionSearch(0.98, recall=0.99)
     one, aside = units(random.normal(size=(2000, 256))), random.normal(size=(2000, 256))
     aside = units(aside - one * (aside * one).sum(axis=1, keepdims=True))
-    asking, found = search.candidates(one, 0.98 * one + math.sqrt(1 - 0.98**2) * aside)
+    other = 0.98 * one + math.sqrt(1 - 0.98**2) * aside
+    asking, found = search.candidates(search.marks(one), search.marks(other))
     assert (asking == found).sum() >= 0.99 * 2000 and (asking != found).sum() < 10
 
 
@@ -32,13 +50,35 @@ def test_links_and_groups_equal_brute_force(spark, cell_rows):
     matrix = (matrix + random.normal(size=matrix.shape) * 0.03) * random.uniform(1, 9, (600, 1))
     matrix = np.vstack([matrix, matrix[random.integers(0, 600, 100)]])
     labels = random.integers(0, 2, len(matrix))
-    linked = (units(matrix) @ units(matrix).T >= 0.98) & (labels[:, None] == labels)
-    least = least_connected(np.argwhere(linked).tolist())
-    expected = [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(matrix))]
-
     rows = spark.createDataFrame(zip(range(700), matrix.tolist(), labels.tolist()), VECTORS)
     search = CollisionSearch(recall=1 - 1e-7, cell_rows=cell_rows)
-    assert tuples_of(embedding_groups(rows.checkpoint(), search)) == expected
+    assert tuples_of(embedding_groups(rows.checkpoint(), search)) == brute_force(matrix, labels)
+
+
+def test_the_work_per_vector_hardly_grows_with_an_off_centre_label():
+    work = []
+    for size in (32_000, 128_000):
+        matrix = off_centre(size)
+        cells = CollisionSearch().cells(matrix, matrix.mean(axis=0), size).to_pylist()
+        sizes = np.array(list(Counter(cell for own in cells for cell in enumerate(own)).values()))
+        work.append(np.array([sizes.sum(), np.square(sizes).sum()]) / size)
+    assert (work[1] < 2 * work[0]).all() and work[1][1] < 128_000 / 3
+
+
+def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir, sample):
+    _, matrix, labels = zip(*sorted(sample("embeddings", "vec_id", "embedding", "label")))
+    expected = brute_force(np.array(matrix), np.array(labels))
+    assert tuples_of(embedding_duplicates(spark, sample_dir)) == expected
+
+
+def test_the_query_equals_brute_force_on_an_off_centre_label_in_cells(spark, tmp_path):
+    matrix = off_centre(20_000)
+    matrix[:900] = matrix[900:1800] + np.random.default_rng(1).normal(size=(900, 64)) * 0.024
+    assert len(CollisionSearch().cells(matrix[:1], matrix.mean(axis=0), len(matrix))[0]) > 1
+    labels = np.zeros(len(matrix), np.int32)
+    table = {"vec_id": np.arange(len(matrix)), "embedding": as_lists(matrix), "label": labels}
+    pq.write_table(pa.table(table), tmp_path / "embeddings.parquet")
+    assert tuples_of(embedding_duplicates(spark, str(tmp_path))) == brute_force(matrix, labels)
 
 
 def test_odd_rows_link_with_nothing_and_copies_with_each_other(spark):
