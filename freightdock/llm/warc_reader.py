@@ -13,10 +13,10 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import Literal
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +24,16 @@ from freightdock.llm.tasks import PORTION_BYTES, Batches, map_batches
 from freightdock.llm.warc_writer import PAGE_ID_FIELD
 from freightdock.operators.skew import skew_join
 from freightdock.runtime import materialise
+from freightdock.sources.loose_files import locate
 
-# A head longer than this is not taken for a record, and so is reported as damage.
-MAX_HEAD_BYTES = 1 << 20
-
+_LOOK_AHEAD_BYTES = 1 << 20
+_USUAL_HEAD_BYTES = 2 << 10
 _WARC_MAGIC = b"WARC/"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_HEAD = re.compile(rb"WARC/\d+\.\d+\r\n(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+\r\n")
+_HEAD_LINES = rb"WARC/\d+\.\d+\r\n(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+"
+_HEAD = re.compile(_HEAD_LINES + rb"\r\n")
+_UNFINISHED_HEAD = re.compile(_HEAD_LINES + rb"[^\r\n]*+\r?")
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _INFLATE_BYTES = 16 << 10
@@ -134,7 +136,7 @@ class _Split:
     def __init__(self, name: str, stream: pa.NativeFile, start: int, split_bytes: int) -> None:
         self.name, self.stream, self.start, self.size = name, stream, start, stream.size()
         self.end = min((start // split_bytes + 1) * split_bytes, self.size)
-        self.data = stream.read_at(min(self.end + MAX_HEAD_BYTES, self.size) - start, start)
+        self.data = stream.read_at(min(self.end + _LOOK_AHEAD_BYTES, self.size) - start, start)
         self.gzipped = stream.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
 
     def magic_offsets(self) -> Iterator[int]:
@@ -146,8 +148,7 @@ class _Split:
         """Where the next record starts if there is one at ``offset``."""
         if self.gzipped:
             return self._inflate(offset, None)
-        head = _HEAD.match(self.data, offset - self.start, offset - self.start + MAX_HEAD_BYTES)
-        size = _record_size(head)
+        size = _record_size(self._head(offset))
         if size is None or offset + size > self.size:
             return None
         end = offset + size
@@ -168,6 +169,15 @@ class _Split:
         payload = body if http_end and _HOLDS_HTTP.search(head[0]) else block
         return successor, head[0].decode(errors="replace"), payload
 
+    def _head(self, offset: int) -> re.Match | None:
+        """The head at ``offset``, which is read on for as long as its lines are well formed."""
+        length = _USUAL_HEAD_BYTES
+        while True:
+            start = self._read(offset, min(offset + length, self.size))
+            if len(start) < length or not _UNFINISHED_HEAD.fullmatch(start):
+                return _HEAD.match(start)
+            length *= 4
+
     def _read(self, first: int, end: int) -> bytes:
         if end - self.start <= len(self.data):
             return self.data[first - self.start : end - self.start]
@@ -196,7 +206,7 @@ def _record_size(head: re.Match | None) -> int | None:
 def _splits(batches: Batches, split_bytes: int) -> Iterator[_Split]:
     for batch in batches:
         for row in batch.to_pylist():
-            filesystem, location = FileSystem.from_uri(row["file"])
+            filesystem, location = locate(unquote(row["file"]))
             with filesystem.open_input_file(location) as stream:
                 yield _Split(row["file"], stream, row["offset"], split_bytes)
 

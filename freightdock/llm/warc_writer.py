@@ -51,7 +51,8 @@ def write_warc(
 
     A null payload is empty and a null URL is ``about:blank``; white space and control characters
     in a URL become ``%20``. A page without an id is always a response. Repeated rows give repeated
-    records, other columns are ignored, and an empty table gives a folder without records.
+    records, other columns are ignored, and an empty table gives a folder without records. A very
+    long payload is one record, which a worker holds whole.
     """
     folder = Folder(pages.sparkSession, path)
     if folder.exists():

@@ -9,12 +9,14 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 
-from freightdock.llm import warc_writer
+from freightdock.llm import warc_reader, warc_writer
 from freightdock.llm.queries import archived_pages
 from freightdock.llm.warc_reader import read_warc, with_originals
 from freightdock.llm.warc_writer import write_warc
 from freightdock.operators import skew
+from freightdock.sources import loose_files
 from tests.compare import tuples_of
 from tests.llm.helpers import with_clashing_columns
 
@@ -53,6 +55,28 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, spli
     assert tuples_of(found, "offset", "payload") == sorted(expected)
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzipped"])
+def test_a_head_of_megabytes_is_read_to_its_end(spark, tmp_path, pack):
+    long = record(b"second").replace(b"resource", b"resource\r\nNote: " + b"x" * (3 << 20))
+    (tmp_path / "a.warc").write_bytes(b"".join(map(pack, [record(b"first"), long, record(b"third")])))
+    found = read_warc(spark, str(tmp_path), split_bytes=1 << 20)
+    assert tuples_of(found, "payload") == [(b"first",), (b"second",), (b"third",)]
+
+
+def test_reader_and_writer_reach_an_object_store_alike(tmp_path, monkeypatch):
+    def from_uri(uri):
+        assert uri.startswith("s3://bucket/a%20b")
+        return LocalFileSystem(), uri.replace("s3://bucket/a%20b", str(tmp_path))
+
+    task, batch = SimpleNamespace(partitionId=lambda: 0), pa.record_batch({"record": [record(b"x")]})
+    monkeypatch.setattr(warc_writer, "TaskContext", SimpleNamespace(get=lambda: task))
+    monkeypatch.setattr(loose_files, "FileSystem", SimpleNamespace(from_uri=from_uri))
+    list(warc_writer._write_archive(iter([batch]), "s3a://bucket/a b", None))
+    split = pa.record_batch({"file": ["s3a://bucket/a%20b/part-000000.warc"], "offset": [0]})
+    (found,) = warc_reader._records(iter([split]), 1000, fail=True)
+    assert found["payload"].to_pylist() == [b"x"]
+
+
 def test_a_broken_chain_fails_or_is_reported(spark, tmp_path):
     whole = record(b"whole")
     (tmp_path / "cut.warc").write_bytes(whole + record(b"too long", 20) + whole)
