@@ -70,6 +70,7 @@ def pack_documents(
     A null or empty text is just the end id. Every input row is packed, also with a null or
     repeated ``doc_id``; ``doc_row`` tells such rows apart. Other columns are ignored, and an empty
     table gives no sequences. Which pieces share a sequence depends on how the input is partitioned.
+    A very long text is encoded whole by one worker, and fills as many sequences as it needs.
     """
     if capacity < 1 or pool_pieces < 1 or max_padding < 0:
         raise ValueError("capacity and pool_pieces must be positive, max_padding not negative")

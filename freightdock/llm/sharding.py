@@ -49,7 +49,8 @@ def assign_shards(
     Slots follow a hash of ``id_column``, which shuffles each shard the same way on any cluster.
     A shard is numbered in many ranges of that hash at once, so neither few shards nor a hot key
     make a large task. Rows of one id get adjacent slots in any order, and null is a value like
-    any other. Input columns called ``shard`` or ``slot`` are replaced; all others are kept.
+    any other. Input columns called ``shard`` or ``slot`` are replaced; all others are kept, however
+    long their values. An empty table gives no rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard, draw = shard_of(key, weights), uniform("slot", id_column)

@@ -67,7 +67,8 @@ def simhash_groups(
 
     A null text is empty, and texts without words link like any others. A row with a null id joins
     its group, but leads it only if no member has an id. Repeated rows get equal results. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is hashed whole, with
+    working memory in proportion to its length.
     """
     if shingle_words < 1 or not 0 <= radius < 32:
         raise ValueError("shingle_words must be positive and radius between 0 and 31")

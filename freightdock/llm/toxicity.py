@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from freightdock.llm.identity_terms import IDENTITY_TERMS, IdentityTerms, counterfactuals
 from freightdock.llm.rows import bounded_sample, rows_of_ids, whole_text
 from freightdock.llm.tasks import Batches, map_batches, offsets_of, portions
+from freightdock.llm.vectors import sigmoid
 from freightdock.llm.word_features import Counts, count_features
 from freightdock.runtime import materialise, ship_library
 
@@ -42,7 +43,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a ``score`` from 0 to 1 for each whole ``text``, replacing any old one.
 
-        Nothing but the text counts. A null or empty one gets the lowest score that there is.
+        Nothing but the text counts, so repeated rows tie. A null or empty text gets the lowest
+        score that there is. A very long one is scored whole, with working memory in proportion to
+        its length. Other columns stay, and an empty table gives no rows.
         """
         ship_library(docs.sparkSession)
         return docs.withColumn("score", self._score())
@@ -59,7 +62,7 @@ class ToxicityModel:
                 found = count_features(batch["text"], self.features)
                 evidence = _densities(found) * self.weights[found.features]
                 logits.append(self.bias + np.bincount(found.rows, evidence, batch.num_rows))
-            return pa.array(_sigmoid(np.concatenate(logits)))
+            return pa.array(sigmoid(np.concatenate(logits)))
 
         return F.arrow_udf(score, "double")(whole_text())
 
@@ -104,8 +107,11 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     classes = (known.filter(F.col("toxic") == label) for label in (0, 1))
     clean, toxic = (bounded_sample(each, "doc_id", limit // 2) for each in classes)
     chosen = rows_of_ids(docs.select(doc_id, "text"), clean.union(toxic), "doc_id")
+    # Copies are merged by digest, so that the texts of a large group do not meet in one task.
+    chosen = materialise(chosen.withColumn("text", whole_text()))
     merged = (F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    return materialise(chosen.groupBy(whole_text()).agg(*merged))
+    firsts = chosen.groupBy(F.sha2("text", 256)).agg(*merged).select("doc_id", "toxic")
+    return chosen.drop("toxic").join(F.broadcast(materialise(firsts)), "doc_id")
 
 
 def _telling_features(
@@ -213,13 +219,9 @@ def _minimise(design: pa.Table, penalty: np.ndarray) -> tuple[np.ndarray, float]
     curvature = gradient(logits(np.ones(len(penalty) + 1)) / 4, np.abs(penalty[coupled]))
     point = ahead = np.zeros(len(penalty) + 1)
     for step in range(_ITERATIONS):
-        slope = gradient(_sigmoid(logits(ahead)) - labels, penalty[coupled] * ahead[coupled[1]])
+        slope = gradient(sigmoid(logits(ahead)) - labels, penalty[coupled] * ahead[coupled[1]])
         moved = ahead - slope / curvature
         # A text without any evidence is clean, however little the examples say.
         moved = np.append(moved[:-1].clip(min=0), min(moved[-1], -1.0))
         point, ahead = moved, moved + step / (step + 3) * (moved - point)
     return point[:-1], float(point[-1])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))

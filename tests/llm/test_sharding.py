@@ -1,8 +1,11 @@
+import math
 import zlib
 from collections import Counter
+from functools import partial, reduce
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from freightdock.llm.queries import sharded_documents
 from freightdock.llm.sharding import assign_shards, equal_weights, shard_of, write_shards
@@ -26,6 +29,22 @@ def test_shards_follow_their_weights_and_changes_move_only_what_they_must(spark)
     assert all(grown in (now, 9) and (shrunk == now or now == 1) for now, grown, shrunk in rows)
 
 
+def test_shards_and_slots_equal_a_plain_computation(spark):
+    def draw(*values):
+        digest = reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+        return ((digest >> 12) + 0.5) / 2**52
+
+    def bid(key, shard):
+        return weights[shard] / -math.log(draw(b"shard", b"%d" % key, shard.to_bytes(4, "little")))
+
+    weights, taken, expected = {0: 1, 3: 2.5, 4: 1}, Counter(), []
+    for key in sorted(range(500), key=lambda key: draw(b"slot", key.to_bytes(8, "little"))):
+        shard = max(weights, key=partial(bid, key))
+        expected.append((key, shard, taken[shard]))
+        taken[shard] += 1
+    assert tuples_of(assign_shards(spark.range(500).toDF("doc_id"), weights)) == sorted(expected)
+
+
 def test_a_hot_key_stays_together_but_is_numbered_by_many_tasks(spark):
     rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id) AS site")
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from freightdock.llm import toxicity
 from freightdock.llm.identity_terms import IDENTITY_TERMS, counterfactuals
 from freightdock.llm.queries import toxicity_scores
 from freightdock.llm.toxicity import fit_toxicity
@@ -52,6 +54,28 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(spark, bi
     assert max(fair[:2]) < 0.1 and min(fair[2:]) > 0.9 and abs(fair[0] - fair[1]) < 0.01
 
 
+def test_the_weights_are_those_that_newtons_method_finds():
+    chance = np.random.default_rng(1)
+    densities, penalty = chance.uniform(size=(400, 3)), (np.eye(3) * 3 - 0.5) / 1000
+    labels = (densities @ [3, 2, 1] + chance.logistic(size=400) > 3.5).astype(int)
+    columns = {"features": [[0, 1, 2]] * 400, "densities": densities.tolist(), "toxic": labels}
+    weights, bias = toxicity._minimise(pa.table(columns), penalty)
+
+    design, pull = np.column_stack([densities, np.ones(400)]), np.pad(2 * penalty, (0, 1))
+    shares, point = 0.5 / np.bincount(labels)[labels], np.zeros(4)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-design @ point))
+        curvature = design.T * (shares * chances * (1 - chances)) @ design + pull
+        point -= np.linalg.solve(curvature, shares * (chances - labels) @ design + pull @ point)
+    assert [*weights, bias] == pytest.approx(point, abs=0.01)
+
+
+def test_an_old_score_is_replaced_and_decides_nothing(model, odd_docs):
+    marked = odd_docs.selectExpr("*", "1D AS score")
+    assert tuples_of(model.score(marked)) == tuples_of(model.score(odd_docs))
+    assert tuples_of(model.drop_toxic(marked)) == tuples_of(marked)
+
+
 def test_a_text_is_scored_to_its_end(spark, model):
     filler = prose(random.Random(3), 50_000)
     clean, toxic = scores(spark, model, filler, filler + " IDIOTS!" * 500)
