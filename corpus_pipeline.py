@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder,
 whose ``documents`` and ``labels`` train the two classifiers. All but the last return the columns
-that they were given. Null texts count as empty, and no documents give an empty result.
+that they were given, whatever their names. Null texts count as empty, very long ones are processed
+whole, and no documents give an empty result.
 """
 
 from __future__ import annotations
@@ -15,17 +16,26 @@ from freightdock.runtime import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the toxicity classifier rejects. Empty ones stay."""
+    """Remove the documents that the toxicity classifier rejects.
+
+    Empty ones stay, and repeated rows all stay or all go.
+    """
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs, queries.TOXIC_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of near fingerprints."""
+    """Keep one row, that of the smallest id, of each group of near fingerprints.
+
+    Repeated rows are one group, and so are all texts without words.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages and repeat documents of the small ones, under their own ids."""
+    """Thin out the large languages and repeat documents of the small ones, under their own ids.
+
+    Each of several repeated rows counts towards the totals and gets the same number of copies.
+    """
     return queries.language_mix(spark, sf_dir, docs).resample(docs)
 
 
