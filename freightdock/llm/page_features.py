@@ -72,7 +72,7 @@ class Token(NamedTuple):
 
 
 class _Place(NamedTuple):
-    """What holds for everything inside an element."""
+    """What holds for everything inside an element. ``zone`` is empty where the page has none."""
 
     lineage: tuple[tuple[str, float], ...]
     zone: str
@@ -103,14 +103,14 @@ class _Block:
 
     def token(self, place: _Place) -> Token:
         words = "".join(self.texts).split()
-        kinds = {place.zone: True, "many": len(words) >= _MANY_WORDS}
+        kinds = {place.zone: bool(place.zone), "many": len(words) >= _MANY_WORDS}
         kinds["mostly links"] = 2 * self.linked_words > len(words)
         own = [("words", 1.0), *((f"words: {kind}", 1.0) for kind in kinds if kinds[kind])]
         return Token(frozenset([*own, *place.lineage]), len(words), " ".join(words))
 
 
 def tokens_of(page: Page) -> list[Token]:
-    """The tags of a page in order, with the words of each block just before the tag that ends it."""
+    """The tags of a page in order, with each block's words just before the tag that ends it."""
     frames = _frames(page)
     places = _places(page, frames[-1] if frames else None)
     is_frame, tokens, block = set(frames).__contains__, [], _Block()
@@ -129,9 +129,13 @@ def tokens_of(page: Page) -> list[Token]:
 
 @lru_cache(maxsize=1024)
 def _tag_token(tag: str, zone: str, is_frame: bool) -> Token:
-    names = [f"tag {tag if tag in BLOCKS or tag == 'a' else 'inline'}", f"tag: {zone}"]
-    names += ["tag: frame"] * (is_frame and zone != "declared")
-    return Token(frozenset((name, 1.0) for name in names))
+    """Outside declared content a tag's kind is left out, since it is not why the tag is there."""
+    names = {
+        f"tag {tag if tag in BLOCKS or tag == 'a' else 'inline'}": zone != "outside",
+        f"tag: {zone}": bool(zone),
+        "tag: frame": is_frame and zone != "declared",
+    }
+    return Token(frozenset((name, 1.0) for name, applies in names.items() if applies))
 
 
 def _frames(page: Page) -> list[Element]:
@@ -159,9 +163,9 @@ def _places(page: Page, frame: Element | None) -> dict[Element, _Place]:
     if declared:
         outer_zone, inner_zones = "outside", {declared: "declared"}
     elif frame and frame.tag not in ("html", "body"):
-        outer_zone, inner_zones = "anywhere", {frame: "framed"}
+        outer_zone, inner_zones = "", {frame: "framed"}
     else:
-        outer_zone, inner_zones = "anywhere", {}
+        outer_zone, inner_zones = "", {}
     places = {whole: _Place((), outer_zone)}
     for element in page.elements[1:]:
         around, holds_most = places[element.parent], 2 * element.words > whole.words
