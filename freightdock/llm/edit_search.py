@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ START, SYSTEM, USER, ASSISTANT, CLOSED = "^", "s", "u", "a", "$"
 
 # The turn that is due in each state, which is also the state that it leads to.
 _DUE = {START: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
+# No edit leads to a state of a lower number.
+_PROGRESS = {START: 0, SYSTEM: 1, USER: 2, ASSISTANT: 2, CLOSED: 3}
 
 
 class Move(NamedTuple):
@@ -34,11 +36,12 @@ class Move(NamedTuple):
 
 
 Stage = Mapping[str, Sequence[Move]]
+Failures = dict[tuple[int, str], float]
 
 
 @dataclass(frozen=True)
 class EditCosts:
-    """What each edit costs; keeping a row is free. A truncated row that stays adds ``truncated``."""
+    """What edits cost; keeping a row is free. A truncated row that stays adds ``truncated``."""
 
     rerole: int = 1
     delete: int = 2
@@ -52,7 +55,7 @@ class EditCosts:
 
 @lru_cache(maxsize=256)
 def row_stage(initial: str, fault: str | None, costs: EditCosts) -> Stage:
-    """The moves for a row whose role starts with ``initial``: any inserts, and then its own edit."""
+    """The moves for a row whose role starts with ``initial``: any inserts, then its own edit."""
     extra = costs.truncated if fault == TRUNCATED else 0
 
     def moves(entry: str) -> Iterator[Move]:
@@ -84,27 +87,33 @@ def closing_stage(costs: EditCosts) -> Stage:
 def joined(stages: Sequence[Stage], opens_conversation: bool) -> Stage:
     """Consecutive stages as one, whose moves are the best ways from each entry to each exit."""
     exits = {move.state for moves in stages[-1].values() for move in moves}
+    # What a search has learnt about reaching an exit holds for every entry.
+    searches = [partial(cheapest_path, stages, goal=goal, failed={}) for goal in exits]
     return {
-        entry: sorted(filter(None, (cheapest_path(stages, entry, goal) for goal in exits)))
+        entry: sorted(filter(None, (search(entry) for search in searches)))
         for entry in ([START] if opens_conversation else _DUE)
     }
 
 
-def cheapest_path(stages: Sequence[Stage], entry: str, goal: str) -> Move | None:
+def cheapest_path(
+    stages: Sequence[Stage], entry: str, goal: str, failed: Failures | None = None
+) -> Move | None:
     """The cheapest way through all stages, of equal ones the least in ASCII order; None if none.
 
     Each pass is a depth-first search that tries moves in ASCII order and gives up where the cost
-    so far plus an estimate of the rest exceeds a bound. No estimate is too high, and the bound rises
-    only to the least total that exceeded it, so the first path to reach the goal is the answer.
+    so far plus an estimate of the rest exceeds a bound. No estimate is too high, and the bound
+    rises only to the least total that exceeded it, so the first path to the goal is the answer.
 
     The transposition table holds, for each stage and state that a pass failed from, the least that
     the rest is now known to cost. No pass searches a state again with as little to spend.
     """
     least = (min(move.cost for moves in stage.values() for move in moves) for stage in stages[::-1])
     remaining = list(accumulate(least, initial=0))[::-1]
-    failed = {(len(stages), state): math.inf for state in (*_DUE, CLOSED) if state != goal}
+    failed = {} if failed is None else failed
 
     def estimate(depth: int, state: str) -> float:
+        if _PROGRESS[state] > _PROGRESS[goal] or (depth == len(stages) and state != goal):
+            return math.inf
         return failed.get((depth, state), remaining[depth])
 
     while (bound := estimate(0, entry)) < math.inf:
