@@ -114,7 +114,7 @@ def one_edit_pairs(acceptor: Acceptor) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _composition(acceptor: Acceptor) -> Iterator[_Level]:
-    """The reachable states, depth by depth. Each is two acceptor states and whether it has edited."""
+    """The reachable states, depth by depth: two acceptor states, and whether it has edited."""
     left = right = acceptor.initial
     edited, size = np.zeros(len(left), bool), len(acceptor.first_arc)
     while len(left):

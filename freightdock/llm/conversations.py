@@ -71,7 +71,7 @@ class Repair:
 def repair_conversations(
     rows: DataFrame, costs: EditCosts = EditCosts(), *, stretch: int = 64
 ) -> Repair:
-    """Repair ``rows`` (``conv_id``, ``turn``, ``role``, ``text``) to ``(system? (user assistant)+)?``.
+    """Repair ``rows`` (``conv_id``, ``turn``, ``role``, ``text``) so that their roles alternate.
 
     A row's first fault counts: it is blank, repeats an earlier row's role and text, or does not end
     a sentence. Edits Keep, Rerole or Delete a row, or Insert an empty turn; blank and repeated rows
@@ -144,11 +144,11 @@ def _cheapest_repairs(judged: DataFrame, costs: EditCosts, stretch: int) -> Data
 
 
 def _solve_stretches(stages: DataFrame, stretch: int, solve: Solver) -> DataFrame:
-    """Replace each ``stretch`` consecutive rows of a conversation by one, with their joint stage."""
+    """Replace each ``stretch`` rows of a conversation by one, with their joint stage."""
 
     def solve_all(stretches: pa.Array, positions: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = zip(stretches.to_pylist(), positions.to_pylist(), sizes.to_pylist())
-        solved = (solve(members, position == 1, position == size) for members, position, size in rows)
+        solved = (solve(members, at == 1, at == size) for members, at, size in rows)
         moves = [[(entry, *move) for entry in stage for move in stage[entry]] for stage in solved]
         return pa.array(moves, pa.list_(_MOVE))
 

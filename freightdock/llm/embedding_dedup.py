@@ -80,7 +80,7 @@ class CollisionSearch:
         return lines
 
     def marks(self, units: np.ndarray) -> np.ndarray:
-        """Where unit vectors fall on each line. Rounding can add collisions, but takes none away."""
+        """Where unit vectors fall on each line. Rounding takes no collision away."""
         steps = self._project(units, self.projections) * _STEPS / (self.window * self.distance)
         return np.floor(steps).clip(-(1 << 14), 1 << 14).astype(np.int16)
 
@@ -226,8 +226,8 @@ def _locate(batches: Batches, search: CollisionSearch) -> Batches:
             units = _units(alike["embedding"])
             mean = np.array(alike["mean"][0].as_py() or np.zeros(units.shape[1]))
             cells = search.cells(units, mean, alike["rows"][0].as_py() or 1)
-            columns = [*alike.select([*_SPACE, "node"]).columns, as_lists(search.marks(units)), cells]
-            yield pa.record_batch(columns, [*_SPACE, "node", "marks", "cells"])
+            names, marks = alike.select([*_SPACE, "node"]), as_lists(search.marks(units))
+            yield names.append_column("marks", marks).append_column("cells", cells)
 
 
 def _shortlist(tile: pa.Table, search: CollisionSearch) -> pa.Table:

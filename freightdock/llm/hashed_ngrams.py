@@ -1,7 +1,7 @@
 """Texts as sparse vectors of hashed word n-grams, for whole Arrow batches at a time.
 
 A text is read twice: as its lower-cased words, and as the shapes of those words. ``Hello,`` has the
-shape ``Aa,`` and ``BUY!!`` the shape ``A!!``, while a word that repeats the one before it is a ditto
+shape ``Aa,`` and ``BUY!!`` the shape ``A!!``, while a word that repeats the one before is a ditto
 mark. Shapes let a model recognise shouting, lists and keyword spam in words that it has never seen.
 """
 

@@ -41,9 +41,9 @@ _FOUND_COLUMNS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score
 
 @dataclass(frozen=True)
 class FileMap:
-    """Which pivots there are for each length of vector, and in which of ``bundles`` their files lie.
+    """The pivots for each length of vector, and in which of ``bundles`` their files lie.
 
-    A file of a length and pivot that is named in ``parts`` is cut into so many, in adjacent bundles.
+    A file of a length and pivot named in ``parts`` is cut into so many, in adjacent bundles.
     """
 
     pivots: Mapping[int, Pivots]
@@ -60,7 +60,7 @@ class FileMap:
             yield rows.append_column("permutation", as_lists(permutations))
 
     def postings(self, batches: Batches) -> Batches:
-        """Each indexed row once per file that it is posted in, with its ``pivot`` and ``bundle``."""
+        """Each indexed row once per file that holds it, with its ``pivot`` and ``bundle``."""
         for length, rows in _by_length(batches):
             parts, spread = self._parts_per_file(length), rows["spread"].to_numpy()
             for pivots in as_matrix(rows["permutation"], np.int64).T[:POSTINGS]:
@@ -109,8 +109,8 @@ class PermutationIndex:
         """Index all ``vectors`` (``vec_id``, ``embedding``) for searches of so many neighbours.
 
         There are ``pivots_per_root`` times the root of their number pivots, but ``max_pivots`` at
-        most; they are drawn from a sample that has 4,096 rows more. Files are searched in bundles of
-        about ``bundle_rows`` postings, and a longer file is cut into parts.
+        most; they are drawn from a sample that has 4,096 rows more. Files are searched in bundles
+        of about ``bundle_rows`` postings, and a longer file is cut into parts.
 
         Vectors of each length form a space of their own. Rows take no part if their id is null, or
         their vector null, zero or not finite. Of rows with one id the greatest vector counts. Other
@@ -160,7 +160,8 @@ class PermutationIndex:
 
 def _taking_part(vectors: DataFrame) -> DataFrame:
     usable = vectors.filter(is_usable()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return usable.agg(F.max("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
+    greatest = F.max("embedding")
+    return usable.agg(greatest.alias("embedding"), F.size(greatest).alias("length"))
 
 
 def _by_length(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -225,9 +226,10 @@ def _search_bundle(bundle: pa.Table, files: FileMap, neighbours: int) -> pa.Tabl
 def _search_files(
     queries: pa.Table, postings: pa.Table, pivots: Pivots, neighbours: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query its id, and the ids and distances of its nearest in the files that it reads."""
+    """For each query its id, and the ids and distances of its nearest in its own files."""
     ids, vectors = postings["vec_id"].to_numpy(), as_matrix(postings["embedding"])
-    posted, permutations = postings["pivot"].to_numpy(), as_matrix(postings["permutation"], np.int32)
+    posted = postings["pivot"].to_numpy()
+    permutations = as_matrix(postings["permutation"], np.int32)
     sizes = np.bincount(posted, minlength=len(pivots.points))
     starts, asking = offsets_of(sizes), as_matrix(queries["embedding"])
     for query_id, query, ranks in zip(queries["vec_id"].to_numpy(), asking, pivots.ranks(asking)):

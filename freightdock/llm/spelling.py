@@ -13,6 +13,7 @@ halves its window again. Every pair belongs to exactly one partition, so the sea
 from __future__ import annotations
 
 import math
+import string
 from functools import reduce
 
 import numpy as np
@@ -40,9 +41,9 @@ def words_of(text: Column | str, min_length: int = 1, letters: str = LETTERS) ->
 
 def lower_ascii(word: Column) -> Column:
     """A word with A to Z in lower case and every other character as it is."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
     # Most words have no capital, and ``translate`` is slow.
-    return F.when(word.rlike("[A-Z]"), F.translate(word, capitals, capitals.lower())).otherwise(word)
+    return F.when(word.rlike("[A-Z]"), lowered).otherwise(word)
 
 
 def count_words(occurrences: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
@@ -56,8 +57,8 @@ def spelling_variants(
 ) -> DataFrame:
     """For each ``word`` of a vocabulary with its count ``n``, the form that it is a variant of.
 
-    Returns ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``. The form is the commonest
-    of the ``n_near`` near words, of equally common ones the least in code-point order, provided
+    Returns ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``. The form is the
+    commonest of the ``n_near`` near words, ties going to the least in code-point order, provided
     that its count ``form_n`` is at least ``ratio`` times the word's; otherwise both are null. The
     root is where following the forms ends. A task works on about ``partition_words`` at a time.
 

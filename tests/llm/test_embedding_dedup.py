@@ -21,7 +21,8 @@ def units(matrix):
 
 
 def brute_force(matrix, labels):
-    linked = np.vstack([some @ units(matrix).T >= 0.98 for some in np.array_split(units(matrix), 20)])
+    matrix = units(matrix)
+    linked = np.vstack([some @ matrix.T >= 0.98 for some in np.array_split(matrix, 20)])
     linked &= labels[:, None] == labels
     least = least_connected(np.argwhere(linked).tolist())
     return [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(matrix))]

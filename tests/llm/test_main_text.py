@@ -102,7 +102,7 @@ def test_only_the_scan_parts_the_sample_articles_from_their_pages(trained, sampl
 def test_labels_overrule_what_a_class_name_is_believed_to_mean(spark):
     chance = random.Random(5)
     texts = [prose(chance, 50) for _ in range(400)]
-    htmls = [f"<div class=notice>{text}</div><div class=x>{prose(chance, 60)}</div>" for text in texts]
+    htmls = [f"<div class=notice>{t}</div><div class=x>{prose(chance, 60)}</div>" for t in texts]
     labelled = spark.createDataFrame(zip(htmls[20:], texts[20:]), ["html", "text"])
     assert not set(extracted(spark, MainTextModel(), htmls[:20])) & set(texts)
     assert extracted(spark, fit_main_text(labelled), htmls[:20]) == texts[:20]

@@ -58,7 +58,8 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, spli
 @pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzipped"])
 def test_a_head_of_megabytes_is_read_to_its_end(spark, tmp_path, pack):
     long = record(b"second").replace(b"resource", b"resource\r\nNote: " + b"x" * (3 << 20))
-    (tmp_path / "a.warc").write_bytes(b"".join(map(pack, [record(b"first"), long, record(b"third")])))
+    records = [record(b"first"), long, record(b"third")]
+    (tmp_path / "a.warc").write_bytes(b"".join(map(pack, records)))
     found = read_warc(spark, str(tmp_path), split_bytes=1 << 20)
     assert tuples_of(found, "payload") == [(b"first",), (b"second",), (b"third",)]
 
@@ -68,7 +69,8 @@ def test_reader_and_writer_reach_an_object_store_alike(tmp_path, monkeypatch):
         assert uri.startswith("s3://bucket/a%20b")
         return LocalFileSystem(), uri.replace("s3://bucket/a%20b", str(tmp_path))
 
-    task, batch = SimpleNamespace(partitionId=lambda: 0), pa.record_batch({"record": [record(b"x")]})
+    task = SimpleNamespace(partitionId=lambda: 0)
+    batch = pa.record_batch({"record": [record(b"x")]})
     monkeypatch.setattr(warc_writer, "TaskContext", SimpleNamespace(get=lambda: task))
     monkeypatch.setattr(loose_files, "FileSystem", SimpleNamespace(from_uri=from_uri))
     list(warc_writer._write_archive(iter([batch]), "s3a://bucket/a b", None))
