@@ -2,10 +2,11 @@
 
 A file called ``<number>__<name>`` has that number as its ``file_id``, which gives the order of
 arrival and must be unique. Any other file gets an id from its modification time and path. Names may
-be percent-encoded. Names that start with ``.`` or ``_`` are hidden, so a sender can upload under
-such a name and then rename. Beyond that, neither name nor size changes how a file is read.
+be percent-encoded, or in the encoding of the reports. Names that start with ``.`` or ``_`` are
+hidden, so a sender can upload under such a name and then rename. Beyond that, neither name nor size
+changes how a file is read.
 
-Executors list the files and read them in splits; the listing is a DataFrame like any other.
+Executors list the files, level by level, and read them in splits. The listing is a DataFrame.
 """
 
 from __future__ import annotations
@@ -19,15 +20,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightdock.runtime import materialise, ship_library, temporary_folder
-from freightdock.sources import loose_files
+from freightdock.sources import listing, loose_files
 from freightdock.sources.filesystem import Folder
 from freightdock.sources.loose_files import NUMBER_SEPARATOR, Batches
-from freightdock.sources.reports import ReportError, ReportFormat, Reports, decoded
+from freightdock.sources.reports import FILE_COLUMNS, ReportError, ReportFormat, Reports, decoded
 
 # A task reads the lines that start within this many bytes of a file.
 SPLIT_BYTES = 8 << 20
 
-_LISTERS = 4
 _LEAST_BYTES_PER_TASK = 1 << 20
 _MOST_BYTES_PER_TASK = 128 << 20
 _SIZES = ("coalesce(sum(byte_count), 0) AS total", "coalesce(max(byte_count), 0) AS largest")
@@ -35,38 +35,41 @@ _SIZES = ("coalesce(sum(byte_count), 0) AS total", "coalesce(max(byte_count), 0)
 
 @dataclass(frozen=True)
 class Inbox:
-    """The ``files`` of an inbox at one moment: the file columns, ``inbox`` and ``path``."""
+    """An inbox at one moment. ``files`` also have ``inbox``, ``path`` and ``modified_ns``."""
 
     files: DataFrame
     total_bytes: int
     largest_bytes: int
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> Inbox:
-        """List a folder, or one file. It has to exist, and no source may use a number twice."""
+    def at(cls, spark: SparkSession, folder: str, encoding: str = ReportFormat.encoding) -> Inbox:
+        """List a folder, or one file. It has to exist, and no source may use a number twice.
+
+        Names that are not UTF-8 are shown as ``encoding`` reads them.
+        """
         root = Folder(spark, folder)
         if not root.exists():
             raise FileNotFoundError(f"there is nothing at {root.uri}")
-        ship_library(spark)
-        lister = partial(loose_files.list_files, inbox=root.uri, listers=_LISTERS)
-        # Unlike a range, these rows have no known size, so nothing read through them looks small.
-        listers = spark.sparkContext.parallelize([(each,) for each in range(_LISTERS)], _LISTERS)
-        found = spark.createDataFrame(listers, "id int").mapInArrow(lister, loose_files.LISTING)
-
-        number, seen = ("src_table", "file_id"), Observation()
+        number = ("src_table", "file_id", "is_folder")
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        twin = F.min("path").over(Window.partitionBy(*number))
-        clash = "min(if(twin < path, twin || ' and ' || path, NULL)) AS clash"
-        files = materialise(
-            _identify(found, root.uri)
-            .repartition(tasks, *number)
-            .withColumn("twin", twin)
-            .observe(seen, *map(F.expr, [*_SIZES, clash]))
-            .drop("twin")
-        )
-        if seen.get["clash"]:
-            raise ReportError(f"{seen.get['clash']} have the same number")
-        return cls(files, seen.get["total"], seen.get["largest"])
+        twin = F.min(F.struct("path", "shown")).over(Window.partitionBy(*number))
+        clash = "min(if(twin.path < path AND NOT is_folder, twin.shown || ' and ' || shown, NULL))"
+        figures = [*_SIZES, f"{clash} AS clash", "count_if(is_folder) AS folders"]
+
+        entries = listing.first_level(spark, root.uri, encoding)
+        while True:
+            entries = materialise(
+                _identify(listing.next_level(entries, root.uri, encoding), root.uri)
+                .repartition(tasks, *number)
+                .withColumn("twin", twin)
+                .observe(seen := Observation(), *map(F.expr, figures))
+                .drop("twin")
+            )
+            if seen.get["clash"]:
+                raise ReportError(f"{seen.get['clash']} have the same number")
+            if not seen.get["folders"]:
+                files = entries.select(*FILE_COLUMNS, "inbox", "path", "modified_ns")
+                return cls(files, seen.get["total"], seen.get["largest"])
 
     @classmethod
     def of_listing(cls, files: DataFrame) -> Inbox:
@@ -101,13 +104,18 @@ class InboxReports(Reports):
     def of_sources(self, sources: Collection[str]) -> Reports:
         return InboxReports(self._inbox.of_sources(sources), self.format, self._split_bytes)
 
-    def _read(self) -> DataFrame:
+    def splits(self) -> DataFrame:
+        """The files' bytes as ``decoded`` takes them, and whether each split ``is_outdated``."""
         ship_library(self._inbox.files.sparkSession)
-        splits = self._splits()
-        schema = f"{splits.schema.toDDL()}, head binary, file_bytes binary"
-        return decoded(splits.mapInArrow(self._task(loose_files.read_splits), schema), self.format)
+        places = self._places()
+        schema = f"{places.schema.toDDL()}, head binary, file_bytes binary, is_outdated boolean"
+        return places.mapInArrow(self._task(loose_files.read_splits), schema)
+
+    def _read(self) -> DataFrame:
+        complaint = "raise_error(file_name || ' changed while it was being read')"
+        return decoded(self.splits().filter(f"if(is_outdated, {complaint}, true)"), self.format)
 
-    def _splits(self) -> DataFrame:
+    def _places(self) -> DataFrame:
         """Each split's ``offset`` and ``lines_before``, which takes a count of the earlier ones."""
         inbox, size = self._inbox, self._split_bytes
         if inbox.largest_bytes <= size:
@@ -159,16 +167,16 @@ def _identify(files: DataFrame, inbox: str) -> DataFrame:
     """Give listed files their id, source, name and time of receipt."""
     numbered = rf"(?<![^/])(-?[0-9]+){NUMBER_SEPARATOR}(?=[^/]*\z)"
     number = f"try_cast(regexp_extract(below, r'{numbered}') AS bigint)"
-    by_time = "(unix_seconds(modified) << 31) + pmod(xxhash64(below), 1L << 31)"
+    by_time = "((modified_ns DIV 1000000000) << 31) + pmod(xxhash64(path), 1L << 31)"
     source = r"regexp_extract(below, r'\A([^/]*)/')"
     name = rf"regexp_replace(below, r'\A[^/]*/|{numbered}', '')"
-    below = F.when(F.col("path") != "", F.col("path")).otherwise(inbox.rpartition("/")[2])
+    below = F.when(F.col("shown") != "", F.col("shown")).otherwise(inbox.rpartition("/")[2])
     return files.withColumns({"below": below, "inbox": F.lit(inbox)}).selectExpr(
         f"coalesce({number}, {by_time}) AS file_id",
         f"coalesce(full_names[0], {_unescaped(source)}, {source}) AS src_table",
         f"coalesce(full_names[1], {_unescaped(name)}, {name}) AS file_name",
-        "CAST(modified AS timestamp_ntz) AS received_at",
-        *("byte_count", "inbox", "path"),
+        "CAST(timestamp_micros(modified_ns DIV 1000) AS timestamp_ntz) AS received_at",
+        *("inbox", *listing.Entry._fields),
     )
 
 

@@ -1,4 +1,4 @@
-"""Listing, reading and writing the files of an inbox inside Spark tasks.
+"""Reading and writing the files of an inbox inside Spark tasks.
 
 Spark's own file sources hide empty files and some names, unpack files by their extension, and do
 not write loose files. A delivered name must decide none of that, so tasks use ``pyarrow.fs``.
@@ -8,31 +8,32 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
-import zlib
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from functools import lru_cache
-from itertools import islice
-from typing import Any
+from typing import Any, TypeVar
 from urllib.parse import quote as percent_encode
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 
 NUMBER_SEPARATOR = "__"
 
-LISTING = "path string, byte_count bigint, modified timestamp, full_names array<string>"
-
 # File systems take names of 255 bytes. A longer name is kept in a hidden note beside its file.
 _LONGEST_NAME = 200
-_FILES_PER_BATCH = 10_000
+_STAND_IN = re.compile(rb"[0-9a-f]{64}")
 _BYTES_PER_BATCH = 16 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 
 # Hadoop's names for object stores that Arrow calls otherwise.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_SPLIT = ["inbox", "path", "byte_count", "modified_ns", "offset"]
+_CONTENT = pa.struct({"head": pa.binary(), "file_bytes": pa.binary(), "is_outdated": pa.bool_()})
+
+Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 File = Mapping[str, Any]
 
@@ -46,59 +47,59 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{percent_encode(rest, '/:@')}")
 
 
+def full_path(inbox: str, path: bytes) -> bytes:
+    """Where a path of an inbox lies in its file system."""
+    return b"/".join(filter(None, [locate(inbox)[1].encode(), path]))
+
+
 def open_file(file: File) -> pa.NativeFile:
     """Open a listed file, which has ``inbox`` and ``path``."""
-    filesystem, root = locate(file["inbox"])
-    return filesystem.open_input_file(f"{root}/{file['path']}" if file["path"] else root)
+    return locate(file["inbox"])[0].open_input_file(full_path(file["inbox"], file["path"]))
 
 
-def list_files(batches: Batches, inbox: str, listers: int) -> Batches:
-    """The ``LISTING`` of the inbox's entries that fall to each lister ``id``."""
-    for batch in batches:
-        for lister in batch["id"].to_pylist():
-            files = _visible_files(inbox, lister, listers)
-            while some := list(islice(files, _FILES_PER_BATCH)):
-                paths, sizes, times, names = zip(*some)
-                yield pa.record_batch(
-                    {
-                        "path": pa.array(paths),
-                        "byte_count": pa.array(sizes),
-                        "modified": pa.array(times, pa.timestamp("us", "UTC")),
-                        "full_names": pa.array(names, pa.list_(pa.string())),
-                    }
-                )
+def full_names_of(inbox: str, path: bytes) -> list[str] | None:
+    """The source and name of a file for which ``new_file`` had to use a stand-in."""
+    if _STAND_IN.search(path):
+        note = _note_beside(path.decode(errors="replace")).encode()
+        with suppress(FileNotFoundError), open_file({"inbox": inbox, "path": note}) as stream:
+            return json.load(stream)
+    return None
 
 
 def count_line_ends(batches: Batches, line_end: bytes, split_bytes: int) -> Batches:
     """Add to each split the ``line_ends`` that make a line start in the split before it."""
+
+    def count(split: File, stream: pa.NativeFile) -> int:
+        first, end = max(split["offset"] - split_bytes - 1, 0), split["offset"] - 1
+        return stream.read_at(end - first, first).count(line_end)
+
     for batch in batches:
-        counts = []
-        for split in batch.select(["inbox", "path", "offset"]).to_pylist():
-            first, end = max(split["offset"] - split_bytes - 1, 0), split["offset"] - 1
-            if end <= 0:
-                counts.append(0)
-                continue
-            with open_file(split) as stream:
-                counts.append(stream.read_at(end - first, first).count(line_end))
+        splits = batch.select(_SPLIT).to_pylist()
+        counts = [_if_unchanged(split, count) or 0 if split["offset"] else 0 for split in splits]
         yield batch.append_column("line_ends", pa.array(counts, pa.int64()))
 
 
 def read_splits(batches: Batches, line_end: bytes, split_bytes: int) -> Batches:
-    """Add to each split the whole lines that start in it, and to later ones the ``head`` line."""
+    """Add to each split the whole lines that start in it, and to later ones the ``head`` line.
+
+    A split ``is_outdated``, and empty, if its file is no longer the one that was listed.
+    """
+
+    def read(split: File, stream: pa.NativeFile) -> tuple[bytes | None, bytes, bool]:
+        offset, size = split["offset"], split["byte_count"]
+        lines = _lines_from(stream, offset, offset + split_bytes, size, line_end)
+        return _lines_from(stream, 0, 1, size, line_end) if offset and lines else None, lines, False
+
     for batch in batches:
-        done, held, heads, contents = 0, 0, [], []
-        for split in batch.select(["inbox", "path", "byte_count", "offset"]).to_pylist():
-            with open_file(split) as stream:
-                offset, size = split["offset"], split["byte_count"]
-                contents.append(_lines_from(stream, offset, offset + split_bytes, size, line_end))
-                needs_head = offset > 0 and contents[-1]
-                heads.append(_lines_from(stream, 0, 1, size, line_end) if needs_head else None)
-            held += len(contents[-1]) + len(heads[-1] or b"")
-            if held >= _BYTES_PER_BATCH or done + len(heads) == batch.num_rows:
-                some = batch.slice(done, len(heads))
-                some = some.append_column("head", pa.array(heads, pa.binary()))
-                yield some.append_column("file_bytes", pa.array(contents, pa.binary()))
-                done, held, heads, contents = done + len(heads), 0, [], []
+        done, held, found = 0, 0, []
+        for split in batch.select(_SPLIT).to_pylist():
+            head, lines, _ = content = _if_unchanged(split, read) or (None, b"", True)
+            found.append(content)
+            held += len(head or b"") + len(lines)
+            if held >= _BYTES_PER_BATCH or done + len(found) == batch.num_rows:
+                some = batch.slice(done, len(found)).columns + pa.array(found, _CONTENT).flatten()
+                yield pa.record_batch(some, [each.name for each in (*batch.schema, *_CONTENT)])
+                done, held, found = done + len(found), 0, []
 
 
 @contextmanager
@@ -132,7 +133,7 @@ def whole_file(filesystem: FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 def _as_path_name(name: str) -> str | None:
     encoded = percent_encode(name, safe="")
-    if _is_hidden(name):
+    if name.startswith((".", "_")):
         encoded = f"%{ord(name[0]):X}{encoded[1:]}"
     return encoded if len(encoded) <= _LONGEST_NAME else None
 
@@ -146,31 +147,23 @@ def _note_beside(path: str) -> str:
     return f"{folder}/.{name}.names"
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith((".", "_"))
-
+def _if_unchanged(file: File, read: Callable[[File, pa.NativeFile], Result]) -> Result | None:
+    """What ``read`` makes of a listed file; None if by then it has been replaced or removed."""
 
-def _visible_files(inbox: str, lister: int, listers: int) -> Iterator[tuple]:
-    filesystem, root = locate(inbox)
+    def is_unchanged() -> bool:
+        now = locate(file["inbox"])[0].get_file_info(full_path(file["inbox"], file["path"]))
+        # Some object stores list milliseconds, but give whole seconds for a single file.
+        times = (file["modified_ns"], file["modified_ns"] // 10**9 * 10**9)
+        return now.size == file["byte_count"] and (now.mtime_ns or 0) in times
 
-    def below(entries: list[FileInfo], is_top: bool = False) -> Iterator[tuple]:
-        paths = {entry.path for entry in entries}
-        for entry in entries:
-            if is_top and zlib.crc32(entry.path.encode()) % listers != lister:
-                continue
-            if _is_hidden(entry.base_name) and entry.path != root:
-                continue
-            if entry.type == FileType.Directory:
-                yield from below(filesystem.get_file_info(FileSelector(entry.path)))
-            elif entry.is_file:
-                full_names = None
-                if (note := _note_beside(entry.path)) in paths:
-                    with filesystem.open_input_file(note) as stream:
-                        full_names = json.load(stream)
-                yield entry.path[len(root) + 1 :], entry.size, entry.mtime, full_names
-
-    top = filesystem.get_file_info(root)
-    return below([top] if top.is_file else filesystem.get_file_info(FileSelector(root)), True)
+    try:
+        with open_file(file) as stream:
+            result = read(file, stream)
+    except OSError:
+        if is_unchanged():
+            raise
+        return None
+    return result if is_unchanged() else None
 
 
 def _lines_from(stream: pa.NativeFile, first: int, end: int, size: int, line_end: bytes) -> bytes:
