@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from freightdock.audits import history, integrity, parity, reconcile, staged
 from freightdock.operators.matching import conform
 from freightdock.plans.documents import STATEMENT, WAYBILL
-from freightdock.plans.load import quarantine_table
 from freightdock.plans.mapping import read_rules
 from freightdock.plans.presets import staged_statement_spec, staged_waybill_spec
+from freightdock.plans.quarantine import quarantine_table
 from freightdock.plans.rows import quarantined, sound_rows
 from freightdock.plans.spec import BATCH_BY_BATCH, LEGACY_OPTIONS, LoadSpec
 from freightdock.schemas import STORED_TABLES, TABLES, WAGON_CELLS, WAYBILL_CELLS

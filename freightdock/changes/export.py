@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from freightdock.changes.partitions import changes_after
 from freightdock.functions.messages import DELETE, INSERT, UPDATE
 from freightdock.functions.text import quote
 from freightdock.functions.time import local_time
+from freightdock.sources.layout import FLAT
 from freightdock.sources.warehouse import Warehouse
 
 
@@ -38,6 +40,15 @@ def changed_rows(log: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     )
 
 
+def export_table(
+    warehouse: Warehouse, table: str, outbox: Warehouse, since: datetime | None = None
+) -> DataFrame:
+    """``export_changes`` from a warehouse, of whose log only the folders in question are read."""
+    reached = None if since else outbox.facts.get(_progress_fact(table))
+    log = changes_after(warehouse, table, reached)
+    return export_changes(log, warehouse.read(table), table, outbox, since)
+
+
 def export_changes(
     log: DataFrame, stored: DataFrame, table: str, outbox: Warehouse, since: datetime | None = None
 ) -> DataFrame:
@@ -47,7 +58,7 @@ def export_changes(
     goes on after the version that the outbox's last export reached, which is committed together
     with the rows.
     """
-    label = f"export {table}"
+    label = _progress_fact(table)
     reached = outbox.facts.get(label)
     if since is not None:
         log = log.filter(F.col("changed_at").isNull() | (F.col("changed_at") >= local_time(since)))
@@ -56,7 +67,11 @@ def export_changes(
 
     progress = Observation()
     rows = changed_rows(log, stored, table).observe(progress, F.max("change_version").alias("last"))
-    part = outbox.write(f"{table}_changes", rows, by_month=False)
+    part = outbox.write(f"{table}_changes", rows, layout=FLAT)
     versions = [version for version in (reached, progress.get["last"]) if version is not None]
     outbox.commit(label, [part], **{label: max(versions, default=None)})
     return outbox.read_part(part)
+
+
+def _progress_fact(table: str) -> str:
+    return f"export {table}"

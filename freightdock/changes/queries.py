@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from freightdock.changes import log
-from freightdock.changes.export import export_changes
-from freightdock.sources.tables import read_table, read_tables
+from freightdock.changes.export import export_table
+from freightdock.changes.partitions import newest_changes
+from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 
 
 def last_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the most recent write to each table touched."""
-    return log.last_changes(read_table(spark, data_dir, "change_log"))
+    return log.last_changes(newest_changes(Warehouse.trial(spark, data_dir, "change_log")))
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,9 @@ def export_waybill_changes(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 8, 1)
 ) -> DataFrame:
     """The waybills changed since a consumer's last sync, as exported, deletions as tombstones."""
-    change_log, waybills = read_tables(spark, data_dir, "change_log", "waybills")
+    warehouse = Warehouse.trial(spark, data_dir, "change_log", "waybills")
     outbox = Warehouse.trial(spark, data_dir)
-    return export_changes(change_log, waybills, "waybills", outbox, since).select(
+    return export_table(warehouse, "waybills", outbox, since).select(
         *("waybill_id", "operation", "change_version"),
         *("doc_num", "dep_station", "doc_state", "arrived_at"),
     )

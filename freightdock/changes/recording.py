@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.schemas import TABLES
@@ -24,7 +24,7 @@ def last_numbers(warehouse: Warehouse) -> tuple[int, int]:
 
 
 def as_changes(
-    rows: DataFrame, table: str, operation: str, version: int, run_id: int | None = None
+    rows: DataFrame, table: str, operation: Column | str, version: int, run_id: int | None = None
 ) -> DataFrame:
     """Log rows, still without a time, for stored rows whose id is their first column."""
     return rows.select(

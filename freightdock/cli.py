@@ -8,6 +8,7 @@ import json
 import sys
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import datetime
 from pathlib import Path
 
@@ -15,18 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdock.catalog import named_queries
-from freightdock.changes.export import export_changes
+from freightdock.changes.export import export_table
+from freightdock.changes.log import last_changes
+from freightdock.changes.partitions import newest_changes
+from freightdock.functions.literals import constant_rows
+from freightdock.functions.messages import summary_text
 from freightdock.intake.verdicts import REFUSED_FILES, refused_files
 from freightdock.maintenance import repairs
 from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
-from freightdock.plans.load import load_staged, quarantine_table, spec_for
+from freightdock.plans.load import load_staged, spec_for
 from freightdock.plans.mapping import MappingError, RuleBook, header_aliases
+from freightdock.plans.outcomes import report_results_table
 from freightdock.plans.preview import compare_loads
+from freightdock.plans.quarantine import quarantine_table
+from freightdock.plans.relational import REPORT_RESULTS, import_into_database
 from freightdock.plans.reload import reload_quarantine
-from freightdock.plans.run import ClosedRunError, Run
+from freightdock.plans.run import RESULT_SCHEMA, ClosedRunError, Run
 from freightdock.plans.spec import ALL_LINES, BATCH_BY_BATCH, OPTION_CHOICES, LoadOptions, LoadSpec
-from freightdock.plans.strict import report_results_table
+from freightdock.plans.undo import withdraw_reports
 from freightdock.runtime import build_session
 from freightdock.schemas import STORED_TABLES
 from freightdock.sources.database import Database
@@ -34,7 +42,7 @@ from freightdock.sources.inbox import Inbox, InboxReports
 from freightdock.sources.reports import ReportError, ReportFormat
 from freightdock.sources.tables import read_mapping
 from freightdock.sources.warehouse import Warehouse
-from freightdock.streaming.imports import import_new_files
+from freightdock.streaming.watch import import_new_files
 
 STEP_FAILED = 1
 BAD_INPUT = 2
@@ -76,6 +84,20 @@ def _import(args: argparse.Namespace) -> int | None:
     return _summarise(run)
 
 
+def _push(args: argparse.Namespace) -> int | None:
+    """Import the files of an inbox straight into the existing tables of a database."""
+    results = import_into_database(
+        *(_session(args), args.inbox, args.mapping, _database(args), args.source),
+        report_format=_report_format(args),
+        options=_load_options(args),
+        file_by_file=not args.as_one_report,
+    )
+    steps = constant_rows(_session(args), list(map(asdict, results)), RESULT_SCHEMA)
+    for message, failed in steps.select(summary_text(F.col("error")), "failed_reports").collect():
+        print(message + (f" It failed for {failed} files; see {REPORT_RESULTS}." if failed else ""))
+    return STEP_FAILED if any(step.error or step.failed_reports for step in results) else None
+
+
 def _load(args: argparse.Namespace) -> int | None:
     """Load rows that are already staged as text into the stored tables."""
     run = Run(Warehouse(_session(args), args.tables), args.run_name)
@@ -84,13 +106,23 @@ def _load(args: argparse.Namespace) -> int | None:
 
 
 def _reload(args: argparse.Namespace) -> int | None:
-    """Load the rows that the last load quarantined and that corrections have repaired."""
+    """Load the quarantined rows, of any earlier load or import, that corrections have repaired."""
     run = Run(Warehouse(_session(args), args.tables), args.run_name)
     corrections = run.warehouse.spark.read.parquet(args.corrections)
     spec = _staged_spec(args, run.warehouse, args.mapping)
     return _summarise(reload_quarantine(run, corrections, spec))
 
 
+def _undo(args: argparse.Namespace) -> None:
+    """Take back some of the staged batches that were loaded one by one."""
+    warehouse = Warehouse(_session(args), args.tables)
+    staged = warehouse.spark.read.parquet(args.staged)
+    batches = staged.filter(F.col("batch_id").isin(args.batches))
+    spec = replace(_staged_spec(args, warehouse, args.mapping), order=BATCH_BY_BATCH)
+    for table, edits in withdraw_reports(warehouse, staged, batches, spec).items():
+        print(edits.count(), "rows deleted or changed in", table)
+
+
 def _preview(args: argparse.Namespace) -> None:
     """Show for which documents an edited mapping would change a load of staged rows."""
     warehouse = Warehouse(_session(args), args.tables)
@@ -120,7 +152,7 @@ def _watch(args: argparse.Namespace) -> int | None:
 def _check(args: argparse.Namespace) -> None:
     """List the files of an inbox that an import would refuse."""
     spark = _session(args)
-    reports = InboxReports(Inbox.at(spark, args.inbox), _report_format(args))
+    reports = InboxReports(Inbox.at(spark, args.inbox, args.encoding), _report_format(args))
     rules = RuleBook.from_table(read_mapping(spark, args.mapping))
     chosen = reports.of_sources([args.source]) if args.source else reports
     _deliver(refused_files(chosen, rules), args)
@@ -132,7 +164,7 @@ def _repair(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Write a table anew, which merges the small files that many runs have appended."""
+    """Write a table anew, which merges its small files, sorts it and buckets many children."""
     warehouse = Warehouse(_session(args), args.tables)
     warehouse.publish(f"compact {args.name}", replace={args.name: warehouse.read(args.name)})
 
@@ -141,8 +173,12 @@ def _export(args: argparse.Namespace) -> None:
     """Append a table's changes since the last export to a consumer's outbox."""
     spark = _session(args)
     warehouse, outbox = Warehouse(spark, args.tables), Warehouse(spark, args.outbox)
-    log, stored = warehouse.read("change_log"), warehouse.read(args.name)
-    print(export_changes(log, stored, args.name, outbox, args.since).count(), "rows exported")
+    print(export_table(warehouse, args.name, outbox, args.since).count(), "rows exported")
+
+
+def _changes(args: argparse.Namespace) -> None:
+    """Show the rows that the most recent write to each table touched."""
+    _deliver(last_changes(newest_changes(Warehouse(_session(args), args.tables))), args)
 
 
 def _table(args: argparse.Namespace) -> None:
@@ -153,8 +189,7 @@ def _table(args: argparse.Namespace) -> None:
 def _publish(args: argparse.Namespace) -> None:
     """Drop and recreate the database table of the same name from a warehouse table."""
     rows = Warehouse(_session(args), args.tables).read(args.name)
-    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    Database(args.jdbc_url, options, args.text_type).replace(rows, args.name)
+    _database(args).replace(rows, args.name)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -172,6 +207,11 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(args.master)
 
 
+def _database(args: argparse.Namespace) -> Database:
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    return Database(args.jdbc_url, options, args.text_type)
+
+
 def _report_format(args: argparse.Namespace) -> ReportFormat:
     aliases = header_aliases(_session(args).read.parquet(args.aliases)) if args.aliases else {}
     return ReportFormat(args.separator, args.encoding, _LINE_ENDS[args.line_end], aliases=aliases)
@@ -226,6 +266,11 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="warehouse folder")
 
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", required=True)
+    database.add_argument("--jdbc-options", type=Path, help="JSON file with user, password, ...")
+    database.add_argument("--text-type", default=Database.text_type)
+
     loading = argparse.ArgumentParser(add_help=False)
     for name, choices in OPTION_CHOICES.items():
         flag = "--" + name.replace("_", "-")
@@ -257,7 +302,10 @@ def _parser() -> argparse.ArgumentParser:
 
     importing = add(_import, files, tables, loading, resuming)
     importing.add_argument("--file-by-file", action="store_true", help="each file is a report")
+    pushing = add(_push, files, database, loading)
+    pushing.add_argument("--as-one-report", action="store_true", help="instead of file by file")
     add(_load, staged, resuming)
+    add(_undo, staged).add_argument("--batches", required=True, type=int, nargs="+")
     add(_reload, rows, resuming).add_argument("--corrections", required=True, help="Parquet table")
     add(_preview, staged, output).add_argument("--edited", required=True, help="the edited mapping")
     watching = add(_watch, files, tables, loading)
@@ -272,11 +320,8 @@ def _parser() -> argparse.ArgumentParser:
         "--since", type=datetime.fromisoformat, help="start at this time instead"
     )
     add(_table, tables, output).add_argument("name")
-    publishing = add(_publish, tables)
-    publishing.add_argument("name")
-    publishing.add_argument("--jdbc-url", required=True)
-    publishing.add_argument("--jdbc-options", type=Path, help="JSON file with user, password, ...")
-    publishing.add_argument("--text-type", default=Database.text_type)
+    add(_changes, tables, output)
+    add(_publish, tables, database).add_argument("name")
     querying = add(_query, output)
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("--data", required=True, help="folder of <table>.parquet")

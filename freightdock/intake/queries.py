@@ -49,14 +49,10 @@ def stage_reports(
 def stage_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the staging tables after staging all columns of an inbox, mapped or not."""
     with _inbox(spark, data_dir) as inbox:
-        tables = stage_in_full(Run(Warehouse.trial(spark, data_dir)), InboxReports(inbox))
-    texts = dict.fromkeys(["src_table", "column_name", "cell"], TEXT)
-    listings = [no_rows(spark, schema_of(file_id=BIGINT, line_no=INT, position=INT, **texts))]
-    for source, table in tables.items():
-        cells = table.selectExpr("file_id", "line_no", "posexplode(cells)")
-        shown = ("file_id", "line_no", "pos + 1", sql_string(source), "key", "value")
-        listings.append(cells.selectExpr(*shown))
-    return reduce(DataFrame.union, listings)
+        records = stage_in_full(Run(Warehouse.trial(spark, data_dir)), InboxReports(inbox))
+    return records.selectExpr("*", "posexplode(cells) AS (index, column_name, cell)").selectExpr(
+        "file_id", "line_no", "index + 1 AS position", "src_table", "column_name", "cell"
+    )
 
 
 def check_mapping(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:

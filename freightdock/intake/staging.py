@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightdock.functions.literals import constant
+from freightdock.functions.literals import constant, constant_rows
 from freightdock.functions.text import quote
 from freightdock.intake.headers import unique_column_names
 from freightdock.intake.verdicts import REFUSED_FILES, checked_lines, refused_files
@@ -17,7 +16,9 @@ from freightdock.plans.run import Run
 from freightdock.plans.spec import ALL_FILES, staging_columns
 from freightdock.runtime import in_parallel
 from freightdock.sources.inbox import Inbox, InboxReports
+from freightdock.sources.layout import ALL_COLUMNS, folder_name
 from freightdock.sources.reports import RECORD, ReportError, ReportFormat, Reports
+from freightdock.sources.warehouse import Warehouse
 
 # A table cannot have more columns than this; so many header names mean a wrong format.
 MAX_COLUMNS = 1024
@@ -33,11 +34,6 @@ def staging_table(source: str) -> str:
     return f"staging_{source}"
 
 
-def full_staging_table(source: str) -> str:
-    """The warehouse table that holds every column of a source's records, mapped or not."""
-    return f"all_columns_{source}"
-
-
 def staged_columns(rules: RuleBook, source: str) -> dict[str, str]:
     """The mapped headers of a source, each with its column in the staging table."""
     return staging_columns(list(rules.first_rules(source)), reserved=ALL_FILES.origin)
@@ -53,19 +49,22 @@ def staged_records(reports: Reports, rules: RuleBook, source: str, refused: Data
     headers = constant(list(columns), "array<string>")
     indexes = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
     names = enumerate(map(quote, columns.values()))
-    return _accepted_records(reports, source, refused, indexes=indexes).selectExpr(
+    records = reports.of_sources([source]).records(indexes=indexes)
+    refused_ids = refused.filter(F.col("src_table") == source).select("file_id")
+    return records.join(refused_ids, "file_id", "left_anti").selectExpr(
         *ALL_FILES.origin, *(f"get(cells, indexes[{at}]) AS {name}" for at, name in names)
     )
 
 
-def full_records(reports: Reports, source: str, refused: DataFrame) -> DataFrame:
-    """The records of a source's files that are not ``refused``, with every column of their file.
+def full_records(reports: Reports, refused: DataFrame) -> DataFrame:
+    """The records of all files that are not ``refused``, with every column of their file.
 
     ``cells`` maps a file's unique column names, in their order, to the record's cells. So files
     of any layouts fit one table, and a rule that is added later reads ``cells[header]``.
     """
-    records = _accepted_records(reports, source, refused, names=_column_names())
-    return records.selectExpr(*ALL_FILES.origin, f"{_CELLS_BY_NAME} AS cells")
+    records = reports.records(names=_column_names())
+    accepted = records.join(refused, ["src_table", "file_id"], "left_anti")
+    return accepted.selectExpr("src_table", *ALL_FILES.origin, f"{_CELLS_BY_NAME} AS cells")
 
 
 def read_report(
@@ -75,7 +74,7 @@ def read_report(
 
     Unlike an import, which sets a bad file aside, this raises if a record does not fit.
     """
-    reports = InboxReports(Inbox.at(spark, path), report_format)
+    reports = InboxReports(Inbox.at(spark, path, report_format.encoding), report_format)
     found = (
         reports.headers()
         .select(F.posexplode(_column_names()).alias("position", "name"))
@@ -101,38 +100,38 @@ def stage(run: Run, reports: Reports, rules: RuleBook) -> dict[str, DataFrame]:
     with reports.decoded_once() as decoded:
         refused = run.append(REFUSED_FILES, lambda: refused_files(decoded, rules))
         records = partial(staged_records, decoded, rules, refused=refused)
-        return _replace_tables(run, rules.sources, staging_table, records)
+        tables = [(staging_table(source), partial(records, source)) for source in rules.sources]
+        writes = [partial(run.replace, *table) for table in tables]
+        return dict(zip(rules.sources, in_parallel(run.warehouse.spark, writes)))
 
 
-def stage_in_full(run: Run, reports: Reports) -> dict[str, DataFrame]:
-    """Stage ``full_records`` for whatever sources there are; no mapping is needed.
+def stage_in_full(run: Run, reports: Reports) -> DataFrame:
+    """Stage the ``full_records`` of whatever sources there are, and return them as written.
 
-    Files without lines, or with a record that does not fit, are listed in ``unstaged_files``.
+    Each source's staging table is a partition of ``all_columns``. One write replaces those of all
+    sources that have files, however many they are, and leaves the others as they were. Files
+    without lines, or with a record that does not fit, are listed in ``unstaged_files``.
     """
     with reports.decoded_once() as decoded:
         refused = run.append(UNSTAGED_FILES, lambda: refused_files(decoded, None))
-        found = decoded.headers().select("src_table").distinct()
-        sources = [source for (source,) in found.collect()]
-        records = partial(full_records, decoded, refused=refused)
-        return _replace_tables(run, sources, full_staging_table, records)
+        outdated = _folders_of(run.warehouse, decoded.headers())
+        return run.replace(ALL_COLUMNS, partial(full_records, decoded, refused), outdated)
 
 
-def _replace_tables(
-    run: Run,
-    sources: Sequence[str],
-    table_of: Callable[[str], str],
-    records_of: Callable[[str], DataFrame],
-) -> dict[str, DataFrame]:
-    writes = [partial(run.replace, table_of(each), partial(records_of, each)) for each in sources]
-    return dict(zip(sources, in_parallel(run.warehouse.spark, writes)))
+def read_full_staging(warehouse: Warehouse, source: str) -> DataFrame:
+    """One source's table of all columns. No other source's files are touched."""
+    named = constant_rows(warehouse.spark, [{"src_table": source}], "src_table string")
+    return warehouse.read(ALL_COLUMNS, _folders_of(warehouse, named)).drop("src_table")
 
 
-def _accepted_records(
-    reports: Reports, source: str, refused: DataFrame, **per_file: Column
-) -> DataFrame:
-    refused_ids = refused.filter(F.col("src_table") == source).select("file_id")
-    records = reports.of_sources([source]).records(**per_file)
-    return records.join(refused_ids, "file_id", "left_anti")
+def _folders_of(warehouse: Warehouse, sources: DataFrame) -> list[str]:
+    """Those of the staged folders that belong to a ``src_table`` of ``sources``."""
+    if not (known := [{"folder": name} for name in warehouse.folders(ALL_COLUMNS)]):
+        return []
+    folders = constant_rows(warehouse.spark, known, "folder string")
+    is_its = F.expr(f"substring_index(folder, '=', -1) = {folder_name('src_table')}")
+    found = folders.join(sources.select("src_table").distinct(), is_its, "left_semi")
+    return [name for (name,) in found.collect()]
 
 
 def _column_names() -> Column:

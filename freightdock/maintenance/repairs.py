@@ -1,44 +1,47 @@
 """Purging, merging and compacting stored rows.
 
-Each repair commits its tables together with change-log rows for what it deleted or moved, so that
-exports pass the repair on to consumers.
+Each repair rewrites only the folders that hold a row it deletes or moves, and commits them together
+with change-log rows, so that exports pass the repair on to consumers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightdock.changes.log import concat_changes
-from freightdock.changes.recording import as_changes, last_numbers, stamped
+from freightdock.changes.edits import as_edits, commit_edits
 from freightdock.functions.messages import DELETE, UPDATE
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE
-from freightdock.operators.ids import highest_id_fact
-from freightdock.operators.matching import cascade_delete, with_child_totals
+from freightdock.operators.matching import children_of, with_child_totals
 from freightdock.operators.skew import skew_join, with_group_totals
-from freightdock.plans.documents import WAYBILL
+from freightdock.plans.documents import WAYBILL, DocumentKind
 from freightdock.runtime import materialise
+from freightdock.sources.layout import Lookup
 from freightdock.sources.warehouse import Warehouse
 
 MERGED_IDS = "merged_waybill_ids"
 
 
+def cascade_delete(warehouse: Warehouse, kind: DocumentKind, where: Column) -> dict[str, DataFrame]:
+    """Delete the documents for which ``where`` is true and their children; return them by table."""
+    documents = as_edits(warehouse.read_located(kind.table).filter(where))
+    ids = documents.select(documents.columns[0])
+    lookup = Lookup(ids, documents.count())
+    deleted = {
+        table: as_edits(children_of(warehouse.read_located(table, lookup=lookup), ids))
+        for table in kind.tables[1:]
+    }
+    deleted[kind.table] = documents
+    commit_edits(warehouse, f"delete from {kind.table}", deleted)
+    return deleted
+
+
 def purge_voided_waybills(warehouse: Warehouse) -> DataFrame:
     """Delete void waybills and their wagons, and return one row per deleted row."""
-    deletion = cascade_delete(
-        warehouse.read("waybills"), warehouse.read("wagons"), WAYBILL.is_void()
-    )
-    waybills, wagons = deletion.deleted_parents, deletion.deleted_children
-    _commit(
-        warehouse,
-        "purge voided waybills",
-        {"waybills": deletion.kept_parents, "wagons": deletion.kept_children},
-        [(waybills, "waybills", DELETE), (wagons, "wagons", DELETE)],
-    )
-    deleted = waybills.selectExpr("'waybills' AS table_name", "waybill_id AS row_id", "waybill_id")
-    return deleted.union(wagons.selectExpr("'wagons'", "wagon_id", "waybill_id"))
+    deleted = cascade_delete(warehouse, WAYBILL, WAYBILL.is_void())
+    waybills = ("'waybills' AS table_name", "waybill_id AS row_id", "waybill_id")
+    wagons = ("'wagons'", "wagon_id", "waybill_id")
+    return deleted["waybills"].selectExpr(*waybills).union(deleted["wagons"].selectExpr(*wagons))
 
 
 def merge_duplicate_waybills(warehouse: Warehouse) -> DataFrame:
@@ -47,25 +50,17 @@ def merge_duplicate_waybills(warehouse: Warehouse) -> DataFrame:
     Removed ids are recorded with their survivors in ``merged_waybill_ids``. Returns one row per
     surviving waybill with what was merged into it.
     """
-    waybills, wagons = warehouse.read("waybills"), warehouse.read("wagons")
+    waybills, wagons = warehouse.read_located("waybills"), warehouse.read_located("wagons")
     survivors = materialise(_survivors(waybills))
     fates = materialise(_wagon_fates(wagons, survivors))
     removed = survivors.filter("waybill_id != survivor_id")
-    dropped, moved = fates.filter("is_dropped"), fates.filter("is_moved AND NOT is_dropped")
-
-    kept_wagons = (
-        wagons.join(fates.filter("is_moved OR is_dropped"), "wagon_id", "left")
-        .filter("is_dropped IS NOT TRUE")
-        .withColumn("waybill_id", F.coalesce("survivor_id", "waybill_id"))
-        .select(wagons.columns)
-    )
-    _commit(
-        warehouse,
-        "merge duplicate waybills",
-        {"waybills": waybills.join(removed, "waybill_id", "left_anti"), "wagons": kept_wagons},
-        [(moved, "wagons", UPDATE), (dropped, "wagons", DELETE), (removed, "waybills", DELETE)],
-        append={MERGED_IDS: removed},
-    )
+    affected = wagons.join(fates.filter("is_moved OR is_dropped"), "wagon_id")
+    operation = F.when(F.col("is_dropped"), DELETE).otherwise(UPDATE)
+    edits = {
+        "wagons": as_edits(affected.withColumn("waybill_id", F.col("survivor_id")), operation),
+        "waybills": as_edits(waybills.join(removed, "waybill_id", "left_semi")),
+    }
+    commit_edits(warehouse, "merge duplicate waybills", edits, append={MERGED_IDS: removed})
 
     absorbed = fates.unionByName(removed.select("survivor_id"), allowMissingColumns=True)
     return with_child_totals(
@@ -96,13 +91,8 @@ def compact_charges(warehouse: Warehouse) -> DataFrame:
         .filter("charge_id IS NOT NULL")
         .select(*charges.columns, "rows_removed")
     )
-    removed = charges.join(kept.select("charge_id"), "charge_id", "left_anti")
-    _commit(
-        warehouse,
-        "compact charges",
-        {"statement_charges": kept.drop("rows_removed")},
-        [(removed, "statement_charges", DELETE)],
-    )
+    removed = warehouse.read_located("statement_charges").join(kept, "charge_id", "left_anti")
+    commit_edits(warehouse, "compact charges", {"statement_charges": as_edits(removed)})
     return kept
 
 
@@ -125,32 +115,3 @@ def _wagon_fates(wagons: DataFrame, survivors: DataFrame) -> DataFrame:
         "waybill_id != survivor_id AS is_moved",
         "(wagon_id > first_id) IS TRUE AS is_dropped",
     )
-
-
-def _commit(
-    warehouse: Warehouse,
-    label: str,
-    tables: Mapping[str, DataFrame],
-    changes: Sequence[tuple[DataFrame, str, str]],
-    append: Mapping[str, DataFrame] | None = None,
-) -> None:
-    """Replace ``tables`` and log ``changes``, each being rows, their table and the operation.
-
-    The highest id of each table is noted too, so that no deleted id is ever given out again.
-    """
-    run_id, version = last_numbers(warehouse)
-    logs = [as_changes(*change, version + number) for number, change in enumerate(changes, 1)]
-    warehouse.publish(
-        label,
-        replace=tables,
-        append={**(append or {}), "change_log": stamped(concat_changes(*logs))},
-        run_id=run_id,
-        change_version=version + len(changes),
-        **{highest_id_fact(table): _highest_id(warehouse, table) for table in tables},
-    )
-
-
-def _highest_id(warehouse: Warehouse, table: str) -> int:
-    stored = warehouse.read(table)
-    (highest,) = stored.select(F.max(stored.columns[0])).first()
-    return max(highest or 0, warehouse.facts.get(highest_id_fact(table), 0))

@@ -12,31 +12,19 @@ from pyspark.sql import functions as F
 ID_LANES = 16_384
 
 
-def assign_ids(
-    rows: DataFrame, target: DataFrame, identity: Sequence[str], highest_given: int = 0
-) -> DataFrame:
-    """Give each row a new id, in a column named like the first one of ``target``.
+def assign_ids(rows: DataFrame, id_column: str, identity: Sequence[str], above: int) -> DataFrame:
+    """Give each row a new id that is greater than ``above``.
 
-    Ids are above all that ``target`` holds, and above ``highest_given``, which a caller keeps so
-    that the id of a deleted row never comes back.
+    A caller passes the highest id that its table has ever held, so that none ever comes back.
 
     The ``identity`` columns must tell the rows apart. Ids depend on them alone, so equal input
     gives equal ids however it is partitioned and however often a task is retried. A row is hashed
     to a lane and lane ``n`` takes every ``ID_LANES``-th id from ``n`` on: one shuffle and no
     coordination, at the price of gaps.
     """
-    id_column = target.columns[0]
-    highest_stored = target.select(id_column).orderBy(F.desc(id_column)).limit(1).scalar()
-    first_free = F.greatest(highest_stored, F.lit(highest_given).cast("long")) + 1
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("long") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), ID_LANES))
-        .withColumn(id_column, turn * ID_LANES + F.col("_lane"))
-        .withColumn(id_column, F.col(id_column) + first_free)
+        .withColumn(id_column, turn * ID_LANES + F.col("_lane") + above + 1)
         .drop("_lane")
     )
-
-
-def highest_id_fact(table: str) -> str:
-    """The name under which a warehouse notes the highest id that a table has ever held."""
-    return f"highest id of {table}"

@@ -6,7 +6,7 @@ Reported ``rows`` come with their natural key attached; stored tables come as th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +36,11 @@ def matched_rows(
     return skew_join(key.attach(target), rows, key.names, how).drop(*key.names)
 
 
-def attach_parent_key(rows: DataFrame, parents: DataFrame, key: NaturalKey) -> DataFrame:
-    """Swap the natural key for the id of each stored parent; rows without one drop out."""
-    parent_ids = key.attach(parents).select(parents.columns[0], *key.names)
+def attach_parent_key(
+    rows: DataFrame, parents: DataFrame, key: NaturalKey, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Swap the natural key for the id, and ``keep``, of each stored parent; orphans drop out."""
+    parent_ids = key.attach(parents).select(parents.columns[0], *key.names, *keep)
     return skew_join(rows, parent_ids, key.names, "inner").drop(*key.names)
 
 
@@ -69,37 +71,32 @@ def with_child_totals(parents: DataFrame, children: DataFrame, /, **totals: Colu
     return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
 
 
-def with_children(parents: DataFrame, children: DataFrame, count_as: str) -> DataFrame:
+def with_children(
+    parents: DataFrame, children: DataFrame, count_as: str, bucketed: Sequence[DataFrame] = ()
+) -> DataFrame:
     """One row per parent and child, or per childless parent, with the parent's child count.
 
     This is an inner join plus the childless parents, because Spark cannot split a hot key on the
-    optional side of an outer join.
+    optional side of an outer join. Further children that are ``bucketed`` by parent are joined
+    where they lie, without a shuffle.
     """
-    counted = with_child_totals(parents, children, **{count_as: F.count("*")})
-    pairs = skew_join(children, counted, [parents.columns[0]], "inner")
+    parent_id, everyone = parents.columns[0], reduce(DataFrame.union, bucketed, children)
+    counted = with_child_totals(parents, everyone, **{count_as: F.count("*")})
+    in_place = (scan.join(_movable(counted), parent_id) for scan in bucketed)
+    pairs = reduce(DataFrame.union, in_place, skew_join(children, counted, [parent_id], "inner"))
     return pairs.unionByName(counted.filter(F.col(count_as) == 0), allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class Deletion:
-    """A parent and a child table, each split into the rows that stay and those that go."""
+def children_of(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The children of some parents.
 
-    kept_parents: DataFrame
-    kept_children: DataFrame
-    deleted_parents: DataFrame
-    deleted_children: DataFrame
+    Catalyst moves this join into each scan of a table, so bucketed children are not shuffled even
+    if the parents are too many to broadcast.
+    """
+    owned = children.join(_movable(parents), parents.columns[0], "left_semi")
+    return owned.select(*map(quote, children.columns))
 
 
-def cascade_delete(parents: DataFrame, children: DataFrame, condition: Column) -> Deletion:
-    """Delete the parents for which ``condition`` is true, together with their children."""
-    parent_id = parents.columns[0]
-    doomed = F.coalesce(condition, F.lit(False))
-    deleted_ids = parents.filter(doomed).select(parent_id)
-    return Deletion(
-        kept_parents=parents.filter(~doomed),
-        kept_children=children.join(deleted_ids, parent_id, "left_anti").select(children.columns),
-        deleted_parents=parents.filter(doomed),
-        deleted_children=children.join(deleted_ids, parent_id, "left_semi").select(
-            children.columns
-        ),
-    )
+def _movable(parents: DataFrame) -> DataFrame:
+    """The same partitions under no known partitioning, lest Spark shuffle buckets to match it."""
+    return parents.coalesce(1 << 30)

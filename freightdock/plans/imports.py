@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from freightdock.intake.staging import staged_records, staging_table
 from freightdock.intake.verdicts import REFUSED_FILES, refused_files
@@ -37,7 +37,7 @@ def import_folder(
 
     A missing inbox or an unusable mapping is an error before anything is written.
     """
-    reports = InboxReports(Inbox.at(spark, inbox), report_format)
+    reports = InboxReports(Inbox.at(spark, inbox, report_format.encoding), report_format)
     rules = RuleBook.from_table(read_mapping(spark, mapping))
     run = Run(tables if isinstance(tables, Warehouse) else Warehouse(spark, tables), run_name)
     sources = None if source is None else [source]
@@ -60,12 +60,32 @@ def import_reports(
     own, applied in ``file_id`` order, at no more cost. The sources load side by side; one
     without rules has all its files refused, and its steps count no rows.
     """
-    if sources is not None:
-        if unknown := [source for source in sources if source not in KINDS]:
-            raise MappingError(f"no kind of document is called {', '.join(unknown)}")
-        reports = reports.of_sources(sources)
-    kinds = [kind for kind in KINDS.values() if sources is None or kind.source in sources]
-    rules = RuleBook(rule for kind in kinds for rule in rules.of(kind.source))
+    load_reports(run, reports, rules, sources, options, file_by_file)
+    run.close()
+    return run
+
+
+def of_sources(
+    reports: Reports, rules: RuleBook, sources: Sequence[str] | None
+) -> tuple[Reports, RuleBook]:
+    """The files and rules that an import of some sources, or of all, looks at."""
+    if unknown := [source for source in sources or () if source not in KINDS]:
+        raise MappingError(f"no kind of document is called {', '.join(unknown)}")
+    chosen = KINDS if sources is None else sources
+    own_rules = RuleBook(rule for rule in rules.rules if rule.src_table in chosen)
+    return reports if sources is None else reports.of_sources(sources), own_rules
+
+
+def load_reports(
+    run: Run,
+    reports: Reports,
+    rules: RuleBook,
+    sources: Sequence[str] | None,
+    options: LoadOptions,
+    file_by_file: bool,
+) -> tuple[DataFrame, list[Load]]:
+    """``import_reports`` without closing the run. Returns the refused files and the loads."""
+    reports, rules = of_sources(reports, rules, sources)
     order = FILE_BY_FILE if file_by_file else ALL_FILES
     specs = [
         spec_for(run.warehouse, KINDS[source], rules.of(source), order, options)
@@ -80,8 +100,7 @@ def import_reports(
         refused = run.append(REFUSED_FILES, lambda: refused_files(decoded, rules))
         loads = in_parallel(run.warehouse.spark, [partial(stage, spec) for spec in specs])
     in_parallel(run.warehouse.spark, [load.run_all for load in loads])
-    for unmapped in (kind for kind in kinds if kind.source not in rules.sources):
-        for planned in planned_steps(unmapped).values():
+    for unmapped in set(KINDS if sources is None else sources).difference(rules.sources):
+        for planned in planned_steps(KINDS[unmapped]).values():
             run.step(planned, lambda: None)
-    run.close()
-    return run
+    return refused, loads

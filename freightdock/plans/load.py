@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import asdict
-from functools import cached_property
+from dataclasses import asdict, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,18 +14,19 @@ from pyspark.sql.types import StructType
 from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
 from freightdock.functions.text import quote
-from freightdock.operators.ids import highest_id_fact
-from freightdock.operators.matching import reported_rows
-from freightdock.operators.skew import join_few, skew_join
+from freightdock.operators.matching import children_of, reported_rows
+from freightdock.plans import outcomes, quarantine, steps
 from freightdock.plans import rows as conversion
-from freightdock.plans import steps, strict
 from freightdock.plans.documents import DocumentKind
 from freightdock.plans.mapping import Rule
-from freightdock.plans.run import Run, StepError, StepOutput, StepResult
+from freightdock.plans.quarantine import LOAD_NUMBER, WaitingLoad
+from freightdock.plans.reported import ReportedRows
+from freightdock.plans.run import Run, StepOutput, StepResult
 from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.plans.steps import CHANGED, CHILD_STEP, INSERT_STEP, UPDATE_STEP
-from freightdock.runtime import cached, in_parallel, materialise
+from freightdock.runtime import cached, in_parallel
 from freightdock.schemas import TABLES
+from freightdock.sources.layout import FLAT, NUMBER_COLUMN, PARENT_PERIOD, PERIOD_COLUMN, Lookup
 from freightdock.sources.warehouse import FOLDER, Part, Warehouse
 
 
@@ -34,11 +35,6 @@ def converted_table(source: str) -> str:
     return f"converted_{source}"
 
 
-def quarantine_table(source: str) -> str:
-    """The warehouse table that holds a source's rows with problems."""
-    return f"quarantine_{source}"
-
-
 def spec_for(
     warehouse: Warehouse,
     kind: DocumentKind,
@@ -65,24 +61,33 @@ def load_staged(run: Run, staged: DataFrame, spec: LoadSpec) -> Run:
     return run
 
 
-class Load:
-    """The steps of one source within a run, on converted ``rows`` that are already written.
+def number_lookup(keyed: DataFrame, rows: int, spec: LoadSpec) -> Lookup | None:
+    """The document numbers of so many rows with an attached key, if the number is part of it."""
+    names = dict(zip(spec.key.columns, spec.key.names))
+    return Lookup(keyed.select(names[NUMBER_COLUMN]), rows) if NUMBER_COLUMN in names else None
+
+
+class Load(ReportedRows):
+    """The steps of one source within a run, on converted rows that are already ``written``.
 
-    A small report costs little however large the tables are. Of the stored rows only keys and
-    update columns are scanned, inserts append, and the update rewrites only the partitions in
-    which a value really changes.
+    A small report costs little however large the tables are. Its numbers, and then its documents'
+    ids, are pushed into one narrow scan of each table, which skips the row groups without them.
+    Inserts append, and the update rewrites only the folders in which a value really changes.
     """
 
-    def __init__(self, run: Run, rows: DataFrame, staged: StructType, spec: LoadSpec) -> None:
+    def __init__(
+        self, run: Run, written: Part, staged: StructType, spec: LoadSpec, hidden: bool = False
+    ) -> None:
+        rows = run.warehouse.read_part(written)
+        super().__init__(conversion.hidden_conversion(rows) if hidden else rows, staged, spec)
         self.run = run
-        self.rows = rows
-        self.spec = spec
+        self._number = run.warehouse.facts.get("run_id", 0)
+        self._scope = ""
+        self._written, self._hidden = written, hidden
         self._kind = spec.kind
         self._steps = planned_steps(spec.kind)
         self._warehouse = run.warehouse
-        self._staged_schema = staged
-        self._is_strict = spec.options.on_error == "fail"
-        self._inserted: Part | None = None
+        self._inserted: DataFrame | None = None
 
     @classmethod
     def of(cls, run: Run, staged: DataFrame, spec: LoadSpec, keep_as: str | None = None) -> Load:
@@ -91,144 +96,139 @@ class Load:
         With ``keep_as``, the same write replaces the staging table of that name.
         """
         spec.check_columns(staged.columns)
-        if keep_as is None:
-            table = converted_table(spec.kind.source)
-            rows = run.replace(table, lambda: conversion.convert(staged, spec))
-        else:
-            both = run.replace(keep_as, lambda: conversion.with_hidden_conversion(staged, spec))
-            rows = conversion.hidden_conversion(both)
-        return cls(run, rows, staged.schema, spec)
+        table = keep_as or converted_table(spec.kind.source)
+        convert = conversion.with_hidden_conversion if keep_as else conversion.convert
+        write = partial(run.replace, table, partial(convert, staged, spec))
+        id_searches = [partial(run.warehouse.highest_id, each) for each in spec.kind.tables]
+        in_parallel(run.warehouse.spark, [write, *id_searches])
+        return cls(run, run.part_of(table), staged.schema, spec, hidden=bool(keep_as))
 
     def run_all(self) -> None:
         """Run every step, and beside them set aside what cannot be loaded."""
         in_parallel(self._warehouse.spark, [self.run_steps, self.report_problems])
+        if self.is_strict and self.spec.order.report:
+            own = [result for result in self.run.results if result.src_table == self._kind.source]
+            table = outcomes.report_results_table(self._kind.source)
+            self.run.append(table, lambda: outcomes.report_results(self, own, self.touched()))
 
     def run_steps(self) -> None:
         """Run every step. The update and the children need the new documents, not each other."""
         with ExitStack() as shared:
             if self.spec.has_children:
-                # Once cached, these have a known size, and small ones spare the children a shuffle.
-                for rows in (self.latest, self._already_stored):
-                    if rows is not None:
-                        shared.enter_context(cached(rows))
+                # All steps share one search. Once cached it has a known size, and if that is small,
+                # it spares the children a shuffle.
+                reported = reported_rows(self._stored, self.rows, self.spec.key)
+                self._stored = shared.enter_context(cached(reported))
+                if self.latest is not None:
+                    shared.enter_context(cached(self.latest))
             self.insert()
             in_parallel(self._warehouse.spark, [self.update, self.insert_children])
-        if self._is_strict and self.spec.order.report:
-            arguments = (self.run, self.rows, self._failures, self.spec, self._steps)
-            table = strict.report_results_table(self._kind.source)
-            self.run.append(table, lambda: strict.report_results(*arguments))
 
     def report_problems(self) -> None:
         """Write the rows that cannot be loaded, and any rules that load nothing."""
-        self.run.append(quarantine_table(self._kind.source), self._quarantined)
+        source = self._kind.source
+        self.run.append(quarantine.quarantine_table(source), self.quarantined, self._for_reload)
         if rules := [asdict(rule) for rule in self.spec.ignored_rules]:
             ignored = constant_rows(self._warehouse.spark, rules, TABLES["mapping_rules"])
-            self.run.append(f"ignored_rules_{self._kind.source}", lambda: ignored)
+            self.run.append(f"ignored_rules_{source}", lambda: ignored)
 
     def insert(self) -> None:
         """Append the documents that are not stored yet."""
-        self.run.step(self._steps[INSERT_STEP], self._new_documents)
+        self.run.step(self._steps[INSERT_STEP], self._new_documents, self._scope)
 
     def update(self) -> None:
         """Overwrite the update columns of reported documents, if the mapping flags any."""
-        self.run.step(self._steps[UPDATE_STEP], self._updated_documents)
+        self.run.step(self._steps[UPDATE_STEP], self._updated_documents, self._scope)
 
     def insert_children(self) -> None:
         """Append wagons or charges; a kind that has neither has no such step."""
         if CHILD_STEP in self._steps:
-            self.run.step(self._steps[CHILD_STEP], self._new_children)
+            self.run.step(self._steps[CHILD_STEP], self._new_children, self._scope)
 
-    @cached_property
-    def latest(self) -> steps.Versions:
-        """The latest versions of the reports, which ``run_steps`` computes once for all steps."""
-        return conversion.latest_versions(self.rows, self.spec)
-
-    def rows_for(self, step: int) -> DataFrame:
-        """The rows that act in a step: in a strict load, those of the reports that pass it."""
-        if not self._is_strict:
-            return self.rows
-        failed = self._failures.filter(F.col("step") == step)
-        if self.spec.order.report is None:
-            if failure := failed.first():
-                raise StepError(failure.error)
-            return self.rows
-        passed = join_few(self.rows, failed, self.spec.order.reports, "left_anti")
-        return strict.since_insert(passed, self.run, self.spec) if step == CHILD_STEP else passed
-
-    def documents_for(self, step: int, stored: DataFrame) -> DataFrame:
-        """The stored documents that the update or the children's step may touch."""
-        return stored
+    def touched(self) -> dict[int, DataFrame]:
+        """By step, the rows that it has inserted or matched, with their origins."""
+        return {
+            step: rows
+            for step, planned in self._steps.items()
+            if (rows := self.run.written_by(planned.table_name, planned.operation)) is not None
+        }
+
+    def inserted_documents(self) -> DataFrame | None:
+        return self.run.written_by(self._kind.table, INSERT)
+
+    def documents_for(self, step: int) -> DataFrame:
+        """The documents, old and new, that the update or the children's step may touch."""
+        return self._stored if self._inserted is None else self._stored.union(self._inserted)
 
     def _new_documents(self) -> StepOutput:
-        rows, target = self.rows_for(INSERT_STEP), self._warehouse.read(self._kind.table)
-        new = steps.insert_new(rows, self.latest, self._already_stored, self.spec)
-        output = self._appended(INSERT_STEP, new, target)
-        self._inserted = output.touched
+        new = steps.insert_new(self.rows_for(INSERT_STEP), self.latest, self._stored, self.spec)
+        output = self._appended(INSERT_STEP, new)
+        written = self._warehouse.read_located(self._kind.table, output.touched.folders)
+        self._inserted = self._narrowed(written)
         return output
 
     def _new_children(self) -> StepOutput | None:
         if not self.spec.has_children:
             return None
-        rows, target = self.rows_for(CHILD_STEP), self._warehouse.read(self._kind.tables[-1])
-        documents = self._already_stored
-        if self._inserted:
-            documents = documents.union(self._identities(self._warehouse.read_part(self._inserted)))
-        parents = self.documents_for(CHILD_STEP, documents)
-        known = skew_join(target, parents, parents.columns[:1], "left_semi")
+        rows, parents = self.rows_for(CHILD_STEP), self.documents_for(CHILD_STEP)
+        ids = Lookup(parents.select(quote(parents.columns[0])), self._written.rows)
+        stored = self._warehouse.read_located(self._kind.tables[-1], lookup=ids)
+        known = children_of(stored, parents)
         new = steps.insert_dependents(rows, self.latest, parents, known, self.spec)
-        return self._appended(CHILD_STEP, new, target)
-
-    def _appended(self, step: int, new: DataFrame, target: DataFrame) -> StepOutput:
-        """Write new rows with fresh ids, counting them in the same pass."""
-        table, seen = self._steps[step].table_name, Observation()
-        given = self._warehouse.facts.get(highest_id_fact(table), 0)
-        figures = (F.count("*").alias("rows"), F.max(target.columns[0]).alias("highest"))
-        rows = steps.as_stored(new, target, given).observe(seen, *figures)
-        part = self._warehouse.write(table, rows)
-        counts = self._counts(step, seen.get["rows"], seen.get["rows"])
-        facts = {highest_id_fact(table): seen.get["highest"] or given}
-        return StepOutput(part, counts, [part], facts)
+        return self._appended(CHILD_STEP, new)
+
+    def _appended(self, step: int, new: DataFrame) -> StepOutput:
+        warehouse, table = self._warehouse, self._steps[step].table_name
+        rows = steps.as_stored(new, warehouse.schema(table), warehouse.highest_id(table))
+        most_rows = self._written.rows * max(len(self.spec.fee_fields), 1)
+        part = warehouse.write(table, rows, most_rows=most_rows)
+        return StepOutput(part, self._counts(step, part.rows, part.rows), [part])
 
     def _updated_documents(self) -> StepOutput | None:
         """Write the matches, which are narrow, and then only the folders that they change."""
         if not self.spec.update_fields:
             return None
-        warehouse, table, seen = self._warehouse, self._kind.table, Observation()
-        stored = self.documents_for(UPDATE_STEP, warehouse.read_located(table))
-        updates = steps.find_updates(self.rows_for(UPDATE_STEP), stored, self.spec, FOLDER).observe(
-            seen,
-            F.count("*").alias("rows"),
+        warehouse, table, source = self._warehouse, self._kind.table, self._kind.source
+        rows, stored = self.rows_for(UPDATE_STEP), self.documents_for(UPDATE_STEP)
+        number = f"{self._number}L AS {LOAD_NUMBER}"
+        updates = steps.find_updates(rows, stored, self.spec, FOLDER, number).observe(
+            seen := Observation(),
             F.count_if(CHANGED).alias("changed"),
             F.collect_set(F.when(F.col(CHANGED), F.col(FOLDER))).alias("folders"),
         )
-        matches = warehouse.write(f"matched_{table}", updates, by_month=False)
-        counts = self._counts(UPDATE_STEP, seen.get["rows"], seen.get["changed"])
-        if not (folders := sorted(seen.get["folders"])):
-            return StepOutput(matches, counts)
-        changing = warehouse.read(table, folders)
-        updated = steps.apply_updates(changing, warehouse.read_part(matches), self.spec)
-        return StepOutput(matches, counts, [warehouse.write(table, updated, folders)])
+        matches, parts = warehouse.write(f"matched_{table}", updates, layout=FLAT), []
+        if any(load.number < self._number for load in quarantine.waiting_loads(warehouse, source)):
+            parts.append(replace(matches, table=quarantine.applied_versions_table(source)))
+        if folders := sorted(seen.get["folders"]):
+            changing = warehouse.read(table, folders)
+            updated = steps.apply_updates(changing, warehouse.read_part(matches), self.spec)
+            parts.append(warehouse.write(table, updated, folders))
+        counts = self._counts(UPDATE_STEP, matches.rows, seen.get["changed"])
+        return StepOutput(matches, counts, parts)
 
     def _counts(self, step: int, rows: int, changed: int) -> dict[str, int]:
-        failed = self._failures.filter(F.col("step") == step).count() if self._is_strict else 0
-        return {"row_count": rows, "changed_rows": changed, "failed_reports": failed}
-
-    @cached_property
-    def _already_stored(self) -> DataFrame:
-        """The reported documents that this load has not inserted; both inserts share the search."""
-        stored = self._identities(self._warehouse.read(self._kind.table))
-        return reported_rows(stored, self.rows, self.spec.key)
-
-    def _identities(self, documents: DataFrame) -> DataFrame:
-        """Only the id, key and version of stored documents."""
-        row_id, *others = self._warehouse.schema(self._kind.table).names
-        wanted = {*self.spec.key.columns, *(field.column for field in self.spec.version_fields)}
-        return documents.select(quote(row_id), *(quote(name) for name in others if name in wanted))
-
-    def _quarantined(self) -> DataFrame:
-        offending = conversion.offending_rows(self.rows, self._staged_schema)
-        return conversion.quarantined(offending, self.spec)
+        return dict(row_count=rows, changed_rows=changed, failed_reports=self.failed_reports(step))
 
     @cached_property
-    def _failures(self) -> DataFrame:
-        return materialise(strict.failed_steps(self._quarantined(), self.spec))
+    def _stored(self) -> DataFrame:
+        """Documents that this load has not inserted, among them all that it reports."""
+        numbers = number_lookup(self.rows, self._written.rows, self.spec)
+        return self._narrowed(self._warehouse.read_located(self._kind.table, lookup=numbers))
+
+    def _narrowed(self, located: DataFrame) -> DataFrame:
+        period = PERIOD_COLUMN if PERIOD_COLUMN in located.columns else "string(NULL)"
+        columns = map(quote, [located.columns[0], *self.spec.compared_columns, FOLDER])
+        return located.selectExpr(*columns, f"{period} AS {PARENT_PERIOD}")
+
+    def _for_reload(self, set_aside: Part) -> tuple[list[Part], Mapping[str, object]]:
+        """A load that has quarantined rows keeps all its rows, with which those will compete."""
+        if not set_aside.rows:
+            return [], {}
+        source, order = self._kind.source, self.spec.order
+        waiting = WaitingLoad(
+            *(source, self.run.name, self._number),
+            *(self._written.folders[0], self._hidden, set_aside.folders[0]),
+            *(list(order.columns), order.report),
+        )
+        kept = replace(self._written, table=quarantine.waiting_rows_table(source), replaces=())
+        return [kept], {waiting.fact: asdict(waiting)}

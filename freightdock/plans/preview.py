@@ -50,8 +50,9 @@ def _effects(staged: DataFrame, stored: Sequence[DataFrame], spec: LoadSpec, by:
     parents, parent_id, group = stored[0], stored[0].columns[0], NaturalKey((by,))
     rows = materialise(convert(staged, spec).drop("offending_row"))
     latest = latest_versions(rows, spec)
-    inserted = steps.as_stored(steps.insert_new(rows, latest, parents, spec), parents)
-    inserted = materialise(inserted.drop(steps.ORIGIN))
+    new = steps.insert_new(rows, latest, parents, spec)
+    highest_id = parents.agg(F.max(parent_id)).first()[0] or 0
+    inserted = materialise(steps.as_stored(new, parents.schema, highest_id).drop(steps.ORIGIN))
     documents = parents.union(inserted)
 
     changed = F.size(steps.changed_columns(spec)).cast("long")

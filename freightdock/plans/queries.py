@@ -6,16 +6,19 @@ is, and returns what can be read back from the written tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightdock.changes.edits import OPERATION
 from freightdock.functions.messages import INSERT, UPDATE
 from freightdock.operators.matching import matched_rows, with_child_totals, with_children
 from freightdock.operators.skew import skew_join
 from freightdock.plans import relational, reload, steps
-from freightdock.plans.documents import CARD, REQUEST, STATEMENT, WAYBILL, DocumentKind
+from freightdock.plans.documents import CARD, KINDS, REQUEST, STATEMENT, WAYBILL, DocumentKind
 from freightdock.plans.imports import import_folder, import_reports
 from freightdock.plans.load import Load, load_staged, spec_for
 from freightdock.plans.mapping import (
@@ -38,6 +41,8 @@ from freightdock.plans.spec import (
     LoadOptions,
     LoadSpec,
 )
+from freightdock.plans.undo import withdraw_reports
+from freightdock.runtime import materialise
 from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
 from freightdock.sources.database import Database, split_by_width
 from freightdock.sources.inbox import Inbox, InboxReports, restored_inbox
@@ -125,15 +130,16 @@ def load_staged_waybills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staged_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement with each of its charges, after loading the staged statements."""
-    run = _load_staged(_trial_run(spark, data_dir, STATEMENT), data_dir, STATEMENT)
-    statements = _after(run, "statements").select(
+    run = _trial_run(spark, data_dir, STATEMENT)
+    highest_before = run.warehouse.highest_id("statement_charges")
+    statements = _after(_load_staged(run, data_dir, STATEMENT), "statements").select(
         "statement_id", "old_id", "doc_num", "doc_state", "total"
     )
-    charges = _after(run, "statement_charges").select(
-        "statement_id", F.col("old_id").alias("old_charge_id"), "charge_type_id", "amount"
-    )
-    return with_children(statements, charges, "charge_rows").select(
-        *statements.columns[1:], *charges.columns[1:]
+    plain, bucketed = run.warehouse.read_apart("statement_charges")
+    return with_children(statements, plain, "charge_rows", bucketed).selectExpr(
+        *statements.columns[1:],
+        f"if(charge_id <= {highest_before}, charge_id, NULL) AS old_charge_id",
+        *("charge_type_id", "amount"),
     )
 
 
@@ -345,13 +351,11 @@ def load_into_database(
     in-process one is used; on a cluster, pass one that the executors can reach.
     """
     database, source = database or Database.in_process(), _STAGED_TABLES[STATEMENT]
-    ids = {table: STORED_TABLES[table][0].name for table in STATEMENT.tables}
-    for table, row_id in ids.items():
-        database.replace(scan_table(spark, data_dir, table), table, key=row_id)
+    _copy_to_database(spark, data_dir, database, STATEMENT.tables)
     spec = LoadSpec.from_rules(STATEMENT, read_rules(spark, data_dir).of(source))
     relational.load_into_database(database, read_table(spark, data_dir, source), spec)
 
-    statements, charges = (database.read(spark, table, row_id) for table, row_id in ids.items())
+    statements, charges = (_from_database(spark, database, table) for table in STATEMENT.tables)
     old = scan_table(spark, data_dir, "statements").selectExpr("statement_id AS old_id")
     totals = {"charge_rows": F.count("*"), "charge_sum": F.sum("amount")}
     return (
@@ -361,6 +365,49 @@ def load_into_database(
     )
 
 
+def import_inbox_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, strict: bool = True
+) -> DataFrame:
+    """Every document of a database after importing the report files into it one by one.
+
+    The database first gets a copy of the six stored tables. Without ``database`` an in-process one
+    is used; on a cluster, pass one that the executors can reach.
+    """
+    database, mapping = database or Database.in_process(), table_path(data_dir, "mapping_rules")
+    _copy_to_database(spark, data_dir, database, STORED_TABLES)
+    options = LoadOptions(on_error="fail" if strict else "reject")
+    with restored_inbox(read_table(spark, data_dir, "report_files")) as inbox:
+        relational.import_into_database(spark, inbox, mapping, database, options=options)
+    origins = materialise(database.read(spark, relational.ROW_ORIGINS, split_by="row_id"))
+    return reduce(DataFrame.union, (_described(database, kind, origins) for kind in KINDS.values()))
+
+
+def undo_imports(spark: SparkSession, data_dir: str, month: date = date(2024, 10, 1)) -> DataFrame:
+    """The rows that go or change when a loaded backlog's batches of one month are taken back."""
+    staged = read_table(spark, data_dir, "staged_waybills")
+    spec = staged_waybill_spec(BATCH_BY_BATCH)
+    warehouse = load_staged(_trial_run(spark, data_dir, WAYBILL), staged, spec).warehouse.reopen()
+    highest_before = warehouse.original().highest_id("waybills")
+    identities = warehouse.read("waybills").selectExpr(
+        "waybill_id",
+        f"if(waybill_id <= {highest_before}, waybill_id, NULL) AS old_id",
+        *("rtrim(doc_num) AS doc_num", "dep_station"),
+    )
+    batches = staged.filter(F.trunc(F.col("staged_at").cast("date"), "month") == month)
+    edits = withdraw_reports(warehouse, staged, batches, spec)
+
+    values = ("issued_at", "source_id", *WAYBILL_UPDATE_COLUMNS)
+    waybills, wagons = (
+        edits[table].select("waybill_id", F.lit(table).alias("table_name"), OPERATION, *columns)
+        for table, columns in (("waybills", values), ("wagons", ("wagon_num", "load_kg")))
+    )
+    both = waybills.unionByName(wagons, allowMissingColumns=True)
+    return skew_join(both, identities, ["waybill_id"], "inner").select(
+        *("table_name", "old_id", "doc_num", "dep_station", "wagon_num"),
+        *(F.col(OPERATION).alias("operation"), *values, "load_kg"),
+    )
+
+
 def resolve_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapping rule with its target's type, and whether that target exists."""
     schemas = Warehouse.trial(spark, data_dir, *STORED_TABLES).schemas(STORED_TABLES)
@@ -378,6 +425,37 @@ def _trial_run(spark: SparkSession, data_dir: str, *kinds: DocumentKind) -> Run:
     return Run(Warehouse.trial(spark, data_dir, *tables), keep_going=False)
 
 
+def _copy_to_database(
+    spark: SparkSession, data_dir: str, database: Database, tables: Iterable[str]
+) -> None:
+    for table in tables:
+        database.replace(scan_table(spark, data_dir, table), table, STORED_TABLES[table][0].name)
+
+
+def _from_database(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    return database.read(spark, table, split_by=STORED_TABLES[table][0].name)
+
+
+def _described(database: Database, kind: DocumentKind, origins: DataFrame) -> DataFrame:
+    """A database's documents of one kind, with the files that wrote them and their children."""
+    rows, *children = (_from_database(origins.sparkSession, database, t) for t in kind.tables)
+    row_id, summed = rows.columns[0], F.sum("load_kg" if kind is WAYBILL else "amount")
+    if children:
+        rows = with_child_totals(rows, *children, child_rows=F.count("*"), child_sum=summed)
+    else:
+        rows = rows.withColumns({"child_rows": F.lit(0), "child_sum": F.lit(0)})
+    own = origins.filter(F.col("table_name") == kind.table)
+    files = own.groupBy("row_id").pivot("operation", [INSERT, UPDATE]).max("report")
+    return rows.join(files.toDF(row_id, "insert_file", "update_file"), row_id, "left").selectExpr(
+        f"'{kind.source}' AS src_table",
+        f"if(insert_file IS NULL, {row_id}, NULL) AS old_id",
+        "string(doc_num) AS doc_num",
+        "dep_station AS station" if kind is WAYBILL else "station",
+        *("source_id", "issued_at", "doc_state", "insert_file", "update_file"),
+        *("bigint(child_rows) AS child_rows", "double(child_sum) AS child_sum"),
+    )
+
+
 def _import_source(spark: SparkSession, data_dir: str, kind: DocumentKind) -> Run:
     files = filter_by_source(scan_table(spark, data_dir, "report_files"), kind.source)
     run, rules = _trial_run(spark, data_dir, kind), read_rules(spark, data_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,52 +11,41 @@ from pyspark.sql.types import StructType
 from freightdock.functions.text import quote
 from freightdock.operators.matching import matched_rows
 from freightdock.operators.skew import greatest_per
-from freightdock.plans.load import Load, converted_table, quarantine_table
-from freightdock.plans.rows import convert, quarantined
-from freightdock.plans.run import Run, last_writer
+from freightdock.plans import quarantine
+from freightdock.plans.load import Load, planned_steps
+from freightdock.plans.quarantine import LOAD_NUMBER, WaitingLoad
+from freightdock.plans.rows import convert, hidden_conversion, quarantined
+from freightdock.plans.run import Run
 from freightdock.plans.spec import LoadSpec
-from freightdock.plans.steps import UPDATE_STEP, recency
+from freightdock.plans.steps import UPDATE_STEP, VERSION, recency, typed_version
 from freightdock.runtime import materialise
+from freightdock.schemas import BIGINT, schema_of
+from freightdock.sources.layout import FLAT
 from freightdock.sources.reports import ReportError
-from freightdock.sources.warehouse import WHOLE_TABLE
+from freightdock.sources.warehouse import WHOLE_TABLE, Part, Warehouse
 
 
 def reload_quarantine(run: Run, corrections: DataFrame, spec: LoadSpec) -> Run:
-    """Repair what the source's last load of staged rows quarantined, load it, and close the run.
+    """Repair rows that any earlier load or import has quarantined, load them, and close the run.
 
-    ``corrections`` locate a row as the load did, for example by ``line_id``, and have
-    ``column_name``, ``new_value`` and ``correction_id``, of which a cell's greatest counts. A row
-    is repaired if it is sound after its corrections.
+    ``corrections`` locate a row as its load did: by ``line_id``, or by ``file_id`` and ``line_no``.
+    They have ``column_name``, ``new_value`` and ``correction_id``, of which a cell's greatest
+    counts. If several loads have a row in that place, they must also give the load's ``run_name``.
+    A row is repaired if it is sound after its corrections.
 
-    Repaired rows compete with all other rows of their report, and never touch a document that is
-    stored in a later version. What stays in quarantine is what was not repaired or still lacks its
-    child key. Reloading again changes nothing.
+    Loads are taken oldest first. Repaired rows compete with all other rows of their report. They
+    never touch a document that is stored in a later version or has since been updated from one.
+    What stays in quarantine is what was not repaired or still lacks its child key. Reloading again
+    changes nothing.
     """
-    warehouse, source, place = run.warehouse, spec.kind.source, list(spec.order.columns)
-    quarantine_name, report_name = quarantine_table(source), converted_table(source)
-    last_load = warehouse.facts.get(last_writer(quarantine_name))
-    if not last_load or warehouse.facts.get(last_writer(report_name)) != last_load:
-        raise ReportError(f"the last {source} run was not a whole load of staged rows")
-    quarantine, is_last = warehouse.read(quarantine_name), F.col("run_name") == last_load
-    waiting = quarantine.filter(is_last).drop("problems", "run_name")
-    corrected = apply_corrections(waiting, corrections, spec)
-    sound = convert(corrected, spec).filter("is_sound").select(*place)
-    repaired = materialise(corrected.join(sound, place, "left_semi"))
-
-    def with_repairs(rows: DataFrame, repairs: DataFrame) -> DataFrame:
-        return rows.join(repaired, place, "left_anti").unionByName(repairs)
-
-    corrected_report = with_repairs(warehouse.read(report_name), convert(repaired, spec))
-    report = warehouse.write(report_name, corrected_report, WHOLE_TABLE, by_month=False)
-    rows = warehouse.read_part(report)
-    _Reload(run, rows, waiting.schema, spec, repaired.select(*place)).run_steps()
-
-    # Rows leave the quarantine only now, so a stopped reload can be started again under any name.
-    remaining = quarantined(with_repairs(waiting, repaired), spec)
-    remaining = remaining.withColumn("run_name", F.lit(last_load))
-    kept = quarantine.filter(~is_last).unionByName(remaining)
-    parts = [report, warehouse.write(quarantine_name, kept, WHOLE_TABLE, by_month=False)]
-    warehouse.commit(f"corrections of {run.name}", parts)
+    if not run.warehouse.has(quarantine.quarantine_table(spec.kind.source)):
+        raise ReportError(f"no {spec.kind.source} report has been loaded yet")
+    loads = _corrected_loads(run.warehouse, corrections, spec.kind.source)
+    for load in loads:
+        is_own = F.col("run_name") == load.run_name if "run_name" in corrections.columns else "true"
+        _reload(run, load, corrections.filter(is_own), replace(spec, order=load.order))
+    for planned in () if loads else planned_steps(spec.kind).values():
+        run.step(planned, lambda: None)
     run.close()
     return run
 
@@ -76,14 +67,81 @@ def apply_corrections(staged: DataFrame, corrections: DataFrame, spec: LoadSpec)
     return staged.join(fixes, place).withColumns(fixed).select(*map(quote, staged.columns))
 
 
+def _corrected_loads(
+    warehouse: Warehouse, corrections: DataFrame, source: str
+) -> list[WaitingLoad]:
+    """The waiting loads that have a row which ``corrections`` name."""
+    waiting, named = quarantine.waiting_loads(warehouse, source), set()
+    for place in {tuple(load.place) for load in waiting if {*load.place} <= {*corrections.columns}}:
+        alike = (load.quarantine_folder for load in waiting if tuple(load.place) == place)
+        rows = warehouse.spark.read.parquet(*(f"{warehouse.folder}/{folder}" for folder in alike))
+        given = [*place, *{"run_name"}.intersection(corrections.columns)]
+        hits = rows.select(*place, "run_name").join(corrections, given, "left_semi")
+        loads = hits.groupBy(*given).agg(F.min("run_name").alias("a"), F.max("run_name").alias("b"))
+        if clash := loads.filter("a < b").first():
+            raise ReportError(f"a correction fits both {clash.a} and {clash.b}; give its run_name")
+        named.update(name for (name,) in loads.select("a").distinct().collect())
+    return [load for load in waiting if load.run_name in named]
+
+
+def _reload(run: Run, load: WaitingLoad, corrections: DataFrame, spec: LoadSpec) -> None:
+    warehouse, place = run.warehouse, load.place
+    report, set_aside = (
+        warehouse.spark.read.parquet(f"{warehouse.folder}/{folder}")
+        for folder in (load.rows_folder, load.quarantine_folder)
+    )
+    report = hidden_conversion(report) if load.hidden else report
+    waiting = set_aside.drop("problems", "run_name")
+    spec.check_columns(waiting.columns)
+    corrected = apply_corrections(waiting, corrections, spec)
+    sound = convert(corrected, spec).filter("is_sound").select(*place)
+    repaired = materialise(corrected.join(sound, place, "left_semi"))
+
+    def with_repairs(rows: DataFrame, repairs: DataFrame) -> DataFrame:
+        others = rows.join(repaired, place, "left_anti").select(*map(quote, rows.columns))
+        return others.unionByName(repairs)
+
+    rows = with_repairs(report, convert(repaired, spec))
+    table = quarantine.waiting_rows_table(load.source)
+    kept = warehouse.write(table, rows, [load.rows_folder], layout=FLAT)
+    _Reload(run, kept, waiting.schema, spec, load, repaired.select(*place)).run_steps()
+
+    # Rows leave the quarantine only now, so a stopped reload can be started again under any name.
+    rows = quarantined(with_repairs(waiting, repaired), spec)
+    rows = rows.withColumn("run_name", F.lit(load.run_name))
+    table = quarantine.quarantine_table(load.source)
+    remaining = warehouse.write(table, rows, [load.quarantine_folder], layout=FLAT)
+    _release(warehouse, f"corrections of {run.name}", load, kept, remaining)
+
+
+def _release(warehouse: Warehouse, label: str, load: WaitingLoad, kept: Part, left: Part) -> None:
+    """Commit what is ``left`` in a load's quarantine. If nothing is, its rows are let go too."""
+    if left.rows:
+        folders = {"rows_folder": kept.folders[0], "quarantine_folder": left.folders[0]}
+        fact = asdict(replace(load, hidden=False, **folders))
+        warehouse.commit(label, [kept, left], **{load.fact: fact})
+        return
+    parts = [replace(part, folders=[]) for part in (kept, left)]
+    versions = quarantine.applied_versions_table(load.source)
+    if warehouse.has(versions) and quarantine.waiting_loads(warehouse, load.source) == [load]:
+        parts.append(Part(versions, warehouse.schema(versions).json(), [], WHOLE_TABLE))
+    warehouse.commit(label, parts, **{load.fact: None})
+
+
 class _Reload(Load):
     """A load in which only the ``repaired`` rows act, while all rows decide what is latest."""
 
     def __init__(
-        self, run: Run, rows: DataFrame, staged: StructType, spec: LoadSpec, repaired: DataFrame
+        self,
+        run: Run,
+        written: Part,
+        staged: StructType,
+        spec: LoadSpec,
+        load: WaitingLoad,
+        repaired: DataFrame,
     ) -> None:
-        super().__init__(run, rows, staged, spec)
-        self._repaired = repaired
+        super().__init__(run, written, staged, spec)
+        self._number, self._scope, self._repaired = load.number, f"{load.run_name}, ", repaired
 
     def rows_for(self, step: int) -> DataFrame:
         rows = super().rows_for(step).filter("is_sound")
@@ -91,12 +149,17 @@ class _Reload(Load):
             rows = greatest_per(rows, self.spec.key.names, recency(self.spec))
         return rows.join(self._repaired, self._repaired.columns, "left_semi")
 
-    def documents_for(self, step: int, stored: DataFrame) -> DataFrame:
-        if not self.spec.version_fields:
-            return stored
-        key, columns = self.spec.key, [field.column for field in self.spec.version_fields]
-        offered = F.max(F.struct(*columns)).alias("_offered")
-        versions = self.rows_for(step).groupBy(*key.names).agg(offered)
-        is_not_later = F.struct(*columns) <= F.col("_offered")
-        current = matched_rows(stored, versions, key).filter(is_not_later)
+    def documents_for(self, step: int) -> DataFrame:
+        stored, key, version = super().documents_for(step), self.spec.key, typed_version(self.spec)
+        offers = self.rows_for(step).groupBy(*key.names).agg(F.max(version).alias("_offered"))
+        current = matched_rows(stored, offers, key).filter(version <= F.col("_offered"))
+        if self._warehouse.has(table := quarantine.applied_versions_table(self._kind.source)):
+            hidden = schema_of(**{VERSION: offers.schema["_offered"].dataType, LOAD_NUMBER: BIGINT})
+            applied = self._warehouse.read_located(table, hidden=hidden)
+            since = applied.filter(F.col(LOAD_NUMBER) > self._number).groupBy(stored.columns[0])
+            newest = since.agg(F.max(VERSION).alias("_since"))
+            # Of two updates from one version, that of the later load stands.
+            is_overtaken = "_since >= _offered" if step == UPDATE_STEP else "_since > _offered"
+            dated = current.join(newest, stored.columns[0], "left")
+            current = dated.filter(f"({is_overtaken}) IS NOT TRUE")
         return current.select(*map(quote, stored.columns))

@@ -6,9 +6,9 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
-from typing import Any
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,6 +25,7 @@ from freightdock.plans.steps import ORIGIN
 from freightdock.runtime import in_parallel
 from freightdock.schemas import TABLES
 from freightdock.sources.filesystem import Folder
+from freightdock.sources.layout import ALL_COLUMNS, FLAT
 from freightdock.sources.warehouse import WHOLE_TABLE, Part, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,12 +36,15 @@ STEP_RESULTS = "step_results"
 _TASK = "task of "
 _LAST_RUN = "last_run"
 
-_RESULT_SCHEMA = (
+RESULT_SCHEMA = (
     "run_id bigint, run_name string, src_table string, step int, table_name string, "
     "operation string, row_count bigint, changed_rows bigint, failed_reports bigint, error string"
 )
 
+Outcome = TypeVar("Outcome")
 Task = Mapping[str, Any]
+# Gives, for a written part, further parts and facts that are committed together with it.
+Companions = Callable[[Part], tuple[Sequence[Part], Mapping[str, Any]]]
 
 
 class StepError(Exception):
@@ -71,12 +75,21 @@ class StepResult:
 
 @dataclass(frozen=True)
 class StepOutput:
-    """What a step has written: the rows it ``touched``, and ``parts`` and ``facts`` to commit."""
+    """What a step has written: the rows it ``touched``, and the ``parts`` to commit."""
 
     touched: Part
     counts: Mapping[str, int]
     parts: Sequence[Part] = ()
-    facts: Mapping[str, Any] = field(default_factory=dict)
+
+
+def attempt(work: Callable[[], Outcome], keep_going: bool) -> tuple[Outcome | None, str | None]:
+    """A step's outcome, or its error. Failures of Spark are raised, unless to ``keep_going``."""
+    recorded = (StepError, PySparkException, Py4JJavaError) if keep_going else StepError
+    try:
+        return work(), None
+    except recorded as error:
+        logger.error("a step failed: %s", _first_line(error), exc_info=type(error) is not StepError)
+        return None, _first_line(error)
 
 
 def is_closed(warehouse: Warehouse, name: str) -> bool:
@@ -102,35 +115,45 @@ class Run:
             raise ClosedRunError(f"the run {name!r} is already closed; give a new name or none")
         self.warehouse = warehouse
         self.name = name or f"run-{uuid.uuid4().hex}"
-        self._recorded = (StepError, PySparkException, Py4JJavaError) if keep_going else StepError
+        self._keep_going = keep_going
         self._tasks = {key: task for key, task in _open_tasks(warehouse) if task["run"] == name}
         self._closing: dict[str, Part] = {}
 
-    def replace(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a working table, once per run, and return the rows as written."""
-        return self._write_once(table, rows, WHOLE_TABLE)
+    def replace(
+        self, table: str, rows: Callable[[], DataFrame], folders: Sequence[str] | None = WHOLE_TABLE
+    ) -> DataFrame:
+        """Replace a working table, or some folders, once per run; return the rows as written."""
+        return self._write_once(table, rows, folders)
 
-    def append(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    def append(
+        self, table: str, rows: Callable[[], DataFrame], along: Companions | None = None
+    ) -> DataFrame:
         """Append rows tagged with ``run_name``, once per run, and return them as written."""
-        return self._write_once(table, lambda: rows().withColumn("run_name", F.lit(self.name)), ())
+        name = F.lit(self.name)
+        return self._write_once(table, lambda: rows().withColumn("run_name", name), (), along)
+
+    def part_of(self, table: str) -> Part:
+        """What ``replace`` or ``append`` has written for a table."""
+        return Part(**self._tasks[self._key(f"write {table}")]["part"])
 
-    def step(self, planned: StepResult, work: Callable[[], StepOutput | None]) -> None:
-        """Commit a step's output and result, all or nothing; ``None`` means nothing to write."""
-        key = self._key(f"{planned.src_table} step {planned.step}")
+    def step(
+        self, planned: StepResult, work: Callable[[], StepOutput | None], scope: str = ""
+    ) -> None:
+        """Commit a step's output and result, all or nothing; ``None`` means nothing to write.
+
+        A run takes each step of a source once, or once in each ``scope``.
+        """
+        key = self._key(f"{scope}{planned.src_table} step {planned.step}")
         if key in self._tasks:
             return
-        result, output = replace(planned, run_name=self.name), None
-        try:
-            output = work()
-        except self._recorded as error:
-            result = replace(result, error=_first_line(error))
-            logger.error("%s: %s", key, result.error, exc_info=not isinstance(error, StepError))
+        output, error = attempt(work, self._keep_going)
+        result = replace(planned, run_name=self.name, error=error)
         if output is None:
             self._commit(key, {"result": asdict(result)})
         else:
             result = replace(result, **output.counts)
             task = {"result": asdict(result), "part": asdict(output.touched)}
-            self._commit(key, task, output.parts, **output.facts)
+            self._commit(key, task, output.parts)
         logger.info("%s: %d rows", key, result.row_count)
 
     def close(self) -> None:
@@ -150,7 +173,7 @@ class Run:
         message = summary_text(F.col("error")).alias("message")
         tables = {
             "change_log": stamped(net_changes(concat_changes(*logs))),
-            STEP_RESULTS: constant_rows(spark, results, _RESULT_SCHEMA).select("*", message),
+            STEP_RESULTS: constant_rows(spark, results, RESULT_SCHEMA).select("*", message),
         }
         parts = in_parallel(spark, [partial(warehouse.write, *table) for table in tables.items()])
         _remember_last_run(warehouse)
@@ -178,14 +201,22 @@ class Run:
 
         ``origin`` picks from the columns that locate the staged row, such as ``file_id``.
         """
-        for result, part in _steps(list(self._tasks.values())):
-            if part and (result.table_name, result.operation) == (table, operation):
-                rows = self.warehouse.read_part(part)
-                shown = (quote(name) for name in rows.columns if not name.startswith("_"))
-                return rows.selectExpr(*shown, *(f"{ORIGIN}.{name}" for name in origin))
-        origin_columns = (T.StructField(name, T.LongType()) for name in origin)
-        columns = T.StructType([*self.warehouse.schema(table), *origin_columns])
-        return no_rows(self.warehouse.spark, columns)
+        rows = self.written_by(table, operation)
+        if rows is None:
+            origin_columns = (T.StructField(name, T.LongType()) for name in origin)
+            columns = T.StructType([*self.warehouse.schema(table), *origin_columns])
+            return no_rows(self.warehouse.spark, columns)
+        shown = (quote(name) for name in rows.columns if not name.startswith("_"))
+        return rows.selectExpr(*shown, *(f"{ORIGIN}.{name}" for name in origin))
+
+    def written_by(self, table: str, operation: str) -> DataFrame | None:
+        """The ``touched`` rows with their hidden columns; None if no such step has written."""
+        found = [
+            self.warehouse.read_part(part)
+            for result, part in _steps(list(self._tasks.values()))
+            if part and (result.table_name, result.operation) == (table, operation)
+        ]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found or [None])
 
     def _key(self, task: str) -> str:
         if self._closing:
@@ -198,18 +229,19 @@ class Run:
         self._tasks[key] = task
 
     def _write_once(
-        self, table: str, rows: Callable[[], DataFrame], replaces: Sequence[str] | None
+        self,
+        table: str,
+        rows: Callable[[], DataFrame],
+        replaces: Sequence[str] | None,
+        along: Companions | None = None,
     ) -> DataFrame:
         key = self._key(f"write {table}")
         if key not in self._tasks:
-            part = self.warehouse.write(table, rows(), replaces, by_month=False)
-            self._commit(key, {"part": asdict(part)}, [part], **{last_writer(table): self.name})
-        return self.warehouse.read_part(Part(**self._tasks[key]["part"]))
-
-
-def last_writer(table: str) -> str:
-    """The fact that names the last run to replace or append to a working table."""
-    return f"last writer of {table}"
+            layout = None if table == ALL_COLUMNS else FLAT
+            part = self.warehouse.write(table, rows(), replaces, layout=layout)
+            parts, facts = along(part) if along else ((), {})
+            self._commit(key, {"part": asdict(part)}, [part, *parts], **facts)
+        return self.warehouse.read_part(self.part_of(table))
 
 
 def _open_tasks(warehouse: Warehouse) -> list[tuple[str, Task]]:

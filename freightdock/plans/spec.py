@@ -178,6 +178,12 @@ class LoadSpec:
         groups = [field for field in self.parent_fields if field.version_role == GROUPS_VERSIONS]
         return groups if self.version_fields else []
 
+    @property
+    def compared_columns(self) -> list[str]:
+        """All that the steps need of a stored document besides its id."""
+        fields = self.key_fields + self.version_fields + self.update_fields
+        return unique([field.column for field in fields])
+
     @property
     def fee_fields(self) -> list[Field]:
         return [field for field in self.charge_fields if field.charge_type_id is not None]

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightdock.functions.text import quote, sql_string
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE, new_charges, unpivot_charges
@@ -30,14 +31,17 @@ from freightdock.operators.matching import (
 from freightdock.operators.skew import greatest_per
 from freightdock.plans.rows import judged_columns, keep_latest, version_columns, version_scope
 from freightdock.plans.spec import LoadSpec, unique
+from freightdock.sources.layout import PARENT_PERIOD
 
 INSERT_STEP = 1
 UPDATE_STEP = 2
 CHILD_STEP = 3
 
 # Hidden columns of a step's result: the staged row that a stored row was inserted or updated from,
-# the values that an update found, and whether it changes any.
+# and of an update the reported key and version, the values that it found and whether any change.
 ORIGIN = "_origin"
+KEY = "_key"
+VERSION = "_version"
 BEFORE = "_before"
 CHANGED = "_changed"
 
@@ -70,6 +74,12 @@ def recency(spec: LoadSpec) -> list[str]:
     return unique([*spec.order.reports, *version_columns(spec), *spec.order.columns])
 
 
+def typed_version(spec: LoadSpec) -> Column:
+    """A converted or stored row's version as one value. Without version columns all are equal."""
+    columns = [quote(field.column) for field in spec.version_fields]
+    return F.struct(*columns or [F.lit(0).alias("none")])
+
+
 def find_updates(rows: DataFrame, target: DataFrame, spec: LoadSpec, *keep: str) -> DataFrame:
     """Per reported document of the target: its id, ``keep``, and its new update columns.
 
@@ -79,15 +89,17 @@ def find_updates(rows: DataFrame, target: DataFrame, spec: LoadSpec, *keep: str)
     updated = [quote(field.column) for field in spec.update_fields]
     values = f"struct({', '.join(updated)})"
     ranked = unique([*spec.key.names, *recency(spec)])
-    reported = rows.filter("is_sound").selectExpr(*map(quote, ranked), f"{values} AS _after")
+    offered = (F.expr(values).alias("_after"), typed_version(spec).alias(VERSION))
+    reported = rows.filter("is_sound").select(*map(quote, ranked), *offered)
     newest = greatest_per(reported, spec.key.names, recency(spec))
-    offers = newest.select(*spec.key.names, "_after", _origin(spec))
+    key = F.struct(*spec.key.names).alias(KEY)
+    offers = newest.select(*spec.key.names, key, VERSION, "_after", _origin(spec))
     return matched_rows(target, offers, spec.key).selectExpr(
         quote(target.columns[0]),
         *(f"_after.{name}" for name in updated),
         f"{values} AS {BEFORE}",
         f"NOT ({values} <=> _after) AS {CHANGED}",
-        ORIGIN,
+        *(ORIGIN, KEY, VERSION),
         *keep,
     )
 
@@ -127,10 +139,10 @@ def insert_children(
     rows: DataFrame, latest: Versions, parents: DataFrame, children: DataFrame, spec: LoadSpec
 ) -> DataFrame:
     """The children to append: those of each latest version that a stored parent still lacks."""
-    parent_id = parents.columns[0]
-    owned = attach_parent_key(listed_children(rows, latest, spec), parents, spec.key)
+    parent_id, inherited = parents.columns[0], _inherited(parents)
+    owned = attach_parent_key(listed_children(rows, latest, spec), parents, spec.key, inherited)
     values = (F.col(quote(field.name)).alias(field.column) for field in spec.child_fields)
-    offered = owned.select(parent_id, *values, _origin(spec, parent_id))
+    offered = owned.select(parent_id, *values, _origin(spec, parent_id), *inherited)
     return new_children(offered, children, parent_id, spec.child_key)
 
 
@@ -151,20 +163,22 @@ def insert_charges(
 
     Where fee columns share a type, the first rule with an amount wins, and then the last row.
     """
-    parent_id = parents.columns[0]
+    parent_id, inherited = parents.columns[0], _inherited(parents)
     fees = [field.name for field in spec.fee_fields]
     candidates = _candidates(rows, spec, fees)
     others = [name for name in candidates.columns if name not in fees]
     offers = unpivot_charges(candidates, others, spec.fee_fields)
     identity = [*spec.key.names, CHARGE_TYPE]
     chosen = choose_latest(offers, latest, spec, identity, prefer=[_lowest("rule_id")])
-    fresh = new_charges(attach_parent_key(chosen, parents, spec.key), charges, parent_id)
-    return fresh.select(parent_id, CHARGE_TYPE, AMOUNT, _origin(spec, "rule_id", parent_id))
+    fresh = new_charges(attach_parent_key(chosen, parents, spec.key, inherited), charges, parent_id)
+    origin = _origin(spec, "rule_id", parent_id)
+    return fresh.select(parent_id, CHARGE_TYPE, AMOUNT, origin, *inherited)
 
 
-def as_stored(new: DataFrame, target: DataFrame, highest_given: int = 0) -> DataFrame:
+def as_stored(new: DataFrame, schema: StructType, highest_id: int) -> DataFrame:
     """The result of an insert step with fresh ids, and with null in the unmapped columns."""
-    return conform(assign_ids(new, target, [ORIGIN], highest_given), target.schema, [ORIGIN])
+    numbered = assign_ids(new, schema[0].name, [ORIGIN], highest_id)
+    return conform(numbered, schema, [ORIGIN, *_inherited(new)])
 
 
 def choose_latest(
@@ -196,6 +210,11 @@ def _candidates(rows: DataFrame, spec: LoadSpec, values: Sequence[str]) -> DataF
     return rows.filter("is_sound AND is_live").selectExpr(*map(quote, columns))
 
 
+def _inherited(rows: DataFrame) -> list[str]:
+    """What parents hand on to their children, so that both are stored by the same month."""
+    return [name for name in rows.columns if name == PARENT_PERIOD]
+
+
 def _origin(spec: LoadSpec, *more: str) -> Column:
     """``more`` tell apart the stored rows that come from one staged row."""
     return F.struct(*spec.order.origin, *more).alias(ORIGIN)

@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.functions.literals import constant
-from freightdock.functions.messages import INSERT, summary_text
 from freightdock.operators.skew import skew_join
 from freightdock.plans.rows import BAD_VALUE
-from freightdock.plans.run import Run, StepResult
 from freightdock.plans.spec import LoadSpec
-from freightdock.plans.steps import UPDATE_STEP, fields_used
-
-
-def report_results_table(source: str) -> str:
-    """The warehouse table with a row per report and step of a source's strict backlogs."""
-    return f"report_results_{source}"
+from freightdock.plans.steps import ORIGIN, fields_used
 
 
 def failed_steps(quarantine: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -40,49 +29,14 @@ def failed_steps(quarantine: DataFrame, spec: LoadSpec) -> DataFrame:
     )
 
 
-def since_insert(rows: DataFrame, run: Run, spec: LoadSpec) -> DataFrame:
-    """Drop the rows of reports that came before the one that inserted their document.
+def since_insert(rows: DataFrame, inserted: DataFrame | None, spec: LoadSpec) -> DataFrame:
+    """Drop the rows of reports that came before the one that ``inserted`` their document.
 
-    Such a report's own insert failed, so at its turn there was no document to give children to.
+    At such a report's turn there was no document to update or to give children to.
     """
-    report = spec.order.report
-    inserted = spec.key.attach(run.touched(spec.kind.table, INSERT, [report]))
-    firsts = inserted.groupBy(*spec.key.names).agg(F.min(report).alias("_since"))
+    if inserted is None:
+        return rows
+    report, keyed = spec.order.report, spec.key.attach(inserted)
+    firsts = keyed.groupBy(*spec.key.names).agg(F.min(f"{ORIGIN}.{report}").alias("_since"))
     dated = skew_join(rows, firsts, spec.key.names, "left")
     return dated.filter(f"({report} < _since) IS NOT TRUE").drop("_since")
-
-
-def report_results(
-    run: Run, rows: DataFrame, failures: DataFrame, spec: LoadSpec, steps: Mapping[int, StepResult]
-) -> DataFrame:
-    """What each step did with each report, as if the reports had been loaded one by one."""
-    report = spec.order.report
-    counts = [_matched_per_report(run, rows, spec)] if spec.update_fields else []
-    for number, step in steps.items():
-        if step.operation == INSERT:
-            added = run.touched(step.table_name, INSERT, [report])
-            counts.append(added.selectExpr(report, f"{number} AS step", "1L AS row_count"))
-    totals = reduce(DataFrame.union, counts).groupBy(report, "step")
-    own = [asdict(result) for result in run.results if result.src_table == spec.kind.source]
-    layout = "array<struct<step: int, table_name: string, operation: string, error: string>>"
-    return (
-        rows.select(report)
-        .distinct()
-        .select(report, F.inline(constant(own, layout)))
-        .withColumnRenamed("error", "crash")
-        .join(totals.agg(F.sum("row_count").alias("row_count")), [report, "step"], "left")
-        .join(failures, [report, "step"], "left")
-        .withColumn("error", F.coalesce("error", "crash"))
-        .withColumn("row_count", F.expr("if(error IS NULL, coalesce(row_count, 0), 0)"))
-        .select(report, "step", "table_name", "operation", "row_count", "error")
-        .withColumn("message", summary_text(F.col("error")))
-    )
-
-
-def _matched_per_report(run: Run, rows: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Per report and key, the documents of that key that were stored when its turn came."""
-    report, key = spec.order.report, spec.key
-    stored = key.attach(run.warehouse.read(spec.kind.table)).groupBy(*key.names).count()
-    reported = rows.filter("is_sound").select(report, *key.names).distinct()
-    matched = skew_join(since_insert(reported, run, spec), stored, key.names, "inner")
-    return matched.selectExpr(report, f"{UPDATE_STEP} AS step", "count AS row_count")

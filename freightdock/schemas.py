@@ -113,6 +113,8 @@ STORED_TABLES = {
     ),
 }
 
+PARENT_TABLES = {"wagons": "waybills", "statement_charges": "statements"}
+
 # Text cells of the staged tables. Apart from the fees, each is named after the column it feeds.
 WAYBILL_CELLS = (
     "doc_num",

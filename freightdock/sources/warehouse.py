@@ -6,43 +6,46 @@ only once a commit marker names them. The newest marker alone says what each tab
     <folder>/commits/0000000007.json
     <folder>/data/waybills/<unique name>/_month=2024-09/part-*.parquet
 
-Nothing is ever overwritten or deleted, and one process writes at a time.
+Nothing is ever overwritten or deleted, and one process writes at a time. ``layout`` says how the
+rows of a write are arranged; a folder's name says whether they are sorted, and in how many buckets.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import threading
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightdock.functions.literals import no_rows
 from freightdock.functions.text import quote
-from freightdock.runtime import in_parallel, scratch_folder
-from freightdock.schemas import TABLES
+from freightdock.operators.skew import skew_join
+from freightdock.runtime import in_parallel, materialise, scratch_folder
+from freightdock.schemas import STORED_TABLES, TABLES
+from freightdock.sources import buckets
 from freightdock.sources.filesystem import Folder
+from freightdock.sources.layout import FOLDED_KEY, PARENT_PERIOD, PERIOD_COLUMN, Layout, Lookup
 from freightdock.sources.tables import table_path
 
-# Tables of documents are partitioned by the month of this column, if they have it.
-PERIOD_COLUMN = "issued_at"
-
 # The column in which ``read_located`` gives a row's folder.
 FOLDER = "_folder"
 
 # Stands for all folders of a table wherever the names of some are expected.
 WHOLE_TABLE = None
 
-_MONTH = "_month"
 _BASE = "base/"
+_SORTED = re.compile(r"data/[^/]+/[0-9a-f]+-sorted-([0-9]+)")
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,15 @@ class Part:
     """Rows written for a table, in ``folders`` below the warehouse.
 
     ``replaces`` names the folders of the table whose place they take, or is ``WHOLE_TABLE``.
+    For a stored table, ``highest_id`` is the highest that it will then ever have held.
     """
 
     table: str
     schema: str
     folders: Sequence[str]
     replaces: Sequence[str] | None = ()
+    rows: int = 0
+    highest_id: int | None = None
 
 
 class Warehouse:
@@ -75,6 +81,7 @@ class Warehouse:
             base = {name.removesuffix(".parquet"): f"{root.uri}/{name}" for name in found}
         self._base = dict(base)
         self._base_tables: dict[str, dict[str, Any]] = {}
+        self._scanned_ids: dict[str, int] = {}
         self._markers = Folder(spark, f"{root.uri}/commits")
         self._commit_lock = threading.Lock()
         self.commits = self._count_commits()
@@ -92,6 +99,12 @@ class Warehouse:
         """The same warehouse as a new process would find it."""
         return Warehouse(self.spark, self.folder, self._base)
 
+    def original(self) -> Warehouse:
+        """A view, for reading only, of the tables as they were before the first commit."""
+        view = copy.copy(self)
+        view._tables, view.facts, view.commits, view._scanned_ids = {}, {}, 0, {}
+        return view
+
     def has(self, table: str) -> bool:
         return table in self._tables or table in self._base
 
@@ -111,36 +124,46 @@ class Warehouse:
         """What a table consists of now: written folders, and partitions of its base."""
         return self._state(table)["folders"] if self.has(table) else []
 
+    def highest_id(self, table: str) -> int:
+        """The highest id that a stored table has ever held; at least 0.
+
+        Every commit notes it, so only a table from before the first is scanned for it.
+        """
+        if (noted := self._tables.get(table, {}).get("highest_id")) is not None:
+            return noted
+        if table not in self._scanned_ids:
+            row_id = quote(self.schema(table)[0].name)
+            top = self.read(table).select(row_id).orderBy(F.desc(row_id)).first()
+            self._scanned_ids[table] = max(top and top[0] or 0, 0)
+        return self._scanned_ids[table]
+
     def read(self, table: str, folders: Sequence[str] | None = WHOLE_TABLE) -> DataFrame:
         """The table, or some of its folders, as of now; later commits do not affect it."""
-        return self.read_located(table, folders).drop(FOLDER)
+        scans = self._scans(table, folders, self.schema(table), None)
+        return reduce(DataFrame.union, (rows for rows, _ in scans))
+
+    def read_apart(self, table: str) -> tuple[DataFrame, list[DataFrame]]:
+        """A table's plain rows, and a scan for each number of buckets that the others lie in."""
+        groups = defaultdict(list)
+        for name in self.folders(table):
+            groups[_sorted_into(name) or 1].append(name)
+        plain = self.read(table, groups.pop(1, []))
+        return plain, [self.read(table, folders) for folders in groups.values()]
 
     def read_located(
         self,
         table: str,
         folders: Sequence[str] | None = WHOLE_TABLE,
         hidden: Iterable[T.StructField] = (),
+        lookup: Lookup | None = None,
     ) -> DataFrame:
-        """``read`` with each row's ``FOLDER``, and ``hidden`` columns where a write had them."""
+        """``read`` with each row's ``FOLDER``, and ``hidden`` columns where a write had them.
+
+        With a ``lookup``, rows that it does not ask for may be left unread.
+        """
         schema = T.StructType([*self.schema(table), *hidden])
-        folders = self.folders(table) if folders is WHOLE_TABLE else folders
-        in_base = [name.removeprefix(_BASE) for name in folders if name.startswith(_BASE)]
-        written = [f"{self.folder}/{name}" for name in folders if not name.startswith(_BASE)]
-        scans = []
-        if written:
-            own = f"regexp_extract({_path_below(self.folder)}, '(.*)/')"
-            scans.append((self.spark.read.schema(schema).parquet(*written), own))
-        if in_base == [""]:
-            scans.append((self.spark.read.schema(schema).parquet(self._base[table]), f"'{_BASE}'"))
-        elif in_base:
-            root = Folder(self.spark, self._base[table]).uri
-            reader = self.spark.read.schema(schema).option("basePath", root)
-            partition = f"'{_BASE}' || substring_index({_path_below(root)}, '/', 1)"
-            scans.append((reader.parquet(*(f"{root}/{name}" for name in in_base)), partition))
-        located = (
-            rows.selectExpr(*map(quote, schema.names), f"{folder} AS {FOLDER}")
-            for rows, folder in scans or [(no_rows(self.spark, schema), "''")]
-        )
+        scans = self._scans(table, folders, schema, lookup)
+        located = (rows.selectExpr("*", f"{folder} AS {FOLDER}") for rows, folder in scans)
         return reduce(DataFrame.union, located)
 
     def read_part(self, part: Part) -> DataFrame:
@@ -156,23 +179,34 @@ class Warehouse:
         rows: DataFrame,
         replaces: Sequence[str] | None = (),
         *,
-        by_month: bool = True,
+        layout: Layout | None = None,
+        most_rows: int = 0,
     ) -> Part:
         """Write rows for a table. Readers see nothing of them until the part is committed.
 
         They are appended, unless ``replaces`` names folders to give way, or ``WHOLE_TABLE``.
         Columns whose names start with ``_`` are hidden: they stay with the part and do not become
         columns of the table.
+
+        Rows are arranged as the table's are, unless another ``layout`` is given. Children are
+        counted first, to choose their buckets, if they may be many: by ``most_rows``, or because
+        they replace many.
         """
-        path = f"data/{re.sub('[^A-Za-z0-9]+', '_', table)[:60]}/{uuid.uuid4().hex}"
-        if by_month and PERIOD_COLUMN in rows.columns:
-            month = F.substring(F.col(PERIOD_COLUMN).try_cast("date").cast("string"), 1, 7)
-            dated = rows.withColumn(_MONTH, F.coalesce(month, F.lit("none")))
-            dated.write.partitionBy(_MONTH).parquet(f"{self.folder}/{path}")
-            months = Folder(self.spark, f"{self.folder}/{path}").partitions()
-            return Part(table, rows.schema.json(), [f"{path}/{name}" for name in months], replaces)
-        rows.write.parquet(f"{self.folder}/{path}")
-        return Part(table, rows.schema.json(), [path], replaces)
+        layout, schema = layout or Layout.of(table, rows.schema), rows.drop(PARENT_PERIOD).schema
+        if layout.parent:
+            rows = self._with_parent_period(rows, layout.parent)
+            most_rows += self.read(table, replaces).count() if replaces != () else 0
+        figures, seen = [F.count("*").alias("rows")], Observation()
+        figures += [F.max(quote(schema[0].name)).alias("id")] * (table in STORED_TABLES)
+        if layout.parent and buckets.bucket_count(most_rows) > 1:
+            rows = materialise(layout.labelled(rows).observe(seen, *figures))
+            folders = self._write_buckets(table, rows, layout, seen.get["rows"])
+        else:
+            rows = layout.clustered(layout.labelled(rows)).observe(seen, *figures)
+            folders = self._write_files(table, rows, layout)
+        found = seen.get
+        highest = max(found["id"] or 0, self.highest_id(table)) if "id" in found else None
+        return Part(table, schema.json(), folders, replaces, found["rows"], highest)
 
     def commit(self, label: str, parts: Iterable[Part] = (), /, **facts: Any) -> None:
         """Make written parts visible and note facts, all or none. A fact of None is forgotten."""
@@ -183,6 +217,9 @@ class Warehouse:
                 gone = set(part.replaces or ())
                 kept = [name for name in before if name not in gone]
                 tables[part.table] = {"schema": part.schema, "folders": [*kept, *part.folders]}
+                if part.highest_id is not None:
+                    highest = max(part.highest_id, self.highest_id(part.table))
+                    tables[part.table]["highest_id"] = highest
             known = {key: fact for key, fact in {**self.facts, **facts}.items() if fact is not None}
             marker = {"label": label, "tables": tables, "facts": known}
             self._markers.write_note(_marker(self.commits + 1), json.dumps(marker))
@@ -205,6 +242,70 @@ class Warehouse:
         ]
         self.commit(label, in_parallel(self.spark, writes), **facts)
 
+    def _scans(
+        self, table: str, folders: Sequence[str] | None, schema: T.StructType, lookup: Lookup | None
+    ) -> list[tuple[DataFrame, str]]:
+        groups = defaultdict(list)
+        for name in self.folders(table) if folders is WHOLE_TABLE else folders:
+            groups[name.startswith(_BASE), _sorted_into(name)].append(name)
+        scans = [self._scan(table, alike, schema, lookup) for alike in groups.values()]
+        return scans or [(no_rows(self.spark, schema), "''")]
+
+    def _scan(
+        self, table: str, folders: Sequence[str], schema: T.StructType, lookup: Lookup | None
+    ) -> tuple[DataFrame, str]:
+        """One scan of folders that are arranged alike, and SQL for a row's folder."""
+        key, count = Layout.of(table, schema).sort_key, _sorted_into(folders[0])
+        columns = [quote(name) for name in schema.names]
+        if lookup and key == FOLDED_KEY and count:
+            schema = T.StructType([*schema, T.StructField(FOLDED_KEY, T.StringType())])
+        reader = self.spark.read.schema(schema)
+        folder = f"regexp_extract({_path_below(self.folder)}, '(.*)/')"
+        if folders == [_BASE]:
+            rows, folder = reader.parquet(self._base[table]), f"'{_BASE}'"
+        elif folders[0].startswith(_BASE):
+            root = Folder(self.spark, self._base[table]).uri
+            paths = (f"{root}/{name.removeprefix(_BASE)}" for name in folders)
+            rows = reader.option("basePath", root).parquet(*paths)
+            folder = f"'{_BASE}' || substring_index({_path_below(root)}, '/', 1)"
+        elif count > 1:
+            rows = buckets.read_bucketed(self.spark, self.folder, folders, schema, key, count)
+        else:
+            rows = reader.parquet(*(f"{self.folder}/{name}" for name in folders))
+        if lookup and key in schema.names:
+            rows = lookup.narrow(rows, key)
+        return rows.selectExpr(*columns), folder
+
+    def _with_parent_period(self, children: DataFrame, parent: str) -> DataFrame:
+        if PARENT_PERIOD in children.columns:
+            return children
+        parents = self.read(parent)
+        period = PERIOD_COLUMN if PERIOD_COLUMN in parents.columns else "NULL"
+        periods = parents.selectExpr(quote(parents.columns[0]), f"{period} AS {PARENT_PERIOD}")
+        return skew_join(children, periods, parents.columns[:1], "left")
+
+    def _write_buckets(self, table: str, rows: DataFrame, layout: Layout, size: int) -> list[str]:
+        if (count := buckets.bucket_count(size)) == 1:
+            return self._write_files(table, layout.clustered(rows), layout)
+        even, crowded = buckets.split_off_crowded(rows, layout.sort_key)
+        plain = self._write_files(table, layout.clustered(crowded), layout)
+        return plain + self._write_files(table, even, layout, count)
+
+    def _write_files(
+        self, table: str, rows: DataFrame, layout: Layout, count: int = 1
+    ) -> list[str]:
+        """Write to a new folder, in ``count`` buckets, and return the folders that have rows."""
+        name = f"data/{re.sub('[^A-Za-z0-9]+', '_', table)[:60]}/{uuid.uuid4().hex}"
+        name += f"-sorted-{count}" if layout.sort_key else ""
+        path = f"{self.folder}/{name}"
+        if count > 1:
+            buckets.write_bucketed(rows, path, layout, count)
+        else:
+            rows.write.options(**layout.options).partitionBy(*layout.partitions).parquet(path)
+        if not layout.partition:
+            return [name]
+        return [f"{name}/{partition}" for partition in Folder(self.spark, path).partitions()]
+
     def _count_commits(self) -> int:
         """Markers are numbered without gaps, so the newest is found without listing them."""
         beyond = 1
@@ -237,6 +338,12 @@ def _describe_base(spark: SparkSession, table: str, path: str) -> dict[str, Any]
     return {"schema": T.StructType(list(columns.values())).json(), "folders": folders}
 
 
+def _sorted_into(folder: str) -> int:
+    """The number of buckets of a folder that is sorted by its table's key; 0 for any other."""
+    match = _SORTED.match(folder)
+    return int(match[1]) if match else 0
+
+
 def _path_below(root: str) -> str:
     """SQL for the path of a scanned row's file from the folder ``root`` on."""
     depth = len([piece for piece in root.split("/") if piece])

@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from datetime import datetime
 from itertools import zip_longest
 
-from freightdock.schemas import WAGON_CELLS, WAYBILL_CELLS
-from tests.by_hand.files import accepted_files, rules_by_source
+from freightdock.schemas import STORED_TABLES, WAGON_CELLS, WAYBILL_CELLS
+from tests.by_hand.files import File, accepted_files, rules_by_source
 from tests.by_hand.loader import Line, Loader, grouped, trimmed
 from tests.invented import read_rows
 
@@ -207,12 +207,17 @@ def stream_statement_imports(data_dir: str) -> Iterator[dict]:
 
 
 def _strict_steps(loader: Loader, report: list[dict]) -> Iterator[dict]:
-    key, lines = {"doc_num", "dep_station"}, loader.read(report)
+    def fields(test) -> set[str]:
+        return {rule["src_field"] for rule in loader.rules.values() if test(rule)}
+
+    own, lines = fields(lambda rule: rule["dst_table"] == loader.table), loader.read(report)
+    key = own & fields(lambda rule: rule["is_key"])
     bad = set().union(*(line.bad_fields for line in lines))
+    dependent = fields(lambda rule: rule["dst_table"] != loader.table or rule["version_role"] == 2)
     steps = [
-        (loader.insert, set(WAYBILL_CELLS)),
-        (loader.update, key.union(loader.parent_columns("is_update", True))),
-        (loader.add_children, key.union(["issued_at"], WAGON_CELLS)),
+        (loader.insert, own),
+        (loader.update, key | fields(lambda rule: rule["is_update"])),
+        (loader.add_children, key | dependent),
     ]
     for step, (run, used) in enumerate(steps, 1):
         failed = bool(bad & used)
@@ -235,6 +240,63 @@ def load_into_database(data_dir: str) -> Iterator[dict]:
     return _described(loader)
 
 
+def import_inbox_to_database(data_dir: str) -> Iterator[dict]:
+    for source, table in _TABLES.items():
+        loader = Loader(data_dir, table, rules_by_source(data_dir)[source])
+        for file in accepted_files(data_dir):
+            if file.row["src_table"] == source and file.records:
+                list(_strict_steps(loader, file.staged_rows()))
+        for row in _described(loader):
+            yield dict(
+                row,
+                src_table=source,
+                doc_num=None if row["doc_num"] is None else str(row["doc_num"]),
+                station=row.get("station", row.get("dep_station")),
+                child_rows=row["wagon_rows"],
+                child_sum=float(row["wagon_kg"] + row["charge_sum"]),
+            )
+
+
+def deliveries_in_turn(data_dir: str, files: list[File]) -> Iterator[dict]:
+    """What each file does when they are imported in the order given."""
+    rules = rules_by_source(data_dir)
+    loaders = {source: Loader(data_dir, table, rules[source]) for source, table in _TABLES.items()}
+    for file in files:
+        counts = dict.fromkeys(["inserted", "updated", "changed", "children"], 0)
+        if file.verdict == "accepted" and (loader := loaders.get(file.row["src_table"])):
+            lines = loader.sound_lines(file.staged_rows())
+            columns = loader.parent_columns("is_update", True)
+            counts["inserted"] = loader.insert(lines)
+            before = [[trimmed(row[name]) for name in columns] for row in loader.parents]
+            counts |= {"updated": loader.update(lines), "children": loader.add_children(lines)}
+            after = ([trimmed(row[name]) for name in columns] for row in loader.parents)
+            counts["changed"] = sum(old != new for old, new in zip(before, after))
+        yield file.row | counts | {"verdict": file.verdict}
+
+
+def undo_imports(data_dir: str) -> Iterator[dict]:
+    def rows_after(is_loaded) -> dict[tuple, dict]:
+        loader, staged = _staged(data_dir, "waybills")
+        for report in filter(is_loaded, dict(_batches(staged)).values()):
+            loader.load(report)
+        own = [("waybills", row, row, None) for row in loader.parents]
+        own += [("wagons", row, each, each["wagon_num"]) for row, each in loader.added_children()]
+        return {
+            (table, row["old_id"], trimmed(row["doc_num"]), row["dep_station"], number): {
+                name: values[name] for name in STORED_TABLES[table].names
+            }
+            for table, row, values, number in own
+        }
+
+    before = rows_after(lambda report: True)
+    after = rows_after(lambda report: all(f"{r['staged_at']:%Y-%m}" != "2024-10" for r in report))
+    for identity, old in before.items():
+        if after.get(identity) != old:
+            shown = defaultdict(lambda: None, after.get(identity, old))
+            names = ("table_name", "old_id", "doc_num", "dep_station", "wagon_num")
+            yield shown | dict(zip(names, identity), operation="U" if identity in after else "D")
+
+
 def corrected_report(data_dir: str) -> tuple[list[Line], set[int]]:
     loader, rows = _staged(data_dir, "waybills")
     entries = sorted(read_rows(data_dir, "waybill_corrections"), key=lambda e: e["correction_id"])

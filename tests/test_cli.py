@@ -3,6 +3,7 @@
 import pytest
 
 from freightdock.cli import BAD_INPUT, STEP_FAILED, main
+from freightdock.schemas import STORED_TABLES
 from freightdock.sources.database import Database
 from freightdock.sources.warehouse import Warehouse
 from tests.compare import tuples_of
@@ -48,7 +49,7 @@ def test_import_then_watch_then_read_and_export(spark, run, tmp_path, capsys):
     assert "2 rows exported" in capsys.readouterr().out
 
 
-def test_staged_rows_are_loaded_and_published_to_a_database(spark, run, tmp_path):
+def test_staged_rows_are_loaded_published_and_taken_back(spark, run, tmp_path):
     lines = [(1, 2, "7", "1.9.2024", "Открыта"), (2, 1, "7", "2.9.2024", "Оплачена")]
     staged = spark.createDataFrame(lines, ["line_id", "batch_id", "Номер", "Дата", "Состояние"])
     staged.write.parquet(f"{tmp_path}/staged")
@@ -61,6 +62,30 @@ def test_staged_rows_are_loaded_and_published_to_a_database(spark, run, tmp_path
     cards = database.read(spark, "charge_cards")
     assert tuples_of(cards, "doc_num", "doc_state") == [(7, "Открыта")]
 
+    assert run(load.replace("load", "undo") + " --batches 2") == 0
+    assert run("changes {tables} --out {here}/changes") == 0
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/changes"), "operation", "run_id") == [("U", 2)]
+
+
+def test_files_go_straight_to_a_database_and_a_refused_step_stops_no_other(
+    spark, run, tmp_path, capsys
+):
+    database = Database.in_process()
+    database.create(spark, "charge_cards", STORED_TABLES["charge_cards"])
+    database.execute(spark, ['ALTER TABLE charge_cards ADD CHECK ("doc_num" < 100)'])
+    push = f"push {{files}} --jdbc-url {database.url} --text-type {database.text_type}"
+    deliver(tmp_path, "1__a.txt", "7\t1.9.2024\tОткрыта")
+    deliver(tmp_path, "2__b.txt", "8\t31.9.2024\tОткрыта")
+    assert run(f"{push} --on-error fail") == STEP_FAILED
+    assert "1 записей в таблицу charge_cards. It failed for 1 files" in capsys.readouterr().out
+
+    deliver(tmp_path, "2__b.txt", *(f"{number}\t2.9.2024\tОплачена" for number in (7, 8, 900)))
+    assert run(push) == STEP_FAILED and "check constraint" in capsys.readouterr().out
+    cards = database.read(spark, "charge_cards")
+    assert tuples_of(cards, "doc_num", "doc_state") == [(7, "Оплачена")]
+    log = database.read(spark, "change_log")
+    assert tuples_of(log, "run_id", "operation") == [(1, "I"), (2, "U")]
+
 
 def test_an_edit_is_previewed_and_a_corrected_row_reloaded(spark, run, tmp_path, capsys):
     lines = [(1, "7", "1.9.2024", "Открыта"), (2, "8", "31.9.2024", "Открыта")]

@@ -122,14 +122,13 @@ def test_a_page_is_a_slice_of_the_ordered_rows(skewed, start, size):
 
 
 def test_ids_are_fresh_and_do_not_depend_on_partitioning(spark, skewed):
-    target = spark.createDataFrame([(40,), (7,)], "row_id bigint")
-    first = tuples_of(assign_ids(skewed, target, ["id"]), "id", "row_id")
+    first = tuples_of(assign_ids(skewed, "row_id", ["id"], 40), "id", "row_id")
     with sql_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        again = assign_ids(skewed.repartition(5), target, ["id"])
+        again = assign_ids(skewed.repartition(5), "row_id", ["id"], 40)
         assert tuples_of(again, "id", "row_id") == first
     ids = [row_id for _, row_id in first]
     assert len(set(ids)) == 6000 and min(ids) > 40
-    assert min(tuples_of(assign_ids(skewed, target, ["id"], 10**6), "row_id")) > (10**6,)
+    assert min(tuples_of(assign_ids(skewed, "row_id", ["id"], 10**6), "row_id")) > (10**6,)
 
 
 def test_a_row_must_hold_the_greatest_of_every_version_column(spark):

@@ -7,11 +7,18 @@ import pytest
 
 from freightdock.intake.archive import transcode
 from freightdock.intake.headers import read_headers, unmapped_fields
-from freightdock.intake.staging import UNSTAGED_FILES, read_report, stage, stage_in_full
+from freightdock.intake.staging import (
+    UNSTAGED_FILES,
+    read_full_staging,
+    read_report,
+    stage,
+    stage_in_full,
+)
 from freightdock.intake.verdicts import REFUSED_FILES, file_verdicts
 from freightdock.plans.mapping import Rule, RuleBook, read_rules
 from freightdock.plans.run import Run
 from freightdock.runtime import scratch_folder
+from freightdock.sources import listing
 from freightdock.sources.inbox import SPLIT_BYTES, Inbox, InboxReports, write_inbox
 from freightdock.sources.reports import ArchivedReports, ReportError, ReportFormat, Reports
 from freightdock.sources.tables import read_table
@@ -19,6 +26,7 @@ from freightdock.sources.warehouse import Warehouse
 from tests.by_hand.files import column_names, read_files
 from tests.compare import tuples_of
 from tests.invented import delivery, frame, report_file
+from tests.observed import jobs_of
 
 RULES = RuleBook(Rule(n, "card", name, "any", "any") for n, name in enumerate(["№ док.", "b", "B"]))
 HEADER = "№ док.\tb\tB"
@@ -140,7 +148,7 @@ def test_all_columns_are_staged_once_and_unfit_files_listed(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):
         stage_in_full(Run(warehouse), reports)
-    assert tuples_of(warehouse.read("all_columns_any")) == [
+    assert tuples_of(read_full_staging(warehouse, "any")) == [
         (1, 2, [("a", "1"), ("Column1", ""), ("A_1", None)]),
         (2, 2, [("z", "2")]),
     ]
@@ -148,6 +156,57 @@ def test_all_columns_are_staged_once_and_unfit_files_listed(spark, tmp_path):
     assert tuples_of(unstaged) == [(3, "long_record"), (4, "empty")]
 
 
+def test_any_number_of_sources_is_staged_in_as_many_jobs_and_others_stay(spark, tmp_path):
+    def staging(folder, sources, cell):
+        files = (report_file(number, source, "a", cell) for number, source in enumerate(sources))
+        reports = archive(spark, *files)
+        return lambda: stage_in_full(Run(Warehouse(spark, tmp_path / folder)), reports)
+
+    sources = ["", "A", "a", "k=v/w", "я" * 200, *(f"s{number}" for number in range(35))]
+    one, many = staging("one", ["a"] * 40, "old"), staging("many", sources, "old")
+    assert jobs_of(spark, many) <= jobs_of(spark, one) + 1
+    staging("many", ["A"], "new")()
+    staging("many", ["s1"], "too\tmany")()
+    warehouse = Warehouse(spark, tmp_path / "many")
+    found = warehouse.read("all_columns").selectExpr("src_table", "cells['a']")
+    expected = dict.fromkeys({*sources} - {"s1"}, "old") | {"A": "new"}
+    assert tuples_of(found) == sorted(expected.items())
+    assert len(read_full_staging(warehouse, "я" * 200).inputFiles()) == 1
+
+
+def test_the_subfolders_of_one_source_are_listed_by_many_tasks(spark, tmp_path):
+    for number in range(40):
+        folder = tmp_path / "card" / f"day{number}" / ("a/b" if number == 0 else "")
+        folder.mkdir(parents=True)
+        (folder / f"{number}__r.txt").touch()
+    entries = listing.first_level(spark, str(tmp_path), "utf-8")
+    for _ in range(2):
+        entries = listing.next_level(entries, str(tmp_path), "utf-8")
+    assert entries.selectExpr("spark_partition_id()").distinct().count() > 4
+    found = tuples_of(Inbox.at(spark, tmp_path).files, "file_id", "src_table", "file_name")
+    assert found[0] == (0, "card", "day0/a/b/r.txt")
+    assert found[1:] == [(number, "card", f"day{number}/r.txt") for number in range(1, 40)]
+
+
+def test_names_in_the_legacy_encoding_are_read_like_any_others(spark, tmp_path):
+    for number, encoding in enumerate(["cp1251", "utf-8"]):
+        path = tmp_path / "in" / os.fsdecode(f"card/май/{number}__отчёт.txt".encode(encoding))
+        path.parent.mkdir(parents=True)
+        path.write_bytes(b"a\r\n%d" % number)
+    inbox = Inbox.at(spark, tmp_path / "in")
+    records = tuples_of(InboxReports(inbox).records(), "file_name", "line")
+    assert records == [("май/отчёт.txt", "0"), ("май/отчёт.txt", "1")]
+    assert transcode(inbox, tmp_path / "out").count() == 2
+
+
+def test_a_file_that_is_replaced_after_the_listing_is_not_read_in_part(spark, tmp_path):
+    (tmp_path / "r.txt").write_bytes(b"a\r\n1")
+    reports = InboxReports(Inbox.at(spark, tmp_path))
+    (tmp_path / "r.txt").write_bytes(b"a\r\n234")
+    with pytest.raises(Exception, match="r.txt changed while it was being read"):
+        reports.records().collect()
+
+
 def test_unnumbered_files_are_ordered_by_time_and_hidden_ones_ignored(spark, tmp_path):
     folder = tmp_path / "in box" / "card"
     folder.mkdir(parents=True)

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from freightdock.catalog import sql_definitions
 from freightdock.intake.verdicts import REFUSED_FILES
 from freightdock.plans.mapping import Rule, RuleBook, read_rules
-from freightdock.schemas import TABLES
-from freightdock.sources.inbox import write_inbox
+from freightdock.schemas import STORED_TABLES, TABLES
+from freightdock.sources.inbox import Inbox, write_inbox
 from freightdock.sources.tables import read_table
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming import monitors
-from freightdock.streaming.imports import import_new_files, start_imports
+from freightdock.streaming.imports import start_imports
 from freightdock.streaming.replay import arrivals_in_any_order, arrivals_in_order
+from freightdock.streaming.watch import DELIVERIES, import_new_files
 from tests.by_hand import files, loads
 from tests.compare import assert_same_rows, run_sql, tuples_of
 from tests.invented import delivery, frame, report_file
@@ -150,3 +151,43 @@ def test_watching_takes_each_file_once_and_records_empty_ones(spark, tmp_path, s
     assert watch() == []
     refused = Warehouse(spark, tmp_path / "tables").read(REFUSED_FILES)
     assert tuples_of(refused, "file_id", "verdict") == [(1, "empty"), (3, "empty")]
+
+
+def test_each_report_under_an_old_name_is_imported_once_whenever_it_comes(
+    spark, tmp_path, stop_after, monkeypatch
+):
+    rules = RuleBook([Rule(1, "card", "n", "charge_cards", "doc_num", is_key=True)])
+    daily, list_inbox = tmp_path / "inbox/card/daily.txt", Inbox.at
+    daily.parent.mkdir(parents=True)
+
+    def watch(content=None):
+        if content:
+            daily.write_bytes(content)
+        return import_new_files(tmp_path / "inbox", Warehouse(spark, tmp_path), rules, ["card"])
+
+    def list_and_replace(*arguments):
+        listed = list_inbox(*arguments)
+        daily.write_bytes(b"n\r2\r3\r4")
+        return listed
+
+    with stop_after(""), pytest.raises(InterruptedError):
+        watch(b"n\r1")
+    with monkeypatch.context() as patch:
+        patch.setattr(Inbox, "at", list_and_replace)
+        assert len(watch(b"n\r2")) == 1
+    assert [len(watch()), len(watch(daily.read_bytes())), len(watch())] == [1, 1, 0]
+    warehouse = Warehouse(spark, tmp_path)
+    counts = tuples_of(warehouse.read(DELIVERIES), "delivery_no", "inserted")
+    assert counts == [(1, 1), (2, 3), (3, 0)] and warehouse.read("charge_cards").count() == 4
+
+
+def test_every_delivery_is_recorded_with_what_it_did_in_its_turn(spark, messy_dir, tmp_path):
+    warehouse = Warehouse.trial(spark, messy_dir, *STORED_TABLES)
+    rules = read_rules(spark, messy_dir)
+    for arrival in arrivals_in_order(read_table(spark, messy_dir, "report_files"), "file_id", 2):
+        write_inbox(arrival, tmp_path)
+        import_new_files(tmp_path, warehouse, rules)
+    expected = list(loads.deliveries_in_turn(messy_dir, files.read_files(messy_dir)))
+    counts = ("inserted", "updated", "changed", "children")
+    assert all(any(row[name] for row in expected) for name in counts)
+    assert_same_rows(warehouse.read(DELIVERIES).select("file_id", "verdict", *counts), expected)
