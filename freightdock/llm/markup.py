@@ -57,7 +57,7 @@ class Page(NamedTuple):
 
 
 def parse(html: str) -> Page:
-    """Read a page as far as it goes. Scripts, styles and all else that is not shown give no event."""
+    """Read a page as far as it goes. Scripts, styles and other unshown text give no event."""
     current = Element("")
     elements, events, still_open, position = [current], [], Counter(), 0
 
