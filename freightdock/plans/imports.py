@@ -60,20 +60,17 @@ def import_reports(
     own, applied in ``file_id`` order, at no more cost. The sources load side by side; one
     without rules has all its files refused, and its steps count no rows.
     """
-    load_reports(run, reports, rules, sources, options, file_by_file)
+    load_reports(run, reports, loading_rules(rules, sources), sources, options, file_by_file)
     run.close()
     return run
 
 
-def of_sources(
-    reports: Reports, rules: RuleBook, sources: Sequence[str] | None
-) -> tuple[Reports, RuleBook]:
-    """The files and rules that an import of some sources, or of all, looks at."""
+def loading_rules(rules: RuleBook, sources: Sequence[str] | None) -> RuleBook:
+    """The rules of some kinds of document, or of all."""
     if unknown := [source for source in sources or () if source not in KINDS]:
         raise MappingError(f"no kind of document is called {', '.join(unknown)}")
     chosen = KINDS if sources is None else sources
-    own_rules = RuleBook(rule for rule in rules.rules if rule.src_table in chosen)
-    return reports if sources is None else reports.of_sources(sources), own_rules
+    return RuleBook(rule for rule in rules.rules if rule.src_table in chosen)
 
 
 def load_reports(
@@ -84,12 +81,15 @@ def load_reports(
     options: LoadOptions,
     file_by_file: bool,
 ) -> tuple[DataFrame, list[Load]]:
-    """``import_reports`` without closing the run. Returns the refused files and the loads."""
-    reports, rules = of_sources(reports, rules, sources)
+    """``import_reports`` without closing the run. Returns the refused files and the loads.
+
+    Files are judged by all ``rules``, but only those of a kind of document are loaded.
+    """
+    reports = reports if sources is None else reports.of_sources(sources)
     order = FILE_BY_FILE if file_by_file else ALL_FILES
     specs = [
         spec_for(run.warehouse, KINDS[source], rules.of(source), order, options)
-        for source in rules.sources
+        for source in loading_rules(rules, sources).sources
     ]
 
     def stage(spec: LoadSpec) -> Load:

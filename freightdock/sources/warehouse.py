@@ -206,6 +206,7 @@ class Warehouse:
             folders = self._write_files(table, rows, layout)
         found = seen.get
         highest = max(found["id"] or 0, self.highest_id(table)) if "id" in found else None
+        folders = folders if found["rows"] else []
         return Part(table, schema.json(), folders, replaces, found["rows"], highest)
 
     def commit(self, label: str, parts: Iterable[Part] = (), /, **facts: Any) -> None:
