@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.intake.verdicts import ACCEPTED
+from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import load_reports
 from freightdock.plans.load import Load
 from freightdock.plans.mapping import RuleBook
@@ -104,6 +105,10 @@ def _finish_last_arrivals(
     files, splits = (warehouse.read_part(Part(**arrivals[name])) for name in ("files", "bytes"))
     reports = Reports(lambda: decoded(_read_whole(splits, splits), report_format), report_format)
     run, sources = Run(warehouse, arrivals["run"], keep_going=False), arrivals["sources"]
+    # A kind of document that has no new file needs no load.
+    arrived = files.select("src_table").filter(F.col("src_table").isin(*KINDS)).distinct().collect()
+    idle = KINDS.keys() - {source for (source,) in arrived}
+    rules = RuleBook(rule for rule in rules.rules if rule.src_table not in idle)
     refused, loads = load_reports(run, reports, rules, sources, options, file_by_file=True)
     run.append(DELIVERIES, lambda: _accounts(files, refused, loads))
     run.close()
