@@ -134,7 +134,9 @@ class Warehouse:
         if table not in self._scanned_ids:
             row_id = quote(self.schema(table)[0].name)
             top = self.read(table).select(row_id).orderBy(F.desc(row_id)).first()
-            self._scanned_ids[table] = max(top and top[0] or 0, 0)
+            # Markers of the earlier format keep the highest id as a fact.
+            earlier = self.facts.get(f"highest id of {table}", 0)
+            self._scanned_ids[table] = max(top and top[0] or 0, earlier)
         return self._scanned_ids[table]
 
     def read(self, table: str, folders: Sequence[str] | None = WHOLE_TABLE) -> DataFrame:
