@@ -7,7 +7,8 @@
 - Fully staged records have a folder per source.
 
 Sorted files have small row groups, each with a Bloom filter on the sort key. A ``Lookup`` hands
-the keys of a report to the Parquet reader, which then skips the row groups that hold none.
+the keys of a report to the Parquet reader, which then skips the row groups that hold none. Keys
+that are too many for that become a sieve, which keeps the other rows out of the shuffles.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightdock.functions.text import quote
+from freightdock.operators.sieve import SIEVE_WORDS, Sieve
 from freightdock.schemas import PARENT_TABLES, STORED_TABLES
 
 PERIOD_COLUMN = "issued_at"
@@ -39,6 +41,12 @@ VERSIONS_PER_FOLDER = 256
 MAX_LOOKUP_VALUES = 10_000
 MIN_BYTES_PER_LOOKUP_ROW = 1024
 
+# Any other lookup sieves a scan that has at least so many bytes, in all and for each of its rows,
+# unless it has so many rows that they might fill the sieve.
+MIN_SIEVED_BYTES = 64 << 20
+MIN_BYTES_PER_SIEVE_ROW = 64
+MAX_SIEVE_ROWS = 64 * SIEVE_WORDS
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -115,32 +123,47 @@ FLAT = Layout()
 class Lookup:
     """The values of a table's sort column that a job is after: one column, in ``rows`` or fewer.
 
-    It only spares reading. Other rows may come back too, so the job still has to join.
+    It only spares reading and shuffling. Other rows may come back too, so the job still has to
+    join.
     """
 
     values: DataFrame
     rows: int
 
-    def narrow(self, scan: DataFrame, column: str) -> DataFrame:
-        """A file scan, with the values pushed into it if they are few enough to be worth it."""
-        size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if size < self.rows * MIN_BYTES_PER_LOOKUP_ROW or self._literals is None:
+    def narrow(self, scan: DataFrame, layout: Layout) -> DataFrame:
+        """A file scan, with the values pushed into it or sieved out of it if that is worth it.
+
+        Texts can be pushed only into sorted files, but they sieve any.
+        """
+        column = layout.sorted_by
+        if not column or not isinstance(column.dataType, T.StringType | T.IntegralType):
             return scan
-        return scan.filter(f"{quote(column)} IN ({self._literals})" if self._literals else "false")
+        size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        can_skip = layout.sort_key in scan.columns and size >= self.rows * MIN_BYTES_PER_LOOKUP_ROW
+        if can_skip and (literals := self._literals) is not None:
+            return scan.filter(f"{quote(layout.sort_key)} IN ({literals})" if literals else "false")
+        least = max(MIN_SIEVED_BYTES, self.rows * MIN_BYTES_PER_SIEVE_ROW)
+        if size >= least and self.rows <= MAX_SIEVE_ROWS:
+            return self._sieve.candidates(scan, F.expr(_folded(column)))
+        return scan
+
+    @property
+    def _keys(self) -> DataFrame:
+        return self.values.selectExpr(f"{_folded(self.values.schema[0])} AS value").dropna()
 
     @cached_property
     def _literals(self) -> str | None:
-        column = self.values.schema[0]
-        if not isinstance(column.dataType, T.StringType | T.IntegralType):
-            return None
-        distinct = self.values.selectExpr(f"{_folded(column)} AS value").dropna().distinct()
-        found = distinct.limit(MAX_LOOKUP_VALUES + 1).toArrow()["value"].to_pylist()
+        found = self._keys.distinct().limit(MAX_LOOKUP_VALUES + 1).toArrow()["value"].to_pylist()
         if len(found) > MAX_LOOKUP_VALUES:
             return None
-        if _is_text(column):
+        if _is_text(self.values.schema[0]):
             return ", ".join(f"string(X'{value.encode().hex()}')" for value in found)
         return ", ".join(map(str, found))
 
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve.of(self._keys)
+
 
 def folder_name(column: str) -> str:
     """SQL for a text as part of a folder's name: itself if plain and short, else its digest."""

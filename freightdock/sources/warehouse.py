@@ -258,7 +258,8 @@ class Warehouse:
         self, table: str, folders: Sequence[str], schema: T.StructType, lookup: Lookup | None
     ) -> tuple[DataFrame, str]:
         """One scan of folders that are arranged alike, and SQL for a row's folder."""
-        key, count = Layout.of(table, schema).sort_key, _sorted_into(folders[0])
+        layout = Layout.of(table, schema)
+        key, count = layout.sort_key, _sorted_into(folders[0])
         columns = [quote(name) for name in schema.names]
         if lookup and key == FOLDED_KEY and count:
             schema = T.StructType([*schema, T.StructField(FOLDED_KEY, T.StringType())])
@@ -275,8 +276,8 @@ class Warehouse:
             rows = buckets.read_bucketed(self.spark, self.folder, folders, schema, key, count)
         else:
             rows = reader.parquet(*(f"{self.folder}/{name}" for name in folders))
-        if lookup and key in schema.names:
-            rows = lookup.narrow(rows, key)
+        if lookup:
+            rows = lookup.narrow(rows, layout)
         return rows.selectExpr(*columns), folder
 
     def _with_parent_period(self, children: DataFrame, parent: str) -> DataFrame:

@@ -12,9 +12,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _scans(node: JavaObject, above: tuple[str, ...]) -> Iterator[tuple[JavaObject, tuple]]:
+def _nodes(kind: str, node: JavaObject, above: tuple = ()) -> Iterator[tuple[JavaObject, tuple]]:
     name = node.getClass().getSimpleName()
-    if name == "FileSourceScanExec":
+    if name == kind:
         yield node, above
     if name == "AdaptiveSparkPlanExec":
         children = [node.executedPlan()]
@@ -25,14 +25,18 @@ def _scans(node: JavaObject, above: tuple[str, ...]) -> Iterator[tuple[JavaObjec
     else:
         children = [node.children().apply(at) for at in range(node.children().size())]
     for child in children:
-        yield from _scans(child, (name, *above))
+        yield from _nodes(kind, child, (name, *above))
+
+
+def _after_running(rows: DataFrame) -> JavaObject:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan()
 
 
 def scans_of(rows: DataFrame, table: str) -> dict[int, tuple[int, bool]]:
     """Run a plan. For each scan of a written table: its rows, and whether it is shuffled."""
-    rows.collect()
     found = {}
-    for scan, above in _scans(rows._jdf.queryExecution().executedPlan(), ()):
+    for scan, above in _nodes("FileSourceScanExec", _after_running(rows)):
         if f"/data/{table}/" in scan.relation().location().rootPaths().toString():
             users = (name for name in above if re.search("Join|Exchange|Aggregate", name))
             read = scan.metrics().apply("numOutputRows")
@@ -40,6 +44,15 @@ def scans_of(rows: DataFrame, table: str) -> dict[int, tuple[int, bool]]:
     return found
 
 
+def shuffles_of(rows: DataFrame, column: str = "") -> list[int]:
+    """Run a plan. The rows of each of its shuffles that has a column or field with that name."""
+    return [
+        exchange.metrics().apply("shuffleRecordsWritten").value()
+        for exchange, _ in _nodes("ShuffleExchangeExec", _after_running(rows))
+        if f"{column}:" in exchange.schema().catalogString()
+    ]
+
+
 def files_of(rows: DataFrame) -> list[Path]:
     return [Path(unquote(name).removeprefix("file:")) for name in rows.inputFiles()]
 

@@ -20,7 +20,7 @@ from freightdock.schemas import TABLES
 from freightdock.sources import buckets, layout
 from freightdock.sources.warehouse import FOLDER, Warehouse
 from tests.compare import tuples_of
-from tests.observed import files_of, scans_of
+from tests.observed import files_of, scans_of, shuffles_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -88,10 +88,36 @@ def test_a_small_report_reads_a_small_share_of_both_tables(spark, tmp_path, monk
         assert 0 < sum(rows for rows, _ in of_table.values()) <= 3 * 1000
 
 
+@pytest.mark.parametrize("is_sorted", [True, False])
+def test_a_report_with_too_many_keys_to_push_shuffles_few_stored_rows(
+    spark, tmp_path, monkeypatch, is_sorted
+):
+    warehouse, shuffled, write = filled(spark, tmp_path / "sorted", 30_000), [], Warehouse.write
+    if not is_sorted:
+        for table in WAYBILL.tables:
+            warehouse.read(table).write.parquet(f"{tmp_path}/plain/{table}.parquet")
+        warehouse = Warehouse(spark, tmp_path / "plain")
+
+    def watch_and_write(self, table, rows, replaces=(), **settings):
+        shuffled.extend(shuffles_of(rows) if replaces == () and table != "change_log" else ())
+        return write(self, table, rows, replaces, **settings)
+
+    monkeypatch.setattr(Warehouse, "write", watch_and_write)
+    monkeypatch.setattr(layout, "MAX_LOOKUP_VALUES", 100)
+    monkeypatch.setattr(layout, "MIN_SIEVED_BYTES", 0)
+    with sql_settings(spark, NO_BROADCASTS):
+        counts, _ = load_watching_scans(warehouse, 400, "'э' || (id * 100 - 99)", ignore_case=True)
+    assert counts == [100, 400, 399]
+    assert 400 <= max(shuffled) < 1000
+
+
+@pytest.mark.parametrize("is_sieved", [False, True])
 def test_many_children_are_joined_where_they_lie_and_a_crowd_is_kept_out_of_the_buckets(
-    spark, tmp_path, monkeypatch
+    spark, tmp_path, monkeypatch, is_sieved
 ):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1400)
+    for limit in ("MIN_SIEVED_BYTES", "MIN_BYTES_PER_SIEVE_ROW") if is_sieved else ():
+        monkeypatch.setattr(layout, limit, 0)
     warehouse = filled(spark, tmp_path / "a, b", 3000, owner="if(id > 4000, 3, (id + 1) DIV 2)")
     parents = warehouse.read("waybills").select("waybill_id")
     expected = tuples_of(with_children(parents, warehouse.read("wagons"), "n"), "wagon_id", "n")
