@@ -1,9 +1,10 @@
 """Finding the faults of chat conversations, and repairing their structure at the least cost.
 
-Faults are found by Spark, on digests of the texts. The search for edits (see ``edit_search``) sees
-only each row's role and fault. A long conversation is searched in stretches, side by side, whose
-solutions are then the stages of a search one level up. So no task holds a conversation's rows, and
-the result is the same as that of one search over all of them.
+Faults are found by Spark. The search for edits (see ``edit_search``) sees only each row's role and
+fault. A short conversation is shuffled once, and then judged, searched and repaired in one task. A
+long one is searched in stretches, side by side, whose solutions are then the stages of a search one
+level up. So no task holds more than a stretch of a conversation's rows, and the result is the same
+as that of one search over all of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import lru_cache, partial, reduce
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightdock.llm import edit_search
@@ -33,6 +34,7 @@ from freightdock.llm.edit_search import (
 from freightdock.llm.rows import whole_text
 from freightdock.llm.tasks import Batches, map_batches
 from freightdock.operators.ordering import along_groups
+from freightdock.operators.sieve import Sieve
 from freightdock.operators.skew import skew_join
 from freightdock.runtime import materialise, ship_library
 
@@ -46,6 +48,10 @@ _MOVE = pa.struct(
     {"entry": pa.string(), "edits": pa.string(), "cost": pa.int64(), "state": pa.string()}
 )
 _PLACES_PER_BATCH = 50_000
+_ORDER = ("turn", "role", "text")
+
+# A conversation with more text than this is never gathered in one row.
+_SHORT_BYTES = 1 << 18
 
 # Joins the members of a stretch, given whether it opens its conversation and whether it closes it.
 Solver = Callable[[list, bool, bool], Stage]
@@ -87,46 +93,81 @@ def repair_conversations(
     given = rows.filter("conv_id IS NOT NULL").select(
         "conv_id", F.col("turn").cast("long"), whole_text("role"), whole_text()
     )
-    ordered = along_groups(given, ["conv_id"], ["turn", "role", "text"], previous=["turn", "role"])
-    judged = materialise(_with_faults(ordered))
+    ship_library(rows.sparkSession)
+    is_long = f"count(*) > {stretch} OR sum(octet_length(role || text)) > {_SHORT_BYTES}"
+    lengths = given.groupBy("conv_id").agg(F.expr(is_long).alias("is_long"))
+    sieve, conv_id = Sieve.of(lengths.filter("is_long").select("conv_id")), F.col("conv_id")
+    if sieve.table.isEmpty():
+        return _repair_short(given, costs)
+    short = _repair_short(sieve.others(given, conv_id), costs)
+    long = _repair_in_stretches(sieve.candidates(given, conv_id), costs, stretch)
+    return Repair(short.summary.unionByName(long.summary), short.turns.unionByName(long.turns))
+
+
+def _repair_short(rows: DataFrame, costs: EditCosts) -> Repair:
+    """Repair conversations that fit one search. All steps share one shuffle by ``conv_id``."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in ("turn", "role")}
+    ordered = rows.withColumns({"position": F.row_number().over(in_order), **previous})
+    first = F.min("position").over(Window.partitionBy("conv_id", "role", "text"))
+    judged = _with_duplicates(ordered.select("*", *_findings(), first.alias("first")))
+    gathered = judged.groupBy("conv_id").agg(
+        *_fault_counts(),
+        _in_order(F.struct("initial", "fault")).alias("stage"),
+        _in_order(F.struct(*_ORDER)).alias("said"),
+    )
+    best = _joint_stage(partial(_solve_rows, costs=costs), F.lit(1), F.lit(1))[0]
+    solved = gathered.withColumns({"cost": best["cost"], "audit": best["edits"]}).drop("stage")
+    return Repair(solved.drop("said"), _applied_in_place(solved))
+
+
+def _repair_in_stretches(rows: DataFrame, costs: EditCosts, stretch: int) -> Repair:
+    """Repair conversations of any length. Repeated rows are found by their digests."""
+    ordered = along_groups(rows, ["conv_id"], _ORDER, previous=["turn", "role"])
+    digest = F.expr("unhex(sha2(sha2(role, 256) || text, 256)) AS digest")
+    narrow = materialise(ordered.select("conv_id", "position", "group_size", *_findings(), digest))
+    same = ["conv_id", "digest"]
+    firsts = narrow.groupBy(*same).agg(F.min("position").alias("first"), F.count("*").alias("rows"))
+    compared = skew_join(narrow, firsts.filter("rows > 1"), same, "left")
+    judged = materialise(_with_duplicates(compared).drop("digest", "first", "rows"))
     plans = materialise(_cheapest_repairs(judged, costs, stretch))
-    return Repair(_fault_counts(judged).join(plans, "conv_id"), _applied(plans, ordered))
+    counts = judged.groupBy("conv_id").agg(*_fault_counts())
+    return Repair(counts.join(plans, "conv_id"), _applied(plans, ordered))
 
 
-def _with_faults(ordered: DataFrame) -> DataFrame:
-    """Each row's ``fault``, and what else the search and the summary need, without its text."""
+def _findings() -> list[Column]:
+    """What the search and the summary need to know of a row, but for whether it is repeated."""
     last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     initials = F.expr("left(previous_role, 1) || left(role, 1)")
-    narrow = materialise(
-        ordered.select(
-            *("conv_id", "position", "group_size", F.expr("left(role, 1) AS initial")),
-            F.expr("greatest(try_subtract(turn, previous_turn) - 1, 0) AS gap"),
-            (~initials.isin(*LEGAL_PAIRS)).alias("is_illegal"),
-            F.when(last == "", BLANK).when(~last.isin(*_SENTENCE_ENDS), TRUNCATED).alias("fault"),
-            F.expr("unhex(sha2(sha2(role, 256) || text, 256)) AS digest"),
-        )
-    )
-    same = ["conv_id", "digest"]
-    firsts = narrow.groupBy(*same).agg(F.min("position").alias("first"), F.count("*").alias("rows"))
+    return [
+        F.expr("left(role, 1) AS initial"),
+        F.expr("greatest(try_subtract(turn, previous_turn) - 1, 0) AS gap"),
+        (~initials.isin(*LEGAL_PAIRS)).alias("is_illegal"),
+        F.when(last == "", BLANK).when(~last.isin(*_SENTENCE_ENDS), TRUNCATED).alias("fault"),
+    ]
+
+
+def _with_duplicates(rows: DataFrame) -> DataFrame:
+    """Mark the rows that come after the ``first`` with their role and text."""
     is_repeat = (F.col("position") > F.col("first")) & ~F.col("fault").eqNullSafe(BLANK)
-    return (
-        skew_join(narrow, firsts.filter("rows > 1"), same, "left")
-        .withColumn("fault", F.when(is_repeat, DUPLICATE).otherwise(F.col("fault")))
-        .drop("digest", "first", "rows")
-    )
+    return rows.withColumn("fault", F.when(is_repeat, DUPLICATE).otherwise(F.col("fault")))
 
 
-def _fault_counts(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("conv_id").agg(
+def _fault_counts() -> list[Column]:
+    return [
         F.try_sum("gap").alias("gaps"),
         *(F.count_if(F.col("fault") == name).alias(name) for name in (BLANK, DUPLICATE, TRUNCATED)),
         F.count_if("is_illegal").alias("illegal"),
-    )
+    ]
+
+
+def _in_order(value: Column) -> Column:
+    """A group's values by their ``position``."""
+    return F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))["value"]
 
 
 def _cheapest_repairs(judged: DataFrame, costs: EditCosts, stretch: int) -> DataFrame:
     """The ``cost`` and ``audit`` of each conversation, from as many levels as the longest needs."""
-    ship_library(judged.sparkSession)
     longest = judged.agg(F.max("group_size")).first()[0] or 0
     stages = judged.withColumn("stage", F.struct("initial", "fault"))
     solve, finished = partial(_solve_rows, costs=costs), []
@@ -146,19 +187,24 @@ def _cheapest_repairs(judged: DataFrame, costs: EditCosts, stretch: int) -> Data
 def _solve_stretches(stages: DataFrame, stretch: int, solve: Solver) -> DataFrame:
     """Replace each ``stretch`` rows of a conversation by one, with their joint stage."""
 
+    def shrunk(name: str) -> Column:
+        return F.expr(f"({name} - 1) DIV {stretch} + 1 AS {name}")
+
+    members = _in_order(F.col("stage")).alias("stage")
+    grouped = stages.groupBy("conv_id", shrunk("position"), shrunk("group_size")).agg(members)
+    return grouped.withColumn("stage", _joint_stage(solve, F.col("position"), F.col("group_size")))
+
+
+def _joint_stage(solve: Solver, position: Column, size: Column) -> Column:
+    """The moves through all members in ``stage``, a stretch at ``position`` among ``size``."""
+
     def solve_all(stretches: pa.Array, positions: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = zip(stretches.to_pylist(), positions.to_pylist(), sizes.to_pylist())
-        solved = (solve(members, at == 1, at == size) for members, at, size in rows)
+        solved = (solve(members, at == 1, at == last) for members, at, last in rows)
         moves = [[(entry, *move) for entry in stage for move in stage[entry]] for stage in solved]
         return pa.array(moves, pa.list_(_MOVE))
 
-    def shrunk(name: str) -> Column:
-        return F.expr(f"({name} - 1) DIV {stretch} + 1 AS {name}")
-
-    members = F.sort_array(F.collect_list(F.struct("position", "stage")))["stage"].alias("stage")
-    grouped = stages.groupBy("conv_id", shrunk("position"), shrunk("group_size")).agg(members)
-    joint = F.arrow_udf(solve_all, _MOVES)("stage", "position", "group_size")
-    return grouped.withColumn("stage", joint)
+    return F.arrow_udf(solve_all, _MOVES)("stage", position, size)
 
 
 def _solve_rows(rows: list[dict], is_first: bool, is_last: bool, costs: EditCosts) -> Stage:
@@ -181,13 +227,34 @@ def _solve_stages(solved: list[list[dict]], is_first: bool, is_last: bool) -> St
     return edit_search.joined(stages, is_first)
 
 
+def _applied_in_place(solved: DataFrame) -> DataFrame:
+    """Carry out audits that have their conversation's rows beside them, in ``said``."""
+
+    def count_but(edit: str, edits: str) -> str:
+        return f"length(replace({edits}, '{edit}', ''))"
+
+    edits = solved.selectExpr("*", "posexplode(split(audit, '')) AS (step, edit)")
+    earlier = "left(audit, step)"
+    placed = edits.filter(F.col("edit") != DELETE).selectExpr(
+        *("conv_id", "edit", f"{count_but(DELETE, 'audit')} AS size"),
+        f"bigint({count_but(DELETE, earlier)}) AS place",
+        f"if(edit = '{INSERT}', NULL, said[{count_but(INSERT, earlier)}]) AS own",
+    )
+    due = "if((size - place) % 2 = 1, 'assistant', 'user') AS due"
+    return _as_turns(placed.selectExpr("conv_id", "place", "edit", due, "own.*"))
+
+
 def _applied(plans: DataFrame, ordered: DataFrame) -> DataFrame:
     """Carry out the audits. Rows are matched one by one, so a long conversation spreads out."""
     schema = f"{plans.select('conv_id').schema.toDDL()}, place bigint, position bigint"
     schema += ", edit string, due string"
     places = map_batches(plans.select("conv_id", "audit"), _places, schema)
     texts = ordered.select("conv_id", "position", "turn", "role", "text")
-    return places.join(texts, ["conv_id", "position"], "left").selectExpr(
+    return _as_turns(places.join(texts, ["conv_id", "position"], "left"))
+
+
+def _as_turns(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr(
         *("conv_id", "place", f"if(edit = '{KEEP}', role, due) AS role"),
         *("coalesce(text, '') AS text", "edit", "turn"),
     )
