@@ -26,6 +26,7 @@ from freightdock.llm.domains import DomainModel
 from freightdock.llm.rows import document_key, uniform
 from freightdock.llm.tasks import Batches, map_batches
 from freightdock.llm.vectors import as_matrix
+from freightdock.operators.sieve import Sieve
 from freightdock.operators.skew import skew_join
 from freightdock.runtime import materialise
 
@@ -48,11 +49,19 @@ class Mix:
     converged: bool
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """Each row of the documents that were fitted, unchanged, as often as its ``copies`` say."""
-        copies = self.rates.groupBy("key").agg(F.max("copies").alias("copies"))
-        keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-        drawn = skew_join(keyed, copies.filter("copies > 0"), ["key"], "inner")
-        return drawn.selectExpr("row", "explode(sequence(1L, copies))").select("row.*")
+        """Each row of the documents that were fitted, unchanged, as often as its ``copies`` say.
+
+        Rows with one copy, which are most in a mild mix, are not shuffled. A row that was not
+        fitted has one copy too.
+        """
+        copies = self.rates.filter("copies != 1").groupBy("key").agg(F.max("copies").alias("n"))
+        copies = materialise(copies)
+        sieve, doc_id = Sieve.of(copies.select("key.doc_id")), F.col("doc_id")
+        doubtful = sieve.candidates(docs, doc_id)
+        keyed = doubtful.select(document_key().alias("key"), F.struct("*").alias("row"))
+        drawn = skew_join(keyed, copies, ["key"], "left").fillna({"n": 1}).filter("n > 0")
+        repeated = drawn.selectExpr("row", "explode(sequence(1L, n))").select("row.*")
+        return sieve.others(docs, doc_id).union(repeated)
 
 
 def fit_mix(

@@ -24,6 +24,7 @@ from freightdock.llm.groups import with_component, with_parts
 from freightdock.llm.rows import DOCUMENT_KEY_TYPE, document_key
 from freightdock.llm.tasks import Batches, as_arrays, as_bytes, map_batches, map_groups, portions
 from freightdock.operators.components import unite
+from freightdock.operators.sieve import Sieve
 from freightdock.operators.skew import greatest_per, skew_join
 from freightdock.runtime import materialise
 
@@ -88,11 +89,19 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group of ``simhash_groups``."""
-    leaders = simhash_groups(docs, shingle_words, radius).filter("kept").select("key").distinct()
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    """Keep exactly one row, with all its columns, of each group of ``simhash_groups``.
+
+    Only the rows that may have to go are shuffled; all others stay in the task that reads them.
+    """
+    groups = simhash_groups(docs, shingle_words, radius)
+    verdicts = groups.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    losing = materialise(verdicts.filter("NOT kept OR n > 1"))
+    sieve, doc_id = Sieve.of(losing.select("key.doc_id")), F.col("doc_id")
+    doubtful = sieve.candidates(docs, doc_id)
+    keyed = doubtful.select(document_key().alias("key"), F.struct("*").alias("row"))
     once = greatest_per(keyed, ["key"], [F.col("row").dropFields("text").cast("string")])
-    return once.join(leaders, "key", "left_semi").select("row.*")
+    spared = once.join(losing.filter("NOT kept"), "key", "left_anti").select("row.*")
+    return sieve.others(docs, doc_id).union(spared)
 
 
 def tree_masks(fingerprints: int, radius: int) -> list[int]:

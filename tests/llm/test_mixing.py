@@ -11,6 +11,7 @@ from freightdock.llm.mixing import fit_mix
 from freightdock.llm.queries import mixing_rates
 from tests.compare import rows_of, tuples_of
 from tests.llm.helpers import as_documents
+from tests.observed import shuffles_of
 
 WORDS = {
     "code": "def return import class lambda yield".split(),
@@ -113,3 +114,11 @@ def test_the_sample_is_evened_out_by_language(spark, sample_dir, sample):
     before = tokens_by_domain(rates, lambda row: 1)
     targets = before.sum() * np.sqrt(before) / np.sqrt(before).sum()
     assert tokens_by_domain(rates, lambda row: row["rate"]) == pytest.approx(targets, rel=1e-3)
+
+
+def test_texts_with_one_copy_are_not_shuffled(model, docs):
+    mix = fit_mix(docs, model, temperature=1.2)
+    copies, mixed = dict(tuples_of(mix.rates, "doc_id", "copies")), mix.resample(docs)
+    assert Counter(doc_id for (doc_id,) in tuples_of(mixed, "doc_id")) == Counter(copies)
+    others = sum(count != 1 for count in copies.values())
+    assert sum(shuffles_of(mixed, "text")) <= others < len(copies) / 3

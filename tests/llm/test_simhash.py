@@ -12,6 +12,7 @@ from freightdock.llm.simhash import drop_near_duplicates, fingerprint, simhash_g
 from tests.by_hand.groups import least_connected
 from tests.compare import tuples_of
 from tests.llm.helpers import as_documents, prose
+from tests.observed import shuffles_of
 
 
 def plain_fingerprint(text):
@@ -80,3 +81,12 @@ def test_one_row_of_each_group_of_odd_rows_stays(odd_docs, odd_rows):
 def test_the_sample_equals_brute_force(spark, sample_dir, sample):
     expected = plain_groups(sample("documents", "doc_id", "text"))
     assert tuples_of(simhash_duplicates(spark, sample_dir)) == expected
+
+
+def test_only_the_texts_that_may_have_to_go_are_shuffled(spark):
+    chance = random.Random(5)
+    rows = [(doc_id, prose(chance, 40)) for doc_id in [None, *range(300)]]
+    copies = [(1000 + doc_id, text) for doc_id, text in rows[1:11]] + [rows[0], rows[20]]
+    kept = drop_near_duplicates(as_documents(spark, rows + copies))
+    assert len(found := tuples_of(kept, "doc_id", "text")) == 301 and set(found) == set(rows)
+    assert 0 < sum(shuffles_of(kept, "text")) <= 14
