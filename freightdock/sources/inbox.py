@@ -50,11 +50,11 @@ class Inbox:
         root = Folder(spark, folder)
         if not root.exists():
             raise FileNotFoundError(f"there is nothing at {root.uri}")
-        number = ("src_table", "file_id", "is_folder")
+        number = ("src_table", "file_id", "is_pending")
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         twin = F.min(F.struct("path", "shown")).over(Window.partitionBy(*number))
-        clash = "min(if(twin.path < path AND NOT is_folder, twin.shown || ' and ' || shown, NULL))"
-        figures = [*_SIZES, f"{clash} AS clash", "count_if(is_folder) AS folders"]
+        clash = "min(if(twin.path < path AND NOT is_pending, twin.shown || ' and ' || shown, NULL))"
+        figures = [*_SIZES, f"{clash} AS clash", "count_if(is_pending) AS pending"]
 
         entries = listing.first_level(spark, root.uri, encoding)
         while True:
@@ -67,7 +67,7 @@ class Inbox:
             )
             if seen.get["clash"]:
                 raise ReportError(f"{seen.get['clash']} have the same number")
-            if not seen.get["folders"]:
+            if not seen.get["pending"]:
                 files = entries.select(*FILE_COLUMNS, "inbox", "path", "modified_ns")
                 return cls(files, seen.get["total"], seen.get["largest"])
 

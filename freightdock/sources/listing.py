@@ -1,5 +1,8 @@
 """Listing a folder tree level by level, with the folders of each level spread over Spark tasks.
 
+A mounted file system lists names quickly, but takes a request per file for its size and time. So
+the task of a very large folder only passes most of its names on, and all tasks look them up.
+
 Paths are bytes, because a sender's file names need not be valid in any one encoding.
 """
 
@@ -7,30 +10,34 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from freightdock.runtime import ship_library
 from freightdock.sources.loose_files import Batches, full_names_of, full_path, locate
 
+# The task that lists a mounted folder looks up at most so many of its entries itself.
+LOOKUPS_PER_FOLDER = 10_000
+
 _LAYOUT = (
-    "path binary, is_folder boolean, byte_count bigint, modified_ns bigint, shown string, "
+    "path binary, is_pending boolean, byte_count bigint, modified_ns bigint, shown string, "
     "full_names array<string>"
 )
 _ENTRIES_PER_BATCH = 10_000
 
 
 class Entry(NamedTuple):
-    """A file, or a folder not yet listed. ``path`` is relative to the root, ``shown`` its text."""
+    """A file, or a path yet to be opened. ``path`` is relative to the root, ``shown`` its text."""
 
     path: bytes
-    is_folder: bool
+    is_pending: bool
     byte_count: int = 0
     modified_ns: int = 0
     shown: str = ""
@@ -46,7 +53,7 @@ def first_level(spark: SparkSession, root: str, encoding: str) -> DataFrame:
 
 
 def next_level(entries: DataFrame, root: str, encoding: str) -> DataFrame:
-    """The same files, and in place of each folder what it holds."""
+    """The same files, and in place of each pending path the file that it is or what it holds."""
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _opened(entries.select(*Entry._fields).repartition(tasks, "path"), root, encoding)
 
@@ -61,9 +68,9 @@ def _open_folders(batches: Batches, root: str, encoding: str) -> Batches:
         return entry._replace(shown=shown, full_names=full_names_of(root, entry.path))
 
     for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"]))
-        folders = batch["path"].filter(batch["is_folder"]).to_pylist()
-        found = (described(entry) for folder in folders for entry in _visible_entries(root, folder))
+        yield batch.filter(pc.invert(batch["is_pending"]))
+        pending = batch["path"].filter(batch["is_pending"]).to_pylist()
+        found = (described(entry) for path in pending for entry in _visible_entries(root, path))
         while some := list(islice(found, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(batch.schema)))
 
@@ -75,18 +82,24 @@ def _as_text(name: bytes, encoding: str) -> str:
         return name.decode(encoding, "replace")
 
 
-def _visible_entries(root: str, folder: bytes) -> Iterator[Entry]:
-    filesystem, location = locate(root)[0], full_path(root, folder)
-    if not folder and (top := filesystem.get_file_info(location)).is_file:
-        yield _remote_entry(top)._replace(path=b"")
+def _visible_entries(root: str, path: bytes) -> Iterator[Entry]:
+    """The file at ``path`` or the entries of the folder there; nothing if it has vanished."""
+    filesystem, location = locate(root)[0], full_path(root, path)
+    info = filesystem.get_file_info(location)
+    if not path and info.type == FileType.NotFound:
+        raise FileNotFoundError(f"an executor finds nothing at {root}")
+    if info.is_file:
+        yield Entry(path, False, info.size, info.mtime_ns or 0)
+    if info.type != FileType.Directory:
         return
     if isinstance(filesystem, LocalFileSystem):
         entries = _local_entries(location)
     else:
-        entries = map(_remote_entry, filesystem.get_file_info(FileSelector(location.decode())))
+        selector = FileSelector(location.decode(), allow_not_found=True)
+        entries = map(_remote_entry, filesystem.get_file_info(selector))
     for entry in entries:
         if not entry.path.startswith((b".", b"_")):
-            yield entry._replace(path=folder + b"/" + entry.path if folder else entry.path)
+            yield entry._replace(path=path + b"/" + entry.path if path else entry.path)
 
 
 def _remote_entry(info: FileInfo) -> Entry:
@@ -96,12 +109,10 @@ def _remote_entry(info: FileInfo) -> Entry:
 
 def _local_entries(folder: bytes) -> Iterator[Entry]:
     """Streamed, so a folder may hold any number of files. Those that vanish are passed over."""
-    with os.scandir(folder) as found:
-        for entry in found:
-            try:
-                if entry.is_dir():
+    with suppress(FileNotFoundError), os.scandir(folder) as found:
+        for number, entry in enumerate(found):
+            with suppress(FileNotFoundError):
+                if number >= LOOKUPS_PER_FOLDER or entry.is_dir():
                     yield Entry(entry.name, True)
                 elif entry.is_file():
                     yield Entry(entry.name, False, entry.stat().st_size, entry.stat().st_mtime_ns)
-            except FileNotFoundError:
-                continue
