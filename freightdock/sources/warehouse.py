@@ -124,6 +124,14 @@ class Warehouse:
         """What a table consists of now: written folders, and partitions of its base."""
         return self._state(table)["folders"] if self.has(table) else []
 
+    def plain_partitions(self, table: str) -> list[list[str]]:
+        """The folders of a table that were written here without buckets, a list per partition."""
+        partitions = defaultdict(list)
+        for name in self.folders(table):
+            if not name.startswith(_BASE) and _sorted_into(name) <= 1:
+                partitions[name.partition("=")[2]].append(name)
+        return list(partitions.values())
+
     def highest_id(self, table: str) -> int:
         """The highest id that a stored table has ever held; at least 0.
 
@@ -168,6 +176,12 @@ class Warehouse:
         located = (rows.selectExpr("*", f"{folder} AS {FOLDER}") for rows, folder in scans)
         return reduce(DataFrame.union, located)
 
+    def hidden_columns(self, folders: Sequence[str]) -> list[T.StructField]:
+        """The hidden columns that any of some written folders was given, from their footers."""
+        paths = (f"{self.folder}/{name}" for name in folders)
+        columns = self.spark.read.parquet(*paths, mergeSchema=True).drop(FOLDED_KEY).schema
+        return [column for column in columns if column.name.startswith("_")]
+
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one write, hidden columns included."""
         schema, paths = _parsed(part.schema), [f"{self.folder}/{name}" for name in part.folders]

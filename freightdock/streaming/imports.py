@@ -7,14 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from freightdock.intake.verdicts import REFUSED_FILES
+from freightdock.maintenance.compaction import FAN_IN, merge_small_folders
 from freightdock.plans.imports import import_reports
 from freightdock.plans.mapping import RuleBook
-from freightdock.plans.run import Run, is_closed
+from freightdock.plans.run import STEP_RESULTS, Run, is_closed
 from freightdock.plans.spec import LoadOptions
+from freightdock.schemas import STORED_TABLES
 from freightdock.sources.reports import ArchivedReports, ReportFormat
 from freightdock.sources.warehouse import Warehouse
 from freightdock.streaming.sinks import start_stream
 
+# What every import appends to, but for the quarantines: a reload needs each load's folder apart.
+GROWING_TABLES = (*STORED_TABLES, "change_log", STEP_RESULTS, REFUSED_FILES)
+
 
 def start_imports(
     files: DataFrame,
@@ -25,12 +31,14 @@ def start_imports(
     report_format: ReportFormat = ReportFormat(),
     options: LoadOptions = LoadOptions(),
     interval: str | None = None,
+    merge_at: int = FAN_IN,
 ) -> StreamingQuery:
     """Import a stream of files laid out like ``report_files``, each as a report of its own.
 
     A micro-batch is one file-by-file import, so as long as files arrive in ``file_id`` order it
     does not matter how they fall into batches. It is also one named run: a batch that crashed
-    half-way goes on where it stopped, and ids that were given stay.
+    half-way goes on where it stopped, and ids that were given stay. Between batches, small folders
+    are merged wherever a partition has ``merge_at`` of about one size.
     """
 
     def import_batch(batch: DataFrame, label: str) -> None:
@@ -39,6 +47,7 @@ def start_imports(
         run = Run(warehouse, label, keep_going=False)
         reports = ArchivedReports(batch, report_format)
         import_reports(run, reports, rules, sources, options=options, file_by_file=True)
+        merge_small_folders(warehouse, GROWING_TABLES, merge_at)
 
     name = "_".join(["imports", *(sources or [])])
     return start_stream(files, warehouse, name, import_batch, interval)

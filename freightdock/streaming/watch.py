@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdock.intake.verdicts import ACCEPTED
+from freightdock.maintenance.compaction import FAN_IN, merge_small_folders
 from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import load_reports
 from freightdock.plans.load import Load
@@ -32,6 +33,7 @@ from freightdock.runtime import in_parallel, materialise
 from freightdock.sources.inbox import Inbox, InboxReports
 from freightdock.sources.reports import FILE_COLUMNS, ReportFormat, Reports, decoded
 from freightdock.sources.warehouse import WHOLE_TABLE, Part, Warehouse
+from freightdock.streaming.imports import GROWING_TABLES
 
 SEEN_FILES = "seen_files"
 ARRIVED_BYTES = "arrived_bytes"
@@ -50,13 +52,15 @@ def import_new_files(
     *,
     report_format: ReportFormat = ReportFormat(),
     options: LoadOptions = LoadOptions(),
+    merge_at: int = FAN_IN,
 ) -> list[Run]:
     """Import each delivery that no earlier call has seen, as a report of its own.
 
     Every delivery gets a row in ``deliveries``: its ``delivery_no`` at its path, its ``verdict``,
     and how many documents it ``inserted``, ``updated`` and really ``changed`` and how many
     ``children`` it added. No file is moved or deleted. One that changes while it is being read is
-    left for the next call.
+    left for the next call. After an import, small folders are merged wherever a partition has
+    ``merge_at`` of about one size.
     """
     finish = partial(_finish_last_arrivals, warehouse, rules, report_format, options)
     runs = finish()
@@ -64,7 +68,9 @@ def import_new_files(
     new = _new_deliveries(listed if sources is None else listed.of_sources(sources), warehouse)
     if not new.isEmpty():
         _take_in(new, warehouse, sources, report_format)
-    return runs + finish()
+    if runs := runs + finish():
+        merge_small_folders(warehouse, [*GROWING_TABLES, SEEN_FILES, DELIVERIES], merge_at)
+    return runs
 
 
 def _new_deliveries(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
