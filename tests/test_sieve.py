@@ -1,11 +1,16 @@
 """The sieve that keeps rows without a partner out of a join."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from freightdock.catalog import named_queries
 from freightdock.operators.sieve import Sieve
+from freightdock.sources import layout
 from tests.compare import tuples_of
 from tests.observed import shuffles_of
+from tests.test_against_plain_python import assert_as_by_hand
 
 
 @pytest.mark.parametrize("words, most", [(1 << 21, 2010), (1000, 2500), (1, 20_000)])
@@ -32,3 +37,12 @@ def test_nothing_gets_through_a_sieve_of_no_keys(spark):
     rows, sieve = spark.range(5), Sieve.of(spark.range(0))
     assert sieve.candidates(rows, F.col("id")).isEmpty()
     assert sieve.others(rows, F.col("id")).count() == 5
+
+
+@pytest.mark.parametrize("name", ["import_inbox", "undo_imports"])
+def test_sieving_the_stored_tables_changes_no_result(spark, messy_dir, monkeypatch, name):
+    for limit in ("MAX_LOOKUP_VALUES", "MIN_SIEVED_BYTES", "MIN_BYTES_PER_SIEVE_ROW"):
+        monkeypatch.setattr(layout, limit, 0)
+    with patch.object(Sieve, "of", wraps=Sieve.of) as built:
+        assert_as_by_hand(named_queries()[name](spark, messy_dir), messy_dir, name)
+    assert built.called
