@@ -68,10 +68,15 @@ class Repair:
     turns
         The repaired conversations: ``conv_id``, ``place`` from 0, ``role``, ``text``, the ``edit``
         that gave the row, and its original ``turn``.
+    chats
+        Both from a single search, with turns as arrays of ``messages``, as trainers read them.
+        A conversation's ``part`` 0 has its summary, and all its messages if it ``is_whole``. If
+        not, it may be too long for one row, and they follow in the parts from 1 on.
     """
 
     summary: DataFrame
     turns: DataFrame
+    chats: DataFrame
 
 
 def repair_conversations(
@@ -101,7 +106,7 @@ def repair_conversations(
         return _repair_short(given, costs)
     short = _repair_short(sieve.others(given, conv_id), costs)
     long = _repair_in_stretches(sieve.candidates(given, conv_id), costs, stretch)
-    return Repair(short.summary.unionByName(long.summary), short.turns.unionByName(long.turns))
+    return Repair(*map(DataFrame.unionByName, vars(short).values(), vars(long).values()))
 
 
 def _repair_short(rows: DataFrame, costs: EditCosts) -> Repair:
@@ -118,7 +123,11 @@ def _repair_short(rows: DataFrame, costs: EditCosts) -> Repair:
     )
     best = _joint_stage(partial(_solve_rows, costs=costs), F.lit(1), F.lit(1))[0]
     solved = gathered.withColumns({"cost": best["cost"], "audit": best["edits"]}).drop("stage")
-    return Repair(solved.drop("said"), _applied_in_place(solved))
+    messages = _applied_in_place()
+    turns = solved.select("conv_id", F.posexplode(messages).alias("place", "message"))
+    whole = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True), "messages": messages}
+    chats = solved.withColumns(whole).drop("said")
+    return Repair(solved.drop("said"), turns.select("conv_id", "place", "message.*"), chats)
 
 
 def _repair_in_stretches(rows: DataFrame, costs: EditCosts, stretch: int) -> Repair:
@@ -132,7 +141,11 @@ def _repair_in_stretches(rows: DataFrame, costs: EditCosts, stretch: int) -> Rep
     judged = materialise(_with_duplicates(compared).drop("digest", "first", "rows"))
     plans = materialise(_cheapest_repairs(judged, costs, stretch))
     counts = judged.groupBy("conv_id").agg(*_fault_counts())
-    return Repair(counts.join(plans, "conv_id"), _applied(plans, ordered))
+    summary, turns = counts.join(plans, "conv_id"), _applied(plans, ordered)
+    heads = summary.selectExpr("*", "0L AS part", "false AS is_whole", "array() AS messages")
+    message = "array(struct(role, text, edit, turn)) AS messages"
+    parts = turns.selectExpr("conv_id", "place + 1 AS part", "false AS is_whole", message)
+    return Repair(summary, turns, heads.unionByName(parts, allowMissingColumns=True))
 
 
 def _findings() -> list[Column]:
@@ -227,21 +240,21 @@ def _solve_stages(solved: list[list[dict]], is_first: bool, is_last: bool) -> St
     return edit_search.joined(stages, is_first)
 
 
-def _applied_in_place(solved: DataFrame) -> DataFrame:
-    """Carry out audits that have their conversation's rows beside them, in ``said``."""
+def _applied_in_place() -> Column:
+    """The messages that an ``audit`` makes of its conversation's rows, which are in ``said``."""
 
-    def count_but(edit: str, edits: str) -> str:
-        return f"length(replace({edits}, '{edit}', ''))"
+    def with_own_row(edit: Column, step: Column) -> Column:
+        rows_before = F.length(F.replace(F.left("audit", step), F.lit(INSERT)))
+        own = F.when(edit != INSERT, F.get("said", rows_before))
+        return F.struct(edit.alias("edit"), own.alias("own"))
 
-    edits = solved.selectExpr("*", "posexplode(split(audit, '')) AS (step, edit)")
-    earlier = "left(audit, step)"
-    placed = edits.filter(F.col("edit") != DELETE).selectExpr(
-        *("conv_id", "edit", f"{count_but(DELETE, 'audit')} AS size"),
-        f"bigint({count_but(DELETE, earlier)}) AS place",
-        f"if(edit = '{INSERT}', NULL, said[{count_but(INSERT, earlier)}]) AS own",
-    )
-    due = "if((size - place) % 2 = 1, 'assistant', 'user') AS due"
-    return _as_turns(placed.selectExpr("conv_id", "place", "edit", due, "own.*"))
+    def as_message(step: Column, place: Column) -> Column:
+        size = F.length(F.replace("audit", F.lit(DELETE)))
+        due = F.when((size - place) % 2 == 1, "assistant").otherwise("user")
+        return F.struct(*_message(step["edit"], step["own"], due))
+
+    steps = F.transform(F.split("audit", ""), with_own_row)
+    return F.transform(F.filter(steps, lambda step: step["edit"] != DELETE), as_message)
 
 
 def _applied(plans: DataFrame, ordered: DataFrame) -> DataFrame:
@@ -249,15 +262,16 @@ def _applied(plans: DataFrame, ordered: DataFrame) -> DataFrame:
     schema = f"{plans.select('conv_id').schema.toDDL()}, place bigint, position bigint"
     schema += ", edit string, due string"
     places = map_batches(plans.select("conv_id", "audit"), _places, schema)
-    texts = ordered.select("conv_id", "position", "turn", "role", "text")
-    return _as_turns(places.join(texts, ["conv_id", "position"], "left"))
+    texts = ordered.select("conv_id", "position", F.struct(*_ORDER).alias("own"))
+    placed = places.join(texts, ["conv_id", "position"], "left")
+    return placed.select("conv_id", "place", *_message(*map(F.col, ("edit", "own", "due"))))
 
 
-def _as_turns(placed: DataFrame) -> DataFrame:
-    return placed.selectExpr(
-        *("conv_id", "place", f"if(edit = '{KEEP}', role, due) AS role"),
-        *("coalesce(text, '') AS text", "edit", "turn"),
-    )
+def _message(edit: Column, own: Column, due: Column) -> list[Column]:
+    """A repaired turn, from its edit, its ``own`` row if it has one and the role that is due."""
+    role = F.when(edit == KEEP, own["role"]).otherwise(due)
+    text = F.coalesce(own["text"], F.lit(""))
+    return [role.alias("role"), text.alias("text"), edit.alias("edit"), own["turn"].alias("turn")]
 
 
 def _places(batches: Batches) -> Batches:
