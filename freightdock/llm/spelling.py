@@ -7,7 +7,8 @@ acceptor again (see ``automata``).
 No task holds the whole acceptor. Two near words differ first in one half of the shorter one, and
 agree before and after that window. So the words are partitioned by what they have around a window,
 and each partition is an initial state that accepts what they have inside it. A crowded partition
-halves its window again. Every pair belongs to exactly one partition, so the search is exact.
+halves its window again, and so does one that very long words share. Every pair belongs to exactly
+one partition, so the search is exact.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ from freightdock.runtime import materialise
 # The characters of a word: the ASCII letters and the upper quarter of Latin-1.
 LETTERS = "A-Za-zÀ-ÿ"
 
+# The automata take a step per symbol of a window, so one that is searched is never wider than this.
+_WIDEST_WINDOW = 4096
+
 _NEIGHBOURS = "word string, n_near bigint, best string, best_n bigint"
+_NEIGHBOUR_COLUMNS = ["word", "n_near", "best", "best_n"]
 
 
 def words_of(text: Column | str, min_length: int = 1, letters: str = LETTERS) -> Column:
@@ -97,8 +102,9 @@ def _partitions(words: DataFrame, limit: int) -> DataFrame:
     settled = []
     while True:
         halves = _halved(open_ones).withColumn("partition", F.xxhash64(_surroundings()))
-        sizes = halves.filter("end - first > 1").groupBy("partition").count()
-        crowded = materialise(sizes.filter(F.col("count") > limit).select("partition"))
+        room = F.expr(f"if(end - first > {_WIDEST_WINDOW}, 1, {limit}) AS room")
+        sizes = halves.filter("end - first > 1").groupBy("partition", room).count()
+        crowded = materialise(sizes.filter("count > room").select("partition"))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, halves)
         settled.append(join_few(halves, crowded, ["partition"], "left_anti"))
@@ -133,9 +139,10 @@ def _search(entries: DataFrame, bundles: int) -> DataFrame:
 
 
 def _neighbours(bundle: pa.Table) -> pa.Table:
-    bundle = bundle.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
-    is_shorter = bundle["is_shorter"].to_numpy()
-    sets = bundle["surroundings"].chunk(0).dictionary_encode().indices.to_numpy()
+    bundle = _in_company(bundle).sort_by([("n", "descending"), ("word", "ascending")])
+    if not len(bundle):
+        return bundle.select(["word", "n", "word", "n"]).rename_columns(_NEIGHBOUR_COLUMNS)
+    is_shorter, sets = bundle["is_shorter"].to_numpy(), _sets(bundle)
     acceptor = Acceptor.build(sets, *_symbols(bundle))
     by_rank, set_starts = _in_order_of_paths(bundle, sets), offsets_of(np.bincount(sets))
 
@@ -148,7 +155,19 @@ def _neighbours(bundle: pa.Table) -> pa.Table:
         np.minimum.at(best, pairs.ravel(), pairs[::-1].ravel())
     linked, partners = n_near > 0, bundle.select(["word", "n"]).take(best[n_near > 0])
     columns = [bundle["word"].filter(linked), n_near[linked], *partners.columns]
-    return pa.table(columns, ["word", "n_near", "best", "best_n"])
+    return pa.table(columns, _NEIGHBOUR_COLUMNS)
+
+
+def _sets(bundle: pa.Table) -> np.ndarray:
+    """Each row's partition, numbered from 0 without gaps."""
+    return bundle["surroundings"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+
+def _in_company(bundle: pa.Table) -> pa.Table:
+    """The rows of the partitions that can hold a pair: a shorter word and one more."""
+    sets = _sets(bundle)
+    has_shorter = np.bincount(sets, bundle["is_shorter"].to_numpy()) > 0
+    return bundle.filter((has_shorter & (np.bincount(sets) > 1))[sets])
 
 
 def _symbols(bundle: pa.Table) -> tuple[np.ndarray, np.ndarray]:

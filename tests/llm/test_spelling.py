@@ -86,6 +86,17 @@ def test_odd_rows_and_ties(spark):
     assert spelling_variants(as_vocabulary(spark, [])).isEmpty()
 
 
+def test_very_long_words_meet_only_in_narrow_windows(spark):
+    long = "".join(random.Random(2).choices("ab", k=20_000))
+    words = [long, long[1:], long + "a", long[:9999] + "c" + long[10_000:], "z" * 1_000_000]
+    counts = {word: 10**at for at, word in enumerate(words)}
+    vocabulary = spark.createDataFrame(counts.items(), "word string, n bigint").coalesce(1)
+    expected = plain.variants(counts, plain.near_by_all_pairs(counts))
+    assert_same_rows(spelling_variants(vocabulary), expected)
+    windows = spelling._partitions(vocabulary, 100).groupBy("partition", "first", "end").count()
+    assert windows.filter(f"count > 1 AND end - first > {spelling._WIDEST_WINDOW}").isEmpty()
+
+
 def test_words_are_whole_runs_in_which_only_ascii_capitals_are_lowered(spark):
     texts = [(None,), ("",), ("ÉCOLE Éco1e-École, naïve×x école ЁЖИКИ École",)]
     runs = spark.createDataFrame(texts, "text string").select(F.explode(words_of("text", 5)))
