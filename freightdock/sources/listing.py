@@ -3,7 +3,8 @@
 A mounted file system lists names quickly, but takes a request per file for its size and time. So
 the task of a very large folder only passes most of its names on, and all tasks look them up.
 
-Paths are bytes, because a sender's file names need not be valid in any one encoding.
+Paths are bytes, because a sender's file names need not be valid in any one encoding. Symbolic links
+are followed, unless they lead nowhere or back to a folder that they lie in.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def _visible_entries(root: str, path: bytes) -> Iterator[Entry]:
     if info.type != FileType.Directory:
         return
     if isinstance(filesystem, LocalFileSystem):
-        entries = _local_entries(location)
+        entries = () if _leads_back(root, path) else _local_entries(location)
     else:
         selector = FileSelector(location.decode(), allow_not_found=True)
         entries = map(_remote_entry, filesystem.get_file_info(selector))
@@ -107,10 +108,21 @@ def _remote_entry(info: FileInfo) -> Entry:
     return Entry(info.base_name.encode(), not info.is_file, info.size or 0, info.mtime_ns or 0)
 
 
+def _leads_back(root: str, path: bytes) -> bool:
+    """Whether a mounted folder is one that the way to it has already passed through."""
+    names, folder = path.split(b"/") if path else [], full_path(root, path)
+    passed = (full_path(root, b"/".join(names[:depth])) for depth in range(len(names)))
+    with suppress(FileNotFoundError):
+        return any(os.path.samefile(folder, earlier) for earlier in passed)
+    return False
+
+
 def _local_entries(folder: bytes) -> Iterator[Entry]:
     """Streamed, so a folder may hold any number of files. Those that vanish are passed over."""
     with suppress(FileNotFoundError), os.scandir(folder) as found:
         for number, entry in enumerate(found):
+            if entry.is_symlink() and not os.path.exists(entry.path):
+                continue
             with suppress(FileNotFoundError):
                 if number >= LOOKUPS_PER_FOLDER or entry.is_dir():
                     yield Entry(entry.name, True)

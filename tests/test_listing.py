@@ -41,3 +41,15 @@ def test_a_vanished_path_is_passed_over_but_a_missing_root_is_an_error(spark, tm
     assert tuples_of(found, "shown") == [("card/a.txt",)]
     with pytest.raises(PythonException, match="an executor finds nothing"):
         listing.first_level(spark, f"{tmp_path}/never", "cp1251").collect()
+
+
+def test_links_are_followed_unless_they_lead_nowhere_or_in_a_circle(spark, tmp_path):
+    inbox, elsewhere = tmp_path / "inbox", tmp_path / "elsewhere"
+    for file in (inbox / "card/a.txt", elsewhere / "b.txt"):
+        file.parent.mkdir(parents=True)
+        file.touch()
+    for name, target in dict(more=elsewhere, here=".", up="..", itself="itself", lost="no").items():
+        (inbox / "card" / name).symlink_to(target)
+    (elsewhere / "back").symlink_to(inbox / "card")
+    found = tuples_of(Inbox.at(spark, inbox).files, "src_table", "file_name")
+    assert found == [("card", "a.txt"), ("card", "more/b.txt")]
