@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightdock.functions.literals import constant, constant_rows
 from freightdock.functions.text import quote
@@ -13,18 +15,27 @@ from freightdock.intake.headers import unique_column_names
 from freightdock.intake.verdicts import REFUSED_FILES, checked_lines, refused_files
 from freightdock.plans.mapping import RuleBook
 from freightdock.plans.run import Run
-from freightdock.plans.spec import ALL_FILES, staging_columns
+from freightdock.plans.spec import ALL_FILES, staging_columns, unique
 from freightdock.runtime import in_parallel
 from freightdock.sources.inbox import Inbox, InboxReports
-from freightdock.sources.layout import ALL_COLUMNS, folder_name
+from freightdock.sources.layout import ALL_COLUMNS, Layout, folder_name
 from freightdock.sources.reports import RECORD, ReportError, ReportFormat, Reports
-from freightdock.sources.warehouse import Warehouse
+from freightdock.sources.warehouse import WHOLE_TABLE, Part, Warehouse
 
 # A table cannot have more columns than this; so many header names mean a wrong format.
 MAX_COLUMNS = 1024
 
+# Sources are staged in one write while they have at most so many different columns between them.
+SHARED_COLUMNS = 128
+
 UNSTAGED_FILES = "unstaged_files"
 
+# By source, its ``staged_columns``.
+Columns = Mapping[str, Mapping[str, str]]
+
+# The position of a record's source among those that are staged together.
+_SOURCE = "_source"
+
 # A short record's missing cells are null; no more cells are taken than there are names.
 _CELLS_BY_NAME = "map_from_entries(arrays_zip(names, slice(cells, 1, size(names))))"
 
@@ -45,15 +56,7 @@ def staged_records(reports: Reports, rules: RuleBook, source: str, refused: Data
     Each file is read through its own header, so the order of its columns does not matter. A cell
     that a short record lacks is null, and an empty one stays empty.
     """
-    columns = staged_columns(rules, source)
-    headers = constant(list(columns), "array<string>")
-    indexes = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
-    names = enumerate(map(quote, columns.values()))
-    records = reports.of_sources([source]).records(indexes=indexes)
-    refused_ids = refused.filter(F.col("src_table") == source).select("file_id")
-    return records.join(refused_ids, "file_id", "left_anti").selectExpr(
-        *ALL_FILES.origin, *(f"get(cells, indexes[{at}]) AS {name}" for at, name in names)
-    )
+    return _mapped_records(reports, {source: staged_columns(rules, source)}, refused).drop(_SOURCE)
 
 
 def full_records(reports: Reports, refused: DataFrame) -> DataFrame:
@@ -96,13 +99,21 @@ def read_report(
 
 
 def stage(run: Run, reports: Reports, rules: RuleBook) -> dict[str, DataFrame]:
-    """List the refused files, replace the staging table of every source, and return the tables."""
+    """List the refused files, replace the staging table of every source, and return the tables.
+
+    The tables are the partitions of one write, so the number of jobs does not follow the number of
+    sources. Only a mapping with over ``SHARED_COLUMNS`` different headers takes several writes.
+    """
+    warehouse = run.warehouse
+
+    def write(sources: Columns) -> list[Part]:
+        return _write_staging(warehouse, _mapped_records(decoded, sources, refused), sources)
+
     with reports.decoded_once() as decoded:
         refused = run.append(REFUSED_FILES, lambda: refused_files(decoded, rules))
-        records = partial(staged_records, decoded, rules, refused=refused)
-        tables = [(staging_table(source), partial(records, source)) for source in rules.sources]
-        writes = [partial(run.replace, *table) for table in tables]
-        return dict(zip(rules.sources, in_parallel(run.warehouse.spark, writes)))
+        tasks = [(f"stage {min(group)}", partial(write, group)) for group in _sharing_writes(rules)]
+        in_parallel(warehouse.spark, [partial(run.once, *task) for task in tasks])
+    return {source: warehouse.read(staging_table(source)) for source in rules.sources}
 
 
 def stage_in_full(run: Run, reports: Reports) -> DataFrame:
@@ -124,6 +135,44 @@ def read_full_staging(warehouse: Warehouse, source: str) -> DataFrame:
     return warehouse.read(ALL_COLUMNS, _folders_of(warehouse, named)).drop("src_table")
 
 
+def _mapped_records(reports: Reports, sources: Columns, refused: DataFrame) -> DataFrame:
+    """The ``staged_records`` of some sources, null in the columns that only the others have."""
+    columns = unique([column for own in sources.values() for column in own.values()])
+    by_column = {source: dict(zip(own.values(), own)) for source, own in sources.items()}
+    wanted = {source: list(map(own.get, columns)) for source, own in by_column.items()}
+    headers = constant(wanted, "map<string, array<string>>")[F.col("src_table")]
+    records = reports.of_sources(list(sources)).records(
+        indexes=F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1),
+        source_no=F.array_position(constant(list(sources), "array<string>"), F.col("src_table")),
+    )
+    cells = (f"get(cells, indexes[{at}]) AS {quote(name)}" for at, name in enumerate(columns))
+    accepted = records.join(refused, ["src_table", "file_id"], "left_anti")
+    return accepted.selectExpr(*ALL_FILES.origin, *cells, f"source_no AS {_SOURCE}")
+
+
+def _sharing_writes(rules: RuleBook) -> list[Columns]:
+    """Groups of sources whose columns fit one schema: not too many, and none alike but for case."""
+    groups, shared = [], set()
+    for source in rules.sources:
+        own = staged_columns(rules, source)
+        shared.update(own.values())
+        if not groups or len(shared) > min(SHARED_COLUMNS, len(set(map(str.lower, shared)))):
+            groups.append({})
+            shared = set(own.values())
+        groups[-1][source] = own
+    return groups
+
+
+def _write_staging(warehouse: Warehouse, records: DataFrame, sources: Columns) -> list[Part]:
+    """One write with a partition per source, of which each becomes a table of its own columns."""
+    written, parts = warehouse.write("staging", records, layout=Layout(_SOURCE, _SOURCE)), []
+    for number, (source, own) in enumerate(sources.items(), 1):
+        schema = StructType([records.schema[name] for name in (*ALL_FILES.origin, *own.values())])
+        folders = [name for name in written.folders if name.endswith(f"={number}")]
+        parts.append(Part(staging_table(source), schema.json(), folders, WHOLE_TABLE))
+    return parts
+
+
 def _folders_of(warehouse: Warehouse, sources: DataFrame) -> list[str]:
     """Those of the staged folders that belong to a ``src_table`` of ``sources``."""
     if not (known := [{"folder": name} for name in warehouse.folders(ALL_COLUMNS)]):

@@ -132,6 +132,11 @@ class Run:
         name = F.lit(self.name)
         return self._write_once(table, lambda: rows().withColumn("run_name", name), (), along)
 
+    def once(self, task: str, write: Callable[[], Sequence[Part]]) -> None:
+        """Commit the parts of several tables together, unless the run has done that ``task``."""
+        if (key := self._key(task)) not in self._tasks:
+            self._commit(key, {}, write())
+
     def part_of(self, table: str) -> Part:
         """What ``replace`` or ``append`` has written for a table."""
         return Part(**self._tasks[self._key(f"write {table}")]["part"])

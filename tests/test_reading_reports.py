@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from freightdock.intake import staging
 from freightdock.intake.archive import transcode
 from freightdock.intake.headers import read_headers, unmapped_fields
 from freightdock.intake.staging import (
@@ -157,16 +158,16 @@ def test_all_columns_are_staged_once_and_unfit_files_listed(spark, tmp_path):
 
 
 def test_any_number_of_sources_is_staged_in_as_many_jobs_and_others_stay(spark, tmp_path):
-    def staging(folder, sources, cell):
+    def staged(folder, sources, cell):
         files = (report_file(number, source, "a", cell) for number, source in enumerate(sources))
         reports = archive(spark, *files)
         return lambda: stage_in_full(Run(Warehouse(spark, tmp_path / folder)), reports)
 
     sources = ["", "A", "a", "k=v/w", "я" * 200, *(f"s{number}" for number in range(35))]
-    one, many = staging("one", ["a"] * 40, "old"), staging("many", sources, "old")
+    one, many = staged("one", ["a"] * 40, "old"), staged("many", sources, "old")
     assert jobs_of(spark, many) <= jobs_of(spark, one) + 1
-    staging("many", ["A"], "new")()
-    staging("many", ["s1"], "too\tmany")()
+    staged("many", ["A"], "new")()
+    staged("many", ["s1"], "too\tmany")()
     warehouse = Warehouse(spark, tmp_path / "many")
     found = warehouse.read("all_columns").selectExpr("src_table", "cells['a']")
     expected = dict.fromkeys({*sources} - {"s1"}, "old") | {"A": "new"}
@@ -174,6 +175,35 @@ def test_any_number_of_sources_is_staged_in_as_many_jobs_and_others_stay(spark,
     assert len(read_full_staging(warehouse, "я" * 200).inputFiles()) == 1
 
 
+def rules_for(fields_by_source):
+    fields = ((source, name) for source, names in fields_by_source.items() for name in names)
+    return RuleBook(Rule(number, *field, "any", "any") for number, field in enumerate(fields))
+
+
+def test_many_mapped_sources_get_their_own_tables_from_as_many_jobs_as_one(spark, tmp_path):
+    fields = {f"s{number}": [f"own {number}", "src_table"] for number in range(12)}
+    files = (report_file(n, f"s{n}", f"src_table\town {n}", f"a{n}\tb{n}") for n in range(11))
+    reports, warehouse = archive(spark, *files), Warehouse(spark, tmp_path)
+    one = jobs_of(spark, lambda: stage(Run(warehouse), reports, rules_for({"s1": ["own 1"]})))
+    assert jobs_of(spark, lambda: stage(Run(warehouse), reports, rules_for(fields))) <= one + 1
+    for number in (0, 1, 10, 11):
+        table = warehouse.reopen().read(f"staging_s{number}")
+        assert table.columns == ["file_id", "line_no", *fields[f"s{number}"]]
+        assert tuples_of(table) == [(number, 2, f"b{number}", f"a{number}")] * (number < 11)
+
+
+def test_sources_whose_columns_clash_or_are_too_many_are_staged_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "SHARED_COLUMNS", 3)
+    fields = {"first": ["a"], "clashing": ["A"], "fitting": ["b", "A"], "wide": ["c", "d"]}
+    lines = ("a\tA\tb\tc\td",) * 2
+    reports = archive(spark, *(report_file(1, source, *lines) for source in fields))
+    tables = stage(Run(Warehouse(spark, tmp_path)), reports, rules_for(fields))
+    assert {source: tuples_of(table) for source, table in tables.items()} == {
+        source: [(1, 2, *names)] for source, names in fields.items()
+    }
+    assert len(list((tmp_path / "data/staging").iterdir())) == 3
+
+
 def test_the_subfolders_of_one_source_are_listed_by_many_tasks(spark, tmp_path):
     for number in range(40):
         folder = tmp_path / "card" / f"day{number}" / ("a/b" if number == 0 else "")
