@@ -13,6 +13,7 @@ from freightdock.changes.recording import as_changes, last_numbers, stamped
 from freightdock.functions.messages import DELETE, UPDATE
 from freightdock.functions.text import quote
 from freightdock.runtime import in_parallel, materialise
+from freightdock.sources.families import read_in_place
 from freightdock.sources.warehouse import FOLDER, Part, Warehouse
 
 # The column in which an edit says whether its row is deleted or takes the values beside it.
@@ -55,9 +56,14 @@ def commit_edits(
 
 
 def _rewritten(warehouse: Warehouse, table: str, edits: DataFrame) -> Part | None:
-    if not (folders := sorted(name for (name,) in edits.select(FOLDER).distinct().collect())):
+    """Untouched rows stay in their partitions. Only a changed child has its parent looked up."""
+    is_update = F.col(OPERATION) == UPDATE
+    updates_in = dict(edits.groupBy(FOLDER).agg(F.count_if(is_update)).collect())
+    if not updates_in:
         return None
-    stored = warehouse.read(table, folders)
-    changed = edits.filter(F.col(OPERATION) == UPDATE).select(*map(quote, stored.columns))
-    untouched = stored.join(edits, stored.columns[0], "left_anti")
-    return warehouse.write(table, untouched.union(changed), folders)
+    folders, columns = sorted(updates_in), warehouse.schema(table).names
+    rows = read_in_place(warehouse, table, folders).join(edits, columns[0], "left_anti")
+    if updates := sum(updates_in.values()):
+        changed = edits.filter(is_update).select(*map(quote, columns))
+        rows = rows.union(warehouse.with_parent_period(table, changed, updates))
+    return warehouse.write(table, rows, folders, in_place=not updates)

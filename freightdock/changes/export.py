@@ -11,18 +11,20 @@ from freightdock.changes.partitions import changes_after
 from freightdock.functions.messages import DELETE, INSERT, UPDATE
 from freightdock.functions.text import quote
 from freightdock.functions.time import local_time
-from freightdock.sources.layout import FLAT
+from freightdock.runtime import materialise
+from freightdock.sources.layout import FLAT, Lookup
 from freightdock.sources.warehouse import Warehouse
 
 
 def changed_rows(log: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     """One row per logged id of ``table``: ``operation``, ``change_version`` and its values now.
 
-    A row that was deleted last, or is no longer stored, becomes a tombstone without values.
+    A row that was deleted last, or is no longer stored, becomes a tombstone without values. The
+    ids are found first and narrow the scan of ``stored``, so a few changes never shuffle all of it.
     """
     row_id, *values = stored.columns
     operation = F.col("operation")
-    changes = (
+    changes = materialise(
         log.filter((F.col("table_name") == table) & operation.isin(INSERT, UPDATE, DELETE))
         .groupBy(F.col("row_id").alias(row_id))
         .agg(
@@ -31,6 +33,7 @@ def changed_rows(log: DataFrame, stored: DataFrame, table: str) -> DataFrame:
             F.bool_or(operation == INSERT).alias("_inserted"),
         )
     )
+    stored = Lookup(changes.select(row_id), changes.count()).by_id(stored)
     gone = "_deleted OR _stored IS NULL"
     return changes.join(stored.withColumn("_stored", F.lit(True)), row_id, "left").selectExpr(
         row_id,

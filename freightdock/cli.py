@@ -23,6 +23,7 @@ from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import summary_text
 from freightdock.intake.verdicts import REFUSED_FILES, refused_files
 from freightdock.maintenance import repairs
+from freightdock.maintenance.compaction import rewrite_table
 from freightdock.plans.documents import KINDS
 from freightdock.plans.imports import import_folder
 from freightdock.plans.load import load_staged, spec_for
@@ -165,8 +166,7 @@ def _repair(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Write a table anew, which merges its small files, sorts it and buckets many children."""
-    warehouse = Warehouse(_session(args), args.tables)
-    warehouse.publish(f"compact {args.name}", replace={args.name: warehouse.read(args.name)})
+    rewrite_table(Warehouse(_session(args), args.tables), args.name)
 
 
 def _export(args: argparse.Namespace) -> None:

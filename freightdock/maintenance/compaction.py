@@ -15,12 +15,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from freightdock.runtime import in_parallel
+from freightdock.sources.families import read_in_place
 from freightdock.sources.filesystem import Folder
-from freightdock.sources.layout import PARENT_PERIOD, Layout
-from freightdock.sources.warehouse import FOLDER, Part, Warehouse
+from freightdock.sources.layout import Layout
+from freightdock.sources.warehouse import WHOLE_TABLE, Part, Warehouse
 
 FAN_IN = 8
 
@@ -46,6 +45,12 @@ def merge_small_folders(
     return {table: len(sizes) for table, sizes in due.items()}
 
 
+def rewrite_table(warehouse: Warehouse, table: str) -> None:
+    """Write all of a table anew in its layout, children in the months their parents have now."""
+    part = warehouse.write(table, warehouse.read(table), WHOLE_TABLE, in_place=True)
+    warehouse.commit(f"compact {table}", [part])
+
+
 def crowded_tiers(sizes: Mapping[str, int], fan_in: int) -> dict[str, int]:
     """Of the sizes of one partition's folders, those that have ``fan_in`` or more in their tier."""
     tiers = defaultdict(dict)
@@ -67,10 +72,7 @@ def _due_folders(warehouse: Warehouse, table: str, fan_in: int) -> dict[str, int
 
 def _write_merged(warehouse: Warehouse, table: str, sizes: Mapping[str, int]) -> Part:
     folders, layout = list(sizes), Layout.of(table, warehouse.schema(table))
-    rows = warehouse.read_located(table, folders, warehouse.hidden_columns(folders))
-    if layout.parent:
-        # Children stay in the month of their folder, which spares a join with all parents.
-        rows = rows.withColumn(PARENT_PERIOD, F.substring_index(FOLDER, "=", -1))
+    rows = read_in_place(warehouse, table, folders, warehouse.hidden_columns(folders))
     if not layout.sort_key:
         rows = rows.coalesce(sum(sizes.values()) // FULL_BYTES + 1)
-    return warehouse.write(table, rows.drop(FOLDER), folders)
+    return warehouse.write(table, rows, folders, in_place=True)

@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 from freightdock.changes.edits import as_edits, commit_edits
 from freightdock.functions.messages import DELETE, UPDATE
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE
-from freightdock.operators.matching import children_of, with_child_totals
+from freightdock.operators.matching import with_child_totals
 from freightdock.operators.skew import skew_join, with_group_totals
 from freightdock.plans.documents import WAYBILL, DocumentKind
 from freightdock.runtime import materialise
-from freightdock.sources.layout import Lookup
+from freightdock.sources.families import read_children
 from freightdock.sources.warehouse import Warehouse
 
 MERGED_IDS = "merged_waybill_ids"
 
 
 def cascade_delete(warehouse: Warehouse, kind: DocumentKind, where: Column) -> dict[str, DataFrame]:
-    """Delete the documents for which ``where`` is true and their children; return them by table."""
+    """Delete the documents for which ``where`` is true and their children; return them by table.
+
+    Of the children, only the months of those documents are read.
+    """
     documents = as_edits(warehouse.read_located(kind.table).filter(where))
-    ids = documents.select(documents.columns[0])
-    lookup = Lookup(ids, documents.count())
     deleted = {
-        table: as_edits(children_of(warehouse.read_located(table, lookup=lookup), ids))
+        table: as_edits(read_children(warehouse, table, documents, documents.count()))
         for table in kind.tables[1:]
     }
     deleted[kind.table] = documents

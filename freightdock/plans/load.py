@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from freightdock.functions.literals import constant_rows
 from freightdock.functions.messages import INSERT, UPDATE
 from freightdock.functions.text import quote
-from freightdock.operators.matching import children_of, reported_rows
+from freightdock.operators.matching import reported_rows
 from freightdock.plans import outcomes, quarantine, steps
 from freightdock.plans import rows as conversion
 from freightdock.plans.documents import DocumentKind
@@ -26,6 +26,7 @@ from freightdock.plans.spec import LoadOptions, LoadSpec, RowOrder
 from freightdock.plans.steps import CHANGED, CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.runtime import cached, in_parallel
 from freightdock.schemas import TABLES
+from freightdock.sources.families import read_children
 from freightdock.sources.layout import FLAT, NUMBER_COLUMN, PARENT_PERIOD, PERIOD_COLUMN, Lookup
 from freightdock.sources.warehouse import FOLDER, Part, Warehouse
 
@@ -72,7 +73,8 @@ class Load(ReportedRows):
 
     A small report costs little however large the tables are. Its numbers, and then its documents'
     ids, are pushed into one narrow scan of each table, which skips the row groups without them.
-    Inserts append, and the update rewrites only the folders in which a value really changes.
+    Of the children, only the months of the reported documents are opened. Inserts append, and the
+    update rewrites only the folders in which a value really changes.
     """
 
     def __init__(
@@ -88,6 +90,7 @@ class Load(ReportedRows):
         self._steps = planned_steps(spec.kind)
         self._warehouse = run.warehouse
         self._inserted: DataFrame | None = None
+        self._keeps_months = all(field.column != PERIOD_COLUMN for field in spec.update_fields)
 
     @classmethod
     def of(cls, run: Run, staged: DataFrame, spec: LoadSpec, keep_as: str | None = None) -> Load:
@@ -171,9 +174,7 @@ class Load(ReportedRows):
         if not self.spec.has_children:
             return None
         rows, parents = self.rows_for(CHILD_STEP), self.documents_for(CHILD_STEP)
-        ids = Lookup(parents.select(quote(parents.columns[0])), self._written.rows)
-        stored = self._warehouse.read_located(self._kind.tables[-1], lookup=ids)
-        known = children_of(stored, parents)
+        known = read_children(self._warehouse, self._kind.tables[-1], parents, self._written.rows)
         new = steps.insert_dependents(rows, self.latest, parents, known, self.spec)
         return self._appended(CHILD_STEP, new)
 
@@ -182,6 +183,8 @@ class Load(ReportedRows):
         rows = steps.as_stored(new, warehouse.schema(table), warehouse.highest_id(table))
         most_rows = self._written.rows * max(len(self.spec.fee_fields), 1)
         part = warehouse.write(table, rows, most_rows=most_rows)
+        # Children go to the month that their parent had before the update.
+        part = replace(part, separates=step == CHILD_STEP and not self._keeps_months)
         return StepOutput(part, self._counts(step, part.rows, part.rows), [part])
 
     def _updated_documents(self) -> StepOutput | None:
@@ -202,7 +205,7 @@ class Load(ReportedRows):
         if folders := sorted(seen.get["folders"]):
             changing = warehouse.read(table, folders)
             updated = steps.apply_updates(changing, warehouse.read_part(matches), self.spec)
-            parts.append(warehouse.write(table, updated, folders))
+            parts.append(warehouse.write(table, updated, folders, in_place=self._keeps_months))
         counts = self._counts(UPDATE_STEP, matches.rows, seen.get["changed"])
         return StepOutput(matches, counts, parts)
 

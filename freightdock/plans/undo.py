@@ -20,7 +20,7 @@ from freightdock.functions.keys import NaturalKey
 from freightdock.functions.messages import DELETE, UPDATE
 from freightdock.functions.text import quote
 from freightdock.operators.charges import AMOUNT, CHARGE_TYPE
-from freightdock.operators.matching import children_of, conform, matched_rows
+from freightdock.operators.matching import conform, matched_rows
 from freightdock.operators.skew import join_few, skew_join
 from freightdock.plans import steps
 from freightdock.plans.load import number_lookup
@@ -29,7 +29,7 @@ from freightdock.plans.rows import convert
 from freightdock.plans.spec import LoadSpec
 from freightdock.plans.steps import CHILD_STEP, INSERT_STEP, UPDATE_STEP
 from freightdock.runtime import materialise
-from freightdock.sources.layout import Lookup
+from freightdock.sources.families import read_children
 from freightdock.sources.warehouse import Warehouse
 
 
@@ -103,10 +103,9 @@ class _Replay(ReportedRows):
 
     def child_edits(self) -> DataFrame:
         spec, table = self.spec, self.spec.kind.tables[-1]
-        lookup = Lookup(self._stored.select(self._id), self._key_count)
         original = self._warehouse.original()
         stored, known = (
-            children_of(tables.read_located(table, lookup=lookup), self._stored)
+            read_children(tables, table, self._stored, self._key_count)
             for tables in (self._warehouse, original)
         )
         added = stored.filter(F.col(stored.columns[0]) > original.highest_id(table))

@@ -13,6 +13,7 @@ that are too many for that become a sieve, which keeps the other rows out of the
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +29,9 @@ PERIOD_COLUMN = "issued_at"
 NUMBER_COLUMN = "doc_num"
 ALL_COLUMNS = "all_columns"
 
+# The month of a document without a time of issue, and of a child without a parent.
+NO_MONTH = "none"
+
 # The hidden column in which children may bring their parent's time of issue to a write.
 PARENT_PERIOD = "_parent_period"
 # The hidden column that holds a text key without case and trailing spaces.
@@ -63,14 +67,14 @@ class Layout:
         columns = {column.name: column for column in schema}
         if table in PARENT_TABLES:
             parent_id = STORED_TABLES[PARENT_TABLES[table]][0].name
-            return cls("_month", _month(PARENT_PERIOD), columns[parent_id], PARENT_TABLES[table])
+            return cls("_month", month_of(PARENT_PERIOD), columns[parent_id], PARENT_TABLES[table])
         if table == "change_log":
             versions = f"floor(change_version / {VERSIONS_PER_FOLDER}BD)"
             return cls("_versions", f"{folder_name('table_name')} || '.' || {versions}")
         if table == ALL_COLUMNS:
             return cls("_source", folder_name("src_table"))
         if PERIOD_COLUMN in columns:
-            return cls("_month", _month(PERIOD_COLUMN), columns.get(NUMBER_COLUMN))
+            return cls("_month", month_of(PERIOD_COLUMN), columns.get(NUMBER_COLUMN))
         return FLAT
 
     @property
@@ -121,7 +125,7 @@ FLAT = Layout()
 
 @dataclass(frozen=True)
 class Lookup:
-    """The values of a table's sort column that a job is after: one column, in ``rows`` or fewer.
+    """The keys or ids of the stored rows that a job is after: one column, in ``rows`` or fewer.
 
     It only spares reading and shuffling. Other rows may come back too, so the job still has to
     join.
@@ -131,7 +135,7 @@ class Lookup:
     rows: int
 
     def narrow(self, scan: DataFrame, layout: Layout) -> DataFrame:
-        """A file scan, with the values pushed into it or sieved out of it if that is worth it.
+        """A file scan, with values of its sort column pushed in or sieved out if that is worth it.
 
         Texts can be pushed only into sorted files, but they sieve any.
         """
@@ -147,6 +151,14 @@ class Lookup:
             return self._sieve.candidates(scan, F.expr(_folded(column)))
         return scan
 
+    def by_id(self, table: DataFrame) -> DataFrame:
+        """``narrow`` for values of a stored table's first column.
+
+        The ids of each write lie above all earlier ones, so the least and greatest id of a row
+        group rule out most of them.
+        """
+        return self.narrow(table, Layout(sorted_by=table.schema[0]))
+
     @property
     def _keys(self) -> DataFrame:
         return self.values.selectExpr(f"{_folded(self.values.schema[0])} AS value").dropna()
@@ -170,8 +182,15 @@ def folder_name(column: str) -> str:
     return rf"if({column} RLIKE r'\A[a-z0-9_]{{1,60}}\z', {column}, sha2({column}, 256))"
 
 
-def _month(column: str) -> str:
-    return f"coalesce(left(string(try_cast({column} AS date)), 7), 'none')"
+def month_of(column: str) -> str:
+    """SQL for the month of a time of issue, as it stands in the names of folders."""
+    return f"coalesce(left(string(try_cast({column} AS date)), 7), '{NO_MONTH}')"
+
+
+def month_of_folder(folder: str) -> str | None:
+    """The month that a warehouse wrote a folder for; None for any other folder."""
+    match = re.fullmatch("data/.*/_month=(.*)", folder)
+    return match and match[1]
 
 
 def _is_text(column: T.StructField) -> bool:

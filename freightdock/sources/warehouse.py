@@ -32,10 +32,17 @@ from freightdock.functions.literals import no_rows
 from freightdock.functions.text import quote
 from freightdock.operators.skew import skew_join
 from freightdock.runtime import in_parallel, materialise, scratch_folder
-from freightdock.schemas import STORED_TABLES, TABLES
+from freightdock.schemas import PARENT_TABLES, STORED_TABLES, TABLES
 from freightdock.sources import buckets
 from freightdock.sources.filesystem import Folder
-from freightdock.sources.layout import FOLDED_KEY, PARENT_PERIOD, PERIOD_COLUMN, Layout, Lookup
+from freightdock.sources.layout import (
+    FOLDED_KEY,
+    PARENT_PERIOD,
+    PERIOD_COLUMN,
+    Layout,
+    Lookup,
+    month_of_folder,
+)
 from freightdock.sources.tables import table_path
 
 # The column in which ``read_located`` gives a row's folder.
@@ -53,7 +60,8 @@ class Part:
     """Rows written for a table, in ``folders`` below the warehouse.
 
     ``replaces`` names the folders of the table whose place they take, or is ``WHOLE_TABLE``.
-    For a stored table, ``highest_id`` is the highest that it will then ever have held.
+    For a stored table, ``highest_id`` is the highest that it will then ever have held. A part
+    ``separates`` if it may leave a child in another month than its parent.
     """
 
     table: str
@@ -62,6 +70,7 @@ class Part:
     replaces: Sequence[str] | None = ()
     rows: int = 0
     highest_id: int | None = None
+    separates: bool = False
 
 
 class Warehouse:
@@ -132,6 +141,10 @@ class Warehouse:
                 partitions[name.partition("=")[2]].append(name)
         return list(partitions.values())
 
+    def lies_with_parents(self, table: str) -> bool:
+        """Whether each child in a folder of a month is known to have its parent in that month."""
+        return self._tables.get(table, {}).get("lies_with_parents", False)
+
     def highest_id(self, table: str) -> int:
         """The highest id that a stored table has ever held; at least 0.
 
@@ -197,6 +210,7 @@ class Warehouse:
         *,
         layout: Layout | None = None,
         most_rows: int = 0,
+        in_place: bool = False,
     ) -> Part:
         """Write rows for a table. Readers see nothing of them until the part is committed.
 
@@ -206,11 +220,11 @@ class Warehouse:
 
         Rows are arranged as the table's are, unless another ``layout`` is given. Children are
         counted first, to choose their buckets, if they may be many: by ``most_rows``, or because
-        they replace many.
+        they replace many. ``in_place`` promises that no replaced document changes its month.
         """
         layout, schema = layout or Layout.of(table, rows.schema), rows.drop(PARENT_PERIOD).schema
         if layout.parent:
-            rows = self._with_parent_period(rows, layout.parent)
+            rows = self.with_parent_period(table, rows)
             most_rows += self.read(table, replaces).count() if replaces != () else 0
         figures, seen = [F.count("*").alias("rows")], Observation()
         figures += [F.max(quote(schema[0].name)).alias("id")] * (table in STORED_TABLES)
@@ -223,12 +237,31 @@ class Warehouse:
         found = seen.get
         highest = max(found["id"] or 0, self.highest_id(table)) if "id" in found else None
         folders = folders if found["rows"] else []
-        return Part(table, schema.json(), folders, replaces, found["rows"], highest)
+        separates = table in PARENT_TABLES.values() and replaces != () and not in_place
+        return Part(table, schema.json(), folders, replaces, found["rows"], highest, separates)
+
+    def with_parent_period(
+        self, table: str, rows: DataFrame, most_rows: int | None = None
+    ) -> DataFrame:
+        """Rows for a table, with the ``PARENT_PERIOD`` that a write needs if they are children.
+
+        If they are known to be few, by ``most_rows``, only their own parents are looked up.
+        """
+        if table not in PARENT_TABLES or PARENT_PERIOD in rows.columns:
+            return rows
+        parents = self.read(PARENT_TABLES[table])
+        parent_id = quote(parents.columns[0])
+        if most_rows is not None:
+            parents = Lookup(rows.select(parent_id), most_rows).by_id(parents)
+        period = PERIOD_COLUMN if PERIOD_COLUMN in parents.columns else "NULL"
+        periods = parents.selectExpr(parent_id, f"string({period}) AS {PARENT_PERIOD}")
+        dated = skew_join(rows, periods, parents.columns[:1], "left")
+        return dated.select(*map(quote, rows.columns), PARENT_PERIOD)
 
     def commit(self, label: str, parts: Iterable[Part] = (), /, **facts: Any) -> None:
         """Make written parts visible and note facts, all or none. A fact of None is forgotten."""
         with self._commit_lock:
-            tables = dict(self._tables)
+            tables, parts = dict(self._tables), list(parts)
             for part in parts:
                 before = [] if part.replaces is WHOLE_TABLE else self.folders(part.table)
                 gone = set(part.replaces or ())
@@ -237,6 +270,9 @@ class Warehouse:
                 if part.highest_id is not None:
                     highest = max(part.highest_id, self.highest_id(part.table))
                     tables[part.table]["highest_id"] = highest
+            for table in PARENT_TABLES.keys() & tables.keys():
+                together = self._stays_with_parents(table, parts)
+                tables[table] = {**tables[table], "lies_with_parents": together}
             known = {key: fact for key, fact in {**self.facts, **facts}.items() if fact is not None}
             marker = {"label": label, "tables": tables, "facts": known}
             self._markers.write_note(_marker(self.commits + 1), json.dumps(marker))
@@ -294,13 +330,13 @@ class Warehouse:
             rows = lookup.narrow(rows, layout)
         return rows.selectExpr(*columns), folder
 
-    def _with_parent_period(self, children: DataFrame, parent: str) -> DataFrame:
-        if PARENT_PERIOD in children.columns:
-            return children
-        parents = self.read(parent)
-        period = PERIOD_COLUMN if PERIOD_COLUMN in parents.columns else "NULL"
-        periods = parents.selectExpr(quote(parents.columns[0]), f"{period} AS {PARENT_PERIOD}")
-        return skew_join(children, periods, parents.columns[:1], "left")
+    def _stays_with_parents(self, table: str, parts: Sequence[Part]) -> bool:
+        """``lies_with_parents`` after a commit of ``parts``. Children placed afresh always do."""
+        if any(part.separates for part in parts if part.table in (table, PARENT_TABLES[table])):
+            return False
+        is_replaced = any(part.table == table and part.replaces is WHOLE_TABLE for part in parts)
+        had_months = any(map(month_of_folder, self._tables.get(table, {}).get("folders", ())))
+        return is_replaced or not had_months or self.lies_with_parents(table)
 
     def _write_buckets(self, table: str, rows: DataFrame, layout: Layout, size: int) -> list[str]:
         if (count := buckets.bucket_count(size)) == 1:

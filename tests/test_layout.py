@@ -1,23 +1,26 @@
 """How tables are arranged in files, and what that spares a job. All rows are made up."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from freightdock.changes import partitions
-from freightdock.changes.export import export_table
+from freightdock.changes.export import changed_rows, export_table
 from freightdock.changes.log import last_changes
 from freightdock.maintenance import repairs
+from freightdock.maintenance.compaction import rewrite_table
 from freightdock.operators.matching import conform, with_children
 from freightdock.plans.documents import WAYBILL
-from freightdock.plans.load import load_staged
+from freightdock.plans.load import Load, load_staged
 from freightdock.plans.presets import staged_waybill_spec
 from freightdock.plans.run import Run
 from freightdock.plans.spec import LoadOptions
 from freightdock.runtime import sql_settings
 from freightdock.schemas import TABLES
 from freightdock.sources import buckets, layout
+from freightdock.sources.families import read_children
 from freightdock.sources.warehouse import FOLDER, Warehouse
 from tests.compare import tuples_of
 from tests.observed import files_of, scans_of, shuffles_of
@@ -63,6 +66,26 @@ def months(folders):
     return sorted(name.rpartition("=")[2] for name in folders)
 
 
+def wagons_of(warehouse, condition):
+    """The numbers of some waybills' wagons, and the months that are opened to find them."""
+    found = read_children(warehouse, "wagons", warehouse.read("waybills").filter(condition), 100)
+    opened = months({file.parent.name for file in files_of(found) if "/wagons/" in str(file)})
+    return [number for (number,) in tuples_of(found, "wagon_num")], opened
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """By table, the files from which the rows of its latest write were read."""
+    found, write = {}, Warehouse.write
+
+    def note_and_write(self, table, rows, *args, **settings):
+        found[table] = files_of(self.with_parent_period(table, rows))
+        return write(self, table, rows, *args, **settings)
+
+    monkeypatch.setattr(Warehouse, "write", note_and_write)
+    return found
+
+
 def test_files_follow_the_size_of_the_data_and_a_hot_month_is_split(spark, tmp_path):
     sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
     settings = {f"spark.sql.adaptive.{name}": "100k" for name in sizes}
@@ -161,6 +184,67 @@ def test_new_children_go_to_the_month_of_their_parent(spark, tmp_path):
     assert waybills == wagons and len({month for _, month in wagons}) == 7
 
 
+def test_only_the_months_of_their_parents_are_opened_for_children(spark, tmp_path, files_read):
+    warehouse = filled(spark, tmp_path, 24, state="if(id = 7, 'Испорчена', NULL)")
+    early = table_of(spark, "wagons", 1, wagon_id=49, waybill_id=25, wagon_num=49)
+    late = table_of(spark, "waybills", 1, waybill_id=25, issued_at="'2024-02-02'")
+    warehouse.publish("a child as old as its parent", append={"wagons": early, "waybills": late})
+
+    repairs.purge_voided_waybills(warehouse)
+    assert [file.parts[-4::2] for file in files_read["wagons"]] == [("wagons", "_month=2024-02")]
+    counts, scans = load_watching_scans(warehouse, 2, "'Э' || id")
+    assert counts == [0, 2, 1]
+    assert sum(rows for rows, _ in scans["wagons"].values()) <= 6 + 8 + 1
+    rewrite_table(warehouse, "waybills")
+    found = wagons_of(warehouse.reopen(), "waybill_id IN (1, 7, 25)")
+    assert found == ([1, 2, 49], ["2024-02", "none"])
+
+
+@pytest.mark.parametrize("has_wagons", [True, False])
+def test_children_are_found_after_an_update_has_moved_their_parent(spark, tmp_path, has_wagons):
+    warehouse, spec = filled(spark, tmp_path, 6), staged_waybill_spec()
+    if not has_wagons:
+        warehouse.publish("no wagons", replace={"wagons": warehouse.read("wagons").limit(0)})
+    dated = (replace(each, is_update=each.column == "issued_at") for each in spec.parent_fields)
+    cells = dict(doc_num="'Э' || id", dep_station=1, wagon_num=99)
+    staged = table_of(
+        spark, "staged_waybills", 2, line_id="id", issued_at="'1.' || id || '.2025'", **cells
+    )
+    load = Load.of(Run(warehouse, keep_going=False), staged, replace(spec, parent_fields=(*dated,)))
+    load.update()
+    load.insert_children()
+
+    expected = [1, 2] * has_wagons + [99]
+    assert wagons_of(warehouse, "waybill_id = 1")[0] == expected
+    rewrite_table(warehouse, "wagons")
+    assert wagons_of(warehouse, "waybill_id = 1") == (expected, ["2025-01"])
+
+
+def test_wagons_that_move_to_another_waybill_move_to_its_month(spark, tmp_path):
+    warehouse = filled(spark, tmp_path, 6)
+    cells = dict(waybill_id=7, doc_num="'Э1'", dep_station=1, issued_at="'2024-12-01'")
+    warehouse.publish("again", append={"waybills": table_of(spark, "waybills", 1, **cells)})
+    wagon = table_of(spark, "wagons", 1, wagon_id=13, waybill_id=7, wagon_num=13)
+    warehouse.publish("its wagon", append={"wagons": wagon})
+    repairs.merge_duplicate_waybills(warehouse)
+    assert wagons_of(warehouse, "waybill_id = 1") == ([1, 2, 13], ["2024-02"])
+
+
+@pytest.mark.parametrize("is_pushed", [True, False], ids=["pushed", "sieved"])
+def test_an_export_of_few_changes_shuffles_few_stored_rows(spark, tmp_path, monkeypatch, is_pushed):
+    monkeypatch.setattr(layout, "MAX_LOOKUP_VALUES", 100 if is_pushed else 1)
+    monkeypatch.setattr(layout, "MIN_SIEVED_BYTES", 0)
+    stored = filled(spark, tmp_path, 30_000, month="(id - 1) DIV 5000 + 1").read("waybills")
+    cells = dict(change_version=1, table_name="'waybills'", row_id="29981 + id", operation="'U'")
+    changed = changed_rows(table_of(spark, "change_log", 20, **cells), stored, "waybills")
+    with sql_settings(spark, NO_BROADCASTS):
+        assert max(shuffles_of(changed)) < 100
+        ((read, _),) = scans_of(changed, "waybills").values()
+    assert read <= (5000 if is_pushed else 30_000)
+    expected = [(n, "U", f"Э{n} ") for n in range(29_982, 30_001)] + [(30_001, "D", None)]
+    assert tuples_of(changed, "waybill_id", "operation", "doc_num") == expected
+
+
 def test_last_changes_and_exports_read_only_the_newest_folders_of_the_log(spark, tmp_path):
     warehouse, outbox = filled(spark, tmp_path / "tables", 6), Warehouse(spark, tmp_path / "outbox")
     name = "CASE WHEN id < 300 THEN 'Odd name.7' WHEN id % 2 = 0 THEN 'waybills' ELSE 'wagons' END"
