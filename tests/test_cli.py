@@ -132,6 +132,15 @@ def test_a_repair_works_on_tables_that_already_lie_in_the_folder(spark, run, tmp
     assert tuples_of(Warehouse(spark, folder).read("statement_charges")) == [(1, 1, 1, 5.0)]
 
 
+def test_compacting_gives_a_plain_table_the_layout_of_the_warehouse(spark, tmp_path):
+    rows = spark.range(1, 3).selectExpr("id AS card_id", "make_date(2024, id, 1) AS issued_at")
+    rows.write.parquet(f"{tmp_path}/charge_cards.parquet")
+    assert not main(["compact", "charge_cards", "--tables", str(tmp_path)])
+    warehouse = Warehouse(spark, tmp_path)
+    assert [name[-7:] for name in warehouse.folders("charge_cards")] == ["2024-01", "2024-02"]
+    assert tuples_of(warehouse.read("charge_cards")) == tuples_of(rows)
+
+
 def test_the_name_of_a_closed_run_is_refused(run, tmp_path, capsys):
     deliver(tmp_path, "1__monday.txt", "7\t1.9.2024\tОткрыта")
     statuses = [run("import {files} {tables} --source card --run-name night") for _ in range(2)]

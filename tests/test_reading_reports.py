@@ -192,6 +192,14 @@ def test_many_mapped_sources_get_their_own_tables_from_as_many_jobs_as_one(spark
         assert tuples_of(table) == [(number, 2, f"b{number}", f"a{number}")] * (number < 11)
 
 
+def test_a_restarted_run_does_not_stage_its_sources_again(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for cell in ("first", "second"):
+        reports = archive(spark, report_file(1, "card", "a", cell))
+        tables = stage(Run(warehouse.reopen(), "nightly"), reports, rules_for({"card": ["a"]}))
+        assert tuples_of(tables["card"]) == [(1, 2, "first")]
+
+
 def test_sources_whose_columns_clash_or_are_too_many_are_staged_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(staging, "SHARED_COLUMNS", 3)
     fields = {"first": ["a"], "clashing": ["A"], "fitting": ["b", "A"], "wide": ["c", "d"]}
