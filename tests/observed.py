@@ -53,6 +53,14 @@ def shuffles_of(rows: DataFrame, column: str = "") -> list[int]:
     ]
 
 
+def broadcasts_of(rows: DataFrame) -> list[int]:
+    """Run a plan. The rows of each of its broadcasts."""
+    return [
+        exchange.metrics().apply("numOutputRows").value()
+        for exchange, _ in _nodes("BroadcastExchangeExec", _after_running(rows))
+    ]
+
+
 def files_of(rows: DataFrame) -> list[Path]:
     return [Path(unquote(name).removeprefix("file:")) for name in rows.inputFiles()]
 
