@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,22 @@ from pyspark.sql.types import StructType
 
 from freightdock.functions.text import quote
 from freightdock.operators.matching import matched_rows
+from freightdock.operators.sieve import Sieve
 from freightdock.operators.skew import greatest_per
 from freightdock.plans import quarantine
 from freightdock.plans.load import Load, planned_steps
 from freightdock.plans.quarantine import LOAD_NUMBER, WaitingLoad
-from freightdock.plans.rows import convert, hidden_conversion, quarantined
+from freightdock.plans.rows import (
+    convert,
+    hidden_conversion,
+    latest_versions,
+    offending_rows,
+    quarantined,
+    version_scope,
+)
 from freightdock.plans.run import Run
-from freightdock.plans.spec import LoadSpec
-from freightdock.plans.steps import UPDATE_STEP, VERSION, recency, typed_version
+from freightdock.plans.spec import LoadSpec, unique
+from freightdock.plans.steps import UPDATE_STEP, VERSION, Versions, recency, typed_version
 from freightdock.runtime import materialise
 from freightdock.schemas import BIGINT, schema_of
 from freightdock.sources.layout import FLAT
@@ -97,31 +107,37 @@ def _reload(run: Run, load: WaitingLoad, corrections: DataFrame, spec: LoadSpec)
     sound = convert(corrected, spec).filter("is_sound").select(*place)
     repaired = materialise(corrected.join(sound, place, "left_semi"))
 
-    def with_repairs(rows: DataFrame, repairs: DataFrame) -> DataFrame:
-        others = rows.join(repaired, place, "left_anti").select(*map(quote, rows.columns))
-        return others.unionByName(repairs)
-
-    rows = with_repairs(report, convert(repaired, spec))
-    table = quarantine.waiting_rows_table(load.source)
-    kept = warehouse.write(table, rows, [load.rows_folder], layout=FLAT)
-    _Reload(run, kept, waiting.schema, spec, load, repaired.select(*place)).run_steps()
+    table = quarantine.repaired_rows_table(load.source)
+    kept = written = warehouse.write(table, convert(repaired, spec), layout=FLAT)
+    if load.repairs_folder:
+        earlier = warehouse.spark.read.parquet(f"{warehouse.folder}/{load.repairs_folder}")
+        rows = _with_repairs(earlier, warehouse.read_part(written), place)
+        kept = warehouse.write(table, rows, [load.repairs_folder], layout=FLAT)
+    _Reload(run, written, waiting.schema, spec, load, report, warehouse.read_part(kept)).run_steps()
 
     # Rows leave the quarantine only now, so a stopped reload can be started again under any name.
-    rows = quarantined(with_repairs(waiting, repaired), spec)
+    rows = quarantined(_with_repairs(waiting, repaired, place), spec)
     rows = rows.withColumn("run_name", F.lit(load.run_name))
     table = quarantine.quarantine_table(load.source)
     remaining = warehouse.write(table, rows, [load.quarantine_folder], layout=FLAT)
     _release(warehouse, f"corrections of {run.name}", load, kept, remaining)
 
 
+def _with_repairs(rows: DataFrame, repairs: DataFrame, place: list[str]) -> DataFrame:
+    others = rows.join(repairs.select(*place), place, "left_anti")
+    return others.select(*map(quote, rows.columns)).unionByName(repairs)
+
+
 def _release(warehouse: Warehouse, label: str, load: WaitingLoad, kept: Part, left: Part) -> None:
     """Commit what is ``left`` in a load's quarantine. If nothing is, its rows are let go too."""
     if left.rows:
-        folders = {"rows_folder": kept.folders[0], "quarantine_folder": left.folders[0]}
-        fact = asdict(replace(load, hidden=False, **folders))
+        repairs = kept.folders[0] if kept.rows else None
+        fact = asdict(replace(load, repairs_folder=repairs, quarantine_folder=left.folders[0]))
         warehouse.commit(label, [kept, left], **{load.fact: fact})
         return
     parts = [replace(part, folders=[]) for part in (kept, left)]
+    rows = quarantine.waiting_rows_table(load.source)
+    parts.append(Part(rows, warehouse.schema(rows).json(), [], [load.rows_folder]))
     versions = quarantine.applied_versions_table(load.source)
     if warehouse.has(versions) and quarantine.waiting_loads(warehouse, load.source) == [load]:
         parts.append(Part(versions, warehouse.schema(versions).json(), [], WHOLE_TABLE))
@@ -129,7 +145,11 @@ def _release(warehouse: Warehouse, label: str, load: WaitingLoad, kept: Part, le
 
 
 class _Reload(Load):
-    """A load in which only the ``repaired`` rows act, while all rows decide what is latest."""
+    """A load of the ``written`` repaired rows, in which their whole report decides what is latest.
+
+    That is ``report`` with all its ``repairs`` so far. Only its keys and versions are read, and
+    only those of the repaired documents are shuffled.
+    """
 
     def __init__(
         self,
@@ -138,16 +158,25 @@ class _Reload(Load):
         staged: StructType,
         spec: LoadSpec,
         load: WaitingLoad,
-        repaired: DataFrame,
+        report: DataFrame,
+        repairs: DataFrame,
     ) -> None:
         super().__init__(run, written, staged, spec)
-        self._number, self._scope, self._repaired = load.number, f"{load.run_name}, ", repaired
+        self._number, self._scope, self._place = load.number, f"{load.run_name}, ", load.place
+        self._report, self._repairs = report, repairs
+
+    @cached_property
+    def latest(self) -> Versions:
+        if not self.spec.group_fields:
+            return None
+        return latest_versions(self._rivals(version_scope(self.spec)), self.spec)
+
+    def quarantined(self) -> DataFrame:
+        rows = _with_repairs(self._report, self._repairs, self._place)
+        return quarantined(offending_rows(rows, self._staged_schema), self.spec)
 
     def rows_for(self, step: int) -> DataFrame:
-        rows = super().rows_for(step).filter("is_sound")
-        if step == UPDATE_STEP:
-            rows = greatest_per(rows, self.spec.key.names, recency(self.spec))
-        return rows.join(self._repaired, self._repaired.columns, "left_semi")
+        return self._newest if step == UPDATE_STEP else super().rows_for(step).filter("is_sound")
 
     def documents_for(self, step: int) -> DataFrame:
         stored, key, version = super().documents_for(step), self.spec.key, typed_version(self.spec)
@@ -163,3 +192,18 @@ class _Reload(Load):
             dated = current.join(newest, stored.columns[0], "left")
             current = dated.filter(f"({is_overtaken}) IS NOT TRUE")
         return current.select(*map(quote, stored.columns))
+
+    @cached_property
+    def _newest(self) -> DataFrame:
+        """The repaired rows that are the newest sound row of their key."""
+        key, order = self.spec.key.names, recency(self.spec)
+        sound = self.passing(self._rivals(key), UPDATE_STEP).filter("is_sound")
+        newest = greatest_per(sound.select(*map(quote, unique([*key, *order]))), key, order)
+        repaired = self.for_join(self.rows.filter("is_sound"))
+        return materialise(repaired.join(newest, unique([*key, *self._place]), "left_semi"))
+
+    def _rivals(self, columns: Sequence[str]) -> DataFrame:
+        """The corrected report's rows that equal a repaired one in ``columns``, and a few more."""
+        shared = F.xxhash64(*map(quote, columns))
+        near = Sieve.of(self.rows.select(shared)).candidates(self._report, shared)
+        return _with_repairs(self.for_join(near), self._repairs, self._place)

@@ -59,6 +59,23 @@ def test_repairs_of_an_earlier_load_arrive_and_newer_versions_stand(spark, tmp_p
     assert reload(warehouse, weights_for(spark, 2, 3, 4, 6)) == [0, 0, 0]
 
 
+def test_repairs_in_turn_compete_with_their_report_without_rewriting_it(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    lines = [(1, "А", "2.9.2024", "Выдана", "bad", "1"), (2, "А", "1.9.2024", "В пути", "bad", "2")]
+    lines += [(3, "Б", "2.9.2024", "Выдана", "", "3"), (4, "Б", "1.9.2024", "В пути", "bad", "4")]
+    load(warehouse, "spoilt", *lines)
+    report = warehouse.folders("waiting_rows_waybill")
+
+    for line_id, counts in ((1, [1, 0, 1]), (4, [0, 0, 0])):
+        assert reload(warehouse := warehouse.reopen(), weights_for(spark, line_id)) == counts
+        assert warehouse.folders("waiting_rows_waybill") == report
+    assert tuples_of(warehouse.read("repaired_rows_waybill"), "line_id") == [(1,), (4,)]
+
+    assert reload(warehouse, weights_for(spark, 2)) == [0, 0, 0]
+    assert tuples_of(warehouse.read("waybills"), "doc_state") == [("Выдана",), ("Выдана",)]
+    assert not warehouse.folders("repaired_rows_waybill")
+
+
 def test_a_correction_that_fits_two_loads_has_to_name_its_run(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for name in "АБ":
